@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from draughtline.functions.text import UNKNOWN
 from draughtline.settings import DraughtRule
 
 # Size classes of bulk carriers, each with the deadweight at which the next one begins.
@@ -39,7 +40,7 @@ def draught_drop(rule: DraughtRule = DraughtRule()) -> Column:
 def size_class() -> Column:
     """The size class for the column ``dwt``."""
     dwt = F.col("dwt")
-    named = F.when(dwt.isNull(), "UNKNOWN")
+    named = F.when(dwt.isNull(), UNKNOWN)
     for name, limit in SIZE_CLASSES:
         named = named.when(dwt < limit, name)
     return named.otherwise(LARGEST_CLASS)

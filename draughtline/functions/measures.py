@@ -13,6 +13,11 @@ def total_tonnes(tonnes: Column | str) -> Column:
     return F.coalesce(F.sum(tonnes), F.lit(0)).cast(TOTAL_TONNES)
 
 
+def exact_mean(value: Column | str) -> Column:
+    """The mean of a decimal as a double. ``avg`` would cut its digits, and adding doubles depends on their order."""
+    return F.sum(value).cast("double") / F.count(value)
+
+
 def coverage_share() -> Column:
     """``count_matched`` over ``count_total``, rounded half up to four decimals; null if there is nothing to match."""
     share = F.try_divide(F.col("count_matched").cast("decimal(19,0)"), F.col("count_total"))

@@ -14,6 +14,9 @@ UNSTATED = "X"
 NEXT_PORT_PLACEHOLDERS = ("TBN", "N/A", "TBA", "TBC")
 PREVIOUS_PORT_PLACEHOLDERS = ("TBN", "N/A")
 
+# Stands in a result for a class or country that can't be told.
+UNKNOWN = "UNKNOWN"
+
 
 def canonical(text: Column | str) -> Column:
     """The form in which names are compared: upper case, without outer spaces. Tabs and accents stay."""

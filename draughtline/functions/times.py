@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The smallest step between two times, which turns "strictly after" into "at or after".
 TICK = timedelta(microseconds=1)
 
+SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 86_400
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -25,12 +28,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from ``start`` to ``end``."""
-    return seconds_between(start, end).cast("double") / 3_600
+    return seconds_between(start, end).cast("double") / SECONDS_PER_HOUR
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Fractional days from ``start`` to ``end``."""
-    return seconds_between(start, end).cast("double") / 86_400
+    return seconds_between(start, end).cast("double") / SECONDS_PER_DAY
 
 
 def month_start(time: Column | str) -> Column:
@@ -38,6 +41,11 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(_column(time).cast("date"), "month")
 
 
+def month_label(time: Column | str) -> Column:
+    """The month of a time or date as ``YYYY-MM``."""
+    return F.regexp_replace(_column(time).cast("date").cast("string"), "-..$", "")
+
+
 def period_number(time: Column | str, seconds: Column | int) -> Column:
     """Which of the consecutive periods of the given length a time lies in. It never falls as time goes on."""
     return F.floor((_column(time) - moment(_EPOCH)).cast("long") / seconds)

@@ -1,7 +1,7 @@
 """Joins that one very frequent key can't stall.
 
-Nothing here forces a broadcast. Spark broadcasts a side only after checking its size against
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits the oversized partitions.
+A side is broadcast only after its size was checked against ``spark.sql.autoBroadcastJoinThreshold``. Beyond that,
+Spark shuffles both sides and splits the oversized partitions.
 """
 
 from __future__ import annotations
@@ -41,9 +41,24 @@ def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def broadcast_if_small(table: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Mark ``table`` for broadcast if its ``sources``, which together bound its size, are below Spark's threshold.
+
+    Spark takes a join to be as large as the product of its sides, so it wouldn't broadcast two small joined lookups.
+    """
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = sum(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for source in sources)
+    return F.broadcast(table) if size <= threshold else table
+
+
 def having_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+    return rows.where(all_known(*columns))
+
+
+def all_known(*columns: str) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def overlap_join(

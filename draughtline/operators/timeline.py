@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from draughtline.functions.times import period_number
-from draughtline.operators.joins import having_values, lookup
+from draughtline.operators.joins import all_known, having_values, lookup
 
 BUSY_ROWS_SETTING = "spark.draughtline.busyKeyRows"
 DEFAULT_BUSY_ROWS = 50_000
@@ -83,8 +85,8 @@ def scan(
 ) -> DataFrame:
     """Add columns that aggregate the rows of the same key strictly ``before``, or strictly ``after``, each row.
 
-    ``order`` begins with a time column, followed by any tie-breakers. Neither the keys nor the time may be null, and
-    ``busy`` must have been measured on some or all of the keys.
+    ``order`` begins with a time or a number of seconds, followed by any tie-breakers. Neither that column nor the keys
+    may be null, and ``busy`` must have been measured on some or all of the keys.
     """
     if not set(busy.columns) <= set(keys):
         raise ValueError(f"busy keys were measured on {busy.columns}, which aren't all among {keys}")
@@ -101,7 +103,9 @@ def scan(
     carried = {name: F.lit(None) for name in wanted}
     if busy.exist:
         partition.append("_slice")
-        rows = rows.withColumn("_slice", F.when(busy.holds_row(), period_number(order[0], SLICE_SECONDS)).otherwise(0))
+        in_seconds = isinstance(rows.schema[order[0]].dataType, NumericType)
+        hour = F.floor(F.col(order[0]) / SLICE_SECONDS) if in_seconds else period_number(order[0], SLICE_SECONDS)
+        rows = rows.withColumn("_slice", F.when(busy.holds_row(), hour).otherwise(0))
         summaries = (running.aggregate(running.value).alias(name) for name, running in wanted.items())
         from_other_slices = (
             running.aggregate(name).over(frame(name, keys, ["_slice"])).alias(f"_carried_{name}")
@@ -127,15 +131,20 @@ def with_nearest(
     *,
     earlier: Sequence[str] = (),
     later: Sequence[str] = (),
+    keep_incomplete: bool = False,
 ) -> DataFrame:
     """An as-of join: give each row values from the nearest events of its key, without ever pairing the two.
 
-    Both sides have the ``keys`` and ``time`` columns; rows and events that lack one of these values are left out.
+    Both sides have the ``keys`` and ``time`` columns. Rows with a null in them stay only with ``keep_incomplete``.
     Each event column named in ``earlier`` is added with its highest value among the events strictly before the row,
     and each one in ``later`` with its lowest among those at or after it. Such a column is the event's time, or a
     struct of the time, tie-breakers and anything else wanted; it is null for events that shouldn't count.
     """
     position = [*keys, time]
+    if keep_incomplete:
+        answered = with_nearest(rows, events, keys, time, busy, earlier=earlier, later=later)
+        return answered.unionByName(rows.where(~all_known(*position)), allowMissingColumns=True)
+
     rows = having_values(rows, *position)
     events = having_values(events, *position).select(*position, *earlier, *later)
     before = {name: highest(name) for name in earlier}
@@ -159,3 +168,12 @@ def with_nearest(
     answers = answer(crowded.select(*position).distinct(), instants, busy)
     quiet = answer(rows.where(~is_busy), events.where(~is_busy), BusyKeys())
     return quiet.unionByName(lookup(crowded, answers, position))
+
+
+def closer(time: str, earlier: Column, later: Column, within: timedelta) -> Column:
+    """Of two events on either side of ``time``, the closer one if it is near enough; the earlier one in a tie.
+
+    The events are structs whose own time is in a field of the same name, and either may be null.
+    """
+    back, ahead = F.col(time) - earlier[time], later[time] - F.col(time)
+    return F.when(back <= F.least(ahead, F.lit(within)), earlier).when(ahead <= within, later)

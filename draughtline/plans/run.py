@@ -8,7 +8,7 @@ from functools import partial, wraps
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draughtline.functions.text import DISCHARGE, LOAD
@@ -18,7 +18,7 @@ from draughtline.settings import Settings
 from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
 from draughtline.voyages import calls, cleanup, discharges, loadings, outputs, reports
-from draughtline.voyages.links import combine_links
+from draughtline.voyages.links import OPEN_NOTE, combine_links
 from draughtline.voyages.manual import manual_links
 from draughtline.voyages.rules import DISCHARGE_RULES, LOADING_RULES, strictest, unless_settled
 
@@ -37,6 +37,7 @@ _MATCHING_COLUMNS = (
     "poi",
     "date_arrive",
     "date_depart",
+    "declared_name",
 )
 
 
@@ -67,7 +68,13 @@ class VoyageRun:
         self._stages: dict[str, Any] = {}
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
-    def _build_together(self, *stages: str) -> None:
+    @classmethod
+    def over(cls, spark: SparkSession, folder: str) -> VoyageRun:
+        """The grain run, with the default settings, over the tables in a folder."""
+        return cls(Tables(spark, folder))
+
+    def build(self, *stages: str) -> None:
+        """Build the named stages side by side, which is faster than asking for one after the other."""
         side_by_side(self.tables.spark, *(partial(getattr, self, name) for name in stages if name not in self._stages))
 
     @_stage
@@ -78,13 +85,14 @@ class VoyageRun:
     @_stage
     def prepared(self) -> DataFrame:
         """The reports with repaired quantity and direction, and their side."""
-        return reports.prepare(self.numbered, self.tables, self.settings)
+        return reports.prepare(self.numbered, calls.changed_visits(self.tables), self.tables, self.settings)
 
     @_stage
     def briefs(self) -> DataFrame:
-        """The prepared reports, cut down to what matching needs."""
-        declared_name = reports.declared_name().alias("declared_name")
-        return materialize(self.prepared.select(*_MATCHING_COLUMNS, declared_name), "briefs")
+        """The prepared reports, cut down to what matching needs. They share its pass over the calls."""
+        self.build("numbered", "visits")
+        prepared = reports.prepare(self.numbered, self.visits, self.tables, self.settings)
+        return materialize(reports.with_declared_name(prepared).select(*_MATCHING_COLUMNS), "briefs")
 
     def in_full(self, briefs: DataFrame) -> DataFrame:
         """Some of the ``briefs`` with all the columns of a prepared report."""
@@ -119,13 +127,13 @@ class VoyageRun:
     @_stage
     def discharge_anchors(self) -> DataFrame:
         """The first call that each discharge rule finds for each loading."""
-        self._build_together("declared", "visits", "busy")
+        self.build("declared", "visits", "busy")
         return discharges.discharge_anchors(self.declared, self.visits, self.busy, self.settings)
 
     @_stage
     def loading_anchors(self) -> DataFrame:
         """The last call that each loading rule finds for each discharge."""
-        self._build_together("declared", "loading_calls", "busy")
+        self.build("declared", "loading_calls", "busy")
         return loadings.loading_anchors(self.declared, self.loading_calls, self.busy, self.settings)
 
     @_stage
@@ -136,7 +144,7 @@ class VoyageRun:
     @_stage
     def first_discharges(self) -> DataFrame:
         """The best anchors that stand. Next to a manual link only the strictest rule counts."""
-        self._build_together("best_discharge_anchors", "manual")
+        self.build("best_discharge_anchors", "manual")
         return unless_settled(self.best_discharge_anchors, self.manual, DISCHARGE_RULES[0])
 
     @_stage
@@ -170,7 +178,7 @@ class VoyageRun:
     @_stage
     def backward(self) -> DataFrame:
         """The links that the loading rules add. Next to a forward link only the strictest rule counts."""
-        self._build_together("forward", "matched_loadings")
+        self.build("forward", "matched_loadings")
         return unless_settled(self.matched_loadings, self.forward, LOADING_RULES[0])
 
     @_stage
@@ -202,6 +210,11 @@ class VoyageRun:
         """The final links, each with its share of the report's quantity."""
         return materialize(cleanup.share_quantity(self.trimmed, self.briefs), "shared")
 
+    @_stage
+    def open_cargoes(self) -> DataFrame:
+        """The final links that are open voyages."""
+        return self.shared.where(F.col("note") == OPEN_NOTE)
+
     @_stage
     def outcomes(self) -> DataFrame:
         """The briefs with what became of each: whether it was ``published``, as ``open``, or marked ``duplicate``."""
@@ -210,7 +223,7 @@ class VoyageRun:
     @_stage
     def voyages(self) -> DataFrame:
         """The voyage table."""
-        return outputs.voyage_table(self.shared, self.in_full(self.briefs), self.tables, self.settings.run_time)
+        return outputs.voyage_table(self.shared, self.numbered, self.tables, self.settings.run_time)
 
     @_stage
     def discards(self) -> DataFrame:

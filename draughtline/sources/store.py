@@ -47,7 +47,8 @@ class Version:
             raise LookupError(f"no table {table!r} is published at {self.location}")
         entry = self.tables[table]
         schema = StructType.fromJson(entry["schema"])
-        paths = [f"{self.location}/{path}" for part, path in entry["parts"].items() if parts is None or part in parts]
+        wanted = [folders for name, folders in entry["parts"].items() if parts is None or name in parts]
+        paths = [f"{self.location}/{folder}" for folders in wanted for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else _no_rows(self.spark, schema)
 
 
@@ -58,29 +59,34 @@ class Draft:
         self.base = base
         self._tables = dict(base.tables)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Write ``rows`` as the new content of a table."""
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the new content of a table, and return them as they were written."""
         folder = _new_folder(table)
-        rows.write.parquet(f"{self.base.location}/{folder}")
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": {_WHOLE: folder}}
+        path = f"{self.base.location}/{folder}"
+        rows.write.parquet(path)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": {_WHOLE: [folder]}}
+        return self.base.spark.read.schema(rows.schema).parquet(path)
+
+    def replace_parts(self, table: str, rows: DataFrame, part: Column, replaced: Collection[str] = ()) -> DataFrame:
+        """Leave the ``replaced`` parts out of a table, and add each row to the part that ``part`` names.
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column, replaced: Collection[str]) -> DataFrame:
-        """Put ``rows``, divided by the name ``part``, in place of the ``replaced`` parts; return them as written."""
+        Returns the rows as they were written.
+        """
         folder = _new_folder(table)
         path = f"{self.base.location}/{folder}"
         rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
-        names = Folder(self.base.spark, path).names(f"{_PART}=*")
-        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
         before = self._tables[table]["parts"] if table in self._tables else {}
-        kept = {name: place for name, place in before.items() if name not in replaced}
-        if strays := sorted(written.keys() & kept.keys()):
-            raise ValueError(f"rows of {table} belong to parts that aren't being replaced: {strays}")
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": kept | written}
-        return self._version({}).read(table, written)
+        parts = {name: folders for name, folders in before.items() if name not in replaced}
+        for written in Folder(self.base.spark, path).names(f"{_PART}=*"):
+            name = written.partition("=")[2]
+            parts[name] = [*parts.get(name, []), f"{folder}/{written}"]
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
+        return self.base.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
     def publish(self, **properties: Any) -> Version:
         """Show everything written so far to readers, in one step."""
-        version = self._version(properties)
+        base = self.base
+        version = Version(base.spark, base.location, base.number + 1, dict(self._tables), base.properties | properties)
         listing = json.dumps({"tables": version.tables, "properties": version.properties})
         try:
             _versions(version.spark, version.location).create_text(_file_name(version.number), listing)
@@ -88,10 +94,6 @@ class Draft:
             raise ConcurrentWrite(f"version {version.number} of {version.location} already exists") from taken
         return version
 
-    def _version(self, properties: dict[str, Any]) -> Version:
-        base = self.base
-        return Version(base.spark, base.location, base.number + 1, dict(self._tables), base.properties | properties)
-
 
 def open_version(spark: SparkSession, location: str, number: int | None = None) -> Version:
     """The latest version published at a location, or the one with the given number."""

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.functions.draught import draught_change, draught_drop, draught_rise
-from draughtline.operators.joins import having_values, lookup
+from draughtline.functions.draught import draught_change, draught_drop, draught_fall, draught_rise
+from draughtline.operators.joins import broadcast_if_small, having_values, lookup
 from draughtline.operators.timeline import BusyKeys
 from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
 
-# AIS can send one stay of a ship several times, as repeats or corrections. All its rows share these values.
+# AIS can send one stay several times, as repeats or corrections. All its rows share these values, by the name that
+# the ship sends or by its number.
+CALL_KEY = ("vessel", "poi", "date_arrive")
 VISIT_KEY = ("imo", "poi", "date_arrive")
 
 
@@ -22,7 +26,8 @@ def tracked_calls(calls: DataFrame, tables: Tables) -> DataFrame:
 
 def with_ship(calls: DataFrame, tables: Tables) -> DataFrame:
     """Add ``imo`` and ``dwt``, null if unknown. The two lookups are joined first, so the calls move only once."""
-    return lookup(calls, lookup(tables.vessels, tables.vessel_tonnage, ["imo"]), ["vessel"])
+    ships = lookup(tables.vessels, tables.vessel_tonnage, ["imo"])
+    return lookup(calls, broadcast_if_small(ships, tables.vessels, tables.vessel_tonnage), ["vessel"])
 
 
 def with_city(rows: DataFrame, places: DataFrame, poi: str = "poi", prefix: str = "") -> DataFrame:
@@ -36,6 +41,11 @@ def with_country(rows: DataFrame, places: DataFrame, poi: str, name: str) -> Dat
     return lookup(rows, places.select("poi", "lo_country_code").toDF(poi, name), [poi])
 
 
+def with_route(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add ``origin`` and ``destination``, the countries of ``poi_depart`` and ``poi_arrive``, null if unknown."""
+    return with_country(with_country(rows, places, "poi_depart", "origin"), places, "poi_arrive", "destination")
+
+
 def with_region(rows: DataFrame, countries: DataFrame, country: str = "country", name: str = "region") -> DataFrame:
     """Add the region of the column ``country`` as ``name``, null if unknown."""
     return lookup(rows, countries.select("un_code", "region").toDF(country, name), [country])
@@ -74,17 +84,34 @@ def is_discharge() -> Column:
     return F.col("unloads") & F.col("draught_drop")
 
 
+def closed_stays(calls: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` that ended after it began, with the latest ``date_depart`` among its rows."""
+    closed = calls.where(F.col("date_depart") > F.col("date_arrive"))
+    return closed.groupBy(*key).agg(F.max("date_depart").alias("date_depart"))
+
+
+def draught_signs() -> list[Column]:
+    """The aggregates ``rose`` and ``fell``: whether any row of a visit shows such a change. Both can be true."""
+    return [F.bool_or(draught_rise()).alias("rose"), F.bool_or(draught_fall()).alias("fell")]
+
+
+def changed_visits(tables: Tables) -> DataFrame:
+    """The visits during which the draught ``rose`` or ``fell``."""
+    changed = tables.port_calls.where(draught_change() != 0)
+    return tracked_calls(changed, tables).groupBy(*VISIT_KEY).agg(*draught_signs())
+
+
 def cargo_visits(tables: Tables, settings: Settings) -> DataFrame:
     """One row per visit of a tracked ship, with its location and a summary of all its AIS rows.
 
-    ``drops`` counts the rows that show a discharge and ``unchanged`` those with equal draughts. ``rose`` tells
-    whether any shows a rise, and ``net_change`` adds up their draught changes.
+    ``drops`` counts the rows that show a discharge and ``unchanged`` those with equal draughts. ``rose`` and ``fell``
+    tell whether any shows such a change, and ``net_change`` adds up their draught changes.
     """
     calls = having_values(with_ship(tables.port_calls, tables), "imo")
     visits = calls.groupBy(*VISIT_KEY).agg(
         F.count_if(draught_drop(settings.draught)).alias("drops"),
         F.count_if(draught_change() == 0).alias("unchanged"),
-        F.bool_or(draught_rise()).alias("rose"),
+        *draught_signs(),
         F.sum(draught_change()).alias("net_change"),
     )
     located = with_region(with_city(visits, tables.places), tables.countries)

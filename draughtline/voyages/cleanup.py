@@ -79,7 +79,8 @@ def trim_shuttles(links: DataFrame, visits: DataFrame, busy: BusyKeys, settings:
 
 
 def share_quantity(links: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``shares``, the number of the report's rows, and the ``quantity`` of each: whole tonnes if it is shared."""
-    whole = links.join(reports.select("rec_id", "quantity"), "rec_id").withColumn("shares", rows_of_report())
+    """Add the report's cargo to its links, with the ``quantity`` divided among its ``shares`` rows in whole tonnes."""
+    cargoes = reports.select("rec_id", "quantity", "grade", "direction", "side")
+    whole = links.join(cargoes, "rec_id").withColumn("shares", rows_of_report())
     quantity, shares = F.col("quantity"), F.col("shares")
     return whole.withColumn("quantity", F.when(shares > 1, F.round(quantity / shares).cast(TONNES)).otherwise(quantity))

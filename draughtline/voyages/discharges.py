@@ -35,7 +35,8 @@ def discharge_anchors(
     loads = declared.where(F.col("side") == LOAD).select(
         "rec_id", "imo", "date_depart", F.col("poi").alias("poi_depart"), "port_country", "country", "city", "region"
     )
-    earliest = F.when(F.col("level") == Level.ANYWHERE.value, departure + settings.shortest_passage).otherwise(departure)
+    undeclared = F.col("level") == Level.ANYWHERE.value
+    earliest = F.when(undeclared, departure + settings.shortest_passage).otherwise(departure)
     call = F.struct("date_arrive", "poi")
     arrivals = by_area(visits.where("unloads")).withColumns(
         {"time": F.col("date_arrive"), "any_call": call, "drop_call": F.when(F.col("drops") > 0, call)}
@@ -94,6 +95,15 @@ def mark_false_discharges(links: DataFrame, visits: DataFrame) -> DataFrame:
     return paired.select(*links.columns, false_calls.alias("false_calls"))
 
 
+def with_next_discharge(departures: DataFrame, discharges: DataFrame, busy: BusyKeys, settings: Settings) -> DataFrame:
+    """Add ``date_arrive`` and ``poi_arrive`` of the first of the ``discharges`` in reach of each departure, if any."""
+    searching = departures.withColumn("time", F.col("date_depart") + settings.shortest_passage)
+    calls = discharges.withColumns({"time": F.col("date_arrive"), "call": F.struct("date_arrive", "poi")})
+    found = with_nearest(searching, calls, ["imo"], "time", busy, later=["call"])
+    call = F.when(F.col("call.date_arrive") <= F.col("date_depart") + settings.horizon, F.col("call"))
+    return found.select(*departures.columns, call["date_arrive"].alias("date_arrive"), call["poi"].alias("poi_arrive"))
+
+
 def _discharges(visits: DataFrame) -> DataFrame:
     return visits.where(F.col("unloads") & (F.col("drops") > 0)).select(
         "imo",

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from draughtline.operators.numbering import repeat_rows
 
 PASSAGE = ("date_depart", "poi_depart", "date_arrive", "poi_arrive")
+# What identifies a voyage across reports and runs.
+MOVEMENT_KEY = ("imo", "grade", *PASSAGE)
 LINK_COLUMNS = ("rec_id", "imo", *PASSAGE, "note", "copies")
 
 # The notes of links that no matching rule made, and the mark of a report checked for shuttle arrivals.

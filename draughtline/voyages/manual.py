@@ -11,6 +11,7 @@ from draughtline.voyages.links import LINK_COLUMNS, MANUAL_NOTE
 
 # An override names its report by these values. The port is compared in its canonical form.
 OVERRIDE_KEY = ("imo", "operation_date", "port")
+OTHER_END = {"poi": "other_poi", "date_arrive": "other_arrive", "date_depart": "other_depart"}
 
 
 def manual_links(reports: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -19,23 +20,21 @@ def manual_links(reports: DataFrame, overrides: DataFrame) -> DataFrame:
     The report gives one end and the override the other; neither is checked. A report without a side gets a link
     with no ends at all.
     """
-    entered = overrides.groupBy(
-        "imo",
-        "operation_date",
-        canonical("port").alias("port"),
-        F.col("poi").alias("other_poi"),
-        F.col("date_arrive").alias("other_arrive"),
-        F.col("date_depart").alias("other_depart"),
-    ).agg(F.count("*").alias("copies"))
+    comparable = overrides.withColumn("port", canonical("port")).withColumnsRenamed(OTHER_END)
+    entered = comparable.groupBy(*comparable.columns).agg(F.count("*").alias("copies"))
     paired = lookup(reports.withColumn("port", canonical("port")), entered, OVERRIDE_KEY, "inner")
-    ends = {
+    linked = paired.withColumns({**manual_passage(), "note": F.lit(MANUAL_NOTE)})
+    return linked.select(*LINK_COLUMNS, "port_country", "side")
+
+
+def manual_passage() -> dict[str, Column]:
+    """The two ends of the voyage that a report makes with an override, whose columns are named as in ``OTHER_END``."""
+    return {
         "date_depart": _by_side("date_depart", "other_depart"),
         "poi_depart": _by_side("poi", "other_poi"),
         "date_arrive": _by_side("other_arrive", "date_arrive"),
         "poi_arrive": _by_side("other_poi", "poi"),
-        "note": F.lit(MANUAL_NOTE),
     }
-    return paired.withColumns(ends).select(*LINK_COLUMNS, "port_country", "side")
 
 
 def _by_side(for_load: str, for_discharge: str) -> Column:

@@ -15,7 +15,7 @@ from draughtline.operators.numbering import repeat_rows
 from draughtline.sources.tables import Tables
 from draughtline.voyages.calls import with_city
 from draughtline.voyages.links import INTERMEDIATE_NOTE, OPEN_NOTE, PASSAGE, combine_links
-from draughtline.voyages.reports import REPORT_COLUMNS, declared_name, resolve_declared
+from draughtline.voyages.reports import REPORT_COLUMNS, resolve_declared, with_declared_name
 
 VOYAGE_COLUMNS = (
     "rec_id",
@@ -73,7 +73,7 @@ def discard_table(
 def unmatched_table(reports: DataFrame, tables: Tables, side: str) -> DataFrame:
     """The prepared ``reports`` of one side, once for each country and city that their declared port may mean."""
     prefix, poi, left_out = _UNMATCHED_LAYOUT[side]
-    declared = resolve_declared(reports.where(F.col("side") == side).withColumn("declared_name", declared_name()), tables)
+    declared = resolve_declared(with_declared_name(reports.where(F.col("side") == side)), tables)
     listed = declared.select("country", "city", *REPORT_COLUMNS).drop(left_out)
     return listed.withColumnsRenamed({"country": f"{prefix}_country_decl", "city": f"{prefix}_city_decl", "poi": poi})
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.functions.draught import draught_change, draught_fall
 from draughtline.functions.text import (
     DISCHARGE,
     LOAD,
@@ -20,9 +20,9 @@ from draughtline.functions.text import (
 from draughtline.operators.joins import flag_present, having_values, lookup
 from draughtline.operators.numbering import number_rows
 from draughtline.settings import Settings
-from draughtline.sources.schemas import SCHEMAS, TONNES
+from draughtline.sources.schemas import SCHEMAS, TIME, TONNES
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import VISIT_KEY, tracked_calls, with_region
+from draughtline.voyages.calls import VISIT_KEY, changed_visits, with_region
 from draughtline.voyages.catalog import select_commodity
 
 # A quantity is suspect below this many tonnes, or above this multiple of the ship's deadweight.
@@ -35,6 +35,8 @@ TONNES_PER_KILOTONNE = 1000
 _RENAMED = {"lo_country_code": "port_country", "lo_city_code": "port_city"}
 _PLACEHOLDERS = {"next_port": NEXT_PORT_PLACEHOLDERS, "previous_port": PREVIOUS_PORT_PLACEHOLDERS}
 
+# Later files repeat a cargo operation, at times with another quantity. All its reports share these values.
+OPERATION_KEY = ("imo", "operation_date", "port", "grade")
 REPORT_COLUMNS = ("rec_id", *(_RENAMED.get(name, name) for name in SCHEMAS["agent_reports"].names))
 
 
@@ -47,14 +49,17 @@ def number_reports(tables: Tables, settings: Settings) -> DataFrame:
     return numbered.withColumnsRenamed(_RENAMED).select(*REPORT_COLUMNS)
 
 
-def prepare(reports: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def prepare(reports: DataFrame, visits: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """Repair quantities and directions, and add the ``side`` of the voyage that each report tells of, if any."""
     repair = repair_quantity_by_report if settings.quantity_per_report else repair_quantity_by_ship
     repaired = repair(reports, tables.vessel_tonnage).select(*reports.columns)
-    directed = resolve_directions(repaired, tracked_calls(tables.port_calls, tables))
-    if settings.blank_placeholders:
-        directed = blank_placeholders(directed)
-    return directed.withColumn("side", side_of("direction"))
+    directed = resolve_directions(repaired, visits)
+    return blank_placeholders(directed) if settings.blank_placeholders else directed
+
+
+def directed_reports(tables: Tables, commodity: str) -> DataFrame:
+    """The commodity's reports with their direction and side. Enough for counting, and cheap without the ids."""
+    return resolve_directions(select_commodity(tables.agent_reports, tables, commodity), changed_visits(tables))
 
 
 def repair_quantity_by_ship(reports: DataFrame, tonnage: DataFrame) -> DataFrame:
@@ -111,20 +116,27 @@ def _revised_alone(quantity: Column) -> Column:
     return F.when(F.col("imo").isNotNull() & _is_suspect(quantity), _revised(quantity)).otherwise(quantity)
 
 
+def reported_arrival() -> Column:
+    """When the ship arrived according to a report: as stated, or else at noon on the day of the operation."""
+    return F.coalesce("date_arrive", F.col("operation_date").cast(TIME) + timedelta(hours=12))
+
+
 def is_unstated() -> Column:
     """The report doesn't say whether the ship loaded or discharged."""
     return canonical("direction") == UNSTATED
 
 
-def resolve_directions(reports: DataFrame, calls: DataFrame) -> DataFrame:
-    """Fill in unstated directions from the draught change at the report's own call.
+def shown_direction() -> Column:
+    """The direction that a visit's draughts show, if any. Where its rows disagree, a discharge wins."""
+    return F.when(F.col("fell"), DISCHARGE).when(F.col("rose"), LOAD)
 
-    Where versions of the call disagree, a discharge wins. Without a change the text stays as it was written.
-    """
-    shown = F.when(F.bool_or(draught_fall()), DISCHARGE).otherwise(LOAD)
-    changes = calls.where(draught_change() != 0).groupBy(*VISIT_KEY).agg(shown.alias("shown"))
+
+def resolve_directions(reports: DataFrame, visits: DataFrame) -> DataFrame:
+    """Fill in unstated directions from the report's own visit, and add the ``side`` that the direction gives."""
+    changes = visits.where(F.col("fell") | F.col("rose")).select(*VISIT_KEY, shown_direction().alias("shown"))
     direction = F.coalesce(F.when(is_unstated(), F.col("shown")), "direction")
-    return lookup(reports, changes, VISIT_KEY).withColumn("direction", direction).drop("shown")
+    directed = lookup(reports, changes, VISIT_KEY).withColumn("direction", direction).drop("shown")
+    return directed.withColumn("side", side_of("direction"))
 
 
 def blank_placeholders(reports: DataFrame) -> DataFrame:
@@ -151,10 +163,11 @@ def _placeholder_in(port: str) -> Column:
     return F.when(name.isin(*_PLACEHOLDERS[port]), name)
 
 
-def declared_name() -> Column:
-    """The far end that a prepared report declares: the next port of a loading, the previous one of a discharge."""
+def with_declared_name(reports: DataFrame) -> DataFrame:
+    """Add ``declared_name``: the next port of a loading or the previous port of a discharge, in canonical form."""
     side = F.col("side")
-    return canonical(F.when(side == LOAD, F.col("next_port")).when(side == DISCHARGE, F.col("previous_port")))
+    declared = F.when(side == LOAD, F.col("next_port")).when(side == DISCHARGE, F.col("previous_port"))
+    return reports.withColumn("declared_name", canonical(declared))
 
 
 def resolve_declared(reports: DataFrame, tables: Tables) -> DataFrame:
