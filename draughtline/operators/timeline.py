@@ -99,7 +99,7 @@ def scan(
         ordered = Window.partitionBy(*partition).orderBy(*map(direction, columns))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    partition = list(keys)
+    own_columns, partition = rows.columns, list(keys)
     carried = {name: F.lit(None) for name in wanted}
     if busy.exist:
         partition.append("_slice")
@@ -115,11 +115,11 @@ def scan(
         rows = rows.join(slices.select(*partition, *from_other_slices), partition, "left")
         carried = {name: F.col(f"_carried_{name}") for name in wanted}
 
-    results = {
-        name: running.merge(running.aggregate(running.value).over(frame(name, partition, order)), carried[name])
+    results = (
+        running.merge(running.aggregate(running.value).over(frame(name, partition, order)), carried[name]).alias(name)
         for name, running in wanted.items()
-    }
-    return rows.withColumns(results).drop("_slice", *(f"_carried_{name}" for name in wanted))
+    )
+    return rows.select(*(name for name in own_columns if name not in wanted), *results)
 
 
 def with_nearest(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,14 @@ def publish_voyages(tables: Tables, location: str, settings: Settings = Settings
     """
     tables.require_valid()
     draft = Draft(published(tables.spark, location, settings.commodity))
-    results = run_results(VoyageRun(tables, settings), draft.base)
+    run = VoyageRun(tables, settings)
+    results = {
+        VOYAGES: run.voyages,
+        DISCARDS: run.discards,
+        UNMATCHED_LOADS: run.unmatched_loads,
+        UNMATCHED_DISCHARGES: run.unmatched_discharges,
+        COVERAGE_LOG: extended_log(draft.base, run.coverage, settings.run_time),
+    }
     side_by_side(tables.spark, *(partial(draft.replace, name, rows) for name, rows in results.items()))
     return draft.publish(run_time=settings.run_time.isoformat())
 
@@ -40,15 +48,9 @@ def published(spark: SparkSession, location: str, commodity: str = GRAIN, versio
     return open_version(spark, f"{location}/commodity-{commodity}", version)
 
 
-def run_results(run: VoyageRun, earlier: Version) -> dict[str, DataFrame]:
-    """The five tables by name, as they stand once ``run`` follows the ``earlier`` version."""
-    log = run.coverage
-    if COVERAGE_LOG in earlier.tables:
-        log = earlier.read(COVERAGE_LOG).where(F.col("date_run") != moment(run.settings.run_time)).unionByName(log)
-    return {
-        VOYAGES: run.voyages,
-        DISCARDS: run.discards,
-        UNMATCHED_LOADS: run.unmatched_loads,
-        UNMATCHED_DISCHARGES: run.unmatched_discharges,
-        COVERAGE_LOG: log.hint("rebalance"),
-    }
+def extended_log(earlier: Version, entry: DataFrame, run_time: datetime) -> DataFrame:
+    """The coverage log of the ``earlier`` version with ``entry`` as its only row for the run time."""
+    if COVERAGE_LOG not in earlier.tables:
+        return entry
+    others = earlier.read(COVERAGE_LOG).where(F.col("date_run") != moment(run_time))
+    return others.unionByName(entry).hint("rebalance")

@@ -21,7 +21,11 @@ from draughtline.trade.statistics import ROUTE
 
 # Added to every pair, so that a route that was never matched can still receive tonnage.
 _SEED_TONNES = 1.0
-_TOLERANCE = 1e-12
+
+# Relative errors of a margin: what is good enough, and what floating point sums can't resolve.
+_TOLERANCE = 1e-11
+_NOISE = 1e-14
+_MOST_TURNS = 2_000
 
 
 def balance_flows(movements: DataFrame, outcomes: DataFrame, places: DataFrame) -> DataFrame:
@@ -78,22 +82,27 @@ def _fitted_rates(totals: DataFrame, matched: DataFrame) -> DataFrame:
 def fit_margins(seed: np.ndarray, row_sums: np.ndarray, column_sums: np.ndarray) -> np.ndarray:
     """Scale the rows and columns of a positive matrix until they add up to the given sums.
 
-    Scaling them in turn always converges, but crawls if the matrix is close to falling into separate blocks. So each
-    turn also tries a Newton step, and takes it if it gets closer.
+    Scaling them in turn always converges, but crawls if the matrix is close to falling into separate blocks. So every
+    turn is followed by a Newton step, which is kept short enough never to overshoot.
     """
 
-    def rescaled(matrix: np.ndarray, column_factors: np.ndarray | float) -> np.ndarray:
+    def rescaled(matrix: np.ndarray, column_factors: np.ndarray) -> np.ndarray:
         scaled = matrix * column_factors
         return scaled * (row_sums / scaled.sum(axis=1))[:, None]
 
-    def misfit(matrix: np.ndarray) -> float:
-        return float(np.abs(np.log(matrix.sum(axis=0) / column_sums)).max())
-
-    fitted = rescaled(seed, 1.0)
-    while misfit(fitted) > _TOLERANCE:
-        sums = fitted.sum(axis=0)
-        slopes = np.diag(sums) - fitted.T @ (fitted / row_sums[:, None])
-        step = np.linalg.lstsq(slopes / sums[:, None], column_sums / sums - 1, rcond=None)[0]
-        newton = rescaled(fitted, np.exp(step / max(1, np.abs(step).max())))
-        fitted = min(rescaled(fitted, column_sums / sums), newton, key=misfit)
-    return fitted
+    # The factors matter only relative to each other, so that of the largest column is held still.
+    free = np.arange(len(column_sums)) != column_sums.argmax()
+    fitted = seed
+    for _ in range(_MOST_TURNS):
+        fitted = rescaled(fitted, column_sums / fitted.sum(axis=0))
+        lacking = column_sums - fitted.sum(axis=0)
+        misfit = np.abs(lacking) / column_sums
+        if misfit.max() <= _TOLERANCE:
+            return fitted
+        coupling = fitted.T @ (fitted / row_sums[:, None])
+        np.fill_diagonal(coupling, 0)
+        slopes = np.diag(coupling.sum(axis=1) + _NOISE * column_sums) - coupling
+        step = np.zeros(len(column_sums))
+        step[free] = np.linalg.solve(slopes[np.ix_(free, free)], np.where(misfit > _NOISE, lacking, 0)[free])
+        fitted = rescaled(fitted, np.exp(step / max(1, np.ptp(step))))
+    raise ArithmeticError(f"the margins are still off by a share of {misfit.max():.1e}")

@@ -90,7 +90,7 @@ def mark_false_discharges(links: DataFrame, visits: DataFrame) -> DataFrame:
     """
     arrivals = visits.select("imo", F.col("poi").alias("poi_arrive"), "date_arrive", "net_change", "unchanged")
     paired = lookup(links, arrivals, ["imo", "poi_arrive", "date_arrive"])
-    grew_lighter = F.sum("net_change").over(Window.partitionBy("rec_id")) < 0
+    grew_lighter = F.sum(F.col("net_change") * F.col("copies")).over(Window.partitionBy("rec_id")) < 0
     false_calls = F.coalesce(F.when(grew_lighter, F.col("unchanged")), F.lit(0))
     return paired.select(*links.columns, false_calls.alias("false_calls"))
 
