@@ -27,9 +27,10 @@ def explain_unmatched(run: VoyageRun) -> DataFrame:
     )
     earlier = {"last_call": arrival, "last_loading_place": F.when(F.col("loads"), arrival)}
     later = {"next_call": arrival, "next_unloading_place": F.when(F.col("unloads"), arrival)}
-    visits = run.visits.withColumns({"time": arrival, **earlier, **later})
+    calls = with_handling(run.tracked_calls, run.tables.place_cargo, run.settings.commodity)
+    events = calls.withColumns({"time": arrival, **earlier, **later})
     around = with_nearest(
-        missing, visits, ["imo"], "time", run.busy, earlier=list(earlier), later=list(later), keep_incomplete=True
+        missing, events, ["imo"], "time", run.busy, earlier=list(earlier), later=list(later), keep_incomplete=True
     )
 
     to_any = F.when(is_load, F.col("next_call") - time).otherwise(time - F.col("last_call"))
@@ -84,7 +85,7 @@ def unreported(run: VoyageRun) -> DataFrame:
     covered = run.shared.select(*departure)
     seen = having_values(run.loading_calls, "date_depart").withColumnRenamed("poi", "poi_depart").select(*departure)
     uncovered = seen.distinct().join(covered.distinct(), departure, "left_anti")
-    discharges = run.visits.where(F.col("unloads") & (F.col("drops") > 0))
+    discharges = run.unloading_visits.where(F.col("drops") > 0)
     shipments = with_next_discharge(uncovered, discharges, run.busy, run.settings)
     return with_route(shipments, run.tables.places).select("imo", *PASSAGE, "origin", "destination")
 

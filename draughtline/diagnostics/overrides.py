@@ -44,7 +44,8 @@ def agreement(run: VoyageRun) -> DataFrame:
     """For each report with a manual voyage, whether the rules alone reach the same place or country, and by which."""
     run.build("manual", "best_discharge_anchors", "matched_loadings")
     manual = having_values(run.manual, "side")
-    forward = discharge_links(run.best_discharge_anchors.join(manual, "rec_id", "left_semi"), run.visits, run.settings)
+    anchors = run.best_discharge_anchors.join(manual, "rec_id", "left_semi")
+    forward = discharge_links(anchors, run.unloading_visits, run.settings)
     backward = run.matched_loadings.join(manual, "rec_id", "left_semi")
 
     # Manual ends carry the side and automatic ends the note, so a spot that has both was reached both ways.

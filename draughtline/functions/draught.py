@@ -18,14 +18,19 @@ def draught_change() -> Column:
     return F.col("draught_depart") - F.col("draught_arrive")
 
 
+def draught_changed() -> Column:
+    """The two draughts differ; null if one is missing."""
+    return F.col("draught_depart") != F.col("draught_arrive")
+
+
 def draught_rise() -> Column:
     """The ship left deeper than it came, by any amount."""
-    return F.coalesce(draught_change() > 0, F.lit(False))
+    return F.coalesce(F.col("draught_depart") > F.col("draught_arrive"), F.lit(False))
 
 
 def draught_fall() -> Column:
     """The ship left lighter than it came, by any amount."""
-    return F.coalesce(draught_change() < 0, F.lit(False))
+    return F.coalesce(F.col("draught_depart") < F.col("draught_arrive"), F.lit(False))
 
 
 def draught_drop(rule: DraughtRule = DraughtRule()) -> Column:
@@ -34,7 +39,7 @@ def draught_drop(rule: DraughtRule = DraughtRule()) -> Column:
     enough = F.when(F.col("dwt") < rule.shuttle_dwt, fall >= rule.shuttle_fall).otherwise(
         fall > F.col("draught_arrive") * rule.fall_ratio
     )
-    return F.coalesce(enough, F.lit(False))
+    return F.when(draught_fall(), enough).otherwise(False)
 
 
 def size_class() -> Column:

@@ -26,8 +26,9 @@ def choose_discharges(run: VoyageRun, cutoff: datetime = DEFAULT_CUTOFF) -> Data
     Where the job takes the strictest rule's nominee, a logistic regression weighs them all, having learnt from the
     manual voyages before the cutoff.
     """
-    run.build("declared", "visits", "busy", "manual")
-    anchors = discharge_anchors(run.declared, run.visits, run.busy, replace(run.settings, shortest_passage=timedelta()))
+    run.build("declared", "unloading_visits", "busy", "manual")
+    from_departure = replace(run.settings, shortest_passage=timedelta())
+    anchors = discharge_anchors(run.declared, run.unloading_visits, run.busy, from_departure)
     votes = {f"rule_{rank}": F.bool_or(F.col("rank") == rank) for rank in range(len(DISCHARGE_RULES))}
     nominees = anchors.groupBy("rec_id", "date_depart", "date_arrive", "poi_arrive").agg(
         *(vote.alias(name) for name, vote in votes.items())
@@ -50,7 +51,7 @@ def _confirmed_places(run: VoyageRun, cutoff: datetime) -> DataFrame:
     """The hand-entered discharge places at which the ship did call within reach, with the report's ``row_use``."""
     entered = run.manual.where(F.col("side") == LOAD).withColumn("time", F.col("date_depart"))
     arrival = F.col("date_arrive")
-    calls = run.visits.where("unloads").withColumns({"poi_arrive": F.col("poi"), "time": arrival, "called": arrival})
+    calls = run.unloading_visits.withColumns({"poi_arrive": F.col("poi"), "time": arrival, "called": arrival})
     found = with_nearest(entered, calls, ["imo", "poi_arrive"], "time", run.busy, later=["called"])
     confirmed = found.where(F.col("called") <= F.col("date_depart") + run.settings.horizon)
     use = F.when(F.col("operation_date") < moment(cutoff), TRAIN).otherwise(TEST)

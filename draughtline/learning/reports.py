@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.functions.draught import draught_change, size_class
+from draughtline.functions.draught import draught_change, draught_changed, size_class
 from draughtline.functions.text import DISCHARGE, LOAD
 from draughtline.functions.times import moment
 from draughtline.learning.models import DEFAULT_CUTOFF, SCORE, TEST, TRAIN, fit_probability, with_typical_value
@@ -89,7 +89,7 @@ def predict_quantities(run: VoyageRun, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
 def _with_immersion(reports: DataFrame, run: VoyageRun) -> DataFrame:
     """Add ``immersion``: the draught change at the report's call, in steps of the deeper draught; null if unknown."""
     shallow, deep = F.least("draught_arrive", "draught_depart"), F.greatest("draught_arrive", "draught_depart")
-    changed = run.tables.port_calls.where((draught_change() != 0) & (shallow > 0) & (deep < _DRAUGHT_OUT_OF_RANGE))
+    changed = run.tables.port_calls.where(draught_changed() & (shallow > 0) & (deep < _DRAUGHT_OUT_OF_RANGE))
     call = F.struct("time", F.floor(F.abs(draught_change()) * _IMMERSION_STEPS / deep).alias("immersion"))
     calls = tracked_calls(changed, run.tables).withColumnRenamed("date_arrive", "time")
     events = calls.withColumns({"last": call, "next": call})

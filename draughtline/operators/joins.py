@@ -68,19 +68,23 @@ def overlap_join(
     left_span: Span,
     right_span: Span,
     cell_widths: Sequence[timedelta],
+    dense: Column | bool = True,
 ) -> DataFrame:
     """Every pair of rows with equal keys whose time spans share an instant, ends included.
 
     Time is cut into cells, and rows meet only in cells that both spans touch. So the history of a busy key is spread
-    over many tasks, and the work follows the size of the result, not the product of the key's rows. Each left row
-    uses the narrowest of ``cell_widths`` that is as long as its span, or else the widest. Right rows are sent once per
-    width, so give several only if the left spans vary widely. Spans that are null or run backwards match nothing.
+    over many tasks, and the work follows the size of the result, not the product of the key's rows. Spans that are
+    null or run backwards match nothing.
+
+    A left row uses the narrowest of ``cell_widths`` that is as long as its span, or else the widest, and right rows
+    are sent once per width. That pays only for keys with many rows, so those that aren't ``dense`` use the widest.
     """
     *narrower, widest = sorted(int(width.total_seconds()) for width in cell_widths)
-    length = (left_span[1] - left_span[0]).cast("long")
-    fitting = F.coalesce(*(F.when(length <= width, width) for width in narrower), F.lit(widest))
+    length, dense = (left_span[1] - left_span[0]).cast("long"), F.lit(dense)
+    fitting = F.coalesce(*(F.when(dense & (length <= width), width) for width in narrower), F.lit(widest))
+    widths = F.when(dense, F.lit([*narrower, widest])).otherwise(F.lit([widest]))
     left = _in_cells(left.withColumn("_width", fitting), left_span, "_left")
-    right = _in_cells(right.withColumn("_width", F.explode(F.lit([*narrower, widest]))), right_span, "_right")
+    right = _in_cells(right.withColumn("_width", F.explode(widths)), right_span, "_right")
 
     overlap = (F.col("_left_start") <= F.col("_right_end")) & (F.col("_right_start") <= F.col("_left_end"))
     first_shared_cell = F.col("_cell") == F.greatest("_left_cell", "_right_cell")

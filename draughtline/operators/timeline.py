@@ -47,7 +47,7 @@ class BusyKeys:
 
     def holds_row(self) -> Column:
         """Whether a row belongs to a busy key."""
-        return F.lit(True) if self.hashes is None else F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.xxhash64(*self.columns).isin(*self.hashes) if self.hashes else F.lit(self.exist)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +31,15 @@ def publish_voyages(tables: Tables, location: str, settings: Settings = Settings
     tables.require_valid()
     draft = Draft(published(tables.spark, location, settings.commodity))
     run = VoyageRun(tables, settings)
-    results = {
-        VOYAGES: run.voyages,
-        DISCARDS: run.discards,
-        UNMATCHED_LOADS: run.unmatched_loads,
-        UNMATCHED_DISCHARGES: run.unmatched_discharges,
-        COVERAGE_LOG: extended_log(draft.base, run.coverage, settings.run_time),
-    }
-    side_by_side(tables.spark, *(partial(draft.replace, name, rows) for name, rows in results.items()))
+    run.build("shared")
+    side_by_side(
+        tables.spark,
+        lambda: draft.replace(VOYAGES, run.voyages),
+        lambda: draft.replace(DISCARDS, run.discards),
+        lambda: draft.replace(UNMATCHED_LOADS, run.unmatched_loads),
+        lambda: draft.replace(UNMATCHED_DISCHARGES, run.unmatched_discharges),
+        lambda: draft.replace(COVERAGE_LOG, extended_log(draft.base, run.coverage, settings.run_time)),
+    )
     return draft.publish(run_time=settings.run_time.isoformat())
 
 

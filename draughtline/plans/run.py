@@ -85,19 +85,12 @@ class VoyageRun:
     @_stage
     def prepared(self) -> DataFrame:
         """The reports with repaired quantity and direction, and their side."""
-        return reports.prepare(self.numbered, calls.changed_visits(self.tables), self.tables, self.settings)
+        return reports.prepare(self.numbered, self.tables, self.settings)
 
     @_stage
     def briefs(self) -> DataFrame:
-        """The prepared reports, cut down to what matching needs. They share its pass over the calls."""
-        self.build("numbered", "visits")
-        prepared = reports.prepare(self.numbered, self.visits, self.tables, self.settings)
-        return materialize(reports.with_declared_name(prepared).select(*_MATCHING_COLUMNS), "briefs")
-
-    def in_full(self, briefs: DataFrame) -> DataFrame:
-        """Some of the ``briefs`` with all the columns of a prepared report."""
-        repaired = briefs.select("rec_id", "quantity", "direction", "side")
-        return self.numbered.drop("quantity", "direction").join(repaired, "rec_id")
+        """The prepared reports, cut down to what matching needs."""
+        return materialize(reports.with_declared_name(self.prepared).select(*_MATCHING_COLUMNS), "briefs")
 
     @_stage
     def declared(self) -> DataFrame:
@@ -105,9 +98,14 @@ class VoyageRun:
         return reports.resolve_declared(self.briefs, self.tables)
 
     @_stage
-    def visits(self) -> DataFrame:
-        """What AIS shows of each visit of a tracked ship."""
-        return materialize(calls.cargo_visits(self.tables, self.settings), "visits")
+    def tracked_calls(self) -> DataFrame:
+        """The calls of all ships whose number is known."""
+        return calls.tracked_calls(self.tables.port_calls, self.tables)
+
+    @_stage
+    def unloading_visits(self) -> DataFrame:
+        """The visits at which a ship may have discharged the commodity."""
+        return materialize(calls.unloading_visits(self.tables, self.settings), "unloadings")
 
     @_stage
     def loading_calls(self) -> DataFrame:
@@ -127,8 +125,8 @@ class VoyageRun:
     @_stage
     def discharge_anchors(self) -> DataFrame:
         """The first call that each discharge rule finds for each loading."""
-        self.build("declared", "visits", "busy")
-        return discharges.discharge_anchors(self.declared, self.visits, self.busy, self.settings)
+        self.build("declared", "unloading_visits", "busy")
+        return discharges.discharge_anchors(self.declared, self.unloading_visits, self.busy, self.settings)
 
     @_stage
     def loading_anchors(self) -> DataFrame:
@@ -150,19 +148,20 @@ class VoyageRun:
     @_stage
     def matched_discharges(self) -> DataFrame:
         """The links that the discharge rules add to the manual ones."""
-        return discharges.discharge_links(self.first_discharges, self.visits, self.settings)
+        return discharges.discharge_links(self.first_discharges, self.unloading_visits, self.settings)
 
     @_stage
     def intermediate(self) -> DataFrame:
         """The links to discharges on the way to each report's first arrival."""
         arrivals = combine_links(self.first_discharges, self.manual, also=("port_country",))
-        return discharges.intermediate_links(arrivals, self.visits)
+        return discharges.intermediate_links(arrivals, self.unloading_visits, self.busy)
 
     @_stage
     def screened(self) -> DataFrame:
         """The manual, matched and intermediate links, with the false discharges marked."""
         links = combine_links(self.matched_discharges, self.intermediate, self.manual)
-        return materialize(discharges.mark_false_discharges(links, self.visits), "screened")
+        visits = discharges.arrival_visits(self.unloading_visits, self.manual, self.tables, self.settings.commodity)
+        return materialize(discharges.mark_false_discharges(links, visits), "screened")
 
     @_stage
     def forward(self) -> DataFrame:
@@ -195,14 +194,12 @@ class VoyageRun:
     @_stage
     def under_way(self) -> DataFrame:
         """The links of recent loadings whose ship is still at sea."""
-        originals = self.originals
-        tracked = calls.tracked_calls(self.tables.port_calls, self.tables)
-        return cleanup.open_links(self.briefs, originals, tracked, self.settings)
+        return cleanup.open_links(self.originals, self.briefs, self.tracked_calls, self.settings)
 
     @_stage
     def trimmed(self) -> DataFrame:
         """All links that stand, after shuttles' next voyages are cut off."""
-        closed = cleanup.trim_shuttles(self.originals, self.visits, self.busy, self.settings)
+        closed = cleanup.trim_shuttles(self.originals, self.tracked_calls, self.busy, self.settings)
         return combine_links(closed, self.under_way)
 
     @_stage
@@ -215,10 +212,22 @@ class VoyageRun:
         """The final links that are open voyages."""
         return self.shared.where(F.col("note") == OPEN_NOTE)
 
+    @_stage
+    def discarded(self) -> DataFrame:
+        """The links thrown out as duplicates or false discharges."""
+        return outputs.discarded_links(self.marked, self.screened)
+
     @_stage
     def outcomes(self) -> DataFrame:
-        """The briefs with what became of each: whether it was ``published``, as ``open``, or marked ``duplicate``."""
-        return outputs.report_outcomes(self.shared, self.marked, self.briefs)
+        """The briefs with what became of each."""
+        return outputs.report_outcomes(self.shared, self.discarded, self.briefs)
+
+    @_stage
+    def set_aside(self) -> DataFrame:
+        """The reports that aren't published or lost a link, in full. Their long columns are fetched once for all."""
+        briefs = self.outcomes.where(~F.col("published") | F.col("discarded"))
+        repaired = briefs.select("rec_id", "quantity", "direction", "side", "published", "duplicate")
+        return materialize(self.numbered.drop("quantity", "direction").join(repaired, "rec_id"), "set-aside")
 
     @_stage
     def voyages(self) -> DataFrame:
@@ -228,26 +237,19 @@ class VoyageRun:
     @_stage
     def discards(self) -> DataFrame:
         """The voyage rows thrown out as false discharges or duplicates."""
-        marked = self.marked
-        full = self.in_full(self.briefs)
-        return outputs.discard_table(self.screened, marked, full, self.tables, self.settings.run_time)
-
-    @_stage
-    def unmatched(self) -> DataFrame:
-        """The prepared reports that are neither published nor duplicates."""
-        return self.in_full(self.outcomes.where(~F.col("published") & ~F.col("duplicate")))
+        return outputs.discard_table(self.discarded, self.set_aside, self.tables, self.settings.run_time)
 
     @_stage
     def unmatched_loads(self) -> DataFrame:
         """The loading reports for which no voyage was found."""
-        return outputs.unmatched_table(self.unmatched, self.tables, LOAD)
+        return outputs.unmatched_table(self.set_aside, self.tables, LOAD)
 
     @_stage
     def unmatched_discharges(self) -> DataFrame:
         """The discharge reports for which no loading was found."""
-        return outputs.unmatched_table(self.unmatched, self.tables, DISCHARGE)
+        return outputs.unmatched_table(self.set_aside, self.tables, DISCHARGE)
 
     @_stage
     def coverage(self) -> DataFrame:
         """This run's entry for the coverage log."""
-        return outputs.coverage_entry(self.outcomes, self.settings.run_time)
+        return outputs.coverage_entry(self.set_aside, self.briefs, self.settings.run_time)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from draughtline.functions.draught import draught_change, draught_fall, draught_rise
+from draughtline.functions.draught import draught_changed, draught_fall, draught_rise
 from draughtline.functions.text import UNSTATED, canonical
 from draughtline.functions.times import month_label
 from draughtline.operators.joins import all_known, having_values
@@ -60,7 +60,7 @@ def resolve_unstated(
     Either side can come first, so both are folded into one row of evidence per visit.
     """
     unstated = having_values(select_commodity(reports.where(is_unstated()), tables, commodity), *VISIT_KEY)
-    changed = tracked_calls(calls.where(draught_change() != 0), tables)
+    changed = tracked_calls(calls.where(draught_changed()), tables)
     evidence = interleave(
         unstated.select(*VISIT_KEY, F.lit(1).alias("reports")),
         changed.select(*VISIT_KEY, draught_rise().alias("rose"), draught_fall().alias("fell")),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.functions.draught import draught_change, draught_drop, draught_fall, draught_rise
+from draughtline.functions.draught import draught_change, draught_changed, draught_drop, draught_fall, draught_rise
 from draughtline.operators.joins import broadcast_if_small, having_values, lookup
 from draughtline.operators.timeline import BusyKeys
 from draughtline.settings import Settings
@@ -95,27 +95,26 @@ def draught_signs() -> list[Column]:
     return [F.bool_or(draught_rise()).alias("rose"), F.bool_or(draught_fall()).alias("fell")]
 
 
-def changed_visits(tables: Tables) -> DataFrame:
-    """The visits during which the draught ``rose`` or ``fell``."""
-    changed = tables.port_calls.where(draught_change() != 0)
-    return tracked_calls(changed, tables).groupBy(*VISIT_KEY).agg(*draught_signs())
+def draught_balance() -> list[Column]:
+    """The aggregates ``net_change``, the sum of a visit's draught changes, and ``unchanged``, its rows without one."""
+    return [F.sum(draught_change()).alias("net_change"), F.count_if(~draught_changed()).alias("unchanged")]
 
 
-def cargo_visits(tables: Tables, settings: Settings) -> DataFrame:
-    """One row per visit of a tracked ship, with its location and a summary of all its AIS rows.
+def calls_of_visits(calls: DataFrame, visits: DataFrame, tables: Tables) -> DataFrame:
+    """The ``calls`` that belong to one of the ``visits``, with their ``imo``."""
+    return lookup(tracked_calls(calls, tables), visits.select(*VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
 
-    ``drops`` counts the rows that show a discharge and ``unchanged`` those with equal draughts. ``rose`` and ``fell``
-    tell whether any shows such a change, and ``net_change`` adds up their draught changes.
+
+def unloading_visits(tables: Tables, settings: Settings) -> DataFrame:
+    """The visits to places that unload the commodity, with their location and their ``draught_balance``.
+
+    ``drops`` counts the AIS rows of a visit that show a discharge.
     """
-    calls = having_values(with_ship(tables.port_calls, tables), "imo")
-    visits = calls.groupBy(*VISIT_KEY).agg(
-        F.count_if(draught_drop(settings.draught)).alias("drops"),
-        F.count_if(draught_change() == 0).alias("unchanged"),
-        *draught_signs(),
-        F.sum(draught_change()).alias("net_change"),
-    )
-    located = with_region(with_city(visits, tables.places), tables.countries)
-    return with_handling(located, tables.place_cargo, settings.commodity)
+    at_unloading_places = with_handling(tables.port_calls, tables.place_cargo, settings.commodity).where("unloads")
+    calls = having_values(with_ship(at_unloading_places, tables), "imo")
+    drops = F.count_if(draught_drop(settings.draught)).alias("drops")
+    visits = calls.groupBy(*VISIT_KEY).agg(drops, *draught_balance())
+    return with_region(with_city(visits, tables.places), tables.countries)
 
 
 def loading_calls(tables: Tables, commodity: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime, time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from draughtline.functions.draught import draught_rise
 from draughtline.functions.text import LOAD
 from draughtline.functions.times import moment
 from draughtline.operators.joins import flag_present, lookup
@@ -27,7 +28,7 @@ def mark_duplicates(links: DataFrame, reports: DataFrame) -> DataFrame:
     return marked.select(*links.columns, (~F.col("original")).alias("duplicate"))
 
 
-def open_links(reports: DataFrame, links: DataFrame, calls: DataFrame, settings: Settings) -> DataFrame:
+def open_links(links: DataFrame, reports: DataFrame, calls: DataFrame, settings: Settings) -> DataFrame:
     """A link without arrival for each recent loading that has none in ``links`` and whose ship is still at sea.
 
     The ship is taken to be at sea while AIS shows at most one departure from then on: that of the loading itself.
@@ -59,7 +60,7 @@ def rows_of_report() -> Column:
     return F.sum("copies").over(Window.partitionBy("rec_id"))
 
 
-def trim_shuttles(links: DataFrame, visits: DataFrame, busy: BusyKeys, settings: Settings) -> DataFrame:
+def trim_shuttles(links: DataFrame, calls: DataFrame, busy: BusyKeys, settings: Settings) -> DataFrame:
     """Cut the voyage of a report with many arrivals at the first one before which the ship loaded again.
 
     ``links`` carry ``rows_of_report`` as ``report_rows``. What remains of such a report is marked as revised, even
@@ -67,7 +68,8 @@ def trim_shuttles(links: DataFrame, visits: DataFrame, busy: BusyKeys, settings:
     """
     crowded, arrival = F.col("report_rows") > settings.shuttle_rows, F.col("date_arrive")
     arrivals = links.where(crowded).select("rec_id", "imo", "date_arrive")
-    loadings = visits.where("rose").withColumn("last_loading", arrival)
+    of_these_ships = lookup(calls.where(draught_rise()), arrivals.select("imo").distinct(), ["imo"], "left_semi")
+    loadings = of_these_ships.withColumn("last_loading", arrival)
     after_loading = with_nearest(arrivals, loadings, ["imo"], "date_arrive", busy, earlier=["last_loading"])
     previous = F.lag(arrival).over(Window.partitionBy("rec_id").orderBy(arrival))
     reloaded = after_loading.withColumn("previous", previous).where(F.col("last_loading") > F.col("previous"))

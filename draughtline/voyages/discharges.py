@@ -13,6 +13,8 @@ from draughtline.functions.times import TICK
 from draughtline.operators.joins import having_values, lookup, overlap_join
 from draughtline.operators.timeline import BusyKeys, with_nearest
 from draughtline.settings import Settings
+from draughtline.sources.tables import Tables
+from draughtline.voyages.calls import VISIT_KEY, calls_of_visits, draught_balance, with_handling
 from draughtline.voyages.links import INTERMEDIATE_NOTE, LINK_COLUMNS, combine_links
 from draughtline.voyages.rules import DISCHARGE_RULES, MULTI_CALL_CELLS, SHIP_AREA, Level, Rule, by_area, rule_anchors
 
@@ -29,7 +31,7 @@ def discharge_anchors(
 ) -> DataFrame:
     """For each loading report and rule, a link to the earliest call that the rule accepts; ties go to the lowest poi.
 
-    ``declared`` holds reports with their resolved ports, and ``visits`` is the result of ``cargo_visits``.
+    ``declared`` holds reports with their resolved ports, and ``visits`` is the result of ``unloading_visits``.
     """
     departure = F.col("date_depart")
     loads = declared.where(F.col("side") == LOAD).select(
@@ -38,7 +40,7 @@ def discharge_anchors(
     undeclared = F.col("level") == Level.ANYWHERE.value
     earliest = F.when(undeclared, departure + settings.shortest_passage).otherwise(departure)
     call = F.struct("date_arrive", "poi")
-    arrivals = by_area(visits.where("unloads")).withColumns(
+    arrivals = by_area(visits).withColumns(
         {"time": F.col("date_arrive"), "any_call": call, "drop_call": F.when(F.col("drops") > 0, call)}
     )
     searches = with_nearest(
@@ -49,7 +51,7 @@ def discharge_anchors(
     in_reach = [F.when(found["date_arrive"] <= departure + settings.horizon, found) for found in nearest]
     anchors = rule_anchors(searches, rules, in_reach, F.asc("call"))
     arrived = anchors.withColumns({"date_arrive": F.col("anchor.date_arrive"), "poi_arrive": F.col("anchor.poi")})
-    return arrived.select(*LINK_COLUMNS, "port_country", "rank", "several", "level", "area", "town")
+    return arrived.select(*LINK_COLUMNS, "port_country", "rank", "several", "area")
 
 
 def discharge_links(anchors: DataFrame, visits: DataFrame, settings: Settings) -> DataFrame:
@@ -63,7 +65,7 @@ def discharge_links(anchors: DataFrame, visits: DataFrame, settings: Settings) -
     return combine_links(anchors.where(~F.col("several")), _arriving_at_call(several))
 
 
-def intermediate_links(links: DataFrame, visits: DataFrame) -> DataFrame:
+def intermediate_links(links: DataFrame, visits: DataFrame, busy: BusyKeys) -> DataFrame:
     """Discharges abroad that lie strictly between the departure and the first arrival of a report's ``links``.
 
     The links carry the report's ``port_country``. In the result, ``port_country`` and ``port_city`` are the call's.
@@ -75,13 +77,23 @@ def intermediate_links(links: DataFrame, visits: DataFrame) -> DataFrame:
 
     under_way = (F.col("date_depart") + TICK, F.col("date_arrive") - TICK)
     arrival = F.col("call_arrive")
-    stops = overlap_join(firsts, _discharges(visits), ["imo"], under_way, (arrival, arrival), _PASSAGE_CELLS)
+    stops = overlap_join(
+        firsts, _discharges(visits), ["imo"], under_way, (arrival, arrival), _PASSAGE_CELLS, dense=busy.holds_row()
+    )
     abroad = _arriving_at_call(stops.where(F.col("country") != F.col("port_country")))
     return abroad.withColumn("note", F.lit(INTERMEDIATE_NOTE)).select(
         *LINK_COLUMNS, F.col("country").alias("port_country"), F.col("city").alias("port_city")
     )
 
 
+def arrival_visits(unloading_visits: DataFrame, manual: DataFrame, tables: Tables, commodity: str) -> DataFrame:
+    """The draught balance of every visit that a link can arrive at. Only ``manual`` ones reach other places."""
+    elsewhere = with_handling(tables.port_calls, tables.place_cargo, commodity).where(~F.col("unloads"))
+    entered = calls_of_visits(elsewhere, manual.withColumnRenamed("poi_arrive", "poi"), tables)
+    balances = entered.groupBy(*VISIT_KEY).agg(*draught_balance())
+    return balances.union(unloading_visits.select(*balances.columns))
+
+
 def mark_false_discharges(links: DataFrame, visits: DataFrame) -> DataFrame:
     """Add ``false_calls``, which is above 0 for the links that are false discharges.
 
@@ -105,7 +117,7 @@ def with_next_discharge(departures: DataFrame, discharges: DataFrame, busy: Busy
 
 
 def _discharges(visits: DataFrame) -> DataFrame:
-    return visits.where(F.col("unloads") & (F.col("drops") > 0)).select(
+    return visits.where(F.col("drops") > 0).select(
         "imo",
         F.col("poi").alias("call_poi"),
         F.col("date_arrive").alias("call_arrive"),

@@ -45,7 +45,7 @@ def loading_anchors(
         }
     )
     usable = anchors.where(~F.col("several") | F.col("date_depart").isNotNull())
-    return usable.select(*LINK_COLUMNS, "anchor_arrive", "rank", "several", "level", "area", "town")
+    return usable.select(*LINK_COLUMNS, "anchor_arrive", "rank", "several", "area")
 
 
 def loading_links(anchors: DataFrame, loadings: DataFrame, settings: Settings) -> DataFrame:

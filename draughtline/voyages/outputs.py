@@ -58,42 +58,46 @@ def voyage_table(shared: DataFrame, reports: DataFrame, tables: Tables, run_time
     return _written_out(filled, reports, tables, run_time).select(*VOYAGE_COLUMNS)
 
 
-def discard_table(
-    screened: DataFrame, marked: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime
-) -> DataFrame:
-    """The false discharges among the ``screened`` links, once per call that shows it, and the ``marked`` duplicates."""
+def discarded_links(marked: DataFrame, screened: DataFrame) -> DataFrame:
+    """The ``marked`` duplicates, and the false discharges among the ``screened`` links once per call that shows it."""
+    duplicates = marked.where("duplicate").withColumn("discard_reason", F.lit(DUPLICATE_REASON))
     false_discharges = screened.where(F.col("false_calls") > 0).withColumns(
         {"copies": F.col("copies") * F.col("false_calls"), "discard_reason": F.lit(FALSE_DISCHARGE_REASON)}
     )
-    duplicates = marked.where("duplicate").withColumn("discard_reason", F.lit(DUPLICATE_REASON))
-    discarded = combine_links(false_discharges, duplicates, also=("discard_reason",))
-    return _written_out(discarded, reports, tables, run_time).select(*VOYAGE_COLUMNS, "discard_reason")
+    return combine_links(duplicates, false_discharges, also=("discard_reason",))
 
 
-def unmatched_table(reports: DataFrame, tables: Tables, side: str) -> DataFrame:
-    """The prepared ``reports`` of one side, once for each country and city that their declared port may mean."""
-    prefix, poi, left_out = _UNMATCHED_LAYOUT[side]
-    declared = resolve_declared(with_declared_name(reports.where(F.col("side") == side)), tables)
-    listed = declared.select("country", "city", *REPORT_COLUMNS).drop(left_out)
-    return listed.withColumnsRenamed({"country": f"{prefix}_country_decl", "city": f"{prefix}_city_decl", "poi": poi})
+def discard_table(discarded: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
+    """The discarded links as voyage rows with their ``discard_reason``. The quantity is the report's, undivided."""
+    return _written_out(discarded, reports, tables, run_time).select(*VOYAGE_COLUMNS, "discard_reason")
 
 
-def report_outcomes(final: DataFrame, marked: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add to each report whether it is ``published``, whether as an ``open`` voyage, and whether it is a ``duplicate``.
+def report_outcomes(final: DataFrame, discarded: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add to each report whether it was ``published``, as ``open``, and had links ``discarded``, as a ``duplicate``.
 
     A duplicate is published too if it comes back as an open voyage.
     """
     yes, no = F.lit(True), F.lit(False)
-    flags = ["published", "open", "duplicate"]
-    published = final.select("rec_id", yes, F.col("note") == OPEN_NOTE, no).toDF("rec_id", *flags)
-    duplicates = marked.where("duplicate").select("rec_id", no, no, yes)
-    fates = published.union(duplicates).groupBy("rec_id").agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+    flags = ["published", "open", "discarded", "duplicate"]
+    kept = final.select("rec_id", yes, F.col("note") == OPEN_NOTE, no, no).toDF("rec_id", *flags)
+    lost = discarded.select("rec_id", no, no, yes, F.col("discard_reason") == DUPLICATE_REASON)
+    fates = kept.union(lost).groupBy("rec_id").agg(*(F.bool_or(flag).alias(flag) for flag in flags))
     return reports.join(fates, "rec_id", "left").fillna(False, flags)
 
 
-def coverage_entry(outcomes: DataFrame, run_time: datetime) -> DataFrame:
-    """One row that says how many of the reports were ``published``."""
-    counts = outcomes.agg(F.count("*").alias("count_total"), F.count_if("published").alias("count_matched"))
+def unmatched_table(outcomes: DataFrame, tables: Tables, side: str) -> DataFrame:
+    """The reports of one side that are neither published nor duplicates, once per place that they may declare."""
+    prefix, poi, left_out = _UNMATCHED_LAYOUT[side]
+    unmatched = outcomes.where((F.col("side") == side) & ~F.col("published") & ~F.col("duplicate"))
+    listed = resolve_declared(with_declared_name(unmatched), tables).select("country", "city", *REPORT_COLUMNS)
+    renamed = {"country": f"{prefix}_country_decl", "city": f"{prefix}_city_decl", "poi": poi}
+    return listed.drop(left_out).withColumnsRenamed(renamed)
+
+
+def coverage_entry(outcomes: DataFrame, reports: DataFrame, run_time: datetime) -> DataFrame:
+    """One row that says how many of the reports were published. ``outcomes`` must hold all that weren't."""
+    missed = outcomes.agg(F.count_if(~F.col("published"))).scalar()
+    counts = reports.agg(F.count("*").alias("count_total")).withColumn("count_matched", F.col("count_total") - missed)
     return counts.select(moment(run_time).alias("date_run"), "*", coverage_share().alias("coverage"))
 
 

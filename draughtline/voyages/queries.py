@@ -58,7 +58,8 @@ def repair_quantity_per_report(spark: SparkSession, folder: str) -> DataFrame:
 def infer_direction(spark: SparkSession, folder: str) -> DataFrame:
     """The grain reports marked X, with the direction that the draught at their call shows."""
     run = VoyageRun.over(spark, folder)
-    resolved = reports.resolve_directions(run.numbered.where(reports.is_unstated()), calls.changed_visits(run.tables))
+    unstated = run.numbered.where(reports.is_unstated())
+    resolved = reports.resolve_directions(unstated, reports.unstated_visits(unstated, run.tables))
     return resolved.select("rec_id", *calls.VISIT_KEY, "direction")
 
 
@@ -94,7 +95,7 @@ def match_discharges(spark: SparkSession, folder: str) -> DataFrame:
 def discharge_rules_alone(spark: SparkSession, folder: str) -> DataFrame:
     """What each of the eight discharge rules finds on its own, with the country and city reached."""
     run = VoyageRun.over(spark, folder)
-    links = discharge_links(materialize(run.discharge_anchors, "anchors"), run.visits, run.settings)
+    links = discharge_links(materialize(run.discharge_anchors, "anchors"), run.unloading_visits, run.settings)
     return link_rows(calls.with_city(links, run.tables.places, "poi_arrive", "arr_"), "arr_country", "arr_city")
 
 

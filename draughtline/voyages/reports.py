@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draughtline.functions.draught import draught_changed
 from draughtline.functions.text import (
     DISCHARGE,
     LOAD,
@@ -22,7 +23,7 @@ from draughtline.operators.numbering import number_rows
 from draughtline.settings import Settings
 from draughtline.sources.schemas import SCHEMAS, TIME, TONNES
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import VISIT_KEY, changed_visits, with_region
+from draughtline.voyages.calls import VISIT_KEY, calls_of_visits, draught_signs, with_region
 from draughtline.voyages.catalog import select_commodity
 
 # A quantity is suspect below this many tonnes, or above this multiple of the ship's deadweight.
@@ -49,17 +50,18 @@ def number_reports(tables: Tables, settings: Settings) -> DataFrame:
     return numbered.withColumnsRenamed(_RENAMED).select(*REPORT_COLUMNS)
 
 
-def prepare(reports: DataFrame, visits: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def prepare(reports: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """Repair quantities and directions, and add the ``side`` of the voyage that each report tells of, if any."""
     repair = repair_quantity_by_report if settings.quantity_per_report else repair_quantity_by_ship
     repaired = repair(reports, tables.vessel_tonnage).select(*reports.columns)
-    directed = resolve_directions(repaired, visits)
+    directed = resolve_directions(repaired, unstated_visits(reports, tables))
     return blank_placeholders(directed) if settings.blank_placeholders else directed
 
 
 def directed_reports(tables: Tables, commodity: str) -> DataFrame:
     """The commodity's reports with their direction and side. Enough for counting, and cheap without the ids."""
-    return resolve_directions(select_commodity(tables.agent_reports, tables, commodity), changed_visits(tables))
+    reports = select_commodity(tables.agent_reports, tables, commodity)
+    return resolve_directions(reports, unstated_visits(reports, tables))
 
 
 def repair_quantity_by_ship(reports: DataFrame, tonnage: DataFrame) -> DataFrame:
@@ -131,11 +133,16 @@ def shown_direction() -> Column:
     return F.when(F.col("fell"), DISCHARGE).when(F.col("rose"), LOAD)
 
 
+def unstated_visits(reports: DataFrame, tables: Tables) -> DataFrame:
+    """The visits that reports with an unstated direction refer to, with the direction ``shown`` there, if any is."""
+    calls = calls_of_visits(tables.port_calls.where(draught_changed()), reports.where(is_unstated()), tables)
+    return calls.groupBy(*VISIT_KEY).agg(*draught_signs()).select(*VISIT_KEY, shown_direction().alias("shown"))
+
+
 def resolve_directions(reports: DataFrame, visits: DataFrame) -> DataFrame:
-    """Fill in unstated directions from the report's own visit, and add the ``side`` that the direction gives."""
-    changes = visits.where(F.col("fell") | F.col("rose")).select(*VISIT_KEY, shown_direction().alias("shown"))
+    """Fill in unstated directions from the ``unstated_visits``, and add the ``side`` that the direction gives."""
     direction = F.coalesce(F.when(is_unstated(), F.col("shown")), "direction")
-    directed = lookup(reports, changes, VISIT_KEY).withColumn("direction", direction).drop("shown")
+    directed = lookup(reports, visits, VISIT_KEY).withColumn("direction", direction).drop("shown")
     return directed.withColumn("side", side_of("direction"))
 
 

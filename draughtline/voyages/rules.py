@@ -16,7 +16,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draughtline.operators.joins import having_values
+from draughtline.operators.joins import all_known, having_values
 
 
 class Level(IntEnum):
@@ -60,28 +60,31 @@ LOADING_RULES = (
     Rule("FIND LOAD BY 1ST POS DRAUGHT CHANGE DEPART", Level.ANYWHERE),
 )
 
-# A ship in an area. A city code means nothing without its country, so a city takes both area and town.
-SHIP_AREA = ("imo", "level", "area", "town")
+# The columns that name the area of each level. A city code means nothing without its country.
+_AREA_COLUMNS = {
+    Level.CITY: ("country", "city"),
+    Level.COUNTRY: ("country",),
+    Level.REGION: ("region",),
+    Level.ANYWHERE: (),
+}
+SHIP_AREA = ("area", "imo")
 
 # Width of the time cells in which anchors meet the further calls of their cargo.
 MULTI_CALL_CELLS = (timedelta(days=10),)
 
 
 def by_area(rows: DataFrame) -> DataFrame:
-    """List each row under every known area of its ``country``, ``city`` and ``region``."""
-    nothing = F.lit("")
-    names = {
-        Level.CITY: (F.col("country"), F.col("city")),
-        Level.COUNTRY: (F.col("country"), nothing),
-        Level.REGION: (F.col("region"), nothing),
-        Level.ANYWHERE: (nothing, nothing),
-    }
-    areas = [
-        F.struct(F.lit(level.value).alias("level"), area.alias("area"), town.alias("town"))
-        for level, (area, town) in names.items()
-    ]
-    listed = rows.select("*", F.inline(F.array(*areas))).drop("country", "city", "region")
-    return having_values(listed, "area", "town")
+    """List each row of a ship under the ``level`` and ``area`` of its ``country``, ``city`` and ``region``, if known.
+
+    An area goes by a 64-bit hash of its names and the ship, which keeps the rows narrow and lets one number settle
+    most comparisons of a sort. It need only tell apart the few hundred areas of one ship.
+    """
+    areas = (
+        F.when(all_known("imo", *names), F.xxhash64("imo", F.lit(level.value), *names))
+        for level, names in _AREA_COLUMNS.items()
+    )
+    listed = rows.select("*", F.posexplode(F.array(*areas)).alias("level", "area"))
+    return having_values(listed, "area").drop("country", "city", "region")
 
 
 def rule_anchors(searches: DataFrame, rules: Sequence[Rule], calls: Sequence[Column], best_first: Column) -> DataFrame:
