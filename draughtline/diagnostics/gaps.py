@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draughtline.functions.measures import coverage_share
-from draughtline.functions.text import LOAD
+from draughtline.functions.text import LOAD, NEXT_PORT_PLACEHOLDERS
 from draughtline.functions.times import month_start
-from draughtline.operators.joins import having_values
+from draughtline.operators.joins import having_values, lookup
 from draughtline.operators.timeline import with_nearest
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import Settings
+from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import classify_calls, with_country, with_handling, with_route
+from draughtline.voyages.calls import classify_calls, with_city, with_country, with_handling, with_route
 from draughtline.voyages.discharges import with_next_discharge
-from draughtline.voyages.links import PASSAGE
+from draughtline.voyages.links import PASSAGE, far_end
 from draughtline.voyages.reports import directed_reports
 
 
@@ -112,3 +113,22 @@ def unlisted_places(tables: Tables, settings: Settings = Settings()) -> DataFram
     )
     supporting = F.coalesce(F.when(is_load, F.col("rises")).otherwise(F.col("drops")), F.lit(0))
     return reported.join(support, "poi", "left").select(*reported.columns, supporting.alias("supporting_calls"))
+
+
+def observed_aliases(run: VoyageRun) -> DataFrame:
+    """Each declared name without an alias, with the city at the far end of most of its reports' voyages.
+
+    ``reports`` counts those with a voyage to or from any known city, and ``agreeing`` those with one for this city.
+    Unlike a comparison of spellings, this also places codes, old names and long clauses.
+    """
+    name = "declared_name"
+    ends = with_city(run.shared.select("rec_id", far_end().alias("poi")), run.tables.places)
+    named = run.briefs.select("rec_id", name).where(~F.col(name).isin("", *NEXT_PORT_PLACEHOLDERS))
+    unknown = lookup(named, run.tables.port_aliases.select(F.col("name").alias(name)), [name], "left_anti")
+    sightings = having_values(ends, "country", "city").join(unknown, "rec_id").drop("poi").distinct()
+    sightings = materialize(sightings, "sightings")
+
+    cities = sightings.groupBy(name, "country", "city").agg(F.count("*").alias("agreeing"))
+    commonest = F.min_by(F.struct("country", "city", "agreeing"), F.struct(-F.col("agreeing"), "country", "city"))
+    totals = sightings.groupBy(name).agg(F.count_distinct("rec_id").alias("reports"))
+    return totals.join(cities.groupBy(name).agg(commonest.alias("best")), name).select(name, "best.*", "reports")

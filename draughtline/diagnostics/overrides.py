@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.functions.text import LOAD, canonical
+from draughtline.functions.text import canonical
 from draughtline.operators.joins import all_known, having_values, lookup
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import GRAIN
 from draughtline.sources.tables import Tables
 from draughtline.voyages.calls import with_country
 from draughtline.voyages.discharges import discharge_links
-from draughtline.voyages.links import PASSAGE
+from draughtline.voyages.links import PASSAGE, far_end
 from draughtline.voyages.manual import OTHER_END, OVERRIDE_KEY, manual_passage
 from draughtline.voyages.reports import directed_reports
 
@@ -49,9 +49,8 @@ def agreement(run: VoyageRun) -> DataFrame:
     backward = run.matched_loadings.join(manual, "rec_id", "left_semi")
 
     # Manual ends carry the side and automatic ends the note, so a spot that has both was reached both ways.
-    far_end = F.when(F.col("side") == LOAD, F.col("poi_arrive")).otherwise(F.col("poi_depart"))
     automatic = forward.select("rec_id", "note", "poi_arrive").union(backward.select("rec_id", "note", "poi_depart"))
-    ends = manual.select("rec_id", "side", far_end.alias("poi")).unionByName(
+    ends = manual.select("rec_id", "side", far_end().alias("poi")).unionByName(
         automatic.toDF("rec_id", "note", "poi"), allowMissingColumns=True
     )
     spots = with_country(ends, run.tables.places, "poi", "country").groupingSets(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draughtline.diagnostics import gaps, overrides, thresholds
+from draughtline.diagnostics import consistency, gaps, overrides, thresholds
 from draughtline.plans.run import VoyageRun
 from draughtline.sources.tables import Tables
+from draughtline.trade.movements import movement_claims, reconcile
 
 
 def calibrate_draught_ratio(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +53,24 @@ def unreported_voyages(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_grain_places(spark: SparkSession, folder: str) -> DataFrame:
     """Places where agents report grain operations that the place directory doesn't allow."""
     return gaps.unlisted_places(Tables(spark, folder))
+
+
+def infer_port_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared port names without an alias, each with the city that the ships declaring it really called at."""
+    return gaps.observed_aliases(VoyageRun.over(spark, folder))
+
+
+def rule_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the published table each rule contributes, and how often a report from the other end confirms it."""
+    return consistency.yield_by_rule(VoyageRun.over(spark, folder).shared)
+
+
+def quantity_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements reported at both ends whose loaded and discharged tonnes differ by more than 5%."""
+    return consistency.differing_ends(movement_claims(VoyageRun.over(spark, folder)))
+
+
+def overloaded_ships(spark: SparkSession, folder: str) -> DataFrame:
+    """Ships whose movements add up to more than they can carry at once, a sign of cargo counted twice."""
+    run = VoyageRun.over(spark, folder)
+    return consistency.overloads(reconcile(run), run.tables.vessel_tonnage, run.busy)

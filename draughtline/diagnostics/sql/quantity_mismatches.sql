@@ -1,0 +1,19 @@
+-- Movements whose latest loading and discharge reports differ by more than 5%.
+WITH claims AS (
+    SELECT v.imo, v.grade, v.date_depart, poi_depart, v.date_arrive, poi_arrive, side, v.archive_time, rec_id,
+        sum(v.quantity)::DECIMAL(28, 3) AS tonnes
+    FROM build_voyages v
+    JOIN prepare_reports USING (rec_id)
+    WHERE v.date_arrive > v.date_depart
+    GROUP BY ALL
+),
+latest AS (
+    SELECT DISTINCT ON (imo, grade, date_depart, poi_depart, date_arrive, poi_arrive, side) *
+    FROM claims
+    ORDER BY archive_time DESC, rec_id DESC
+)
+SELECT imo, grade, date_depart, poi_depart, date_arrive, poi_arrive,
+    l.rec_id AS load_rec_id, d.rec_id AS discharge_rec_id, l.tonnes AS loaded_tonnes, d.tonnes AS discharged_tonnes
+FROM latest l
+JOIN latest d USING (imo, grade, date_depart, poi_depart, date_arrive, poi_arrive)
+WHERE l.side = 'LOAD' AND d.side = 'DISCHARGE' AND 20 * abs(d.tonnes - l.tonnes) > l.tonnes

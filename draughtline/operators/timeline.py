@@ -47,7 +47,9 @@ class BusyKeys:
 
     def holds_row(self) -> Column:
         """Whether a row belongs to a busy key."""
-        return F.xxhash64(*self.columns).isin(*self.hashes) if self.hashes else F.lit(self.exist)
+        if not self.hashes:
+            return F.lit(self.exist)
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hashes))})")
 
 
 @dataclass(frozen=True)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from draughtline.functions.measures import total_tonnes
 from draughtline.functions.times import moment
 from draughtline.operators.joins import lookup
+from draughtline.plans.publish import published
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import Settings
-from draughtline.sources.scratch import materialize
-from draughtline.sources.store import Draft, Version, open_version
+from draughtline.sources.scratch import materialize, scratch_scope
+from draughtline.sources.store import Draft, Version
 from draughtline.sources.tables import Tables
 from draughtline.voyages.catalog import select_commodity
-from draughtline.voyages.links import MOVEMENT_KEY
+from draughtline.voyages.cleanup import departed_recently
+from draughtline.voyages.links import MOVEMENT_KEY, OPEN_NOTE
 
 SHIP_VOYAGES = "ship_voyages"
 
@@ -42,8 +44,9 @@ def compare_voyages(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def store_ship_voyages(tables: Tables, location: str, settings: Settings = Settings()) -> Version:
     """Store the voyages of all ships for later refreshes. The table has no ``rec_id``, as new reports shift it."""
-    draft = Draft(open_version(tables.spark, location))
-    draft.replace(SHIP_VOYAGES, _ship_voyages(tables, settings, refreshed=False))
+    draft = Draft(published(tables.spark, location, settings.commodity))
+    with scratch_scope(tables.spark):
+        draft.replace(SHIP_VOYAGES, _ship_voyages(tables, settings, refreshed=False))
     return draft.publish(run_time=settings.run_time.isoformat())
 
 
@@ -51,17 +54,20 @@ def refresh_ship_voyages(tables: Tables, location: str, since: datetime, setting
     """Rebuild the stored voyages of the ships with reports loaded, or calls begun, from ``since`` on.
 
     No rule looks beyond one ship number, so the table then equals that of a full run, provided that the lookups,
-    overrides and settings are unchanged. Only the changed ships are matched again; their rows are ``refreshed``.
+    overrides and settings are unchanged. Only the changed ships are matched again; their rows are ``refreshed``. If
+    the run time has moved on, the other ships keep their ``update_time`` and lose the open voyages that are too old.
     """
-    draft = Draft(open_version(tables.spark, location))
-    stored = draft.base.read(SHIP_VOYAGES)
-    changed = materialize(changed_ships(tables, since, settings.commodity), "changed-ships")
-    of_changed = tables.replace(
-        agent_reports=lookup(tables.agent_reports, changed, ["imo"], "left_semi", nulls_match=True),
-        vessels=lookup(tables.vessels, changed, ["imo"], "left_semi"),
-    )
-    untouched = lookup(stored, changed, ["imo"], "left_anti", nulls_match=True).withColumn("refreshed", F.lit(False))
-    draft.replace(SHIP_VOYAGES, untouched.unionByName(_ship_voyages(of_changed, settings, refreshed=True)))
+    draft = Draft(published(tables.spark, location, settings.commodity))
+    stored = draft.base.read(SHIP_VOYAGES).withColumn("refreshed", F.lit(False))
+    standing = stored.where((F.col("note") != OPEN_NOTE) | departed_recently(settings))
+    with scratch_scope(tables.spark):
+        changed = materialize(changed_ships(tables, since, settings.commodity), "changed-ships")
+        of_changed = tables.replace(
+            agent_reports=lookup(tables.agent_reports, changed, ["imo"], "left_semi", nulls_match=True),
+            vessels=lookup(tables.vessels, changed, ["imo"], "left_semi"),
+        )
+        untouched = lookup(standing, changed, ["imo"], "left_anti", nulls_match=True)
+        draft.replace(SHIP_VOYAGES, untouched.unionByName(_ship_voyages(of_changed, settings, refreshed=True)))
     return draft.publish(run_time=settings.run_time.isoformat())
 
 

@@ -11,6 +11,7 @@ from draughtline.functions.times import moment
 from draughtline.plans.run import VoyageRun
 from draughtline.session import side_by_side
 from draughtline.settings import GRAIN, Settings
+from draughtline.sources.scratch import scratch_scope
 from draughtline.sources.store import Draft, Version, open_version
 from draughtline.sources.tables import Tables
 
@@ -30,16 +31,17 @@ def publish_voyages(tables: Tables, location: str, settings: Settings = Settings
     """
     tables.require_valid()
     draft = Draft(published(tables.spark, location, settings.commodity))
-    run = VoyageRun(tables, settings)
-    run.build("shared")
-    side_by_side(
-        tables.spark,
-        lambda: draft.replace(VOYAGES, run.voyages),
-        lambda: draft.replace(DISCARDS, run.discards),
-        lambda: draft.replace(UNMATCHED_LOADS, run.unmatched_loads),
-        lambda: draft.replace(UNMATCHED_DISCHARGES, run.unmatched_discharges),
-        lambda: draft.replace(COVERAGE_LOG, extended_log(draft.base, run.coverage, settings.run_time)),
-    )
+    with scratch_scope(tables.spark):
+        run = VoyageRun(tables, settings)
+        run.build("shared")
+        side_by_side(
+            tables.spark,
+            lambda: draft.replace(VOYAGES, run.voyages),
+            lambda: draft.replace(DISCARDS, run.discards),
+            lambda: draft.replace(UNMATCHED_LOADS, run.unmatched_loads),
+            lambda: draft.replace(UNMATCHED_DISCHARGES, run.unmatched_discharges),
+            lambda: draft.replace(COVERAGE_LOG, extended_log(draft.base, run.coverage, settings.run_time)),
+        )
     return draft.publish(run_time=settings.run_time.isoformat())
 
 

@@ -21,4 +21,6 @@ SELECT 'alias_repeated_name', count(*), count(*) FILTER (name IN (SELECT * FROM
 UNION ALL
 SELECT 'alias_unreachable', count(*), count(*) - count(*) FILTER (name = upper(trim(name, ' '))) FROM port_aliases
 UNION ALL
-SELECT 'place_no_region', count(*), count(*) - count(region) FROM places LEFT JOIN countries ON un_code = lo_country_code
+SELECT 'place_no_region', count(*), count(*) - count(region)
+FROM places
+LEFT JOIN countries ON un_code = lo_country_code

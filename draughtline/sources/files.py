@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -43,12 +46,25 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self, prefix: str) -> str:
+    def create_until_exit(self, prefix: str) -> str:
         """Make a new folder inside this one that is removed when the application ends, and return its path."""
-        made = self._child(f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(made)
+        made = self._new_child(prefix)
         self._files.deleteOnExit(made)
         return made.toString()
 
-    def _child(self, name: str):
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The path of a new folder inside this one, which is removed when the block ends."""
+        made = self._new_child(prefix)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
+    def _new_child(self, prefix: str) -> JavaObject:
+        made = self._child(f"{prefix}-{uuid4().hex}")
+        self._files.mkdirs(made)
+        return made
+
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)

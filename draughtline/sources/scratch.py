@@ -7,6 +7,9 @@ readers get column pruning, filter pushdown and a true size for Spark to choose
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -18,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _own_folders_lock = Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
@@ -29,13 +33,29 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path that every executor can reach. What is written there lasts until the application ends."""
+    """An unused path that every executor can reach. It lasts until the ``scratch_scope`` or the application ends."""
+    return f"{_scope.get() or _own_folder(spark)}/{name}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in the block when it ends, so that a long-lived application leaves none."""
+    with Folder(spark, _own_folder(spark)).temporary("scope") as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    """The folder that this application made for itself inside the checkpoint folder."""
     with _own_folders_lock:
         shared = _checkpoint_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
         if owner not in _own_folders:
-            _own_folders[owner] = Folder(spark, shared).create_temporary("draughtline")
-        return f"{_own_folders[owner]}/{name}-{uuid4().hex}"
+            _own_folders[owner] = Folder(spark, shared).create_until_exit("draughtline")
+        return _own_folders[owner]
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

@@ -41,6 +41,20 @@ class Version:
         """The names of a table's parts; none if it hasn't been written yet."""
         return sorted(self.tables[table]["parts"]) if table in self.tables else []
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version doesn't read: those of other versions, and of stopped or running writers.
+
+        Nothing is ever removed from a location, as a reader may still be using it. This list is for housekeeping.
+        """
+        used = {
+            folder.split("/")[1]
+            for entry in self.tables.values()
+            for folders in entry["parts"].values()
+            for folder in folders
+        }
+        data = f"{self.location}/data"
+        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the named parts of it."""
         if table not in self.tables:

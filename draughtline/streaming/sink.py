@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from draughtline.functions.times import month_label
-from draughtline.sources.scratch import materialize
+from draughtline.sources.scratch import materialize, scratch_scope
 from draughtline.sources.store import Draft, open_version
 
 Update = Callable[[DataFrame, Draft], None]
@@ -36,7 +36,8 @@ def start_updates(stream: DataFrame, location: str, update: Update, every: str |
             return
         if number != applied + 1:
             raise RuntimeError(f"the tables at {location} hold batch {applied}, but their checkpoint is at {number}")
-        update(batch, draft)
+        with scratch_scope(spark):
+            update(batch, draft)
         draft.publish(batch=number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -36,7 +36,7 @@ def afloat_by_day(movements: DataFrame, open_voyages: DataFrame, run_time: datet
 
 
 def _entries(movements: DataFrame, open_voyages: DataFrame, run_time: datetime) -> DataFrame:
-    """The change in ``cargoes`` and ``tonnes`` that each cargo makes on the ``day`` it sails and on the one it lands."""
+    """The change in ``cargoes`` and ``tonnes`` that each cargo makes on the ``day`` it sails and the day it lands."""
     closed = movements.select(F.coalesce("destination", F.lit(UNKNOWN)), "imo", "tonnes", "date_depart", "date_arrive")
     still_open = open_voyages.select(F.lit(UNKNOWN), "imo", "quantity", "date_depart", moment(run_time + TICK))
     cargoes = closed.union(still_open).toDF("destination", "imo", "load", "sailed", "landed")

@@ -19,17 +19,22 @@ from draughtline.voyages.calls import with_city, with_country, with_route
 from draughtline.voyages.links import MOVEMENT_KEY
 
 
-def reconcile(run: VoyageRun) -> DataFrame:
-    """One row per complete passage of a grade, with the ``tonnes`` and ``charterer`` of its leading report.
-
-    A loading report leads before a discharge report, and then the one that was received last.
-    """
+def movement_claims(run: VoyageRun) -> DataFrame:
+    """The ``tonnes`` that each report claims for each complete passage of its grade."""
     complete = having_values(run.shared, "poi_depart", "poi_arrive").where(F.col("date_arrive") > F.col("date_depart"))
-    claims = (
+    return (
         complete.join(run.numbered.select("rec_id", "archive_time", "charterer"), "rec_id")
         .groupBy(*MOVEMENT_KEY, (F.col("side") == LOAD).alias("is_load"), "archive_time", "rec_id", "charterer")
         .agg(F.sum(F.col("quantity") * F.col("copies")).cast(TOTAL_TONNES).alias("tonnes"))
     )
+
+
+def reconcile(run: VoyageRun) -> DataFrame:
+    """One row per complete passage of a grade, with the ``tonnes`` and ``charterer`` of its leading report.
+
+    A loading report leads before a discharge report, and then the one that was received last.
+    """
+    claims = movement_claims(run)
     movements = claims.groupBy(*MOVEMENT_KEY).agg(
         F.max(F.struct("is_load", "archive_time", "rec_id", "charterer", "tonnes")).alias("leading"),
         F.count("*").alias("reports"),

@@ -5,7 +5,9 @@ WITH exports AS (
     WHERE origin <> destination
 ),
 months AS (SELECT generate_series(min(depart_month), max(depart_month), INTERVAL 1 MONTH) FROM exports),
-grid AS (SELECT origin, unnest((SELECT * FROM months))::DATE AS depart_month FROM (SELECT DISTINCT origin FROM exports)),
+grid AS (
+    SELECT origin, unnest((SELECT * FROM months))::DATE AS depart_month FROM (SELECT DISTINCT origin FROM exports)
+),
 monthly AS (
     SELECT origin, depart_month, coalesce(sum(tonnes), 0)::DECIMAL(28, 3) AS tonnes
     FROM grid

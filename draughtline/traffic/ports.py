@@ -31,8 +31,8 @@ from draughtline.voyages.calls import (
 STAY_KEY = ("vessel", "country", "city")
 STAY_GAP = timedelta(hours=24)
 
-# 2^14 registers count distinct ships with a standard error below 1%.
-_SKETCH_BITS = 14
+# A sketch of the 2^12 lowest hashes is exact up to that many ships, and has a standard error of 1.6% beyond.
+_SKETCH_BITS = 12
 # Quantiles are off by at most 1/1000 of the rows.
 _QUANTILE_ACCURACY = 1_000
 
@@ -86,11 +86,11 @@ def distinct_ships(tables: Tables) -> DataFrame:
     """Calls and an estimate of the different ships per country and ``period``: each month, and ``ALL``."""
     calls = having_values(with_city(tracked_calls(tables.port_calls, tables), tables.places), "country")
     months = calls.groupBy("country", month_start("date_arrive").alias("month")).agg(
-        F.count("*").alias("calls"), F.hll_sketch_agg("imo", _SKETCH_BITS).alias("sketch")
+        F.count("*").alias("calls"), F.theta_sketch_agg("imo", _SKETCH_BITS).alias("sketch")
     )
     periods = months.withColumn("period", F.explode(F.array(month_label("month"), F.lit("ALL"))))
     return periods.groupBy("country", "period").agg(
-        F.sum("calls").alias("calls"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("ships")
+        F.sum("calls").alias("calls"), F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("ships")
     )
 
 

@@ -11,5 +11,6 @@ marked AS (
         ) AS continues
     FROM spans
 )
-SELECT *, max(if(continues, NULL, date_arrive)) OVER (PARTITION BY vessel, country, city ORDER BY date_arrive) AS stay_start
+SELECT *,
+    max(if(continues, NULL, date_arrive)) OVER (PARTITION BY vessel, country, city ORDER BY date_arrive) AS stay_start
 FROM marked

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from draughtline.functions.text import LOAD
 from draughtline.operators.numbering import repeat_rows
 
 PASSAGE = ("date_depart", "poi_depart", "date_arrive", "poi_arrive")
@@ -25,6 +27,11 @@ OPEN_NOTE = "OPEN VOYAGE"
 REVISED_SUFFIX = "--REVISED"
 
 
+def far_end() -> Column:
+    """The place that a link with a ``side`` adds to its report: where a loading went or a discharge came from."""
+    return F.when(F.col("side") == LOAD, F.col("poi_arrive")).otherwise(F.col("poi_depart"))
+
+
 def combine_links(*links: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """All the given links in one table, with the link columns and those named in ``also``."""
     return reduce(DataFrame.union, (part.select(*LINK_COLUMNS, *also) for part in links))

@@ -17,7 +17,7 @@ _COUNTRIES = {"AA": "NORTH", "BB": "NORTH", "CC": "SOUTH", "DD": "SOUTH", "EE":
 _DWTS = ["3200", "9999.999", "10000", "35000", "60000", "80000", "50000", "900", "0", None]
 _DRAUGHTS = [
     *[("10.00", "6.00"), ("6.00", "10.00"), ("8.00", "8.00")] * 4,
-    *[("10.00", "9.20"), ("10.00", "9.19"), ("4.00", "3.90"), ("4.00", "3.91"), ("4.00", "4.01")],
+    *[("10.00", "9.20"), ("10.00", "9.19"), ("4.00", "3.90"), ("4.00", "3.91"), ("4.00", "4.01"), ("-1.00", "-1.00")],
     *[("10.00", "9.60"), ("10.00", "8.80"), ("0.00", "0.00"), ("25.50", "0.00"), (None, "5.00"), ("5.00", None)],
 ]
 _QUANTITIES = [
@@ -92,7 +92,9 @@ def _reports(random: Random, calls: list[dict], vessels: list[dict], places: lis
     located = {place["poi"]: place for place in places}
     ports = [_port_name(place) for place in places]
     reports: list[dict] = []
-    for call in random.sample(calls, 800):
+    # The busy ship always has a call that fits a strict rule, so the weak rules need reports of the others.
+    of_quiet_ships = [call for call in calls if call["vessel"] != "SHIP 0"]
+    for call in random.sample(calls, 600) + random.sample(of_quiet_ships, 900):
         place = located.get(call["poi"], {"lo_country_code": "YY", "lo_city_code": "X"})
         imo = numbers.get(call["vessel"])
         report = {
@@ -119,7 +121,8 @@ def _reports(random: Random, calls: list[dict], vessels: list[dict], places: lis
         }
         for _ in range(random.choice([1, 1, 1, 2])):
             loaded = min(call["date_arrive"] + timedelta(days=random.randrange(-1, 30)), day(365.5))
-            receipt = {"source_file": random.choice(["big", "big", f"file {random.randrange(90)}"]), "archive_time": loaded}
+            file = random.choice(["big", "big", f"file {random.randrange(90)}"])
+            receipt = {"source_file": file, "archive_time": loaded}
             reports += [{**_with_gaps(random, report), **receipt}] * random.choice([1] * 12 + [2, 3])
     random.shuffle(reports)
     return reports
@@ -140,7 +143,8 @@ def _overrides(random: Random, reports: list[dict], calls: list[dict]) -> list[d
 def _aliases(places: list[dict]) -> list[dict]:
     entries = [(_port_name(place), place["lo_country_code"], place["lo_city_code"]) for place in places]
     entries += [("AA", "AA", None), ("CC", "CC", None), ("TBN", "BB", "X"), ("N/A", None, None), (None, "AA", "X")]
-    entries += [("TWIN", "AA", "X"), ("TWIN", "AA", "Y"), ("TWIN", "BB", "X"), ("TWIN", "CC", "X"), ("twin ", "DD", "X")]
+    entries += [("TWIN", "AA", "X"), ("TWIN", "AA", "Y"), ("TWIN", "BB", "X"), ("TWIN", "CC", "X")]
+    entries += [("twin ", "DD", "X")]
     return [{"name": name, "country_un": country, "code_un": city} for name, country, city in entries]
 
 

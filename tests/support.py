@@ -74,7 +74,7 @@ def sql(folder: str, text: str, **results: pa.Table) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
-    """The same columns, types and rows with their repeats, in any order. Only doubles may differ, in the last digits."""
+    """The same columns, types and rows with their repeats, in any order. Doubles may differ in the last digits."""
     found = actual.toArrow()
     assert [(column.name, column.type) for column in found.schema] == [(c.name, c.type) for c in expected.schema]
     inexact = [column.name for column in found.schema if pa.types.is_floating(column.type)]

@@ -187,7 +187,9 @@ def test_cluster_vessels(spark, folder):
 
 def test_forecast_exports(spark, folder, realistic):
     result = queries.forecast_exports(spark, folder).toArrow()
-    wanted = "SELECT origin, depart_month, tonnes FROM export_pace WHERE depart_month BETWEEN '2024-07-01' AND '2024-09-01'"
+    wanted = """
+        SELECT origin, depart_month, tonnes FROM export_pace WHERE depart_month BETWEEN '2024-07-01' AND '2024-09-01'
+    """
     assert_rows(result, ["origin", "depart_month", "actual_tonnes"], folder, wanted)
     last_year = "sum(if(depart_month BETWEEN '2023-07-01' AND '2024-06-01', tonnes, 0)) / 12"
     baselines = dict(sql(folder, f"SELECT origin, {last_year} FROM export_pace GROUP BY origin"))
@@ -195,7 +197,9 @@ def test_forecast_exports(spark, folder, realistic):
         assert baseline == pytest.approx(float(baselines[origin]))
         assert 0 <= expected < np.inf
     if realistic:
-        errors = "SELECT sum(abs(forecast_tonnes - actual_tonnes)) / sum(abs(baseline_tonnes - actual_tonnes)) FROM result"
+        errors = """
+            SELECT sum(abs(forecast_tonnes - actual_tonnes)) / sum(abs(baseline_tonnes - actual_tonnes)) FROM result
+        """
         assert sql(folder, errors, result=result)[0][0] <= 1.05
 
 

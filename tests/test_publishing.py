@@ -1,6 +1,7 @@
 """Publishing all tables or none, restarting a stopped run, refreshing changed ships, and refusing bad input."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -10,8 +11,9 @@ import pytest
 from draughtline import CRUDE, Settings, Tables, publish_voyages, published
 from draughtline.plans import publish
 from draughtline.plans.changes import SHIP_VOYAGES, refresh_ship_voyages, store_ship_voyages
+from draughtline.session import side_by_side
 from draughtline.sources.schemas import InvalidInput
-from draughtline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from draughtline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from draughtline.sources.store import ConcurrentWrite, Draft, open_version
 from tests.support import assert_same_rows, frame, sql, stated, tuples, write_tables
 
@@ -77,6 +79,12 @@ def test_refreshing_changed_ships_equals_a_full_run_and_can_be_repeated(spark, o
         assert all(refreshed == ((imo,) in changed) for imo, refreshed in marks)
         assert {refreshed for _, refreshed in marks} == {True, False}
 
+    later = datetime(2025, 1, 25)
+    aged = refresh_ship_voyages(tables, location, later, Settings(run_time=later)).read(SHIP_VOYAGES)
+    expected = stated(odd_folder, "build_voyages", run_time=str(later)).drop_columns(["rec_id", "update_time"])
+    assert expected.num_rows < stored.count()
+    assert_same_rows(aged.drop("refreshed", "update_time"), expected)
+
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     first, second = (Draft(open_version(spark, str(tmp_path))) for _ in range(2))
@@ -86,6 +94,8 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(ConcurrentWrite):
         second.publish()
     assert tuples(open_version(spark, str(tmp_path)).read("numbers")) == [(0,)]
+    [abandoned] = open_version(spark, str(tmp_path)).unused_folders()
+    assert spark.read.parquet(abandoned).count() == 2
 
 
 @pytest.mark.parametrize(
@@ -107,7 +117,12 @@ def test_a_table_that_differs_from_its_schema_is_refused(spark, tmp_path, column
 
 @pytest.mark.parametrize(
     ("table", "row"),
-    [("vessels", {"vessel": "A"}), ("vessel_tonnage", {"imo": 1}), ("places", {"poi": 1}), ("countries", {"un_code": "A"})],
+    [
+        ("vessels", {"vessel": "A"}),
+        ("vessel_tonnage", {"imo": 1}),
+        ("places", {"poi": 1}),
+        ("countries", {"un_code": "AA"}),
+    ],
 )
 def test_a_repeated_lookup_key_is_refused(spark, tmp_path, table, row):
     with pytest.raises(InvalidInput, match=f"{table} holds"):
@@ -119,6 +134,17 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def written_file():
+        return Path(materialize(spark.range(3), "numbers").inputFiles()[0].removeprefix("file:"))
+
+    before = written_file()
+    with scratch_scope(spark):
+        inside = [written_file(), *side_by_side(spark, written_file)]
+        assert all(path.exists() for path in inside)
+    assert [path.exists() for path in (before, *inside, written_file())] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -69,7 +69,8 @@ def test_a_batch_that_dies_counts_exactly_once(spark, tmp_path, monkeypatch, aft
         queries.stream_upsert_port_calls(spark, str(inbox), location)
 
     resumed = queries.stream_upsert_port_calls(spark, str(inbox), location)
-    assert set(tuples(resumed.select("date_arrive", "date_depart", "versions"))) == {(day(5), day(6), 2), (day(40), None, 1)}
+    stored = set(tuples(resumed.select("date_arrive", "date_depart", "versions")))
+    assert stored == {(day(5), day(6), 2), (day(40), None, 1)}
     assert open_version(spark, location).read(BEST_CALLS, ["2024-02"]).inputFiles() == february
 
 

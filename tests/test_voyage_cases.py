@@ -236,8 +236,8 @@ def test_a_discharge_on_the_way_names_its_own_port(results):
 
 def test_a_single_rule_can_be_run_by_itself(run):
     rule = next(rule for rule in DISCHARGE_RULES if rule.note == FIRST)
-    anchors = discharge_anchors(run.declared, run.visits, run.busy, run.settings, [rule])
-    found = tuples(discharge_links(anchors, run.visits, run.settings).select("imo", "poi_arrive", "note"))
+    anchors = discharge_anchors(run.declared, run.unloading_visits, run.busy, run.settings, [rule])
+    found = tuples(discharge_links(anchors, run.unloading_visits, run.settings).select("imo", "poi_arrive", "note"))
     assert {note for _, _, note in found} == {FIRST}
     assert [poi for imo, poi, _ in found if imo == 0] == [FAR]
 
