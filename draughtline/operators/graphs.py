@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.operators.joins import lookup
+from draughtline.operators.joins import lookup, spread
 from draughtline.sources.scratch import materialize
 
 # How many steps are chained in one plan before the state is written.
@@ -67,7 +67,8 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total ``length`` from each ``source`` to every other ``target`` it can reach. Lengths are positive.
 
-    Each step extends only the paths that the step before has improved.
+    Each step extends only the paths that the step before has improved. Paths are partitioned by their source, so
+    while the edges are small enough for Spark to broadcast, the steps between two writes need no shuffle.
     """
     length = F.col("length")
     standing_still = edges.select("target").distinct().select("target", "target", F.lit(None))
@@ -75,6 +76,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     moves = materialize(moves, "moves")
     paths = edges.groupBy("source", "target").agg(F.min(length).alias("length")).withColumn("improved", F.lit(True))
     while True:
+        paths = spread(paths, "source")
         for _ in range(_PATH_STEPS):
             extended = paths.withColumn("via", F.when(F.col("improved"), F.col("target"))).join(moves, "via", "left")
             best, known = F.min(length + F.coalesce("step", F.lit(0))), F.min(F.when(F.col("step").isNull(), length))

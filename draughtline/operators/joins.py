@@ -51,6 +51,11 @@ def broadcast_if_small(table: DataFrame, *sources: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= threshold else table
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by key ahead of work that costs far more than their size suggests, so Spark won't merge them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def having_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
     return rows.where(all_known(*columns))

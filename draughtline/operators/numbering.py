@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draughtline.operators.joins import spread
 from draughtline.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the row's position within its partition in this many low bits.
@@ -34,9 +35,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     return placed.select((start + position).alias(name), *rows.columns)
 
 
-def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
-    """Write each row as often as its column ``copies``, at least 1, says. Large counts go in blocks, to save memory."""
-    count = F.col(copies)
-    blocks = rows.withColumn("_block", F.explode(F.sequence(F.lit(1), count, F.lit(_REPEAT_BLOCK))))
-    block_end = F.least(count, F.col("_block") + (_REPEAT_BLOCK - 1))
-    return blocks.withColumn("_copy", F.explode(F.sequence("_block", block_end))).drop("_block", "_copy", copies)
+def repeat_rows(rows: DataFrame) -> DataFrame:
+    """Write each row as often as its column ``copies``, at least 1, says.
+
+    A very large count is first cut into blocks, which are written by different tasks.
+    """
+    copies = F.col("copies")
+    block_starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_REPEAT_BLOCK)))
+    blocks = spread(rows.where(copies > _REPEAT_BLOCK).withColumn("_done", block_starts), "_done", *rows.columns)
+    divided = blocks.withColumn("copies", F.least(copies - F.col("_done"), F.lit(_REPEAT_BLOCK))).drop("_done")
+    counted = rows.where(copies <= _REPEAT_BLOCK).union(divided)
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy", "copies")

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draughtline.operators.joins import lookup
+from draughtline.operators.joins import lookup, spread
 from draughtline.sources.scratch import materialize
 
 # Two texts with similarity s meet with probability 1 - (1 - s^10)^40: 98.9% at 0.8, and 0.4% at 0.4.
@@ -68,25 +68,22 @@ def similar_pairs(texts: DataFrame, crowded_bucket: int = 50) -> DataFrame:
 
 
 def _trigram_sets(texts: DataFrame) -> DataFrame:
-    """Each text with an ``id``, its ``trigrams`` and one of its ``buckets`` per band."""
-
-    def min_hash(seed: Column) -> Column:
-        return F.array_min(F.transform("hashes", lambda value: F.xxhash64(value, seed)))
-
-    def bucket(band: Column) -> Column:
-        return F.xxhash64(F.transform(F.sequence(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND - 1), min_hash))
-
-    # Hashing costs far more per byte than a shuffle does, so keep Spark from merging these partitions.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        texts.where(F.length("text") >= 3)
-        .repartition(partitions, "text")
-        .withColumn("trigrams", F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))."), 1)))
-        .withColumn("hashes", F.transform("trigrams", lambda trigram: F.xxhash64(trigram)))
-        .withColumn("id", F.monotonically_increasing_id())
-        .withColumn("buckets", F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), bucket))
-        .select("id", "text", "trigrams", "buckets")
+    """Each text with an ``id`` and its ``trigrams``."""
+    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))."), 1))
+    long_enough = texts.where(F.length("text") >= 3)
+    return long_enough.select(F.monotonically_increasing_id().alias("id"), "text", trigrams.alias("trigrams"))
+
+
+def _band_buckets(sets: DataFrame) -> DataFrame:
+    """One ``bucket`` per band for each ``id``. An aggregate runs as generated code, which array functions don't."""
+    hashes = (
+        spread(sets.select("id", "trigrams"), "id")
+        .select("id", F.explode("trigrams").alias("trigram"))
+        .select("id", F.xxhash64("trigram").alias("hash"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
     )
+    lowest = (F.min(F.xxhash64("hash", F.col("band") * HASHES_PER_BAND + row)) for row in range(HASHES_PER_BAND))
+    return hashes.groupBy("id", "band").agg(F.xxhash64(*lowest).alias("bucket")).select("bucket", "id")
 
 
 def _bucket_members(sets: DataFrame, crowded_bucket: int) -> DataFrame:
@@ -95,7 +92,7 @@ def _bucket_members(sets: DataFrame, crowded_bucket: int) -> DataFrame:
     Texts that share only common words can crowd a bucket. It is then divided by the rare trigrams of its members,
     which loses no pair.
     """
-    members = sets.select(F.explode("buckets").alias("bucket"), "id")
+    members = materialize(_band_buckets(sets), "bands")
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
     sized = materialize(lookup(members, sizes, ["bucket"], "inner"), "buckets")
     roomy = sized.where(F.col("count") <= crowded_bucket).select("bucket", "id")

@@ -6,7 +6,9 @@ readers get column pruning, filter pushdown and a true size for Spark to choose
 
 from __future__ import annotations
 
+import logging
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,6 +21,7 @@ from draughtline.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _own_folders: dict[tuple[str, str], str] = {}
 _own_folders_lock = Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -27,8 +30,9 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` now and return them as a table without lineage. ``name`` labels its folder."""
     spark = rows.sparkSession
-    path = scratch_path(spark, name)
+    path, started = scratch_path(spark, name), time.monotonic()
     rows.write.parquet(path)
+    _log.info("built %s in %.1f s", name, time.monotonic() - started)
     return spark.read.schema(rows.schema).parquet(path)
 
 

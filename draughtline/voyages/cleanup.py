@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from draughtline.functions.draught import draught_rise
 from draughtline.functions.text import LOAD
 from draughtline.functions.times import moment
-from draughtline.operators.joins import flag_present, lookup
+from draughtline.operators.joins import lookup
 from draughtline.operators.timeline import BusyKeys, with_nearest
 from draughtline.settings import Settings
 from draughtline.sources.schemas import ID, TIME, TONNES
@@ -22,10 +22,10 @@ _CARGO = ("vessel", "quantity", "grade", "port")
 
 def mark_duplicates(links: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``duplicate``: true for all links of a report if an earlier report has each of its voyages too."""
-    cargoes = lookup(links, reports.select("rec_id", *_CARGO), ["rec_id"], "inner")
-    originals = cargoes.groupBy("imo", *_CARGO, *PASSAGE).agg(F.min("rec_id").alias("rec_id"))
-    marked = flag_present(links, originals, ["rec_id"], "original")
-    return marked.select(*links.columns, (~F.col("original")).alias("duplicate"))
+    cargoes = links.join(reports.select("rec_id", *_CARGO), "rec_id")
+    firsts = cargoes.groupBy("imo", *_CARGO, *PASSAGE).agg(F.min("rec_id").alias("rec_id"))
+    marked = links.join(firsts.select("rec_id").distinct().withColumn("original", F.lit(True)), "rec_id", "left")
+    return marked.select(*links.columns, F.col("original").isNull().alias("duplicate"))
 
 
 def departed_recently(settings: Settings) -> Column:

@@ -54,8 +54,8 @@ _UNMATCHED_LAYOUT = {LOAD: ("dis", "poi_depart", "date_arrive"), DISCHARGE: ("lo
 def voyage_table(shared: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
     """The published voyages, from links with their share of the quantity. A quantity of 0 means a full ship."""
     quantity = F.when(F.col("quantity") == 0, F.col("dwt")).otherwise(F.col("quantity"))
-    filled = lookup(shared, tables.vessel_tonnage, ["imo"]).withColumn("quantity", quantity)
-    return _written_out(filled, reports, tables, run_time).select(*VOYAGE_COLUMNS)
+    filled = lookup(repeat_rows(shared), tables.vessel_tonnage, ["imo"]).withColumn("quantity", quantity)
+    return _completed(filled, reports, tables, run_time).select(*VOYAGE_COLUMNS)
 
 
 def discarded_links(marked: DataFrame, screened: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def discarded_links(marked: DataFrame, screened: DataFrame) -> DataFrame:
 
 def discard_table(discarded: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
     """The discarded links as voyage rows with their ``discard_reason``. The quantity is the report's, undivided."""
-    return _written_out(discarded, reports, tables, run_time).select(*VOYAGE_COLUMNS, "discard_reason")
+    return _completed(repeat_rows(discarded), reports, tables, run_time).select(*VOYAGE_COLUMNS, "discard_reason")
 
 
 def report_outcomes(final: DataFrame, discarded: DataFrame, reports: DataFrame) -> DataFrame:
@@ -101,16 +101,15 @@ def coverage_entry(outcomes: DataFrame, reports: DataFrame, run_time: datetime)
     return counts.select(moment(run_time).alias("date_run"), "*", coverage_share().alias("coverage"))
 
 
-def _written_out(links: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
+def _completed(links: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
     """Complete links from their reports. An intermediate discharge names its own port in place of the report's."""
     lacking = [name for name in reports.columns if name not in links.columns]
     rows = with_city(links.join(reports.select("rec_id", *lacking), "rec_id"), tables.places, "poi_arrive")
     intermediate = F.col("note").startswith(INTERMEDIATE_NOTE)
-    completed = rows.withColumns(
+    return rows.withColumns(
         {
             "port_country": F.when(intermediate, F.col("country")).otherwise(F.col("port_country")),
             "port_city": F.when(intermediate, F.col("city")).otherwise(F.col("port_city")),
             "update_time": moment(run_time),
         }
     )
-    return repeat_rows(completed)

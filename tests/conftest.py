@@ -19,8 +19,12 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time, as no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # The tests run thousands of tiny stages, so small pages and room for compiled code save much time.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=1g",
+        "spark.sql.ui.retainedExecutions": "10",
     }
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 6g pyspark-shell")
     session = start_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):

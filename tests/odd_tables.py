@@ -119,6 +119,8 @@ def _reports(random: Random, calls: list[dict], vessels: list[dict], places: lis
             "source_sheet": "Sheet1",
             "report_date": call["date_arrive"].date(),
         }
+        if random.random() < 0.5:
+            report |= _truthful(call, calls, located)
         for _ in range(random.choice([1, 1, 1, 2])):
             loaded = min(call["date_arrive"] + timedelta(days=random.randrange(-1, 30)), day(365.5))
             file = random.choice(["big", "big", f"file {random.randrange(90)}"])
@@ -128,6 +130,19 @@ def _reports(random: Random, calls: list[dict], vessels: list[dict], places: lis
     return reports
 
 
+def _truthful(call: dict, calls: list[dict], located: dict[int, dict]) -> dict:
+    """A direction that fits the draughts and a next port that the ship did sail to, so that some cargoes add up."""
+    later = (other for other in calls if other["vessel"] == call["vessel"])
+    after_stay = call["date_arrive"] + timedelta(days=3)
+    _, next_poi = min(((c["date_arrive"], c["poi"]) for c in later if c["date_arrive"] > after_stay), default=(0, 0))
+    lighter = (call["draught_depart"] or 0) < (call["draught_arrive"] or 0)
+    return {
+        "direction": "DISCHARGE" if lighter else "LOAD",
+        "grade": "WHEAT",
+        "next_port": _port_name(located[next_poi]) if next_poi in located else None,
+    }
+
+
 def _overrides(random: Random, reports: list[dict], calls: list[dict]) -> list[dict]:
     overrides: list[dict] = []
     for report in random.sample(reports, 150):

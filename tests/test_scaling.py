@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from draughtline import Tables, publish_voyages
 from draughtline.operators.joins import broadcast_if_small, lookup, overlap_join
+from draughtline.operators.numbering import repeat_rows
 from draughtline.operators.timeline import BusyKeys, scan, total, with_nearest
 from draughtline.traffic.ports import stay_quantiles
 from tests.support import configured, tuples
@@ -75,6 +76,10 @@ def test_an_overlap_join_spreads_the_hot_key(skewed):
     assert largest_task_share(pairs) < 0.1
 
 
+def test_a_heavily_repeated_row_is_written_out_by_many_tasks(skewed):
+    assert largest_task_share(repeat_rows(skewed.withColumn("copies", F.expr("if(id = 7, 3000000, 1)")))) < 0.1
+
+
 def test_a_joined_lookup_is_broadcast_only_while_its_sources_are_small(spark):
     def is_broadcast(size):
         sources = spark.range(size), spark.range(size).withColumn("value", F.col("id"))
