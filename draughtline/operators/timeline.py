@@ -1,4 +1,4 @@
-"""Running totals and as-of lookups along the history of each key.
+"""Running totals, group totals and as-of lookups along the history of each key.
 
 A window over a key's whole history is the cheapest way to do this, but it puts that history in one task. So the
 keys are counted first. The history of a busy key is cut into one-hour slices, which are scanned independently; what
@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType
 
 from draughtline.functions.times import period_number
 from draughtline.operators.joins import all_known, having_values, lookup
+from draughtline.sources.scratch import materialize
 
 BUSY_ROWS_SETTING = "spark.draughtline.busyKeyRows"
 DEFAULT_BUSY_ROWS = 50_000
@@ -124,6 +125,22 @@ def scan(
     return rows.select(*(name for name in own_columns if name not in wanted), *results)
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], busy: BusyKeys, **aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows with the same keys. Each such group must lie within one of the measured keys.
+
+    A window does this in one shuffle. The groups of busy keys may be of any size, so their rows are aggregated where
+    they lie instead, and the totals are joined back.
+    """
+    windowed = {name: aggregate.over(Window.partitionBy(*keys)) for name, aggregate in aggregates.items()}
+    if not busy.exist:
+        return rows.withColumns(windowed)
+    rows = materialize(rows, "grouped")
+    crowded = rows.where(busy.holds_row())
+    totals = crowded.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    quiet = rows.where(~busy.holds_row()).withColumns(windowed)
+    return quiet.unionByName(lookup(crowded, totals, keys, nulls_match=True))
+
+
 def with_nearest(
     rows: DataFrame,
     events: DataFrame,

@@ -115,7 +115,7 @@ class VoyageRun:
     @_stage
     def busy(self) -> BusyKeys:
         """The ships whose history must be spread over many tasks."""
-        return calls.busy_ships(self.tables, self.tables.agent_reports)
+        return calls.busy_ships(self.tables, self.tables.agent_reports, self.tables.voyage_overrides)
 
     @_stage
     def manual(self) -> DataFrame:
@@ -161,7 +161,7 @@ class VoyageRun:
         """The manual, matched and intermediate links, with the false discharges marked."""
         links = combine_links(self.matched_discharges, self.intermediate, self.manual)
         visits = discharges.arrival_visits(self.unloading_visits, self.manual, self.tables, self.settings.commodity)
-        return materialize(discharges.mark_false_discharges(links, visits), "screened")
+        return materialize(discharges.mark_false_discharges(links, visits, self.busy), "screened")
 
     @_stage
     def forward(self) -> DataFrame:
@@ -184,7 +184,7 @@ class VoyageRun:
     def marked(self) -> DataFrame:
         """The forward and backward links, with the duplicates marked and each report's rows counted."""
         links = cleanup.mark_duplicates(combine_links(self.backward, self.forward), self.briefs)
-        return materialize(links.withColumn("report_rows", cleanup.rows_of_report()), "marked")
+        return materialize(cleanup.with_report_extent(links, self.busy), "marked")
 
     @_stage
     def originals(self) -> DataFrame:
@@ -205,7 +205,7 @@ class VoyageRun:
     @_stage
     def shared(self) -> DataFrame:
         """The final links, each with its share of the report's quantity."""
-        return materialize(cleanup.share_quantity(self.trimmed, self.briefs), "shared")
+        return materialize(cleanup.share_quantity(self.trimmed, self.briefs, self.busy), "shared")
 
     @_stage
     def open_cargoes(self) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from draughtline.sources.files import Folder
 
+MAX_FOLDERS_PER_PART = 50
+
 _PART = "part"
 _WHOLE = "whole"
 
@@ -84,18 +86,16 @@ class Draft:
     def replace_parts(self, table: str, rows: DataFrame, part: Column, replaced: Collection[str] = ()) -> DataFrame:
         """Leave the ``replaced`` parts out of a table, and add each row to the part that ``part`` names.
 
-        Returns the rows as they were written.
+        Returns the rows as they were written. Parts that many additions have scattered are gathered in one folder.
         """
-        folder = _new_folder(table)
-        path = f"{self.base.location}/{folder}"
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
         before = self._tables[table]["parts"] if table in self._tables else {}
-        parts = {name: folders for name, folders in before.items() if name not in replaced}
-        for written in Folder(self.base.spark, path).names(f"{_PART}=*"):
-            name = written.partition("=")[2]
-            parts[name] = [*parts.get(name, []), f"{folder}/{written}"]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
-        return self.base.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+        kept = {name: folders for name, folders in before.items() if name not in replaced}
+        if scattered := [name for name, folders in kept.items() if len(folders) >= MAX_FOLDERS_PER_PART]:
+            paths = [f"{self.base.location}/{folder}" for name in scattered for folder in kept.pop(name)]
+            self._add_to_parts(table, self.base.spark.read.schema(rows.schema).parquet(*paths), part, kept)
+        written = self._add_to_parts(table, rows, part, kept)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": kept}
+        return written
 
     def publish(self, **properties: Any) -> Version:
         """Show everything written so far to readers, in one step."""
@@ -108,6 +108,15 @@ class Draft:
             raise ConcurrentWrite(f"version {version.number} of {version.location} already exists") from taken
         return version
 
+    def _add_to_parts(self, table: str, rows: DataFrame, part: Column, parts: dict[str, list[str]]) -> DataFrame:
+        folder = _new_folder(table)
+        path = f"{self.base.location}/{folder}"
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        for written in Folder(self.base.spark, path).names(f"{_PART}=*"):
+            name = written.partition("=")[2]
+            parts[name] = [*parts.get(name, []), f"{folder}/{written}"]
+        return self.base.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+
 
 def open_version(spark: SparkSession, location: str, number: int | None = None) -> Version:
     """The latest version published at a location, or the one with the given number."""

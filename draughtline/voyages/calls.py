@@ -125,9 +125,9 @@ def loading_calls(tables: Tables, commodity: str) -> DataFrame:
     return with_region(with_city(loadings, tables.places), tables.countries)
 
 
-def busy_ships(tables: Tables, reports: DataFrame | None = None) -> BusyKeys:
-    """The ship numbers with very many calls and ``reports``, such as one that many small craft share."""
+def busy_ships(tables: Tables, *others: DataFrame) -> BusyKeys:
+    """The ship numbers with very many calls and rows in the ``others``, such as one that many small craft share."""
     sizes = tracked_calls(tables.port_calls.groupBy("vessel").count(), tables).select("imo", "count")
-    if reports is not None:
-        sizes = sizes.union(reports.select("imo", F.lit(1)))
+    for rows in others:
+        sizes = sizes.union(rows.select("imo", F.lit(1)))
     return BusyKeys.measure(sizes, ["imo"], weight="count")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from draughtline.functions.draught import draught_rise
 from draughtline.functions.text import LOAD
 from draughtline.functions.times import moment
-from draughtline.operators.joins import lookup
-from draughtline.operators.timeline import BusyKeys, with_nearest
+from draughtline.operators.joins import flag_present, lookup
+from draughtline.operators.timeline import BusyKeys, with_group_totals, with_nearest
 from draughtline.settings import Settings
 from draughtline.sources.schemas import ID, TIME, TONNES
 from draughtline.voyages.links import LINK_COLUMNS, OPEN_NOTE, PASSAGE, REVISED_SUFFIX
@@ -24,8 +24,8 @@ def mark_duplicates(links: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``duplicate``: true for all links of a report if an earlier report has each of its voyages too."""
     cargoes = links.join(reports.select("rec_id", *_CARGO), "rec_id")
     firsts = cargoes.groupBy("imo", *_CARGO, *PASSAGE).agg(F.min("rec_id").alias("rec_id"))
-    marked = links.join(firsts.select("rec_id").distinct().withColumn("original", F.lit(True)), "rec_id", "left")
-    return marked.select(*links.columns, F.col("original").isNull().alias("duplicate"))
+    marked = flag_present(links, firsts, ["rec_id"], "original")
+    return marked.select(*links.columns, (~F.col("original")).alias("duplicate"))
 
 
 def departed_recently(settings: Settings) -> Column:
@@ -60,34 +60,37 @@ def open_links(links: DataFrame, reports: DataFrame, calls: DataFrame, settings:
     return at_sea.join(links.where(recent), "rec_id", "left_anti").withColumns(ends).select(*LINK_COLUMNS)
 
 
-def rows_of_report() -> Column:
-    """How many voyage rows a link's report has, repeats included."""
-    return F.sum("copies").over(Window.partitionBy("rec_id"))
+def with_report_extent(links: DataFrame, busy: BusyKeys) -> DataFrame:
+    """Add ``report_rows``, the number of voyage rows of each link's report, and the report's ``first_arrival``."""
+    return with_group_totals(links, ["rec_id"], busy, report_rows=F.sum("copies"), first_arrival=F.min("date_arrive"))
 
 
 def trim_shuttles(links: DataFrame, calls: DataFrame, busy: BusyKeys, settings: Settings) -> DataFrame:
     """Cut the voyage of a report with many arrivals at the first one before which the ship loaded again.
 
-    ``links`` carry ``rows_of_report`` as ``report_rows``. What remains of such a report is marked as revised, even
-    if nothing was cut.
+    ``links`` have been through ``with_report_extent``. What remains of such a report is marked as revised, even if
+    nothing was cut.
     """
     crowded, arrival = F.col("report_rows") > settings.shuttle_rows, F.col("date_arrive")
-    arrivals = links.where(crowded).select("rec_id", "imo", "date_arrive")
-    of_these_ships = lookup(calls.where(draught_rise()), arrivals.select("imo").distinct(), ["imo"], "left_semi")
-    loadings = of_these_ships.withColumn("last_loading", arrival)
-    after_loading = with_nearest(arrivals, loadings, ["imo"], "date_arrive", busy, earlier=["last_loading"])
-    previous = F.lag(arrival).over(Window.partitionBy("rec_id").orderBy(arrival))
-    reloaded = after_loading.withColumn("previous", previous).where(F.col("last_loading") > F.col("previous"))
+    first = F.col("first_arrival")
+    later = links.where(crowded & (arrival > first)).select("rec_id", "imo", arrival, first)
+    rises = lookup(calls.where(draught_rise()), later.select("imo").distinct(), ["imo"], "left_semi")
+    loadings = rises.withColumn("loading", arrival)
+    loaded = with_nearest(later, loadings, ["imo"], "date_arrive", busy, earlier=["loading"])
+
+    # A loading after the first arrival lies strictly between two of them, unless it coincides with one.
+    arrival_times = later.select("rec_id", arrival.alias("loading"))
+    reloaded = lookup(loaded.where(F.col("loading") > first), arrival_times, ["rec_id", "loading"], "left_anti")
     cuts = reloaded.groupBy("rec_id").agg(F.min(arrival).alias("cut"))
 
-    kept = links.join(cuts, "rec_id", "left").where(F.col("cut").isNull() | (arrival < F.col("cut")))
+    kept = lookup(links, cuts, ["rec_id"]).where(F.col("cut").isNull() | (arrival < F.col("cut")))
     note = F.when(crowded, F.concat("note", F.lit(REVISED_SUFFIX))).otherwise(F.col("note"))
     return kept.withColumn("note", note).select(*LINK_COLUMNS)
 
 
-def share_quantity(links: DataFrame, reports: DataFrame) -> DataFrame:
+def share_quantity(links: DataFrame, reports: DataFrame, busy: BusyKeys) -> DataFrame:
     """Add the report's cargo to its links, with the ``quantity`` divided among its ``shares`` rows in whole tonnes."""
-    cargoes = reports.select("rec_id", "quantity", "grade", "direction", "side")
-    whole = links.join(cargoes, "rec_id").withColumn("shares", rows_of_report())
+    counted = with_group_totals(links, ["rec_id"], busy, shares=F.sum("copies"))
+    whole = counted.join(reports.select("rec_id", "quantity", "grade", "direction", "side"), "rec_id")
     quantity, shares = F.col("quantity"), F.col("shares")
     return whole.withColumn("quantity", F.when(shares > 1, F.round(quantity / shares).cast(TONNES)).otherwise(quantity))

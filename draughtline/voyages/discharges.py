@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from draughtline.functions.text import LOAD
 from draughtline.functions.times import TICK
 from draughtline.operators.joins import having_values, lookup, overlap_join
-from draughtline.operators.timeline import BusyKeys, with_nearest
+from draughtline.operators.timeline import BusyKeys, with_group_totals, with_nearest
 from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
 from draughtline.voyages.calls import VISIT_KEY, calls_of_visits, draught_balance, with_handling
@@ -94,7 +94,7 @@ def arrival_visits(unloading_visits: DataFrame, manual: DataFrame, tables: Table
     return balances.union(unloading_visits.select(*balances.columns))
 
 
-def mark_false_discharges(links: DataFrame, visits: DataFrame) -> DataFrame:
+def mark_false_discharges(links: DataFrame, visits: DataFrame, busy: BusyKeys) -> DataFrame:
     """Add ``false_calls``, which is above 0 for the links that are false discharges.
 
     If a ship grew lighter over all the arrivals of a report, then an arrival at which its draught stayed the same
@@ -102,9 +102,9 @@ def mark_false_discharges(links: DataFrame, visits: DataFrame) -> DataFrame:
     """
     arrivals = visits.select("imo", F.col("poi").alias("poi_arrive"), "date_arrive", "net_change", "unchanged")
     paired = lookup(links, arrivals, ["imo", "poi_arrive", "date_arrive"])
-    grew_lighter = F.sum(F.col("net_change") * F.col("copies")).over(Window.partitionBy("rec_id")) < 0
-    false_calls = F.coalesce(F.when(grew_lighter, F.col("unchanged")), F.lit(0))
-    return paired.select(*links.columns, false_calls.alias("false_calls"))
+    weighed = with_group_totals(paired, ["rec_id"], busy, report_change=F.sum(F.col("net_change") * F.col("copies")))
+    false_calls = F.coalesce(F.when(F.col("report_change") < 0, F.col("unchanged")), F.lit(0))
+    return weighed.select(*links.columns, false_calls.alias("false_calls"))
 
 
 def with_next_discharge(departures: DataFrame, discharges: DataFrame, busy: BusyKeys, settings: Settings) -> DataFrame:

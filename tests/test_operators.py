@@ -15,7 +15,16 @@ from draughtline.operators.numbering import number_rows, repeat_rows
 from draughtline.operators.quantiles import exact_quantiles
 from draughtline.operators.similarity import similar_pairs, within_edits
 from draughtline.operators.spans import merge_spans, sweep
-from draughtline.operators.timeline import BUSY_ROWS_SETTING, BusyKeys, highest, lowest, scan, total, with_nearest
+from draughtline.operators.timeline import (
+    BUSY_ROWS_SETTING,
+    BusyKeys,
+    highest,
+    lowest,
+    scan,
+    total,
+    with_group_totals,
+    with_nearest,
+)
 from tests.brute_force import edit_distance, trigram_similarity
 from tests.support import configured, day, frame, tuples
 
@@ -68,6 +77,13 @@ def test_scan(spark, busy):
     assert sorted(tuples(scanned)) == expected
 
 
+def test_with_group_totals(spark, busy):
+    rows = random_rows(11, 100)
+    found = with_group_totals(frame(spark, ROWS, rows), ["key", "value"], busy, ids=F.sum("id"))
+    expected = [(*row, sum(n for n, key, _, value in rows if (key, value) == (row[1], row[3]))) for row in rows]
+    assert sorted(tuples(found)) == expected
+
+
 def test_with_nearest(spark, busy):
     rows, events = random_rows(2, 150, nulls=True), random_rows(3, 150, nulls=True)
     counting = F.when(F.col("value").isNotNull(), F.col("time"))

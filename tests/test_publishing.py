@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from draughtline import CRUDE, Settings, Tables, publish_voyages, published
 from draughtline.plans import publish
 from draughtline.plans.changes import SHIP_VOYAGES, refresh_ship_voyages, store_ship_voyages
 from draughtline.session import side_by_side
+from draughtline.sources import store
 from draughtline.sources.schemas import InvalidInput
 from draughtline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from draughtline.sources.store import ConcurrentWrite, Draft, open_version
@@ -86,6 +88,18 @@ def test_refreshing_changed_ships_equals_a_full_run_and_can_be_repeated(spark, o
     assert_same_rows(aged.drop("refreshed", "update_time"), expected)
 
 
+def test_a_part_that_is_added_to_again_and_again_stays_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS_PER_PART", 2)
+    for batch in range(5):
+        draft = Draft(open_version(spark, str(tmp_path)))
+        added = draft.replace_parts("numbers", spark.range(2 * batch, 2 * batch + 2), F.col("id") % 2)
+        assert added.count() == 2
+        version = draft.publish()
+    assert sorted(tuples(version.read("numbers", ["1"]))) == [(1,), (3,), (5,), (7,), (9,)]
+    assert len(version.read("numbers").inputFiles()) == 4
+    assert open_version(spark, str(tmp_path), 2).read("numbers").count() == 4
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     first, second = (Draft(open_version(spark, str(tmp_path))) for _ in range(2))
     first.replace("numbers", spark.range(1))

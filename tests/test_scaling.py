@@ -10,7 +10,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from draughtline import Tables, publish_voyages
 from draughtline.operators.joins import broadcast_if_small, lookup, overlap_join
 from draughtline.operators.numbering import repeat_rows
-from draughtline.operators.timeline import BusyKeys, scan, total, with_nearest
+from draughtline.operators.timeline import BusyKeys, scan, total, with_group_totals, with_nearest
 from draughtline.traffic.ports import stay_quantiles
 from tests.support import configured, tuples
 
@@ -38,6 +38,7 @@ def skewed(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.files.minPartitionNum": "12",
         "spark.draughtline.busyKeyRows": "1000",
     }
     with configured(spark, conf):
@@ -62,6 +63,11 @@ def test_a_scan_spreads_the_hot_key(skewed):
     assert largest_task_share(running_count(BusyKeys.measure(skewed, ["key"]))) < 0.1
 
 
+def test_group_totals_spread_the_hot_key(skewed):
+    summed = with_group_totals(skewed, ["key"], BusyKeys.measure(skewed, ["key"]), ids=F.sum("id"))
+    assert largest_task_share(summed) < 0.1
+
+
 def test_an_as_of_join_spreads_a_group_of_copies(skewed):
     copies = skewed.withColumn("time", F.expr("if(key = -1, TIMESTAMP_NTZ '2024-01-02', time)"))
     events = skewed.withColumn("next", F.col("time"))
