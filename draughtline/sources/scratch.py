@@ -38,13 +38,13 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that every executor can reach. It lasts until the ``scratch_scope`` or the application ends."""
-    return f"{_scope.get() or _own_folder(spark)}/{name}-{uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{name}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made in the block when it ends, so that a long-lived application leaves none."""
-    with Folder(spark, _own_folder(spark)).temporary("scope") as path:
+    with Folder(spark, application_folder(spark)).temporary("scope") as path:
         outer = _scope.set(path)
         try:
             yield
@@ -52,8 +52,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def _own_folder(spark: SparkSession) -> str:
-    """The folder that this application made for itself inside the checkpoint folder."""
+def application_folder(spark: SparkSession) -> str:
+    """The folder that this application made for itself inside the checkpoint folder. It goes when that ends."""
     with _own_folders_lock:
         shared = _checkpoint_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)

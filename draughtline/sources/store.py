@@ -103,7 +103,7 @@ class Draft:
         version = Version(base.spark, base.location, base.number + 1, dict(self._tables), base.properties | properties)
         listing = json.dumps({"tables": version.tables, "properties": version.properties})
         try:
-            _versions(version.spark, version.location).create_text(_file_name(version.number), listing)
+            _versions(version.spark, version.location).create_file(_file_name(version.number), listing.encode())
         except FileExistsError as taken:
             raise ConcurrentWrite(f"version {version.number} of {version.location} already exists") from taken
         return version

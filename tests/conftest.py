@@ -8,9 +8,10 @@ import pytest
 from draughtline import VoyageRun, start_session
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans import queries as job_queries
+from draughtline.session import configured
 from draughtline.sources.scratch import CHECKPOINT_SETTING
 from tests.odd_tables import odd_tables
-from tests.support import configured, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,8 @@ def one_run_per_folder():
 @pytest.fixture(scope="session")
 def sample_folder():
     """Two years of realistic tables for about 300 ships."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -86,19 +84,3 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
         values, wanted = (table.sort_by(order)[name] for table in (found, expected))
         assert values.is_null().to_pylist() == wanted.is_null().to_pylist()
         assert values.drop_null().to_pylist() == pytest.approx(wanted.drop_null().to_pylist(), rel=1e-9, abs=1e-9)
-
-
-@contextmanager
-def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -25,8 +25,9 @@ from draughtline.operators.timeline import (
     with_group_totals,
     with_nearest,
 )
+from draughtline.session import configured
 from tests.brute_force import edit_distance, trigram_similarity
-from tests.support import configured, day, frame, tuples
+from tests.support import day, frame, tuples
 
 
 def random_rows(seed, count, nulls=False):

@@ -11,8 +11,9 @@ from draughtline import Tables, publish_voyages
 from draughtline.operators.joins import broadcast_if_small, lookup, overlap_join
 from draughtline.operators.numbering import repeat_rows
 from draughtline.operators.timeline import BusyKeys, scan, total, with_group_totals, with_nearest
+from draughtline.session import configured
 from draughtline.traffic.ports import stay_quantiles
-from tests.support import configured, tuples
+from tests.support import tuples
 
 ROWS = 90_000
 
