@@ -15,9 +15,8 @@ from draughtline.llm.repeats import find_repeats, kept_bytes
 from draughtline.llm.simhash import near_duplicate_groups
 from draughtline.llm.tables import read_table
 from draughtline.llm.token_counts import count_tokens
-from draughtline.llm.toxicity import score_toxicity, train_severity_model
+from draughtline.llm.toxicity import graded_documents, score_toxicity, train_severity_model
 from draughtline.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls, label_by_host_words, train_url_model
-from draughtline.operators.joins import lookup
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -61,8 +60,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The expected severity of every document. The grades to learn from are the highest ``toxic`` of each in labels."""
     texts = _texts(spark, folder)
-    grades = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("grade"))
-    return score_toxicity(texts, train_severity_model(lookup(texts, grades, ["doc_id"], "inner"))).drop("text")
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return score_toxicity(texts, train_severity_model(graded_documents(texts, labels))).drop("text")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from draughtline.llm.arrays import Words, owners
 from draughtline.llm.columns import valid_text, with_fields
 from draughtline.llm.sparse import VECTOR, SparseRows, balanced_sample, collect_vectors, label_counts
 from draughtline.llm.tasks import computed, derived_rows
+from draughtline.operators.joins import lookup
 from draughtline.sources.scratch import materialize
 
 # The bits of a term's hash that are left beside the 12 for its row in a slice.
@@ -43,6 +44,16 @@ class SeverityModel:
         return _sigmoid(_vectors(self.terms, texts).times(self.weights)[:, None] - self.thresholds)
 
 
+def graded_documents(docs: DataFrame, labels: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """The ``text`` of each document whose ``doc_id`` has a ``grade`` in ``labels``, with the highest of them.
+
+    Labels cover a small part of a corpus, so up to ``max_broadcast_rows`` go to the texts. Beyond that, both shuffle.
+    """
+    grades = labels.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    small = labels.count() <= max_broadcast_rows
+    return lookup(docs.select("doc_id", "text"), F.broadcast(grades) if small else grades, ["doc_id"], "inner")
+
+
 def train_severity_model(
     docs: DataFrame, max_rows: int = 50_000, max_terms: int = 100_000, l1: float = 0.1, l2: float = 0.03
 ) -> SeverityModel:

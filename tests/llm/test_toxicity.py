@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from draughtline.llm import queries
-from draughtline.llm.toxicity import _cumulative_link_loss, score_toxicity, train_severity_model
+from draughtline.llm.toxicity import _cumulative_link_loss, graded_documents, score_toxicity, train_severity_model
 from tests.llm.support import by_id, documents, prose, stored
 from tests.support import frame
 
@@ -50,6 +50,14 @@ def test_one_grade_is_all_that_it_can_give(spark):
     assert {(row["expected_severity"], row["toxic"]) for row in rows} == {(1.0, False)}
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_the_highest_grade_of_a_document_counts(spark, max_broadcast_rows):
+    labels = frame(spark, "doc_id long, grade int", [(0, 1), (0, 2), (0, None), (None, 1), (9, 1)])
+    graded_rows = graded_documents(documents(spark, ["labelled", "not"]), labels, max_broadcast_rows)
+    assert by_id(graded_rows) == [{"doc_id": 0, "text": "labelled", "grade": 2}]
+
+
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
     scores, thresholds, ranks, weights = draw.normal(size=8), np.array([-1, 0.2, 2]), np.arange(8) % 4, draw.random(8)
