@@ -170,7 +170,7 @@ def _anchor_runs(data: np.ndarray, window: int, anchor_length: int) -> tuple[np.
         lowest = _sliding_minimum(hashes >> position_bits << position_bits | np.arange(len(hashes), dtype="u8"), reach)
         moved = np.flatnonzero(np.append(start == 0, lowest[1:] != lowest[:-1]))
         moves.append(start + moved)
-        anchors.append(lowest[moved] >> position_bits)
+        anchors.append(hashes[lowest[moved] % (np.uint64(1) << position_bits)])
     moves, anchors = np.concatenate(moves), np.concatenate(anchors)
     firsts = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
     return moves[firsts], anchors[firsts], np.diff(firsts, append=len(moves)) > 1
