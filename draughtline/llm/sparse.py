@@ -64,6 +64,16 @@ class SparseRows:
         entries = ranges(self.offsets[rows], lengths)
         return SparseRows(offsets_of(lengths), self.features[entries], self.values[entries])
 
+    def with_features(self, kept: np.ndarray) -> SparseRows:
+        """Only the features marked as ``kept``, numbered anew."""
+        entries = kept[self.features]
+        numbers = kept.cumsum() - 1
+        return SparseRows(offsets_of(entries)[self.offsets], numbers[self.features[entries]], self.values[entries])
+
+    def feature_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
+        """The weighted sum of the rows."""
+        return np.bincount(self.features, self.values * row_weights.repeat(np.diff(self.offsets)), width)
+
     def row_sums(self, terms: np.ndarray) -> np.ndarray:
         """Add up one number, or one vector, for each entry."""
         sums, filled = np.zeros((len(self), *terms.shape[1:]), terms.dtype), np.flatnonzero(np.diff(self.offsets))

@@ -7,7 +7,9 @@ k-th is ``sigmoid(score - threshold[k])``. All grades share the weights, so a ra
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,7 @@ _TERM_BITS = 52
 _STEM_CHARACTERS = 5
 _MIN_TREND = 3.0
 _ADDED_WORDS = 100
+_FIRST_WORKING_SET = 100
 _TOLERANCE = 1e-6
 
 
@@ -134,22 +137,44 @@ def _telling_terms(labelled: DataFrame, counts: dict[float, int], max_terms: int
     return pd.Index(np.sort(telling.limit(max_terms).toArrow()["term"].to_numpy()))
 
 
-def _fit(vectors: SparseRows, width: int, ranks: np.ndarray, row_weights: np.ndarray, l1: float, l2: float) -> list:
-    """The weights and thresholds of least penalised loss, by accelerated proximal gradient steps until they settle."""
+def _fit(vectors: SparseRows, width: int, ranks: np.ndarray, row_weights: np.ndarray, l1: float, l2: float) -> tuple:
+    """The weights and thresholds of least penalised loss.
 
-    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = np.split(point, [width])
-        if (np.diff(thresholds) <= 0).any():
-            return np.inf, point
-        value, by_score, by_threshold = _cumulative_link_loss(vectors.times(weights), thresholds, ranks, row_weights)
-        by_weight = np.bincount(vectors.features, vectors.values * by_score[vectors.row_of], width) + l2 * weights
-        return value + l2 / 2 * weights @ weights, np.append(by_weight, by_threshold)
-
-    sizes = np.bincount(ranks, row_weights)
-    below = sizes.cumsum()[:-1]
-    squares = np.bincount(vectors.features, vectors.values**2 * row_weights[vectors.row_of], width)
-    scales, penalties = 1 / np.append(squares + l2 + 1, sizes[:-1] + sizes[1:]), np.repeat([l1, 0], [width, len(below)])
-    point = previous = np.append(np.zeros(width), np.log(below / (sizes.sum() - below)))
+    Most weights stay at zero, so only a working set is fitted. It grows until no other weight would leave zero.
+    """
+    below = np.bincount(ranks, row_weights).cumsum()
+    weights, thresholds = np.zeros(width), np.log(below[:-1] / (below[-1] - below[:-1]))
+    squares = vectors.with_values(vectors.values**2).feature_sums(row_weights, width) + 1
+    working = np.zeros(width, bool)
+    while True:
+        _, by_score, _ = _cumulative_link_loss(vectors.times(weights), thresholds, ranks, row_weights)
+        promise = np.where(working, 0, np.abs(vectors.feature_sums(by_score, width)) - l1) / np.sqrt(squares)
+        joining = np.argsort(-promise)[: min((promise > 0).sum(), max(working.sum(), _FIRST_WORKING_SET))]
+        if not len(joining):
+            return weights, thresholds
+        working[joining] = True
+        scales = 1 / np.append(squares[working], below[1:] - np.append(0, below[:-2]))
+        loss = partial(_smooth_loss, vectors.with_features(working), working.sum(), ranks, row_weights, l2)
+        penalties = np.repeat([l1, 0], [working.sum(), len(thresholds)])
+        best = _minimise(loss, np.append(weights[working], thresholds), scales, penalties)
+        weights[working], thresholds = np.split(best, [working.sum()])
+
+
+def _smooth_loss(
+    vectors: SparseRows, width: int, ranks: np.ndarray, row_weights: np.ndarray, l2: float, point: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The loss without its L1 penalty and its gradient, at weights followed by thresholds, which must ascend."""
+    weights, thresholds = np.split(point, [width])
+    if (np.diff(thresholds) <= 0).any():
+        return np.inf, point
+    value, by_score, by_threshold = _cumulative_link_loss(vectors.times(weights), thresholds, ranks, row_weights)
+    by_weight = vectors.feature_sums(by_score, width) + l2 * weights
+    return value + l2 / 2 * weights @ weights, np.append(by_weight, by_threshold)
+
+
+def _minimise(loss: Callable, point: np.ndarray, scales: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Accelerated proximal gradient steps on a smooth loss plus L1 penalties, until even a plain step gains nothing."""
+    previous = point
     least, step, streak = np.inf, 1.0, 0
     while True:
         start = point + streak / (streak + 3) * (point - previous)
@@ -166,7 +191,7 @@ def _fit(vectors: SparseRows, width: int, ranks: np.ndarray, row_weights: np.nda
         penalised = at_moved + penalties @ np.abs(moved)
         stalled = least - penalised < _TOLERANCE * penalised
         if stalled and streak == 0:
-            return np.split(moved, [width])
+            return moved
         if penalised < least:
             previous, point, least = point, moved, penalised
         step, streak = 1.2 * step, 0 if stalled else streak + 1
