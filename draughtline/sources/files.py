@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exact_path(uri: str) -> str:
+    """A file's URI as a path that Spark's readers won't take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri))
+
+
 class Folder:
     """A folder reached through Hadoop's file system interface, so local, HDFS and object store paths all work."""
 
@@ -61,6 +68,10 @@ class Folder:
         finally:
             self._files.delete(made, True)
 
+    def remove(self) -> None:
+        """Remove this folder, which the caller must have made itself, with all that it holds."""
+        self._files.delete(self._path, True)
+
     def _new_child(self, prefix: str) -> JavaObject:
         made = self._child(f"{prefix}-{uuid4().hex}")
         self._files.mkdirs(made)

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from draughtline.functions.times import moment
 from draughtline.session import side_by_side
+from draughtline.sources.footers import require_declared_files
 from draughtline.sources.schemas import SCHEMAS, UNIQUE_KEYS, InvalidInput, require_declared_schema
 
+BATCH_BYTES_SETTING = "spark.draughtline.streamBatchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
+
 
 class Tables:
     """The input tables as attributes, such as ``tables.port_calls``.
 
-    Each is read against its declared schema from ``<folder>/<name>.parquet``, a file or a folder, when it is first
-    used. A table kept elsewhere, such as in a catalogue, is passed as a DataFrame under its name.
+    Each is read from ``<folder>/<name>.parquet``, a file or a folder, when it is first used, and refused if any of its
+    files differs from the declared schema. A table kept elsewhere, such as in a catalogue, is passed as a DataFrame
+    under its name.
     """
 
     agent_reports: DataFrame
@@ -49,8 +54,10 @@ class Tables:
         if name in self._given:
             return self._given[name]
         if name not in self._opened:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            require_declared_files(name, rows)
             # Opening a table fixes its list of files, so all stages of a run must share the first one opened.
-            self._opened.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+            self._opened.setdefault(name, rows)
         return self._opened[name]
 
     def replace(self, **given: DataFrame) -> Tables:
@@ -67,7 +74,14 @@ class Tables:
         )
 
     def stream(self, name: str, **options: str) -> DataFrame:
-        """A table as a stream of its files. ``options`` are those of Spark's file source."""
+        """A table as a stream of its files, of which those already there are checked.
+
+        ``options`` are those of Spark's file source. Unless they limit a batch, a setting does, so that a backlog is
+        worked off in steps and a stop loses only the last.
+        """
+        getattr(self, name)
+        if not options.keys() & {"maxFilesPerTrigger", "maxBytesPerTrigger"}:
+            options["maxBytesPerTrigger"] = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         # The file source takes a plain path for a folder. A pattern may match a single file as well.
         pattern = self._path("{" + name + "}")
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
@@ -75,8 +89,7 @@ class Tables:
     def require_valid(self, *names: str) -> None:
         """Refuse the named tables, or all, if a schema isn't as declared or the key of a lookup table repeats."""
         names = names or tuple(SCHEMAS)
-        stored = [name for name in names if name not in self._given]
-        side_by_side(self.spark, *(partial(self._require_stored_schema, name) for name in stored))
+        side_by_side(self.spark, *(partial(getattr, self, name) for name in names))
         keys = [
             getattr(self, name).select(F.lit(name).alias("table"), F.col(key).cast("string").alias("key"))
             for name, key in UNIQUE_KEYS.items()
@@ -87,9 +100,6 @@ class Tables:
             if repeat := counts.where(F.col("count") > 1).first():
                 raise InvalidInput(f"{repeat.table} holds {UNIQUE_KEYS[repeat.table]} {repeat.key!r} more than once")
 
-    def _require_stored_schema(self, name: str) -> None:
-        require_declared_schema(name, self.spark.read.parquet(self._path(name)).schema)
-
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise InvalidInput(f"{name} was not given, and there is no folder to read it from")
