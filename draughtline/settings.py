@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
+
 # Commodity letters, as used in the commodities and place_cargo tables.
 GRAIN = "R"
 CRUDE = "C"
@@ -13,6 +15,9 @@ CRUDE = "C"
 # The run time that applies where the caller names none. It is fixed, so that results are repeatable.
 DEFAULT_RUN_TIME = datetime(2025, 1, 1)
 
+COMMODITY_SETTING = "spark.draughtline.commodity"
+RUN_TIME_SETTING = "spark.draughtline.runTime"
+
 
 @dataclass(frozen=True)
 class DraughtRule:
@@ -57,6 +62,17 @@ class Settings:
     quantity_per_report: bool = False
     blank_placeholders: bool = False
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Settings:
+        """The settings of the queries: the commodity and ISO run time that the session names, else the defaults."""
+        run_time = datetime.fromisoformat(spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME.isoformat()))
+        return cls(spark.conf.get(COMMODITY_SETTING, GRAIN), run_time)
+
+    @property
+    def open_since(self) -> datetime:
+        """The earliest departure of an open voyage, counting back from the start of the run's day."""
+        return datetime.combine(self.run_time.date(), datetime.min.time()) - self.open_lookback
+
     def __post_init__(self) -> None:
         if not self.commodity.isalnum():
             raise ValueError(f"commodity must be a letter code, not {self.commodity!r}")

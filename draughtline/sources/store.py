@@ -8,7 +8,7 @@ early has therefore changed nothing, and a reader is never shown tables of two d
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from draughtline.sources.files import Folder
 
-MAX_FOLDERS_PER_PART = 50
+FOLDERS_PER_MERGE = 8
 
 _PART = "part"
 _WHOLE = "whole"
@@ -43,10 +43,19 @@ class Version:
         """The names of a table's parts; none if it hasn't been written yet."""
         return sorted(self.tables[table]["parts"]) if table in self.tables else []
 
+    def folders(self, table: str, part: str) -> list[str]:
+        """The paths that hold a part of a table, the oldest first."""
+        return [f"{self.location}/{folder}" for folder in self.tables[table]["parts"][part]]
+
+    def create_views(self, prefix: str = "") -> None:
+        """Let plain SQL in this session read each table by its name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(prefix + table)
+
     def unused_folders(self) -> list[str]:
         """The data folders that this version doesn't read: those of other versions, and of stopped or running writers.
 
-        Nothing is ever removed from a location, as a reader may still be using it. This list is for housekeeping.
+        No run removes what another wrote, as a reader may still be using it. This list is for housekeeping.
         """
         used = {
             folder.split("/")[1]
@@ -61,40 +70,53 @@ class Version:
         """A table, or only the named parts of it."""
         if table not in self.tables:
             raise LookupError(f"no table {table!r} is published at {self.location}")
-        entry = self.tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        wanted = [folders for name, folders in entry["parts"].items() if parts is None or name in parts]
-        paths = [f"{self.location}/{folder}" for folders in wanted for folder in folders]
+        schema = StructType.fromJson(self.tables[table]["schema"])
+        wanted = [part for part in self.parts(table) if parts is None or part in parts]
+        paths = [path for part in wanted for path in self.folders(table, part)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else _no_rows(self.spark, schema)
 
 
 class Draft:
-    """The next version while it is being written. Tables that it doesn't touch carry over."""
+    """The next version while it is being written. Tables that it doesn't touch carry over.
+
+    ``appended`` lists the paths of the folders that ``append`` has made.
+    """
 
     def __init__(self, base: Version) -> None:
         self.base = base
+        self.appended: list[str] = []
         self._tables = dict(base.tables)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the new content of a table, and return them as they were written."""
+    def replace(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Write ``rows`` as the new content of a table, or of one part of it, and return them as they were written."""
         folder = _new_folder(table)
         path = f"{self.base.location}/{folder}"
         rows.write.parquet(path)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": {_WHOLE: [folder]}}
+        others = self._tables[table]["parts"] if part and table in self._tables else {}
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": {**others, part or _WHOLE: [folder]}}
         return self.base.spark.read.schema(rows.schema).parquet(path)
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column, replaced: Collection[str] = ()) -> DataFrame:
-        """Leave the ``replaced`` parts out of a table, and add each row to the part that ``part`` names.
+    def append(
+        self, table: str, rows: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add each row to the part that ``part`` names, and return the rows as they were written.
 
-        Returns the rows as they were written. Parts that many additions have scattered are gathered in one folder.
+        A part's folders are gathered like the digits of a counter: every eighth addition is put through ``merge`` with
+        the seven before it, every eighth such result likewise, and so on. A part thus has few folders, and the number
+        of times that a row is written again grows only with the logarithm of the additions.
         """
-        before = self._tables[table]["parts"] if table in self._tables else {}
-        kept = {name: folders for name, folders in before.items() if name not in replaced}
-        if scattered := [name for name, folders in kept.items() if len(folders) >= MAX_FOLDERS_PER_PART]:
-            paths = [f"{self.base.location}/{folder}" for name in scattered for folder in kept.pop(name)]
-            self._add_to_parts(table, self.base.spark.read.schema(rows.schema).parquet(*paths), part, kept)
-        written = self._add_to_parts(table, rows, part, kept)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": kept}
+        before = self._tables.get(table, {})
+        parts, additions = dict(before.get("parts", {})), dict(before.get("additions", {}))
+        names, written = self._add_to_parts(table, rows, part, parts)
+        due = []
+        for name in names:
+            additions[name] = additions.get(name, 0) + 1
+            if (count := _folders_to_merge(additions[name])) > 1:
+                due += [f"{self.base.location}/{folder}" for folder in parts[name][-count:]]
+                parts[name] = parts[name][:-count]
+        if due:
+            self._add_to_parts(table, merge(self.base.spark.read.schema(rows.schema).parquet(*due)), part, parts)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts, "additions": additions}
         return written
 
     def publish(self, **properties: Any) -> Version:
@@ -108,14 +130,17 @@ class Draft:
             raise ConcurrentWrite(f"version {version.number} of {version.location} already exists") from taken
         return version
 
-    def _add_to_parts(self, table: str, rows: DataFrame, part: Column, parts: dict[str, list[str]]) -> DataFrame:
+    def _add_to_parts(
+        self, table: str, rows: DataFrame, part: Column, parts: dict[str, list[str]]
+    ) -> tuple[list[str], DataFrame]:
         folder = _new_folder(table)
         path = f"{self.base.location}/{folder}"
         rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
-        for written in Folder(self.base.spark, path).names(f"{_PART}=*"):
-            name = written.partition("=")[2]
-            parts[name] = [*parts.get(name, []), f"{folder}/{written}"]
-        return self.base.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+        names = [written.partition("=")[2] for written in Folder(self.base.spark, path).names(f"{_PART}=*")]
+        for name in names:
+            parts[name] = [*parts.get(name, []), f"{folder}/{_PART}={name}"]
+            self.appended.append(f"{path}/{_PART}={name}")
+        return names, self.base.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
 
 def open_version(spark: SparkSession, location: str, number: int | None = None) -> Version:
@@ -127,6 +152,13 @@ def open_version(spark: SparkSession, location: str, number: int | None = None)
     return Version(spark, location, int(name.removesuffix(".json")), **json.loads(folder.read_text(name)))
 
 
+def _folders_to_merge(additions: int) -> int:
+    count = 1
+    while additions % FOLDERS_PER_MERGE == 0:
+        additions, count = additions // FOLDERS_PER_MERGE, count + FOLDERS_PER_MERGE - 1
+    return count
+
+
 def _versions(spark: SparkSession, location: str) -> Folder:
     return Folder(spark, f"{location}/versions")
 

@@ -2,39 +2,50 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from draughtline.functions.text import UNKNOWN
 from draughtline.functions.times import month_label
+from draughtline.operators.joins import lookup
 from draughtline.operators.timeline import BusyKeys
 from draughtline.settings import Settings
 from draughtline.sources.scratch import materialize
 from draughtline.sources.store import Draft
 from draughtline.sources.tables import Tables
-from draughtline.streaming.sink import parts_named, start_updates, upsert, with_stored
+from draughtline.streaming.live import LiveTable, RevisedTable, distinct_parts
+from draughtline.streaming.sink import start_updates
 from draughtline.traffic.ports import STAY_GAP, STAY_KEY, call_spans, merge_stays
-from draughtline.voyages.calls import CALL_KEY, classify_calls, is_discharge, is_loading, with_city
+from draughtline.voyages.calls import CALL_KEY, best_versions, classify_calls, is_discharge, is_loading, with_city
 
-BEST_CALLS = "best_calls"
-DAILY_CALLS = "daily_calls"
-PORT_STAYS = "port_stays"
-_SEEN_CALLS = "seen_calls"
+_COUNTS = ("calls", "loadings", "discharges")
+_arrival_month = partial(month_label, "date_arrive")
 
 
-def keep_best_calls(calls: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``best_calls``: each call's most complete version, and how many ``versions`` came."""
+def _once_each(calls: DataFrame) -> DataFrame:
+    return calls.groupBy(*CALL_KEY, "country").agg(*(F.max(name).alias(name) for name in _COUNTS))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("arrival_date", "country").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return totals.where(F.greatest(*_COUNTS) > 0)
 
-    def best(versions: DataFrame) -> DataFrame:
-        chosen = versions.groupBy(*CALL_KEY).agg(
-            F.max(F.struct("date_depart", "draught_depart", "draught_arrive")).alias("best"),
-            F.sum("versions").alias("versions"),
-        )
-        return chosen.select(*CALL_KEY, "best.date_depart", "best.draught_arrive", "best.draught_depart", "versions")
+
+BEST_CALLS = LiveTable("best_calls", _arrival_month, lambda rows: best_versions(rows, F.expr("sum(versions) versions")))
+DAILY_CALLS = LiveTable("daily_calls", partial(month_label, "arrival_date"), _added_up)
+PORT_STAYS = RevisedTable("port_stays", partial(month_label, "stay_end"))
+_COUNTED_CALLS = LiveTable("counted_calls", _arrival_month, _once_each)
+_SEEN_CALLS = LiveTable("seen_calls", _arrival_month)
+
+
+def keep_best_calls(calls: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    """Keep ``BEST_CALLS``: each call's most complete version, and how many ``versions`` came."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        upsert(draft, BEST_CALLS, batch, "date_arrive", best)
+        BEST_CALLS.add(draft, batch)
 
     return start_updates(calls.withColumn("versions", F.lit(1)), location, update, every)
 
@@ -42,56 +53,56 @@ def keep_best_calls(calls: DataFrame, location: str, every: str | None = None) -
 def count_daily_calls(
     calls: DataFrame, tables: Tables, location: str, settings: Settings = Settings(), every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``daily_calls``: arrivals, loadings and discharges per day and country.
+    """Keep ``DAILY_CALLS``: arrivals, loadings and discharges per day and country.
 
-    A call counts once however many rows it has, so the calls seen are stored too, and a late row recounts its month.
+    A call counts once however many rows it has. So what each call has counted for is stored too, and a batch adds to
+    the counts only the difference that it makes.
     """
     marked = with_city(classify_calls(calls, tables, settings), tables.places).select(
         *CALL_KEY,
         F.coalesce("country", F.lit(UNKNOWN)).alias("country"),
-        is_loading().alias("loading"),
-        is_discharge().alias("discharge"),
+        F.lit(1).alias("calls"),
+        is_loading().cast("int").alias("loadings"),
+        is_discharge().cast("int").alias("discharges"),
     )
 
-    def once_each(rows: DataFrame) -> DataFrame:
-        flags = (F.bool_or(name).alias(name) for name in ("loading", "discharge"))
-        return rows.groupBy(*CALL_KEY, "country").agg(*flags)
-
     def update(batch: DataFrame, draft: Draft) -> None:
-        seen, months = upsert(draft, _SEEN_CALLS, batch, "date_arrive", once_each)
-        counts = seen.groupBy(F.col("date_arrive").cast("date").alias("arrival_date"), "country").agg(
-            F.count("*").alias("calls"),
-            F.count_if("loading").alias("loadings"),
-            F.count_if("discharge").alias("discharges"),
-        )
-        draft.replace_parts(DAILY_CALLS, counts, month_label("arrival_date"), months)
+        arrived = _COUNTED_CALLS.add(draft, batch)
+        stored = _COUNTED_CALLS.before(draft, arrived, _COUNTED_CALLS.parts_reached(draft, arrived))
+        counted = stored.join(arrived, list(CALL_KEY), "left_semi")
+        taken_back = counted.withColumns({name: -F.col(name) for name in _COUNTS})
+        changes = _once_each(counted.union(arrived)).union(taken_back)
+        DAILY_CALLS.add(draft, changes.withColumn("arrival_date", F.col("date_arrive").cast("date")))
 
     return start_updates(marked, location, update, every)
 
 
 def merge_port_stays(calls: DataFrame, places: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``port_stays``: each ship's anchorage and berth calls in one city, united into stays.
-
-    Stays are stored by the month of their end. A new call can extend or unite only those that end after it begins,
-    or shortly before, so earlier months aren't read.
-    """
-    arrival_month = month_label("date_arrive")
+    """Keep ``PORT_STAYS``: each ship's anchorage and berth calls in one city, united into stays."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
         spans = batch.groupBy(*STAY_KEY, "poi", "date_arrive", "stay_start").agg(F.max("stay_end").alias("stay_end"))
         spans = materialize(spans, "spans")
-        unseen, reached = spans, []
-        if draft.base.parts(_SEEN_CALLS):
-            seen = draft.base.read(_SEEN_CALLS, parts_named(spans, arrival_month))
-            unseen = spans.join(seen, list(CALL_KEY), "left_anti")
-            begun = parts_named(spans, month_label(F.col("stay_start") - STAY_GAP))
-            reached = [month for month in draft.base.parts(PORT_STAYS) if begun and month >= min(begun)]
-        unseen = draft.replace_parts(_SEEN_CALLS, unseen, arrival_month)
+        seen = _SEEN_CALLS.before(draft, spans, _SEEN_CALLS.parts_reached(draft, spans))
+        unseen = _SEEN_CALLS.add(draft, spans.join(seen, list(CALL_KEY), "left_anti"))
 
         # Every row may lengthen a stay, but only a call that wasn't seen before adds to its count.
         weighed = spans.withColumn("calls", F.lit(0)).unionByName(unseen.withColumn("calls", F.lit(1)))
-        pieces = with_stored(draft, PORT_STAYS, weighed.select(*STAY_KEY, "stay_start", "stay_end", "calls"), reached)
-        stays = merge_stays(pieces, BusyKeys.measure(pieces, STAY_KEY), calls=F.sum)
-        draft.replace_parts(PORT_STAYS, stays, month_label("stay_end"), reached)
+        arrived = weighed.select(*STAY_KEY, "stay_start", "stay_end", "calls")
+        reached = _stays_reached(draft, arrived)
+        pieces = reached.union(arrived)
+        PORT_STAYS.revise(draft, reached, merge_stays(pieces, BusyKeys.measure(pieces, STAY_KEY), calls=F.sum))
 
     return start_updates(call_spans(calls, places), location, update, every)
+
+
+def _stays_reached(draft: Draft, spans: DataFrame) -> DataFrame:
+    """The stored stays that the spans may extend or unite: those of the same ship and city at about the same time."""
+    if not (months := draft.base.parts(PORT_STAYS.name)):
+        return spans.limit(0)
+    start, end = F.col("stay_start") - STAY_GAP, F.col("stay_end") + STAY_GAP
+    begun = distinct_parts(spans, month_label(start))
+    stored = PORT_STAYS.before(draft, spans, [month for month in months if begun and month >= min(begun)])
+    reaches = spans.groupBy(*STAY_KEY).agg(F.min(start).alias("earliest"), F.max(end).alias("latest"))
+    near = lookup(stored, reaches, STAY_KEY, "inner").where("stay_end >= earliest AND stay_start <= latest")
+    return materialize(near.select(*spans.columns), "reached")

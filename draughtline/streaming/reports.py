@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,38 +13,45 @@ from draughtline.functions.text import UNSTATED, canonical
 from draughtline.functions.times import month_label
 from draughtline.operators.joins import all_known, having_values
 from draughtline.settings import GRAIN
-from draughtline.sources.store import Draft
+from draughtline.sources.store import Draft, Version
 from draughtline.sources.tables import Tables
-from draughtline.streaming.sink import interleave, start_updates, upsert
+from draughtline.streaming.live import LiveTable
+from draughtline.streaming.sink import interleave, start_updates
 from draughtline.voyages.calls import VISIT_KEY, tracked_calls
 from draughtline.voyages.catalog import select_commodity
 from draughtline.voyages.reports import OPERATION_KEY, is_unstated, shown_direction
 
-OPERATIONS = "operations"
-REJECTED_REPORTS = "rejected_reports"
-DIRECTIONS = "directions"
-_EVIDENCE = "direction_evidence"
 
+def _latest(statements: DataFrame) -> DataFrame:
+    chosen = statements.groupBy(*OPERATION_KEY).agg(
+        F.max(F.struct("archive_time", "quantity", "source_file")).alias("latest"),
+        F.min("first_seen").alias("first_seen"),
+        F.sum("statements").alias("statements"),
+    )
+    stated = ("latest.quantity", "latest.source_file", "latest.archive_time")
+    return chosen.select(*OPERATION_KEY, *stated, "first_seen", "statements")
 
-def keep_latest_reports(reports: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``operations``, with the latest statement of each, and ``rejected_reports``, which name none."""
 
-    def latest(statements: DataFrame) -> DataFrame:
-        chosen = statements.groupBy(*OPERATION_KEY).agg(
-            F.max(F.struct("archive_time", "quantity", "source_file")).alias("latest"),
-            F.min("first_seen").alias("first_seen"),
-            F.sum("statements").alias("statements"),
-        )
-        stated = ("latest.quantity", "latest.source_file", "latest.archive_time")
-        return chosen.select(*OPERATION_KEY, *stated, "first_seen", "statements")
+def _folded(evidence: DataFrame) -> DataFrame:
+    signs = (F.bool_or(name).alias(name) for name in ("rose", "fell"))
+    return evidence.groupBy(*VISIT_KEY).agg(F.sum("reports").alias("reports"), *signs)
+
+
+OPERATIONS = LiveTable("operations", partial(month_label, "operation_date"), _latest)
+REJECTED_REPORTS = LiveTable("rejected_reports", partial(month_label, "archive_time"))
+_EVIDENCE = LiveTable("direction_evidence", partial(month_label, "date_arrive"), _folded)
+
+
+def keep_latest_reports(reports: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    """Keep ``OPERATIONS``, with the latest statement of each, and ``REJECTED_REPORTS``, which name none."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
         complete = all_known(*OPERATION_KEY)
         statements = batch.where(complete).withColumns(
             {"port": canonical("port"), "first_seen": F.col("archive_time"), "statements": F.lit(1)}
         )
-        upsert(draft, OPERATIONS, statements, "operation_date", latest)
-        draft.replace_parts(REJECTED_REPORTS, batch.where(~complete), month_label("archive_time"))
+        OPERATIONS.add(draft, statements)
+        REJECTED_REPORTS.add(draft, batch.where(~complete))
 
     return start_updates(reports, location, update, every)
 
@@ -55,7 +64,7 @@ def resolve_unstated(
     commodity: str = GRAIN,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``directions``: each visit that reports marked X name, with what its draughts show so far.
+    """Keep the table behind ``read_directions``, which resolves the reports marked X.
 
     Either side can come first, so both are folded into one row of evidence per visit.
     """
@@ -66,14 +75,13 @@ def resolve_unstated(
         changed.select(*VISIT_KEY, draught_rise().alias("rose"), draught_fall().alias("fell")),
     )
 
-    def folded(rows: DataFrame) -> DataFrame:
-        signs = (F.bool_or(name).alias(name) for name in ("rose", "fell"))
-        return rows.groupBy(*VISIT_KEY).agg(F.sum("reports").alias("reports"), *signs)
-
     def update(batch: DataFrame, draft: Draft) -> None:
-        visits, months = upsert(draft, _EVIDENCE, batch, "date_arrive", folded)
-        direction = shown_direction().otherwise(UNSTATED).alias("direction")
-        asked = having_values(visits, "reports").select(*VISIT_KEY, direction, "reports")
-        draft.replace_parts(DIRECTIONS, asked, month_label("date_arrive"), months)
+        _EVIDENCE.add(draft, batch)
 
     return start_updates(evidence, location, update, every)
+
+
+def read_directions(version: Version) -> DataFrame:
+    """Each visit that reports marked X name, with the ``direction`` that its draughts show so far."""
+    direction = shown_direction().otherwise(UNSTATED).alias("direction")
+    return having_values(_EVIDENCE.read(version), "reports").select(*VISIT_KEY, direction, "reports")

@@ -1,22 +1,24 @@
 """Exactly-once updates of stored tables from a stream.
 
 Records can be weeks late and none may be dropped, so no watermark could ever clear Spark's state store. The stored
-tables are therefore the state. They are divided by month, and a batch reads and rewrites only the months it touches.
-All tables of a job change together with the number of the batch, so a batch that is replayed after a stop is either
-applied for the first time or recognised and skipped.
+tables are therefore the state. All tables of a job change together with the number of the batch, so a batch that is
+replayed after a stop is either applied for the first time or recognised and skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from draughtline.functions.times import month_label
+from draughtline.sources.files import Folder
 from draughtline.sources.scratch import materialize, scratch_scope
-from draughtline.sources.store import Draft, open_version
+from draughtline.sources.store import Draft, Version, open_version
+
+KEPT_VERSIONS_SETTING = "spark.draughtline.keptVersions"
+DEFAULT_KEPT_VERSIONS = 100
 
 Update = Callable[[DataFrame, Draft], None]
 
@@ -26,8 +28,23 @@ def start_updates(stream: DataFrame, location: str, update: Update, every: str |
 
     The query runs at the interval ``every``, such as "10 minutes", or else ends once it has caught up. Starting it
     again on the same location resumes where it stopped.
+
+    A folder that this query wrote is removed once none of the latest ``spark.draughtline.keptVersions`` versions reads
+    it. What earlier starts wrote is left alone.
     """
     spark = stream.sparkSession
+    kept_versions = max(int(spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS))), 1)
+    removable_from: dict[str, int] = {}
+
+    def remove_superseded(version: Version, written: list[str]) -> None:
+        removable_from.update(dict.fromkeys(written, version.number))
+        read = {path for name in version.tables for part in version.parts(name) for path in version.folders(name, part)}
+        for path, number in list(removable_from.items()):
+            if path in read:
+                removable_from[path] = version.number + kept_versions
+            elif number <= version.number:
+                Folder(spark, path).remove()
+                del removable_from[path]
 
     def apply(batch: DataFrame, number: int) -> None:
         draft = Draft(open_version(spark, location))
@@ -38,7 +55,7 @@ def start_updates(stream: DataFrame, location: str, update: Update, every: str |
             raise RuntimeError(f"the tables at {location} hold batch {applied}, but their checkpoint is at {number}")
         with scratch_scope(spark):
             update(batch, draft)
-        draft.publish(batch=number)
+        remove_superseded(draft.publish(batch=number), draft.appended)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/checkpoint")
@@ -48,31 +65,3 @@ def start_updates(stream: DataFrame, location: str, update: Update, every: str |
 def interleave(*streams: DataFrame) -> DataFrame:
     """Several streams as one, so that one checkpoint covers them all. Columns that a stream lacks are null."""
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
-
-
-def upsert(
-    draft: Draft, table: str, rows: DataFrame, time: str, merge: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, list[str]]:
-    """Merge rows into a table that is divided by the month of the key column ``time``.
-
-    ``merge`` reduces rows to one per key, and must give the same result however they are grouped. Returns the new
-    content of the months touched, and the names of the months that this replaces.
-    """
-    month, merged, touched = month_label(time), merge(rows), []
-    if draft.base.parts(table):
-        merged = materialize(merged, table)
-        touched = parts_named(merged, month)
-        merged = merge(with_stored(draft, table, merged, touched))
-    return draft.replace_parts(table, merged, month, touched), touched
-
-
-def with_stored(draft: Draft, table: str, rows: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
-    """The rows together with what the named parts of a table, or all, held before this batch."""
-    if not draft.base.parts(table):
-        return rows
-    return draft.base.read(table, parts).select(*rows.columns).union(rows)
-
-
-def parts_named(rows: DataFrame, part: Column) -> list[str]:
-    """The distinct values of ``part``. They name months, so there are few however many rows there are."""
-    return [row.name for row in rows.select(part.alias("name")).distinct().collect()]

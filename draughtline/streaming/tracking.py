@@ -17,20 +17,31 @@ from draughtline.sources.schemas import ID, TIME
 from draughtline.sources.scratch import materialize
 from draughtline.sources.store import Draft
 from draughtline.sources.tables import Tables
-from draughtline.streaming.sink import interleave, parts_named, start_updates, with_stored
+from draughtline.streaming.live import LiveTable, RevisedTable, distinct_parts
+from draughtline.streaming.sink import interleave, start_updates
 from draughtline.voyages.calls import VISIT_KEY, classify_calls, is_discharge
 from draughtline.voyages.catalog import select_commodity
 from draughtline.voyages.discharges import with_next_discharge
 
-TRACKED_VOYAGES = "tracked_voyages"
-_DISCHARGES = "discharges"
-_LAST_ARRIVALS = "last_arrivals"
-
 OPEN = "OPEN"
 DISCHARGED = "DISCHARGED"
 EXPIRED = "EXPIRED"
 
 
+def _voyage_part() -> Column:
+    """Any call can expire an open voyage, however old, so these form a part of their own."""
+    return F.when(F.col("status") == OPEN, OPEN).otherwise(month_label("date_depart"))
+
+
+def _last_of_each_ship(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("imo").agg(F.max("last_arrival").alias("last_arrival"))
+
+
+TRACKED_VOYAGES = RevisedTable("tracked_voyages", _voyage_part)
+_DISCHARGES = LiveTable("discharges", partial(month_label, "date_arrive"))
+_LAST_ARRIVALS = LiveTable("last_arrivals", partial(F.lit, "fleet"), _last_of_each_ship)
+
+
 def track_voyages(
     reports: DataFrame,
     calls: DataFrame,
@@ -39,7 +50,7 @@ def track_voyages(
     settings: Settings = Settings(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``tracked_voyages``: the ``status`` of each reported departure with a cargo.
+    """Keep ``TRACKED_VOYAGES``: the ``status`` of each reported departure with a cargo.
 
     A voyage is discharged at the ship's first discharge within the horizon. Without one it is open, until the ship
     is seen beyond the horizon and it expires. A late record can still close it, or bring its discharge forward.
@@ -56,29 +67,29 @@ def track_voyages(
 def _update(batch: DataFrame, draft: Draft, settings: Settings) -> None:
     events = materialize(batch, "events")
     departure, arrival = F.col("date_depart"), F.col("date_arrive")
-    departures = having_values(events, "date_depart").select(
-        "imo", departure, F.lit(None).cast(TIME).alias("date_arrive"), F.lit(None).cast(ID).alias("poi_arrive")
-    )
-    discharges = events.where("discharge").select(*VISIT_KEY).distinct()
-    discharges = draft.replace_parts(_DISCHARGES, discharges, month_label(arrival))
-    seen = with_stored(draft, _LAST_ARRIVALS, events.select("imo", arrival.alias("last_arrival")))
-    last_arrivals = draft.replace(_LAST_ARRIVALS, seen.groupBy("imo").agg(F.max("last_arrival").alias("last_arrival")))
+    unknown = {"date_arrive": F.lit(None).cast(TIME), "poi_arrive": F.lit(None).cast(ID)}
+    reported = having_values(events, "date_depart").select("imo", departure, F.lit(OPEN).alias("status"))
+    departures = reported.withColumns(unknown)
+    discharges = _DISCHARGES.add(draft, events.where("discharge").select(*VISIT_KEY).distinct())
+    ships = _LAST_ARRIVALS.add(draft, events.select("imo", arrival.alias("last_arrival")))
+
+    def of_these_ships(stored: DataFrame) -> DataFrame:
+        return lookup(stored, ships, ["imo"], "left_semi")
 
-    # Any call can expire an open voyage, however old, so these form a part of their own. The others are stored by
-    # month of departure, and are read only if they are reported again or a new discharge is within their horizon.
+    # A voyage that isn't open is read only if it is reported again, or a new discharge is within its horizon.
     affected, searched = [OPEN], []
     if draft.base.number:
-        affected += parts_named(departures, month_label(departure))
+        affected += distinct_parts(departures, month_label(departure))
         affected += _months(discharges, arrival - settings.horizon, arrival)
         searched = _months(departures, departure, departure + settings.horizon)
+    stored = materialize(of_these_ships(TRACKED_VOYAGES.before(draft, departures, affected)), "voyages")
     voyages = _with_status(
-        with_stored(draft, TRACKED_VOYAGES, departures, affected),
-        with_stored(draft, _DISCHARGES, discharges, searched),
-        last_arrivals,
+        stored.union(departures),
+        of_these_ships(_DISCHARGES.before(draft, discharges, searched)).union(discharges),
+        _last_of_each_ship(of_these_ships(_LAST_ARRIVALS.before(draft, ships)).union(ships)),
         settings,
     )
-    part = F.when(F.col("status") == OPEN, OPEN).otherwise(month_label(departure))
-    draft.replace_parts(TRACKED_VOYAGES, voyages, part, affected)
+    TRACKED_VOYAGES.revise(draft, stored, voyages)
 
 
 def _with_status(voyages: DataFrame, discharges: DataFrame, last_arrivals: DataFrame, settings: Settings) -> DataFrame:
@@ -97,4 +108,4 @@ def _with_status(voyages: DataFrame, discharges: DataFrame, last_arrivals: DataF
 def _months(rows: DataFrame, start: Column, end: Column) -> list[str]:
     """The months that the span from ``start`` to ``end`` touches in any of the rows."""
     touched = F.explode(F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH")))
-    return parts_named(rows.select(touched.alias("month")), month_label("month"))
+    return distinct_parts(rows.select(touched.alias("month")), month_label("month"))

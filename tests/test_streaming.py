@@ -2,15 +2,20 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from draughtline import Tables
 from draughtline.cli import all_queries
+from draughtline.session import configured
+from draughtline.sources import store
 from draughtline.sources.store import Draft, open_version
+from draughtline.sources.tables import BATCH_BYTES_SETTING
 from draughtline.streaming import queries
 from draughtline.streaming.calls import BEST_CALLS, keep_best_calls
 from draughtline.streaming.reports import REJECTED_REPORTS
+from draughtline.streaming.sink import KEPT_VERSIONS_SETTING
 from draughtline.voyages.reports import OPERATION_KEY
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, day, stated, tuples, write_rows
@@ -32,8 +37,13 @@ def deliver(folder, number, table, rows):
     write_rows(folder / f"{table}.parquet" / f"delivery-{number}.parquet", table, rows)
 
 
+def rows_stored(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("data/**/*.parquet"))
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_resuming_after_each_delivery_gives_the_batch_answer(spark, odd_folder, tmp_path, name):
+def test_deliveries_give_the_batch_answer_and_a_late_row_writes_little(spark, odd_folder, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
     tables, inbox, location = odd_tables(), tmp_path / "inbox", str(tmp_path / "stored")
     for table in tables.keys() - ARRIVING.keys():
         write_rows(inbox / f"{table}.parquet", table, tables[table])
@@ -45,9 +55,16 @@ def test_resuming_after_each_delivery_gives_the_batch_answer(spark, odd_folder,
 
     stored = open_version(spark, location)
     assert stored.number == 3
-    if REJECTED_REPORTS in stored.tables:
+    if REJECTED_REPORTS.name in stored.tables:
         incomplete = [row for row in tables["agent_reports"] if any(row[column] is None for column in OPERATION_KEY)]
-        assert stored.read(REJECTED_REPORTS).count() == len(incomplete) > 0
+        assert REJECTED_REPORTS.read(stored).count() == len(incomplete) > 0
+
+    monkeypatch.undo()
+    before = rows_stored(tmp_path / "stored")
+    for table, time in ARRIVING.items():
+        deliver(inbox, 3, table, [{**tables[table][0], time: day(-30)}])
+    STREAMS[name](spark, str(inbox), location)
+    assert rows_stored(tmp_path / "stored") - before <= 5 < before / 20
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
@@ -56,7 +73,7 @@ def test_a_batch_that_dies_counts_exactly_once(spark, tmp_path, monkeypatch, aft
     opened = {"vessel": "SHIP", "poi": 1, "date_arrive": day(5)}
     deliver(inbox, 0, "port_calls", [{**opened, "date_depart": day(6)}, {**opened, "date_arrive": day(40)}])
     queries.stream_upsert_port_calls(spark, str(inbox), location)
-    february = open_version(spark, location).read(BEST_CALLS, ["2024-02"]).inputFiles()
+    february = BEST_CALLS.read(open_version(spark, location), ["2024-02"]).inputFiles()
 
     def die(draft, publish=Draft.publish, **properties):
         if after_publishing:
@@ -71,7 +88,7 @@ def test_a_batch_that_dies_counts_exactly_once(spark, tmp_path, monkeypatch, aft
     resumed = queries.stream_upsert_port_calls(spark, str(inbox), location)
     stored = set(tuples(resumed.select("date_arrive", "date_depart", "versions")))
     assert stored == {(day(5), day(6), 2), (day(40), None, 1)}
-    assert open_version(spark, location).read(BEST_CALLS, ["2024-02"]).inputFiles() == february
+    assert BEST_CALLS.read(open_version(spark, location), ["2024-02"]).inputFiles() == february
 
 
 def test_one_start_works_through_several_batches_including_an_empty_one(spark, tmp_path):
@@ -80,7 +97,18 @@ def test_one_start_works_through_several_batches_including_an_empty_one(spark, t
         deliver(inbox, number, "port_calls", [{"vessel": "SHIP", "poi": 1, "date_arrive": day(5)}] * copies)
     keep_best_calls(Tables(spark, str(inbox)).stream("port_calls", maxFilesPerTrigger="1"), location).awaitTermination()
     stored = open_version(spark, location)
-    assert (stored.number, tuples(stored.read(BEST_CALLS).select("versions"))) == (4, [(5,)])
+    assert (stored.number, tuples(BEST_CALLS.read(stored).select("versions"))) == (4, [(5,)])
+
+
+def test_a_backlog_goes_in_bounded_batches_and_leaves_no_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
+    for number in range(4):
+        deliver(tmp_path / "inbox", number, "port_calls", [{"vessel": "SHIP", "poi": 1, "date_arrive": day(5)}])
+    with configured(spark, {BATCH_BYTES_SETTING: "1", KEPT_VERSIONS_SETTING: "1"}):
+        best = queries.stream_upsert_port_calls(spark, str(tmp_path / "inbox"), str(tmp_path / "stored"))
+    assert open_version(spark, str(tmp_path / "stored")).number == 4
+    assert tuples(best.select("versions")) == [(4,)]
+    assert rows_stored(tmp_path / "stored") == 1
 
 
 def test_a_late_call_unites_two_stays_across_the_turn_of_a_month(spark, tmp_path):
