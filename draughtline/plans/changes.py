@@ -17,10 +17,10 @@ from draughtline.sources.scratch import materialize, scratch_scope
 from draughtline.sources.store import Draft, Version
 from draughtline.sources.tables import Tables
 from draughtline.voyages.catalog import select_commodity
-from draughtline.voyages.cleanup import departed_recently
 from draughtline.voyages.links import MOVEMENT_KEY, OPEN_NOTE
 
-SHIP_VOYAGES = "ship_voyages"
+_SHIP_VOYAGES = "ship_voyage_versions"
+_REPLACED_SHIPS = "replaced_ships"
 
 
 def compare_voyages(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -43,32 +43,49 @@ def compare_voyages(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def store_ship_voyages(tables: Tables, location: str, settings: Settings = Settings()) -> Version:
-    """Store the voyages of all ships for later refreshes. The table has no ``rec_id``, as new reports shift it."""
+    """Store the voyages of all ships for later refreshes, and drop what earlier refreshes added."""
     draft = Draft(published(tables.spark, location, settings.commodity))
     with scratch_scope(tables.spark):
-        draft.replace(SHIP_VOYAGES, _ship_voyages(tables, settings, refreshed=False))
-    return draft.publish(run_time=settings.run_time.isoformat())
+        stored = draft.replace(_SHIP_VOYAGES, _ship_voyages(tables, settings, refresh=0))
+    draft.replace(_REPLACED_SHIPS, stored.select("imo", "refresh").limit(0))
+    return draft.publish(refresh=0, open_since=settings.open_since.isoformat())
 
 
 def refresh_ship_voyages(tables: Tables, location: str, since: datetime, settings: Settings = Settings()) -> Version:
-    """Rebuild the stored voyages of the ships with reports loaded, or calls begun, from ``since`` on.
+    """Replace the stored voyages of the ships with reports loaded, or calls begun, from ``since`` on.
 
-    No rule looks beyond one ship number, so the table then equals that of a full run, provided that the lookups,
-    overrides and settings are unchanged. Only the changed ships are matched again; their rows are ``refreshed``. If
-    the run time has moved on, the other ships keep their ``update_time`` and lose the open voyages that are too old.
+    Only those ships are matched again, and only their new voyages and their numbers are written. No rule looks beyond
+    one ship, so ``ship_voyages`` then equals a full run, provided that lookups, overrides and settings are unchanged
+    and that no AIS row came late: calls carry no time of receipt, so a late or corrected one counts as new only if
+    ``since`` reaches back to its arrival.
     """
     draft = Draft(published(tables.spark, location, settings.commodity))
-    stored = draft.base.read(SHIP_VOYAGES).withColumn("refreshed", F.lit(False))
-    standing = stored.where((F.col("note") != OPEN_NOTE) | departed_recently(settings))
+    if _SHIP_VOYAGES not in draft.base.tables:
+        raise LookupError(f"no voyages are stored at {location} yet")
+    refresh = draft.base.properties["refresh"] + 1
     with scratch_scope(tables.spark):
-        changed = materialize(changed_ships(tables, since, settings.commodity), "changed-ships")
+        ships = changed_ships(tables, since, settings.commodity).withColumn("refresh", F.lit(refresh))
+        changed = draft.append(_REPLACED_SHIPS, ships, F.lit("refreshes"), _last_replacements).select("imo")
         of_changed = tables.replace(
             agent_reports=lookup(tables.agent_reports, changed, ["imo"], "left_semi", nulls_match=True),
-            vessels=lookup(tables.vessels, changed, ["imo"], "left_semi"),
+            vessels=materialize(lookup(tables.vessels, changed, ["imo"], "left_semi"), "changed-vessels"),
         )
-        untouched = lookup(standing, changed, ["imo"], "left_anti", nulls_match=True)
-        draft.replace(SHIP_VOYAGES, untouched.unionByName(_ship_voyages(of_changed, settings, refreshed=True)))
-    return draft.publish(run_time=settings.run_time.isoformat())
+        draft.append(_SHIP_VOYAGES, _ship_voyages(of_changed, settings, refresh), F.lit("refreshes"))
+    return draft.publish(refresh=refresh, open_since=settings.open_since.isoformat())
+
+
+def ship_voyages(version: Version) -> DataFrame:
+    """The stored voyages that stand, without ``rec_id``, as new reports shift it.
+
+    Those of the latest refresh are marked as ``refreshed``. If the run time has moved on, the others keep their
+    ``update_time``, and their open voyages that are now too old are left out.
+    """
+    replaced = _last_replacements(version.read(_REPLACED_SHIPS)).withColumnRenamed("refresh", "replaced_by")
+    rows = lookup(version.read(_SHIP_VOYAGES), replaced, ["imo"], nulls_match=True)
+    recent = F.col("date_depart") >= moment(datetime.fromisoformat(version.properties["open_since"]))
+    standing = rows.where("refresh >= coalesce(replaced_by, 0)").where((F.col("note") != OPEN_NOTE) | recent)
+    refreshed = (F.col("refresh") > 0) & (F.col("refresh") == version.properties["refresh"])
+    return standing.withColumn("refreshed", refreshed).drop("refresh", "replaced_by")
 
 
 def changed_ships(tables: Tables, since: datetime, commodity: str) -> DataFrame:
@@ -78,5 +95,9 @@ def changed_ships(tables: Tables, since: datetime, commodity: str) -> DataFrame:
     return reports.select("imo").union(calls.select("imo")).distinct()
 
 
-def _ship_voyages(tables: Tables, settings: Settings, refreshed: bool) -> DataFrame:
-    return VoyageRun(tables, settings).voyages.drop("rec_id").withColumn("refreshed", F.lit(refreshed))
+def _last_replacements(ships: DataFrame) -> DataFrame:
+    return ships.groupBy("imo").agg(F.max("refresh").alias("refresh"))
+
+
+def _ship_voyages(tables: Tables, settings: Settings, refresh: int) -> DataFrame:
+    return VoyageRun(tables, settings).voyages.drop("rec_id").withColumn("refresh", F.lit(refresh))

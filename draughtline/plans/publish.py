@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,27 +25,43 @@ UNMATCHED_DISCHARGES = "unmatched_discharges"
 COVERAGE_LOG = "coverage_log"
 
 
-def publish_voyages(tables: Tables, location: str, settings: Settings = Settings()) -> Version:
+def _announce(table: str) -> None:
+    logging.getLogger(__name__).info("writing %s", table)
+
+
+def publish_voyages(
+    tables: Tables, location: str, settings: Settings = Settings(), progress: Callable[[str], None] = _announce
+) -> Version:
     """Check the inputs, run the job, and publish its results under ``location``, apart from other commodities.
 
     The voyage, discard and unmatched tables are replaced, and the coverage log gains an entry. Readers see the earlier
     results until all five are written, so a run that was stopped is simply started again. Repeating a run time
-    replaces that run's entry in the log.
+    replaces that run's entry in the log. ``progress`` is told of each table before it is written, and can stop the
+    run by raising an error.
     """
     tables.require_valid()
     draft = Draft(published(tables.spark, location, settings.commodity))
     with scratch_scope(tables.spark):
-        run = VoyageRun(tables, settings)
-        run.build("shared")
-        side_by_side(
-            tables.spark,
-            lambda: draft.replace(VOYAGES, run.voyages),
-            lambda: draft.replace(DISCARDS, run.discards),
-            lambda: draft.replace(UNMATCHED_LOADS, run.unmatched_loads),
-            lambda: draft.replace(UNMATCHED_DISCHARGES, run.unmatched_discharges),
-            lambda: draft.replace(COVERAGE_LOG, extended_log(draft.base, run.coverage, settings.run_time)),
-        )
-    return draft.publish(run_time=settings.run_time.isoformat())
+        return publish_run(VoyageRun(tables, settings), draft, progress)
+
+
+def publish_run(run: VoyageRun, draft: Draft, progress: Callable[[str], None] = _announce) -> Version:
+    """Write the five results of a run, and publish them with whatever else the draft holds."""
+    results = {
+        VOYAGES: lambda: run.voyages,
+        DISCARDS: lambda: run.discards,
+        UNMATCHED_LOADS: lambda: run.unmatched_loads,
+        UNMATCHED_DISCHARGES: lambda: run.unmatched_discharges,
+        COVERAGE_LOG: lambda: extended_log(draft.base, run.coverage, run.settings.run_time),
+    }
+
+    def write(table: str) -> None:
+        progress(table)
+        draft.replace(table, results[table]())
+
+    run.build("shared")
+    side_by_side(run.tables.spark, *(partial(write, table) for table in results))
+    return draft.publish(run_time=run.settings.run_time.isoformat())
 
 
 def published(spark: SparkSession, location: str, commodity: str = GRAIN, version: int | None = None) -> Version:

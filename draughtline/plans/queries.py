@@ -6,6 +6,7 @@ folder, where they last as long as the application.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,40 +26,40 @@ PREVIOUS_RUN_TIME = datetime(2024, 12, 1)
 
 def build_voyages(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The grain voyages: each report with the call or calls at the other end of its cargo's passage."""
-    return _publish(spark, folder, location).read(publish.VOYAGES)
+    return _publish(spark, folder, location, Settings.of(spark)).read(publish.VOYAGES)
 
 
 def build_crude_voyages(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The crude oil voyages, from the same job as the grain ones."""
-    return _publish(spark, folder, location, Settings(commodity=CRUDE)).read(publish.VOYAGES)
+    return _publish(spark, folder, location, replace(Settings.of(spark), commodity=CRUDE)).read(publish.VOYAGES)
 
 
 def discarded_voyages(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The grain voyage rows thrown out as false discharges or duplicates, with the reason."""
-    return _publish(spark, folder, location).read(publish.DISCARDS)
+    return _publish(spark, folder, location, Settings.of(spark)).read(publish.DISCARDS)
 
 
 def unmatched_loads(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The grain loadings for which no voyage was found."""
-    return _publish(spark, folder, location).read(publish.UNMATCHED_LOADS)
+    return _publish(spark, folder, location, Settings.of(spark)).read(publish.UNMATCHED_LOADS)
 
 
 def unmatched_discharges(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The grain discharges for which no loading was found."""
-    return _publish(spark, folder, location).read(publish.UNMATCHED_DISCHARGES)
+    return _publish(spark, folder, location, Settings.of(spark)).read(publish.UNMATCHED_DISCHARGES)
 
 
 def coverage_stats(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The coverage log: for each run, the share of the grain reports that became voyages."""
-    return _publish(spark, folder, location).read(publish.COVERAGE_LOG)
+    return _publish(spark, folder, location, Settings.of(spark)).read(publish.COVERAGE_LOG)
 
 
 def voyage_changes(spark: SparkSession, folder: str, since: datetime = PREVIOUS_RUN_TIME) -> DataFrame:
     """The grain voyages that appeared, vanished or changed since an earlier run."""
     current = VoyageRun.over(spark, folder)
-    earlier = VoyageRun(current.tables.known_before(since), Settings(run_time=since))
+    earlier = VoyageRun(current.tables.known_before(since), replace(current.settings, run_time=since))
     return compare_voyages(*side_by_side(spark, lambda: earlier.voyages, lambda: current.voyages))
 
 
-def _publish(spark: SparkSession, folder: str, location: str | None, settings: Settings = Settings()) -> Version:
+def _publish(spark: SparkSession, folder: str, location: str | None, settings: Settings) -> Version:
     return publish.publish_voyages(Tables(spark, folder), location or scratch_path(spark, "published"), settings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
-from functools import partial, wraps
+from functools import partial, reduce, wraps
 from threading import Lock
 from typing import Any
 
@@ -59,19 +59,20 @@ class VoyageRun:
     """The stages of the job for one commodity and run time, as DataFrames.
 
     Asking for a stage builds only what it needs. Stages that several others read are written to the checkpoint
-    folder once, so the five results, and any analysis on top of them, share all the work.
+    folder once, so the five results, and any analysis on top of them, share all the work. ``numbered`` replaces the
+    stage of that name, to match reports that were corrected after they got their ids.
     """
 
-    def __init__(self, tables: Tables, settings: Settings = Settings()) -> None:
+    def __init__(self, tables: Tables, settings: Settings = Settings(), numbered: DataFrame | None = None) -> None:
         self.tables = tables
         self.settings = settings
-        self._stages: dict[str, Any] = {}
+        self._stages: dict[str, Any] = {} if numbered is None else {"numbered": numbered}
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str) -> VoyageRun:
-        """The grain run, with the default settings, over the tables in a folder."""
-        return cls(Tables(spark, folder))
+        """The run over the tables in a folder, with the session's settings."""
+        return cls(Tables(spark, folder), Settings.of(spark))
 
     def build(self, *stages: str) -> None:
         """Build the named stages side by side, which is faster than asking for one after the other."""
@@ -85,7 +86,8 @@ class VoyageRun:
     @_stage
     def prepared(self) -> DataFrame:
         """The reports with repaired quantity and direction, and their side."""
-        return reports.prepare(self.numbered, self.tables, self.settings)
+        self.build("numbered", "tracked_calls")
+        return reports.prepare(self.numbered, self.tracked_calls, self.tables.vessel_tonnage, self.settings)
 
     @_stage
     def briefs(self) -> DataFrame:
@@ -99,23 +101,24 @@ class VoyageRun:
 
     @_stage
     def tracked_calls(self) -> DataFrame:
-        """The calls of all ships whose number is known."""
-        return calls.tracked_calls(self.tables.port_calls, self.tables)
+        """The classified calls of all ships whose number is known. No other stage reads the input's calls."""
+        return materialize(calls.cargo_calls(self.tables, self.settings), "calls")
 
     @_stage
     def unloading_visits(self) -> DataFrame:
         """The visits at which a ship may have discharged the commodity."""
-        return materialize(calls.unloading_visits(self.tables, self.settings), "unloadings")
+        return materialize(calls.unloading_visits(self.tracked_calls, self.tables), "unloadings")
 
     @_stage
     def loading_calls(self) -> DataFrame:
         """The calls at which a ship may have loaded the commodity."""
-        return materialize(calls.loading_calls(self.tables, self.settings.commodity), "loadings")
+        return materialize(calls.loading_calls(self.tracked_calls, self.tables), "loadings")
 
     @_stage
     def busy(self) -> BusyKeys:
         """The ships whose history must be spread over many tasks."""
-        return calls.busy_ships(self.tables, self.tables.agent_reports, self.tables.voyage_overrides)
+        sources = (self.tracked_calls, self.tables.agent_reports, self.tables.voyage_overrides)
+        return BusyKeys.measure(reduce(DataFrame.union, (rows.select("imo") for rows in sources)), ["imo"])
 
     @_stage
     def manual(self) -> DataFrame:
@@ -160,7 +163,7 @@ class VoyageRun:
     def screened(self) -> DataFrame:
         """The manual, matched and intermediate links, with the false discharges marked."""
         links = combine_links(self.matched_discharges, self.intermediate, self.manual)
-        visits = discharges.arrival_visits(self.unloading_visits, self.manual, self.tables, self.settings.commodity)
+        visits = discharges.arrival_visits(self.unloading_visits, self.manual, self.tracked_calls)
         return materialize(discharges.mark_false_discharges(links, visits, self.busy), "screened")
 
     @_stage

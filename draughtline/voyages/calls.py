@@ -84,6 +84,13 @@ def is_discharge() -> Column:
     return F.col("unloads") & F.col("draught_drop")
 
 
+def best_versions(calls: DataFrame, *also: Column) -> DataFrame:
+    """Each call once, as its row with the latest departure and then the deepest draughts, with further aggregates."""
+    best = F.max(F.struct("date_depart", "draught_depart", "draught_arrive"))
+    stated = (best[name].alias(name) for name in ("date_depart", "draught_arrive", "draught_depart"))
+    return calls.groupBy(*CALL_KEY).agg(*stated, *also)
+
+
 def closed_stays(calls: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per ``key`` that ended after it began, with the latest ``date_depart`` among its rows."""
     closed = calls.where(F.col("date_depart") > F.col("date_arrive"))
@@ -100,28 +107,32 @@ def draught_balance() -> list[Column]:
     return [F.sum(draught_change()).alias("net_change"), F.count_if(~draught_changed()).alias("unchanged")]
 
 
-def calls_of_visits(calls: DataFrame, visits: DataFrame, tables: Tables) -> DataFrame:
-    """The ``calls`` that belong to one of the ``visits``, with their ``imo``."""
-    return lookup(tracked_calls(calls, tables), visits.select(*VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
+def cargo_calls(tables: Tables, settings: Settings) -> DataFrame:
+    """The classified calls of ships whose number is known, cut down to all that a run needs of them."""
+    classified = having_values(classify_calls(tables.port_calls, tables, settings), "imo")
+    draughts = ("draught_arrive", "draught_depart", "draught_drop")
+    return classified.select(*VISIT_KEY, "date_depart", *draughts, "loads", "unloads")
+
+
+def calls_of_visits(calls: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ``calls``, which have their ``imo``, that belong to one of the ``visits``."""
+    return lookup(calls, visits.select(*VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
 
 
-def unloading_visits(tables: Tables, settings: Settings) -> DataFrame:
-    """The visits to places that unload the commodity, with their location and their ``draught_balance``.
+def unloading_visits(calls: DataFrame, tables: Tables) -> DataFrame:
+    """The visits among the ``cargo_calls`` to places that unload, with their location and their ``draught_balance``.
 
     ``drops`` counts the AIS rows of a visit that show a discharge.
     """
-    at_unloading_places = with_handling(tables.port_calls, tables.place_cargo, settings.commodity).where("unloads")
-    calls = having_values(with_ship(at_unloading_places, tables), "imo")
-    drops = F.count_if(draught_drop(settings.draught)).alias("drops")
-    visits = calls.groupBy(*VISIT_KEY).agg(drops, *draught_balance())
+    drops = F.count_if("draught_drop").alias("drops")
+    visits = calls.where("unloads").groupBy(*VISIT_KEY).agg(drops, *draught_balance())
     return with_region(with_city(visits, tables.places), tables.countries)
 
 
-def loading_calls(tables: Tables, commodity: str) -> DataFrame:
-    """The distinct loadings that AIS shows, with their location. ``copies`` counts the rows of each."""
-    heavier = with_handling(tables.port_calls.where(draught_rise()), tables.place_cargo, commodity)
-    calls = tracked_calls(heavier.where("loads"), tables)
-    loadings = calls.groupBy(*VISIT_KEY, "date_depart").agg(F.count("*").alias("copies"))
+def loading_calls(calls: DataFrame, tables: Tables) -> DataFrame:
+    """The distinct loadings among the ``cargo_calls``, with their location. ``copies`` counts the rows of each."""
+    heavier = calls.where(F.col("loads") & draught_rise())
+    loadings = heavier.groupBy(*VISIT_KEY, "date_depart").agg(F.count("*").alias("copies"))
     return with_region(with_city(loadings, tables.places), tables.countries)
 
 

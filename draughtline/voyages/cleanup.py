@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draughtline.functions.draught import draught_rise
@@ -28,18 +26,12 @@ def mark_duplicates(links: DataFrame, reports: DataFrame) -> DataFrame:
     return marked.select(*links.columns, (~F.col("original")).alias("duplicate"))
 
 
-def departed_recently(settings: Settings) -> Column:
-    """Whether ``date_depart`` is late enough for an open voyage, counting back from the start of the run's day."""
-    run_day = datetime.combine(settings.run_time.date(), time.min)
-    return F.col("date_depart") >= moment(run_day - settings.open_lookback)
-
-
 def open_links(links: DataFrame, reports: DataFrame, calls: DataFrame, settings: Settings) -> DataFrame:
     """A link without arrival for each recent loading that has none in ``links`` and whose ship is still at sea.
 
     The ship is taken to be at sea while AIS shows at most one departure from then on: that of the loading itself.
     """
-    recent = departed_recently(settings)
+    recent = F.col("date_depart") >= moment(settings.open_since)
     # Spark applies a limit on the row number before the shuffle too, so each task sends on two rows per ship.
     place = F.row_number().over(Window.partitionBy("imo").orderBy(F.desc("date_depart")))
     departures = calls.where(recent).select("imo", F.col("date_depart").alias("second_last"), place.alias("place"))

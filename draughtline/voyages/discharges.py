@@ -13,10 +13,18 @@ from draughtline.functions.times import TICK
 from draughtline.operators.joins import having_values, lookup, overlap_join
 from draughtline.operators.timeline import BusyKeys, with_group_totals, with_nearest
 from draughtline.settings import Settings
-from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import VISIT_KEY, calls_of_visits, draught_balance, with_handling
+from draughtline.voyages.calls import VISIT_KEY, calls_of_visits, draught_balance
 from draughtline.voyages.links import INTERMEDIATE_NOTE, LINK_COLUMNS, combine_links
-from draughtline.voyages.rules import DISCHARGE_RULES, MULTI_CALL_CELLS, SHIP_AREA, Level, Rule, by_area, rule_anchors
+from draughtline.voyages.rules import (
+    DISCHARGE_RULES,
+    MULTI_CALL_CELLS,
+    SHIP_AREA,
+    Level,
+    Rule,
+    by_area,
+    by_searched_area,
+    rule_anchors,
+)
 
 # The time to a first arrival ranges from minutes, for a number that many craft share, to months.
 _PASSAGE_CELLS = (timedelta(minutes=20), timedelta(hours=12), timedelta(days=20))
@@ -40,7 +48,7 @@ def discharge_anchors(
     undeclared = F.col("level") == Level.ANYWHERE.value
     earliest = F.when(undeclared, departure + settings.shortest_passage).otherwise(departure)
     call = F.struct("date_arrive", "poi")
-    arrivals = by_area(visits).withColumns(
+    arrivals = by_searched_area(visits, loads).withColumns(
         {"time": F.col("date_arrive"), "any_call": call, "drop_call": F.when(F.col("drops") > 0, call)}
     )
     searches = with_nearest(
@@ -86,10 +94,9 @@ def intermediate_links(links: DataFrame, visits: DataFrame, busy: BusyKeys) -> D
     )
 
 
-def arrival_visits(unloading_visits: DataFrame, manual: DataFrame, tables: Tables, commodity: str) -> DataFrame:
+def arrival_visits(unloading_visits: DataFrame, manual: DataFrame, calls: DataFrame) -> DataFrame:
     """The draught balance of every visit that a link can arrive at. Only ``manual`` ones reach other places."""
-    elsewhere = with_handling(tables.port_calls, tables.place_cargo, commodity).where(~F.col("unloads"))
-    entered = calls_of_visits(elsewhere, manual.withColumnRenamed("poi_arrive", "poi"), tables)
+    entered = calls_of_visits(calls.where(~F.col("unloads")), manual.withColumnRenamed("poi_arrive", "poi"))
     balances = entered.groupBy(*VISIT_KEY).agg(*draught_balance())
     return balances.union(unloading_visits.select(*balances.columns))
 

@@ -51,10 +51,15 @@ DUPLICATE_REASON = "DUPLICATED VOYAGE"
 _UNMATCHED_LAYOUT = {LOAD: ("dis", "poi_depart", "date_arrive"), DISCHARGE: ("load", "poi_arrive", "date_depart")}
 
 
-def voyage_table(shared: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
-    """The published voyages, from links with their share of the quantity. A quantity of 0 means a full ship."""
+def with_published_quantity(shared: DataFrame, tonnage: DataFrame) -> DataFrame:
+    """Read a quantity of 0 as a full ship."""
     quantity = F.when(F.col("quantity") == 0, F.col("dwt")).otherwise(F.col("quantity"))
-    filled = lookup(repeat_rows(shared), tables.vessel_tonnage, ["imo"]).withColumn("quantity", quantity)
+    return lookup(shared, tonnage, ["imo"]).withColumn("quantity", quantity)
+
+
+def voyage_table(shared: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
+    """The published voyages, from links with their share of the quantity."""
+    filled = with_published_quantity(repeat_rows(shared), tables.vessel_tonnage)
     return _completed(filled, reports, tables, run_time).select(*VOYAGE_COLUMNS)
 
 

@@ -59,8 +59,8 @@ def infer_direction(spark: SparkSession, folder: str) -> DataFrame:
     """The grain reports marked X, with the direction that the draught at their call shows."""
     run = VoyageRun.over(spark, folder)
     unstated = run.numbered.where(reports.is_unstated())
-    resolved = reports.resolve_directions(unstated, reports.unstated_visits(unstated, run.tables))
-    return resolved.select("rec_id", *calls.VISIT_KEY, "direction")
+    visits = reports.unstated_visits(unstated, calls.tracked_calls(run.tables.port_calls, run.tables))
+    return reports.resolve_directions(unstated, visits).select("rec_id", *calls.VISIT_KEY, "direction")
 
 
 def blank_placeholder_ports(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,9 @@ def blank_placeholder_ports(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The grain reports numbered and repaired, ready for matching."""
-    return VoyageRun.over(spark, folder).prepared
+    run = VoyageRun.over(spark, folder)
+    tracked = calls.tracked_calls(run.tables.port_calls, run.tables)
+    return reports.prepare(run.numbered, tracked, run.tables.vessel_tonnage, run.settings)
 
 
 def resolve_declared_ports(spark: SparkSession, folder: str) -> DataFrame:

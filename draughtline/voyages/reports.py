@@ -23,7 +23,7 @@ from draughtline.operators.numbering import number_rows
 from draughtline.settings import Settings
 from draughtline.sources.schemas import SCHEMAS, TIME, TONNES
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import VISIT_KEY, calls_of_visits, draught_signs, with_region
+from draughtline.voyages.calls import VISIT_KEY, calls_of_visits, draught_signs, tracked_calls, with_region
 from draughtline.voyages.catalog import select_commodity
 
 # A quantity is suspect below this many tonnes, or above this multiple of the ship's deadweight.
@@ -50,18 +50,30 @@ def number_reports(tables: Tables, settings: Settings) -> DataFrame:
     return numbered.withColumnsRenamed(_RENAMED).select(*REPORT_COLUMNS)
 
 
-def prepare(reports: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """Repair quantities and directions, and add the ``side`` of the voyage that each report tells of, if any."""
+def prepare(reports: DataFrame, calls: DataFrame, tonnage: DataFrame, settings: Settings) -> DataFrame:
+    """Repair quantities and directions, and add the ``side`` of the voyage that each report tells of, if any.
+
+    The few corrections are worked out on narrow rows, so that whole reports are shuffled once at most, by their id.
+    """
     repair = repair_quantity_by_report if settings.quantity_per_report else repair_quantity_by_ship
-    repaired = repair(reports, tables.vessel_tonnage).select(*reports.columns)
-    directed = resolve_directions(repaired, unstated_visits(reports, tables))
+    repaired = repair(reports.select("rec_id", "imo", "quantity"), tonnage)
+    revised = repaired.where("NOT quantity <=> reported_quantity").selectExpr("rec_id", "struct(quantity) AS revised")
+    unstated = reports.where(is_unstated()).select("rec_id", *VISIT_KEY)
+    shown = lookup(unstated, unstated_visits(reports, calls), VISIT_KEY, "inner").select("rec_id", "shown")
+    corrected = reports.join(revised, "rec_id", "left").join(shown, "rec_id", "left").withColumns(
+        {
+            "quantity": F.when(F.col("revised").isNull(), F.col("quantity")).otherwise(F.col("revised.quantity")),
+            "direction": F.coalesce("shown", "direction"),
+        }
+    )
+    directed = corrected.select(*reports.columns, side_of("direction").alias("side"))
     return blank_placeholders(directed) if settings.blank_placeholders else directed
 
 
 def directed_reports(tables: Tables, commodity: str) -> DataFrame:
     """The commodity's reports with their direction and side. Enough for counting, and cheap without the ids."""
     reports = select_commodity(tables.agent_reports, tables, commodity)
-    return resolve_directions(reports, unstated_visits(reports, tables))
+    return resolve_directions(reports, unstated_visits(reports, tracked_calls(tables.port_calls, tables)))
 
 
 def repair_quantity_by_ship(reports: DataFrame, tonnage: DataFrame) -> DataFrame:
@@ -133,10 +145,10 @@ def shown_direction() -> Column:
     return F.when(F.col("fell"), DISCHARGE).when(F.col("rose"), LOAD)
 
 
-def unstated_visits(reports: DataFrame, tables: Tables) -> DataFrame:
+def unstated_visits(reports: DataFrame, calls: DataFrame) -> DataFrame:
     """The visits that reports with an unstated direction refer to, with the direction ``shown`` there, if any is."""
-    calls = calls_of_visits(tables.port_calls.where(draught_changed()), reports.where(is_unstated()), tables)
-    return calls.groupBy(*VISIT_KEY).agg(*draught_signs()).select(*VISIT_KEY, shown_direction().alias("shown"))
+    named = calls_of_visits(calls.where(draught_changed()), reports.where(is_unstated()))
+    return named.groupBy(*VISIT_KEY).agg(*draught_signs()).select(*VISIT_KEY, shown_direction().alias("shown"))
 
 
 def resolve_directions(reports: DataFrame, visits: DataFrame) -> DataFrame:

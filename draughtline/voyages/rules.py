@@ -16,7 +16,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draughtline.operators.joins import all_known, having_values
+from draughtline.operators.joins import all_known, having_values, lookup
 
 
 class Level(IntEnum):
@@ -73,20 +73,29 @@ SHIP_AREA = ("area", "imo")
 MULTI_CALL_CELLS = (timedelta(days=10),)
 
 
-def by_area(rows: DataFrame) -> DataFrame:
-    """List each row of a ship under the ``level`` and ``area`` of its ``country``, ``city`` and ``region``, if known.
+def area_of(level: Level) -> Column:
+    """The area of a ship's row at a level, from its ``country``, ``city`` and ``region``; null if unknown.
 
     An area goes by a 64-bit hash of its names and the ship, which keeps the rows narrow and lets one number settle
     most comparisons of a sort. It need only tell apart the few hundred areas of one ship.
     """
-    areas = (
-        F.when(all_known("imo", *names), F.xxhash64("imo", F.lit(level.value), *names))
-        for level, names in _AREA_COLUMNS.items()
-    )
-    listed = rows.select("*", F.posexplode(F.array(*areas)).alias("level", "area"))
+    names = _AREA_COLUMNS[level]
+    return F.when(all_known("imo", *names), F.xxhash64("imo", F.lit(level.value), *names))
+
+
+def by_area(rows: DataFrame) -> DataFrame:
+    """List each row of a ship under every ``level`` at which its ``area`` is known."""
+    listed = rows.select("*", F.posexplode(F.array(*map(area_of, Level))).alias("level", "area"))
     return having_values(listed, "area").drop("country", "city", "region")
 
 
+def by_searched_area(calls: DataFrame, reports: DataFrame) -> DataFrame:
+    """List calls only under the areas in which a report of their ship looks. The port aliases bound their number."""
+    searched = by_area(reports).groupBy("imo").agg(F.collect_set("area").alias("searched"))
+    listed = by_area(lookup(calls, searched, ["imo"], "inner"))
+    return listed.where(F.array_contains("searched", F.col("area"))).drop("searched")
+
+
 def rule_anchors(searches: DataFrame, rules: Sequence[Rule], calls: Sequence[Column], best_first: Column) -> DataFrame:
     """Turn searches, one per report and area, into the anchors of the rules.
 

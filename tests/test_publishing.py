@@ -8,13 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from draughtline import CRUDE, Settings, Tables, publish_voyages, published
+from draughtline.cli import all_queries
 from draughtline.plans import publish
-from draughtline.plans.changes import SHIP_VOYAGES, refresh_ship_voyages, store_ship_voyages
+from draughtline.plans.changes import refresh_ship_voyages, ship_voyages, store_ship_voyages
 from draughtline.session import side_by_side
 from draughtline.sources import store
-from draughtline.sources.schemas import InvalidInput
+from draughtline.sources.schemas import SCHEMAS, InvalidInput
 from draughtline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from draughtline.sources.store import ConcurrentWrite, Draft, open_version
 from tests.support import assert_same_rows, frame, sql, stated, tuples, write_tables
@@ -67,6 +69,7 @@ def test_repeating_a_run_time_replaces_its_entry_in_the_log(spark, tmp_path):
 def test_refreshing_changed_ships_equals_a_full_run_and_can_be_repeated(spark, odd_folder, tmp_path):
     tables, location, since = Tables(spark, odd_folder), str(tmp_path), datetime(2024, 12, 30)
     store_ship_voyages(tables.known_before(since), location)
+    files = set(tmp_path.rglob("*.parquet"))
     changed = sql(
         odd_folder,
         f"""
@@ -75,24 +78,28 @@ def test_refreshing_changed_ships_equals_a_full_run_and_can_be_repeated(spark, o
         """,
     )
     for _ in range(2):
-        stored = refresh_ship_voyages(tables, location, since).read(SHIP_VOYAGES)
+        stored = ship_voyages(refresh_ship_voyages(tables, location, since))
+        written = set(tmp_path.rglob("*.parquet")) - files
+        files |= written
+        rows_written = sum(pq.read_metadata(file).num_rows for file in written)
+        assert rows_written == stored.where("refreshed").count() + len(changed)
         assert_same_rows(stored.drop("refreshed"), stated(odd_folder, "build_voyages").drop_columns("rec_id"))
         marks = set(tuples(stored.select("imo", "refreshed")))
         assert all(refreshed == ((imo,) in changed) for imo, refreshed in marks)
         assert {refreshed for _, refreshed in marks} == {True, False}
 
     later = datetime(2025, 1, 25)
-    aged = refresh_ship_voyages(tables, location, later, Settings(run_time=later)).read(SHIP_VOYAGES)
+    aged = ship_voyages(refresh_ship_voyages(tables, location, later, Settings(run_time=later)))
     expected = stated(odd_folder, "build_voyages", run_time=str(later)).drop_columns(["rec_id", "update_time"])
     assert expected.num_rows < stored.count()
     assert_same_rows(aged.drop("refreshed", "update_time"), expected)
 
 
 def test_a_part_that_is_added_to_again_and_again_stays_in_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS_PER_PART", 2)
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
     for batch in range(5):
         draft = Draft(open_version(spark, str(tmp_path)))
-        added = draft.replace_parts("numbers", spark.range(2 * batch, 2 * batch + 2), F.col("id") % 2)
+        added = draft.append("numbers", spark.range(2 * batch, 2 * batch + 2), F.col("id") % 2)
         assert added.count() == 2
         version = draft.publish()
     assert sorted(tuples(version.read("numbers", ["1"]))) == [(1,), (3,), (5,), (7,), (9,)]
@@ -129,6 +136,31 @@ def test_a_table_that_differs_from_its_schema_is_refused(spark, tmp_path, column
         Tables(spark, vessels=spark.createDataFrame(pa.table(columns)))
 
 
+FAULTS = {
+    "lacks": lambda reports: reports.drop_columns("quantity"),
+    "renames": lambda reports: reports.rename_columns({"quantity": "tonnes"}),
+    "retypes": lambda reports: reports.drop_columns("quantity").append_column("quantity", pa.array([], pa.float64())),
+}
+
+
+@pytest.mark.parametrize("sound_files", [1, 12])
+@pytest.mark.parametrize("fault", FAULTS)
+def test_one_faulty_file_among_sound_ones_is_refused(spark, tmp_path, fault, sound_files):
+    (files := tmp_path / "agent_reports.parquet").mkdir()
+    for table, schema in SCHEMAS.items():
+        if table != "agent_reports":
+            pq.write_table(to_arrow_schema(schema).empty_table(), tmp_path / f"{table}.parquet")
+    reports = to_arrow_schema(SCHEMAS["agent_reports"]).empty_table()
+    for number in range(sound_files):
+        pq.write_table(reports, files / f"early {number}.parquet")
+    Tables(spark, str(tmp_path)).require_valid("agent_reports")
+
+    pq.write_table(FAULTS[fault](reports), files / "late.parquet")
+    for name in ("validate_inputs", "prepare_reports", "build_voyages"):
+        with pytest.raises(InvalidInput, match="agent_reports differs.*quantity.*late.parquet"):
+            all_queries()[name](spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("table", "row"),
     [
