@@ -2,57 +2,86 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draughtline.functions.text import LOAD
-from draughtline.functions.times import days_between, moment
+from draughtline.functions.times import days_between, moment, period_number
 from draughtline.learning.models import DEFAULT_CUTOFF, SCORE, TEST, TRAIN, fit_probability
-from draughtline.operators.joins import flag_present
+from draughtline.operators.joins import flag_present, having_values, lookup
 from draughtline.operators.timeline import with_nearest
 from draughtline.plans.run import VoyageRun
 from draughtline.sources.scratch import materialize
-from draughtline.voyages.discharges import discharge_anchors
-from draughtline.voyages.rules import DISCHARGE_RULES
+from draughtline.voyages.calls import with_city, with_region
+from draughtline.voyages.rules import DISCHARGE_RULES, Rule, area_of, by_area
+
+# The calls of one kind differ in nothing but their time.
+_KIND = ("imo", "poi_arrive", "dropped")
 
 
 def choose_discharges(run: VoyageRun, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """For each loading with a call in reach, the one that analysts would most likely enter as its discharge.
 
-    Every rule searches all calls in reach, here without a least time at sea, and nominates the earliest it accepts.
-    Where the job takes the strictest rule's nominee, a logistic regression weighs them all, having learnt from the
-    manual voyages before the cutoff.
+    A logistic regression, learnt from the manual voyages before the cutoff, picks the best of all calls in reach. It
+    may only hold lateness against a call. So at each place, with or without a drop in draught, the earliest call beats
+    the later ones, and as-of searches find the overall best without pairing a busy ship's reports with all its calls.
     """
-    run.build("declared", "unloading_visits", "busy", "manual")
-    from_departure = replace(run.settings, shortest_passage=timedelta())
-    anchors = discharge_anchors(run.declared, run.unloading_visits, run.busy, from_departure)
-    votes = {f"rule_{rank}": F.bool_or(F.col("rank") == rank) for rank in range(len(DISCHARGE_RULES))}
-    nominees = anchors.groupBy("rec_id", "date_depart", "date_arrive", "poi_arrive").agg(
-        *(vote.alias(name) for name, vote in votes.items())
-    )
+    options = materialize(describe_options(earliest_of_each_kind(run), run, cutoff), "options")
+    return best_options(options, fit_chance(options))
 
-    labels = materialize(_confirmed_places(run, cutoff), "labels")
-    uses = labels.select("rec_id", "row_use").distinct()
-    judged = flag_present(nominees, labels, ["rec_id", "poi_arrive"], "hit").join(uses, "rec_id", "left")
-    place = F.row_number().over(Window.partitionBy("rec_id").orderBy("date_arrive", "poi_arrive"))
-    judged = materialize(judged.fillna(SCORE, "row_use").withColumn("place", place), "nominees")
 
-    features = [*map(F.col, votes), F.col("place"), F.log1p(days_between("date_depart", "date_arrive"))]
-    chance = fit_probability(judged, features, F.when(F.col("row_use") == TRAIN, F.col("hit")))
-    pick = F.struct("poi_arrive", "date_arrive", F.when(F.col("row_use") != SCORE, F.col("hit")).alias("hit"))
-    picked = judged.groupBy("rec_id", "row_use").agg(F.min_by(pick, F.struct(-chance, "place")).alias("pick"))
-    return picked.select("rec_id", "row_use", "pick.*")
+def earliest_of_each_kind(run: VoyageRun) -> DataFrame:
+    """For each loading, the first call in reach at each unloading place: one that ``dropped`` and one that didn't."""
+    run.build("briefs", "unloading_visits", "busy")
+    horizon, departure = run.settings.horizon, F.col("date_depart")
+    cell = max(int(horizon.total_seconds()), 1)
+    calls = run.unloading_visits.selectExpr("imo", "poi AS poi_arrive", "drops > 0 AS dropped", "date_arrive")
+    kinds = calls.select(*_KIND, period_number("date_arrive", cell).alias("cell")).distinct()
+
+    cells_in_reach = F.explode(F.sequence(period_number(departure, cell), period_number(departure + horizon, cell)))
+    loads = having_values(run.briefs.where(F.col("side") == LOAD), "date_depart").select("rec_id", "imo", departure)
+    searches = lookup(loads.withColumn("cell", cells_in_reach), kinds, ["imo", "cell"], "inner")
+    timed = searches.withColumn("time", departure), calls.withColumn("time", F.col("date_arrive"))
+    found = with_nearest(*timed, _KIND, "time", run.busy, later=["date_arrive"])
+    in_own_cell = period_number("date_arrive", cell) == F.col("cell")
+    return found.where(in_own_cell & (F.col("date_arrive") <= departure + horizon)).drop("cell", "time")
+
+
+def describe_options(options: DataFrame, run: VoyageRun, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Add whether each rule ``fits`` a call and has it ``behind`` an earlier one, its ``hit`` and the ``row_use``."""
+    reports = by_area(run.declared).groupBy("rec_id", "operation_date", "port_country")
+    declared = reports.agg(F.collect_set("area").alias("declared"))
+    located = with_region(with_city(options, run.tables.places, "poi_arrive"), run.tables.countries)
+    labelled = flag_present(located, run.manual, ["rec_id", "poi_arrive"], "hit").join(declared, "rec_id")
+    report, call = Window.partitionBy("rec_id"), F.struct("date_arrive", "poi_arrive")
 
+    def fits(rule: Rule) -> Column:
+        in_area = F.coalesce(F.array_contains("declared", area_of(rule.level)), F.lit(False))
+        return in_area & F.col("dropped") if rule.needs_draught else in_area
 
-def _confirmed_places(run: VoyageRun, cutoff: datetime) -> DataFrame:
-    """The hand-entered discharge places at which the ship did call within reach, with the report's ``row_use``."""
-    entered = run.manual.where(F.col("side") == LOAD).withColumn("time", F.col("date_depart"))
-    arrival = F.col("date_arrive")
-    calls = run.unloading_visits.withColumns({"poi_arrive": F.col("poi"), "time": arrival, "called": arrival})
-    found = with_nearest(entered, calls, ["imo", "poi_arrive"], "time", run.busy, later=["called"])
-    confirmed = found.where(F.col("called") <= F.col("date_depart") + run.settings.horizon)
     use = F.when(F.col("operation_date") < moment(cutoff), TRAIN).otherwise(TEST)
-    return confirmed.select("rec_id", "poi_arrive").join(run.briefs.select("rec_id", use.alias("row_use")), "rec_id")
+    behind = (fits(rule) & (call > F.min(F.when(fits(rule), call)).over(report)) for rule in DISCHARGE_RULES)
+    return labelled.select(
+        *("rec_id", "date_depart", "date_arrive", "poi_arrive", "hit"),
+        F.when(F.bool_or("hit").over(report), use).otherwise(SCORE).alias("row_use"),
+        (F.col("country") == F.col("port_country")).alias("domestic"),
+        F.array(*map(fits, DISCHARGE_RULES)).alias("fits"),
+        F.array(*behind).alias("behind"),
+    )
+
+
+def fit_chance(options: DataFrame) -> Column:
+    """The probability that a described option is at the place that analysts would enter."""
+    fits, behind = ([F.col(name)[rank] for rank in range(len(DISCHARGE_RULES))] for name in ("fits", "behind"))
+    lateness = [*behind, F.log1p(days_between("date_depart", "date_arrive"))]
+    outcome = F.when(F.col("row_use") == TRAIN, F.col("hit"))
+    return fit_probability(options, [*fits, F.col("domestic")], outcome, drawbacks=lateness)
+
+
+def best_options(options: DataFrame, chance: Column) -> DataFrame:
+    """The likeliest option of each report; the earliest of those that tie, then the lowest place."""
+    pick = F.struct("poi_arrive", "date_arrive", F.when(F.col("row_use") != SCORE, F.col("hit")).alias("hit"))
+    best = F.min_by(pick, F.struct(-chance, "date_arrive", "poi_arrive")).alias("pick")
+    return options.groupBy("rec_id", "row_use").agg(best).select("rec_id", "row_use", "pick.*")

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draughtline.learning.models import UNTIL_CONVERGED
 from draughtline.operators.joins import flag_present
 from draughtline.settings import GRAIN
 from draughtline.sources.scratch import materialize
@@ -39,5 +40,5 @@ def cluster_ships(tables: Tables, clusters: int = 4, commodity: str = GRAIN) ->
     if not standardised:
         return ships.withColumn("cluster_id", F.lit(0))
     points = ships.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=clusters, seed=_SEED, maxIter=200, tol=1e-3, predictionCol="cluster_id").fit(points)
+    model = KMeans(k=clusters, seed=_SEED, maxIter=UNTIL_CONVERGED, tol=1e-3, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +22,36 @@ TRAIN = "TRAIN"
 TEST = "TEST"
 SCORE = "SCORE"
 
+# As a limit on an optimiser's steps, this leaves its tolerance as the only way to stop.
+UNTIL_CONVERGED = 2**31 - 1
+
+# Spark multiplies a weight's bounds by its feature's spread, so an infinite one would fail for a constant feature.
+_UNBOUNDED = 1e6
+
 # The number of examples at which a group's own median counts as much as that of the coarser groups.
 _EVEN_WEIGHT_SIZE = 10
 
 
-def fit_probability(rows: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+def fit_probability(
+    rows: DataFrame, features: Sequence[Column], outcome: Column, drawbacks: Sequence[Column] = ()
+) -> Column:
     """Fit a logistic regression on the rows whose ``outcome`` isn't null, and return its probability as a column.
 
-    A null feature counts as 0. Unless both outcomes occur, there is nothing to tell apart and all rows get one value.
+    ``drawbacks`` are further features, which can only lower it. A null feature counts as 0. Unless both outcomes occur,
+    there is nothing to tell apart and all rows get one value.
     """
-    values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+    values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in (*features, *drawbacks)]
     examples = rows.where(outcome.isNotNull())
     count, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
     labelled = examples.select(array_to_vector(F.array(*values)), outcome.cast("double")).toDF("features", "label")
-    model = LogisticRegression(regParam=1 / count, maxIter=40, tol=1e-3).fit(labelled)
+    learner = LogisticRegression(regParam=1 / count, maxIter=UNTIL_CONVERGED, tol=1e-3)
+    if drawbacks:
+        upper = [_UNBOUNDED] * len(features) + [0] * len(drawbacks)
+        learner.setUpperBoundsOnCoefficients(DenseMatrix(1, len(values), upper))
+        learner.setLowerBoundsOnCoefficients(DenseMatrix(1, len(values), [-_UNBOUNDED] * len(values)))
+    model = learner.fit(labelled)
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 

@@ -10,72 +10,93 @@ from pyspark.sql import functions as F
 from draughtline.operators.joins import lookup
 from draughtline.sources.scratch import materialize
 
-_PASSES_PER_LEVEL = 3
-# Nodes decide at the same time, so two neighbours could swap places for ever if all of them moved in every pass.
-_PERCENT_MOVING = 60
+_WHOLE_NUMBER = "decimal(18,0)"
+_SHARE_MOVING = 0.75
+_DRAWS = 1 << 30
 
 
-def find_communities(edges: DataFrame, least_gain: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``community``, named after its lowest node. The direction of an edge is ignored.
 
     Nodes join the neighbouring community that raises modularity most; then every community becomes one node, and the
-    same is done again. This ends when a level adds less than ``least_gain``. Weights are whole numbers and ties are
-    settled by node, so the same edges always give the same division.
+    same is done again. It ends only when neither moving a single node nor uniting two communities gains anything.
+    Weights are whole numbers and ties are settled by node, so the same edges always give the same division.
     """
     both_ways = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
     graph = materialize(_merged(both_ways), "graph")
-    members = graph.select(F.col("source").alias("node")).distinct().withColumn("source", F.col("node"))
-    modularity = _modularity(graph)
-    for level in count():
-        joined = _move_nodes(graph, level)
-        coarser = materialize(_merged(_renamed(_renamed(graph, joined, "source"), joined, "target")), "graph")
-        gain = _modularity(coarser) - modularity
-        if gain > 0:
-            graph, modularity, members = coarser, modularity + gain, _renamed(members, joined, "source")
-        if gain < least_gain:
-            break
-    members = materialize(members, "members")
-    names = members.groupBy("source").agg(F.min("node").alias("community"))
-    return lookup(members, names, ["source"]).select("node", "community")
-
-
-def _move_nodes(graph: DataFrame, level: int) -> DataFrame:
-    """Each node, as ``source``, with the ``community`` it settles in."""
-    community, option, degree = F.col("community"), F.col("option"), F.col("degree")
-    degrees = graph.groupBy("source").agg(F.sum("weight").alias("degree"))
-    nodes = degrees.withColumn("community", F.col("source"))
-    all_weight = float(graph.agg(F.sum("weight")).first()[0] or 1)
-    between = graph.where(F.col("source") != F.col("target"))
-    for turn in range(_PASSES_PER_LEVEL):
-        neighbours = lookup(between, nodes.select("source", community).toDF("target", "option"), ["target"])
-        options = neighbours.select("source", option, "weight").union(nodes.select("source", community, F.lit(0)))
-        pulls = options.groupBy("source", option).agg(F.sum("weight").alias("pull"))
-        volumes = nodes.groupBy(community.alias("option")).agg(F.sum(degree).alias("volume"))
-        weighed = lookup(lookup(pulls, volumes, ["option"]), nodes, ["source"])
-
-        others = F.col("volume") - F.when(option == community, degree).otherwise(0)
-        loss = degree.cast("double") * others / all_weight - F.col("pull")
-        may_move = F.pmod(F.xxhash64("source", F.lit(level), F.lit(turn)), F.lit(100)) < _PERCENT_MOVING
-        allowed = weighed.where(may_move | (option == community))
-        best = F.min_by(option, F.struct(loss, option != community, option))
-        nodes = materialize(allowed.groupBy("source", "degree").agg(best.alias("community")), "communities")
-    return nodes
-
-
-def _renamed(rows: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    members = _settle(graph, _alone(graph)) or _alone(graph)
+    while united := _unite(graph, members):
+        while united:
+            members, united = united, _unite(graph, united)
+        members = _settle(graph, members) or members
+    names = members.groupBy("community").agg(F.min("source").alias("lowest"))
+    return lookup(members, names, ["community"]).select("source", "lowest").toDF("node", "community")
+
+
+def _alone(graph: DataFrame) -> DataFrame:
+    """Each node, as ``source``, with its ``degree`` and a ``community`` of its own."""
+    nodes = graph.groupBy("source").agg(F.sum("weight").alias("degree"))
+    return materialize(nodes.withColumn("community", F.col("source")), "communities")
+
+
+def _unite(graph: DataFrame, members: DataFrame) -> DataFrame | None:
+    """The division after whole communities have moved like nodes; ``None`` if none gains by that."""
+    coarse = materialize(_merged(_renamed(_renamed(graph, members, "source"), members, "target")), "graph")
+    united = _settle(coarse, _alone(coarse))
+    return united and materialize(_renamed(members, united, "community"), "communities")
+
+
+def _settle(graph: DataFrame, members: DataFrame) -> DataFrame | None:
+    """The division once no node gains by moving; ``None`` if none does to begin with.
+
+    Nodes decide at the same time, so their moves can undo each other's gain. Only a share of them moves in a pass, and
+    a pass that doesn't raise modularity is tried again with fewer. The node that gains most always moves, and alone it
+    is sure to succeed.
+    """
+    choices, quality, keenest = _weigh_moves(graph, members)
+    if keenest is None:
+        return None
+    share = _SHARE_MOVING
+    for turn in count():
+        drawn = F.pmod(F.xxhash64("source", F.lit(turn)), F.lit(_DRAWS)) < int(share * _DRAWS)
+        chosen = F.when(drawn | (F.col("source") == keenest), F.col("best")).otherwise(F.col("community"))
+        trial = _weigh_moves(graph, choices.select("source", "degree", chosen.alias("community")))
+        if trial[1] > quality:
+            (choices, quality, keenest), share = trial, min(2 * share, _SHARE_MOVING)
+        else:
+            share /= 2
+        if keenest is None:
+            return choices.select("source", "degree", "community")
+
+
+def _weigh_moves(graph: DataFrame, members: DataFrame) -> tuple[DataFrame, int, int | None]:
+    """Each node's ``best`` community, the division's modularity as a whole number, and the node that gains most."""
+    community, option, degree = F.col("community"), F.col("option"), F.col("degree").cast(_WHOLE_NUMBER)
+    neighbours = _renamed(graph.where(F.col("source") != F.col("target")), members, "target")
+    options = neighbours.selectExpr("source", "target AS option", "weight")
+    options = options.union(members.select("source", community, F.lit(0)))
+    pulls = options.groupBy("source", option).agg(F.sum("weight").cast(_WHOLE_NUMBER).alias("pull"))
+    volumes = members.groupBy(community.alias("option")).agg(F.sum("degree").alias("volume"))
+    weighed = lookup(lookup(pulls, volumes, ["option"]), members, ["source"])
+
+    others = F.col("volume") - F.when(option == community, F.col("degree")).otherwise(0)
+    fit = F.col("pull") * members.agg(F.sum("degree")).scalar() - degree * others
+    staying = F.max(F.when(option == community, fit))
+    choices = weighed.groupBy("source", "degree", community).agg(
+        F.min_by(option, F.struct(-fit, option != community, option)).alias("best"),
+        staying.alias("fit"),
+        (F.max(fit) - staying).alias("gain"),
+    )
+    choices = materialize(choices, "communities")
+    keenest = F.max(F.when(F.col("gain") > 0, F.struct("gain", "source")))["source"]
+    return choices, *choices.agg(F.sum("fit"), keenest).first()
+
+
+def _renamed(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """Put each node's community in its place."""
-    joined = lookup(rows, nodes.select("source", "community").toDF(column, "community"), [column])
-    return joined.withColumn(column, F.col("community")).drop("community")
+    joined = lookup(rows, members.select("source", "community").toDF(column, "joined"), [column])
+    return joined.withColumn(column, F.col("joined")).drop("joined")
 
 
 def _merged(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
-def _modularity(graph: DataFrame) -> float:
-    """The modularity of the division in which every node is a community."""
-    weight = F.col("weight").cast("double")
-    inside = F.when(F.col("source") == F.col("target"), weight).otherwise(0)
-    nodes = graph.groupBy("source").agg(F.sum(inside).alias("inside"), F.sum(weight).alias("degree"))
-    whole = F.sum("degree")
-    return nodes.agg(F.sum("inside") / whole - F.sum(F.col("degree") ** 2) / whole**2).first()[0] or 0.0

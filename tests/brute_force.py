@@ -54,6 +54,22 @@ def modularity(edges: Edges, community: Mapping) -> float:
     return inside / whole - sum((count / (2 * whole)) ** 2 for count in ends.values())
 
 
+def largest_gain(edges: Edges, community: Mapping) -> int:
+    """In proportion to the most that modularity rises if one node joins the community of a neighbour."""
+    degree, volume, pull = Counter(), Counter(), Counter()
+    for source, target, weight in edges:
+        for node, other in ((source, target), (target, source)):
+            degree[node] += weight
+            volume[community[node]] += weight
+            pull[node, community[other]] += weight * (node != other)
+    whole = sum(degree.values())
+
+    def fit(node, name) -> int:
+        return whole * pull[node, name] - degree[node] * (volume[name] - degree[node] * (community[node] == name))
+
+    return max(fit(node, name) - fit(node, community[node]) for node, name in pull)
+
+
 def _matrix(edges: Edges, absent: float) -> tuple[list, np.ndarray]:
     nodes = sorted({node for edge in edges for node in edge[:2]})
     index = {node: position for position, node in enumerate(nodes)}

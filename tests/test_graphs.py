@@ -8,7 +8,7 @@ import pytest
 from draughtline.operators.communities import find_communities
 from draughtline.operators.graphs import connected_components, follow_to_end, page_rank, shortest_paths
 from draughtline.traffic import queries
-from tests.brute_force import distances, modularity, page_ranks
+from tests.brute_force import distances, largest_gain, modularity, page_ranks
 from tests.support import frame, sql, tuples
 
 LEG_COUNTS = "SELECT poi_depart, poi_arrive, count(*) FROM vessel_legs WHERE poi_depart <> poi_arrive GROUP BY ALL"
@@ -79,10 +79,13 @@ def test_shortest_sailing_times(spark, odd_folder):
     assert direct == pytest.approx({(here, there): hours for here, there, hours in routes})
 
 
-def test_port_communities_fit_the_traffic_better_than_countries_do(spark, sample_folder):
+def test_port_communities_beat_countries_and_no_move_or_union_gains(spark, sample_folder):
     edges = sql(sample_folder, LEG_COUNTS)
     found = tuples(queries.port_communities(spark, sample_folder))
     community = {poi: name for poi, _, name in found}
     assert sorted(poi for poi, _, _ in found) == sorted({poi for edge in edges for poi in edge[:2]})
     assert all(name <= poi and community[name] == name for poi, name in community.items())
     assert modularity(edges, community) > 1.5 * modularity(edges, {poi: country for poi, country, _ in found})
+    assert largest_gain(edges, community) <= 0
+    between_communities = [(community[source], community[target], legs) for source, target, legs in edges]
+    assert largest_gain(between_communities, community) <= 0
