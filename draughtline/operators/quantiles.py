@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.operators.joins import having_values
+from draughtline.operators.joins import having_values, lookup
 from draughtline.operators.timeline import BusyKeys, scan, total
+from draughtline.sources.scratch import materialize
+
+RANGES_PER_BUSY_KEY = 256
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, busy: BusyKeys, **quantiles: float) -> DataFrame:
@@ -18,7 +21,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, busy: Busy
     running counts, and the quantiles are picked by an ordinary aggregate.
     """
     counted = having_values(rows, *keys, value).groupBy(*keys, value).agg(F.count("*").alias("_equal"))
-    ranked = scan(counted, keys, [value], busy, before={"_below": total("_equal")}, after={"_above": total("_equal")})
+    sides = {"before": {"_below": total("_equal")}, "after": {"_above": total("_equal")}}
+    ranked = scan(_with_ranges(counted, keys, value, busy), keys, [value], busy, **sides, slice_number=F.col("_range"))
     below, equal, number = F.col("_below"), F.col("_equal"), F.col(value).cast("double")
     last_rank = below + equal + F.col("_above") - 1
 
@@ -35,3 +39,14 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, busy: Busy
         (F.sum(F.col(value) * equal).cast("double") / F.sum(equal)).alias("mean"),
         *(quantile(fraction).alias(name) for name, fraction in quantiles.items()),
     )
+
+
+def _with_ranges(distinct: DataFrame, keys: Sequence[str], value: str, busy: BusyKeys) -> DataFrame:
+    """Add ``_range``, which cuts the values of a busy key into about equally many, however close together they lie."""
+    if not busy.exist:
+        return distinct
+    number, shares = F.col(value).cast("double"), [cut / RANGES_PER_BUSY_KEY for cut in range(1, RANGES_PER_BUSY_KEY)]
+    cuts = distinct.where(busy.holds_row()).groupBy(*keys).agg(F.percentile_approx(number, shares).alias("_cuts"))
+    # The estimates depend on the order in which tasks end, so they are stored before anything relies on them.
+    cut = lookup(distinct, materialize(cuts, "cuts"), keys)
+    return cut.withColumn("_range", F.size(F.filter("_cuts", lambda bound: bound < number))).drop("_cuts")

@@ -13,7 +13,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from draughtline.functions.times import period_number
 from draughtline.operators.joins import all_known, having_values, lookup
@@ -85,11 +84,13 @@ def scan(
     *,
     before: Mapping[str, Running] | None = None,
     after: Mapping[str, Running] | None = None,
+    slice_number: Column | None = None,
 ) -> DataFrame:
     """Add columns that aggregate the rows of the same key strictly ``before``, or strictly ``after``, each row.
 
-    ``order`` begins with a time or a number of seconds, followed by any tie-breakers. Neither that column nor the keys
-    may be null, and ``busy`` must have been measured on some or all of the keys.
+    ``order`` begins with a time, followed by any tie-breakers. Neither that column nor the keys may be null, and
+    ``busy`` must have been measured on some or all of the keys. To order by something else than a time, give a
+    ``slice_number`` that never falls along that order.
     """
     if not set(busy.columns) <= set(keys):
         raise ValueError(f"busy keys were measured on {busy.columns}, which aren't all among {keys}")
@@ -106,9 +107,8 @@ def scan(
     carried = {name: F.lit(None) for name in wanted}
     if busy.exist:
         partition.append("_slice")
-        in_seconds = isinstance(rows.schema[order[0]].dataType, NumericType)
-        hour = F.floor(F.col(order[0]) / SLICE_SECONDS) if in_seconds else period_number(order[0], SLICE_SECONDS)
-        rows = rows.withColumn("_slice", F.when(busy.holds_row(), hour).otherwise(0))
+        number = period_number(order[0], SLICE_SECONDS) if slice_number is None else slice_number
+        rows = rows.withColumn("_slice", F.when(busy.holds_row(), number).otherwise(0))
         summaries = (running.aggregate(running.value).alias(name) for name, running in wanted.items())
         from_other_slices = (
             running.aggregate(name).over(frame(name, keys, ["_slice"])).alias(f"_carried_{name}")

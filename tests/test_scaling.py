@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from draughtline import Tables, publish_voyages
+from draughtline.operators import quantiles
 from draughtline.operators.joins import broadcast_if_small, lookup, overlap_join
 from draughtline.operators.numbering import repeat_rows
 from draughtline.operators.timeline import BusyKeys, scan, total, with_group_totals, with_nearest
@@ -64,6 +65,15 @@ def test_a_scan_spreads_the_hot_key(skewed):
     assert largest_task_share(running_count(BusyKeys.measure(skewed, ["key"]))) < 0.1
 
 
+def test_quantiles_spread_a_hot_key_whose_values_lie_within_a_second(skewed, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(quantiles, "scan", lambda *given, **named: ranked.append(scan(*given, **named)) or ranked[0])
+    timed = skewed.withColumn("seconds", F.col("id") / ROWS)
+    medians = quantiles.exact_quantiles(timed, ["key"], "seconds", BusyKeys.measure(skewed, ["key"]), median=0.5)
+    assert largest_task_share(ranked[0]) < 0.1
+    assert medians.where("key = -1").first().median == pytest.approx((ROWS - 3) / 2 / ROWS)
+
+
 def test_group_totals_spread_the_hot_key(skewed):
     summed = with_group_totals(skewed, ["key"], BusyKeys.measure(skewed, ["key"]), ids=F.sum("id"))
     assert largest_task_share(summed) < 0.1
@@ -97,17 +107,18 @@ def test_a_joined_lookup_is_broadcast_only_while_its_sources_are_small(spark):
     assert not is_broadcast(10**8)
 
 
-def test_the_whole_job_has_no_product_join_no_python_and_no_window_over_everything(spark, odd_folder, tmp_path):
+def test_the_job_scans_calls_once_and_has_no_product_join_python_or_global_window(spark, odd_folder, tmp_path):
     plans, write = [], DataFrame.write
 
     def write_and_note_plan(rows):
         plans.append(plan(rows))
         return write.fget(rows)
 
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         patch.setattr(DataFrame, "write", property(write_and_note_plan))
         publish_voyages(Tables(spark, odd_folder), str(tmp_path))
     assert len(plans) > 10
+    assert "".join(plans).count("port_calls.parquet") == 1
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", "\n".join(plans))
     assert all("count_total" in text for text in plans if "SinglePartition" in text)
 
