@@ -1,4 +1,4 @@
-"""The command line: build and publish voyages, refresh them, or run any query."""
+"""The command line: build and publish voyages, refresh or replay them, and run any query or SQL."""
 
 from __future__ import annotations
 
@@ -11,12 +11,13 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from draughtline.plans.changes import SHIP_VOYAGES, refresh_ship_voyages, store_ship_voyages
-from draughtline.plans.publish import COVERAGE_LOG, publish_voyages
-from draughtline.session import start_session
-from draughtline.settings import GRAIN, Settings
+from draughtline.plans.changes import refresh_ship_voyages, ship_voyages, store_ship_voyages
+from draughtline.plans.publish import COVERAGE_LOG, publish_voyages, published
+from draughtline.session import configured, start_session
+from draughtline.settings import COMMODITY_SETTING, GRAIN, RUN_TIME_SETTING, Settings
 from draughtline.sources.schemas import InvalidInput
 from draughtline.sources.tables import Tables
+from draughtline.trade.backfill import backfill_exports, export_revisions
 
 _QUERY_PACKAGES = ("plans", "voyages", "diagnostics", "quality", "trade", "traffic", "streaming", "learning")
 
@@ -56,16 +57,33 @@ def _refresh(options: argparse.Namespace) -> None:
     else:
         version = store_ship_voyages(tables, options.location, settings)
     print(f"published version {version.number} at {version.location}")
-    version.read(SHIP_VOYAGES).groupBy("refreshed").count().show()
+    ship_voyages(version).groupBy("refreshed").count().show()
 
 
 def _query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     if options.location and "location" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.name} keeps no tables of its own; use --output to save its result")
-    result = query(start_session(), options.tables, *([options.location] if options.location else []))
-    if options.output:
-        result.write.parquet(options.output)
+    spark, named = start_session(), {COMMODITY_SETTING: options.commodity, RUN_TIME_SETTING: options.run_time}
+    with configured(spark, {setting: str(value) for setting, value in named.items() if value}):
+        _deliver(query(spark, options.tables, *([options.location] if options.location else [])), options.output)
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    runs = [Settings(commodity, time) for commodity in options.commodities for time in options.run_times]
+    version = backfill_exports(Tables(start_session(), options.tables), options.location, runs)
+    _deliver(export_revisions(version), options.output)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark = start_session()
+    published(spark, options.location, options.commodity).create_views()
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -78,15 +96,15 @@ def _list(_: argparse.Namespace) -> None:
 def _settings(options: argparse.Namespace) -> Settings:
     return Settings(
         commodity=options.commodity,
-        run_time=options.run_time or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0),
+        run_time=options.run_time,
         quantity_per_report=options.quantity_per_report,
         blank_placeholders=options.blank_placeholders,
     )
 
 
 def utc_time(text: str) -> datetime:
-    """An ISO date or time on the UTC clock. One without an offset is taken to be UTC already."""
-    time = datetime.fromisoformat(text)
+    """An ISO date or time, or "now", on the UTC clock. One without an offset is taken to be UTC already."""
+    time = datetime.now(timezone.utc).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
@@ -95,10 +113,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("tables", help="folder of the input tables")
     job.add_argument("location", help="folder where the results are published")
     job.add_argument("--commodity", default=GRAIN, help="commodity letter (default: R, grain)")
-    job.add_argument("--run-time", type=utc_time, help="time of the run (default: now)")
+    job.add_argument("--run-time", type=utc_time, default="now", help="time of the run (default: now)")
     job.add_argument("--quantity-per-report", action="store_true", help="repair each quantity from its own value")
     job.add_argument("--blank-placeholders", action="store_true", help="treat ports such as TBN as not declared")
 
+    answer = argparse.ArgumentParser(add_help=False)
+    answer.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
+
     parser = argparse.ArgumentParser(prog="draughtline", description=__doc__)
     commands = parser.add_subparsers(required=True)
     build = commands.add_parser("build", parents=[job], help="build the voyages and publish the five tables")
@@ -108,11 +129,25 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--since", type=utc_time, help="rebuild only ships with input from then on (default: all)")
     refresh.set_defaults(command=_refresh)
 
-    query = commands.add_parser("query", help="run one query")
+    backfill = commands.add_parser("backfill", parents=[answer], help="replay past runs and keep their export figures")
+    backfill.add_argument("tables", help="folder of the input tables")
+    backfill.add_argument("location", help="folder where the figures of all runs are kept")
+    backfill.add_argument("--commodities", nargs="+", default=[GRAIN], help="commodity letters (default: R, grain)")
+    backfill.add_argument("--run-times", nargs="+", type=utc_time, required=True, help="the times to replay")
+    backfill.set_defaults(command=_backfill)
+
+    sql = commands.add_parser("sql", parents=[answer], help="run Spark SQL over the published tables")
+    sql.add_argument("location", help="folder where the results are published")
+    sql.add_argument("statement", help="such as: SELECT note, count(*) FROM voyages GROUP BY note")
+    sql.add_argument("--commodity", default=GRAIN, help="commodity letter (default: R, grain)")
+    sql.set_defaults(command=_sql)
+
+    query = commands.add_parser("query", parents=[answer], help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that list shows")
     query.add_argument("tables", help="folder of the input tables")
-    query.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
-    query.add_argument("--location", help="folder where a publishing or streaming query keeps its tables")
+    query.add_argument("--location", help="folder where the query keeps its tables, or finds the published voyages")
+    query.add_argument("--commodity", help="commodity letter (default: R, grain)")
+    query.add_argument("--run-time", type=utc_time, help="time of the run, or now (default: 2025-01-01)")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="show all queries").set_defaults(command=_list)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.functions.text import LOAD
+from draughtline.functions.text import LOAD, side_of
 from draughtline.functions.times import TICK
 from draughtline.operators.graphs import follow_to_end
 from draughtline.operators.joins import having_values
@@ -17,31 +17,36 @@ from draughtline.sources.schemas import TOTAL_TONNES
 from draughtline.sources.scratch import materialize
 from draughtline.voyages.calls import with_city, with_country, with_route
 from draughtline.voyages.links import MOVEMENT_KEY
+from draughtline.voyages.outputs import with_published_quantity
 
 
-def movement_claims(run: VoyageRun) -> DataFrame:
-    """The ``tonnes`` that each report claims for each complete passage of its grade."""
-    complete = having_values(run.shared, "poi_depart", "poi_arrive").where(F.col("date_arrive") > F.col("date_depart"))
-    return (
-        complete.join(run.numbered.select("rec_id", "archive_time", "charterer"), "rec_id")
-        .groupBy(*MOVEMENT_KEY, (F.col("side") == LOAD).alias("is_load"), "archive_time", "rec_id", "charterer")
-        .agg(F.sum(F.col("quantity") * F.col("copies")).cast(TOTAL_TONNES).alias("tonnes"))
-    )
+def reconcile(run: VoyageRun) -> DataFrame:
+    """The movements of a run. Repeated voyage rows aren't written out for this."""
+    links = with_published_quantity(run.shared, run.tables.vessel_tonnage)
+    reported = links.join(run.numbered.select("rec_id", "archive_time", "charterer"), "rec_id")
+    return movements_of(reported.withColumn("quantity", F.col("quantity") * F.col("copies")), run.tables.places)
 
 
-def reconcile(run: VoyageRun) -> DataFrame:
-    """One row per complete passage of a grade, with the ``tonnes`` and ``charterer`` of its leading report.
+def complete_passages(voyages: DataFrame) -> DataFrame:
+    """The voyages between two known places that arrive after they depart."""
+    return having_values(voyages, "poi_depart", "poi_arrive").where(F.col("date_arrive") > F.col("date_depart"))
+
+
+def movements_of(voyages: DataFrame, places: DataFrame) -> DataFrame:
+    """One row per complete passage of a grade in a voyage table, with the tonnes and charterer of its leading report.
 
     A loading report leads before a discharge report, and then the one that was received last.
     """
-    claims = movement_claims(run)
+    report = ((side_of("direction") == LOAD).alias("is_load"), "archive_time", "rec_id", "charterer")
+    tonnes = F.sum("quantity").cast(TOTAL_TONNES).alias("tonnes")
+    claims = complete_passages(voyages).groupBy(*MOVEMENT_KEY, *report).agg(tonnes)
     movements = claims.groupBy(*MOVEMENT_KEY).agg(
         F.max(F.struct("is_load", "archive_time", "rec_id", "charterer", "tonnes")).alias("leading"),
         F.count("*").alias("reports"),
         (F.min("is_load") != F.max("is_load")).alias("both_ends"),
     )
     leading = ("leading.rec_id", "leading.charterer", "leading.tonnes")
-    routed = with_route(movements, run.tables.places)
+    routed = with_route(movements, places)
     return routed.select(*MOVEMENT_KEY, "origin", "destination", *leading, "reports", "both_ends")
 
 

@@ -1,24 +1,45 @@
-"""The grain trade statistics as queries over the tables in a folder."""
+"""The grain trade statistics as queries over the tables in a folder.
+
+Given a ``location``, the statistics of movements start from the voyages published there, and match nothing again.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from draughtline.plans.publish import VOYAGES, publish_voyages, published
 from draughtline.plans.run import VoyageRun
+from draughtline.settings import CRUDE, GRAIN, Settings
+from draughtline.sources.scratch import scratch_path
+from draughtline.sources.tables import Tables
 from draughtline.trade import statistics
 from draughtline.trade.afloat import afloat_by_day
+from draughtline.trade.backfill import backfill_exports, export_revisions
 from draughtline.trade.balancing import balance_flows
-from draughtline.trade.movements import reconcile, trace_origins
+from draughtline.trade.movements import movements_of, reconcile, trace_origins
+from draughtline.trade.ports import port_balance
 
+REPLAYED_RUNS = (
+    Settings(GRAIN, datetime(2024, 7, 1)),
+    Settings(GRAIN, datetime(2024, 8, 1)),
+    Settings(GRAIN, datetime(2024, 9, 1)),
+    Settings(CRUDE, datetime(2024, 9, 1)),
+)
 
-def cargo_movements(spark: SparkSession, folder: str) -> DataFrame:
+
+def cargo_movements(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Voyages reported from both ends, or more than once, reconciled into movements that count once."""
-    return reconcile(VoyageRun.over(spark, folder))
+    if location is None:
+        return reconcile(VoyageRun.over(spark, folder))
+    voyages = published(spark, location, Settings.of(spark).commodity).read(VOYAGES)
+    return movements_of(voyages, Tables(spark, folder).places)
 
 
-def trade_flows(spark: SparkSession, folder: str) -> DataFrame:
+def trade_flows(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Monthly grain tonnage from each loading country to each discharging country."""
-    return statistics.monthly_flows(cargo_movements(spark, folder))
+    return statistics.monthly_flows(cargo_movements(spark, folder, location))
 
 
 def grain_afloat_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,19 +48,19 @@ def grain_afloat_daily(spark: SparkSession, folder: str) -> DataFrame:
     return afloat_by_day(reconcile(run), run.open_cargoes, run.settings.run_time)
 
 
-def route_transit_times(spark: SparkSession, folder: str) -> DataFrame:
+def route_transit_times(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Typical and slow passage times for each pair of countries."""
-    return statistics.transit_times(cargo_movements(spark, folder))
+    return statistics.transit_times(cargo_movements(spark, folder, location))
 
 
-def top_charterers(spark: SparkSession, folder: str) -> DataFrame:
+def top_charterers(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The five largest charterers of grain out of each country per year, with their market share."""
-    return statistics.largest_charterers(cargo_movements(spark, folder))
+    return statistics.largest_charterers(cargo_movements(spark, folder, location))
 
 
-def export_pace(spark: SparkSession, folder: str) -> DataFrame:
+def export_pace(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each country's cumulative grain exports against the same point of the year before."""
-    return statistics.cumulative_exports(cargo_movements(spark, folder))
+    return statistics.cumulative_exports(cargo_movements(spark, folder, location))
 
 
 def trace_cargo_origins(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +73,19 @@ def balance_trade_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The matched flows scaled up to the reported totals, so that unmatched tonnage gets a likely destination."""
     run = VoyageRun.over(spark, folder)
     return balance_flows(reconcile(run), run.outcomes, run.tables.places)
+
+
+def published_port_balance(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Grain loaded and discharged per port and month, from the published tables, which are built if there are none."""
+    tables, settings, location = Tables(spark, folder), Settings.of(spark), location or scratch_path(spark, "published")
+    publication = published(spark, location, settings.commodity)
+    if VOYAGES not in publication.tables:
+        publication = publish_voyages(tables, location, settings)
+    publication.create_views("published_")
+    return port_balance(publication, tables.places)
+
+
+def backfill_export_figures(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Monthly exports as three grain runs and a crude run of summer 2024 saw them, with what each revised."""
+    location = location or scratch_path(spark, "backfill")
+    return export_revisions(backfill_exports(Tables(spark, folder), location, REPLAYED_RUNS))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
 from draughtline.traffic import network, ports, ships
 
@@ -25,7 +26,7 @@ def port_occupancy(spark: SparkSession, folder: str) -> DataFrame:
 
 def port_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long ships wait in each port before they work grain, by month."""
-    return ports.waiting_times(Tables(spark, folder))
+    return ports.waiting_times(Tables(spark, folder), Settings.of(spark))
 
 
 def approx_distinct_vessels(spark: SparkSession, folder: str) -> DataFrame:

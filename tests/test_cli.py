@@ -1,12 +1,14 @@
 """The command line."""
 
 from datetime import datetime
+from uuid import uuid4
 
 import pytest
 
 from draughtline import cli, published
 from draughtline.plans.publish import COVERAGE_LOG, VOYAGES
-from tests.support import assert_same_rows, stated, tuples, write_tables
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_rows, stated, tuples, write_rows, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -37,3 +39,21 @@ def test_bad_input_ends_with_a_plain_message(tmp_path):
     folder = write_tables(tmp_path, places=[{"poi": 1}] * 2)
     with pytest.raises(SystemExit, match="input refused: places holds poi '1' more than once"):
         cli.main(["query", "validate_inputs", folder])
+
+
+def test_a_publication_of_any_commodity_and_time_serves_sql_and_statistics(spark, odd_folder, tmp_path):
+    def answer(*command):
+        cli.main([*command, "--commodity", "C", "--output", output := str(tmp_path / uuid4().hex)])
+        return spark.read.parquet(output)
+
+    location, crude = str(tmp_path / "out"), {"commodity": "C", "run_time": "2024-12-01"}
+    expected = stated(odd_folder, "build_voyages", **crude)
+    built = answer("query", "build_voyages", odd_folder, "--location", location, "--run-time", crude["run_time"])
+    assert_same_rows(built, expected)
+    assert_same_rows(answer("sql", location, "SELECT * FROM voyages"), expected)
+
+    write_rows(tmp_path / "lookups" / "places.parquet", "places", odd_tables()["places"])
+    for name in ("trade_flows", "published_port_balance"):
+        from_publication = answer("query", name, str(tmp_path / "lookups"), "--location", location)
+        assert from_publication.count() > 0
+        assert_same_rows(from_publication, stated(odd_folder, name, **crude))
