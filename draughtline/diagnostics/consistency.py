@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draughtline.functions.measures import total_tonnes
-from draughtline.operators.joins import lookup
+from draughtline.functions.text import DISCHARGE, LOAD
+from draughtline.operators.graphs import connected_components
+from draughtline.operators.joins import having_values, lookup
 from draughtline.operators.timeline import BusyKeys, scan, total
+from draughtline.plans.run import VoyageRun
 from draughtline.sources.schemas import TOTAL_TONNES
+from draughtline.trade.movements import complete_passages
 from draughtline.voyages.links import MOVEMENT_KEY, REVISED_SUFFIX
 from draughtline.voyages.reports import OVERLOAD_RATIO
 
@@ -36,21 +40,47 @@ def yield_by_rule(links: DataFrame) -> DataFrame:
     return rules.withColumn("confirmed_share", F.col("confirmed") / F.col("voyages"))
 
 
-def differing_ends(claims: DataFrame, tolerance: Decimal = Decimal("0.05")) -> DataFrame:
-    """The movements whose latest discharge report differs from the latest loading report by more than a share."""
+def differing_cargoes(run: VoyageRun, tolerance: Decimal = Decimal("0.05")) -> DataFrame:
+    """The cargoes for which agents state loaded and discharged tonnes that differ by more than a share of the former.
 
-    def latest(of_side: Column) -> Column:
-        return F.max(F.when(of_side, F.struct("archive_time", "rec_id", "tonnes")))
+    A cargo is all the calls of a ship and grade that voyages connect, so it may be loaded and discharged at several.
+    Each call counts with the quantity of its latest report, as written. A smaller total proves nothing while one of
+    that side's calls is unreported. Where the job had to repair a figure, the ``finding`` is IMPLAUSIBLE FIGURE, and
+    otherwise MISMATCH.
+    """
+    ends = [_call(F.lit(LOAD), "poi_depart", "date_depart"), _call(F.lit(DISCHARGE), "poi_arrive", "date_arrive")]
+    cargoes = connected_components(complete_passages(run.shared).select(*ends).toDF("source", "target"))
+    calls = cargoes.union(cargoes.select("component", "component").distinct()).toDF("call", "cargo")
 
-    loading, discharge = latest(F.col("is_load")), latest(~F.col("is_load"))
-    ends = claims.groupBy(*MOVEMENT_KEY).agg(
-        loading["rec_id"].alias("load_rec_id"),
-        discharge["rec_id"].alias("discharge_rec_id"),
-        loading["tonnes"].alias("loaded_tonnes"),
-        discharge["tonnes"].alias("discharged_tonnes"),
+    loading = F.col("side") == LOAD
+    written = run.numbered.select("rec_id", "archive_time", F.col("quantity").alias("stated"))
+    timed = run.briefs.withColumn("time", F.when(loading, F.col("date_depart")).otherwise(F.col("date_arrive")))
+    repaired = (~F.col("stated").eqNullSafe(F.col("quantity"))).alias("repaired")
+    statements = (
+        timed.join(having_values(written, "stated"), "rec_id")
+        .groupBy(_call(F.col("side"), "poi", "time").alias("call"))
+        .agg(F.max(F.struct("archive_time", "rec_id", "stated", repaired)).alias("latest"))
+    )
+    stated = calls.join(statements, "call", "left").select("cargo", "call.*", "latest.*")
+    totals = stated.groupBy("cargo", "imo", "grade").agg(
+        F.min(F.when(loading, F.col("time"))).alias("first_depart"),
+        F.max(F.when(~loading, F.col("time"))).alias("last_arrive"),
+        F.min(F.when(loading, F.col("rec_id"))).alias("load_rec_id"),
+        F.min(F.when(~loading, F.col("rec_id"))).alias("discharge_rec_id"),
+        F.sum(F.when(loading, F.col("stated"))).cast(TOTAL_TONNES).alias("loaded_tonnes"),
+        F.sum(F.when(~loading, F.col("stated"))).cast(TOTAL_TONNES).alias("discharged_tonnes"),
+        F.count("*").alias("calls"),
+        F.when(F.bool_or("repaired"), "IMPLAUSIBLE FIGURE").otherwise("MISMATCH").alias("finding"),
+        F.collect_set(F.when(F.col("stated").isNull(), F.col("side"))).alias("partly_reported"),
     )
-    loaded = F.col("loaded_tonnes")
-    return ends.where(F.abs(F.col("discharged_tonnes") - loaded) > loaded * tolerance)
+    loaded, discharged = F.col("loaded_tonnes"), F.col("discharged_tonnes")
+    explained = F.array_contains("partly_reported", F.when(loaded < discharged, LOAD).otherwise(DISCHARGE))
+    differing = totals.where((F.abs(discharged - loaded) > F.abs(loaded) * tolerance) & ~explained)
+    return differing.drop("cargo", "partly_reported")
+
+
+def _call(side: Column, poi: str, time: str) -> Column:
+    return F.struct("imo", "grade", side.alias("side"), F.col(poi).alias("poi"), F.col(time).alias("time"))
 
 
 def overloads(movements: DataFrame, tonnage: DataFrame, busy: BusyKeys) -> DataFrame:

@@ -28,7 +28,7 @@ def explain_unmatched(run: VoyageRun) -> DataFrame:
     )
     earlier = {"last_call": arrival, "last_loading_place": F.when(F.col("loads"), arrival)}
     later = {"next_call": arrival, "next_unloading_place": F.when(F.col("unloads"), arrival)}
-    calls = with_handling(run.tracked_calls, run.tables.place_cargo, run.settings.commodity)
+    calls = run.tracked_calls
     events = calls.withColumns({"time": arrival, **earlier, **later})
     around = with_nearest(
         missing, events, ["imo"], "time", run.busy, earlier=list(earlier), later=list(later), keep_incomplete=True
@@ -115,20 +115,26 @@ def unlisted_places(tables: Tables, settings: Settings = Settings()) -> DataFram
     return reported.join(support, "poi", "left").select(*reported.columns, supporting.alias("supporting_calls"))
 
 
-def observed_aliases(run: VoyageRun) -> DataFrame:
-    """Each declared name without an alias, with the city at the far end of most of its reports' voyages.
+def observed_aliases(run: VoyageRun, least_support: int = 3) -> DataFrame:
+    """Each declared name without an alias, with the city at the far end of its voyages if enough of them agree.
 
-    ``reports`` counts those with a voyage to or from any known city, and ``agreeing`` those with one for this city.
-    Unlike a comparison of spellings, this also places codes, old names and long clauses.
+    ``voyages`` counts the ships' distinct departures and arrivals with this name and a known city at the other end,
+    however often each was reported, and ``agreeing`` those with the commonest city. That city is given only if they
+    are ``least_support`` or more, and over half. Unlike a comparison of spellings, this also places codes and clauses.
     """
-    name = "declared_name"
-    ends = with_city(run.shared.select("rec_id", far_end().alias("poi")), run.tables.places)
+    name, agreeing = "declared_name", F.col("agreeing")
+    own_time = F.when(F.col("side") == LOAD, F.col("date_depart")).otherwise(F.col("date_arrive"))
+    ends = run.shared.select("rec_id", far_end().alias("poi"), F.struct("imo", own_time.alias("time")).alias("voyage"))
+    located = having_values(with_city(ends, run.tables.places), "country", "city")
     named = run.briefs.select("rec_id", name).where(~F.col(name).isin("", *NEXT_PORT_PLACEHOLDERS))
     unknown = lookup(named, run.tables.port_aliases.select(F.col("name").alias(name)), [name], "left_anti")
-    sightings = having_values(ends, "country", "city").join(unknown, "rec_id").drop("poi").distinct()
-    sightings = materialize(sightings, "sightings")
+    sightings = materialize(located.join(unknown, "rec_id").drop("rec_id", "poi").distinct(), "sightings")
 
     cities = sightings.groupBy(name, "country", "city").agg(F.count("*").alias("agreeing"))
-    commonest = F.min_by(F.struct("country", "city", "agreeing"), F.struct(-F.col("agreeing"), "country", "city"))
-    totals = sightings.groupBy(name).agg(F.count_distinct("rec_id").alias("reports"))
-    return totals.join(cities.groupBy(name).agg(commonest.alias("best")), name).select(name, "best.*", "reports")
+    commonest = F.min_by(F.struct("country", "city", agreeing), F.struct(-agreeing, "country", "city"))
+    best = cities.groupBy(name).agg(commonest.alias("best")).select(name, "best.*")
+    totals = sightings.groupBy(name).agg(F.count_distinct("voyage").alias("voyages"))
+    counted = unknown.select(name).distinct().join(best.join(totals, name), name, "left").fillna(0)
+    supported = (agreeing >= least_support) & (2 * agreeing > F.col("voyages"))
+    place = (F.when(supported, F.col(part)).alias(part) for part in ("country", "city"))
+    return counted.select(name, *place, agreeing, "voyages")

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draughtline.diagnostics import consistency, gaps, overrides, thresholds
 from draughtline.plans.run import VoyageRun
+from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
-from draughtline.trade.movements import movement_claims, reconcile
+from draughtline.trade.movements import reconcile
 
 
 def calibrate_draught_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """How much the draught falls at a discharge, by size of ship: the figure behind the 8% rule."""
-    return thresholds.fall_by_size(Tables(spark, folder))
+    return thresholds.fall_by_size(Tables(spark, folder), Settings.of(spark))
 
 
 def matching_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the search horizon and the draught threshold change the number of loadings that find a discharge."""
-    return thresholds.sweep_thresholds(Tables(spark, folder))
+    return thresholds.sweep_thresholds(Tables(spark, folder), settings=Settings.of(spark))
 
 
 def audit_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """Every override with the reports it fits, to find those that fit none or give a faulty voyage."""
-    return overrides.audit(Tables(spark, folder))
+    return overrides.audit(Tables(spark, folder), Settings.of(spark).commodity)
 
 
 def override_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,11 +53,11 @@ def unreported_voyages(spark: SparkSession, folder: str) -> DataFrame:
 
 def suggest_grain_places(spark: SparkSession, folder: str) -> DataFrame:
     """Places where agents report grain operations that the place directory doesn't allow."""
-    return gaps.unlisted_places(Tables(spark, folder))
+    return gaps.unlisted_places(Tables(spark, folder), Settings.of(spark))
 
 
 def infer_port_aliases(spark: SparkSession, folder: str) -> DataFrame:
-    """Declared port names without an alias, each with the city that the ships declaring it really called at."""
+    """Declared port names without an alias, each with the city that enough of its voyages agree on, if any."""
     return gaps.observed_aliases(VoyageRun.over(spark, folder))
 
 
@@ -66,8 +67,8 @@ def rule_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quantity_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """Movements reported at both ends whose loaded and discharged tonnes differ by more than 5%."""
-    return consistency.differing_ends(movement_claims(VoyageRun.over(spark, folder)))
+    """Cargoes whose loaded and discharged tonnes, as the agents state them, differ by more than 5%."""
+    return consistency.differing_cargoes(VoyageRun.over(spark, folder))
 
 
 def overloaded_ships(spark: SparkSession, folder: str) -> DataFrame:

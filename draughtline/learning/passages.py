@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from draughtline.functions.times import days_between, moment
 from draughtline.learning.models import DEFAULT_CUTOFF, with_typical_value
-from draughtline.operators.joins import having_values, lookup
+from draughtline.operators.joins import all_known, having_values, lookup
 from draughtline.operators.numbering import number_rows
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import DraughtRule
@@ -18,7 +17,7 @@ from draughtline.sources.schemas import TOTAL_TONNES
 from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
 from draughtline.voyages.calls import with_region, with_route
-from draughtline.voyages.links import MOVEMENT_KEY, PASSAGE
+from draughtline.voyages.links import MOVEMENT_KEY, OPEN_NOTE, PASSAGE
 
 # Ever closer ways in which two passages can resemble each other.
 _PASSAGE_LEVELS = (
@@ -27,16 +26,12 @@ _PASSAGE_LEVELS = (
     ("origin", "destination", "small_ship"),
 )
 
-# What a voyage is judged on: the column that gives its peers, and the value that is compared with theirs.
-_ASPECTS = {
-    "route": ("origin", "destination"),
-    "duration": ("small_ship", "pace"),
-    "quantity": ("small_ship", "filling"),
-}
+# Faults that need a correction whatever else the voyage looks like, the graver first.
+IMPOSSIBLE = "IMPOSSIBLE"
+INCOMPLETE = "INCOMPLETE"
 
-# Ratios are compared in steps of a third of a doubling, and those beyond 64 times are all alike.
-_STEPS_PER_DOUBLING = 3
-_FARTHEST_STEP = 18
+# However alike the other voyages are, being a tenth off is no more than an ordinary deviation.
+_LEAST_SPREAD = 0.1
 
 
 def predict_transits(movements: DataFrame, tables: Tables, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -49,47 +44,52 @@ def predict_transits(movements: DataFrame, tables: Tables, cutoff: datetime = DE
 
 
 def rank_unusual(run: VoyageRun) -> DataFrame:
-    """Every published voyage once, ranked from 1 by how unlike the others it is.
+    """Every published voyage once, ranked from 1 by how much it needs checking, with the ``main_reason``.
 
-    A voyage is judged on its destination given its origin, on its days at sea against those of similar passages, and
-    on its report's tonnes against the ship's deadweight. Each surprise is the logarithm of how much rarer its value
-    is than the commonest one, and 0 if the value is unknown. ``score`` is their sum, and ``main_reason`` the largest.
+    First come the impossible ones, which arrive no later than they depart, then the incomplete, which lack a time or a
+    place without being open. Within these and among the rest, ``score`` decides, the sum of three surprises. That of
+    the route is the logarithm of how much rarer the destination is than the origin's commonest. Those of the duration
+    and of the share of the deadweight are their distance from the typical value on a logarithmic scale, in units of
+    the median distance. An unknown value is no surprise.
     """
-    measured = judged = materialize(_measured_voyages(run), "measured")
-    surprises = {aspect: f"{aspect}_surprise" for aspect in _ASPECTS}
-    for aspect, columns in _ASPECTS.items():
-        judged = lookup(judged, _surprises(measured, columns, surprises[aspect]), columns)
-
-    score = sum(F.col(name) for name in surprises.values())
-    reasons = (
-        F.struct(F.col(name).alias("surprise"), F.lit(aspect.upper()).alias("aspect"))
-        for aspect, name in surprises.items()
-    )
-    scored = judged.fillna(0.0, list(surprises.values())).select(
-        *("rec_id", "imo", *PASSAGE, "note", "origin", "destination", "report_tonnes", "dwt", "days"),
-        F.when(F.col("days").isNotNull(), F.col("typical")).alias("expected_days"),
-        *surprises.values(),
+    measured = materialize(_measured_voyages(run), "measured")
+    surprises = {"ROUTE": F.col("rarity")}
+    for aspect, distance in (("DURATION", "duration_distance"), ("QUANTITY", "quantity_distance")):
+        spread = measured.agg(F.percentile_approx(distance, 0.5)).scalar()
+        surprises[aspect] = F.col(distance) / F.greatest(spread, F.lit(_LEAST_SPREAD))
+    surprises = {aspect: F.coalesce(surprise, F.lit(0.0)) for aspect, surprise in surprises.items()}
+    score = sum(surprises.values())
+    largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in surprises.items()))
+
+    impossible, incomplete = F.col("days") <= 0, (F.col("note") != OPEN_NOTE) & ~all_known(*PASSAGE)
+    reason = F.when(impossible, IMPOSSIBLE).when(incomplete, INCOMPLETE).when(score > 0, largest["name"])
+    scored = lookup(measured, _route_rarities(measured), ["origin", "destination"]).select(
+        *("rec_id", "imo", *PASSAGE, "note", "origin", "destination", "report_tonnes", "dwt", "days", "expected_days"),
+        *(surprise.alias(f"{aspect.lower()}_surprise") for aspect, surprise in surprises.items()),
         score.alias("score"),
-        F.when(score > 0, F.greatest(*reasons)["aspect"]).alias("main_reason"),
-        (-score).alias("usualness"),
+        reason.alias("main_reason"),
+        F.struct(F.when(impossible, 0).when(incomplete, 1).otherwise(2), -score).alias("usualness"),
     )
     return number_rows(scored, ["usualness", "rec_id", *PASSAGE], "rank").drop("usualness")
 
 
 def _measured_voyages(run: VoyageRun) -> DataFrame:
-    """The distinct voyages with the steps of their ``pace`` and ``filling``."""
+    """The distinct voyages with their ``expected_days``, ``duration_distance`` and ``quantity_distance``."""
     distinct = run.shared.groupBy("rec_id", "imo", *PASSAGE).agg(
         F.min("note").alias("note"),
         F.max(F.col("quantity") * F.col("shares")).cast(TOTAL_TONNES).alias("report_tonnes"),
     )
     voyages = materialize(_described(with_route(distinct, run.tables.places), run.tables), "voyages")
-    days = F.col("days")
-    return with_typical_value(voyages, voyages.where(days > 0), days, _PASSAGE_LEVELS, default=1.0).withColumns(
-        {
-            "pace": _ratio_step(days / F.col("typical")),
-            "filling": _ratio_step(F.try_divide(F.col("report_tonnes").cast("double"), "dwt")),
-        }
+    days, filling = F.col("days"), F.try_divide(F.col("report_tonnes").cast("double"), "dwt")
+
+    def distance(value: Column) -> Column:
+        return F.abs(F.log(value / F.col("typical")))
+
+    timed = with_typical_value(voyages, voyages.where(days > 0), days, _PASSAGE_LEVELS, default=1.0).withColumns(
+        {"expected_days": F.when(days.isNotNull(), F.col("typical")), "duration_distance": distance(days)}
     )
+    filled = with_typical_value(timed, voyages.where(filling > 0), filling, [("small_ship",)], default=1.0)
+    return filled.withColumn("quantity_distance", distance(filling))
 
 
 def _described(passages: DataFrame, tables: Tables) -> DataFrame:
@@ -105,15 +105,7 @@ def _described(passages: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _ratio_step(ratio: Column) -> Column:
-    """A ratio on a coarse logarithmic scale. Impossible ones, of 0 or less, get a step of their own."""
-    step = F.ceil(F.log2(ratio) * _STEPS_PER_DOUBLING)
-    bounded = F.greatest(F.lit(-_FARTHEST_STEP), F.least(step, F.lit(_FARTHEST_STEP)))
-    return F.when(ratio > 0, bounded).when(ratio <= 0, -_FARTHEST_STEP - 1)
-
-
-def _surprises(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """How rare each value of the second column is among the rows with the same value of the first."""
-    counts = having_values(rows, *columns).groupBy(*columns).count()
-    commonest = F.max("count").over(Window.partitionBy(columns[0]))
-    return counts.select(*columns, F.log(commonest / F.col("count")).alias(name))
+def _route_rarities(voyages: DataFrame) -> DataFrame:
+    counts = having_values(voyages, "origin", "destination").groupBy("origin", "destination").count()
+    commonest = F.max("count").over(Window.partitionBy("origin"))
+    return counts.select("origin", "destination", F.log(commonest / F.col("count")).alias("rarity"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draughtline.learning import choices, destinations, exports, fleet, passages, reports
 from draughtline.plans.run import VoyageRun
+from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
 from draughtline.trade.movements import reconcile
 from draughtline.trade.statistics import cumulative_exports
@@ -44,7 +45,7 @@ def score_unusual_voyages(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_vessels(spark: SparkSession, folder: str) -> DataFrame:
     """Ships sorted into four trading patterns by their behaviour."""
-    return fleet.cluster_ships(Tables(spark, folder))
+    return fleet.cluster_ships(Tables(spark, folder), commodity=Settings.of(spark).commodity)
 
 
 def forecast_exports(spark: SparkSession, folder: str) -> DataFrame:

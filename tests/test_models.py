@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from draughtline import VoyageRun
-from draughtline.learning import queries
+from draughtline.learning import choices, queries
 from draughtline.learning.exports import forecast
 from draughtline.learning.models import fit_probability, with_typical_value
 from draughtline.learning.passages import predict_transits
+from draughtline.sources.scratch import materialize
 from draughtline.trade.movements import reconcile
 from tests.odd_tables import odd_tables
 from tests.support import frame, sql, tuples, write_tables
@@ -140,6 +141,18 @@ def test_learn_discharge_choice(spark, folder, realistic):
         assert by_model >= 0.9 * by_earliest > 0
 
 
+def test_the_chosen_discharge_is_the_best_of_all_calls_in_reach(spark, odd_folder):
+    run = VoyageRun.over(spark, odd_folder)
+    earliest = materialize(choices.describe_options(choices.earliest_of_each_kind(run), run), "options")
+    calls = run.unloading_visits.selectExpr("imo", "poi AS poi_arrive", "drops > 0 AS dropped", "date_arrive")
+    pairs = run.briefs.where("side = 'LOAD'").select("rec_id", "imo", "date_depart").join(calls, "imo")
+    in_reach = pairs.where("date_arrive BETWEEN date_depart AND date_depart + INTERVAL 80 DAYS")
+    chance = choices.fit_chance(earliest)
+    assert in_reach.count() > earliest.count()
+    best_of_all = choices.best_options(choices.describe_options(in_reach, run), chance)
+    assert sorted(tuples(choices.best_options(earliest, chance))) == sorted(tuples(best_of_all))
+
+
 def test_predict_transit_time(spark, folder, realistic):
     result = queries.predict_transit_time(spark, folder).toArrow()
     key = result.column_names[:6]
@@ -213,18 +226,16 @@ def test_the_forecast_follows_a_season_that_repeats_and_ignores_the_future(spark
     assert [row[-1] for row in tuples(ahead)] == pytest.approx([900] * 3, rel=0.1)
 
 
-def test_score_unusual_voyages(spark, folder, realistic):
+def test_score_unusual_voyages(spark, folder):
     ranked = queries.score_unusual_voyages(spark, folder).toArrow().sort_by("rank")
     key = ["rec_id", "date_depart", "poi_depart", "date_arrive", "poi_arrive"]
     published = sql(folder, f"SELECT DISTINCT {', '.join(key)} FROM build_voyages")
     assert set(tuples(ranked.select(key))) == set(published)
     assert ranked["rank"].to_pylist() == list(range(1, len(published) + 1))
-    scores = ranked["score"].to_pylist()
-    assert scores == sorted(scores, reverse=True)
-    assert scores[-1] >= 0
-    if realistic:
-        impossible = [rank for rank, days in tuples(ranked.select(["rank", "days"])) if days is not None and days <= 0]
-        assert np.median(impossible) < 0.1 * len(published)
+    judged = tuples(ranked.select(["days", "main_reason", "score"]))
+    urgency = [(days is not None and days <= 0, reason == "INCOMPLETE", score) for days, reason, score in judged]
+    assert urgency == sorted(urgency, reverse=True)
+    assert urgency[0][0] and urgency[-1] >= (False, False, 0)
 
 
 def test_models_answer_without_anything_to_learn_from(spark):
