@@ -35,10 +35,13 @@ def draught_fall() -> Column:
 
 def draught_drop(rule: DraughtRule = DraughtRule()) -> Column:
     """The ship left so much lighter, for its size ``dwt``, that it must have discharged."""
-    fall = -draught_change()
-    enough = F.when(F.col("dwt") < rule.shuttle_dwt, fall >= rule.shuttle_fall).otherwise(
-        fall > F.col("draught_arrive") * rule.fall_ratio
-    )
+    return is_drop(F.col("draught_arrive"), F.col("draught_depart"), rule)
+
+
+def is_drop(before: Column, after: Column, rule: DraughtRule) -> Column:
+    """Whether going from one draught to the other takes a discharge, for a ship of the size ``dwt``."""
+    fall, shuttle = before - after, F.col("dwt") < rule.shuttle_dwt
+    enough = F.when(shuttle, fall >= rule.shuttle_fall).otherwise(fall > before * rule.fall_ratio)
     return F.coalesce(enough, F.lit(False))
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draughtline.plans.run import VoyageRun
-from draughtline.quality import identities, inputs, names
+from draughtline.quality import draughts, identities, inputs, names, repairs
+from draughtline.settings import Settings
 from draughtline.sources.scratch import scratch_path
 from draughtline.sources.tables import Tables
 
@@ -59,3 +60,14 @@ def suggest_port_aliases(spark: SparkSession, folder: str) -> DataFrame:
 def similar_party_names(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings that probably mean the same charterer, supplier or receiver."""
     return names.similar_parties(Tables(spark, folder).agent_reports)
+
+
+def repair_call_draughts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each call with missing and stale draughts mended from its neighbours, and the grain operation this uncovers."""
+    return draughts.repair_draughts(Tables(spark, folder), Settings.of(spark))
+
+
+def rematch_repaired_reports(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """What each grain report gains or loses when the suggested ship, call and port repairs are applied."""
+    location = location or scratch_path(spark, "published")
+    return repairs.publish_repaired(VoyageRun.over(spark, folder), location).read(repairs.REPAIR_EFFECTS)

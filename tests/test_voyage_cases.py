@@ -13,21 +13,24 @@ from draughtline.voyages.catalog import build_catalog
 from draughtline.voyages.discharges import discharge_anchors, discharge_links
 from draughtline.voyages.links import INTERMEDIATE_NOTE, MANUAL_NOTE, OPEN_NOTE
 from draughtline.voyages.rules import DISCHARGE_RULES
+from tests.small_world import (
+    BERTH,
+    DROP,
+    FAR,
+    HOME,
+    LEVEL,
+    NEAR_HOME,
+    NEXT_BERTH,
+    NO_GRAIN,
+    RISE,
+    SAME_COUNTRY,
+    SAME_REGION,
+    call,
+    report,
+    write_world,
+)
 from tests.support import day, tuples, write_tables
 
-HOME, BERTH, NEXT_BERTH, SAME_COUNTRY, SAME_REGION, FAR, NO_GRAIN, NEAR_HOME = range(1, 9)
-PLACES = {
-    HOME: ("HH", "HOM"),
-    NEAR_HOME: ("HH", "NEA"),
-    BERTH: ("AA", "DES"),
-    NEXT_BERTH: ("AA", "DES"),
-    NO_GRAIN: ("AA", "DES"),
-    SAME_COUNTRY: ("AA", "OTH"),
-    SAME_REGION: ("BB", "DES"),
-    FAR: ("CC", "FAR"),
-}
-REGIONS = {"HH": "WEST", "AA": "EAST", "BB": "EAST", "CC": "SOUTH"}
-DROP, RISE, LEVEL = ("10", "6"), ("6", "10"), ("8", "8")
 SECOND = 1 / 86_400
 
 CITY = "FIND DISCHARGE BY CITY WITH DRAFT"
@@ -36,19 +39,6 @@ FIRST = "FIND DISCHARGE BY 1ST ARRIVAL WITH DRAFT"
 LAST_RISE = "FIND LOAD BY 1ST POS DRAUGHT CHANGE DEPART"
 
 
-def call(poi: int, arrive: float, draughts: tuple[str, str], stay: float | None = 1) -> dict:
-    times = {"date_arrive": day(arrive), "date_depart": None if stay is None else day(arrive + stay)}
-    return {"poi": poi, **times, "draught_arrive": Decimal(draughts[0]), "draught_depart": Decimal(draughts[1])}
-
-
-def report(direction: str, at: float = 100, quantity: int = 30_000, declared: str | None = " destination") -> dict:
-    """A report from the home port, arriving and departing on the same day."""
-    place = {"port": "Home", "poi": HOME, "lo_country_code": "HH", "lo_city_code": "HOM"}
-    times = {"operation_date": day(at).date(), "date_arrive": day(at), "date_depart": day(at), "archive_time": day(at)}
-    cargo = {"direction": direction, "quantity": Decimal(quantity), "grade": "WHEAT"}
-    return {**place, **times, **cargo, "next_port": declared, "previous_port": declared, "source_file": "cases"}
-
-
 @dataclass
 class Case:
     """``voyages`` lists the far place, the note and the quantity of each published row."""
@@ -187,22 +177,13 @@ def tables(spark, tmp_path_factory):
             for row in getattr(case, part)
         ]
 
-    folder = write_tables(
+    folder = write_world(
         tmp_path_factory.mktemp("cases"),
         agent_reports=of_ships("reports"),
         port_calls=of_ships("calls"),
         voyage_overrides=of_ships("overrides", operation_date=day(100).date(), port=" HOME "),
         vessels=[{"vessel": name, "imo": number} for name, number in IMO.items()],
         vessel_tonnage=[{"imo": IMO[name], "dwt": Decimal(case.dwt)} for name, case in CASES.items() if case.dwt],
-        places=[{"poi": poi, "lo_country_code": land, "lo_city_code": city} for poi, (land, city) in PLACES.items()],
-        place_cargo=[{"poi": poi, "cmdty": "R", "loadunl": "l/u"} for poi in PLACES if poi != NO_GRAIN],
-        countries=[{"un_code": code, "region": region} for code, region in REGIONS.items()],
-        port_aliases=[
-            {"name": "DESTINATION", "country_un": "AA", "code_un": "DES"},
-            {"name": "TBN", "country_un": "CC", "code_un": "FAR"},
-        ],
-        products=[{"product_code": "WHEAT", "cd_report": "CEREAL"}],
-        commodities=[{"cd_report": "CEREAL", "cmdty": "R"}],
     )
     return Tables(spark, folder)
 
