@@ -24,8 +24,8 @@ from draughtline.llm.tasks import computed, derived_rows
 from draughtline.operators.joins import lookup
 from draughtline.sources.scratch import materialize
 
-# The bits of a term's hash that are left beside the 12 for its row in a slice.
-_TERM_BITS = 52
+# The bits of a term's hash that are left beside the sign and the 12 for its row in a slice.
+_TERM_BITS = 51
 _STEM_CHARACTERS = 5
 _MIN_TREND = 3.0
 _ADDED_WORDS = 100

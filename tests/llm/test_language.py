@@ -34,6 +34,12 @@ def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark, model):
     assert [row["doc_id"] for row in by_id(keep_identified(docs, model))] == [0, 1, 2]
 
 
+def test_thousands_of_short_texts_in_one_task_keep_their_own_languages(spark, model):
+    languages = ["xa", "xb", "xb"] * 3000
+    docs = documents(spark, [prose(seed, 4, lang) for seed, lang in enumerate(languages)]).coalesce(1)
+    assert [row["lang_pred"] for row in by_id(identify_language(docs, model))] == languages
+
+
 def test_an_unknown_script_is_not_identified_with_confidence(spark, model):
     assert keep_identified(documents(spark, ["совсем другой язык"]), model, min_score=0.8).count() == 0
 

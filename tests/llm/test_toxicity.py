@@ -44,6 +44,12 @@ def test_stems_and_the_end_of_a_long_text_count(spark, model):
     assert [row["toxic"] for row in by_id(score_toxicity(documents(spark, texts), model))] == [False, False, True, True]
 
 
+def test_thousands_of_short_texts_in_one_task_keep_their_own_scores(spark, model):
+    texts = [" ".join(INSULTS) if number % 3 == 0 else prose(number, 4) for number in range(9000)]
+    rows = by_id(score_toxicity(documents(spark, texts).coalesce(1), model))
+    assert [row["toxic"] for row in rows] == [number % 3 == 0 for number in range(9000)]
+
+
 def test_one_grade_is_all_that_it_can_give(spark):
     docs = graded(spark, range(60)).where("grade = 1")
     rows = by_id(score_toxicity(docs, train_severity_model(docs)))
