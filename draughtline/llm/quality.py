@@ -57,9 +57,11 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     ``reason`` names the first failure: too_short, repetitive, odd_characters or odd_words.
 
     Each language's reference is pooled from all its documents that pass the base rules, and again without those that
-    this first reference rejects. A distance is null if the text is too short to judge or its language is null or has
-    no reference; such a text stands or falls by the base rules. Null and empty texts have no words, and fail. A value
-    exactly at a limit passes. Repeated rows each get a row, and other columns are ignored.
+    this first reference rejects. Equal histograms count once, so a flood of copies doesn't become the norm.
+
+    A distance is null if the text is too short to judge or its language is null or has no reference; such a text
+    stands or falls by the base rules. Null and empty texts have no words, and fail. A value exactly at a limit passes.
+    Repeated rows each get a row, and other columns are ignored.
     """
     texts = docs.select("doc_id", F.col("lang").cast("string"), valid_text().alias("text"))
     common = materialize(_common_words(texts, limits), "common_words")
@@ -215,7 +217,8 @@ def _with_rest(counts: Column, total: Column) -> Column:
 
 def _references(profiles: DataFrame, min_words: int) -> DataFrame:
     """The pooled shares of both histograms, for each language with enough words."""
-    bins = profiles.select("lang", F.posexplode(F.arrays_zip(*_HISTOGRAMS)).alias("bin", "counts"))
+    distinct = profiles.select("lang", *_HISTOGRAMS).distinct()
+    bins = distinct.select("lang", F.posexplode(F.arrays_zip(*_HISTOGRAMS)).alias("bin", "counts"))
     pooled = bins.groupBy("lang", "bin").agg(*(F.sum(f"counts.{name}").alias(name) for name in _HISTOGRAMS))
     ordered = pooled.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("bin", *_HISTOGRAMS))).alias("bins"))
     totals = ordered.select("lang", *(F.array_compact(f"bins.{name}").alias(name) for name in _HISTOGRAMS))

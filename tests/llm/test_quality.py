@@ -69,6 +69,7 @@ def test_each_text_is_held_against_its_own_language(spark):
         (f"{prose(7, 50)} " * 2, "xa", "repetitive"),
     ]
     cases += [(prose(seed, 10 + 7 * seed, lang), lang, None) for seed in range(10, 60) for lang in ("xa", "xb")]
+    cases += cases[:1] * 200
     docs = frame(spark, DOCUMENTS, [(number, text, lang) for number, (text, lang, _) in enumerate(cases)])
     rows = by_id(judge_quality(docs))
     assert [(row["reason"], row["kept"]) for row in rows] == [(reason, reason is None) for _, _, reason in cases]
