@@ -51,11 +51,10 @@ def find_repeats(
     key = digest(raw_text())
     texts = docs.select(raw_text().alias("bytes"), key.alias("key"), F.lit(1).cast("long").alias("copies"))
     anchor_lengths = sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 16, min_bytes})
-    merged = _merged(F.sort_array(F.collect_set(F.struct("start", "stop")))).alias(output)
     # Every step ends in a stored table, so its shuffle files can go at once and not at the next garbage collection.
     with configured(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         found = _repeated_spans(texts, min_bytes, anchor_lengths, shard_bytes)
-        marked = attach(docs, key, materialize(found.groupBy("key").agg(merged), "repeated_spans"))
+        marked = attach(docs, key, materialize(found.toDF("key", output), "repeated_spans"))
     return marked.withColumn(output, F.coalesce(output, F.array().cast(_SPANS)))
 
 
@@ -98,7 +97,7 @@ def _merged(sorted_spans: Column) -> Column:
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], shard_bytes: int) -> DataFrame:
-    """The ``key``, ``start`` and ``stop`` of runs of repeated windows, in texts that stand for ``copies`` each."""
+    """The ``key`` and the ``spans`` of each text with repeats, among texts that stand for ``copies`` each."""
     anchor_length, *longer = anchor_lengths
     cut = partial(_cut_into_segments, window, anchor_length)
     segments = materialize(derived_rows(texts.select("bytes", "key", "copies"), cut, _SEGMENTS), "segments")
@@ -118,10 +117,12 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
     shards = pieces.where(~F.col("crowded")).select("bytes", "key", "copies", shard.alias("shard")).groupBy("shard")
     found = shards.applyInArrow(lambda rows: _search_shard(rows, window), "key binary, start int, stop int")
     if any_crowded:
-        found = found.union(_repeated_spans(pieces.where("crowded"), window, longer, shard_bytes))
+        refined = _repeated_spans(pieces.where("crowded"), window, longer, shard_bytes)
+        found = found.union(refined.select("key", F.inline("spans")))
 
     placed = lookup(candidates, found.toDF("content", "first", "last"), ["content"], "inner")
-    return placed.selectExpr("key", "start + first AS start", "start + last AS stop")
+    span = F.expr("struct(start + first AS start, start + last AS stop)")
+    return placed.groupBy("key").agg(_merged(F.sort_array(F.collect_set(span))).alias("spans"))
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
