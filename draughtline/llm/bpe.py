@@ -26,7 +26,7 @@ from draughtline.llm.arrays import CharacterTable, binary_array, code_points, fl
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Larger slices share more merges. One takes about 30 times its size in memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _LONGEST_MERGED_TOGETHER = 48
 _NO_MERGE = np.iinfo(np.int32).max

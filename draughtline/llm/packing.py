@@ -13,7 +13,7 @@ from draughtline.llm.arrays import binary_array, offsets_of, owners, ranges
 from draughtline.llm.bins import best_fit, improve
 from draughtline.llm.bpe import SLICE_BYTES, load_encoder
 from draughtline.llm.columns import spare_name, valid_text
-from draughtline.llm.tasks import derived_rows, ship_library
+from draughtline.llm.tasks import derived_rows, prepare_workers
 from draughtline.operators.joins import spread
 from draughtline.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 3
     input is partitioned. A null length counts as 0, and one outside 0 to ``capacity`` is an error. Other columns pass
     through, unless they have the names of the two results.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     row = spare_name(pieces)
     # The numbers are arbitrary, but once written they are the same for every later task and retry.
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())

@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,8 @@ class SparseRows:
     @classmethod
     def from_arrow(cls, vectors: pa.Table) -> SparseRows:
         """From the columns of ``VECTOR``."""
-        features, values = (vectors[name].combine_chunks() for name in ("features", "values"))
-        return cls(offsets_of(features.value_lengths()), features.flatten().to_numpy(), values.flatten().to_numpy())
+        features, values = (pc.list_flatten(vectors[name]).to_numpy() for name in ("features", "values"))
+        return cls(offsets_of(pc.list_value_length(vectors["features"]).to_numpy()), features, values)
 
     def to_arrow(self) -> list[pa.Array]:
         """As the columns of ``VECTOR``."""

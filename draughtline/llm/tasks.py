@@ -22,10 +22,12 @@ from draughtline.sources.scratch import application_folder
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
+BATCH_BYTES = 8 << 20
 
 # Takes one Arrow array for each input, and returns an array or a list for each column of the output, in their order.
 Kernel = Callable[..., Sequence[Any]]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: set[str] = set()
 _shipping = Lock()
@@ -35,7 +37,7 @@ def computed(
     spark: SparkSession, kernel: Kernel, schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A struct for each row, which ``kernel`` computes for slices of about ``slice_bytes`` of the first input."""
-    ship_library(spark)
+    prepare_workers(spark)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -49,7 +51,7 @@ def computed(
 
 def derived_rows(inputs: DataFrame, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Any number of rows, which ``kernel`` makes from slices of about ``slice_bytes`` of the first column."""
-    ship_library(inputs.sparkSession)
+    prepare_workers(inputs.sparkSession)
     arrow_fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,8 +62,13 @@ def derived_rows(inputs: DataFrame, kernel: Kernel, schema: str, slice_bytes: in
     return inputs.toDF(*(f"input_{number}" for number in range(len(inputs.columns)))).mapInArrow(derive, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library. It goes through the shared folder, where late ones find it too."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the Python workers import this library, and keep their batches small unless the session names a size.
+
+    The library goes through the shared folder, where executors that start later find it too.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     with _shipping:
         if spark.sparkContext.applicationId in _shipped_to or not _PACKAGE.is_dir():
             return

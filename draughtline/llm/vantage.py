@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.llm.tasks import ship_library
+from draughtline.llm.tasks import prepare_workers
 from draughtline.operators.joins import spread
 
 SHARD_SIZE = 8192
@@ -92,7 +92,7 @@ def spanning_links(
 
 def _search_shards(prints: DataFrame, max_distance: int, shard_size: int, max_sample: int, keep: Callable) -> DataFrame:
     """``keep`` makes a shard's rows from its blocks of close pairs and its number of points."""
-    ship_library(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     values = prints.select("fingerprint").dropna()
     sample = _sample(values, shard_size, max_sample)
     tops = [VantageTree(sample, half, max_distance, _SAMPLE_PER_SHARD) for half in _HALVES]
