@@ -53,7 +53,7 @@ def test_a_text_at_the_limit_is_not_over_it(spark):
 
 def test_query_counts_every_document(spark, sample_folder, library):
     docs = stored(sample_folder, "documents")
-    counts = [len(encoding) for encoding in library.encode_batch([doc["text"] for doc in docs], add_special_tokens=False)]
+    counts = [len(library.encode(doc["text"], add_special_tokens=False)) for doc in docs]
     assert by_id(queries.token_counts(spark, sample_folder)) == [
         {"doc_id": doc["doc_id"], "n_bytes": len(doc["text"].encode()), "n_tokens": count, "over_limit": count > 1024}
         for doc, count in zip(docs, counts, strict=True)
