@@ -1,7 +1,7 @@
 """Finding and removing every passage that occurs twice in a corpus, with suffix arrays over shards.
 
-A *window* is a string of ``min_bytes`` within one text. Its *anchor* is the lowest hash of its shorter substrings, so
-equal windows have equal anchors wherever they stand, and consecutive windows mostly share theirs.
+A *window* is a string within one text that is just long enough to count. Its *anchor* is the lowest hash of its shorter
+substrings, so equal windows have equal anchors wherever they stand, and consecutive windows mostly share theirs.
 
 1. Texts are cut into *segments*, the runs of windows with one anchor. Only their places and hashes are shuffled.
 2. A segment whose anchor occurs nowhere else holds no repeat. Equal segments travel once, with a count.
@@ -13,7 +13,7 @@ equal windows have equal anchors wherever they stand, and consecutive windows mo
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,44 +21,52 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.llm.arrays import MULTIPLIER, flat_bytes, owners, ranges, runs
+from draughtline.llm.arrays import flat_bytes, owners, runs
 from draughtline.llm.columns import attach, digest, let, raw_text, spare_name
 from draughtline.llm.suffix_array import permuted_common_prefixes, suffix_array
 from draughtline.llm.tasks import derived_rows
+from draughtline.llm.windows import Length, anchor_moves
 from draughtline.operators.joins import lookup
 from draughtline.session import configured
 from draughtline.sources.scratch import materialize
 
 _SEGMENTS = "key binary, copies long, start int, length int, anchor long, anchor_recurs boolean, content binary"
 _SPANS = "array<struct<start: int, stop: int>>"
-_HASHED_AT_ONCE = 1 << 15
-_WINDOWS_PER_SEGMENT = 512
+_ANCHOR_SHARES = (1 / 4, 15 / 16, 1)
+_SEGMENT_STEP = 512
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 20, output: str = "repeated_spans"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = 1 << 20,
+    output: str = "repeated_spans",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeated_spans``: the maximal runs of UTF-8 bytes covered by strings of ``min_bytes`` that occur twice.
 
+    With ``min_words``, strings of so many words count as well, however few bytes they have. Words lie between ASCII
+    white space, and a string may begin and end within one.
+
     Spans are ascending, from ``start`` up to ``stop``. Every occurrence counts, the first too, in the same text or
     another, overlapping or not; no match crosses the end of a text. So repeated rows cover each other wholly, and
     null, empty and shorter texts have no spans. No column but ``text`` is read, and one named ``output`` is replaced.
     ``shard_bytes`` changes only how the work is divided; a task needs about a hundred times as much memory.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
-    key = digest(raw_text())
+    window, key = Length(min_bytes, min_words), digest(raw_text())
     texts = docs.select(raw_text().alias("bytes"), key.alias("key"), F.lit(1).cast("long").alias("copies"))
-    anchor_lengths = sorted({max(min_bytes // 4, 1), min_bytes - min_bytes // 16, min_bytes})
+    anchor_lengths = list(dict.fromkeys(map(window.scaled, _ANCHOR_SHARES)))
     # Every step ends in a stored table, so its shuffle files can go at once and not at the next garbage collection.
     with configured(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        found = _repeated_spans(texts, min_bytes, anchor_lengths, shard_bytes)
+        found = _repeated_spans(texts, window, anchor_lengths, shard_bytes)
         marked = attach(docs, key, materialize(found.toDF("key", output), "repeated_spans"))
     return marked.withColumn(output, F.coalesce(output, F.array().cast(_SPANS)))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 20, min_words: int | None = None
+) -> DataFrame:
     """Cut the spans of ``find_repeats`` out of ``text``, with any character that they cover in part.
 
     A document that this leaves with nothing but white space goes. Those without spans, null and empty ones among
@@ -67,7 +75,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
     spans = spare_name(docs)
     pieces = F.transform(_pieces_between(F.col(spans)), lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("�")))
     untouched = F.size(spans) == 0
-    marked = find_repeats(docs, min_bytes, shard_bytes, spans)
+    marked = find_repeats(docs, min_bytes, shard_bytes, spans, min_words)
     cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.array_join(pieces, "")))
     return cut.where(untouched | F.col("text").rlike(r"\S")).drop(spans)
 
@@ -86,7 +94,7 @@ def _pieces_between(spans: Column) -> Column:
 
 
 def _merged(sorted_spans: Column) -> Column:
-    """Join spans that touch. All are runs of equally long windows, so their stops ascend like their starts."""
+    """Join spans that touch. Each holds a window that no other does, so their stops ascend like their starts."""
 
     def merge(spans: Column) -> Column:
         firsts = F.filter(spans, lambda span, i: F.coalesce(F.get(spans, i - 1).stop < span.start, F.lit(True)))
@@ -96,7 +104,7 @@ def _merged(sorted_spans: Column) -> Column:
     return let(sorted_spans, merge)
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], shard_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: Length, anchor_lengths: Sequence[Length], shard_bytes: int) -> DataFrame:
     """The ``key`` and the ``spans`` of each text with repeats, among texts that stand for ``copies`` each."""
     anchor_length, *longer = anchor_lengths
     cut = partial(_cut_into_segments, window, anchor_length)
@@ -137,78 +145,53 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return sources.select(F.inline(let(F.col("bytes"), cut_from))).drop("start", "length")
 
 
-def _cut_into_segments(window: int, anchor_length: int, texts: pa.Array, keys: pa.Array, copies: pa.Array) -> list:
+def _cut_into_segments(window: Length, anchor: Length, texts: pa.Array, keys: pa.Array, copies: pa.Array) -> list:
+    """A segment reaches as far to both sides as it can without holding a window of another."""
     data, offsets = flat_bytes(texts)
-    changes, anchors, recurrences = _anchor_runs(data, window, anchor_length)
-    starts = np.union1d(changes, offsets[offsets < len(data)])
+    changes, anchors, recurrences = _anchor_runs(data, window, anchor)
+    starts = np.union1d(changes, offsets)
+    first_stops, starts = window.stops(data, starts), starts[:-1]
     text_of = np.searchsorted(offsets, starts, "right") - 1
-    stops = np.minimum(np.append(starts[1:], len(data))[: len(starts)], offsets[text_of + 1] - window + 1)
+    stops = np.minimum(first_stops[1:] - 1, offsets[text_of + 1])
+    starts, stops, text_of = (column[first_stops[:-1] <= stops] for column in (starts, stops, text_of))
 
-    parts = np.maximum(-((starts - stops) // _WINDOWS_PER_SEGMENT), 0)
-    starts, text_of = starts.repeat(parts) + _WINDOWS_PER_SEGMENT * ranges(0, parts), text_of.repeat(parts)
-    stops = np.minimum(stops.repeat(parts), starts + _WINDOWS_PER_SEGMENT) + window - 1
     view, run = memoryview(data), np.searchsorted(changes, starts, "right") - 1
     contents = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
     places = [keys.take(text_of), copies.take(text_of), starts - offsets[text_of], stops - starts]
     return [*places, anchors[run].view(np.int64), recurrences[run], contents]
 
 
-def _anchor_runs(data: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of windows with one anchor: its first window, the anchor, and whether the run holds that twice.
+def _anchor_runs(data: np.ndarray, window: Length, anchor: Length) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of windows with one anchor: where it begins, the anchor, and whether the run holds that twice.
 
-    The lowest bits of each hash are replaced by its position, so a minimum also tells where it was found. Two equal
-    windows find theirs at different places, so a run whose windows all find it at the same place has no two alike.
+    Two equal windows find theirs at different places, so a run whose windows all find it at the same place has no two
+    alike. The long runs of periodic text are cut into short ones.
     """
-    reach = window - anchor_length + 1
-    position_bits = np.uint64((_HASHED_AT_ONCE + reach).bit_length())
-    powers, inverse_powers = _powers(_HASHED_AT_ONCE + window)
-    moves, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for start in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
-        # A block ends with the first window of the next.
-        block = data[start : start + _HASHED_AT_ONCE + window]
-        sums = np.cumulative_sum(block * powers[: len(block)], include_initial=True)
-        hashes = (sums[anchor_length:] - sums[:-anchor_length]) * inverse_powers[: len(sums) - anchor_length]
-        lowest = _sliding_minimum(hashes >> position_bits << position_bits | np.arange(len(hashes), dtype="u8"), reach)
-        moved = np.flatnonzero(np.append(start == 0, lowest[1:] != lowest[:-1]))
-        moves.append(start + moved)
-        anchors.append(hashes[lowest[moved] % (np.uint64(1) << position_bits)])
-    moves, anchors = np.concatenate(moves), np.concatenate(anchors)
-    firsts = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
+    moves, anchors = anchor_moves(data, window, anchor)
+    changed = np.diff(anchors, prepend=~anchors[:1]) != 0
+    steps = (moves - np.maximum.accumulate(moves * changed)) // _SEGMENT_STEP
+    firsts = np.flatnonzero(changed | (np.diff(steps, prepend=0) != 0))
     return moves[firsts], anchors[firsts], np.diff(firsts, append=len(moves)) > 1
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-@cache
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of a polynomial hash, and the factors that shift a sum of weighted bytes back to position 0."""
-    inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
-    return np.cumprod(np.full(count, MULTIPLIER)), np.cumulative_prod(np.full(count, inverse), include_initial=True)
-
-
-def _search_shard(segments: pa.Table, window: int) -> pa.Table:
-    """The runs of windows that occur twice among a shard's segments."""
+def _search_shard(segments: pa.Table, window: Length) -> pa.Table:
+    """The runs of bytes covered by strings that hold a window and occur twice among a shard's segments."""
     data, offsets = flat_bytes(segments["bytes"].combine_chunks())
-    text = np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEPARATOR)
-    text[-1] = _END
-    offsets = offsets + np.arange(len(offsets))
+    data, offsets = np.insert(data, offsets[1:], 0), offsets + np.arange(len(offsets))
+    text = data.astype(np.uint16) + _FIRST_BYTE
+    text[offsets[1:] - 1], text[-1] = _SEPARATOR, _END
     preceding, common = permuted_common_prefixes(text, suffix_array(text))
 
-    segment_of, matches = owners(offsets), common >= window
-    repeated = matches | (segments["copies"].to_numpy() > 1)[segment_of]
-    repeated[preceding[matches]] = True
-    starts, stops = runs(repeated & (np.arange(len(text)) + window < offsets[1:][segment_of]))
+    places, segment_of, matching = np.arange(len(text)), owners(offsets), np.flatnonzero(common)
+    longest = np.where(segments["copies"].to_numpy() > 1, len(text), 0)[segment_of].clip(min=common)
+    np.maximum.at(longest, preceding[matching], common[matching].astype(longest.dtype))
+    reach = np.minimum(places + longest, offsets[1:][segment_of] - 1)
+    starts, stops = runs(np.maximum.accumulate(reach * (window.stops(data, places) <= reach)) > places)
     shift = offsets[segment_of[starts]]
     return pa.table(
         {
             "key": segments["key"].take(segment_of[starts]),
             "start": (starts - shift).astype(np.int32),
-            "stop": (stops - shift + window - 1).astype(np.int32),
+            "stop": (stops - shift).astype(np.int32),
         }
     )
