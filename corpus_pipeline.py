@@ -40,11 +40,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of the strings of 400 bytes that occur twice, and drop the documents that this empties.
+    """Cut out every occurrence of the strings of 400 bytes, or of over 50 words, that occur twice.
 
-    Null and empty texts stay as they are. ``n_chars``, if there is such a column, is the length of what is left.
+    Documents that this empties go. Null and empty texts stay as they are. ``n_chars``, if there is such a column, is
+    the length of what is left.
     """
-    cut = remove_repeats(docs, min_bytes=400)
+    cut = remove_repeats(docs, min_bytes=400, min_words=51)
     length_type = dict(docs.dtypes).get("n_chars")
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast(length_type), "n_chars")) if length_type else cut
 
