@@ -12,12 +12,15 @@ from tests.llm.support import AWKWARD_ROWS, DOCUMENTS, prose
 from tests.support import frame, tuples
 
 ITEM, PASSAGE, ORIGINAL = prose(100, 30), prose(101, 90), prose(102, 3000)
+UNDER_400_BYTES = prose(106, 51)
 PLANTED = [
     (40, ORIGINAL, "xa"),
     (41, ORIGINAL + " end", "xa"),
     (42, f"{prose(103, 50)}.{PASSAGE}", "xa"),
     (43, f"{PASSAGE}!{prose(104, 50)}", "xa"),
     (44, f"{prose(105, 50)} {ITEM}", "xa"),
+    (45, f"{prose(107, 50)}.{UNDER_400_BYTES}", "xa"),
+    (46, f"{UNDER_400_BYTES}!{prose(108, 50)}", "xa"),
 ]
 
 
@@ -59,7 +62,7 @@ def test_shared_passages_are_cut_and_clean_texts_left_alone(results):
     changed = set(tuples(results[3].select(["doc_id", "text", "n_chars"]))) - set(
         tuples(results[2].select(["doc_id", "text", "n_chars"]))
     )
-    rests = {42: f"{prose(103, 50)}.", 43: f"!{prose(104, 50)}"}
+    rests = {42: f"{prose(103, 50)}.", 43: f"!{prose(104, 50)}", 45: f"{prose(107, 50)}.", 46: f"!{prose(108, 50)}"}
     assert changed == {(doc_id, text, len(text)) for doc_id, text in rests.items()}
 
 
