@@ -51,9 +51,10 @@ def similar_pairs(texts: DataFrame, crowded_bucket: int = 50) -> DataFrame:
     ``similarity`` of every pair returned has been measured exactly.
     """
     sets = materialize(_trigram_sets(texts), "trigrams")
-    members = _bucket_members(sets, crowded_bucket)
-    met = members.toDF("bucket", "id_a").join(members.toDF("bucket", "id_b"), "bucket")
-    candidates = met.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    lower, higher = _tiles(_bucket_members(sets, crowded_bucket), crowded_bucket)
+    met = spread(lower.toDF("tile", "id_a"), "tile").join(higher.toDF("tile", "id_b"), "tile")
+    ordered = met.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
+    candidates = ordered.where(F.col("id_a") < F.col("id_b")).distinct()
     for side in ("a", "b"):
         described = sets.select("id", "text", "trigrams").toDF(f"id_{side}", f"text_{side}", f"trigrams_{side}")
         candidates = lookup(candidates, described, [f"id_{side}"], "inner")
@@ -87,20 +88,38 @@ def _band_buckets(sets: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame, crowded_bucket: int) -> DataFrame:
-    """The ``bucket`` and ``id`` of the texts that have company.
+    """The ``bucket`` and ``id`` of the texts that have company, and the bucket's ``count`` of members.
 
     Texts that share only common words can crowd a bucket. It is then divided by the rare trigrams of its members,
     which loses no pair.
     """
-    members = materialize(_band_buckets(sets), "bands")
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    sized = materialize(lookup(members, sizes, ["bucket"], "inner"), "buckets")
-    roomy = sized.where(F.col("count") <= crowded_bucket).select("bucket", "id")
+    sized = _in_company(_band_buckets(sets))
+    roomy = sized.where(F.col("count") <= crowded_bucket)
     crowded = sized.where(F.col("count") > crowded_bucket)
     if crowded.isEmpty():
         return roomy
     rare = _rarest_trigrams(sets.join(crowded, "id", "left_semi"))
-    return materialize(roomy.union(crowded.join(rare, "id").select(F.xxhash64("bucket", "trigram"), "id")), "buckets")
+    divided = crowded.join(rare, "id").select(F.xxhash64("bucket", "trigram").alias("bucket"), "id")
+    return roomy.union(_in_company(divided))
+
+
+def _in_company(members: DataFrame) -> DataFrame:
+    members = materialize(members, "members")
+    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
+    return materialize(lookup(members, sizes, ["bucket"], "inner"), "buckets")
+
+
+def _tiles(members: DataFrame, part_size: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables of ``tile`` and ``id`` in which any two members of a bucket meet, one on each side.
+
+    A bucket that even rare trigrams leave crowded is cut into parts of about ``part_size``. Every two parts are a tile
+    of their own, so no task compares a whole bucket.
+    """
+    parts = F.ceil(F.col("count") / part_size)
+    own = F.pmod(F.xxhash64("id"), parts)
+    lower = members.select("bucket", own.alias("first"), F.explode(F.sequence(own, parts - 1)).alias("second"), "id")
+    higher = members.select("bucket", F.explode(F.sequence(F.lit(0), own)).alias("first"), own.alias("second"), "id")
+    return tuple(side.select(F.xxhash64("bucket", "first", "second").alias("tile"), "id") for side in (lower, higher))
 
 
 def _rarest_trigrams(sets: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from draughtline.operators import timeline
 from draughtline.operators.joins import lookup, overlap_join
 from draughtline.operators.numbering import number_rows, repeat_rows
 from draughtline.operators.quantiles import exact_quantiles
-from draughtline.operators.similarity import similar_pairs, within_edits
+from draughtline.operators.similarity import _tiles, similar_pairs, within_edits
 from draughtline.operators.spans import merge_spans, sweep
 from draughtline.operators.timeline import (
     BUSY_ROWS_SETTING,
@@ -197,3 +197,11 @@ def test_similar_pairs_are_true_and_dividing_crowded_buckets_loses_none(spark):
     assert set(found) <= true
     assert len(set(found)) == len(found) >= 0.95 * len(true) > 50
     assert sorted(tuples(similar_pairs(rows, crowded_bucket=1))) == sorted(found)
+
+
+def test_a_bucket_that_stays_crowded_is_compared_in_small_tiles(spark):
+    members = frame(spark, "bucket long, id long, count long", [(7, number, 400) for number in range(400)])
+    lower, higher = (dict(tuples(side.groupBy("tile").agg({"id": "collect_list"}))) for side in _tiles(members, 20))
+    assert max(map(len, [*lower.values(), *higher.values()])) <= 40
+    met = {(min(a, b), max(a, b)) for tile, ids in lower.items() for a in ids for b in higher[tile] if a != b}
+    assert met == set(combinations(range(400), 2))
