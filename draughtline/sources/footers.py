@@ -10,26 +10,25 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from draughtline.sources.files import exact_path
-from draughtline.sources.schemas import InvalidInput, require_declared_schema
+from draughtline.sources.schemas import SCHEMAS, InvalidInput, require_declared_schema
 
 FILES_CHECKED_ONE_BY_ONE = 8
 
 _FOOTERS_PER_TASK = 200
 
 
-def require_declared_files(table: str, rows: DataFrame) -> None:
-    """Refuse a table if any file that ``rows`` reads has other columns or types than the declared ones.
+def require_declared_files(spark: SparkSession, table: str, files: list[str]) -> None:
+    """Refuse a table if any of these files has other columns or types than the declared ones.
 
     A column may also stand in the names of the file's folders, as in a partitioned table.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
     for file in files if len(files) <= FILES_CHECKED_ONE_BY_ONE else _one_of_each_layout(spark, files):
-        in_folders = [column for column in rows.schema if f"/{column.name}=" in file]
+        in_folders = [column for column in SCHEMAS[table] if f"/{column.name}=" in file]
         try:
             require_declared_schema(table, StructType([*spark.read.parquet(exact_path(file)).schema, *in_folders]))
         except InvalidInput as refusal:

@@ -47,6 +47,7 @@ class Tables:
         self._folder = folder
         self._given = given
         self._opened: dict[str, DataFrame] = {}
+        self._checked_stream_files: dict[str, set[str]] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -54,8 +55,8 @@ class Tables:
         if name in self._given:
             return self._given[name]
         if name not in self._opened:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-            require_declared_files(name, rows)
+            rows = self._read(name)
+            require_declared_files(self.spark, name, rows.inputFiles())
             # Opening a table fixes its list of files, so all stages of a run must share the first one opened.
             self._opened.setdefault(name, rows)
         return self._opened[name]
@@ -63,7 +64,7 @@ class Tables:
     def replace(self, **given: DataFrame) -> Tables:
         """The same tables, except for the given ones."""
         other = Tables(self.spark, self._folder, **{**self._given, **given})
-        other._opened = self._opened
+        other._opened, other._checked_stream_files = self._opened, self._checked_stream_files
         return other
 
     def known_before(self, time: datetime) -> Tables:
@@ -74,18 +75,27 @@ class Tables:
         )
 
     def stream(self, name: str, **options: str) -> DataFrame:
-        """A table as a stream of its files, of which those already there are checked.
+        """The stream given under this name, or else one of the table's files. Those already there are checked.
 
         ``options`` are those of Spark's file source. Unless they limit a batch, a setting does, so that a backlog is
         worked off in steps and a stop loses only the last.
         """
-        getattr(self, name)
+        if name in self._given:
+            return self._given[name]
+        self._checked_stream_files.setdefault(name, set(getattr(self, name).inputFiles()))
         if not options.keys() & {"maxFilesPerTrigger", "maxBytesPerTrigger"}:
             options["maxBytesPerTrigger"] = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         # The file source takes a plain path for a folder. A pattern may match a single file as well.
         pattern = self._path("{" + name + "}")
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
+    def require_valid_deliveries(self) -> None:
+        """Refuse a streamed table if a file that came since the last check differs from the declared schema."""
+        for name, checked in list(self._checked_stream_files.items()):
+            present = set(self._read(name).inputFiles())
+            require_declared_files(self.spark, name, sorted(present - checked))
+            self._checked_stream_files[name] = present
+
     def require_valid(self, *names: str) -> None:
         """Refuse the named tables, or all, if a schema isn't as declared or the key of a lookup table repeats."""
         names = names or tuple(SCHEMAS)
@@ -100,6 +110,9 @@ class Tables:
             if repeat := counts.where(F.col("count") > 1).first():
                 raise InvalidInput(f"{repeat.table} holds {UNIQUE_KEYS[repeat.table]} {repeat.key!r} more than once")
 
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise InvalidInput(f"{name} was not given, and there is no folder to read it from")

@@ -41,24 +41,24 @@ _COUNTED_CALLS = LiveTable("counted_calls", _arrival_month, _once_each)
 _SEEN_CALLS = LiveTable("seen_calls", _arrival_month)
 
 
-def keep_best_calls(calls: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def keep_best_calls(tables: Tables, location: str, every: str | None = None) -> StreamingQuery:
     """Keep ``BEST_CALLS``: each call's most complete version, and how many ``versions`` came."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
         BEST_CALLS.add(draft, batch)
 
-    return start_updates(calls.withColumn("versions", F.lit(1)), location, update, every)
+    return start_updates(tables.stream("port_calls").withColumn("versions", F.lit(1)), tables, location, update, every)
 
 
 def count_daily_calls(
-    calls: DataFrame, tables: Tables, location: str, settings: Settings = Settings(), every: str | None = None
+    tables: Tables, location: str, settings: Settings = Settings(), every: str | None = None
 ) -> StreamingQuery:
     """Keep ``DAILY_CALLS``: arrivals, loadings and discharges per day and country.
 
     A call counts once however many rows it has. So what each call has counted for is stored too, and a batch adds to
     the counts only the difference that it makes.
     """
-    marked = with_city(classify_calls(calls, tables, settings), tables.places).select(
+    marked = with_city(classify_calls(tables.stream("port_calls"), tables, settings), tables.places).select(
         *CALL_KEY,
         F.coalesce("country", F.lit(UNKNOWN)).alias("country"),
         F.lit(1).alias("calls"),
@@ -74,10 +74,10 @@ def count_daily_calls(
         changes = _once_each(counted.union(arrived)).union(taken_back)
         DAILY_CALLS.add(draft, changes.withColumn("arrival_date", F.col("date_arrive").cast("date")))
 
-    return start_updates(marked, location, update, every)
+    return start_updates(marked, tables, location, update, every)
 
 
-def merge_port_stays(calls: DataFrame, places: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def merge_port_stays(tables: Tables, location: str, every: str | None = None) -> StreamingQuery:
     """Keep ``PORT_STAYS``: each ship's anchorage and berth calls in one city, united into stays."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
@@ -93,7 +93,7 @@ def merge_port_stays(calls: DataFrame, places: DataFrame, location: str, every:
         pieces = reached.union(arrived)
         PORT_STAYS.revise(draft, reached, merge_stays(pieces, BusyKeys.measure(pieces, STAY_KEY), calls=F.sum))
 
-    return start_updates(call_spans(calls, places), location, update, every)
+    return start_updates(call_spans(tables.stream("port_calls"), tables.places), tables, location, update, every)
 
 
 def _stays_reached(draft: Draft, spans: DataFrame) -> DataFrame:

@@ -21,41 +21,37 @@ from draughtline.streaming import calls, reports, tracking
 
 def stream_upsert_port_calls(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The best version of each port call, as open, closed and corrected AIS records stream in."""
-    job = partial(calls.keep_best_calls, Tables(spark, folder).stream("port_calls"))
+    job = partial(calls.keep_best_calls, Tables(spark, folder))
     return _catch_up(spark, job, location, calls.BEST_CALLS.read)
 
 
 def stream_latest_reports(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The latest statement of each cargo operation, as agents' files stream in."""
-    job = partial(reports.keep_latest_reports, Tables(spark, folder).stream("agent_reports"))
+    job = partial(reports.keep_latest_reports, Tables(spark, folder))
     return _catch_up(spark, job, location, reports.OPERATIONS.read)
 
 
 def stream_daily_cargo_calls(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Arrivals, grain loadings and grain discharges per country and day, from the AIS stream."""
-    tables = Tables(spark, folder)
-    job = partial(calls.count_daily_calls, tables.stream("port_calls"), tables, settings=Settings.of(spark))
+    job = partial(calls.count_daily_calls, Tables(spark, folder), settings=Settings.of(spark))
     return _catch_up(spark, job, location, calls.DAILY_CALLS.read)
 
 
 def stream_infer_direction(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The direction of grain reports marked X, whether the report or its AIS call comes in first."""
-    tables = Tables(spark, folder)
-    job = partial(reports.resolve_unstated, tables.stream("agent_reports"), tables.stream("port_calls"), tables)
-    return _catch_up(spark, partial(job, commodity=Settings.of(spark).commodity), location, reports.read_directions)
+    job = partial(reports.resolve_unstated, Tables(spark, folder), commodity=Settings.of(spark).commodity)
+    return _catch_up(spark, job, location, reports.read_directions)
 
 
 def stream_track_voyages(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each loaded grain cargo, opened by its loading report and closed when AIS shows the discharge."""
-    tables = Tables(spark, folder)
-    job = partial(tracking.track_voyages, tables.stream("agent_reports"), tables.stream("port_calls"), tables)
-    return _catch_up(spark, partial(job, settings=Settings.of(spark)), location, tracking.TRACKED_VOYAGES.read)
+    job = partial(tracking.track_voyages, Tables(spark, folder), settings=Settings.of(spark))
+    return _catch_up(spark, job, location, tracking.TRACKED_VOYAGES.read)
 
 
 def stream_port_stays(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each ship's anchorage and berth calls in one city, merged into port stays as they stream in."""
-    tables = Tables(spark, folder)
-    job = partial(calls.merge_port_stays, tables.stream("port_calls"), tables.places)
+    job = partial(calls.merge_port_stays, Tables(spark, folder))
     return _catch_up(spark, job, location, calls.PORT_STAYS.read)
 
 

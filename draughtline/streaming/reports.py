@@ -42,7 +42,7 @@ REJECTED_REPORTS = LiveTable("rejected_reports", partial(month_label, "archive_t
 _EVIDENCE = LiveTable("direction_evidence", partial(month_label, "date_arrive"), _folded)
 
 
-def keep_latest_reports(reports: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def keep_latest_reports(tables: Tables, location: str, every: str | None = None) -> StreamingQuery:
     """Keep ``OPERATIONS``, with the latest statement of each, and ``REJECTED_REPORTS``, which name none."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
@@ -53,21 +53,15 @@ def keep_latest_reports(reports: DataFrame, location: str, every: str | None = N
         OPERATIONS.add(draft, statements)
         REJECTED_REPORTS.add(draft, batch.where(~complete))
 
-    return start_updates(reports, location, update, every)
+    return start_updates(tables.stream("agent_reports"), tables, location, update, every)
 
 
-def resolve_unstated(
-    reports: DataFrame,
-    calls: DataFrame,
-    tables: Tables,
-    location: str,
-    commodity: str = GRAIN,
-    every: str | None = None,
-) -> StreamingQuery:
+def resolve_unstated(tables: Tables, location: str, commodity: str = GRAIN, every: str | None = None) -> StreamingQuery:
     """Keep the table behind ``read_directions``, which resolves the reports marked X.
 
     Either side can come first, so both are folded into one row of evidence per visit.
     """
+    reports, calls = tables.stream("agent_reports"), tables.stream("port_calls")
     unstated = having_values(select_commodity(reports.where(is_unstated()), tables, commodity), *VISIT_KEY)
     changed = tracked_calls(calls.where(draught_changed()), tables)
     evidence = interleave(
@@ -78,7 +72,7 @@ def resolve_unstated(
     def update(batch: DataFrame, draft: Draft) -> None:
         _EVIDENCE.add(draft, batch)
 
-    return start_updates(evidence, location, update, every)
+    return start_updates(evidence, tables, location, update, every)
 
 
 def read_directions(version: Version) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from draughtline.sources.files import Folder
 from draughtline.sources.scratch import scratch_scope
 from draughtline.sources.store import Draft, Version, open_version
+from draughtline.sources.tables import Tables
 
 KEPT_VERSIONS_SETTING = "spark.draughtline.keptVersions"
 DEFAULT_KEPT_VERSIONS = 100
@@ -23,11 +24,14 @@ DEFAULT_KEPT_VERSIONS = 100
 Update = Callable[[DataFrame, Draft], None]
 
 
-def start_updates(stream: DataFrame, location: str, update: Update, every: str | None = None) -> StreamingQuery:
+def start_updates(
+    stream: DataFrame, inputs: Tables, location: str, update: Update, every: str | None = None
+) -> StreamingQuery:
     """Apply ``update`` to each batch of the stream and a draft of the tables at ``location``, and publish the draft.
 
     The query runs at the interval ``every``, such as "10 minutes", or else ends once it has caught up. Starting it
-    again on the same location resumes where it stopped.
+    again on the same location resumes where it stopped. A file that reaches ``inputs`` with other columns than the
+    declared ones stops it before any of its rows count, and is read by the next start once it is mended.
 
     A folder that this query wrote is removed once none of the latest ``spark.draughtline.keptVersions`` versions reads
     it. What earlier starts wrote is left alone.
@@ -53,6 +57,7 @@ def start_updates(stream: DataFrame, location: str, update: Update, every: str |
             return
         if number != applied + 1:
             raise RuntimeError(f"the tables at {location} hold batch {applied}, but their checkpoint is at {number}")
+        inputs.require_valid_deliveries()
         with scratch_scope(spark):
             update(batch, draft)
         remove_superseded(draft.publish(batch=number), draft.appended)

@@ -43,25 +43,21 @@ _LAST_ARRIVALS = LiveTable("last_arrivals", partial(F.lit, "fleet"), _last_of_ea
 
 
 def track_voyages(
-    reports: DataFrame,
-    calls: DataFrame,
-    tables: Tables,
-    location: str,
-    settings: Settings = Settings(),
-    every: str | None = None,
+    tables: Tables, location: str, settings: Settings = Settings(), every: str | None = None
 ) -> StreamingQuery:
     """Keep ``TRACKED_VOYAGES``: the ``status`` of each reported departure with a cargo.
 
     A voyage is discharged at the ship's first discharge within the horizon. Without one it is open, until the ship
     is seen beyond the horizon and it expires. A late record can still close it, or bring its discharge forward.
     """
+    reports, calls = tables.stream("agent_reports"), tables.stream("port_calls")
     loads = select_commodity(reports.where(side_of("direction") == LOAD), tables, settings.commodity)
     arrivals = having_values(classify_calls(calls, tables, settings), "imo")
     events = interleave(
         having_values(loads, "imo", "date_depart").select("imo", "date_depart"),
         arrivals.select(*VISIT_KEY, is_discharge().alias("discharge")),
     )
-    return start_updates(events, location, partial(_update, settings=settings), every)
+    return start_updates(events, tables, location, partial(_update, settings=settings), every)
 
 
 def _update(batch: DataFrame, draft: Draft, settings: Settings) -> None:

@@ -95,11 +95,35 @@ def test_one_start_works_through_several_batches_including_an_empty_one(spark, t
     inbox, location = tmp_path / "inbox", str(tmp_path / "stored")
     for number, copies in enumerate([0, 2, 0, 3]):
         deliver(inbox, number, "port_calls", [{"vessel": "SHIP", "poi": 1, "date_arrive": day(5)}] * copies)
-    keep_best_calls(Tables(spark, str(inbox)).stream("port_calls", maxFilesPerTrigger="1"), location).awaitTermination()
+    file_by_file = Tables(spark, str(inbox)).stream("port_calls", maxFilesPerTrigger="1")
+    keep_best_calls(Tables(spark, port_calls=file_by_file), location).awaitTermination()
     stored = open_version(spark, location)
     assert (stored.number, tuples(BEST_CALLS.read(stored).select("versions"))) == (4, [(5,)])
 
 
+def test_a_file_with_other_columns_stops_a_running_stream_and_counts_once_mended(spark, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "stored")
+    calls, opened = inbox / "port_calls.parquet", {"vessel": "SHIP", "poi": 1, "date_arrive": day(5)}
+    deliver(inbox, 0, "port_calls", [opened])
+    # Made up for the test: a delivery with one column misnamed.
+    misnamed = pq.read_table(calls / "delivery-0.parquet").rename_columns({"date_depart": "departure"})
+    pq.write_table(misnamed, tmp_path / "misnamed.parquet")
+
+    running = keep_best_calls(Tables(spark, str(inbox)), location, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        (tmp_path / "misnamed.parquet").rename(calls / "delivery-1.parquet")
+        with pytest.raises(StreamingQueryException, match="date_depart.*delivery-1.parquet"):
+            running.awaitTermination(60)
+    finally:
+        running.stop()
+    assert open_version(spark, location).number == 1
+
+    deliver(inbox, 1, "port_calls", [{**opened, "date_depart": day(6)}])
+    resumed = queries.stream_upsert_port_calls(spark, str(inbox), location)
+    assert tuples(resumed.select("date_depart", "versions")) == [(day(6), 2)]
+
+
 def test_a_backlog_goes_in_bounded_batches_and_leaves_no_superseded_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
     for number in range(4):
