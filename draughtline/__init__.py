@@ -5,6 +5,7 @@ from draughtline.plans.run import VoyageRun
 from draughtline.session import start_session
 from draughtline.settings import CRUDE, GRAIN, DraughtRule, Settings
 from draughtline.sources.tables import Tables
+from draughtline.voyages.history import store_calls, stored_calls
 
 __all__ = [
     "CRUDE",
@@ -16,4 +17,6 @@ __all__ = [
     "publish_voyages",
     "published",
     "start_session",
+    "store_calls",
+    "stored_calls",
 ]

@@ -12,7 +12,8 @@ from draughtline.operators.joins import flag_present
 from draughtline.settings import GRAIN
 from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import VISIT_KEY, tracked_calls
+from draughtline.voyages.calls import tracked_calls
+from draughtline.voyages.layout import VISIT_KEY
 
 _SEED = 7
 _NEGLIGIBLE_SPREAD = 1e-12

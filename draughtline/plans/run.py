@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draughtline.functions.text import DISCHARGE, LOAD
+from draughtline.operators.joins import having_values
 from draughtline.operators.timeline import BusyKeys
 from draughtline.session import side_by_side
 from draughtline.settings import Settings
 from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
 from draughtline.voyages import calls, cleanup, discharges, loadings, outputs, reports
+from draughtline.voyages.history import CallHistory
+from draughtline.voyages.layout import Layout
 from draughtline.voyages.links import OPEN_NOTE, combine_links
 from draughtline.voyages.manual import manual_links
 from draughtline.voyages.rules import DISCHARGE_RULES, LOADING_RULES, strictest, unless_settled
@@ -60,12 +63,21 @@ class VoyageRun:
 
     Asking for a stage builds only what it needs. Stages that several others read are written to the checkpoint
     folder once, so the five results, and any analysis on top of them, share all the work. ``numbered`` replaces the
-    stage of that name, to match reports that were corrected after they got their ids.
+    stage of that name, to match reports that were corrected after they got their ids. With a ``history``, the calls
+    are taken from there, and go from their buckets to their visits without a shuffle or an intermediate table.
     """
 
-    def __init__(self, tables: Tables, settings: Settings = Settings(), numbered: DataFrame | None = None) -> None:
-        self.tables = tables
+    def __init__(
+        self,
+        tables: Tables,
+        settings: Settings = Settings(),
+        numbered: DataFrame | None = None,
+        history: CallHistory | None = None,
+    ) -> None:
+        self.tables = tables.replace(port_calls=history.port_calls) if history else tables
         self.settings = settings
+        self.layout = history.layout if history else Layout()
+        self._history = history
         self._stages: dict[str, Any] = {} if numbered is None else {"numbered": numbered}
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
@@ -87,7 +99,8 @@ class VoyageRun:
     def prepared(self) -> DataFrame:
         """The reports with repaired quantity and direction, and their side."""
         self.build("numbered", "tracked_calls")
-        return reports.prepare(self.numbered, self.tracked_calls, self.tables.vessel_tonnage, self.settings)
+        tonnage = self.tables.vessel_tonnage
+        return reports.prepare(self.numbered, self.tracked_calls, tonnage, self.settings, self.layout)
 
     @_stage
     def briefs(self) -> DataFrame:
@@ -102,17 +115,20 @@ class VoyageRun:
     @_stage
     def tracked_calls(self) -> DataFrame:
         """The classified calls of all ships whose number is known. No other stage reads the input's calls."""
-        return materialize(calls.cargo_calls(self.tables, self.settings), "calls")
+        if self._history is None:
+            return materialize(calls.cargo_calls(self.tables, self.settings), "calls")
+        sized = self.layout.with_tonnage(having_values(self._history.rows, "imo"), self.tables.vessel_tonnage)
+        return calls.with_cargo_signs(sized, self.tables.place_cargo, self.settings)
 
     @_stage
     def unloading_visits(self) -> DataFrame:
         """The visits at which a ship may have discharged the commodity."""
-        return materialize(calls.unloading_visits(self.tracked_calls, self.tables), "unloadings")
+        return materialize(calls.unloading_visits(self.tracked_calls, self.tables, self.layout), "unloadings")
 
     @_stage
     def loading_calls(self) -> DataFrame:
         """The calls at which a ship may have loaded the commodity."""
-        return materialize(calls.loading_calls(self.tracked_calls, self.tables), "loadings")
+        return materialize(calls.loading_calls(self.tracked_calls, self.tables, self.layout), "loadings")
 
     @_stage
     def busy(self) -> BusyKeys:
@@ -163,7 +179,7 @@ class VoyageRun:
     def screened(self) -> DataFrame:
         """The manual, matched and intermediate links, with the false discharges marked."""
         links = combine_links(self.matched_discharges, self.intermediate, self.manual)
-        visits = discharges.arrival_visits(self.unloading_visits, self.manual, self.tracked_calls)
+        visits = discharges.arrival_visits(self.unloading_visits, self.manual, self.tracked_calls, self.layout)
         return materialize(discharges.mark_false_discharges(links, visits, self.busy), "screened")
 
     @_stage

@@ -12,7 +12,8 @@ from draughtline.operators.timeline import BusyKeys, highest, lowest, scan
 from draughtline.settings import Settings
 from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import CALL_KEY, best_versions, with_handling, with_ship
+from draughtline.voyages.calls import best_versions, with_handling, with_ship
+from draughtline.voyages.layout import CALL_KEY
 
 _DRAUGHTS = ("draught_arrive", "draught_depart")
 _ORDER = ("date_arrive", "poi", "vessel")

@@ -15,7 +15,8 @@ from draughtline.operators.spans import sweep
 from draughtline.operators.timeline import closer, with_nearest
 from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import VISIT_KEY, busy_ships, closed_stays, tracked_calls, with_country
+from draughtline.voyages.calls import busy_ships, closed_stays, tracked_calls, with_country
+from draughtline.voyages.layout import VISIT_KEY
 from draughtline.voyages.reports import reported_arrival
 
 # What agents put before a ship's name for "motor vessel".

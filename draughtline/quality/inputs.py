@@ -14,7 +14,8 @@ from draughtline.operators.timeline import BusyKeys
 from draughtline.session import side_by_side
 from draughtline.sources.store import Draft, Version, open_version
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import CALL_KEY, with_region
+from draughtline.voyages.calls import with_region
+from draughtline.voyages.layout import CALL_KEY
 from draughtline.voyages.reports import OPERATION_KEY
 
 ACCEPTED = "accepted_reports"

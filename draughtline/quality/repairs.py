@@ -14,7 +14,7 @@ from draughtline.quality.names import suggest_aliases
 from draughtline.session import side_by_side
 from draughtline.sources.scratch import materialize
 from draughtline.sources.store import Draft, Version
-from draughtline.voyages.calls import VISIT_KEY, calls_of_visits
+from draughtline.voyages.layout import VISIT_KEY
 from draughtline.voyages.links import PASSAGE
 
 REPAIR_LOG = "repair_log"
@@ -51,7 +51,8 @@ def repair_reports(run: VoyageRun) -> DataFrame:
 
     linked = having_values(nearest_calls(reports, tables), "call_poi").join(reports.select("rec_id", "imo"), "rec_id")
     visits = materialize(linked.select("rec_id", "imo", "call_poi", "call_arrive").toDF("rec_id", *VISIT_KEY), "linked")
-    departures = calls_of_visits(run.tracked_calls, visits).groupBy(*VISIT_KEY).agg(F.max("date_depart").alias("last"))
+    calls = run.layout.of_visits(run.tracked_calls, visits)
+    departures = calls.groupBy(*VISIT_KEY).agg(F.max("date_depart").alias("last"))
     calls = lookup(visits, departures, VISIT_KEY).selectExpr(
         "rec_id", "poi AS new_poi", "date_arrive AS new_date_arrive", "last AS new_date_depart"
     )

@@ -19,7 +19,8 @@ from draughtline.sources.tables import Tables
 from draughtline.streaming.live import LiveTable, RevisedTable, distinct_parts
 from draughtline.streaming.sink import start_updates
 from draughtline.traffic.ports import STAY_GAP, STAY_KEY, call_spans, merge_stays
-from draughtline.voyages.calls import CALL_KEY, best_versions, classify_calls, is_discharge, is_loading, with_city
+from draughtline.voyages.calls import best_versions, classify_calls, is_discharge, is_loading, with_city
+from draughtline.voyages.layout import CALL_KEY
 
 _COUNTS = ("calls", "loadings", "discharges")
 _arrival_month = partial(month_label, "date_arrive")

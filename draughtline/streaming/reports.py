@@ -17,8 +17,9 @@ from draughtline.sources.store import Draft, Version
 from draughtline.sources.tables import Tables
 from draughtline.streaming.live import LiveTable
 from draughtline.streaming.sink import interleave, start_updates
-from draughtline.voyages.calls import VISIT_KEY, tracked_calls
+from draughtline.voyages.calls import tracked_calls
 from draughtline.voyages.catalog import select_commodity
+from draughtline.voyages.layout import VISIT_KEY
 from draughtline.voyages.reports import OPERATION_KEY, is_unstated, shown_direction
 
 

@@ -19,9 +19,10 @@ from draughtline.sources.store import Draft
 from draughtline.sources.tables import Tables
 from draughtline.streaming.live import LiveTable, RevisedTable, distinct_parts
 from draughtline.streaming.sink import interleave, start_updates
-from draughtline.voyages.calls import VISIT_KEY, classify_calls, is_discharge
+from draughtline.voyages.calls import classify_calls, is_discharge
 from draughtline.voyages.catalog import select_commodity
 from draughtline.voyages.discharges import with_next_discharge
+from draughtline.voyages.layout import VISIT_KEY
 
 OPEN = "OPEN"
 DISCHARGED = "DISCHARGED"

@@ -17,15 +17,8 @@ from draughtline.operators.timeline import BusyKeys
 from draughtline.settings import Settings
 from draughtline.sources.schemas import TIME
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import (
-    CALL_KEY,
-    classify_calls,
-    closed_stays,
-    is_discharge,
-    is_loading,
-    tracked_calls,
-    with_city,
-)
+from draughtline.voyages.calls import classify_calls, closed_stays, is_discharge, is_loading, tracked_calls, with_city
+from draughtline.voyages.layout import CALL_KEY
 
 # Calls of one ship in one city, such as at the anchorage and then at a berth, are one stay if this close together.
 STAY_KEY = ("vessel", "country", "city")

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draughtline.settings import Settings
+from draughtline.sources.scratch import scratch_path
+from draughtline.sources.store import open_version
 from draughtline.sources.tables import Tables
 from draughtline.traffic import network, ports, ships
+from draughtline.traffic.utilisation import fleet_months
+from draughtline.voyages.history import store_calls, stored_calls
 
 
 def vessel_legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +18,13 @@ def vessel_legs(spark: SparkSession, folder: str) -> DataFrame:
     return ships.sea_legs(Tables(spark, folder))
 
 
+def fleet_utilisation(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Each ship's port, laden and ballast hours by month, from the stored calls, which are stored if there are none."""
+    tables, location = Tables(spark, folder), location or scratch_path(spark, "calls")
+    history = stored_calls(spark, location) if open_version(spark, location).number else store_calls(tables, location)
+    return fleet_months(history, tables.vessel_tonnage)
+
+
 def shuttle_vessels(spark: SparkSession, folder: str) -> DataFrame:
     """Ships that go back and forth between two cities, whose voyages are easily confused."""
     return ships.find_shuttles(Tables(spark, folder))

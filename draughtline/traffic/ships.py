@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,33 +11,45 @@ from pyspark.sql import functions as F
 from draughtline.functions.measures import exact_mean
 from draughtline.functions.times import SECONDS_PER_DAY, hours_between, seconds_between
 from draughtline.operators.joins import having_values
-from draughtline.operators.timeline import highest, lowest, scan, total
+from draughtline.operators.timeline import BusyKeys, highest, lowest, scan, total
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import VISIT_KEY, busy_ships, draught_signs, tracked_calls, with_city
+from draughtline.voyages.calls import busy_ships, draught_signs, tracked_calls, with_city
+from draughtline.voyages.layout import VISIT_KEY, Layout
+
+LOADED, DISCHARGED = "LOADED", "DISCHARGED"
 
 _TRACK_ORDER = ("date_arrive", "poi")
 
 
 def sea_legs(tables: Tables) -> DataFrame:
     """One row for each two consecutive visits of a ship, with what it last did to its cargo before sailing."""
-    calls = tracked_calls(tables.port_calls, tables)
-    visits = calls.groupBy(*VISIT_KEY).agg(F.max("date_depart").alias("date_depart"), *draught_signs())
+    return legs_between(ended_visits(tracked_calls(tables.port_calls, tables)), busy_ships(tables)).drop("stay_start")
+
+
+def ended_visits(calls: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Each visit among the calls of known ships, with its latest departure and its ``draught_signs``."""
+    return layout.per_visit(calls, F.max("date_depart").alias("date_depart"), *draught_signs())
+
+
+def legs_between(visits: DataFrame, busy: BusyKeys, ship: Sequence[str] = ("imo",)) -> DataFrame:
+    """The legs between the ``ended_visits`` of each ``ship``. ``stay_start`` is the arrival before the departure."""
     operation = F.when(F.col("fell") | F.col("rose"), F.struct(*_TRACK_ORDER, "fell"))
     history = {
         "leg_no": total(F.lit(1)),
         "previous": highest(F.struct(*_TRACK_ORDER, "date_depart")),
         "operation": highest(operation),
     }
-    arrivals = scan(visits, ["imo"], _TRACK_ORDER, busy_ships(tables), before=history)
+    arrivals = scan(visits, ship, _TRACK_ORDER, busy, before=history)
     return arrivals.where(F.col("leg_no") > 0).select(
-        "imo",
+        *ship,
         "leg_no",
+        F.col("previous.date_arrive").alias("stay_start"),
         "previous.date_depart",
         F.col("previous.poi").alias("poi_depart"),
         "date_arrive",
         F.col("poi").alias("poi_arrive"),
         hours_between("previous.date_depart", "date_arrive").alias("sea_hours"),
-        F.when(F.col("operation.fell"), "DISCHARGED").when(~F.col("operation.fell"), "LOADED").alias("last_operation"),
+        F.when(F.col("operation.fell"), DISCHARGED).when(~F.col("operation.fell"), LOADED).alias("last_operation"),
     )
 
 

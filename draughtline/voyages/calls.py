@@ -12,11 +12,7 @@ from draughtline.operators.joins import broadcast_if_small, having_values, looku
 from draughtline.operators.timeline import BusyKeys
 from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
-
-# AIS can send one stay several times, as repeats or corrections. All its rows share these values, by the name that
-# the ship sends or by its number.
-CALL_KEY = ("vessel", "poi", "date_arrive")
-VISIT_KEY = ("imo", "poi", "date_arrive")
+from draughtline.voyages.layout import CALL_KEY, TRACK, VISIT_KEY, Layout
 
 
 def tracked_calls(calls: DataFrame, tables: Tables) -> DataFrame:
@@ -70,7 +66,12 @@ def enrich_calls(tables: Tables) -> DataFrame:
 
 def classify_calls(calls: DataFrame, tables: Tables, settings: Settings = Settings()) -> DataFrame:
     """Add the ship, what the place handles, and ``draught_drop`` and ``draught_rise``. No flag is ever null."""
-    handled = with_handling(with_ship(calls, tables), tables.place_cargo, settings.commodity)
+    return with_cargo_signs(with_ship(calls, tables), tables.place_cargo, settings)
+
+
+def with_cargo_signs(calls: DataFrame, place_cargo: DataFrame, settings: Settings) -> DataFrame:
+    """The same for calls that already have their ship's ``dwt``."""
+    handled = with_handling(calls, place_cargo, settings.commodity)
     return handled.withColumns({"draught_drop": draught_drop(settings.draught), "draught_rise": draught_rise()})
 
 
@@ -114,25 +115,20 @@ def cargo_calls(tables: Tables, settings: Settings) -> DataFrame:
     return classified.select(*VISIT_KEY, "date_depart", *draughts, "loads", "unloads")
 
 
-def calls_of_visits(calls: DataFrame, visits: DataFrame) -> DataFrame:
-    """The ``calls``, which have their ``imo``, that belong to one of the ``visits``."""
-    return lookup(calls, visits.select(*VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
-
-
-def unloading_visits(calls: DataFrame, tables: Tables) -> DataFrame:
+def unloading_visits(calls: DataFrame, tables: Tables, layout: Layout = Layout()) -> DataFrame:
     """The visits among the ``cargo_calls`` to places that unload, with their location and their ``draught_balance``.
 
     ``drops`` counts the AIS rows of a visit that show a discharge.
     """
     drops = F.count_if("draught_drop").alias("drops")
-    visits = calls.where("unloads").groupBy(*VISIT_KEY).agg(drops, *draught_balance())
+    visits = layout.per_visit(calls.where("unloads"), drops, *draught_balance()).drop(TRACK)
     return with_region(with_city(visits, tables.places), tables.countries)
 
 
-def loading_calls(calls: DataFrame, tables: Tables) -> DataFrame:
+def loading_calls(calls: DataFrame, tables: Tables, layout: Layout = Layout()) -> DataFrame:
     """The distinct loadings among the ``cargo_calls``, with their location. ``copies`` counts the rows of each."""
     heavier = calls.where(F.col("loads") & draught_rise())
-    loadings = heavier.groupBy(*VISIT_KEY, "date_depart").agg(F.count("*").alias("copies"))
+    loadings = layout.per_visit(heavier, F.count("*").alias("copies"), also=["date_depart"]).drop(TRACK)
     return with_region(with_city(loadings, tables.places), tables.countries)
 
 

@@ -13,7 +13,8 @@ from draughtline.functions.times import TICK
 from draughtline.operators.joins import having_values, lookup, overlap_join
 from draughtline.operators.timeline import BusyKeys, with_group_totals, with_nearest
 from draughtline.settings import Settings
-from draughtline.voyages.calls import VISIT_KEY, calls_of_visits, draught_balance
+from draughtline.voyages.calls import draught_balance
+from draughtline.voyages.layout import TRACK, Layout
 from draughtline.voyages.links import INTERMEDIATE_NOTE, LINK_COLUMNS, combine_links
 from draughtline.voyages.rules import (
     DISCHARGE_RULES,
@@ -94,10 +95,12 @@ def intermediate_links(links: DataFrame, visits: DataFrame, busy: BusyKeys) -> D
     )
 
 
-def arrival_visits(unloading_visits: DataFrame, manual: DataFrame, calls: DataFrame) -> DataFrame:
+def arrival_visits(
+    unloading_visits: DataFrame, manual: DataFrame, calls: DataFrame, layout: Layout = Layout()
+) -> DataFrame:
     """The draught balance of every visit that a link can arrive at. Only ``manual`` ones reach other places."""
-    entered = calls_of_visits(calls.where(~F.col("unloads")), manual.withColumnRenamed("poi_arrive", "poi"))
-    balances = entered.groupBy(*VISIT_KEY).agg(*draught_balance())
+    entered = layout.of_visits(calls.where(~F.col("unloads")), manual.withColumnRenamed("poi_arrive", "poi"))
+    balances = layout.per_visit(entered, *draught_balance()).drop(TRACK)
     return balances.union(unloading_visits.select(*balances.columns))
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draughtline.plans.run import VoyageRun
+from draughtline.settings import Settings
 from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
 from draughtline.voyages import calls, reports
 from draughtline.voyages.catalog import build_catalog
 from draughtline.voyages.discharges import discharge_links
+from draughtline.voyages.layout import VISIT_KEY
 from draughtline.voyages.links import link_rows
 from draughtline.voyages.loadings import loading_links
 from draughtline.voyages.manual import manual_links
@@ -28,7 +30,7 @@ def enrich_port_calls(spark: SparkSession, folder: str) -> DataFrame:
 def classify_cargo_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Every AIS call with whether its place handles grain, and whether its draught rose or dropped."""
     tables = Tables(spark, folder)
-    classified = calls.classify_calls(tables.port_calls, tables)
+    classified = calls.classify_calls(tables.port_calls, tables, Settings.of(spark))
     located = calls.with_region(calls.with_city(classified, tables.places), tables.countries)
     return located.withColumnsRenamed({"loads": "loads_grain", "unloads": "unloads_grain"}).select(
         *("vessel", "imo", "dwt", "poi", "country", "city", "region"),
@@ -60,7 +62,7 @@ def infer_direction(spark: SparkSession, folder: str) -> DataFrame:
     run = VoyageRun.over(spark, folder)
     unstated = run.numbered.where(reports.is_unstated())
     visits = reports.unstated_visits(unstated, calls.tracked_calls(run.tables.port_calls, run.tables))
-    return reports.resolve_directions(unstated, visits).select("rec_id", *calls.VISIT_KEY, "direction")
+    return reports.resolve_directions(unstated, visits).select("rec_id", *VISIT_KEY, "direction")
 
 
 def blank_placeholder_ports(spark: SparkSession, folder: str) -> DataFrame:

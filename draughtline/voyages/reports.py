@@ -23,8 +23,9 @@ from draughtline.operators.numbering import number_rows
 from draughtline.settings import Settings
 from draughtline.sources.schemas import SCHEMAS, TIME, TONNES
 from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import VISIT_KEY, calls_of_visits, draught_signs, tracked_calls, with_region
+from draughtline.voyages.calls import draught_signs, tracked_calls, with_region
 from draughtline.voyages.catalog import select_commodity
+from draughtline.voyages.layout import VISIT_KEY, Layout
 
 # A quantity is suspect below this many tonnes, or above this multiple of the ship's deadweight.
 SMALLEST_CARGO = 1000
@@ -50,7 +51,9 @@ def number_reports(tables: Tables, settings: Settings) -> DataFrame:
     return numbered.withColumnsRenamed(_RENAMED).select(*REPORT_COLUMNS)
 
 
-def prepare(reports: DataFrame, calls: DataFrame, tonnage: DataFrame, settings: Settings) -> DataFrame:
+def prepare(
+    reports: DataFrame, calls: DataFrame, tonnage: DataFrame, settings: Settings, layout: Layout = Layout()
+) -> DataFrame:
     """Repair quantities and directions, and add the ``side`` of the voyage that each report tells of, if any.
 
     The few corrections are worked out on narrow rows, so that whole reports are shuffled once at most, by their id.
@@ -59,7 +62,7 @@ def prepare(reports: DataFrame, calls: DataFrame, tonnage: DataFrame, settings:
     repaired = repair(reports.select("rec_id", "imo", "quantity"), tonnage)
     revised = repaired.where("NOT quantity <=> reported_quantity").selectExpr("rec_id", "struct(quantity) AS revised")
     unstated = reports.where(is_unstated()).select("rec_id", *VISIT_KEY)
-    shown = lookup(unstated, unstated_visits(reports, calls), VISIT_KEY, "inner").select("rec_id", "shown")
+    shown = lookup(unstated, unstated_visits(reports, calls, layout), VISIT_KEY, "inner").select("rec_id", "shown")
     corrected = reports.join(revised, "rec_id", "left").join(shown, "rec_id", "left").withColumns(
         {
             "quantity": F.when(F.col("revised").isNull(), F.col("quantity")).otherwise(F.col("revised.quantity")),
@@ -145,10 +148,10 @@ def shown_direction() -> Column:
     return F.when(F.col("fell"), DISCHARGE).when(F.col("rose"), LOAD)
 
 
-def unstated_visits(reports: DataFrame, calls: DataFrame) -> DataFrame:
+def unstated_visits(reports: DataFrame, calls: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The visits that reports with an unstated direction refer to, with the direction ``shown`` there, if any is."""
-    named = calls_of_visits(calls.where(draught_changed()), reports.where(is_unstated()))
-    return named.groupBy(*VISIT_KEY).agg(*draught_signs()).select(*VISIT_KEY, shown_direction().alias("shown"))
+    named = layout.of_visits(calls.where(draught_changed()), reports.where(is_unstated()))
+    return layout.per_visit(named, *draught_signs()).select(*VISIT_KEY, shown_direction().alias("shown"))
 
 
 def resolve_directions(reports: DataFrame, visits: DataFrame) -> DataFrame:
