@@ -14,15 +14,18 @@ from draughtline.functions.times import moment
 from draughtline.plans.run import VoyageRun
 from draughtline.session import side_by_side
 from draughtline.settings import GRAIN, Settings
-from draughtline.sources.scratch import scratch_scope
+from draughtline.sources.names import Namespace
+from draughtline.sources.scratch import scratch_path, scratch_scope
 from draughtline.sources.store import Draft, Version, open_version
 from draughtline.sources.tables import Tables
+from draughtline.voyages.history import CallHistory
 
 VOYAGES = "voyages"
 DISCARDS = "discards"
 UNMATCHED_LOADS = "unmatched_loads"
 UNMATCHED_DISCHARGES = "unmatched_discharges"
 COVERAGE_LOG = "coverage_log"
+OUTPUTS = (VOYAGES, DISCARDS, UNMATCHED_LOADS, UNMATCHED_DISCHARGES, COVERAGE_LOG)
 
 
 def _announce(table: str) -> None:
@@ -30,7 +33,12 @@ def _announce(table: str) -> None:
 
 
 def publish_voyages(
-    tables: Tables, location: str, settings: Settings = Settings(), progress: Callable[[str], None] = _announce
+    tables: Tables,
+    location: str,
+    settings: Settings = Settings(),
+    progress: Callable[[str], None] = _announce,
+    namespace: str | None = None,
+    history: CallHistory | None = None,
 ) -> Version:
     """Check the inputs, run the job, and publish its results under ``location``, apart from other commodities.
 
@@ -38,11 +46,27 @@ def publish_voyages(
     results until all five are written, so a run that was stopped is simply started again. Repeating a run time
     replaces that run's entry in the log. ``progress`` is told of each table before it is written, and can stop the
     run by raising an error.
+
+    With a ``namespace``, every session can then query ``<namespace>.voyages`` and the other four. With a ``history``,
+    the calls come from there and not from ``port_calls``.
     """
-    tables.require_valid()
+    run = VoyageRun(tables, settings, history=history)
+    run.tables.require_valid()
     draft = Draft(published(tables.spark, location, settings.commodity))
+    if names := namespace and Namespace(tables.spark, namespace):
+        names.require_free(draft.base.location, OUTPUTS)
     with scratch_scope(tables.spark):
-        return publish_run(VoyageRun(tables, settings), draft, progress)
+        version = publish_run(run, draft, progress)
+    if names:
+        names.show(version)
+    return version
+
+
+def published_or_built(tables: Tables, location: str | None, settings: Settings) -> Version:
+    """The latest publication at a location. If there is none it is built, without a location in the scratch folder."""
+    location = location or scratch_path(tables.spark, "published")
+    publication = published(tables.spark, location, settings.commodity)
+    return publication if publication.number else publish_voyages(tables, location, settings)
 
 
 def publish_run(run: VoyageRun, draft: Draft, progress: Callable[[str], None] = _announce) -> Version:
