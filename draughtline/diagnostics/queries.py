@@ -1,14 +1,20 @@
-"""The studies of the grain matching as queries over the tables in a folder."""
+"""The studies of the grain matching as queries over the tables in a folder.
+
+Those that take a ``location`` start from the tables published there, and match nothing again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draughtline.diagnostics import consistency, gaps, overrides, thresholds
+from draughtline.diagnostics import consistency, gaps, overrides, proposals, thresholds
+from draughtline.operators.timeline import BusyKeys
+from draughtline.plans.publish import published_or_built
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import Settings
+from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
-from draughtline.trade.movements import reconcile
+from draughtline.trade.queries import cargo_movements
 
 
 def calibrate_draught_ratio(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +37,13 @@ def override_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return overrides.agreement(VoyageRun.over(spark, folder))
 
 
+def propose_overrides(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Unmatched loadings and discharges paired with each other, and stored as overrides for analysts to accept."""
+    settings = Settings.of(spark)
+    publication = published_or_built(Tables(spark, folder), location, settings)
+    return proposals.publish_proposals(publication, settings).read(proposals.PAIRED_REPORTS)
+
+
 def unmatched_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Why each grain report without a voyage has none."""
     return gaps.explain_unmatched(VoyageRun.over(spark, folder))
@@ -71,7 +84,8 @@ def quantity_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return consistency.differing_cargoes(VoyageRun.over(spark, folder))
 
 
-def overloaded_ships(spark: SparkSession, folder: str) -> DataFrame:
+def overloaded_ships(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Ships whose movements add up to more than they can carry at once, a sign of cargo counted twice."""
-    run = VoyageRun.over(spark, folder)
-    return consistency.overloads(reconcile(run), run.tables.vessel_tonnage, run.busy)
+    passages = cargo_movements(spark, folder, location).select("imo", "date_depart", "date_arrive", "tonnes")
+    movements = materialize(passages, "movements")
+    return consistency.overloads(movements, Tables(spark, folder).vessel_tonnage, BusyKeys.measure(movements, ["imo"]))

@@ -1,4 +1,7 @@
-"""The models as queries over the tables in a folder. They learn from the time before July 2024."""
+"""The models as queries over the tables in a folder. They learn from the time before July 2024.
+
+Those that take a ``location`` start from the voyages published there, and match nothing again.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,7 @@ from draughtline.learning import choices, destinations, exports, fleet, passages
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
-from draughtline.trade.movements import reconcile
-from draughtline.trade.statistics import cumulative_exports
+from draughtline.trade.queries import cargo_movements, export_pace
 
 
 def predict_direction(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,10 +34,9 @@ def learn_discharge_choice(spark: SparkSession, folder: str) -> DataFrame:
     return choices.choose_discharges(VoyageRun.over(spark, folder))
 
 
-def predict_transit_time(spark: SparkSession, folder: str) -> DataFrame:
+def predict_transit_time(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """How many days a cargo needs to reach a given discharge place, as known at its departure."""
-    run = VoyageRun.over(spark, folder)
-    return passages.predict_transits(reconcile(run), run.tables)
+    return passages.predict_transits(cargo_movements(spark, folder, location), Tables(spark, folder))
 
 
 def score_unusual_voyages(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +49,6 @@ def cluster_vessels(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.cluster_ships(Tables(spark, folder), commodity=Settings.of(spark).commodity)
 
 
-def forecast_exports(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_exports(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each country's grain exports forecast three months ahead, next to what was shipped."""
-    return exports.forecast(cumulative_exports(reconcile(VoyageRun.over(spark, folder))))
+    return exports.forecast(export_pace(spark, folder, location))

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draughtline.plans.publish import VOYAGES, publish_voyages, published
+from draughtline.plans.publish import VOYAGES, published, published_or_built
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import CRUDE, GRAIN, Settings
 from draughtline.sources.scratch import scratch_path
@@ -18,8 +18,10 @@ from draughtline.trade import statistics
 from draughtline.trade.afloat import afloat_by_day
 from draughtline.trade.backfill import backfill_exports, export_revisions
 from draughtline.trade.balancing import balance_flows
+from draughtline.trade.companies import DIRECTORY, company_flows, publish_directory
 from draughtline.trade.movements import movements_of, reconcile, trace_origins
 from draughtline.trade.ports import port_balance
+from draughtline.trade.publish import LEDGER, publish_statistics, published_afloat
 
 REPLAYED_RUNS = (
     Settings(GRAIN, datetime(2024, 7, 1)),
@@ -42,10 +44,13 @@ def trade_flows(spark: SparkSession, folder: str, location: str | None = None) -
     return statistics.monthly_flows(cargo_movements(spark, folder, location))
 
 
-def grain_afloat_daily(spark: SparkSession, folder: str) -> DataFrame:
+def grain_afloat_daily(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The grain at sea on each day by destination country, including cargoes still under way."""
-    run = VoyageRun.over(spark, folder)
-    return afloat_by_day(reconcile(run), run.open_cargoes, run.settings.run_time)
+    if location is None:
+        run = VoyageRun.over(spark, folder)
+        return afloat_by_day(reconcile(run), run.open_cargoes, run.settings.run_time)
+    publication = published(spark, location, Settings.of(spark).commodity)
+    return published_afloat(publication, cargo_movements(spark, folder, location))
 
 
 def route_transit_times(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -63,10 +68,24 @@ def export_pace(spark: SparkSession, folder: str, location: str | None = None) -
     return statistics.cumulative_exports(cargo_movements(spark, folder, location))
 
 
-def trace_cargo_origins(spark: SparkSession, folder: str) -> DataFrame:
+def trace_cargo_origins(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Re-exported grain followed back through transshipment ports to where it was first loaded."""
-    run = VoyageRun.over(spark, folder)
-    return trace_origins(reconcile(run), run.tables.places)
+    return trace_origins(cargo_movements(spark, folder, location), Tables(spark, folder).places)
+
+
+def publish_trade_statistics(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The monthly ledger by first origin and destination, stored with the other statistics of the published voyages."""
+    tables = Tables(spark, folder)
+    return publish_statistics(published_or_built(tables, location, Settings.of(spark)), tables.places).read(LEDGER)
+
+
+def company_trade_flows(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Who ships how much grain to whom each year, by a directory of companies that is stored anew from all reports."""
+    tables = Tables(spark, folder)
+    voyages = published_or_built(tables, location, Settings.of(spark)).read(VOYAGES)
+    directory = publish_directory(tables.agent_reports, location or scratch_path(spark, "published")).read(DIRECTORY)
+    parties = voyages.select("rec_id", "supplier", "receiver").distinct()
+    return company_flows(movements_of(voyages, tables.places), parties, directory)
 
 
 def balance_trade_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +96,8 @@ def balance_trade_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_port_balance(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Grain loaded and discharged per port and month, from the published tables, which are built if there are none."""
-    tables, settings, location = Tables(spark, folder), Settings.of(spark), location or scratch_path(spark, "published")
-    publication = published(spark, location, settings.commodity)
-    if VOYAGES not in publication.tables:
-        publication = publish_voyages(tables, location, settings)
+    tables = Tables(spark, folder)
+    publication = published_or_built(tables, location, Settings.of(spark))
     publication.create_views("published_")
     return port_balance(publication, tables.places)
 
