@@ -1,4 +1,4 @@
-"""The command line: build and publish voyages, refresh or replay them, and run any query or SQL."""
+"""The command line: store calls, publish voyages and statistics, refresh or replay them, and run any query or SQL."""
 
 from __future__ import annotations
 
@@ -15,9 +15,12 @@ from draughtline.plans.changes import refresh_ship_voyages, ship_voyages, store_
 from draughtline.plans.publish import COVERAGE_LOG, publish_voyages, published
 from draughtline.session import configured, start_session
 from draughtline.settings import COMMODITY_SETTING, GRAIN, RUN_TIME_SETTING, Settings
+from draughtline.sources.names import Namespace, NamespaceTaken
 from draughtline.sources.schemas import InvalidInput
 from draughtline.sources.tables import Tables
 from draughtline.trade.backfill import backfill_exports, export_revisions
+from draughtline.trade.publish import publish_statistics, published_statistics
+from draughtline.voyages.history import store_calls, stored_calls
 
 _QUERY_PACKAGES = ("plans", "voyages", "diagnostics", "quality", "trade", "traffic", "streaming", "learning")
 
@@ -42,14 +45,41 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except InvalidInput as refusal:
         raise SystemExit(f"input refused: {refusal}") from refusal
+    except NamespaceTaken as refusal:
+        raise SystemExit(f"namespace refused: {refusal}") from refusal
 
 
 def _build(options: argparse.Namespace) -> None:
-    version = publish_voyages(Tables(start_session(), options.tables), options.location, _settings(options))
+    tables, settings = Tables(start_session(), options.tables), _settings(options)
+    history = stored_calls(tables.spark, options.calls) if options.calls else None
+    version = publish_voyages(tables, options.location, settings, namespace=options.namespace, history=history)
     print(f"published version {version.number} at {version.location}")
     version.read(COVERAGE_LOG).orderBy("date_run", ascending=False).show(truncate=False)
 
 
+def _name(options: argparse.Namespace) -> None:
+    version = published(start_session(), options.location, options.commodity, options.version)
+    Namespace(version.spark, options.namespace).show(version)
+    print(f"{options.namespace} shows version {version.number} of {version.location}")
+
+
+def _statistics(options: argparse.Namespace) -> None:
+    tables = Tables(start_session(), options.tables)
+    publication = published(tables.spark, options.location, options.commodity)
+    version = publish_statistics(publication, tables.places, options.namespace)
+    print(f"published version {version.number} at {version.location}")
+
+
+def _store_calls(options: argparse.Namespace) -> None:
+    history = store_calls(Tables(start_session(), options.tables), options.location, options.buckets)
+    print(f"stored {history.rows.count()} calls at {options.location}")
+
+
+def _calls(options: argparse.Namespace) -> None:
+    calls = stored_calls(start_session(), options.location).of_ship(options.imo, options.since, options.until)
+    _deliver(calls.orderBy("date_arrive", "poi"), options.output)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     tables, settings = Tables(start_session(), options.tables), _settings(options)
     if options.since:
@@ -77,7 +107,8 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     spark = start_session()
-    published(spark, options.location, options.commodity).create_views()
+    for opened in (published, published_statistics):
+        opened(spark, options.location, options.commodity).create_views()
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -123,8 +154,37 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="draughtline", description=__doc__)
     commands = parser.add_subparsers(required=True)
     build = commands.add_parser("build", parents=[job], help="build the voyages and publish the five tables")
+    build.add_argument("--namespace", help="catalogue namespace in which all sessions find the tables by name")
+    build.add_argument("--calls", help="take the calls from this folder of store-calls, not from port_calls")
     build.set_defaults(command=_build)
 
+    name = commands.add_parser("name", help="show a published version under lasting names, or go back to an older one")
+    name.add_argument("location", help="folder where the results are published")
+    name.add_argument("namespace", help="catalogue namespace for the five tables")
+    name.add_argument("--commodity", default=GRAIN, help="commodity letter (default: R, grain)")
+    name.add_argument("--version", type=int, help="number of the version (default: the latest)")
+    name.set_defaults(command=_name)
+
+    statistics = commands.add_parser("statistics", help="publish the trade statistics of the published voyages")
+    statistics.add_argument("tables", help="folder of the table places")
+    statistics.add_argument("location", help="folder where the voyages are published")
+    statistics.add_argument("--commodity", default=GRAIN, help="commodity letter (default: R, grain)")
+    statistics.add_argument("--namespace", help="catalogue namespace for the statistics, other than the voyages' own")
+    statistics.set_defaults(command=_statistics)
+
+    store = commands.add_parser("store-calls", help="store the enriched calls for reading by ship and period")
+    store.add_argument("tables", help="folder of the input tables")
+    store.add_argument("location", help="folder where the calls are stored")
+    store.add_argument("--buckets", type=int, help="number of buckets (default: one for every 20 million calls)")
+    store.set_defaults(command=_store_calls)
+
+    calls = commands.add_parser("calls", parents=[answer], help="read the stored calls of one ship")
+    calls.add_argument("location", help="folder where the calls are stored")
+    calls.add_argument("imo", type=int, help="the ship's number")
+    calls.add_argument("--since", type=utc_time, help="first time of arrival")
+    calls.add_argument("--until", type=utc_time, help="only arrivals before this time")
+    calls.set_defaults(command=_calls)
+
     refresh = commands.add_parser("refresh", parents=[job], help="keep a voyage table up to date ship by ship")
     refresh.add_argument("--since", type=utc_time, help="rebuild only ships with input from then on (default: all)")
     refresh.set_defaults(command=_refresh)

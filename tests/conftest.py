@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=1g",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = start_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

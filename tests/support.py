@@ -11,11 +11,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from draughtline.plain_sql import complete_sql, plain_sql
+from draughtline.session import configured
 from draughtline.sources.schemas import SCHEMAS
 
 
@@ -50,6 +52,27 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the file scans of a query without a shuffle hand on, once it has run."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
+def shuffles_above(rows: DataFrame, source: str) -> int:
+    """The most shuffles that a query plans between any scan of the named source and its result."""
+
+    def count(node: JavaObject) -> list[int]:
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        if not children:
+            return [0] if source in node.simpleString(1000) else []
+        return [below + (node.nodeName() == "Exchange") for child in children for below in count(child)]
+
+    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+        return max(count(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+
+
 @cache
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the input tables of a folder as views."""
