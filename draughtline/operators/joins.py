@@ -46,9 +46,13 @@ def broadcast_if_small(table: DataFrame, *sources: DataFrame) -> DataFrame:
 
     Spark takes a join to be as large as the product of its sides, so it wouldn't broadcast two small joined lookups.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = sum(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for source in sources)
-    return F.broadcast(table) if size <= threshold else table
+    return F.broadcast(table) if fits_broadcast(*sources) else table
+
+
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Whether the tables together are, as far as Spark knows their size, below its threshold for a broadcast."""
+    threshold = tables[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables) <= threshold
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

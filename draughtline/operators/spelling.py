@@ -22,7 +22,8 @@ def root_spellings(texts: DataFrame, least_ratio: float = 2) -> DataFrame:
     """
     if least_ratio <= 1:
         raise ValueError("a parent must be more frequent than its misspelling")
-    ranked = number_rows(texts.select("text", "mentions", (-texts.mentions).alias("rarity")), ["rarity", "text"], "rank")
+    counted = texts.select("text", "mentions", (-texts.mentions).alias("rarity"))
+    ranked = number_rows(counted, ["rarity", "text"], "rank")
     patterns = materialize(_patterns(spread(ranked, "rank")), "patterns")
     leaders = patterns.groupBy("pattern").agg(
         F.min("rank").alias("leader"), F.max("mentions").alias("most"), F.min("mentions").alias("fewest")

@@ -80,7 +80,8 @@ def store_calls(tables: Tables, location: str, buckets: int | None = None) -> Ca
     anywhere = F.xxhash64(*CALL_KEY, F.spark_partition_id())
     calls = enrich_calls(tables).withColumns({TRACK: ByShip(busy).track(), _PERIOD: month_start("date_arrive")})
     floods = BusyKeys.measure(calls.where(busy.holds_row() & F.col("imo").isNotNull()), [TRACK])
-    calls = calls.withColumn(TRACK, F.when(F.col("imo").isNull() | floods.holds_row(), anywhere).otherwise(calls[TRACK]))
+    scattered = F.col("imo").isNull() | floods.holds_row()
+    calls = calls.withColumn(TRACK, F.when(scattered, anywhere).otherwise(F.col(TRACK)))
 
     writer = calls.repartition(buckets, TRACK).write.partitionBy(_PERIOD).bucketBy(buckets, TRACK).sortBy(*_ORDER)
     writer.saveAsTable(name, "parquet", path=f"{location}/{name}")
