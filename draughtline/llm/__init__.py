@@ -1,7 +1,7 @@
-"""Preparing text corpora for training language models: filtering, deduplication, decontamination and packing.
+"""Preparing text corpora for training language models: filtering, deduplication, tokens, packing and embeddings.
 
-Operators take a DataFrame with a string column ``text`` (``url`` for the URL filter). These rules hold for all of
-them, and each docstring adds its own:
+Operators take a DataFrame with a string column ``text``, or else ``url`` or a column of vectors. These rules hold for
+all of them, and each docstring adds its own:
 
 - Every row is judged, repeated rows each by themselves, and a table without rows gives a result without rows.
 - A null text counts as an empty one. Texts are read whole, however long, so a task needs memory in proportion to the

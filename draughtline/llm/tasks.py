@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
 from threading import Lock
 from typing import Any
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from draughtline.session import configured
 from draughtline.sources.files import Folder
 from draughtline.sources.scratch import application_folder
 
@@ -42,7 +44,7 @@ def computed(
     arrow_fields = to_arrow_schema(fields)
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        parts = [_batch(kernel(*part), arrow_fields) for part in _slices(arrays, slice_bytes)]
+        parts = [_batch(kernel(*part), arrow_fields) for part in slices(arrays, slice_bytes)]
         return pa.Table.from_batches(parts, arrow_fields).to_struct_array().combine_chunks()
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
@@ -56,7 +58,7 @@ def derived_rows(inputs: DataFrame, kernel: Kernel, schema: str, slice_bytes: in
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch.columns, slice_bytes):
+            for part in slices(batch.columns, slice_bytes):
                 yield _batch(kernel(*part), arrow_fields)
 
     return inputs.toDF(*(f"input_{number}" for number in range(len(inputs.columns)))).mapInArrow(derive, schema)
@@ -82,16 +84,25 @@ def prepare_workers(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext.applicationId)
 
 
-def _batch(columns: Sequence[Any], fields: pa.Schema) -> pa.RecordBatch:
-    typed = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
-    return pa.record_batch(typed, schema=fields)
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For steps that end in stored tables: their shuffle files go at once, and not at the next garbage collection."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def _slices(arrays: list[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
-    ends = np.cumsum(pc.binary_length(arrays[0]).to_numpy(), dtype=np.int64)
+def slices(arrays: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
+    """The same rows of all arrays, as many at a time as fill about ``slice_bytes`` of the first: texts or vectors."""
+    if pa.types.is_list(arrays[0].type):
+        ends = 8 * np.cumsum(pc.list_value_length(arrays[0]).to_numpy(), dtype=np.int64)
+    else:
+        ends = np.cumsum(pc.binary_length(arrays[0]).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(ends):
         fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + slice_bytes, "right")
         stop = min(max(int(fitting), start + 1), start + SLICE_ROWS)
         yield [array[start:stop] for array in arrays]
         start = stop
+
+
+def _batch(columns: Sequence[Any], fields: pa.Schema) -> pa.RecordBatch:
+    typed = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
+    return pa.record_batch(typed, schema=fields)
