@@ -5,14 +5,18 @@ substrings, so equal windows have equal anchors wherever they stand, and consecu
 
 1. Texts are cut into *segments*, the runs of windows with one anchor. Only their places and hashes are shuffled.
 2. A segment whose anchor occurs nowhere else holds no repeat. Equal segments travel once, with a count.
-3. The rest are dealt to shards by anchor. The suffix array of a shard puts equal windows side by side.
+3. The rest are cut from their texts, which alone are shuffled for this, and dealt to shards by anchor. The suffix array
+   of a shard puts equal windows side by side.
 4. An anchor with too many segments for one shard, such as one in a passage that a third of all pages quote, is solved
    as a corpus of its own with longer anchors. The longest are whole windows, so this ends with nothing left out.
+
+One search can serve several lengths. Equal strings of any of them begin with equal windows of the shortest, so they
+meet in the same shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,16 +25,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.llm.arrays import flat_bytes, owners, runs
-from draughtline.llm.columns import attach, digest, let, raw_text, spare_name
+from draughtline.llm.arrays import flat_bytes, offsets_of, owners, ranges
+from draughtline.llm.columns import digest, let, raw_text, spare_name
+from draughtline.llm.sieve import attach_to_few, sift
 from draughtline.llm.suffix_array import permuted_common_prefixes, suffix_array
-from draughtline.llm.tasks import derived_rows
+from draughtline.llm.tasks import derived_rows, freeing_shuffles
 from draughtline.llm.windows import Length, anchor_moves
 from draughtline.operators.joins import lookup
-from draughtline.session import configured
 from draughtline.sources.scratch import materialize
 
-_SEGMENTS = "key binary, copies long, start int, length int, anchor long, anchor_recurs boolean, content binary"
+# Only the first ``own`` bytes of a segment start its strings. The others belong to the next, and just complete them.
+_SEGMENTS = (
+    "key binary, copies long, start int, own int, length int, anchor long, anchor_recurs boolean, content binary"
+)
+_FOUND = "key binary, measure byte, start int, stop int"
 _SPANS = "array<struct<start: int, stop: int>>"
 _ANCHOR_SHARES = (1 / 4, 15 / 16, 1)
 _SEGMENT_STEP = 512
@@ -54,14 +62,20 @@ def find_repeats(
     null, empty and shorter texts have no spans. No column but ``text`` is read, and one named ``output`` is replaced.
     ``shard_bytes`` changes only how the work is divided; a task needs about a hundred times as much memory.
     """
-    window, key = Length(min_bytes, min_words), digest(raw_text())
+    return find_repeats_by(docs, {output: Length(min_bytes, min_words)}, shard_bytes)
+
+
+def find_repeats_by(docs: DataFrame, lengths: Mapping[str, Length], shard_bytes: int = 1 << 20) -> DataFrame:
+    """Add the spans of ``find_repeats`` for each of several lengths, under its name, at about the cost of one."""
+    key, measures = digest(raw_text()), list(lengths.values())
     texts = docs.select(raw_text().alias("bytes"), key.alias("key"), F.lit(1).cast("long").alias("copies"))
-    anchor_lengths = list(dict.fromkeys(map(window.scaled, _ANCHOR_SHARES)))
-    # Every step ends in a stored table, so its shuffle files can go at once and not at the next garbage collection.
-    with configured(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        found = _repeated_spans(texts, window, anchor_lengths, shard_bytes)
-        marked = attach(docs, key, materialize(found.toDF("key", output), "repeated_spans"))
-    return marked.withColumn(output, F.coalesce(output, F.array().cast(_SPANS)))
+    texts = texts.withColumn("own", F.length("bytes"))
+    anchor_lengths = list(dict.fromkeys(map(Length.shortest(measures).scaled, _ANCHOR_SHARES)))
+    with freeing_shuffles(docs.sparkSession):
+        found = _repeated_spans(texts, measures, anchor_lengths, shard_bytes)
+        named = found.select("key", *(F.col("spans")[number].alias(name) for number, name in enumerate(lengths)))
+        marked = attach_to_few(docs, key, materialize(named, "repeated_spans"))
+    return marked.withColumns({name: F.coalesce(name, F.array().cast(_SPANS)) for name in lengths})
 
 
 def remove_repeats(
@@ -73,10 +87,10 @@ def remove_repeats(
     them, stay as they are, and so do all other columns.
     """
     spans = spare_name(docs)
-    pieces = F.transform(_pieces_between(F.col(spans)), lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("�")))
+    left = F.array_join(F.transform(_pieces_between(_widened(F.col(spans))), F.make_valid_utf8), "")
     untouched = F.size(spans) == 0
     marked = find_repeats(docs, min_bytes, shard_bytes, spans, min_words)
-    cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.array_join(pieces, "")))
+    cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(left))
     return cut.where(untouched | F.col("text").rlike(r"\S")).drop(spans)
 
 
@@ -85,6 +99,22 @@ def kept_bytes(spans: Column) -> Column:
     return F.array_join(_pieces_between(spans), "").cast("binary")
 
 
+def _widened(spans: Column) -> Column:
+    """The spans with the whole of any character that they begin or end in."""
+
+    def widen(data: Column) -> Column:
+        def to_edge(place: Column, step: int) -> Column:
+            within = (F.substring(data, place + 1 + step * gone, 1).between(b"\x80", b"\xbf") for gone in range(3))
+            return place + step * F.coalesce(*(F.when(~inner, gone) for gone, inner in enumerate(within)), F.lit(3))
+
+        def whole(span: Column) -> Column:
+            return F.struct(F.greatest(to_edge(span.start, -1), F.lit(0)), to_edge(span.stop, 1))
+
+        return F.transform(spans, whole).cast(_SPANS)
+
+    return let(raw_text(), widen)
+
+
 def _pieces_between(spans: Column) -> Column:
     def pieces(data: Column) -> Column:
         starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(data))
@@ -104,60 +134,75 @@ def _merged(sorted_spans: Column) -> Column:
     return let(sorted_spans, merge)
 
 
-def _repeated_spans(texts: DataFrame, window: Length, anchor_lengths: Sequence[Length], shard_bytes: int) -> DataFrame:
-    """The ``key`` and the ``spans`` of each text with repeats, among texts that stand for ``copies`` each."""
+def _repeated_spans(
+    texts: DataFrame, measures: Sequence[Length], anchor_lengths: Sequence[Length], shard_bytes: int
+) -> DataFrame:
+    """The ``key`` of each text with repeats and its ``spans`` by each measure. A text stands for its ``copies``."""
     anchor_length, *longer = anchor_lengths
-    cut = partial(_cut_into_segments, window, anchor_length)
-    segments = materialize(derived_rows(texts.select("bytes", "key", "copies"), cut, _SEGMENTS), "segments")
-    elsewhere = (F.sum("copies") > 1) | F.bool_or("anchor_recurs")
-    shared = segments.groupBy("anchor").agg(elsewhere.alias("shared")).where("shared")
-    candidates = materialize(lookup(segments, shared, ["anchor"], "left_semi"), "candidate_segments")
-
-    distinct = candidates.groupBy("content", "anchor", "length").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
+    cut = partial(_cut_into_segments, measures, anchor_length)
+    segments = materialize(derived_rows(texts.select("bytes", "key", "copies", "own"), cut, _SEGMENTS), "segments")
+    shared = ((F.sum("copies") > 1) | F.bool_or("anchor_recurs")).alias("shared")
+    anchors = segments.groupBy(F.col("anchor").alias("key")).agg(shared).where("shared")
+    candidates = materialize(sift(segments, F.col("anchor"), materialize(anchors, "anchors"))[0], "candidate_segments")
+
+    distinct = candidates.groupBy("content", "anchor", "own", "length").agg(
+        F.sum("copies").alias("copies"),
+        F.bool_or("anchor_recurs").alias("anchor_recurs"),
+        F.min(F.struct("key", "start")).alias("place"),
     )
-    sizes = distinct.groupBy("anchor").agg(((F.sum("length") > shard_bytes) & F.lit(bool(longer))).alias("crowded"))
-    wanted = materialize(lookup(distinct, sizes, ["anchor"]), "distinct_segments")
-    total_bytes, any_crowded = wanted.agg(F.sum("length"), F.bool_or("crowded")).first()
+    distinct = materialize(distinct, "distinct_segments")
+    crowded = ((F.sum("length") > shard_bytes) & F.lit(bool(longer))).alias("crowded")
+    sizes = distinct.groupBy("anchor").agg(shared, crowded, F.sum("length").alias("size")).where("shared")
+    sizes = materialize(sizes, "anchor_sizes")
+    total_bytes, any_crowded = sizes.agg(F.sum("size"), F.bool_or("crowded")).first()
 
+    wanted = lookup(distinct, sizes.select("anchor", "crowded"), ["anchor"], "inner")
     pieces = materialize(_with_bytes(wanted, texts), "segment_bytes")
     shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + 2 * (total_bytes or 0) // shard_bytes))
-    shards = pieces.where(~F.col("crowded")).select("bytes", "key", "copies", shard.alias("shard")).groupBy("shard")
-    found = shards.applyInArrow(lambda rows: _search_shard(rows, window), "key binary, start int, stop int")
+    dealt = pieces.where(~F.col("crowded")).select("bytes", "key", "copies", "own", shard.alias("shard"))
+    found = dealt.groupBy("shard").applyInArrow(lambda rows: _search_shard(rows, measures), _FOUND)
     if any_crowded:
-        refined = _repeated_spans(pieces.where("crowded"), window, longer, shard_bytes)
-        found = found.union(refined.select("key", F.inline("spans")))
+        refined = _repeated_spans(pieces.where("crowded"), measures, longer, shard_bytes)
+        found = found.union(refined.select("key", F.posexplode("spans")).select("key", "pos", F.inline("col")))
 
-    placed = lookup(candidates, found.toDF("content", "first", "last"), ["content"], "inner")
+    placed = lookup(candidates, found.toDF("content", "measure", "first", "last"), ["content"], "inner")
     span = F.expr("struct(start + first AS start, start + last AS stop)")
-    return placed.groupBy("key").agg(_merged(F.sort_array(F.collect_set(span))).alias("spans"))
+    of_measures = (F.collect_set(F.when(F.col("measure") == number, span)) for number in range(len(measures)))
+    return placed.groupBy("key").agg(F.array(*(_merged(F.sort_array(spans)) for spans in of_measures)).alias("spans"))
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Segments as texts of their own, each cut from the one place that it names."""
-    request = F.struct(F.col("content").alias("key"), "copies", "anchor", "crowded", "place.start", "length")
-    requests = segments.groupBy("place.key").agg(F.collect_list(request).alias("requests"))
+    request = F.struct(F.col("content").alias("key"), "copies", "anchor", "crowded", "place.start", "own", "length")
+    requests = materialize(segments.groupBy("place.key").agg(F.collect_list(request).alias("requests")), "requests")
 
     def cut_from(data: Column) -> Column:
         return F.transform("requests", lambda one: one.withField("bytes", F.substring(data, one.start + 1, one.length)))
 
-    sources = texts.select("key", "bytes").dropDuplicates(["key"]).join(requests, "key")
+    named, _ = sift(texts.select("key", "bytes"), F.col("key"), requests)
+    sources = named.dropDuplicates(["key"]).join(requests, "key")
     return sources.select(F.inline(let(F.col("bytes"), cut_from))).drop("start", "length")
 
 
-def _cut_into_segments(window: Length, anchor: Length, texts: pa.Array, keys: pa.Array, copies: pa.Array) -> list:
-    """A segment reaches as far to both sides as it can without holding a window of another."""
-    data, offsets = flat_bytes(texts)
+def _cut_into_segments(
+    measures: Sequence[Length], anchor: Length, texts: pa.Array, keys: pa.Array, copies: pa.Array, own: pa.Array
+) -> list:
+    """A segment ends one byte before a string that starts in the next would have the longest of the measures."""
+    (data, offsets), window = flat_bytes(texts), Length.shortest(measures)
     changes, anchors, recurrences = _anchor_runs(data, window, anchor)
-    starts = np.union1d(changes, offsets)
-    first_stops, starts = window.stops(data, starts), starts[:-1]
-    text_of = np.searchsorted(offsets, starts, "right") - 1
-    stops = np.minimum(first_stops[1:] - 1, offsets[text_of + 1])
-    starts, stops, text_of = (column[first_stops[:-1] <= stops] for column in (starts, stops, text_of))
-
+    edges = np.union1d(changes, offsets)
+    starts, text_of = edges[:-1], np.searchsorted(offsets, edges[:-1], "right") - 1
+    nexts = np.minimum(edges[1:], (offsets[:-1] + own.to_numpy())[text_of])
+    stops = np.minimum(np.max([measure.stops(data, nexts) for measure in measures], axis=0) - 1, offsets[text_of + 1])
+    holding = (starts < nexts) & (window.stops(data, starts) <= stops)
+    starts, nexts, stops, text_of = (column[holding] for column in (starts, nexts, stops, text_of))
+
+    # What follows a text decides where its last run seems to end, so equal texts would differ there without this.
+    own = np.where(window.stops(data, nexts) <= stops, nexts, stops) - starts
     view, run = memoryview(data), np.searchsorted(changes, starts, "right") - 1
-    contents = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
-    places = [keys.take(text_of), copies.take(text_of), starts - offsets[text_of], stops - starts]
+    extents = zip(starts.tolist(), stops.tolist(), own.tolist(), strict=True)
+    contents = [xxhash.xxh3_128_digest(view[start:stop], seed) for start, stop, seed in extents]
+    places = [keys.take(text_of), copies.take(text_of), starts - offsets[text_of], own, stops - starts]
     return [*places, anchors[run].view(np.int64), recurrences[run], contents]
 
 
@@ -174,24 +219,42 @@ def _anchor_runs(data: np.ndarray, window: Length, anchor: Length) -> tuple[np.n
     return moves[firsts], anchors[firsts], np.diff(firsts, append=len(moves)) > 1
 
 
-def _search_shard(segments: pa.Table, window: Length) -> pa.Table:
-    """The runs of bytes covered by strings that hold a window and occur twice among a shard's segments."""
+def _search_shard(segments: pa.Table, measures: Sequence[Length]) -> pa.Table:
+    """For each measure, the runs of bytes covered by strings that reach it and occur twice among a shard's segments."""
     data, offsets = flat_bytes(segments["bytes"].combine_chunks())
     data, offsets = np.insert(data, offsets[1:], 0), offsets + np.arange(len(offsets))
     text = data.astype(np.uint16) + _FIRST_BYTE
     text[offsets[1:] - 1], text[-1] = _SEPARATOR, _END
-    preceding, common = permuted_common_prefixes(text, suffix_array(text))
 
-    places, segment_of, matching = np.arange(len(text)), owners(offsets), np.flatnonzero(common)
-    longest = np.where(segments["copies"].to_numpy() > 1, len(text), 0)[segment_of].clip(min=common)
-    np.maximum.at(longest, preceding[matching], common[matching].astype(longest.dtype))
+    own = segments["own"].to_numpy()
+    places, segment_of = ranges(offsets[:-1], own), owners(offsets_of(own))
+    longest = np.where(segments["copies"].to_numpy()[segment_of] > 1, len(text), _longest_matches(text, places))
     reach = np.minimum(places + longest, offsets[1:][segment_of] - 1)
-    starts, stops = runs(np.maximum.accumulate(reach * (window.stops(data, places) <= reach)) > places)
-    shift = offsets[segment_of[starts]]
-    return pa.table(
-        {
-            "key": segments["key"].take(segment_of[starts]),
-            "start": (starts - shift).astype(np.int32),
-            "stop": (stops - shift).astype(np.int32),
-        }
-    )
+
+    def covered(number: int, measure: Length) -> pa.Table:
+        counting = np.flatnonzero(measure.stops(data, places) <= reach)
+        starts, stops, shift = places[counting], np.maximum.accumulate(reach[counting]), offsets[segment_of[counting]]
+        first = starts > np.append(-1, stops)[:-1]
+        return pa.table(
+            {
+                "key": segments["key"].take(segment_of[counting[first]]),
+                "measure": np.full(first.sum(), number, np.int8),
+                "start": (starts - shift)[first].astype(np.int32),
+                "stop": (stops - shift)[np.roll(first, -1)].astype(np.int32),
+            }
+        )
+
+    return pa.concat_tables(covered(*numbered) for numbered in enumerate(measures))
+
+
+def _longest_matches(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each of the places, the longest prefix that its suffix shares with that of another of them."""
+    suffixes = suffix_array(text)
+    numbers = np.full(len(text), -1, np.int32)
+    numbers[places] = np.arange(len(places))
+    ranks = np.flatnonzero(numbers[suffixes] >= 0)
+    # Two suffixes share as much as the least that neighbours between them do. After the last there is nothing to share.
+    with_next = np.minimum.reduceat(np.append(permuted_common_prefixes(text, suffixes)[1][suffixes], 0), ranks + 1)
+    longest = np.empty(len(places), np.int64)
+    longest[numbers[suffixes[ranks]]] = np.maximum(with_next, np.roll(with_next, 1))
+    return longest

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -27,6 +28,12 @@ class Length:
         if self.n_bytes < 1 or (self.n_words is not None and self.n_words < 2):
             raise ValueError("a passage needs at least one byte, and two words if they are counted")
 
+    @classmethod
+    def shortest(cls, lengths: Sequence[Length]) -> Length:
+        """The length that a string has if it has any of these."""
+        counted = (length.n_words for length in lengths if length.n_words)
+        return cls(min(length.n_bytes for length in lengths), min(counted, default=None))
+
     def scaled(self, share: float) -> Length:
         """A length that is no greater in either measure."""
         return Length(max(int(share * self.n_bytes), 1), self.n_words and max(int(share * self.n_words), 2))
