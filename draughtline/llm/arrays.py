@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Callable
@@ -13,6 +14,12 @@ import pyarrow.compute as pc
 # The odd number nearest to 2^64 divided by the golden ratio, the usual factor for multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Scripts that put no spaces between words: Thai to Myanmar, Khmer, kana, and the Chinese characters.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+_FIRST_UNSPACED = 0x0E00
+
 
 class CharacterTable:
     """A function of single characters, applied to arrays of code points. It is called once for each character met."""
@@ -36,6 +43,7 @@ def _fold(character: str) -> int:
 
 # Letters, marks and digits in lower case, and 0 for whatever stands between words.
 folded = CharacterTable(_fold, np.int32)
+_stands_alone = CharacterTable(lambda character: bool(_UNSPACED.match(character)), np.int8)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -88,13 +96,21 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The runs of letters and digits in texts, regardless of case. ``offsets`` are those of the texts among them."""
+    """The runs of letters and digits in texts, regardless of case. ``offsets`` are those of the texts among them.
+
+    In a script without spaces, each character is a word.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         points, offsets = code_points(texts)
         characters = np.insert(folded(points), offsets[1:], 0)
         in_word = characters != 0
         starts, stops = runs(in_word)
+        high = np.flatnonzero(characters >= _FIRST_UNSPACED)
+        if len(alone := high[_stands_alone(characters[high]) > 0]):
+            edges = np.union1d(alone, alone + 1)
+            cuts = edges[in_word[edges - 1] & in_word[edges]]
+            starts, stops = np.union1d(starts, cuts), np.union1d(stops, cuts)
         self.offsets = np.searchsorted(starts, offsets + np.arange(len(offsets)))
         self.lengths = stops - starts
         powers = np.cumprod(np.full(self.lengths.max(initial=0), MULTIPLIER))

@@ -1,7 +1,8 @@
 """Finding benchmark passages in training documents, even if some of their words were replaced.
 
-Words are runs of letters and digits, regardless of case. A *seed* is the hash of the words under a mask that ignores
-some positions, so it survives a substitution there.
+Words are runs of letters and digits, regardless of case, and single characters in scripts without spaces. A *seed* is
+the hash of the words under a mask that ignores some positions, so it survives a substitution there. An item too short
+for any mask has one seed, of all its words.
 
 1. A filter of fixed size tells which seeds the benchmark may hold.
 2. Each document leaves its task only as short *excerpts* around the seeds that pass the filter.
@@ -11,19 +12,20 @@ some positions, so it survives a substitution there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draughtline.llm.arrays import MULTIPLIER, Words, binary_array, flat_bytes, offsets_of, ranges
-from draughtline.llm.columns import attach, digest, raw_text, spare_name, valid_text
+from draughtline.llm.columns import digest, raw_text, spare_name, valid_text
+from draughtline.llm.sieve import BIT_FIELDS, CELL_SHIFT, attach_to_few, filter_cells
 from draughtline.llm.tasks import computed, derived_rows
 from draughtline.operators.joins import lookup
 from draughtline.sources.scratch import materialize
@@ -31,8 +33,6 @@ from draughtline.sources.scratch import materialize
 MAX_FILTER_BYTES = 64 << 20
 
 _MIN_FILTER_BYTES = 1 << 20
-# A seed sets one bit of a filter cell for each of these fields of six bits. The bits above them choose the cell.
-_BIT_FIELDS, _CELL_SHIFT = (0, 6, 12, 18), 24
 _CHUNK_STEP = 96
 
 
@@ -40,13 +40,15 @@ _CHUNK_STEP = 96
 class OverlapRule:
     """An overlap is ``window`` consecutive words of an item, of which at most ``max_substitutions`` were replaced.
 
-    A shorter item must occur whole and unchanged, and one under ``min_item_words`` is no evidence and never matches.
+    A shorter item must occur whole and unchanged. One under ``min_quoted_words``, such as "Yes" or "All of them",
+    is part of countless texts by chance, so it matches only a document that has no other words.
+
     In ``masks``, 0 is an ignored position. They are refused unless every possible overlap holds one of their seeds.
     """
 
     window: int = 13
     max_substitutions: int = 2
-    min_item_words: int = 8
+    min_quoted_words: int = 4
     masks: tuple[str, ...] = ("11101111", "1111001011", "10010111011")
 
     def __post_init__(self) -> None:
@@ -58,18 +60,31 @@ class OverlapRule:
         for replaced in combinations(range(self.window), self.max_substitutions):
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"the masks miss an overlap with substitutions at {replaced}")
-        if min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError("no mask fits an item of min_item_words")
+        if self.min_quoted_words > self.window:
+            raise ValueError("min_quoted_words can't be above the window")
 
-    def seeds(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """For each mask, the seed at every position where it fits, and its length."""
-        for number, mask in enumerate(self.masks):
-            seeds = np.full(max(len(words) - len(mask) + 1, 0), number, np.uint64)
+    def seeds(self, words: np.ndarray, whole: Sequence[int] = ()) -> Iterator[tuple[np.ndarray, int]]:
+        """For each mask and each ``whole`` length, the seed at every position where it fits, and its length."""
+        for mask in (*self.masks, *("1" * length for length in whole)):
+            seeds = np.full(max(len(words) - len(mask) + 1, 0), int(mask, 2) % 2**64, np.uint64)
             for position in (position for position, used in enumerate(mask) if used == "1"):
                 seeds *= MULTIPLIER
                 seeds += words[position : position + len(seeds)]
             yield seeds, len(mask)
 
+    @property
+    def unmasked(self) -> range:
+        """The numbers of words that no mask fits."""
+        return range(1, min(map(len, self.masks)))
+
+
+@dataclass(frozen=True)
+class _SeedFilter:
+    """The ``cells`` of a Bloom filter of the benchmark's seeds, and the ``lengths`` of its items that no mask fits."""
+
+    cells: np.ndarray
+    lengths: tuple[int, ...]
+
 
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_filter_bytes: int = MAX_FILTER_BYTES
@@ -85,8 +100,8 @@ def mark_contaminated(
     excerpts through to the join, with the same result.
     """
     overlaps = _overlaps(docs, benchmark, rule, max_filter_bytes)
-    marked = attach(docs, digest(raw_text()), overlaps).withColumn("contaminated", F.col("overlaps").isNotNull())
-    return marked.withColumn("overlaps", F.coalesce("overlaps", F.array()))
+    marked, found = attach_to_few(docs, digest(raw_text()), overlaps), F.col("overlaps")
+    return marked.withColumns({"contaminated": found.isNotNull(), "overlaps": F.coalesce(found, F.array())})
 
 
 def drop_contaminated(
@@ -95,7 +110,7 @@ def drop_contaminated(
     """The rows that ``mark_contaminated`` finds clean, repeats and null texts included, with their own columns."""
     found = spare_name(docs)
     flagged = _overlaps(docs, benchmark, rule, max_filter_bytes).select("key", F.lit(True).alias(found))
-    return attach(docs, digest(raw_text()), flagged).where(F.col(found).isNull()).drop(found)
+    return attach_to_few(docs, digest(raw_text()), flagged).where(F.col(found).isNull()).drop(found)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_filter_bytes: int) -> DataFrame:
@@ -106,13 +121,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_filt
     test_words = passages.select("words", "passage").distinct()
     test_seeds = derived_rows(test_words, partial(_seeds, rule, None), "seed long, passage binary")
     test_seeds = materialize(test_seeds, "benchmark_seeds")
-    cells = docs.sparkSession.sparkContext.broadcast(_filter_cells(test_seeds, max_filter_bytes))
+    known = docs.sparkSession.sparkContext.broadcast(_seed_filter(rule, test_seeds, passages, max_filter_bytes))
 
     texts = docs.select(valid_text(), digest(raw_text()))
-    excerpts = derived_rows(texts, partial(_excerpts, rule, cells), "key binary, start long, words binary")
+    excerpts = derived_rows(texts, partial(_excerpts, rule, known), "key binary, start long, words binary")
     excerpts = materialize(excerpts.distinct().withColumn("excerpt", digest(F.col("words"))), "excerpts")
     train_words = excerpts.select("words", "excerpt").distinct()
-    train_seeds = derived_rows(train_words, partial(_seeds, rule, cells), "seed long, excerpt binary")
+    train_seeds = derived_rows(train_words, partial(_seeds, rule, known), "seed long, excerpt binary")
 
     hits = lookup(train_seeds, test_seeds, ["seed"], "inner").select("excerpt", "passage").distinct()
     pairs = lookup(lookup(hits, train_words, ["excerpt"]), test_words.toDF("test_words", "passage"), ["passage"])
@@ -132,37 +147,39 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_filt
     return materialize(matched.groupBy("key").agg(F.sort_array(F.collect_list(overlap)).alias("overlaps")), "overlaps")
 
 
-def _filter_cells(seeds: DataFrame, max_bytes: int) -> np.ndarray:
-    """A blocked Bloom filter of the seeds, with one 64-bit cell for each as far as ``max_bytes`` allows."""
+def _seed_filter(rule: OverlapRule, seeds: DataFrame, passages: DataFrame, max_bytes: int) -> _SeedFilter:
+    """It has one 64-bit cell for each seed, as far as ``max_bytes`` allows."""
     cells = np.zeros(max(min(max(8 * seeds.count(), _MIN_FILTER_BYTES), max_bytes) // 8, 1), np.uint64)
-    bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(seed >> {field} & 63))") for field in _BIT_FIELDS))
-    used = seeds.groupBy(F.shiftrightunsigned("seed", _CELL_SHIFT) % len(cells)).agg(F.bit_or(bits)).toArrow()
+    used = filter_cells(seeds.select("seed"), len(cells)).toArrow()
     cells[used[0].to_numpy()] = used[1].to_numpy().view(np.uint64)
-    return cells
+    lengths = passages.select(F.expr("length(words) DIV 8").alias("n")).where(F.col("n") < rule.unmasked.stop)
+    return _SeedFilter(cells, tuple(sorted(row.n for row in lengths.distinct().collect())))
 
 
-def _hits(rule: OverlapRule, cells: Broadcast | None, words: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """The seeds within one text that pass the filter, if there is one, with their positions and texts."""
+def _hits(rule: OverlapRule, known: Broadcast | None, words: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Seeds within one text, with their positions and texts: those that pass the filter, or else an item's own."""
     found = []
-    for seeds, length in rule.seeds(words):
-        at = np.arange(len(seeds)) if cells is None else _passing(seeds, cells.value)
+    for seeds, length in rule.seeds(words, known.value.lengths if known else rule.unmasked):
+        at = _passing(seeds, known.value.cells) if known else np.arange(len(seeds))
         text_of = np.searchsorted(offsets, at, "right") - 1
         inside = at + length <= offsets[text_of + 1]
+        if length in rule.unmasked and (not known or length < rule.min_quoted_words):
+            inside &= np.diff(offsets)[text_of] == length
         found.append((seeds[at[inside]].view(np.int64), at[inside], text_of[inside]))
     return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
 def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    own_cells = cells.take((seeds >> np.uint64(_CELL_SHIFT)).view(np.int64) % len(cells))
+    own_cells = cells.take((seeds >> np.uint64(CELL_SHIFT)).view(np.int64) % len(cells))
     at = np.flatnonzero(own_cells)
-    for field in _BIT_FIELDS:
+    for field in BIT_FIELDS:
         at = at[own_cells[at] >> (seeds[at] >> np.uint64(field) & np.uint64(63)) & np.uint64(1) == 1]
     return at
 
 
-def _seeds(rule: OverlapRule, cells: Broadcast | None, chunks: pa.Array, keys: pa.Array) -> list:
+def _seeds(rule: OverlapRule, known: Broadcast | None, chunks: pa.Array, keys: pa.Array) -> list:
     data, offsets = flat_bytes(chunks)
-    seeds, _, chunk_of = _hits(rule, cells, data.view(np.uint64), offsets // 8)
+    seeds, _, chunk_of = _hits(rule, known, data.view(np.uint64), offsets // 8)
     distinct = pa.table({"seed": seeds, "chunk": chunk_of}).group_by(["seed", "chunk"], use_threads=False).aggregate([])
     return [distinct["seed"].to_numpy(), keys.take(distinct["chunk"].to_numpy())]
 
@@ -174,15 +191,15 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _passages(rule: OverlapRule, texts: pa.Array, item_ids: pa.Array) -> list:
     words, offsets = _word_hashes(texts)
-    items = np.flatnonzero(np.diff(offsets) >= rule.min_item_words)
+    items = np.flatnonzero(np.diff(offsets))
     stretch, _, chunks = _chunks(rule, words, offsets[items], offsets[items + 1])
     return [item_ids.take(items[stretch]), chunks]
 
 
-def _excerpts(rule: OverlapRule, cells: Broadcast, texts: pa.Array, keys: pa.Array) -> list:
+def _excerpts(rule: OverlapRule, known: Broadcast, texts: pa.Array, keys: pa.Array) -> list:
     """The stretches of words that hold every window around a hit."""
     words, offsets = _word_hashes(texts)
-    at = np.unique(_hits(rule, cells, words, offsets)[1])
+    at = np.unique(_hits(rule, known, words, offsets)[1])
     text_of = np.searchsorted(offsets, at, "right") - 1
     starts, stops = np.maximum(at - rule.window, offsets[text_of]), np.minimum(at + rule.window, offsets[text_of + 1])
     first = starts >= np.append(0, stops)[:-1]

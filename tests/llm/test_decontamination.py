@@ -14,7 +14,7 @@ BENCHMARK = "item_id long, text string"
 
 
 def words_of(text):
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    return re.findall(r"[^\W_]+", re.sub("[ぁ-ヿ一-鿿]", r" \g<0> ", (text or "").lower()))
 
 
 def brute_force_overlaps(text, items):
@@ -22,7 +22,7 @@ def brute_force_overlaps(text, items):
     for item_id, item_text in items:
         item, matched = words_of(item_text), set()
         window = min(len(item), 13)
-        for here in range(len(words) - window + 1 if len(item) >= 8 else 0):
+        for here in range(len(words) - window + 1 if len(item) >= 4 or words == item else 0):
             for there in range(len(item) - window + 1):
                 equal = [here + step for step in range(window) if words[here + step] == item[there + step]]
                 if len(equal) >= (11 if window == 13 else window):
@@ -49,6 +49,29 @@ def test_overlaps_equal_brute_force_even_with_a_saturated_filter(spark, max_filt
     assert 20 < sum(row["contaminated"] for row in rows) < len(rows) - 20
 
 
+@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 8])
+def test_short_items_and_scripts_without_spaces_equal_brute_force(spark, max_filter_bytes):
+    # The questions are made up for the test.
+    question = "Who wrote the novel Pride and Prejudice?"
+    chinese = "一辆火车以每小时80公里的速度从甲地开往乙地，三小时后到达，请问甲乙两地之间的距离是多少公里？"
+    worded = [question, chinese, "日本の首都はどこ", "Yes", *(prose(size, size) for size in range(2, 9))]
+    items = list(enumerate(worded))
+    texts = [*worded, f"题目：{chinese}答案见下。", chinese.replace("火", "汽").replace("三", "四"), "日本の首都は東京"]
+    texts += [f"{prose(50, 3)}, {text.upper()} - {prose(51, 20)}" for text in worded]
+    texts += [question.replace("novel", "book"), question.rpartition(" ")[0], "Prejudice?", "yes!", "yes yes"]
+    benchmark = frame(spark, BENCHMARK, items)
+    rows = by_id(mark_contaminated(documents(spark, texts), benchmark, max_filter_bytes=max_filter_bytes))
+    assert [row["overlaps"] for row in rows] == [list(brute_force_overlaps(text, items)) for text in texts]
+    assert [row["contaminated"] for row in rows[: len(worded) + 3]] == [True] * (len(worded) + 2) + [False]
+    assert [row["contaminated"] for row in rows[-5:]] == [False, False, False, True, False]
+
+
+def test_even_one_word_can_be_made_to_count_within_a_text(spark):
+    docs, benchmark = documents(spark, ["oh yes, indeed", "eyes"]), frame(spark, BENCHMARK, [(1, "Yes")])
+    kept = drop_contaminated(docs, benchmark, OverlapRule(min_quoted_words=1))
+    assert [row["text"] for row in by_id(kept)] == ["eyes"]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_only_contaminated_documents_are_dropped(spark):
     item = prose(1, 16)
