@@ -3,12 +3,15 @@
 The weights are learned by follow-the-regularised-leader (McMahan et al., 2013), whose elastic-net penalty leaves most
 of them exactly zero. Documents that they haven't seen choose the best pass, and the temperature that turns scores into
 probabilities.
+
+An n-gram has a weight only for the languages whose sample holds it. So the learner's state and the model grow with the
+sample, and not with the n-grams times the languages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,15 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draughtline.llm.arrays import code_points, folded
+from draughtline.llm.arrays import code_points, folded, offsets_of, ranges
 from draughtline.llm.columns import spare_name, valid_text, with_fields
-from draughtline.llm.sparse import VECTOR, SparseRows, balanced_sample, collect_vectors, label_counts
+from draughtline.llm.sparse import VECTOR, SparseRows, balanced_sample, collect_vectors
 from draughtline.llm.tasks import computed, derived_rows
 
 UNDETERMINED = "und"
 
 # With the 12 bits for the rows of a slice, a cell of the matrix has 32 bits, which sort fastest.
 _FEATURE_BITS = 20
+# The features below this are single characters, by their code points. Longer n-grams are hashed to the others.
+_CHARACTERS = 1 << 17
 _LONGEST_NGRAM = 3
 _SLICE_BYTES = 1 << 18
 # The 32-bit factor of multiplicative hashing.
@@ -39,44 +44,59 @@ _TEMPERATURES = np.geomspace(0.02, 20, 121).tolist()
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each n-gram that kept a weight, after one of zeros; ``row_of_feature`` finds it."""
+    """``weights`` has a row of languages for each feature, and ``alphabet`` marks the known characters."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
-    row_of_feature: np.ndarray
-    weights: np.ndarray
+    weights: SparseRows
+    alphabet: np.ndarray
     temperature: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text and a column for each language."""
-        vectors = _tf_idf(self.idf, texts)
-        rows = SparseRows(vectors.offsets, self.row_of_feature.take(vectors.features), vectors.values)
-        return np.exp(_log_softmax(rows.times(self.weights).astype(np.float64) / self.temperature))
+        """A row for each text and a column for each language.
+
+        They add up to 1 if half or more of a text's letters are in the alphabet, and fall to 0 with that share.
+        """
+        counts = _ngram_counts(texts)
+        scores = _Products(_tf_idf(self.idf, counts), self.weights, len(self.languages)).scores(self.weights.values)
+        letters = np.flatnonzero((counts.features > ord("9")) & (counts.features < _CHARACTERS))
+        rows, written = counts.row_of[letters], counts.values[letters]
+        known = np.bincount(rows, written * self.alphabet[counts.features[letters]], len(texts))
+        familiar = (2 * known / np.bincount(rows, written, len(texts)).clip(min=1)).clip(max=1)
+        return np.exp(_log_softmax(scores / self.temperature)) * familiar[:, None]
 
 
 def train_language_model(
-    docs: DataFrame, max_rows: int = 8000, l1: float = 0.02, l2: float = 0.01, learning_rate: float = 1.0
+    docs: DataFrame,
+    max_rows: int = 8000,
+    l1: float = 0.02,
+    l2: float = 0.01,
+    learning_rate: float = 1.0,
+    max_bytes: int = 64 << 20,
 ) -> LanguageModel:
-    """Learn from the rows with both ``text`` and ``lang``. Without any, the model knows no language.
+    """Learn from the rows with a ``lang`` and a letter in their ``text``. Without any, the model knows no language.
 
     Document frequencies are counted over all of them. The weights and the temperature are fitted on a sample of at
-    most ``max_rows`` distinct documents, with equal room for each language.
+    most ``max_rows`` distinct documents and about ``max_bytes``, with equal room for each language.
     """
     labelled = docs.select(valid_text().alias("text"), F.col("lang").cast("string").alias("label"))
-    labelled = labelled.where(F.col("label").isNotNull())
-    counts = label_counts(labelled)
-    idf = _inverse_document_frequencies(labelled, sum(counts.values()))
-    vector = computed(docs.sparkSession, lambda texts: _tf_idf(idf, texts).to_arrow(), VECTOR, F.col("text"))
-    sample = balanced_sample(labelled, counts, "text", max_rows).where(F.col("text").rlike(r"\p{L}"))
-    return _fit(*collect_vectors(sample, vector, max_rows), idf, l1, l2, learning_rate)
+    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    idf = _inverse_document_frequencies(labelled)
+
+    def describe(texts: pa.Array) -> list:
+        return _tf_idf(idf, _ngram_counts(texts)).to_arrow()
+
+    vector = computed(docs.sparkSession, describe, VECTOR, F.col("text"))
+    sample = collect_vectors(balanced_sample(labelled, "text", max_rows, max_bytes), vector)
+    return _fit(*sample, idf, l1, l2, learning_rate)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and its probability as ``score``.
 
     Only ``text`` is read. One that is null or has no letter gets ``und`` with the score 0, as do all if the model
-    knows no language. Ties go to the language that sorts first. Repeated rows get the same result, and columns with
-    the names of the results are replaced.
+    knows no language. A text in an unknown script gets some language, with the score 0. Ties go to the language that
+    sorts first. Repeated rows get the same result, and columns with the names of the results are replaced.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model))
 
@@ -84,7 +104,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows that are in one of the model's languages with a probability of ``min_score`` or more, unchanged.
 
-    Null texts and those without a letter go. A model that knows no language has no ground to reject any others.
+    Null texts go, and those without a letter or in an unknown script. A model that knows no language has no ground to
+    reject any but the first two.
     """
     if not model.languages:
         return docs.where(valid_text().rlike(r"\p{L}"))
@@ -103,7 +124,28 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
         likeliest = pa.array(shared.value.languages).take(probabilities.argmax(axis=1))
         return [pc.if_else(has_letter, likeliest, UNDETERMINED), pc.if_else(has_letter, probabilities.max(axis=1), 0.0)]
 
-    return computed(spark, predict, "lang_pred string, score double", valid_text(), slice_bytes=_SLICE_BYTES)
+    # An n-gram may have a weight for every language, so a task takes less text at once where there are many.
+    slice_bytes = min(_SLICE_BYTES, 2 * _SLICE_BYTES // max(len(model.languages), 1))
+    return computed(spark, predict, "lang_pred string, score double", valid_text(), slice_bytes=slice_bytes)
+
+
+class _Products:
+    """Each entry of some vectors, paired with each of the weights that its feature has."""
+
+    def __init__(self, vectors: SparseRows, weights: SparseRows, languages: int) -> None:
+        firsts = weights.offsets.take(vectors.features)
+        counts = weights.offsets.take(vectors.features + 1) - firsts
+        self._weight_of, self._factors = ranges(firsts, counts), vectors.values.repeat(counts)
+        self._cells = (vectors.row_of * languages).repeat(counts) + weights.features.take(self._weight_of)
+        self._size, self._shape = len(vectors) * languages, (len(vectors), languages)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """For each vector and language."""
+        return np.bincount(self._cells, self._factors * weights.take(self._weight_of), self._size).reshape(self._shape)
+
+    def gradient(self, by_score: np.ndarray) -> np.ndarray:
+        """For each weight up to the last that takes part."""
+        return np.bincount(self._weight_of, self._factors * by_score.take(self._cells))
 
 
 def _ngram_counts(texts: pa.Array) -> SparseRows:
@@ -117,80 +159,94 @@ def _ngram_counts(texts: pa.Array) -> SparseRows:
     cells, hashes = [], np.ones(len(characters) + 1, np.uint32)
     for last in range(_LONGEST_NGRAM):
         hashes = ((hashes[:-1] ^ (hashes[:-1] >> 15)) + characters[last:]) * _MULTIPLIER
-        own_rows = rows[last:]
-        cells.append((own_rows | hashes >> (32 - _FEATURE_BITS))[own_rows == rows[: len(own_rows)]])
+        own_rows, hashed = rows[last:], hashes >> (32 - _FEATURE_BITS)
+        features = np.where(hashed < _CHARACTERS, hashed + _CHARACTERS, hashed) if last else characters % _CHARACTERS
+        cells.append((own_rows | features)[own_rows == rows[: len(own_rows)]])
     return SparseRows.counted(np.concatenate(cells), len(texts), _FEATURE_BITS)
 
 
-def _tf_idf(idf: np.ndarray, texts: pa.Array) -> SparseRows:
+def _tf_idf(idf: np.ndarray, counts: SparseRows) -> SparseRows:
     """Logarithmic counts times inverse document frequencies, scaled to length 1."""
-    counts = _ngram_counts(texts)
     values = (1 + np.log(counts.values)) * idf.take(counts.features)
     lengths = np.sqrt(counts.row_sums(values * values)).clip(min=1e-9)
     return counts.with_values(values / lengths.repeat(np.diff(counts.offsets)))
 
 
-def _inverse_document_frequencies(docs: DataFrame, total: int) -> np.ndarray:
-    """Smoothed as if one more document held every n-gram. Those that no document holds count for nothing."""
+def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
+    """Smoothed as if one more document held every n-gram. Unseen ones weigh most, and so dilute a foreign text."""
 
     def holders(texts: pa.Array) -> list:
         return list(np.unique(_ngram_counts(texts).features, return_counts=True))
 
     partial_counts = derived_rows(docs.select("text"), holders, "feature int, documents long", _SLICE_BYTES)
     features, documents = partial_counts.groupBy("feature").sum("documents").toArrow().columns
-    idf = np.zeros(1 << _FEATURE_BITS, np.float32)
-    idf[features.to_numpy()] = 1 + np.log((1 + total) / (1 + documents.to_numpy()))
-    return idf
+    holding = np.bincount(features.to_numpy(), documents.to_numpy(), 1 << _FEATURE_BITS)
+    # Every document holds the blank, whose feature is 0.
+    return (1 + np.log((1 + holding[0]) / (1 + holding))).astype(np.float32)
 
 
 def _fit(vectors: SparseRows, labels: list, idf: np.ndarray, l1: float, l2: float, rate: float) -> LanguageModel:
-    row_of_feature = np.zeros(len(idf), np.int32)
-    if not labels:
-        return LanguageModel((), idf, row_of_feature, np.zeros((1, 0), np.float32), 1.0)
     languages, classes = np.unique(labels, return_inverse=True)
-    targets = np.eye(len(languages))[classes]
-    row_of_feature[vectors.features] = 1
-    seen = np.flatnonzero(row_of_feature)
-    vectors = SparseRows(vectors.offsets, (row_of_feature.cumsum(dtype=np.int32) - 1)[vectors.features], vectors.values)
+    pairs = _features_with_languages(vectors, classes, len(languages))
+    alphabet = np.diff(pairs.offsets[: _CHARACTERS + 1]) > 0
+    if not labels:
+        return LanguageModel((), idf, pairs, alphabet, 1.0)
 
+    targets = np.eye(len(languages), dtype=np.float32)[classes]
     number_in_language = (targets.cumsum(axis=0) * targets).sum(axis=1)
     unseen = number_in_language % _CALIBRATED_ONE_IN == 0
-    held_out = vectors.take(np.flatnonzero(unseen))
     least = np.inf
-    for candidate in _follow_the_leader(vectors, targets, np.flatnonzero(~unseen), len(seen), l1, l2, rate):
-        loss, divisor = _calibrate(held_out.times(candidate), targets[unseen])
+    for candidate in _follow_the_leader(vectors, targets, np.flatnonzero(~unseen), pairs, l1, l2, rate):
+        batches = (_Products(vectors.take(rows), pairs, len(languages)) for rows in _batches(np.flatnonzero(unseen)))
+        loss, divisor = _calibrate(np.vstack([batch.scores(candidate) for batch in batches]), targets[unseen])
         if loss <= least:
             least, weights, temperature = loss, candidate, divisor
 
-    used = weights.any(axis=1)
-    row_of_feature[seen] = np.where(used, used.cumsum(), 0)
-    weights = np.vstack([np.zeros_like(weights[:1]), weights[used]])
-    return LanguageModel(tuple(languages.tolist()), idf, row_of_feature, weights, temperature)
+    used = weights != 0
+    kept = SparseRows(offsets_of(used)[pairs.offsets].astype(np.int32), pairs.features[used], weights[used])
+    return LanguageModel(tuple(languages.tolist()), idf, kept, alphabet, temperature)
+
+
+def _features_with_languages(vectors: SparseRows, classes: np.ndarray, languages: int) -> SparseRows:
+    """A row for each feature, with an entry of 0 for each language whose vectors hold it."""
+    cells = [np.zeros(0, np.int32)]
+    for language in range(languages):
+        held = np.zeros(1 << _FEATURE_BITS, bool)
+        for row in np.flatnonzero(classes == language):
+            held[vectors.features[vectors.offsets[row] : vectors.offsets[row + 1]]] = True
+        cells.append((np.flatnonzero(held) * languages + language).astype(np.int32))
+    features, numbers = np.divmod(np.sort(np.concatenate(cells)), max(languages, 1))
+    offsets = offsets_of(np.bincount(features, minlength=1 << _FEATURE_BITS))
+    return SparseRows(offsets, numbers.astype(np.int16), np.zeros(len(numbers), np.float32))
 
 
 def _follow_the_leader(
-    vectors: SparseRows, targets: np.ndarray, rows: np.ndarray, width: int, l1: float, l2: float, rate: float
+    vectors: SparseRows, targets: np.ndarray, rows: np.ndarray, pairs: SparseRows, l1: float, l2: float, rate: float
 ) -> Iterator[np.ndarray]:
-    """The weights after each pass of FTRL-Proximal. Each minimises its linearised past losses plus the penalties."""
-    pull, squares = np.zeros((2, width, targets.shape[1]))
+    """The pairs' weights after each pass of FTRL-Proximal. Each minimises its linearised past losses plus penalties."""
+    pull, squares = np.zeros((2, len(pairs.values)), np.float32)
 
-    def leader(features: np.ndarray | slice) -> np.ndarray:
-        excess = np.maximum(np.abs(pull[features]) - l1, 0)
-        return -np.sign(pull[features]) * excess / ((_SMOOTHING + np.sqrt(squares[features])) / rate + l2)
+    def leader(entries: np.ndarray | slice) -> np.ndarray:
+        excess = np.maximum(np.abs(pull[entries]) - l1, 0)
+        return -np.sign(pull[entries]) * excess / ((_SMOOTHING + np.sqrt(squares[entries])) / rate + l2)
 
     shuffle = partial(np.random.default_rng(0).permutation, rows)
-    batches = -(-len(rows) // _BATCH_ROWS)
     for _ in range(_PASSES):
-        for chosen in np.array_split(shuffle(), batches):
+        for chosen in _batches(shuffle()):
             batch = vectors.take(chosen)
             features, columns = np.unique(batch.features, return_inverse=True)
-            dense, weights = np.zeros((len(chosen), len(features))), leader(features)
-            dense[batch.row_of, columns] = batch.values
-            gradient = dense.T @ (np.exp(_log_softmax(dense @ weights)) - targets[chosen])
-            before = squares[features]
-            squares[features] = before + gradient**2
-            pull[features] += gradient - (np.sqrt(squares[features]) - np.sqrt(before)) / rate * weights
-        yield leader(slice(None)).astype(np.float32)
+            touched = pairs.take(features)
+            entries = ranges(pairs.offsets[features], np.diff(touched.offsets))
+            products, weights = _Products(replace(batch, features=columns), touched, targets.shape[1]), leader(entries)
+            gradient = products.gradient(np.exp(_log_softmax(products.scores(weights))) - targets[chosen])
+            before = squares[entries]
+            squares[entries] = after = before + gradient**2
+            pull[entries] += gradient - (np.sqrt(after) - np.sqrt(before)) / rate * weights
+        yield leader(slice(None))
+
+
+def _batches(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, max(-(-len(rows) // _BATCH_ROWS), 1))
 
 
 def _calibrate(scores: np.ndarray, targets: np.ndarray) -> tuple[float, float]:

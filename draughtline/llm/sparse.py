@@ -9,13 +9,15 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draughtline.llm.arrays import offsets_of, owners, ranges
+from draughtline.sources.scratch import materialize
 
 VECTOR = "features array<int>, values array<float>"
 MAX_LABELS = 1000
+MAX_SAMPLE_BYTES = 256 << 20
 
 _DRAWS = 1 << 52
 
@@ -94,17 +96,26 @@ def label_counts(rows: DataFrame) -> dict[Any, int]:
     return counts
 
 
-def balanced_sample(rows: DataFrame, counts: dict[Any, int], content: str, max_rows: int) -> DataFrame:
-    """About ``max_rows`` distinct rows, shared as evenly among the labels as their ``counts`` allow.
+def balanced_sample(rows: DataFrame, content: str, max_rows: int, max_bytes: int = MAX_SAMPLE_BYTES) -> DataFrame:
+    """At most ``max_rows`` rows with distinct ``content``, shared as evenly among the labels as their numbers allow.
 
-    A hash of ``content`` decides and comes along as ``draw``, so neither order nor partitioning changes the sample.
+    Each label gives the contents with the lowest hashes, which come along as ``draw``. So neither order, partitioning
+    nor copies change the sample. A label stops early at its share of ``max_bytes``, but never gives less than one row.
     """
-    limits, left = {}, max_rows
-    for done, (label, count) in enumerate(sorted(counts.items(), key=lambda item: item[1])):
-        share = min(count, left / (len(counts) - done))
-        limits[label], left = int(_DRAWS * share / count), left - share
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64(content), F.lit(_DRAWS)))
-    return drawn.where(F.col("draw") < by_label(limits)).distinct()
+    distinct = materialize(drawn.groupBy("label", "draw").agg(F.max(F.octet_length(content)).alias("bytes")), "draws")
+    counts, rooms, left = label_counts(distinct), {}, max_rows
+    for done, label in enumerate(sorted(counts, key=counts.get)):
+        rooms[label] = min(counts[label], max(left // (len(counts) - done), 1))
+        left -= rooms[label]
+
+    # About twice the wanted hashes lie below these limits, and only those are sorted.
+    limits = {label: min(_DRAWS * (2 * rooms[label] + 100) // count, _DRAWS) for label, count in counts.items()}
+    lowest, room = Window.partitionBy("label").orderBy("draw"), by_label(rooms)
+    bytes_before = F.sum("bytes").over(lowest) - F.col("bytes")
+    fits = (F.row_number().over(lowest) <= room) & (bytes_before <= room * (max_bytes / max(max_rows - left, 1)))
+    chosen = distinct.where(F.col("draw") < by_label(limits)).withColumn("fits", fits).where("fits")
+    return drawn.join(F.broadcast(chosen), ["label", "draw"], "left_semi").distinct()
 
 
 def by_label(values: dict[Any, int | float]) -> Column:
@@ -113,8 +124,9 @@ def by_label(values: dict[Any, int | float]) -> Column:
     return F.create_map(*entries)[F.col("label")] if values else F.lit(0)
 
 
-def collect_vectors(sample: DataFrame, vector: Column, max_rows: int) -> tuple[SparseRows, list]:
-    """The vectors and labels of at most ``max_rows`` rows of a sample, in an order that only their content decides."""
+def collect_vectors(sample: DataFrame, vector: Column) -> tuple[SparseRows, list]:
+    """The vectors and labels of a ``balanced_sample``, in an order that only their content decides."""
     described = sample.select(F.xxhash64("draw").alias("turn"), "label", vector.alias("vector"))
-    table = described.orderBy("turn", "label").limit(max_rows).select("label", "vector.*").toArrow()
+    table = described.select("turn", "label", "vector.*").toArrow()
+    table = table.sort_by([("turn", "ascending"), ("label", "ascending")])
     return SparseRows.from_arrow(table), table["label"].to_pylist()

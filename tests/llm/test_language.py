@@ -1,15 +1,19 @@
 """Language identification, judged on documents that it hasn't learned from."""
 
+import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from draughtline.llm import queries
+from draughtline.llm import language, queries
 from draughtline.llm.language import identify_language, keep_identified, train_language_model
+from draughtline.llm.sparse import balanced_sample
 from tests.llm.support import DOCUMENTS, by_id, documents, prose, stored
-from tests.support import frame
+from tests.support import frame, tuples
 
 
 def corpus(spark, wrong_one_in=None):
@@ -41,7 +45,72 @@ def test_thousands_of_short_texts_in_one_task_keep_their_own_languages(spark, mo
 
 
 def test_an_unknown_script_is_not_identified_with_confidence(spark, model):
-    assert keep_identified(documents(spark, ["совсем другой язык"]), model, min_score=0.8).count() == 0
+    texts = ["совсем другой язык", "完全不同的语言，2024 年。", f"{prose(1, 3)} {'完全不同的语言' * 40}", f"{prose(1, 40)} 语言"]
+    assert [row["doc_id"] for row in by_id(keep_identified(documents(spark, texts), model))] == [3]
+
+
+def test_equal_scores_go_to_the_first_language_and_a_score_at_the_limit_stays(spark):
+    twins = frame(spark, DOCUMENTS, [(0, "same words", "zz"), (1, "same words", "aa")])
+    undecided = train_language_model(twins)
+    assert tuples(identify_language(twins, undecided).select("lang_pred", "score")) == [("aa", 0.5)] * 2
+    assert keep_identified(twins, undecided).count() == 2
+
+
+def test_nulls_and_copies_crowd_no_language_out_of_the_sample(spark):
+    docs = corpus(spark).where("lang = 'xa' OR doc_id < 60")
+    flood = spark.range(300_000).select("id", F.when(F.col("id") % 3 == 0, prose(0, 3, "xb")), F.lit("xb"))
+    flooded = train_language_model(docs.union(flood))
+    chances = flooded.probabilities(pa.array([prose(-seed, 40, "xb") for seed in range(2000, 2100)]))
+    assert flooded.languages == ("xa", "xb")
+    assert chances[:, 1].min() > 0.9
+
+
+def test_the_sample_is_the_lowest_hashes_of_each_label_within_both_bounds(spark):
+    rows = spark.range(4000).selectExpr("least(id DIV 20, 2) AS label", "lpad(id % 3000, 10, '0') AS text")
+    hashed = tuples(rows.select("label", F.pmod(F.xxhash64("text"), F.lit(2**52)), "text").distinct())
+
+    def lowest(*counts):
+        return [row for label, count in enumerate(counts) for row in sorted(r for r in hashed if r[0] == label)[:count]]
+
+    assert sorted(tuples(balanced_sample(rows, "text", max_rows=100))) == lowest(20, 20, 60)
+    assert sorted(tuples(balanced_sample(rows, "text", max_rows=100, max_bytes=45))) == lowest(1, 1, 3)
+
+
+def test_the_learner_equals_plain_ftrl_weight_by_weight():
+    texts, classes = [prose(seed, 3, "xa" if seed % 3 else "xb") for seed in range(12)], np.arange(12) % 3
+    vectors = language._tf_idf(np.ones(2**20, np.float32), language._ngram_counts(pa.array(texts)))
+    rows = [dict(zip(row.features, row.values, strict=True)) for row in map(vectors.take, np.arange(12)[:, None])]
+    keys = sorted({(feature, own) for row, own in zip(rows, classes, strict=True) for feature in row})
+    pull, squares, weights = (dict.fromkeys(keys, 0.0) for _ in range(3))
+
+    pairs = language._features_with_languages(vectors, classes, 3)
+    for learned in language._follow_the_leader(vectors, np.eye(3)[classes], np.arange(12), pairs, 0.05, 0.5, 0.2):
+        odds = np.exp([[sum(x * weights.get((f, c), 0) for f, x in row.items()) for c in range(3)] for row in rows])
+        errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[classes]
+        for key in keys:
+            slope = sum(row.get(key[0], 0) * error[key[1]] for row, error in zip(rows, errors, strict=True))
+            pull[key] += slope - ((squares[key] + slope**2) ** 0.5 - squares[key] ** 0.5) / 0.2 * weights[key]
+            squares[key] += slope**2
+            shrunk = np.sign(pull[key]) * max(abs(pull[key]) - 0.05, 0)
+            weights[key] = -shrunk / ((0.1 + squares[key] ** 0.5) / 0.2 + 0.5)
+        assert learned == pytest.approx(list(weights.values()), abs=1e-5)
+
+
+def test_a_hundred_languages_are_learned_in_little_memory():
+    def written(seed):
+        """Made-up languages, each with thirty letters of its own."""
+        letters = [chr(0x4E00 + 30 * (seed % 100) + letter) for letter in range(30)]
+        return "".join(random.Random(seed).choices([*letters, *" " * 5], k=600))
+
+    idf = np.ones(2**20, np.float32)
+    vectors = language._tf_idf(idf, language._ngram_counts(pa.array(map(written, range(2000)))))
+    tracemalloc.start()
+    model = language._fit(vectors, [f"{seed % 100:02}" for seed in range(2000)], idf, 0.02, 0.01, 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(vectors.features)) > 500_000
+    assert peak < 100 << 20
+    assert model.probabilities(pa.array(map(written, range(5000, 5100)))).argmax(axis=1).tolist() == [*range(100)]
 
 
 def test_scores_are_calibrated_to_the_share_of_right_labels(spark):
@@ -52,7 +121,7 @@ def test_scores_are_calibrated_to_the_share_of_right_labels(spark):
 
 def test_the_l1_penalty_sets_weights_to_zero(spark, model):
     sparse = train_language_model(corpus(spark), l1=2.0)
-    assert 1 < len(sparse.weights) < len(model.weights) / 2
+    assert 0 < len(sparse.weights.values) < len(model.weights.values) / 2
     assert sparse.probabilities(pa.array([prose(-1, 40, "xa"), prose(-2, 40, "xb")])).argmax(axis=1).tolist() == [0, 1]
 
 
@@ -60,7 +129,7 @@ def test_a_small_sample_keeps_a_rare_language_and_ignores_partitioning(spark):
     docs = corpus(spark).where("lang = 'xa' OR doc_id < 12")
     first, second = (train_language_model(rows, max_rows=40) for rows in (docs, docs.repartition(3)))
     assert first.languages == ("xa", "xb")
-    assert np.array_equal(first.weights, second.weights)
+    assert np.array_equal(first.weights.values, second.weights.values)
 
 
 def test_without_labels_only_letterless_texts_are_rejected(spark):
