@@ -3,6 +3,9 @@
 The *terms* of a text are its words and their stems, which carry over to forms that training never saw. One weight for
 each term gives a text its score, and ascending thresholds cut that scale into grades: the chance of a grade above the
 k-th is ``sigmoid(score - threshold[k])``. All grades share the weights, so a rare severe grade learns from mild ones.
+
+Terms are hashed to a fixed width, which bounds the model however large the vocabulary is. A toxic passage would drown
+in a long clean text, so overlapping windows of words are scored as well as the whole.
 """
 
 from __future__ import annotations
@@ -17,20 +20,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.llm.arrays import Words, owners
+from draughtline.llm.arrays import Words, offsets_of, owners, ranges
 from draughtline.llm.columns import valid_text, with_fields
-from draughtline.llm.sparse import VECTOR, SparseRows, balanced_sample, collect_vectors, label_counts
+from draughtline.llm.sparse import MAX_SAMPLE_BYTES, VECTOR, SparseRows, balanced_sample, collect_vectors, label_counts
 from draughtline.llm.tasks import computed, derived_rows
 from draughtline.operators.joins import lookup
 from draughtline.sources.scratch import materialize
 
-# The bits of a term's hash that are left beside the sign and the 12 for its row in a slice.
-_TERM_BITS = 51
+_TERM_BITS = 24
 _STEM_CHARACTERS = 5
 _MIN_TREND = 3.0
 _ADDED_WORDS = 100
 _FIRST_WORKING_SET = 100
 _TOLERANCE = 1e-6
+_RESULTS = (
+    "expected_severity double, grade_pred double, toxic_probability double, "
+    "peak_severity double, peak_probability double, peak_word long"
+)
 
 
 @dataclass(frozen=True)
@@ -42,9 +48,17 @@ class SeverityModel:
     terms: pd.Index
     weights: np.ndarray
 
-    def chances_above(self, texts: pa.Array) -> np.ndarray:
-        """For each text and each grade but the last, the probability of a higher one."""
-        return _sigmoid(_vectors(self.terms, texts).times(self.weights)[:, None] - self.thresholds)
+    def chances_above(self, scores: np.ndarray) -> np.ndarray:
+        """For each score and each grade but the last, the probability of a higher one."""
+        return _sigmoid(scores[:, None] - self.thresholds)
+
+    def scores(self, texts: pa.Array, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's score, the highest of its windows, and the word at which the first such window begins."""
+        found = _Occurrences(self.terms, texts)
+        windows, offsets, starts = found.in_windows(window_words)
+        scores = windows.times(self.weights)
+        worst = np.lexsort((-scores, owners(offsets)))[offsets[:-1]]
+        return found.in_texts().times(self.weights), scores[worst], starts[worst]
 
 
 def graded_documents(docs: DataFrame, labels: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
@@ -58,20 +72,24 @@ def graded_documents(docs: DataFrame, labels: DataFrame, max_broadcast_rows: int
 
 
 def train_severity_model(
-    docs: DataFrame, max_rows: int = 50_000, max_terms: int = 100_000, l1: float = 0.1, l2: float = 0.03
+    docs: DataFrame, max_rows: int = 50_000, l1: float = 0.1, l2: float = 0.03, max_bytes: int = MAX_SAMPLE_BYTES
 ) -> SeverityModel:
     """Learn from the rows with a ``text`` and a numeric ``grade``, of which there may be any number from two up.
 
-    Of the terms in all those rows, the ``max_terms`` whose presence goes most clearly with higher grades are the
-    features. The weights are fitted on a sample of at most ``max_rows`` distinct documents with equal room for each
-    grade, weighted back to the grades' true shares. With one grade the model always gives that one; with none, 0.
+    Every term whose presence in all those rows goes clearly with higher grades is a feature. The weights are fitted on
+    a sample of at most ``max_rows`` distinct documents and about ``max_bytes``, with equal room for each grade, and
+    weighted back to the grades' true shares. With one grade the model always gives that one; with none, 0.
     """
     labelled = docs.select(valid_text().alias("text"), F.col("grade").cast("double").alias("label")).dropna()
     labelled = materialize(labelled.where(F.col("text") != ""), "graded_documents")
     counts = label_counts(labelled)
-    terms = _telling_terms(labelled, counts, max_terms)
-    vector = computed(docs.sparkSession, lambda texts: _vectors(terms, texts).to_arrow(), VECTOR, F.col("text"))
-    vectors, labels = collect_vectors(balanced_sample(labelled, counts, "text", max_rows), vector, max_rows)
+    terms = _telling_terms(labelled, counts)
+
+    def describe(texts: pa.Array) -> list:
+        return _Occurrences(terms, texts).in_texts().to_arrow()
+
+    vector = computed(docs.sparkSession, describe, VECTOR, F.col("text"))
+    vectors, labels = collect_vectors(balanced_sample(labelled, "text", max_rows, max_bytes), vector)
 
     grades, ranks, sampled = np.unique(labels or [0.0], return_inverse=True, return_counts=True)
     if len(grades) < 2:
@@ -81,49 +99,80 @@ def train_severity_model(
     return SeverityModel(grades, thresholds, terms[weights != 0], weights[weights != 0])
 
 
-def score_toxicity(docs: DataFrame, model: SeverityModel, min_probability: float = 0.5) -> DataFrame:
-    """Add ``expected_severity``, the median grade ``grade_pred``, ``toxic_probability`` and ``toxic``.
+def score_toxicity(
+    docs: DataFrame, model: SeverityModel, min_probability: float = 0.5, window_words: int = 200
+) -> DataFrame:
+    """Add the whole text's ``expected_severity``, median grade ``grade_pred`` and ``toxic_probability``, and its peak.
+
+    The last is the probability of any grade above the lowest. Windows of ``window_words`` begin every half window.
+    ``peak_severity`` and ``peak_probability`` are the highest of these and the whole, and ``peak_word`` is where the
+    worst window begins, the first if that ties. A text is ``toxic`` if its peak is ``min_probability`` or more.
 
-    A text is toxic if the probability of any grade above the lowest is ``min_probability`` or more. Null and empty
-    texts are scored like any text without a telling term. Repeated rows get the same result, and columns with the
-    names of the results are replaced.
+    Null and empty texts are scored like any text without a telling term. Repeated rows get the same result, and columns
+    with the names of the results are replaced.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> list:
-        grades, above = shared.value.grades, shared.value.chances_above(texts)
-        return [grades[0] + above @ np.diff(grades), grades[(above >= 0.5).sum(axis=1)], above[:, :1].sum(axis=1)]
+        whole, worst, word = shared.value.scores(texts, window_words)
+        grades = shared.value.grades
+        above, at_peak = map(shared.value.chances_above, (whole, np.maximum(whole, worst)))
+        severity, peak_severity = (grades[0] + chances @ np.diff(grades) for chances in (above, at_peak))
+        probability, peak_probability = (chances[:, :1].sum(axis=1) for chances in (above, at_peak))
+        return [severity, grades[(above >= 0.5).sum(axis=1)], probability, peak_severity, peak_probability, word]
 
-    schema = "expected_severity double, grade_pred double, toxic_probability double"
-    scored = with_fields(docs, computed(spark, score, schema, valid_text()))
-    return scored.withColumn("toxic", F.col("toxic_probability") >= min_probability)
+    scored = with_fields(docs, computed(spark, score, _RESULTS, valid_text()))
+    return scored.withColumn("toxic", F.col("peak_probability") >= min_probability)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words and the stems of longer words, the row of each, and the number of words in each row."""
+    """The words and the stems of longer words, the number of the word of each, and the texts' offsets in words."""
     words = Words(texts)
-    rows, longer = owners(words.offsets), words.lengths > _STEM_CHARACTERS
+    longer = np.flatnonzero(words.lengths > _STEM_CHARACTERS)
     terms = np.append(words.hashes(), words.hashes(_STEM_CHARACTERS)[longer]) >> np.uint64(64 - _TERM_BITS)
-    return terms.view(np.int64), np.append(rows, rows[longer]), np.diff(words.offsets)
+    return terms.view(np.int64), np.append(np.arange(len(words.lengths)), longer), words.offsets
+
+
+class _Occurrences:
+    """Where the known terms stand in some texts."""
+
+    def __init__(self, known: pd.Index, texts: pa.Array) -> None:
+        terms, words, offsets = _terms(texts)
+        features = known.get_indexer(terms)
+        self._features, words = features[features >= 0], words[features >= 0]
+        self._texts = np.searchsorted(offsets, words, "right") - 1
+        self._places, self._sizes = words - offsets[self._texts], np.diff(offsets)
+
+    def in_texts(self) -> SparseRows:
+        """A vector for each text."""
+        return _vectors(self._texts, self._features, self._sizes)
+
+    def in_windows(self, words: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+        """A vector for each window, the texts' offsets among these, and the word at which each begins."""
+        step = max(words // 2, 1)
+        counts = (-(-self._sizes // step) - 1).clip(min=1)
+        offsets, starts = offsets_of(counts), step * ranges(0, counts)
+        texts, numbers = np.tile(self._texts, 2), np.append(self._places // step, self._places // step - 1)
+        held = (numbers >= 0) & (numbers < counts[texts])
+        sizes = np.minimum(self._sizes.repeat(counts) - starts, 2 * step)
+        return _vectors((offsets[texts] + numbers)[held], np.tile(self._features, 2)[held], sizes), offsets, starts
 
 
-def _vectors(known: pd.Index, texts: pa.Array) -> SparseRows:
-    """The square root of each known term's count in a hundred words. Short texts count as longer than they are."""
-    terms, rows, sizes = _terms(texts)
-    features = known.get_indexer(terms)
-    counts = SparseRows.counted((rows << _TERM_BITS | features)[features >= 0], len(texts), _TERM_BITS)
+def _vectors(rows: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> SparseRows:
+    """The square root of each feature's count in a hundred words. Short texts count as longer than they are."""
+    counts = SparseRows.counted(rows << _TERM_BITS | features, len(sizes), _TERM_BITS)
     return counts.with_values(np.sqrt(100 * counts.values / (sizes + _ADDED_WORDS)[counts.row_of]))
 
 
 def _term_totals(texts: pa.Array, grades: pa.Array) -> list:
-    terms, rows, _ = _terms(texts)
-    present = SparseRows.counted(rows << _TERM_BITS | terms, len(texts), _TERM_BITS)
+    terms, words, offsets = _terms(texts)
+    present = SparseRows.counted(owners(offsets)[words] << _TERM_BITS | terms, len(texts), _TERM_BITS)
     numbers, distinct = pd.factorize(present.features)
     return [distinct, np.bincount(numbers), np.bincount(numbers, grades.to_numpy()[present.row_of])]
 
 
-def _telling_terms(labelled: DataFrame, counts: dict[float, int], max_terms: int) -> pd.Index:
+def _telling_terms(labelled: DataFrame, counts: dict[float, int]) -> pd.Index:
     """By the Cochran-Armitage test: how many standard errors the mean grade of a term's documents is above the mean."""
     if len(counts) < 2:
         return pd.Index([], np.int64)
@@ -133,8 +182,8 @@ def _telling_terms(labelled: DataFrame, counts: dict[float, int], max_terms: int
     totals = derived_rows(labelled, _term_totals, "term long, documents long, grades double", 4 << 20).groupBy("term")
     trend = (F.sum("grades") - mean * F.sum("documents")) / F.sqrt(variance * F.sum("documents"))
     tested = totals.agg(trend.alias("trend"), F.sum("documents").alias("documents"))
-    telling = tested.where((F.col("trend") >= _MIN_TREND) & (F.col("documents") > 1)).orderBy(F.desc("trend"), "term")
-    return pd.Index(np.sort(telling.limit(max_terms).toArrow()["term"].to_numpy()))
+    telling = tested.where((F.col("trend") >= _MIN_TREND) & (F.col("documents") > 1)).select("term")
+    return pd.Index(np.sort(telling.toArrow()["term"].to_numpy()))
 
 
 def _fit(vectors: SparseRows, width: int, ranks: np.ndarray, row_weights: np.ndarray, l1: float, l2: float) -> tuple:

@@ -1,11 +1,15 @@
 """Severity grades, judged on documents that the model hasn't learned from."""
 
+import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from draughtline.llm import queries
+from draughtline.llm import queries, toxicity
 from draughtline.llm.toxicity import _cumulative_link_loss, graded_documents, score_toxicity, train_severity_model
 from tests.llm.support import by_id, documents, prose, stored
 from tests.support import frame
@@ -44,6 +48,39 @@ def test_stems_and_the_end_of_a_long_text_count(spark, model):
     assert [row["toxic"] for row in by_id(score_toxicity(documents(spark, texts), model))] == [False, False, True, True]
 
 
+def test_a_toxic_passage_in_a_long_clean_text_is_found(spark, model):
+    passage = f"{prose(-3, 40)} {' '.join(INSULTS)} {prose(-4, 40)}"
+    texts = [f"{prose(-5, 5000)} {passage} {prose(-6, 3000)}", f"{prose(-7, 5000)} {passage}", prose(-8, 8000)]
+    rows = by_id(score_toxicity(documents(spark, texts), model))
+    assert [(row["toxic"], row["grade_pred"]) for row in rows] == [(True, 0), (True, 0), (False, 0)]
+    assert all(5040 - 200 < row["peak_word"] <= 5040 and row["peak_severity"] > 0.9 for row in rows[:2])
+
+
+def test_scores_equal_a_plain_sum_over_each_window(spark, model):
+    weights = dict(zip(model.terms, model.weights, strict=True))
+
+    def severity(words):
+        terms = Counter([*words, *(word[:5] for word in words if len(word) > 5)])
+        hashed = {term: toxicity._terms(pa.array([term]))[0][0] for term in terms}
+        score = sum(weights.get(hashed[term], 0) * (100 * n / (len(words) + 100)) ** 0.5 for term, n in terms.items())
+        at_most = [0, *(1 / (1 + math.exp(score - threshold)) for threshold in model.thresholds), 1]
+        return np.diff(at_most) @ model.grades
+
+    draw = random.Random(0)
+    texts = [draw.choices([*INSULTS, *prose(size, 30).split()], k=size) for size in (0, 1, 9, 10, 11, 20, 21, 30, 95)]
+    rows = by_id(score_toxicity(documents(spark, [" ".join(words) for words in texts]), model, window_words=20))
+    for row, words in zip(rows, texts, strict=True):
+        windows = [words, *(words[start : start + 20] for start in range(0, len(words) - 10, 10))]
+        expected = [severity(words), max(map(severity, windows))]
+        assert [row["expected_severity"], row["peak_severity"]] == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_probability_at_the_limit_is_toxic(spark, model):
+    undecided = replace(model, thresholds=np.array([0.0, 1, 2]))
+    [row] = by_id(score_toxicity(documents(spark, [None]), undecided))
+    assert (row["toxic_probability"], row["grade_pred"], row["toxic"], row["peak_word"]) == (0.5, 1, True, 0)
+
+
 def test_thousands_of_short_texts_in_one_task_keep_their_own_scores(spark, model):
     texts = [" ".join(INSULTS) if number % 3 == 0 else prose(number, 4) for number in range(9000)]
     rows = by_id(score_toxicity(documents(spark, texts).coalesce(1), model))
@@ -79,3 +116,13 @@ def test_query_scores_every_document_in_line_with_the_labels(spark, sample_folde
     labels = stored(sample_folder, "labels")
     assert np.mean([toxic[label["doc_id"]] for label in labels if label["toxic"]]) > 0.9
     assert np.mean([toxic[label["doc_id"]] for label in labels if not label["toxic"]]) < 0.01
+
+
+def test_query_is_accurate_on_documents_whose_labels_it_never_saw(spark, sample_folder, tmp_path):
+    larger = sample_folder.replace("sf0.01", "sf0.1")
+    (tmp_path / "documents.parquet").symlink_to(f"{larger}/documents.parquet")
+    spark.read.parquet(f"{larger}/labels.parquet").where("doc_id % 4 != 1").write.parquet(f"{tmp_path}/labels.parquet")
+    toxic = {row["doc_id"]: row["toxic"] for row in by_id(queries.document_toxicity(spark, str(tmp_path)))}
+    held_out = [label for label in stored(larger, "labels") if label["doc_id"] % 4 == 1]
+    assert np.mean([toxic[label["doc_id"]] for label in held_out if label["toxic"]]) > 0.9
+    assert np.mean([toxic[label["doc_id"]] for label in held_out if not label["toxic"]]) < 0.01
