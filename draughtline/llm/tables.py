@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draughtline.sources.files import Folder
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``, a file or a folder.
 
-    The queries use ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
-    ``pages`` (page_id, url).
+    The queries use ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
+    ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding, label), and ``url_labels`` (url, blocked) if it
+    is there.
     """
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether there is such a table to read."""
+    return f"{name}.parquet" in Folder(spark, folder).names(f"{name}*")

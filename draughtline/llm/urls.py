@@ -1,4 +1,9 @@
-"""URL filtering: rules on host and path first, and gradient-boosted trees on lexical features for the rest."""
+"""URL filtering: rules on host and path first, and gradient-boosted trees on lexical features for the rest.
+
+Beside the shape of a URL, the trees see how often the words of its host, and parts of them, stand in blocked hosts.
+Hosts are dealt into folds, and a training URL gets these rates from the other folds only. So the trees learn what the
+rates say about a host that they have never seen.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +19,7 @@ from pyspark.sql import functions as F
 
 from draughtline.llm.columns import attach, let, spare_name, valid_text
 from draughtline.llm.sparse import balanced_sample, by_label, label_counts
+from draughtline.operators.joins import lookup
 from draughtline.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,7 +34,13 @@ UNWANTED_HOST_WORDS = (
 )
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# The name of a site is the first label of its host, after the usual prefixes.
+_AROUND_NAME = r"(?is)^(.*?://(?:(?:www|m|blog)\.)?)([^./?#]*)(.*)"
 _SUFFIX_PRIOR_URLS = 20
+_TOKEN_PRIOR_HOSTS = 5
+_TOKEN_BITS = 24
+_PART_LETTERS = 6
+_FOLDS = 5
 _ROWS_PER_TRAINING_TASK = 10_000
 
 
@@ -43,11 +55,16 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and for each suffix ``key`` its labelled ``urls``. Without both labels, only their rate is known."""
+    """The trees, the labelled URLs of each suffix, and the labelled hosts of each hashed token and fold.
+
+    Without both labels there are no trees, and only the rate of blocked URLs is known.
+    """
 
     trees: GBTClassificationModel | None
     suffixes: DataFrame
+    tokens: DataFrame
     blocked_rate: float
+    blocked_host_rate: float
 
 
 def host() -> Column:
@@ -66,27 +83,73 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_W
     return pages.where(host() != "").select("url", unwanted.alias("blocked"))
 
 
+def weak_labels(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS, twinned_hosts: int = 200) -> DataFrame:
+    """``label_by_host_words``, with twins that keep a model from learning how the few unwanted hosts happen to look.
+
+    One URL of each of ``twinned_hosts`` harmless hosts is renamed twice for every word: with that word, and with its
+    letters backwards. The two have the same shape, hyphens and digits included, so only the word tells them apart.
+    """
+    labelled = label_by_host_words(pages, words)
+    examples = labelled.where(~F.col("blocked")).groupBy(host().alias("host")).agg(F.min("url").alias("url"))
+    chosen = examples.orderBy(F.xxhash64("host"), "host").limit(twinned_hosts)
+    worded = chosen.withColumn("word", F.explode(F.lit(list(words))))
+    worded = worded.withColumn("blocked", F.explode(F.lit([True, False])))
+
+    word, url = F.when(F.col("blocked"), F.col("word")).otherwise(F.reverse("word")), valid_text("url")
+    before, name, after = (F.regexp_extract(url, _AROUND_NAME, group) for group in (1, 2, 3))
+    # Short words run together with others by chance, as in "alphabets", so only long ones take the last two forms.
+    forms = F.lit(["%1$s", "%1$s24", "%1$s-%2$s", "%2$s-%1$s", "%1$s%2$s", "%2$s%1$s"])
+    choices = F.size(forms) - F.when(F.length("word") < _PART_LETTERS, 2).otherwise(0)
+    renamed = F.printf(F.get(forms, F.pmod(F.hash("host", "word"), choices)), word, name)
+    twins = worded.where(F.col("blocked") | (word != F.col("word")))
+    return labelled.union(twins.select(F.concat(before, renamed, after), "blocked"))
+
+
+def split_by_host(labelled: DataFrame, one_in: int = 4) -> tuple[DataFrame, DataFrame]:
+    """The rows to learn from and those to test on. A host with all its URLs is in one of them."""
+    held_out = F.crc32(host()) % one_in == 0
+    return labelled.where(~held_out), labelled.where(held_out)
+
+
+def precision_and_recall(model: UrlModel, labelled: DataFrame) -> tuple[float | None, float | None]:
+    """Of the model's verdict to block, against ``blocked``. Each is null if there is nothing to divide by."""
+    flagged, blocked = F.col("verdict") == BLOCK, F.col("blocked")
+    judged = filter_urls(labelled.select("url", "blocked").dropna(), [], model)
+    shares = (F.try_divide(F.count_if(flagged & blocked), F.count_if(among)) for among in (flagged, blocked))
+    return tuple(judged.agg(*shares).first())
+
+
 def train_url_model(labelled: DataFrame, max_rows: int = 20_000, trees: int = 15, depth: int = 4) -> UrlModel:
     """Learn from the rows with both a ``url`` and a boolean ``blocked``.
 
-    Suffix statistics are counted over all of them. The trees are fitted on a sample of at most ``max_rows`` distinct
-    URLs with equal room for both labels, weighted back to their true shares.
+    The statistics of suffixes and tokens are counted over all of them, the latter once for each host. The trees are
+    fitted on a sample of at most ``max_rows`` distinct URLs with equal room for both labels, weighted back to their
+    true shares.
     """
-    examples = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
+    examples = materialize(labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna(), "url_labels")
     counts = label_counts(examples)
     by_suffix = examples.select(F.explode(F.array(*_suffixes())).alias("key"), "label").groupBy("key")
     suffixes = by_suffix.agg(F.struct(F.count("*").alias("all"), F.sum("label").alias("blocked")).alias("urls"))
-    model = UrlModel(None, materialize(suffixes, "url_suffixes"), counts.get(1, 0) / max(sum(counts.values()), 1))
-
-    sample = balanced_sample(examples, counts, "url", max_rows).orderBy(F.xxhash64("draw"), "label").limit(max_rows)
-    sample = materialize(_with_features(sample, model, "features"), "url_sample")
+    hosts = materialize(examples.groupBy(host().alias("host")).agg(F.avg("label").alias("blocked")), "hosts")
+    by_token = _host_tokens(hosts).groupBy("token", _fold().alias("fold"))
+    model = UrlModel(
+        trees=None,
+        suffixes=materialize(suffixes, "url_suffixes"),
+        tokens=materialize(by_token.agg(F.count("*").alias("hosts"), F.sum("blocked").alias("blocked")), "host_tokens"),
+        blocked_rate=counts.get(1, 0) / max(sum(counts.values()), 1),
+        blocked_host_rate=hosts.agg(F.avg("blocked")).first()[0] or 0.0,
+    )
+
+    sample = materialize(balanced_sample(examples, "url", max_rows), "url_sample")
+    sample = materialize(_with_features(sample, model, "features", out_of_fold=True), "url_features")
     sampled = label_counts(sample)
     if len(sampled) < 2:
         return model
     weight = by_label({label: counts[label] / count for label, count in sampled.items()})
     tasks = -(-sum(sampled.values()) // _ROWS_PER_TRAINING_TASK)
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, weightCol="weight", seed=0)
-    return replace(model, trees=learner.fit(sample.withColumn("weight", weight).repartition(tasks)))
+    ordered = sample.withColumn("weight", weight).repartition(tasks, "draw").sortWithinPartitions("draw", "label")
+    return replace(model, trees=learner.fit(ordered))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, max_score: float = 0.5) -> DataFrame:
@@ -117,7 +180,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, max
 
 
 def lexical_features() -> dict[str, Column]:
-    """What the trees see of ``url``, apart from the statistics of its suffixes."""
+    """What the trees see of ``url``, apart from the statistics of its suffixes and tokens."""
     url = valid_text("url")
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
 
@@ -166,9 +229,36 @@ def _suffixes() -> list[Column]:
     return [F.concat(F.lit(kind), F.lower(ending)) for kind, ending in endings.items()]
 
 
-def _with_features(pages: DataFrame, model: UrlModel, name: str) -> DataFrame:
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("host"), F.lit(_FOLDS))
+
+
+def _host_tokens(hosts: DataFrame) -> DataFrame:
+    """A row for each word of a ``host``, and each six letters in a row: its hashed ``token``, and whether ``whole``."""
+    words = F.regexp_extract_all("host", F.lit(r"\p{L}+"), 0)
+    parts = F.regexp_extract_all("host", F.lit(rf"(?=(\p{{L}}{{{_PART_LETTERS}}}))"), 1)
+    kinds = hosts.select("*", F.explode(F.create_map(F.lit(True), words, F.lit(False), parts)).alias("whole", "texts"))
+    spelled = kinds.select(*hosts.columns, "whole", F.explode(F.array_distinct("texts")).alias("text"))
+    return spelled.withColumn("token", F.shiftrightunsigned(F.xxhash64("whole", "text"), 64 - _TOKEN_BITS)).drop("text")
+
+
+def _host_risks(pages: DataFrame, model: UrlModel, out_of_fold: bool) -> DataFrame:
+    """For each host, the highest blocked rate of its words and of their parts, drawn towards that of all hosts."""
+    known = lookup(_host_tokens(pages.select(host().alias("host")).distinct()), model.tokens, ["token"], "inner")
+    counted = known.where(F.col("fold") != _fold()) if out_of_fold else known
+    rate = (F.sum("blocked") + _TOKEN_PRIOR_HOSTS * model.blocked_host_rate) / (F.sum("hosts") + _TOKEN_PRIOR_HOSTS)
+    rates = counted.groupBy("host", "whole", "token").agg(rate.alias("rate"))
+    highest = (F.max(F.when(F.col("whole") == whole, F.col("rate"))) for whole in (True, False))
+    return materialize(rates.groupBy("host").agg(F.array(*highest).alias("risks")), "host_risks")
+
+
+def _with_features(pages: DataFrame, model: UrlModel, name: str, out_of_fold: bool = False) -> DataFrame:
     """Add the feature vector. A suffix gives its frequency, and its blocked rate drawn towards that of all URLs."""
-    values, helpers = list(lexical_features().values()), []
+    helpers = [risks := f"{name}_risks"]
+    pages = attach(pages, host(), _host_risks(pages, model, out_of_fold).toDF("key", risks))
+    # A harmless word says no more than an unknown one: unwanted hosts use harmless words too.
+    values = [F.greatest(F.get(risks, kind), F.lit(model.blocked_host_rate)) for kind in range(2)]
+    values += lexical_features().values()
     for number, suffix in enumerate(_suffixes()):
         helpers.append(helper := f"{name}_{number}")
         pages = attach(pages, suffix, model.suffixes.toDF("key", helper))

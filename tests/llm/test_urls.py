@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from draughtline.llm import queries
+from draughtline.llm import queries, urls
 from draughtline.llm.urls import (
     ALLOW,
     BLOCK,
@@ -14,7 +14,10 @@ from draughtline.llm.urls import (
     filter_urls,
     label_by_host_words,
     lexical_features,
+    precision_and_recall,
+    split_by_host,
     train_url_model,
+    weak_labels,
 )
 from tests.llm.support import prose, stored
 from tests.support import frame, tuples
@@ -45,12 +48,12 @@ def allowing(spark):
 
 
 def test_hosts_paths_and_rules(spark, allowing):
-    urls = [
+    written = [
         *("http://WWW.Example.NET/en/a?x#y", "http://example.net/EN/", "http://example.net/en", "http://net/"),
         *("http://a.net", "http://a.net?x=/", "http://internet/", "http://myexample.com/de/", "x://example.com/de/\n1"),
         *("http://a.net:80/", "http://É.org/fr/#/", "a?b://c.org/fr/://d.net/", "a.net/", "://", "", None),
     ]
-    judged = filter_urls(frame(spark, "url string", [(url,) for url in urls]), queries.URL_RULES, allowing)
+    judged = filter_urls(frame(spark, "url string", [(url,) for url in written]), queries.URL_RULES, allowing)
     for url, *found in tuples(judged.select("url", "host", "path", "rule", "verdict")):
         host, path, rule, verdict = plain_reading(url)
         assert found == [host, path, rule, verdict or ALLOW]
@@ -79,9 +82,66 @@ def test_trees_judge_unseen_urls(spark):
 
 
 def test_weak_labels_take_whole_words_of_the_host(spark):
-    urls = ["http://top-casino7.example/", "http://alphabets.example/casino", None]
-    labels = label_by_host_words(frame(spark, "url string", [(url,) for url in urls]))
-    assert tuples(labels) == [(urls[0], True), (urls[1], False)]
+    written = ["http://top-casino7.example/", "http://alphabets.example/casino", None]
+    labels = label_by_host_words(frame(spark, "url string", [(url,) for url in written]))
+    assert tuples(labels) == [(written[0], True), (written[1], False)]
+
+
+@pytest.fixture(scope="module")
+def crawl_model(spark, sample_folder):
+    """The model that the query trains."""
+    with pytest.MonkeyPatch.context() as patch:
+        models = []
+        patch.setattr(queries, "train_url_model", lambda labels: models.append(train_url_model(labels)) or models[0])
+        queries.url_verdicts(spark, sample_folder)
+    return models[0]
+
+
+def unseen_pages(spark, names):
+    forms = ("https://{}.example.com/en/1234", "http://www.{}.example.org/de/77.html?page=2")
+    return frame(spark, "name string, url string", [(name, form.format(name)) for name in names for form in forms])
+
+
+def test_the_crawl_s_model_judges_unseen_hosts_by_their_words_and_not_their_hyphens(spark, crawl_model):
+    # The hosts are made up for the test.
+    harmless = ["red-cross", "city-news", "open-data", "kids-books", "free-software", "alphabets", "news24", "museum"]
+    unwanted = ["casino", "porn", "viagra", "poker", "best-slots", "onlinecasino", "torrentbay", "xxx7"]
+    judged = filter_urls(unseen_pages(spark, harmless + unwanted), [], crawl_model)
+    expected = {*((name, ALLOW) for name in harmless), *((name, BLOCK) for name in unwanted)}
+    assert set(tuples(judged.select("name", "verdict"))) == expected
+
+
+def test_precision_and_recall_on_hosts_left_out_of_training(spark, sample_folder):
+    learned, held_out = split_by_host(weak_labels(spark.read.parquet(f"{sample_folder}/pages.parquet")))
+    assert learned.select(urls.host()).intersect(held_out.select(urls.host())).isEmpty()
+    assert min(precision_and_recall(train_url_model(learned), held_out)) > 0.98
+
+
+def test_scores_equal_a_plain_walk_down_the_trees_and_one_at_the_limit_is_allowed(spark, crawl_model):
+    def walk(lines, features):
+        """Reads one subtree from the lines that Spark prints for it."""
+        line = next(lines)
+        if leaf := re.search(r"Predict: (\S+)", line):
+            return float(leaf[1])
+        feature, limit = re.search(r"feature (\d+) <= (\S+)\)", line).groups()
+        left, _, right = walk(lines, features), next(lines), walk(lines, features)
+        return left if features[int(feature)] <= float(limit) else right
+
+    pages, trees = unseen_pages(spark, ["casino", "red-cross", "win", "mycasino", "adults"]), crawl_model.trees
+    printed = [tree.toDebugString.splitlines()[1:] for tree in trees.trees]
+    scores = dict(tuples(filter_urls(pages, [], crawl_model).select("url", "block_score")))
+    for page in urls._with_features(pages, crawl_model, "features").collect():
+        votes = (walk(iter(lines), page.features) for lines in printed)
+        margin = sum(vote * weight for vote, weight in zip(votes, trees.treeWeights, strict=True))
+        assert scores[page.url] == pytest.approx(1 / (1 + math.exp(-2 * margin)))
+    at_limit = filter_urls(pages, [], crawl_model, max_score=max(scores.values()))
+    assert set(tuples(at_limit.select("verdict"))) == {(ALLOW,)}
+
+
+def test_query_learns_from_reviewed_labels_where_there_are_any(spark, tmp_path):
+    frame(spark, "page_id long, url string", [(1, "http://harmless.test/")]).write.parquet(f"{tmp_path}/pages.parquet")
+    labelled(spark, [0, 1]).write.parquet(f"{tmp_path}/url_labels.parquet")
+    assert tuples(queries.url_verdicts(spark, str(tmp_path)).select("verdict", "block_score")) == [(BLOCK, 1.0)]
 
 
 def test_query_follows_the_rules_and_else_the_trees(spark, sample_folder):
