@@ -14,6 +14,12 @@ UNKNOWN, COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN = "unknown", "copyleft", "permissiv
 # From the most restrictive to the least.
 CATEGORIES = (PROPRIETARY, NON_COMMERCIAL, NO_DERIVATIVES, UNKNOWN, COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN)
 
+# A clause counts wherever it stands, a claim unless it is negated, and a title only after a grant that isn't.
+CLAUSE, CLAIM, TITLE = "clause", "claim", "title"
+
+# Names that the scan gives by itself: to a grant or tag for the whole work, and to an SPDX id that no title has.
+OWN_GRANT, UNLISTED_ID = "own_grant", "unlisted_id"
+
 
 @dataclass(frozen=True)
 class Sentence:
@@ -22,97 +28,155 @@ class Sentence:
     name: str
     cue: str
     pattern: str
+    kind: str = CLAUSE
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A licence and the names of its sentences, in order, with no other known sentence between; ``name?`` is optional.
+    """A licence and the names of its sentences, in order, with no other known sentence between.
 
-    A ``fallback`` counts only in a document in which no other rule finds a licence.
+    ``name?`` is optional, and ``...`` stands for any sentences. The rule doesn't apply within an unbroken run of known
+    sentences that holds one of those in ``unless_beside``. A ``fallback`` counts only in a document in which no other
+    rule finds a licence.
     """
 
     license: str
     category: str
     sentences: str
     fallback: bool = False
+    unless_beside: str = ""
 
 
-_GRANT = (
-    r"(?<!not )(?:(?:licensed|released|distributed|published|available|provided|modify it|modify this document) under"
-    r"|subject to|governed by)(?: the terms of)?(?: the| an?)?"
+# The words that lead up to a title, and the ways in which a sentence begins if it speaks of the whole work.
+GRANT = (
+    r"\b(?:(?:licensed|released|distributed|published|available|provided|offered|used|modify it|modify this document"
+    r"|but|instead)(?: to you)? under|subject to|governed by)(?: either)?(?: the terms(?: and conditions)? of)?"
+    r"(?: either)?(?: the| an?)?"
+)
+WHOLE_WORK = (
+    r"^(?:you (?:can|may)(?: \w+){0,5}? |(?:it |(?:(?:the contents of |use of )?this|the) "
+    r"(?:source )?(?:file|work|software|code|program|library|project|package|document|text|article|form)(?: form)? )?"
+    r"(?:is |are |has been )?(?:free software you can redistribute it and or |hereby |dual |made )?)"
 )
 
-
-def _granted(name: str, cue: str, title: str) -> Sentence:
-    return Sentence(name, cue, rf"{_GRANT} (?:{title})")
+# A negation, in text that still has its punctuation. It reaches to the end of its clause: to a mark or word of
+# contrast, to a comma or "and" that a new verb follows, or to a line that begins a notice of its own.
+NEGATED = (
+    r"(?:\b(?:not(?! only)|never|cannot|no(?![ -]?deriv)|none|nothing|neither|nor)|n['’]t)\b\W*"
+    r"(?:(?![;:)]|\b(?:but|instead|although|though|whereas|yet)\b"
+    r"|(?:,|\band\b)(?:\W+\w+){0,3}?\W+(?:is|are|was|were|has|have|may|can)\b"
+    r"|\n\W*(?:licensed|released|this|copyright)\b)[\s\S]){0,200}+"
+)
 
 
 def _version(number: str) -> str:
     major, _, minor = number.partition(".")
-    digits = f"{major}(?: 0)?(?! [1-9]\\b)" if minor == "0" else f"{major} {minor}"
-    return rf"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| ){digits}"
+    return f"{major}(?: 0)?(?! [1-9]\\b)" if minor == "0" else f"{major} {minor.replace('.', ' ')}"
+
+
+def _versioned(wording: str, number: str) -> str:
+    after = "(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| ?)"
+    return f"(?:{wording}{after}{_version(number)}|version {_version(number)} of the {wording})"
+
 
+def _also_a_name(word: str) -> str:
+    """A word like MIT means a licence only if it is called one, or ends a grant or an entry of its list."""
+    follows = r"$| (?:or|and|with|by|see|unless|mit|isc|bsd|apache)\b| [^\p{L}\p{N}]"
+    return f"{word}(?: style)?(?= licenses?\\b)|(?<!\\b(?:to|by|at|from) ){word}(?={follows})"
 
-# The licences that a single sentence names: category, cue and title.
-_TITLES = {
-    "Apache-2.0": (PERMISSIVE, "apache", "apache(?: software)?" + _version("2.0")),
-    "MIT": (PERMISSIVE, "mit", "mit"),
-    "ISC": (PERMISSIVE, "isc", "isc"),
+
+_OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later(?: version)?"
+_NC, _ND, _SA = " non ?commercial", " no ?deriv(?:ative)?s?(?: works)?", " share ?alike"
+
+# Licences with versions: category, versions, and for each wording its cue. Longer names come before those within them.
+_FAMILIES = {
+    "AGPL": (COPYLEFT, "3.0", {"affero": "affero general public license(?: agpl)?", "agpl": "agpl"}),
+    "LGPL": (
+        COPYLEFT,
+        "2.0 2.1 3.0",
+        {"general": "(?:lesser|library) general public license(?: lgpl)?", "lgpl": "lgpl"},
+    ),
+    "GPL": (COPYLEFT, "1.0 2.0 3.0", {"general": "general public license(?: gpl)?", "gpl": "gpl"}),
+    "GFDL": (COPYLEFT, "1.1 1.2 1.3", {"documentation": "free documentation license", "fdl": "g?fdl"}),
+    "MPL": (COPYLEFT, "1.1 2.0", {"mozilla": "mozilla public", "mpl": "mpl"}),
+    "EPL": (COPYLEFT, "1.0 2.0", {"eclipse": "eclipse public", "epl": "epl"}),
+    "EUPL": (COPYLEFT, "1.1 1.2", {"union": "european union public", "eupl": "eupl"}),
+    "CDDL": (COPYLEFT, "1.0 1.1", {"development": "common development and distribution", "cddl": "cddl"}),
+    "ODbL": (COPYLEFT, "1.0", {"database": "open database license", "odbl": "odbl"}),
+    "BUSL": (PROPRIETARY, "1.1", {"business": "business source", "busl": "busl"}),
+    "SSPL": (PROPRIETARY, "1.0", {"server": "server side public", "sspl": "sspl"}),
+    "Elastic": (PROPRIETARY, "2.0", {"elastic": r"elastic(?= license| \d)"}),
+    "PolyForm-Noncommercial": (NON_COMMERCIAL, "1.0.0", {"polyform": "polyform" + _NC}),
+    "BSL": (PERMISSIVE, "1.0", {"boost": "boost software", "bsl": "bsl(?= 1 0)"}),
+    "Apache": (PERMISSIVE, "1.1 2.0", {"apache": r"apache(?: software)?(?= licenses?| ?v? ?\d)"}),
+    "Artistic": (COPYLEFT, "1.0 2.0", {"artistic": r"(?:perl )?artistic(?= license| \d)"}),
+    "CC-BY-NC-ND": (NON_COMMERCIAL, "2.0 2.5 3.0 4.0", {"commons": f"creative commons attribution{_NC}{_ND}"}),
+    "CC-BY-NC-SA": (NON_COMMERCIAL, "2.0 2.5 3.0 4.0", {"commons": f"creative commons attribution{_NC}{_SA}"}),
+    "CC-BY-NC": (NON_COMMERCIAL, "2.0 2.5 3.0 4.0", {"commons": f"creative commons attribution{_NC}"}),
+    "CC-BY-ND": (NO_DERIVATIVES, "2.0 2.5 3.0 4.0", {"commons": f"creative commons attribution{_ND}"}),
+    "CC-BY-SA": (COPYLEFT, "2.0 2.5 3.0 4.0", {"commons": f"creative commons attribution{_SA}"}),
+    "CC-BY": (PERMISSIVE, "2.0 2.5 3.0 4.0", {"commons": "creative commons attribution"}),
+}
+_GNU = ("AGPL", "LGPL", "GPL", "GFDL")
+
+# Licences without versions: category, cue and title. Those that are also other names come last.
+_SINGLE = {
+    "BSD-4-Clause": (PERMISSIVE, "bsd", "bsd 4 clause|(?:4 clause|original) bsd"),
     "BSD-3-Clause": (PERMISSIVE, "bsd", "bsd 3 clause|(?:3 clause|new|modified|revised) bsd"),
     "BSD-2-Clause": (PERMISSIVE, "bsd", "bsd 2 clause|(?:2 clause|simplified) bsd"),
-    "BSL-1.0": (PERMISSIVE, "boost", "boost software" + _version("1.0")),
-    "MPL-2.0": (COPYLEFT, "mozilla", "mozilla public" + _version("2.0")),
-    "EPL-2.0": (COPYLEFT, "eclipse", "eclipse public" + _version("2.0")),
-    "CC0-1.0": (PUBLIC_DOMAIN, "cc0", "(?:creative commons )?cc0"),
+    "0BSD": (PERMISSIVE, "bsd", "0bsd"),
+    "MIT-0": (PERMISSIVE, "mit", "mit 0"),
+    "Zlib": (PERMISSIVE, "zlib", "zlib"),
+    "WTFPL": (PERMISSIVE, "wtfpl", "wtfpl"),
+    "CC0-1.0": (PUBLIC_DOMAIN, "cc0", "(?:creative commons )?cc0(?: 1 0)?"),
+    "Unlicense": (PUBLIC_DOMAIN, "unlicense", "unlicense"),
+    "LicenseRef-Proprietary": (PROPRIETARY, "proprietary", "proprietary"),
+    "BSD": (PERMISSIVE, "bsd", _also_a_name("bsd")),
+    "ISC": (PERMISSIVE, "isc", _also_a_name("isc")),
+    "MIT": (PERMISSIVE, "mit", _also_a_name("mit")),
 }
 
-# The GNU licences: title and versions.
-_GNU = {
-    "GPL": ("general public license", ("2.0", "3.0")),
-    "LGPL": ("(?:lesser|library) general public license", ("2.0", "2.1", "3.0")),
-    "AGPL": ("affero general public license", ("3.0",)),
-}
 
-# The Creative Commons licences, longer names before those that they begin with: category and conditions in words.
-_NC, _ND, _SA = " non ?commercial", " no ?deriv(?:ative)?s?(?: works)?", " share ?alike"
-_COMMONS = {
-    "CC-BY-NC-ND": (NON_COMMERCIAL, _NC + _ND),
-    "CC-BY-NC-SA": (NON_COMMERCIAL, _NC + _SA),
-    "CC-BY-NC": (NON_COMMERCIAL, _NC),
-    "CC-BY-ND": (NO_DERIVATIVES, _ND),
-    "CC-BY-SA": (COPYLEFT, _SA),
-    "CC-BY": (PERMISSIVE, ""),
-}
-_COMMONS_VERSIONS = ("4.0", "3.0")
-
-
-def _naming_sentences() -> list[tuple[str, Sentence]]:
-    """Each sentence that names a licence by itself, with that licence's category."""
-    found = [(category, _granted(name, cue, title)) for name, (category, cue, title) in _TITLES.items()]
-    for family, (title, versions) in _GNU.items():
-        short = family.lower()
-        for version in versions:
-            for cue, wording in (("general", f"{title}(?: {short})?"), ("gpl", short)):
-                found.append((COPYLEFT, _granted(f"{family}-{version}", cue, f"(?:gnu )?{wording}{_version(version)}")))
-    for family, (category, conditions) in _COMMONS.items():
-        endings = {f"-{version}": _version(version) for version in _COMMONS_VERSIONS}
-        endings[""] = rf"(?! (?:nc|nd|sa)\b|{_NC}|{_ND}|{_SA}|{'|'.join(endings.values())})"
-        wordings = {"cc": family.lower().replace("-", " "), "commons": f"creative commons attribution{conditions}"}
-        for suffix, ending in endings.items():
-            found += [(category, _granted(family + suffix, cue, wording + ending)) for cue, wording in wordings.items()]
-    for name, category in {sentence.name: category for category, sentence in found}.items():
-        if name not in _COMMONS:
-            tag = name.lower().replace("-", " ").replace(".", " ")
-            found.append((category, Sentence(name, "spdx", f"spdx license identifier (?:.{{1,80}} (?:or|and) )?{tag}")))
-    return found
-
-
-_NAMING = _naming_sentences()
-_NAMED = {sentence.name: category for category, sentence in _NAMING}
+def _titles() -> list[tuple[str, Sentence]]:
+    """Each title with its licence's category. They are tried in this order, and each takes its words away."""
+    found = []
+    for family, (category, versions, wordings) in _FAMILIES.items():
+        if family.startswith("CC-"):
+            wordings = {**wordings, "by": f"(?:cc|creative commons(?: cc)?){family[2:].lower().replace('-', ' ')}"}
+        for cue, wording in wordings.items():
+            wording = f"(?:gnu )?{wording}" if family in _GNU else wording
+            endings = {"-or-later": _OR_LATER, "": ""} if family in _GNU else {"": ""}
+            patterns = {
+                f"{family}-{version}{suffix}": _versioned(wording, version) + ending
+                for version in versions.split()
+                for suffix, ending in endings.items()
+            }
+            patterns[family] = wording
+            found += [(category, Sentence(name, cue, pattern, TITLE)) for name, pattern in patterns.items()]
+    return found + [(category, Sentence(name, *title, TITLE)) for name, (category, *title) in _SINGLE.items()]
+
+
+def _gnu_headings() -> list[Sentence]:
+    """The first lines of the whole texts of the GNU licences."""
+    headings = []
+    for family in _GNU:
+        _, versions, wordings = _FAMILIES[family]
+        cue, spelled_out = next(iter(wordings.items()))
+        for version in versions.split():
+            pattern = f"^gnu {spelled_out} version {_version(version)}"
+            headings.append(Sentence(f"{family}-{version}_heading", cue, pattern))
+    return headings
+
+
+_TITLES, _HEADINGS = _titles(), _gnu_headings()
+_DEDICATED = "(?:(?<= )in|released into|placed in|placed into|dedicated to) the public domain"
 
 # The opening words of the clauses of licences that are quoted whole, and general remarks on rights.
 SENTENCES = (
-    *(sentence for _, sentence in _NAMING),
+    *(sentence for _, sentence in _TITLES),
+    *_HEADINGS,
+    Sentence("verbatim", "verbatim", "everyone is permitted to copy and distribute verbatim copies"),
+    Sentence("end_of_terms", "conditions", "end of terms and conditions"),
     Sentence("mit_grant", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     Sentence("mit_notice", "notice", "the above copyright notice and this permission notice shall be included"),
     Sentence("isc_grant", "hereby", "distribute this software for any purpose with or without fee is hereby granted"),
@@ -121,24 +185,42 @@ SENTENCES = (
     Sentence("bsd_binary", "redistribution", "redistributions in binary form must reproduce"),
     Sentence("bsd_advertising", "advertising", "all advertising materials mentioning features or use"),
     Sentence("bsd_endorsement", "endorse", "be used to endorse or promote products derived from this software"),
+    Sentence("artistic_heading", "artistic", "^the artistic license$"),
+    Sentence("artistic_intent", "artistic", "maintains some semblance of artistic control"),
+    Sentence("commons_heading", "commons", "^creative commons legal code$"),
+    Sentence("cc0_heading", "cc0", "^cc0 1 0 universal$"),
+    Sentence("mpl_portions", "portions", "portions created by(?: \\w+){0,9} are copyright"),
     Sentence("unlicense", "unencumbered", "this is free and unencumbered software"),
-    Sentence("dedication", "domain", "(?<!not )(?:is in|released into|placed in|dedicated to) the public domain"),
-    Sentence("or_later", "later", r"\d or later|any later version"),
+    Sentence("dedication", "domain", WHOLE_WORK + _DEDICATED, CLAIM),
+    Sentence("copyright", "copyright", r"^(?:portions )?copyright (?:c|\d{4})"),
     Sentence("rights_reserved", "reserved", "all rights reserved"),
-    Sentence("some_grant", "licens", "(?<!not )licensed under"),
+    Sentence("some_grant", "licens", "licensed under", CLAIM),
 )
 
 # Rules are tried in this order, and a sentence that one has used is gone for the next.
 RULES = (
+    Rule("MPL-1.1", COPYLEFT, "MPL-1.1 mpl_portions rights_reserved"),
+    Rule(
+        "LicenseRef-All-Rights-Reserved",
+        PROPRIETARY,
+        "rights_reserved",
+        unless_beside=f"{OWN_GRANT} mit_grant isc_grant bsd_grant",
+    ),
+    *(
+        Rule(heading.name.removesuffix("_heading"), COPYLEFT, f"{heading.name} copyright? verbatim{body}")
+        for heading in _HEADINGS
+        for body in (" ... end_of_terms", "")
+    ),
     Rule("BSD-4-Clause", PERMISSIVE, "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement"),
     Rule("BSD-3-Clause", PERMISSIVE, "bsd_grant bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", PERMISSIVE, "bsd_grant bsd_source bsd_binary"),
     Rule("MIT", PERMISSIVE, "mit_grant mit_notice"),
     Rule("ISC", PERMISSIVE, "isc_grant"),
-    Rule("Unlicense", PUBLIC_DOMAIN, "unlicense dedication?"),
-    *(Rule(f"{name}-or-later", COPYLEFT, f"{name} some_grant? or_later") for name in _NAMED if "GPL" in name),
-    *(Rule(name, category, name) for name, category in _NAMED.items()),
+    Rule("Artistic-1.0", COPYLEFT, "artistic_heading artistic_intent"),
+    Rule("CC0-1.0", PUBLIC_DOMAIN, "commons_heading cc0_heading"),
+    Rule("Unlicense", PUBLIC_DOMAIN, "unlicense"),
+    *dict.fromkeys(Rule(title.name, category, title.name) for category, title in _TITLES),
     Rule("LicenseRef-Public-Domain", PUBLIC_DOMAIN, "dedication"),
+    Rule("LicenseRef-Unknown", UNKNOWN, UNLISTED_ID),
     *(Rule("LicenseRef-Unknown", UNKNOWN, name, fallback=True) for name in ("some_grant", "mit_grant", "bsd_grant")),
-    Rule("LicenseRef-All-Rights-Reserved", PROPRIETARY, "rights_reserved", fallback=True),
 )

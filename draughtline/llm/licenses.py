@@ -1,9 +1,14 @@
-"""Recognising licences sentence by sentence (German, Manabe and Inoue, 2010), with Spark's own functions only."""
+"""Recognising licences sentence by sentence (German, Manabe and Inoue, 2010), with Spark's own functions only.
+
+One character stands for each known sentence and for each rule, and a full stop for other sentences. A document so
+becomes a short string, and a rule a regular expression over it. Where one sentence combines several licences, their
+expression stands in square brackets.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import attrgetter, or_
@@ -11,14 +16,25 @@ from operator import attrgetter, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draughtline.llm import license_rules as notices
 from draughtline.llm.columns import let, valid_text
-from draughtline.llm.license_rules import CATEGORIES, RULES, SENTENCES, Rule, Sentence
+from draughtline.llm.license_expressions import TAG, governing, strictest, tag_expression
+from draughtline.llm.license_rules import RULES, SENTENCES, Rule, Sentence
 
 RESULTS = ("license", "licenses", "license_category", "license_sentences")
 
-# A single line break ends no sentence, as notices are wrapped, and nor does the point in "v. 2.0".
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\S\n]*\n"
-_FIRST_SENTENCE_CODE, _FIRST_RULE_CODE = 0x1000, 0x8000
+# A single line break ends no sentence, as notices are wrapped, and nor do the points in "v. 2.0" and "Inc. and".
+_SENTENCE_END = r"[.!?](?<!\bv\.)(?!(?<=\binc\.) and\b)\s|\n[^\S\n]*\n"
+# A field such as "License: MIT", unless it is the end of a phrase such as "driving license:".
+_FIELD = r"""licens(?<![\p{L}\p{N}][ -]?licens)es?["']?[ \t]*[:=]([^\n]*)"""
+_GRANT_CUES = ("under", "subject", "governed", "licens")
+# What may stand between the entries of a list of titles.
+_LIST_WORDS = r"(?: (?:licenses?|only|international|unported|at your option|under|the terms of|the|an?)\b)*+"
+_LONGEST_NOTICE = 40
+
+# Characters for private use, which no normalised sentence holds.
+_FIRST_SENTENCE_CODE, _FIRST_RULE_CODE = 0xE000, 0xF000
+_SENTENCE_CODE, _RULE_CODE = r"[\x{E000}-\x{EFFF}]", r"[\x{F000}-\x{F8FF}]"
 
 
 def scan_licenses(
@@ -28,71 +44,149 @@ def scan_licenses(
 
     The whole text is cut into normalised sentences, and ``license_sentences`` lists the known ones in their order.
     The rules then consume that sequence one after the other. ``licenses`` holds each licence once, in the order of the
-    text. ``license`` is the most restrictive of them, the first if that ties, and ``license_category`` its category.
+    text. ``license`` is the one to filter by, and ``license_category`` its category: the most restrictive, except that
+    a choice such as "MIT or GPL" counts as its least restrictive. Ties go to the first.
+
+    A negated grant is none. "All rights reserved" stands unless the same notice grants a licence to the whole work.
 
     A text without a notice, null and empty ones included, has empty lists and nulls. Repeated rows get the same
     result, and columns with the names of the results are replaced. Nothing is shuffled.
     """
-    # One character stands for each name, so that a rule is a regular expression over a short string.
-    names = list(dict.fromkeys(sentence.name for sentence in sentences))
+    names = list(dict.fromkeys([notices.OWN_GRANT, notices.UNLISTED_ID, *(sentence.name for sentence in sentences)]))
     codes = {name: chr(_FIRST_SENTENCE_CODE + number) for number, name in enumerate(names)}
+    license_of = _decoder(_FIRST_RULE_CODE, [rule.license for rule in rules], "string")
+    category_of = _decoder(_FIRST_RULE_CODE, [rule.category for rule in rules], "string")
+    freedom = _decoder(_FIRST_RULE_CODE, [notices.CATEGORIES.index(rule.category) for rule in rules], "int")
 
     def results(sequence: Column) -> Column:
-        def named(found: Column) -> Column:
-            ranks = F.transform(found, lambda rule: F.array_position(F.lit(list(CATEGORIES)), rule.category))
-            strictest = F.try_element_at(found, F.array_position(ranks, F.array_min(ranks)).cast("int"))
-            known = _decoded(sequence, _FIRST_SENTENCE_CODE, [F.lit(name) for name in names])
-            values = (strictest["license"], F.array_distinct(found["license"]), strictest["category"], known)
-            return F.struct(*(value.alias(name) for name, value in zip(RESULTS, values, strict=True)))
+        def named(ruled: Column) -> Column:
+            statements = _all(ruled, rf"(?<=\[)[^\]]+|{_RULE_CODE}")
+            leading = strictest(F.transform(statements, lambda statement: governing(statement, freedom)), freedom)
+            listed = F.array_distinct(F.transform(_all(ruled, _RULE_CODE), license_of))
+            known = F.transform(_all(sequence, _SENTENCE_CODE), _decoder(_FIRST_SENTENCE_CODE, names, "string"))
+
+            def fields(code: Column) -> Column:
+                values = (license_of(code), listed, category_of(code), known)
+                return F.struct(*(value.alias(name) for name, value in zip(RESULTS, values, strict=True)))
 
-        return let(_matching_rules(sequence, rules, codes), named)
+            return let(leading, fields)
+
+        return let(_apply_rules(sequence, rules, codes), named)
 
     scanned = docs.drop(*RESULTS)
     return scanned.select("*", F.inline(F.array(let(_sentence_codes(sentences, codes), results))))
 
 
 def _sentence_codes(sentences: Sequence[Sentence], codes: dict[str, str]) -> Column:
-    """The codes of the known sentences in a text, in their order, as a string."""
-    by_cue = {cue: list(known) for cue, known in groupby(sorted(sentences, key=attrgetter("cue")), attrgetter("cue"))}
-
-    def has_cue(text: Column) -> Column:
-        return reduce(or_, (text.contains(cue) for cue in by_cue))
+    """The string that stands for a text's sentences."""
+    titles = [known for known in sentences if known.kind == notices.TITLE]
+    others = sorted((known for known in sentences if known.kind != notices.TITLE), key=attrgetter("cue"))
+    ids = {title.name: codes[title.name] for title in titles}
+    cues = sorted({*(known.cue for known in others), *(_GRANT_CUES if titles else ())})
 
     def identify(sentence: Column) -> Column:
-        def place(known: Sentence) -> Column:
-            at = F.regexp_instr(sentence, F.lit(rf"\b(?:{known.pattern})\b"))
-            return F.struct(at.alias("at"), F.lit(codes[known.name]).alias("code"))
-
-        tried = (F.when(sentence.contains(cue), F.array(*map(place, known))) for cue, known in by_cue.items())
-        found = F.filter(F.flatten(F.array_compact(F.array(*tried))), lambda entry: entry.at > 0)
-        return F.concat_ws("", F.sort_array(found)["code"])
+        def of_readings(readings: Column) -> Column:
+            entries = F.array_append(_known_entries(readings, others, codes), _grant(readings.affirmed, titles, codes))
+            return F.concat_ws("", F.sort_array(F.filter(entries, lambda entry: entry.at > 0))["code"])
+
+        whole, affirmed = _normalised(sentence), _normalised(F.regexp_replace(sentence, notices.NEGATED, " not "))
+        tagged = tag_expression(sentence, ids, codes[notices.UNLISTED_ID])
+        found = F.when(sentence.rlike(f"^{TAG}"), _statement(tagged, F.lit(True), codes)).otherwise(
+            let(F.struct(whole.alias("whole"), affirmed.alias("affirmed")), of_readings)
+        )
+        unknown = F.when(sentence.rlike(r"\p{L}"), ".").otherwise("")
+        return F.when(_holds_any(sentence, cues), F.regexp_replace(found, "^$", ".")).otherwise(unknown)
 
     def sequence(text: Column) -> Column:
-        cued = F.filter(F.split(text, _SENTENCE_END), has_cue)
-        normalised = F.transform(cued, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
-        return F.when(has_cue(text), F.concat_ws("", F.transform(normalised, identify))).otherwise("")
+        # Tags and fields end with their line, so they are made sentences of their own.
+        apart = F.regexp_replace(text, rf"{TAG}[^\n]*", "\n\n$0\n\n")
+        apart = F.regexp_replace(apart, _FIELD, "\n\noffered under $1\n\n")
+        parts = F.split(F.when(text.contains("licens"), apart).otherwise(text), rf"(?:{_SENTENCE_END})\s*")
+        coded = F.regexp_replace(F.concat_ws("", F.transform(parts, identify)), r"\.+", ".")
+        return F.when(_holds_any(text, cues), coded).otherwise("")
 
     return let(F.replace(F.lower(valid_text()), F.lit("licenc"), F.lit("licens")), sequence)
 
 
-def _matching_rules(sequence: Column, rules: Sequence[Rule], codes: dict[str, str]) -> Column:
-    """The rules that find their sentences, in the order of the text. Each leaves its own code in their place."""
-    steps, descriptions = [], []
-    for number, rule in enumerate(rules):
-        pattern = "".join(codes[name] + optional for name, optional in re.findall(r"([^ ?]+)(\??)", rule.sentences))
-        steps.append([pattern, chr(_FIRST_RULE_CODE + number)])
-        descriptions.append(F.struct(*(F.lit(value).alias(name) for name, value in vars(rule).items())))
-    consumed = F.aggregate(F.lit(steps), sequence, lambda left, step: F.regexp_replace(left, step[0], step[1]))
+def _known_entries(readings: Column, sentences: Sequence[Sentence], codes: dict[str, str]) -> Column:
+    """Where each clause and claim whose cue is there begins, with its code; 0 if nowhere."""
+
+    def entry(known: Sentence) -> Column:
+        reading = readings.affirmed if known.kind == notices.CLAIM else readings.whole
+        at = F.regexp_instr(reading, F.lit(rf"\b(?:{known.pattern})\b"))
+        return F.struct(at.alias("at"), F.lit(codes[known.name]).alias("code"))
+
+    by_cue = groupby(sentences, attrgetter("cue"))
+    tried = [F.when(readings.whole.contains(cue), F.array(*map(entry, known))) for cue, known in by_cue]
+    return F.flatten(F.array_compact(F.array(*tried).cast("array<array<struct<at: int, code: string>>>")))
+
+
+def _grant(sentence: Column, titles: Sequence[Sentence], codes: dict[str, str]) -> Column:
+    """Where a sentence's grant begins, and the code of all titles from the one that it leads up to."""
+    coded = _rewritten(sentence, [(title.cue, rf"\b(?:{title.pattern})\b", codes[title.name]) for title in titles])
+    listed = F.regexp_extract(coded, f"{notices.GRANT} ({_SENTENCE_CODE}.*)", 1)
+    joined = F.regexp_replace(listed, f"(?<={_SENTENCE_CODE}){_LIST_WORDS} or{_LIST_WORDS} (?={_SENTENCE_CODE})", "|")
+    # In prose a choice holds only between neighbours, and whatever else is named applies as well.
+    choices = F.regexp_replace(joined, rf"{_SENTENCE_CODE}(?:\|{_SENTENCE_CODE})++", "($0)")
+    expression = F.regexp_replace(choices, r"[\p{L}\p{N} ]", "")
+    statement = _statement(expression, sentence.rlike(notices.WHOLE_WORK + notices.GRANT), codes)
+    at = F.regexp_instr(sentence, F.lit(notices.GRANT))
+    return let(at, lambda place: F.struct(place.alias("at"), F.when(place > 0, statement).alias("code")))
+
+
+def _statement(expression: Column, of_whole_work: Column, codes: dict[str, str]) -> Column:
+    marked = F.when(of_whole_work, f"{codes[notices.OWN_GRANT]}$0").otherwise("$0")
+    return F.regexp_replace(F.regexp_replace(expression, "..+", "[$0]"), F.lit(".+"), marked)
+
+
+def _apply_rules(sequence: Column, rules: Sequence[Rule], codes: dict[str, str]) -> Column:
+    """The sequence with the code of each rule in place of its sentences, and without the others."""
+
+    def step(number: int, rule: Rule) -> tuple[str, str, str]:
+        names, beside = rule.sentences.split(), "".join(map(codes.get, rule.unless_beside.split()))
+        anything = f"[^{_RULE_CODE[1:-1]}]*?"
+        parts = (anything if name == "..." else codes[name.rstrip("?")] + "?" * name.endswith("?") for name in names)
+        pattern = r"\.?".join(parts)
+        if beside:
+            pattern = f"(?<![{beside}][^.]{{0,{_LONGEST_NOTICE}}}){pattern}(?![^.]{{0,{_LONGEST_NOTICE}}}[{beside}])"
+        return next(codes[name] for name in names if name in codes), pattern, chr(_FIRST_RULE_CODE + number)
+
+    def without_needless_fallbacks(ruled: Column) -> Column:
+        fallbacks = "".join(chr(_FIRST_RULE_CODE + number) for number, rule in enumerate(rules) if rule.fallback)
+        definite = F.translate(ruled, fallbacks, "")
+        return F.when(definite.rlike(_RULE_CODE), definite).otherwise(ruled)
+
+    consumed = _rewritten(sequence, [step(*numbered) for numbered in enumerate(rules)])
+    ruled = let(F.regexp_replace(consumed, rf"{_SENTENCE_CODE}|\.", ""), without_needless_fallbacks)
+    return F.when(sequence.rlike(_SENTENCE_CODE), ruled).otherwise("")
+
+
+def _rewritten(text: Column, steps: list[tuple[str, str, str]]) -> Column:
+    """After each step of a cue, a pattern and its replacement. A pattern is compiled only where its cue is found."""
+
+    def rewrite(so_far: Column, step: Column) -> Column:
+        return F.when(so_far.contains(step[0]), F.regexp_replace(so_far, step[1], step[2])).otherwise(so_far)
+
+    return F.aggregate(_constant(steps, "array<string>"), text, rewrite)
+
+
+def _normalised(sentence: Column) -> Column:
+    return F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+
+
+def _holds_any(text: Column, cues: Iterable[str]) -> Column:
+    return reduce(or_, (text.contains(cue) for cue in cues))
+
+
+def _all(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
-    def without_needless_fallbacks(found: Column) -> Column:
-        definite = F.filter(found, lambda rule: ~rule.fallback)
-        return F.when(F.size(definite) > 0, definite).otherwise(found)
 
-    marked = F.when(sequence != "", consumed).otherwise("")
-    return let(_decoded(marked, _FIRST_RULE_CODE, descriptions), without_needless_fallbacks)
+def _decoder(first_code: int, meanings: list, kind: str) -> Callable[[Column], Column]:
+    listed = _constant(meanings, kind)
+    return lambda code: F.get(listed, F.ascii(code) - first_code)
 
 
-def _decoded(sequence: Column, first_code: int, meanings: Sequence[Column]) -> Column:
-    """The meaning of each character that has one."""
-    own = F.regexp_extract_all(sequence, F.lit(f"[{chr(first_code)}-{chr(first_code + len(meanings) - 1)}]"), 0)
-    return F.transform(own, lambda code: F.get(F.array(*meanings), F.ascii(code) - first_code))
+def _constant(values: list, kind: str) -> Column:
+    """A long array as one literal, which Spark parses once while it plans."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")

@@ -1,7 +1,13 @@
 """Licence notices as they are commonly written, and sentences that only look like them."""
 
+import random
+import re
+from pathlib import Path
+
+import pytest
+
 from draughtline.llm import queries
-from draughtline.llm.license_rules import PERMISSIVE, SENTENCES, Rule, Sentence
+from draughtline.llm.license_rules import CATEGORIES, PERMISSIVE, SENTENCES, Rule, Sentence
 from draughtline.llm.licenses import scan_licenses
 from tests.llm.support import by_id, documents, prose, stored
 
@@ -25,7 +31,7 @@ CASES = {
     GPL.format("", "2"): ["GPL-2.0-or-later"],
     GPL.format("Lesser ", "2.1"): ["LGPL-2.1-or-later"],
     "Released under the GPLv3.": ["GPL-3.0"],
-    "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
     "// SPDX-License-Identifier: AGPL-3.0-or-later": ["AGPL-3.0-or-later"],
     "It is subject to the terms of the Mozilla Public License, v. 2.0. More text.": ["MPL-2.0"],
     "LICENCED UNDER THE APACHE LICENCE, VERSION 2.0": ["Apache-2.0"],
@@ -50,6 +56,117 @@ def test_notices_give_their_licences(spark):
     assert rows[1]["license_sentences"] == ["bsd_grant", "bsd_source", "bsd_binary"]
 
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+TAG = "SPDX-License-Identifier:"
+
+# The licence to filter by comes first, then all that the text names if those are others.
+HARD_CASES = {
+    "Copyright 2020 Acme. All rights reserved. The cover painting is in the public domain.": [RESERVED],
+    "All rights reserved. The cover photo is licensed under CC BY 4.0.": [RESERVED, RESERVED, "CC-BY-4.0"],
+    "All rights reserved. We quote a tool here. Released under the MIT License.": [RESERVED, RESERVED, "MIT"],
+    "All rights reserved. Available under request.": [RESERVED],
+    "Copyright (c) Acme, Inc. All rights reserved.\nLicensed under the MIT License.": ["MIT"],
+    f"/* {TAG} ISC */\n/* Copyright 2020 Acme. All rights reserved. */": ["ISC"],
+    "This work is hereby dedicated to the public domain.": ["LicenseRef-Public-Domain"],
+    "This work is not in the public domain. In the public domain, things differ.": [],
+    "This code isn't released under the MIT License.": [],
+    "This code is not\nreleased under the MIT License. It is not, however, available under CC0.": [],
+    "No part of this book may be copied, stored or distributed under the ISC license.": [],
+    "It is no longer licensed under the MIT license but under the AGPLv3.": ["AGPL-3.0"],
+    "Released under the GPL v2, not the MIT license.": ["GPL-2.0"],
+    "If not stated otherwise, content is licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+    "It comes with no warranty and is released under the MIT License; do not remove this.": ["MIT"],
+    "Do not edit\nLicensed under a Creative Commons Attribution-No Derivatives 3.0 license": ["CC-BY-ND-3.0"],
+    "Students are subject to MIT rules on housing. The lab is governed by MIT.": [],
+    "It was published under MIT supervision. Driving license: MIT": [],
+    "Licensed under the MIT or GPL-3.0 licenses.": ["MIT", "MIT", "GPL-3.0"],
+    "Licensed under the MIT and GPL-3.0 licenses.": ["GPL-3.0", "MIT", "GPL-3.0"],
+    "Released under CC BY-NC for data and GPL or MIT licenses for code.": ["CC-BY-NC", "CC-BY-NC", "GPL", "MIT"],
+    "Released under the GNU General Public License.": ["GPL"],
+    "Released under version 3 of the GNU Lesser General Public License.": ["LGPL-3.0"],
+    "Name: tool\nLicense: MIT\nAuthor: Somebody": ["MIT"],
+    '{\n  "license": "Apache-2.0",\n  "private": false\n}': ["Apache-2.0"],
+    "License: Proprietary": ["LicenseRef-Proprietary"],
+    f"# {TAG} Unlicense": ["Unlicense"],
+    f"// {TAG} BUSL-1.1\npragma solidity": ["BUSL-1.1"],
+    f"{TAG} GPL-2.0+ WITH Linux-syscall-note": ["GPL-2.0-or-later"],
+    f"{TAG} MIT AND LicenseRef-Acme": ["LicenseRef-Unknown", "MIT", "LicenseRef-Unknown"],
+    f"{TAG} BUSL-1.1) OR (MIT": ["BUSL-1.1", "BUSL-1.1", "MIT"],
+    f"{TAG} {'MIT OR ' * 5000}GPL-3.0-only": ["MIT", "MIT", "GPL-3.0"],
+}
+
+
+def test_negations_reservations_lists_fields_and_tags(spark):
+    rows = by_id(scan_licenses(documents(spark, list(HARD_CASES))))
+    expected = {text[:90]: ([*names, None][0], names[1:] or names) for text, names in HARD_CASES.items()}
+    assert {row["text"][:90]: (row["license"], row["licenses"]) for row in rows} == expected
+
+
+def test_whole_licence_texts(spark):
+    named = {"GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0"}
+    named |= {"LGPL-2.1": "LGPL-2.1", "Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
+    named |= {name: name for name in ("GFDL-1.2", "GFDL-1.3", "MPL-1.1", "MPL-2.0", "Apache-2.0", "CC0-1.0")}
+    files = [file for name in named if (file := Path("/usr/share/common-licenses", name)).exists()]
+    if not files:
+        pytest.skip("this system keeps no copies of the common licences")
+    rows = by_id(scan_licenses(documents(spark, [file.read_text() for file in files])))
+    assert [row["license"] for row in rows] == [named[file.name] for file in files]
+
+
+FREEDOM = {"BUSL-1.1": 0, "CC-BY-NC-4.0": 1, "GPL-3.0": 4, "MPL-2.0": 4, "MIT": 5, "ISC": 5, "CC0-1.0": 6, RESERVED: 0}
+
+
+def plain_choice(tokens):
+    """Recursive descent over an SPDX expression; the tokens are taken from the list."""
+    alternatives = [[]]
+    while tokens and (token := tokens.pop(0)) != ")":
+        if token == "OR":
+            alternatives.append([])
+        elif token != "AND":
+            alternatives[-1].append(plain_choice(tokens) if token == "(" else token)
+    return max((min(applying, key=FREEDOM.get) for applying in alternatives), key=FREEDOM.get)
+
+
+def plain_scan(lines):
+    """The leading licence and all that are named, in a notice with one sentence on each line."""
+    names = "|".join(map(re.escape, FREEDOM))
+    stated = [[] if re.search("not|n't|never|rules", line) else re.findall(names, line) for line in lines]
+    own = [bool(found) and not line.startswith("The font") for line, found in zip(lines, stated, strict=True)]
+    known = [bool(found) or "reserved" in line for line, found in zip(lines, stated, strict=True)]
+    notice_of = [known[: number + 1].count(False) for number in range(len(lines))]
+    leading, listed = [], []
+    for line, found, notice in zip(lines, stated, notice_of, strict=True):
+        if "reserved" in line and (notice, True) not in zip(notice_of, own, strict=True):
+            leading, listed = [*leading, RESERVED], [*listed, RESERVED]
+        elif found:
+            tokens = re.findall(rf"{names}|[()]|OR|AND", line.replace(" or ", " OR "))
+            leading, listed = [*leading, plain_choice(tokens)], listed + found
+    return min(leading, key=FREEDOM.get, default=None), list(dict.fromkeys(listed))
+
+
+def test_random_notices_equal_a_plain_reading(spark):
+    draw = random.Random(0)
+
+    def name():
+        return draw.choice(list(FREEDOM)[:-1])
+
+    def expression(depth):
+        terms = [f"({expression(depth - 1)})" if depth and draw.random() < 0.4 else name() for _ in range(3)]
+        return "".join(f"{term} {draw.choice(['AND', 'OR'])} " for term in terms[: draw.randrange(3)]) + terms[2]
+
+    def line():
+        subject, verb = draw.choice(["This file", "It", "The font"]), draw.choice(["is"] * 5 + ["isn't", "was never"])
+        titles = name() + draw.choice(["", "", f" or {name()}", f" and {name()}"])
+        grant = f"{subject} {verb} {draw.choice(['released', 'distributed'])} under the {titles} license."
+        others = ["All rights reserved.", "Something else happens.", "Guests are subject to MIT rules."]
+        return draw.choice([grant, grant, f"// {TAG} {expression(2)}", *others])
+
+    notices = [[line() for _ in range(draw.randint(1, 5))] for _ in range(600)]
+    rows = by_id(scan_licenses(documents(spark, ["\n".join(lines) for lines in notices])))
+    assert [(row["license"], row["licenses"]) for row in rows] == [*map(plain_scan, notices)]
+    assert all(row["license_category"] == CATEGORIES[FREEDOM[row["license"]]] for row in rows if row["license"])
+
+
 def test_the_most_restrictive_licence_leads_and_the_first_wins_ties(spark):
     texts = [f"{MIT} Pictures are licensed under CC BY-NC 4.0.", f"{MIT}\n{GRANT}{SOURCE}{BINARY}"]
     rows = by_id(scan_licenses(documents(spark, texts)))
