@@ -23,8 +23,10 @@ _REPEAT_WINDOW = 5
 _SPACES_WITHIN_LINES = "\t\v\f\r"
 _SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # Beside small letters, symbols, white space and the rest: capitals, digits, and the punctuation of plain sentences.
-_FURTHER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\-]""")
-_HISTOGRAMS = ("characters", "words")
+_FURTHER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\-。，、；：]""")
+_HISTOGRAMS = ("characters", "common_words", "own_words")
+# Beyond this many characters a word, a script has no spaces, and so no words to count.
+_LONGEST_MEAN_WORD = 20
 
 
 @dataclass(frozen=True)
@@ -32,9 +34,12 @@ class QualityLimits:
     """When a document fails.
 
     The base rules are ``min_words`` and ``max_repeat_percent``. A histogram is judged only if it counts at least
-    ``judged_from_*`` and the language's reference counts ``min_reference_words``. Its Jensen-Shannon distance may then
-    exceed ``max_*_distance`` by what chance alone gives a sample of that size. The word histogram has a bin for each
-    of the language's ``common_words`` most used function words, which are those of up to ``function_word_length``.
+    ``judged_from_*``. Its Jensen-Shannon distance may then exceed ``max_*_distance`` by what chance alone gives a
+    sample of that size. The word histogram has a bin for each of the language's ``common_words`` most used function
+    words, which are those of up to ``function_word_length``.
+
+    A reference needs ``min_reference_words`` in ``min_reference_documents``. Languages differ, so the distance from the
+    reference of the whole corpus may be ``pooled_slack`` times as large as that from a language's own.
     """
 
     min_words: int = 10
@@ -42,10 +47,12 @@ class QualityLimits:
     common_words: int = 12
     function_word_length: int = 4
     min_reference_words: int = 1000
+    min_reference_documents: int = 10
     judged_from_characters: int = 250
     judged_from_words: int = 50
     max_character_distance: float = 0.25
     max_word_distance: float = 0.18
+    pooled_slack: float = 1.5
 
 
 def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -59,7 +66,10 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     Each language's reference is pooled from all its documents that pass the base rules, and again without those that
     this first reference rejects. Equal histograms count once, so a flood of copies doesn't become the norm.
 
-    A distance is null if the text is too short to judge or its language is null or has no reference; such a text
+    A text whose language is null or too rare for a reference is held against the ``pooled`` one of all documents. Its
+    function words are unknown, so its own most used ones stand in, rank by rank: every language leans on a few.
+
+    A distance is null if the text is too short to judge, or the whole corpus too small for a reference; such a text
     stands or falls by the base rules. Null and empty texts have no words, and fail. A value exactly at a limit passes.
     Repeated rows each get a row, and other columns are ignored.
     """
@@ -70,25 +80,27 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     profiles = materialize(profiles, "profiles").withColumn("base_failed", too_short | repetitive)
 
+    pooled = F.col("pooled")
+    slack = F.when(pooled, limits.pooled_slack).otherwise(1.0)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(_too_far("characters", limits.max_character_distance), "odd_characters")
-        .when(_too_far("words", limits.max_word_distance), "odd_words")
+        .when(_too_far("characters", slack * limits.max_character_distance), "odd_characters")
+        .when(_too_far("words", slack * limits.max_word_distance), "odd_words")
     )
     trusted = profiles.where(~F.col("base_failed"))
     for _ in range(2):
-        references = materialize(_references(trusted, limits.min_reference_words), "references")
-        judged = lookup(profiles, references, ["lang"]).withColumns(
+        spaced = F.col("word_chars") <= _LONGEST_MEAN_WORD * F.col("n_words")
+        judged = _with_references(profiles, materialize(_references(trusted, limits), "references")).withColumns(
             {
                 "characters_distance": _distance("characters", limits.judged_from_characters),
-                "words_distance": _distance("words", limits.judged_from_words),
+                "words_distance": F.when(spaced | ~pooled, _distance("words", limits.judged_from_words)),
             }
         )
         trusted = judged.where(reason.isNull())
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdict = [reason.isNull().alias("kept"), reason.alias("reason"), "characters_distance", "words_distance"]
-    return judged.select("doc_id", *counts, "base_failed", *verdict)
+    return judged.select("doc_id", *counts, "base_failed", *verdict, pooled)
 
 
 def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
@@ -123,10 +135,11 @@ def _common_words(texts: DataFrame, limits: QualityLimits) -> DataFrame:
 
 
 def _profile(limits: QualityLimits) -> Column:
-    """The counts and the two histograms of a text."""
+    """The counts and the histograms of a text."""
 
     def of_words(words: Column) -> Column:
-        def of_classes(classes: Column) -> Column:
+        def of_parts(parts: Column) -> Column:
+            classes, short = parts["classes"], parts["short"]
             counts = {
                 "n_words": F.size(words),
                 "word_chars": _sum(classes),
@@ -137,10 +150,12 @@ def _profile(limits: QualityLimits) -> Column:
             return F.struct(
                 *(count.cast("long").alias(name) for name, count in counts.items()),
                 _with_rest(classes, F.length("text")).alias("characters"),
-                _with_rest(_occurrences(F.col("common"), _function_words(words, limits)), F.size(words)).alias("words"),
+                _with_rest(_counts_of(F.coalesce("common", F.array()), short), F.size(words)).alias("common_words"),
+                _with_rest(_largest(short["counts"], limits.common_words), F.size(words)).alias("own_words"),
             )
 
-        return let(let(F.concat_ws("", words), _character_classes), of_classes)
+        classes, short = let(F.concat_ws("", words), _character_classes), _tally(_function_words(words, limits))
+        return let(F.struct(classes.alias("classes"), short.alias("short")), of_parts)
 
     return let(_words(), of_words)
 
@@ -204,30 +219,69 @@ def _having_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(entries), of_sorted)
 
 
-def _occurrences(wanted: Column, words: Column) -> Column:
-    def tally(places: Column) -> Column:
-        return F.transform(wanted, lambda _, i: F.size(places) - F.size(F.array_remove(places, (i + 1).cast("long"))))
+def _tally(words: Column) -> Column:
+    """The ``distinct`` words and their ``counts``."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def of_ends(ends: Column) -> Column:
+            counts = F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0)))
+            return F.struct(F.array_distinct(ordered).alias("distinct"), counts.alias("counts"))
+
+        ends = F.transform(ordered, lambda word, i: F.when(word.eqNullSafe(F.get(ordered, i + 1)), 0).otherwise(i + 1))
+        return let(F.array_remove(ends, 0), of_ends)
+
+    return let(F.sort_array(words), of_sorted)
+
+
+def _counts_of(wanted: Column, tally: Column) -> Column:
+    places = F.transform(wanted, lambda word: F.array_position(tally["distinct"], word).cast("int"))
+    return F.transform(places, lambda place: F.coalesce(F.get(tally["counts"], place - 1), F.lit(0)))
 
-    return let(F.array_remove(F.transform(words, lambda word: F.array_position(wanted, word)), 0), tally)
+
+def _largest(counts: Column, wanted: int) -> Column:
+    return F.slice(F.concat(F.sort_array(counts, asc=False), F.array_repeat(F.lit(0), wanted)), 1, wanted)
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
     return let(counts, lambda named: F.array_append(named, (total - _sum(named)).cast("int")))
 
 
-def _references(profiles: DataFrame, min_words: int) -> DataFrame:
-    """The pooled shares of both histograms, for each language with enough words."""
+def _references(profiles: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The shares of the histograms for each language, and for all documents under null, if there are enough."""
     distinct = profiles.select("lang", *_HISTOGRAMS).distinct()
     bins = distinct.select("lang", F.posexplode(F.arrays_zip(*_HISTOGRAMS)).alias("bin", "counts"))
-    pooled = bins.groupBy("lang", "bin").agg(*(F.sum(f"counts.{name}").alias(name) for name in _HISTOGRAMS))
-    ordered = pooled.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("bin", *_HISTOGRAMS))).alias("bins"))
-    totals = ordered.select("lang", *(F.array_compact(f"bins.{name}").alias(name) for name in _HISTOGRAMS))
+    sums = [F.sum(name).alias(name) for name in ("documents", *_HISTOGRAMS)]
+    own = bins.select("lang", "bin", F.lit(1).alias("documents"), "counts.*").groupBy("lang", "bin").agg(*sums)
+    itself_and_all = F.explode(F.array_distinct(F.array("lang", F.lit(None))))
+    summed = own.withColumn("lang", itself_and_all).groupBy("lang", "bin").agg(*sums)
+    ordered = summed.groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.struct("bin", *_HISTOGRAMS))).alias("bins"), F.max("documents").alias("documents")
+    )
+    totals = ordered.withColumns({name: F.array_compact(f"bins.{name}") for name in _HISTOGRAMS})
 
     def share_of(name: str) -> Callable[[Column], Column]:
         return lambda count: F.try_divide(count, _sum(F.col(name)))
 
     shares = (F.transform(name, share_of(name)).alias(f"usual_{name}") for name in _HISTOGRAMS)
-    return totals.where(_sum(F.col("words")) >= min_words).select("lang", *shares)
+    wordy = totals.where(_sum(F.col("own_words")) >= limits.min_reference_words)
+    return wordy.where(F.col("documents") >= limits.min_reference_documents).select("lang", *shares)
+
+
+def _with_references(profiles: DataFrame, references: DataFrame) -> DataFrame:
+    """Add ``usual_characters``, and the ``words`` and ``usual_words`` to compare: the language's, or the ``pooled``."""
+    overall, pooled = references.where(F.col("lang").isNull()), F.col("usual_characters").isNull()
+
+    def usual(of_language: str, of_all: str) -> Column:
+        return F.coalesce(f"usual_{of_language}", overall.agg(F.first(f"usual_{of_all}")).scalar())
+
+    return lookup(profiles, references, ["lang"]).withColumns(
+        {
+            "pooled": pooled,
+            "words": F.when(pooled, F.col("own_words")).otherwise(F.col("common_words")),
+            "usual_words": usual("common_words", "own_words"),
+            "usual_characters": usual("characters", "characters"),
+        }
+    )
 
 
 def _distance(histogram: str, judged_from: int) -> Column:
@@ -235,7 +289,7 @@ def _distance(histogram: str, judged_from: int) -> Column:
     return F.when(usual.isNotNull() & (_sum(counts) >= max(judged_from, 1)), jensen_shannon_distance(counts, usual))
 
 
-def _too_far(histogram: str, max_distance: float) -> Column:
+def _too_far(histogram: str, max_distance: Column) -> Column:
     """A true sample of n diverges by chi-square / (8 n ln 2). Its mean and two standard deviations are allowed for."""
     freedom = F.size(histogram) - 1
     by_chance = F.try_divide(freedom + 2 * F.sqrt(2 * freedom), 8 * math.log(2) * _sum(F.col(histogram)))

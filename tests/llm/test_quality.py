@@ -4,7 +4,9 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import compress
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,8 +65,11 @@ def test_each_text_is_held_against_its_own_language(spark):
         (keywords, "xa", "odd_words"),
         (prose(4, 300, "xa"), "xb", "odd_words"),
         (prose(5, 20).upper(), "xa", None),
-        (keywords, None, None),
-        (keywords, "rare", None),
+        (keywords, None, "odd_words"),
+        (keywords, "rare", "odd_words"),
+        *((" ".join(map("${}#|".format, range(123456, 123856))), lang, "odd_characters") for lang in (None, "it")),
+        (prose(8, 300, "xa"), None, None),
+        (prose(9, 300, "xa").translate(str.maketrans("aeioukdnt", "аеиоукднт")), "rare", None),
         (prose(6, 9), "xa", "too_short"),
         (f"{prose(7, 50)} " * 2, "xa", "repetitive"),
     ]
@@ -73,7 +78,60 @@ def test_each_text_is_held_against_its_own_language(spark):
     docs = frame(spark, DOCUMENTS, [(number, text, lang) for number, (text, lang, _) in enumerate(cases)])
     rows = by_id(judge_quality(docs))
     assert [(row["reason"], row["kept"]) for row in rows] == [(reason, reason is None) for _, _, reason in cases]
-    assert [row["words_distance"] for row in rows[4:7]] == [None] * 3
+    assert rows[4]["words_distance"] is None
+    assert [row["pooled"] for row in rows] == [lang not in ("xa", "xb") for _, lang, _ in cases]
+
+
+def plain_verdicts(docs):
+    """The two distances and the verdict for each text and language, with the default limits."""
+    users = {lang: Counter() for _, lang in docs}
+    for text, lang in docs:
+        users[lang].update({word for word in text.split() if len(word) <= 4})
+
+    def histograms(text, lang):
+        words, common = text.split(), sorted(users[lang], key=lambda word: (-users[lang][word], word.encode()))[:12]
+        tests = ("#*$%&|<>".__contains__, str.isupper, str.isdigit, ".,;:'\"()-".__contains__, str.islower, str.isspace)
+        own = sorted([*Counter(word for word in words if len(word) <= 4).values(), *[0] * 12], reverse=True)[:12]
+        counted = [sum(map(test, text)) for test in tests], [*map(words.count, common)], own
+        sizes = len(text), len(words), len(words)
+        return tuple((*bins, size - sum(bins)) for bins, size in zip(counted, sizes, strict=True))
+
+    def measure(counts, references, judged_from, limit):
+        if sum(counts) < judged_from:
+            return None, True
+        one, other = (np.array(mix) / sum(mix) for mix in (counts, np.sum(references, axis=0)))
+        bits = sum(p * math.log2(2 * p / (p + q)) for p, q in zip([*one, *other], [*other, *one], strict=True) if p) / 2
+        by_chance = (len(counts) - 1 + math.sqrt(8 * (len(counts) - 1))) / (8 * math.log(2) * sum(counts))
+        return math.sqrt(bits), bool(bits <= limit**2 + by_chance)
+
+    profiles = [(lang, *histograms(text, lang)) for text, lang in docs]
+    kept = passing = [not plain_counts(text)["base_failed"] for text, _ in docs]
+    for _ in range(2):
+        trusted, results = set(compress(profiles, kept)), []
+        for profile, passed in zip(profiles, passing, strict=True):
+            peers = [other for other in trusted if other[0] == profile[0]]
+            has_own = profile[0] and len(peers) >= 10 and sum(sum(other[2]) for other in peers) >= 1000
+            peers, words, slack = (peers, 2, 1) if has_own else (trusted, 3, 1.5)
+            by_characters = measure(profile[1], [other[1] for other in peers], 250, 0.25 * slack)
+            by_words = measure(profile[words], [other[words] for other in peers], 50, 0.18 * slack)
+            results.append((by_characters[0], by_words[0], passed and by_characters[1] and by_words[1]))
+        kept = [verdict for *_, verdict in results]
+    return results
+
+
+@pytest.mark.parametrize("labels", [["xa", "xa", None, "xb"], [None]])
+def test_distances_and_verdicts_equal_a_plain_version_also_without_any_label(spark, labels):
+    draw, docs = random.Random(1), [(prose(0, 200), labels[0] and "rare")]
+    for seed in range(1, 120):
+        # Spoilt on purpose, each text to another degree.
+        spoil, share = draw.choice([str.upper, "{}123".format, "<{}>".format, "{}sano".format]), draw.random() ** 4
+        lang = draw.choice(labels)
+        words = prose(seed, draw.randrange(5, 400), lang or draw.choice(["xa", "xb"])).split()
+        docs.append((" ".join(spoil(word) if draw.random() < share else word for word in words), lang))
+    rows = by_id(judge_quality(frame(spark, DOCUMENTS, [(number, *doc) for number, doc in enumerate(docs)])))
+    found = [(row["characters_distance"], row["words_distance"], row["kept"]) for row in rows]
+    assert found == [pytest.approx(result) for result in plain_verdicts(docs)]
+    assert {row["reason"] for row in rows} >= {None, "odd_characters"}
 
 
 def test_query_counts_exactly_and_agrees_with_the_labels(spark, sample_folder):
