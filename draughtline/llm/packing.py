@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from draughtline.llm.bins import best_fit, improve
 from draughtline.llm.bpe import SLICE_BYTES, load_encoder
 from draughtline.llm.columns import spare_name, valid_text
 from draughtline.llm.tasks import derived_rows, prepare_workers
-from draughtline.operators.joins import spread
+from draughtline.operators.joins import having_values, spread
 from draughtline.sources.scratch import materialize
 
 CAPACITY = 2048
@@ -51,8 +53,9 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 30_000) -> DataFrame:
     """Add to rows with a ``length`` the ``sequence_id`` they go to and their ``offset`` there, gapless from 0.
 
-    The lengths are dealt evenly into groups of about ``group_size``, each packed by best fit and improved by
-    exchanges. Sequences that are still underfull then meet those of other groups, for as long as that halves them.
+    A full piece is a sequence by itself, and isn't shuffled. The other lengths are dealt evenly into groups of about
+    ``group_size``, each packed by best fit and improved by exchanges. Sequences that are still underfull then meet
+    those of other groups, for as long as that saves a sequence.
 
     Every row gets a place of its own, repeated ones too. Which of equally long pieces goes where depends on how the
     input is partitioned. A null length counts as 0, and one outside 0 to ``capacity`` is an error. Other columns pass
@@ -64,28 +67,37 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 3
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     stored = materialize(numbered, "pieces")
 
-    waiting = stored.selectExpr(f"{row} AS row", "bigint(coalesce(length, 0)) AS length", "bigint(NULL) AS sequence_id")
-    settled, count = [], stored.count()
+    full = F.col("length").eqNullSafe(capacity)
+    short = stored.where(~full)
+    waiting = short.selectExpr(f"{row} AS row", "bigint(coalesce(length, 0)) AS length", "bigint(NULL) AS sequence_id")
+    settled, count = [], short.count()
+    underfull, opening, unsettled = F.col("fill") < capacity, F.col("row") == F.col("sequence_id"), math.inf
     while True:
         groups = max(-(-count // group_size), 1)
-        dealt = waiting.withColumn("group", F.pmod(F.xxhash64(F.coalesce("sequence_id", "row"), F.lit(groups)), groups))
-        packed = spread(dealt, "group").groupBy("group").applyInArrow(lambda rows: _pack(rows, capacity), _PLACES)
-        placed = materialize(packed, "places")
-        waiting = placed.where(F.col("fill") < capacity)
-        if groups == 1 or (left := waiting.count()) > count // 2:
+        group = F.pmod(F.xxhash64(F.coalesce("sequence_id", "row"), F.lit(len(settled))), groups)
+        dealt = spread(waiting.withColumn("group", group), "group").groupBy("group")
+        placed = materialize(dealt.applyInArrow(lambda rows: _pack(rows, capacity), _PLACES), "places")
+        if groups == 1:
             break
-        settled.append(placed.where(F.col("fill") == capacity))
-        count = left
-    for full in settled:
-        placed = placed.union(full)
-    return stored.join(placed.select(F.col("row").alias(row), "sequence_id", "offset"), row).drop(row)
+        sequences, left, count = placed.agg(*map(F.count_if, (opening, opening & underfull, underfull))).first()
+        if sequences == unsettled:
+            break
+        settled.append(placed.where(~underfull))
+        waiting, unsettled = placed.where(underfull), left
+    places = reduce(DataFrame.union, settled, placed).select(F.col("row").alias(row), "sequence_id", "offset")
+    alone = stored.where(full).withColumns({"sequence_id": F.col(row), "offset": F.lit(0).cast("long")})
+    return short.join(places, row).drop(row).union(alone.drop(row))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: ``sequence_id``, its ``ids``, and the ``lengths`` of its pieces."""
+    """One row for each sequence: ``sequence_id``, its ``ids``, and the ``lengths`` of its pieces.
+
+    A piece with null ``ids`` adds none, and one without a sequence is left out. Other columns are ignored, and a table
+    without rows gives none.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    sequences = packed.groupBy("sequence_id").agg(ordered)
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, F.coalesce(more, F.lit(b""))))
+    sequences = having_values(packed, "sequence_id").groupBy("sequence_id").agg(ordered)
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 

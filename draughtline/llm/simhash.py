@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from draughtline.llm.arrays import offsets_of, owners
 from draughtline.llm.columns import digest, raw_text, spare_name
+from draughtline.llm.sieve import sift
 from draughtline.llm.tasks import computed
 from draughtline.llm.vantage import spanning_links
 from draughtline.operators.graphs import connected_components
@@ -41,16 +42,23 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: that of the smallest ``doc_id``.
 
     Null ids come last. Hashes of the content choose between rows with the same id, and repeated rows become one.
+    The choice is made on the fingerprints, and only the texts that go or are repeated are shuffled.
     """
-    identity, key = digest(F.concat(F.to_json(F.array("doc_id")).cast("binary"), raw_text())), spare_name(docs)
+    identity = digest(F.concat(F.to_json(F.array("doc_id")).cast("binary"), raw_text()))
+    key, place, lost = (f"{spare_name(docs)}_{name}" for name in ("key", "place", "lost"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "identity"))["identity"]
     grouped = _grouped(docs, shingle_words, max_distance, identity.alias("identity"))
-    staying = grouped.groupBy("group").agg(first.alias(key)).select(key)
+    winners = grouped.groupBy("group").agg(first.alias("winner"), F.count("*").alias("rows")).where("rows > 1")
+    contested = lookup(grouped, winners, ["group"], "inner").groupBy(F.col("identity").alias("key"))
+    decided = contested.agg(F.bool_and(F.col("identity") != F.col("winner")).alias(lost), F.count("*").alias("rows"))
+    decided = materialize(decided.where(F.col(lost) | (F.col("rows") > 1)).drop("rows"), "near_duplicates")
+    concerned, others = sift(docs, identity, decided)
 
     # Spark takes the first row of each identity before the shuffle, too, so heavily repeated rows fill no task.
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string"))))
-    once = docs.withColumn(key, identity).withColumn(f"{key}_place", place).where(F.col(f"{key}_place") == 1)
-    return once.join(staying, key, "left_semi").drop(key, f"{key}_place")
+    number = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string"))))
+    once = concerned.withColumn(key, identity).withColumn(place, number).where(F.col(place) == 1)
+    staying = once.join(decided.where(lost).toDF(f"{key}_lost", lost), F.col(key) == F.col(f"{key}_lost"), "left_anti")
+    return staying.drop(key, place).union(others)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, *carried: Column) -> DataFrame:

@@ -56,6 +56,20 @@ def test_leftovers_of_many_groups_are_packed_together(spark):
     assert len(fills) <= -(-sum(fills) // 100) + 1
 
 
+def test_groups_go_on_mixing_while_that_saves_sequences_however_few(spark):
+    # Each length fills a sequence with just one other, which is seldom in its own group.
+    lengths = [(length,) for length in range(400, 601) if length != 500]
+    packed = pack_pieces(frame(spark, "length long", lengths + [(999,)] * 300), 1000, group_size=100)
+    assert len(sequence_fills(packed.toArrow().to_pylist())) <= 300 + 100 + 4
+
+
+def test_null_ids_add_nothing_to_a_sequence_and_no_pieces_give_no_sequences(spark):
+    pieces = [(1, 1, None, None), (1, 0, 1, b"abcd"), (None, 0, 1, b"efgh")]
+    packed = frame(spark, "sequence_id long, offset long, length long, ids binary", pieces)
+    assert tuples(assemble_sequences(packed)) == [(1, b"abcd", [1, None])]
+    assert tuples(assemble_sequences(packed.limit(0))) == []
+
+
 def test_a_piece_over_the_capacity_is_an_error(spark):
     with pytest.raises((PySparkException, Py4JJavaError), match="between 0 and 10"):
         pack_pieces(frame(spark, "length long", [(11,)]), 10)
