@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draughtline.llm.columns import raw_text
 from draughtline.llm.decontamination import mark_contaminated
 from draughtline.llm.language import identify_language, train_language_model
 from draughtline.llm.licenses import scan_licenses
+from draughtline.llm.negatives import mine_hard_negatives
 from draughtline.llm.packing import cut_into_pieces, pack_pieces
 from draughtline.llm.quality import judge_quality
-from draughtline.llm.repeats import find_repeats, kept_bytes
+from draughtline.llm.repeats import find_repeats_by, kept_bytes
 from draughtline.llm.simhash import near_duplicate_groups
-from draughtline.llm.tables import read_table
+from draughtline.llm.tables import has_table, read_table
 from draughtline.llm.token_counts import count_tokens
+from draughtline.llm.token_files import read_documents, write_token_files
+from draughtline.llm.tokenizing import TextEncoder
 from draughtline.llm.toxicity import graded_documents, score_toxicity, train_severity_model
-from draughtline.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls, label_by_host_words, train_url_model
+from draughtline.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls, train_url_model, weak_labels
+from draughtline.llm.vectors import is_sound, quantized
+from draughtline.llm.whitening import whiten_embeddings
+from draughtline.llm.windows import Length
+from draughtline.llm.zones import index_candidates
+from draughtline.sources.scratch import scratch_path
+
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -46,14 +56,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without the strings of 400 bytes that occur more than once."""
-    spans = F.col("repeated_spans")
-    return find_repeats(_texts(spark, folder)).select(
+    """What is left of every document without the strings of 400 bytes that occur more than once.
+
+    Over 50 short words can have fewer bytes than that. ``passage_bytes_removed`` and ``passage_spans`` tell what goes
+    if such passages count as well, and ``has_repeated_passage`` whether anything does.
+    """
+    spans, passages = F.col("spans"), F.col("passages")
+
+    def covered(listed: Column) -> Column:
+        return F.aggregate(listed, F.lit(0).cast("long"), lambda size, span: size + span.stop - span.start)
+
+    return find_repeats_by(_texts(spark, folder), {"spans": Length(400), "passages": Length(400, 51)}).select(
         "doc_id",
         F.length(raw_text()).cast("long").alias("n_bytes"),
-        F.aggregate(spans, F.lit(0).cast("long"), lambda size, span: size + span.stop - span.start).alias("n_removed"),
+        covered(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(kept_bytes(spans), 256).alias("kept_sha256"),
+        covered(passages).alias("passage_bytes_removed"),
+        F.size(passages).cast("long").alias("passage_spans"),
+        (F.size(passages) > 0).alias("has_repeated_passage"),
     )
 
 
@@ -70,9 +91,10 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page is allowed: by the rules, or else by trees trained on URLs labelled by their hosts' words."""
+    """Whether each page is allowed: by the rules, or else by trees that learn from reviewed or weak labels."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    judged = filter_urls(pages, URL_RULES, train_url_model(label_by_host_words(pages)))
+    labelled = read_table(spark, folder, "url_labels") if has_table(spark, folder, "url_labels") else weak_labels(pages)
+    judged = filter_urls(pages, URL_RULES, train_url_model(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
@@ -97,5 +119,50 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", F.length(raw_text()).cast("long").alias("n_bytes"), "n_tokens", "over_limit")
 
 
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding and each of its five best positives, five negatives with 80 to 100% of that score.
+
+    Every seventh row counts under the next of the ten labels, so that some negatives lie right among the positives.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label")
+    shifted = F.when(vec_id % 7 == 0, (label.cast("long") + 1) % 10).otherwise(label)
+    sound = read_table(spark, folder, "embeddings").where(is_sound("embedding"))
+    rows = sound.select(vec_id, shifted.alias("label"), quantized("embedding", 256).alias("vector"))
+    return mine_hard_negatives(rows.where(vec_id % 100 == 0), index_candidates(rows))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum, as read back from the binary files that its ids were written to."""
+    files = scratch_path(spark, "token_files")
+    write_token_files(_texts(spark, folder), files, TextEncoder.load(WORD_TOKENIZER, by_words=True), end_id=2)
+    return read_documents(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding, taken as whole numbers far from the origin."""
+    sound = read_table(spark, folder, "embeddings").where(is_sound("embedding"))
+    rows = sound.select("vec_id", quantized("embedding", 1024, offset=100_000).alias("x"))
+    result = whiten_embeddings(rows, "x", components=8)
+    count, fitted = int(result.model.weight), rows.where(F.size("x") == len(result.model.mean))
+    measured = result.rows.select("vec_id", _scaled_deviation(fitted, count).alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(result.model.explained.tolist()).cast("array<double>"), "axis").alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
+
+
+def _scaled_deviation(rows: DataFrame, count: int) -> Column:
+    """The squared distance of ``x`` from the rows' mean times their count squared, exactly; null beyond 64 bits."""
+    components = rows.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(components.collect())]).cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda value, total: F.try_subtract(F.try_multiply(value, F.lit(count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

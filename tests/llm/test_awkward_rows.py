@@ -43,6 +43,20 @@ OPERATORS = {
 }
 PASS_COLUMNS_THROUGH = OPERATORS.keys() - {"packing", "quality", "simhash"}
 
+# Some results for a null or empty text, and for the very long text with the id 28.
+BLANK_AND_LONG = {
+    "packing": ({"start": 0, "length": 1, "ids": bytes(4)}, {"start": 0}),
+    "language": ({"lang_pred": "und", "score": 0}, {"lang_pred": "xa"}),
+    "quality": ({"n_words": 0, "kept": False, "reason": "too_short"}, {"n_words": 200_000, "kept": True}),
+    "repeats": ({"repeated_spans": []}, {"repeated_spans": []}),
+    "toxicity": ({"grade_pred": 1, "peak_word": 0}, {"grade_pred": 1}),
+    "licenses": ({"license": None, "licenses": []}, {"license": None, "licenses": []}),
+    "urls": ({"rule": None}, {"host": "xa.example", "path": f"/{AWKWARD_ROWS[-2][1]}"}),
+    "simhash": ({"fingerprint": 0, "component_id": 20}, {"component_id": 28}),
+    "decontamination": ({"contaminated": False, "overlaps": []}, {"contaminated": False}),
+    "token_counts": ({"n_tokens": 0, "over_limit": False}, {"over_limit": True}),
+}
+
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_every_row_gets_a_result(spark, name):
@@ -55,6 +69,11 @@ def test_every_row_gets_a_result(spark, name):
     assert len(set(result.columns)) == len(result.columns)
     table = result.drop("text", "url").toArrow()
     assert Counter(table["doc_id"].to_pylist()) == Counter([30, *(row[0] for row in AWKWARD_ROWS)])
+    rows, (blank, long) = table.to_pylist(), BLANK_AND_LONG[name]
+    for doc_id, expected in ((20, blank), (21, blank), (28, long)):
+        assert [{column: row[column] for column in expected} for row in rows if row["doc_id"] == doc_id] == [expected]
+    repeated = [{**row, "sequence_id": None, "offset": None} for row in rows if row["doc_id"] == 25]
+    assert repeated == repeated[:1] * 3
     if name in PASS_COLUMNS_THROUGH:
         assert set(docs.columns) <= set(result.columns)
         assert set(tuples(table.select(["untouched", "_spare", "key", "features", "with.dot"]))) == {("mine",) * 5}

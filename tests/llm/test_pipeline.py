@@ -1,6 +1,7 @@
 """Each stage of the pipeline acts on what the one before kept."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ PLANTED = [
     (45, f"{prose(107, 50)}.{UNDER_400_BYTES}", "xa"),
     (46, f"{UNDER_400_BYTES}!{prose(108, 50)}", "xa"),
 ]
+UNKNOWN_SCRIPT = (47, "这是一篇用完全不同的文字写成的文章。", None)
 
 
 def write_corpus(spark, folder, rows):
@@ -34,7 +36,7 @@ def write_corpus(spark, folder, rows):
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     """The documents, and what each stage makes of them."""
-    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), AWKWARD_ROWS + PLANTED)
+    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*AWKWARD_ROWS, *PLANTED, UNKNOWN_SCRIPT])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     tables = [docs.toArrow()]
     for name, stage in corpus_pipeline.STAGES:
@@ -51,7 +53,7 @@ def test_all_stages_but_the_last_keep_the_columns(results):
 def test_each_stage_drops_its_own_cases(results):
     ids = [Counter(table["doc_id"].to_pylist()) for table in results[:-1]]
     assert [before - after for before, after in zip(ids, ids[1:], strict=False)] == [
-        Counter([20, 21, 22, None, -(2**63)]),
+        Counter([20, 21, 22, 47, None, -(2**63)]),
         Counter([25, 25, 41]),
         Counter([29]),
         Counter([44]),
@@ -79,3 +81,23 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
     assert packed.count() == 0
+
+
+def test_a_stopped_run_resumes_at_its_last_stage_and_only_for_the_same_input(spark, tmp_path, monkeypatch):
+    folder, location, calls = write_corpus(spark, tmp_path / "corpus", PLANTED), str(tmp_path / "stages"), []
+
+    def drop(doc_id, _spark, docs, _folder):
+        calls.append(doc_id)
+        if calls == [40, 41]:
+            raise OSError("stopped")
+        return docs.where(docs.doc_id != doc_id)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"drop_{n}", partial(drop, n)) for n in (40, 41, 42)])
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.run(spark, folder, location)
+    assert sorted(tuples(corpus_pipeline.run(spark, folder, location).select("doc_id"))) == [(43,), (44,), (45,), (46,)]
+    assert calls == [40, 41, 41, 42]
+
+    frame(spark, "item_id long, text string", [(2, ITEM)]).write.parquet(f"{folder}/benchmark.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, folder, location)
