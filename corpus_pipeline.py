@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the one before kept, and the folder of the tables. All but the last
 return the columns that they were given. A table without rows passes through every stage.
 
-    spark-submit corpus_pipeline.py /data/tables /data/sequences
+    spark-submit corpus_pipeline.py /data/tables /data/sequences --location /data/stages
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ from draughtline.llm.repeats import remove_repeats
 from draughtline.llm.simhash import drop_near_duplicates
 from draughtline.llm.tables import read_table
 from draughtline.session import start_session
-from draughtline.sources.scratch import materialize
+from draughtline.sources.scratch import materialize, scratch_scope
+from draughtline.sources.store import Draft, open_version
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and drop those that are in none of them.
 
-    Null texts and those without a letter go. A null ``lang`` is no reason to go, and repeated rows stay repeated.
+    Null and empty texts go, and those without a letter or in an unknown script. A null ``lang`` or id is no reason to
+    go, a score of exactly 0.5 stays, and repeated rows stay repeated. Long texts are judged whole. All columns pass
+    through unchanged, whatever their names.
     """
     return keep_identified(docs, train_language_model(docs))
 
@@ -34,7 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of fingerprints within 3 bits, from shingles of 3 words.
 
-    Null ids come last, repeated rows become one, and all texts without a word are one group.
+    Null ids come last, hashes of the content decide between equal ids, and repeated rows become one. Null and empty
+    texts are one group. Long texts are hashed whole. All columns pass through unchanged, whatever their names.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -42,8 +46,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of the strings of 400 bytes, or of over 50 words, that occur twice.
 
-    Documents that this empties go. Null and empty texts stay as they are. ``n_chars``, if there is such a column, is
-    the length of what is left.
+    Documents that this empties go, as repeated rows do. Null and empty texts stay as they are, and long ones are
+    searched whole. ``n_chars``, if there is such a column, is the length of what is left. All other columns pass
+    through unchanged, whatever their names.
     """
     cut = remove_repeats(docs, min_bytes=400, min_words=51)
     length_type = dict(docs.dtypes).get("n_chars")
@@ -51,14 +56,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of ``benchmark``. Null and empty texts, and clean repeats, stay."""
+    """Drop the documents that hold a passage of ``benchmark``, anywhere in a text of any length.
+
+    Null and empty texts, and clean repeats, stay. All columns pass through unchanged, whatever their names.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its token ids, their checksum and its place in a sequence of 2048.
 
-    Every row is packed, repeated ones too, and a null or empty text is just the end token.
+    Every row is packed, also if it is repeated or its id is null. A null or empty text is just the end token, and a
+    long one has as many pieces as it needs. No column but ``doc_id`` and ``text`` is read or returned.
     """
     return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
@@ -72,21 +81,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder, and read again."""
+def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder, and read again.
+
+    With a ``location`` the results are kept there instead, and a later call goes on after the last stage that finished.
+    A location belongs to one set of input files, and is refused for any other.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    if location is None:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        return docs
+
+    done, inputs = open_version(spark, location), _inputs_digest(spark, sf_dir)
+    if done.properties.get("inputs", inputs) != inputs:
+        raise ValueError(f"the stages at {location} come from other input files")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if name not in done.tables:
+            draft = Draft(done)
+            with scratch_scope(spark):
+                draft.replace(name, stage(spark, docs, sf_dir))
+            done = draft.publish(inputs=inputs)
+        docs = done.read(name)
     return docs
 
 
+def _inputs_digest(spark: SparkSession, sf_dir: str) -> int | None:
+    """Of the names, sizes and times of the input files. No column of theirs is read."""
+    file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))).alias("file")
+    documents, benchmark = (read_table(spark, sf_dir, table).select(file) for table in ("documents", "benchmark"))
+    return documents.union(benchmark).distinct().agg(F.bit_xor("file")).first()[0]
+
+
 def main() -> None:
     """Run the stages and write one row for each training sequence."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences as Parquet")
+    parser.add_argument("--location", help="folder that keeps each stage's result, so that a stopped run can resume")
     options = parser.parse_args()
-    assemble_sequences(run(start_session(), options.tables)).write.parquet(options.output)
+    assemble_sequences(run(start_session(), options.tables, options.location)).write.parquet(options.output)
 
 
 if __name__ == "__main__":
