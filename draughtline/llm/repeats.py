@@ -6,7 +6,8 @@ substrings, so equal windows have equal anchors wherever they stand, and consecu
 1. Texts are cut into *segments*, the runs of windows with one anchor. Only their places and hashes are shuffled.
 2. A segment whose anchor occurs nowhere else holds no repeat. Equal segments travel once, with a count.
 3. The rest are cut from their texts, which alone are shuffled for this, and dealt to shards by anchor. The suffix array
-   of a shard puts equal windows side by side.
+   of a shard puts equal windows side by side. The anchors of one stretch of text mostly share a shard, where their
+   segments form a *chain* that holds their overlaps only once.
 4. An anchor with too many segments for one shard, such as one in a passage that a third of all pages quote, is solved
    as a corpus of its own with longer anchors. The longest are whole windows, so this ends with nothing left out.
 
@@ -31,7 +32,7 @@ from draughtline.llm.sieve import attach_to_few, sift
 from draughtline.llm.suffix_array import permuted_common_prefixes, suffix_array
 from draughtline.llm.tasks import derived_rows, freeing_shuffles
 from draughtline.llm.windows import Length, anchor_moves
-from draughtline.operators.joins import lookup
+from draughtline.operators.joins import having_values, lookup
 from draughtline.sources.scratch import materialize
 
 # Only the first ``own`` bytes of a segment start its strings. The others belong to the next, and just complete them.
@@ -152,17 +153,21 @@ def _repeated_spans(
     )
     distinct = materialize(distinct, "distinct_segments")
     crowded = ((F.sum("length") > shard_bytes) & F.lit(bool(longer))).alias("crowded")
-    sizes = distinct.groupBy("anchor").agg(shared, crowded, F.sum("length").alias("size")).where("shared")
+    size, home = F.sum("length"), F.min("place")
+    # A stretch has some thirty anchors. If each of them is small, together they still fit a shard.
+    stretch = F.floor(home["start"] / (12 * Length.shortest(measures).bytes_beyond(anchor_length) + 1))
+    lot = F.when(size <= shard_bytes // 32, F.hash(home["key"], stretch)).otherwise(F.hash("anchor")).alias("lot")
+    sizes = distinct.groupBy("anchor").agg(shared, crowded, lot, size.alias("size")).where("shared")
     sizes = materialize(sizes, "anchor_sizes")
     total_bytes, any_crowded = sizes.agg(F.sum("size"), F.bool_or("crowded")).first()
 
-    wanted = lookup(distinct, sizes.select("anchor", "crowded"), ["anchor"], "inner")
-    pieces = materialize(_with_bytes(wanted, texts), "segment_bytes")
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + 2 * (total_bytes or 0) // shard_bytes))
-    dealt = pieces.where(~F.col("crowded")).select("bytes", "key", "copies", "own", shard.alias("shard"))
-    found = dealt.groupBy("shard").applyInArrow(lambda rows: _search_shard(rows, measures), _FOUND)
+    shard = F.pmod("lot", F.lit(1 + 2 * (total_bytes or 0) // shard_bytes))
+    shards = sizes.select("anchor", F.when(~F.col("crowded"), shard).alias("shard"))
+    pieces = materialize(_with_bytes(lookup(distinct, shards, ["anchor"], "inner"), texts), "segment_bytes")
+    dealt = having_values(pieces, "shard").groupBy("shard")
+    found = dealt.applyInArrow(lambda rows: _search_shard(rows, measures), _FOUND)
     if any_crowded:
-        refined = _repeated_spans(pieces.where("crowded"), measures, longer, shard_bytes)
+        refined = _repeated_spans(pieces.where("shard IS NULL"), measures, longer, shard_bytes)
         found = found.union(refined.select("key", F.posexplode("spans")).select("key", "pos", F.inline("col")))
 
     placed = lookup(candidates, found.toDF("content", "measure", "first", "last"), ["content"], "inner")
@@ -172,16 +177,25 @@ def _repeated_spans(
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Segments as texts of their own, each cut from the one place that it names."""
-    request = F.struct(F.col("content").alias("key"), "copies", "anchor", "crowded", "place.start", "own", "length")
-    requests = materialize(segments.groupBy("place.key").agg(F.collect_list(request).alias("requests")), "requests")
+    """Segments as texts of their own, each cut from the one place that it names: its ``source`` and ``start``.
+
+    Where the next of the same source and shard begins within a segment, the ``bytes`` end there, short of ``length``.
+    """
+    request = F.struct("place.start", F.col("content").alias("key"), "copies", "shard", "own", "length")
+    requests = materialize(segments.select("place.key", request.alias("request")), "requests")
+    named, _ = sift(texts.select("key", "bytes"), F.col("key"), requests)
+    by_source = requests.groupBy("key").agg(F.sort_array(F.collect_list("request")).alias("requests"))
 
     def cut_from(data: Column) -> Column:
-        return F.transform("requests", lambda one: one.withField("bytes", F.substring(data, one.start + 1, one.length)))
+        def cut(one: Column, number: Column) -> Column:
+            following = F.get("requests", number + 1)
+            size = F.least(one.length, F.when(following.shard == one.shard, following.start - one.start))
+            return one.withField("bytes", F.substring(data, one.start + 1, size))
 
-    named, _ = sift(texts.select("key", "bytes"), F.col("key"), requests)
-    sources = named.dropDuplicates(["key"]).join(requests, "key")
-    return sources.select(F.inline(let(F.col("bytes"), cut_from))).drop("start", "length")
+        return F.transform("requests", cut)
+
+    sources = named.dropDuplicates(["key"]).join(by_source, "key")
+    return sources.select(F.col("key").alias("source"), F.inline(let(F.col("bytes"), cut_from)))
 
 
 def _cut_into_segments(
@@ -221,19 +235,23 @@ def _anchor_runs(data: np.ndarray, window: Length, anchor: Length) -> tuple[np.n
 
 def _search_shard(segments: pa.Table, measures: Sequence[Length]) -> pa.Table:
     """For each measure, the runs of bytes covered by strings that reach it and occur twice among a shard's segments."""
-    data, offsets = flat_bytes(segments["bytes"].combine_chunks())
-    data, offsets = np.insert(data, offsets[1:], 0), offsets + np.arange(len(offsets))
-    text = data.astype(np.uint16) + _FIRST_BYTE
-    text[offsets[1:] - 1], text[-1] = _SEPARATOR, _END
-
-    own = segments["own"].to_numpy()
-    places, segment_of = ranges(offsets[:-1], own), owners(offsets_of(own))
+    segments = segments.sort_by([("source", "ascending"), ("start", "ascending")])
+    (data, offsets), lengths = flat_bytes(segments["bytes"].combine_chunks()), segments["length"].to_numpy()
+    own, ends_chain = np.minimum(segments["own"].to_numpy(), np.diff(offsets)), np.diff(offsets) == lengths
+    text = np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:][ends_chain], _SEPARATOR)
+    data, firsts = np.insert(data, offsets[1:][ends_chain], 0), (offsets + offsets_of(ends_chain))[:-1]
+    text[-1] = _END
+
+    places, segment_of = ranges(firsts, own), owners(offsets_of(own))
     longest = np.where(segments["copies"].to_numpy()[segment_of] > 1, len(text), _longest_matches(text, places))
-    reach = np.minimum(places + longest, offsets[1:][segment_of] - 1)
+    reach = np.minimum(places + longest, (firsts + lengths)[segment_of])
+    # Runs are formed as if the segments lay apart, as each also stands in texts where it has other neighbours.
+    apart = offsets_of(lengths + 1)[:-1]
 
     def covered(number: int, measure: Length) -> pa.Table:
         counting = np.flatnonzero(measure.stops(data, places) <= reach)
-        starts, stops, shift = places[counting], np.maximum.accumulate(reach[counting]), offsets[segment_of[counting]]
+        shift, moved = apart[segment_of[counting]], (apart - firsts)[segment_of[counting]]
+        starts, stops = places[counting] + moved, np.maximum.accumulate(reach[counting] + moved)
         first = starts > np.append(-1, stops)[:-1]
         return pa.table(
             {

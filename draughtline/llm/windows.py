@@ -38,6 +38,11 @@ class Length:
         """A length that is no greater in either measure."""
         return Length(max(int(share * self.n_bytes), 1), self.n_words and max(int(share * self.n_words), 2))
 
+    def bytes_beyond(self, shorter: Length) -> int:
+        """About how much longer a string of this length is than one of a ``scaled`` length, at six bytes a word."""
+        by_bytes = self.n_bytes - shorter.n_bytes
+        return min(by_bytes, 6 * (self.n_words - shorter.n_words)) if self.n_words else by_bytes
+
     def is_reached_by(self, data: np.ndarray) -> bool:
         """Whether the data as a whole has this length."""
         return len(data) >= self.n_bytes or (self.n_words is not None and len(bytes(data).split()) >= self.n_words)
