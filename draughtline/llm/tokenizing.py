@@ -13,7 +13,10 @@ from tokenizers import Tokenizer
 
 from draughtline.llm.arrays import binary_array, flat_bytes, offsets_of
 
-_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 64 << 20, 150
+_REMEMBERED_BYTES = 48 << 20
+# The library keeps much for each word of a call, so calls are kept small.
+_WORDS_AT_ONCE = 256
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _PROBE = " It's  a\tprobe,\n\nof 12 wörds \r\n"
 
 
@@ -27,8 +30,7 @@ class TextEncoder:
 
     definition: str
     by_words: bool = False
-    _known: dict[str, bytes] = field(default_factory=dict, init=False, repr=False)
-    _known_bytes: int = field(default=0, init=False, repr=False)
+    _known: pa.Table = field(default_factory=_KNOWN.empty_table, init=False, repr=False)
 
     @classmethod
     def load(cls, file: str, by_words: bool = False) -> TextEncoder:
@@ -53,19 +55,29 @@ class TextEncoder:
             return np.concatenate([np.array(ids, np.uint32) for ids in encoded]), offsets_of([*map(len, encoded)])
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        data, offsets = flat_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        data, offsets = flat_bytes(self._ids_of(words.dictionary.cast(pa.string())).take(words.indices))
         return data.view(np.uint32), offsets[split.offsets.to_numpy()] // 4
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if new := [word for word in words if word not in self._known]:
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids, word_of = np.array(encoding.ids, np.uint32), np.array(encoding.word_ids, np.int64)
-            pieces = binary_array(ids, offsets_of(np.bincount(word_of, minlength=len(new))))
-            self._known.update(zip(new, pieces.to_pylist(), strict=True))
-            self._known_bytes += ids.nbytes + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
-        return pa.array([*map(self._known.get, words)], pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """For distinct words. Those met first are the common ones, so a full memory gives up its later half."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.take(np.arange(len(self._known) // 2))
+        places = pc.index_in(self._known["word"], words)
+        met = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), met)
+        learned = pa.table([words.take(new), self._by_library(words.take(new))], schema=_KNOWN)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), learned])["ids"].combine_chunks()
+        self._known = pa.concat_tables([self._known, learned]) if len(new) else self._known
+        return found.take(np.append(met, new).argsort())
+
+    def _by_library(self, words: pa.Array) -> pa.Array:
+        ids, word_of = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(first, _WORDS_AT_ONCE).to_pylist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.uint32))
+            word_of.append(first + np.array(encoding.word_ids, np.int64))
+        return binary_array(np.concatenate(ids), offsets_of(np.bincount(np.concatenate(word_of), minlength=len(words))))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
