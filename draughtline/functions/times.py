@@ -46,6 +46,12 @@ def month_label(time: Column | str) -> Column:
     return F.regexp_replace(_column(time).cast("date").cast("string"), "-..$", "")
 
 
+def month_labels(start: Column, end: Column) -> Column:
+    """The ``month_label`` of every month that a span touches."""
+    months = F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH"))
+    return F.transform(months, lambda month: month_label(month))
+
+
 def period_number(time: Column | str, seconds: Column | int) -> Column:
     """Which of the consecutive periods of the given length a time lies in. It never falls as time goes on."""
     return F.floor((_column(time) - moment(_EPOCH)).cast("long") / seconds)

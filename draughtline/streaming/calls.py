@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from draughtline.functions.text import UNKNOWN
-from draughtline.functions.times import month_label
+from draughtline.functions.times import month_label, month_labels
 from draughtline.operators.joins import lookup
 from draughtline.operators.timeline import BusyKeys
 from draughtline.settings import Settings
 from draughtline.sources.scratch import materialize
 from draughtline.sources.store import Draft
 from draughtline.sources.tables import Tables
-from draughtline.streaming.live import LiveTable, RevisedTable, distinct_parts
+from draughtline.streaming.live import LiveTable, RevisedTable
 from draughtline.streaming.sink import start_updates
 from draughtline.traffic.ports import STAY_GAP, STAY_KEY, call_spans, merge_stays
 from draughtline.voyages.calls import best_versions, classify_calls, is_discharge, is_loading, with_city
@@ -25,6 +26,13 @@ from draughtline.voyages.layout import CALL_KEY
 _COUNTS = ("calls", "loadings", "discharges")
 _arrival_month = partial(month_label, "date_arrive")
 
+# Longer stays are kept apart, so that a call can reach the others only if they end soon after it.
+_SHORT_STAY, _LONG = timedelta(days=31), "long"
+
+
+def _stay_period() -> Column:
+    return F.when(F.col("stay_end") > F.col("stay_start") + _SHORT_STAY, _LONG).otherwise(month_label("stay_end"))
+
 
 def _once_each(calls: DataFrame) -> DataFrame:
     return calls.groupBy(*CALL_KEY, "country").agg(*(F.max(name).alias(name) for name in _COUNTS))
@@ -37,9 +45,9 @@ def _added_up(counts: DataFrame) -> DataFrame:
 
 BEST_CALLS = LiveTable("best_calls", _arrival_month, lambda rows: best_versions(rows, F.expr("sum(versions) versions")))
 DAILY_CALLS = LiveTable("daily_calls", partial(month_label, "arrival_date"), _added_up)
-PORT_STAYS = RevisedTable("port_stays", partial(month_label, "stay_end"))
-_COUNTED_CALLS = LiveTable("counted_calls", _arrival_month, _once_each)
-_SEEN_CALLS = LiveTable("seen_calls", _arrival_month)
+PORT_STAYS = RevisedTable("port_stays", _stay_period, STAY_KEY)
+_COUNTED_CALLS = LiveTable("counted_calls", _arrival_month, _once_each, ("vessel", "poi"))
+_SEEN_CALLS = LiveTable("seen_calls", _arrival_month, key=("vessel", "poi"))
 
 
 def keep_best_calls(tables: Tables, location: str, every: str | None = None) -> StreamingQuery:
@@ -99,11 +107,11 @@ def merge_port_stays(tables: Tables, location: str, every: str | None = None) ->
 
 def _stays_reached(draft: Draft, spans: DataFrame) -> DataFrame:
     """The stored stays that the spans may extend or unite: those of the same ship and city at about the same time."""
-    if not (months := draft.base.parts(PORT_STAYS.name)):
+    if not draft.base.parts(PORT_STAYS.name):
         return spans.limit(0)
     start, end = F.col("stay_start") - STAY_GAP, F.col("stay_end") + STAY_GAP
-    begun = distinct_parts(spans, month_label(start))
-    stored = PORT_STAYS.before(draft, spans, [month for month in months if begun and month >= min(begun)])
+    periods = F.array_append(month_labels(start, end + _SHORT_STAY), _LONG)
+    stored = PORT_STAYS.before(draft, spans, PORT_STAYS.parts_reached(draft, spans, periods))
     reaches = spans.groupBy(*STAY_KEY).agg(F.min(start).alias("earliest"), F.max(end).alias("latest"))
     near = lookup(stored, reaches, STAY_KEY, "inner").where("stay_end >= earliest AND stay_start <= latest")
     return materialize(near.select(*spans.columns), "reached")

@@ -1,7 +1,8 @@
 """Stored tables that a batch changes by writing only what is new.
 
 A batch appends its own rows, reduced. Readers merge the few folders of each part, and the store gathers those from
-time to time, so neither a late row nor a small batch rewrites what is already there.
+time to time, so neither a late row nor a small batch rewrites what is already there. Tables that a batch must read
+are divided by period and by a hash of their key, so that it reads only the parts of its own rows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from draughtline.sources.store import Draft, Version
 
+BUCKETS_SETTING = "spark.draughtline.stateBuckets"
+DEFAULT_BUCKETS = 8
+
 _SIGN = "sign"
 
 
@@ -21,16 +25,18 @@ _SIGN = "sign"
 class LiveTable:
     """A table whose rows are reduced by ``merge``, which must give the same result however they are grouped.
 
-    ``part`` names the part of a row, such as its month, and is the same for all rows that merge into one.
+    A row's part is its ``period``, such as its month, and the bucket of its ``key`` if there is one. Both are the same
+    for all rows that merge into one.
     """
 
     name: str
-    part: Callable[[], Column]
+    period: Callable[[], Column]
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key: tuple[str, ...] = ()
 
     def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Merge rows into the table, and return them reduced, as they were written."""
-        return draft.append(self.name, self.merge(rows), self.part(), self.merge)
+        return draft.append(self.name, self.merge(rows), self._part(draft, self.period()), self.merge)
 
     def read(self, version: Version, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or the named parts of it. Those that lie in one folder need no merging."""
@@ -43,16 +49,27 @@ class LiveTable:
         """What the table, or the named parts, held before this batch, in the columns of ``like``."""
         return self.read(draft.base, parts).select(*like.columns) if draft.base.parts(self.name) else like.limit(0)
 
-    def parts_reached(self, draft: Draft, rows: DataFrame) -> list[str]:
-        """The parts to read for the stored rows that these would merge with."""
-        return distinct_parts(rows, self.part()) if draft.base.parts(self.name) else []
+    def parts_reached(self, draft: Draft, rows: DataFrame, periods: Column | None = None) -> list[str]:
+        """The parts that hold the keys of these rows, in their own period or in an array of ``periods``.
+
+        There are few however many rows there are: at most the months times the buckets.
+        """
+        if not draft.base.parts(self.name):
+            return []
+        if "buckets" not in draft.base.properties:
+            raise RuntimeError(f"the tables at {draft.base.location} have no buckets; start again at a new location")
+        reaching = rows.select(*self.key, (self.period() if periods is None else F.explode(periods)).alias("period"))
+        return [part for (part,) in reaching.select(self._part(draft, F.col("period"))).distinct().collect()]
+
+    def _part(self, draft: Draft, period: Column) -> Column:
+        return F.concat_ws("_", period, F.pmod(F.xxhash64(*self.key), bucket_count(draft.base))) if self.key else period
 
 
 class RevisedTable(LiveTable):
     """A table of distinct rows that can be taken back. A row and its retraction cancel when they are merged."""
 
-    def __init__(self, name: str, part: Callable[[], Column]) -> None:
-        super().__init__(name, part, _cancelled)
+    def __init__(self, name: str, period: Callable[[], Column], key: tuple[str, ...]) -> None:
+        super().__init__(name, period, _cancelled, key)
 
     def revise(self, draft: Draft, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of the stored rows ``old``. Rows that are in both aren't written."""
@@ -63,9 +80,9 @@ class RevisedTable(LiveTable):
         return super().read(version, parts).drop(_SIGN)
 
 
-def distinct_parts(rows: DataFrame, part: Column) -> list[str]:
-    """The distinct values of ``part``. They name months, so there are few however many rows there are."""
-    return [row.name for row in rows.select(part.alias("name")).distinct().collect()]
+def bucket_count(version: Version) -> int:
+    """The buckets of the tables at a location. The setting counts only for its first batch."""
+    return version.properties.get("buckets") or int(version.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
 
 def _cancelled(rows: DataFrame) -> DataFrame:

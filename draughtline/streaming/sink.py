@@ -17,6 +17,7 @@ from draughtline.sources.files import Folder
 from draughtline.sources.scratch import scratch_scope
 from draughtline.sources.store import Draft, Version, open_version
 from draughtline.sources.tables import Tables
+from draughtline.streaming.live import bucket_count
 
 KEPT_VERSIONS_SETTING = "spark.draughtline.keptVersions"
 DEFAULT_KEPT_VERSIONS = 100
@@ -60,7 +61,7 @@ def start_updates(
         inputs.require_valid_deliveries()
         with scratch_scope(spark):
             update(batch, draft)
-        remove_superseded(draft.publish(batch=number), draft.appended)
+        remove_superseded(draft.publish(batch=number, buckets=bucket_count(draft.base)), draft.appended)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{location}/checkpoint")

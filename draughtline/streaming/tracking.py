@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from draughtline.functions.text import LOAD, side_of
-from draughtline.functions.times import month_label, month_start
+from draughtline.functions.times import month_label, month_labels
 from draughtline.operators.joins import having_values, lookup
 from draughtline.operators.timeline import BusyKeys
 from draughtline.settings import Settings
@@ -17,7 +17,7 @@ from draughtline.sources.schemas import ID, TIME
 from draughtline.sources.scratch import materialize
 from draughtline.sources.store import Draft
 from draughtline.sources.tables import Tables
-from draughtline.streaming.live import LiveTable, RevisedTable, distinct_parts
+from draughtline.streaming.live import LiveTable, RevisedTable
 from draughtline.streaming.sink import interleave, start_updates
 from draughtline.voyages.calls import classify_calls, is_discharge
 from draughtline.voyages.catalog import select_commodity
@@ -29,8 +29,8 @@ DISCHARGED = "DISCHARGED"
 EXPIRED = "EXPIRED"
 
 
-def _voyage_part() -> Column:
-    """Any call can expire an open voyage, however old, so these form a part of their own."""
+def _voyage_period() -> Column:
+    """Any call can expire an open voyage, however old, so these form a period of their own."""
     return F.when(F.col("status") == OPEN, OPEN).otherwise(month_label("date_depart"))
 
 
@@ -38,9 +38,9 @@ def _last_of_each_ship(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("imo").agg(F.max("last_arrival").alias("last_arrival"))
 
 
-TRACKED_VOYAGES = RevisedTable("tracked_voyages", _voyage_part)
-_DISCHARGES = LiveTable("discharges", partial(month_label, "date_arrive"))
-_LAST_ARRIVALS = LiveTable("last_arrivals", partial(F.lit, "fleet"), _last_of_each_ship)
+TRACKED_VOYAGES = RevisedTable("tracked_voyages", _voyage_period, ("imo",))
+_DISCHARGES = LiveTable("discharges", partial(month_label, "date_arrive"), key=("imo",))
+_LAST_ARRIVALS = LiveTable("last_arrivals", partial(F.lit, "fleet"), _last_of_each_ship, ("imo",))
 
 
 def track_voyages(
@@ -74,16 +74,18 @@ def _update(batch: DataFrame, draft: Draft, settings: Settings) -> None:
         return lookup(stored, ships, ["imo"], "left_semi")
 
     # A voyage that isn't open is read only if it is reported again, or a new discharge is within its horizon.
-    affected, searched = [OPEN], []
-    if draft.base.number:
-        affected += distinct_parts(departures, month_label(departure))
-        affected += _months(discharges, arrival - settings.horizon, arrival)
-        searched = _months(departures, departure, departure + settings.horizon)
+    affected = [
+        *TRACKED_VOYAGES.parts_reached(draft, ships, F.lit([OPEN])),
+        *TRACKED_VOYAGES.parts_reached(draft, departures, month_labels(departure, departure)),
+        *TRACKED_VOYAGES.parts_reached(draft, discharges, month_labels(arrival - settings.horizon, arrival)),
+    ]
+    searched = _DISCHARGES.parts_reached(draft, departures, month_labels(departure, departure + settings.horizon))
+    seen_last = _LAST_ARRIVALS.before(draft, ships, _LAST_ARRIVALS.parts_reached(draft, ships))
     stored = materialize(of_these_ships(TRACKED_VOYAGES.before(draft, departures, affected)), "voyages")
     voyages = _with_status(
         stored.union(departures),
         of_these_ships(_DISCHARGES.before(draft, discharges, searched)).union(discharges),
-        _last_of_each_ship(of_these_ships(_LAST_ARRIVALS.before(draft, ships)).union(ships)),
+        _last_of_each_ship(of_these_ships(seen_last).union(ships)),
         settings,
     )
     TRACKED_VOYAGES.revise(draft, stored, voyages)
@@ -100,9 +102,3 @@ def _with_status(voyages: DataFrame, discharges: DataFrame, last_arrivals: DataF
     overdue = F.col("last_arrival") > F.col("date_depart") + settings.horizon
     status = F.when(first.isNotNull(), DISCHARGED).when(overdue, EXPIRED).otherwise(OPEN)
     return searched.withColumn("first", first).select("imo", "date_depart", status.alias("status"), "first.*")
-
-
-def _months(rows: DataFrame, start: Column, end: Column) -> list[str]:
-    """The months that the span from ``start`` to ``end`` touches in any of the rows."""
-    touched = F.explode(F.sequence(month_start(start), month_start(end), F.expr("INTERVAL 1 MONTH")))
-    return distinct_parts(rows.select(touched.alias("month")), month_label("month"))

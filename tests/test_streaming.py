@@ -1,5 +1,7 @@
 """The streaming jobs end at the batch answer however the rows are batched, and across stops."""
 
+import shutil
+from datetime import timedelta
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,15 +12,17 @@ from draughtline import Tables
 from draughtline.cli import all_queries
 from draughtline.session import configured
 from draughtline.sources import store
-from draughtline.sources.store import Draft, open_version
+from draughtline.sources.schemas import SCHEMAS
+from draughtline.sources.store import Draft, Version, open_version
 from draughtline.sources.tables import BATCH_BYTES_SETTING
 from draughtline.streaming import queries
 from draughtline.streaming.calls import BEST_CALLS, keep_best_calls
+from draughtline.streaming.live import BUCKETS_SETTING
 from draughtline.streaming.reports import REJECTED_REPORTS
 from draughtline.streaming.sink import KEPT_VERSIONS_SETTING
 from draughtline.voyages.reports import OPERATION_KEY
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, day, stated, tuples, write_rows
+from tests.support import assert_same_rows, day, sql, stated, tuples, write_rows
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 ARRIVING = {"port_calls": "date_arrive", "agent_reports": "archive_time"}
@@ -67,6 +71,30 @@ def test_deliveries_give_the_batch_answer_and_a_late_row_writes_little(spark, od
     assert rows_stored(tmp_path / "stored") - before <= 5 < before / 20
 
 
+@pytest.mark.parametrize("name", ["stream_daily_cargo_calls", "stream_port_stays", "stream_track_voyages"])
+def test_a_late_row_reads_a_small_share_of_the_stored_rows(spark, sample_folder, tmp_path, monkeypatch, name):
+    inbox, location = tmp_path / "inbox", tmp_path / "stored"
+    for table in SCHEMAS:
+        (inbox / f"{table}.parquet").mkdir(parents=True)
+        shutil.copyfile(f"{sample_folder}/{table}.parquet", inbox / f"{table}.parquet" / "history.parquet")
+    STREAMS[name](spark, str(inbox), str(location))
+    stored, files_read = rows_stored(location), set()
+
+    def read_and_note_files(version, *wanted, read=Version.read):
+        rows = read(version, *wanted)
+        files_read.update(rows.inputFiles() if version.number == 1 else [])
+        return rows
+
+    columns = SCHEMAS["port_calls"].names
+    old_discharges = "classify_cargo_calls WHERE unloads_grain AND draught_drop AND imo > 0 AND month(date_arrive) = 4"
+    [row] = sql(sample_folder, f"SELECT {', '.join(columns)} FROM {old_discharges} ORDER BY date_arrive LIMIT 1")
+    late = dict(zip(columns, row, strict=True))
+    deliver(inbox, 1, "port_calls", [{**late, "date_arrive": late["date_arrive"] - timedelta(hours=1)}])
+    monkeypatch.setattr(Version, "read", read_and_note_files)
+    STREAMS[name](spark, str(inbox), str(location))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in files_read) < 0.02 * stored
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_batch_that_dies_counts_exactly_once(spark, tmp_path, monkeypatch, after_publishing):
     inbox, location = tmp_path / "inbox", str(tmp_path / "stored")
@@ -146,3 +174,15 @@ def test_a_late_call_unites_two_stays_across_the_turn_of_a_month(spark, tmp_path
     assert queries.stream_port_stays(spark, str(inbox), location).count() == 2
     deliver(inbox, 1, "port_calls", [call(2, 31.5, 33), call(1, 34, 36)])
     assert tuples(queries.stream_port_stays(spark, str(inbox), location)) == [("SHIP", "AA", "X", day(29), day(36), 3)]
+
+
+def test_a_late_call_joins_a_stay_that_ends_months_later_whatever_the_bucket_setting_is_by_then(spark, tmp_path):
+    inbox, location, ship = tmp_path / "inbox", str(tmp_path / "stored"), {"vessel": "SHIP", "poi": 1}
+    write_rows(inbox / "places.parquet", "places", [{"poi": 1, "lo_country_code": "AA", "lo_city_code": "X"}])
+    stays = [(10, 200), (273.5, 304.5)]
+    deliver(inbox, 0, "port_calls", [{**ship, "date_arrive": day(a), "date_depart": day(b)} for a, b in stays])
+    queries.stream_port_stays(spark, str(inbox), location)
+    deliver(inbox, 1, "port_calls", [{**ship, "date_arrive": day(arrival)} for arrival in (9, 272.5)])
+    with configured(spark, {BUCKETS_SETTING: "1009"}):
+        merged = queries.stream_port_stays(spark, str(inbox), location).select("stay_start", "stay_end", "calls")
+    assert sorted(tuples(merged)) == [(day(9), day(200), 2), (day(272.5), day(304.5), 2)]
