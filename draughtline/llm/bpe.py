@@ -36,64 +36,34 @@ _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
 
 @dataclass(frozen=True)
-class BytePairEncoder:
-    """The tables of one tokenizer, whose size is that of its vocabulary. ``load_encoder`` makes them."""
+class Merges:
+    """The merges of a byte-level BPE model. The last byte of a pre-token has its own id if word ends are marked."""
 
     definition: str
-    whole_tokens: pa.Array
-    whole_ids: np.ndarray
-    added_tokens: re.Pattern[bytes] | None
     byte_ids: np.ndarray
+    last_byte_ids: np.ndarray
     merge_pairs: pd.Index
     merged_ids: np.ndarray
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens in each text."""
-        pre_tokens, offsets = self._pre_tokens(texts)
-        counts = np.ones(len(pre_tokens.dictionary), np.int64)
-        rest = pc.invert(pc.is_in(pre_tokens.dictionary, self.whole_tokens))
-        counts[np.flatnonzero(rest)] = self._merge(pre_tokens.dictionary.filter(rest)).value_lengths()
-        return np.diff(offsets_of(counts[pre_tokens.indices.to_numpy()])[offsets])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their offsets."""
-        pre_tokens, offsets = self._pre_tokens(texts)
-        entries = pc.index_in(pre_tokens.dictionary, self.whole_tokens).fill_null(-1).to_numpy().copy()
-        rest = np.flatnonzero(entries < 0)
-        entries[rest] = len(self.whole_ids) + np.arange(len(rest))
-        whole = pa.ListArray.from_arrays(np.arange(len(self.whole_ids) + 1), self.whole_ids)
-        encodings = pa.concat_arrays([whole, self._merge(pre_tokens.dictionary.take(rest))])
-        ids = encodings.take(entries[pre_tokens.indices.to_numpy()])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64)
-
-    def _pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The pieces that no merge crosses, and the offsets of the texts among them. An added token is one piece."""
-        data, offsets = flat_bytes(texts)
-        added = self._added_spans(data, offsets)
-        walls = np.zeros(len(data) + 1, bool)
-        walls[offsets] = walls[[edge for span in added for edge in span]] = True
-
-        starts, leading = walls.copy(), (data & 0xC0) != 0x80
-        starts[:-1][leading] = _run_starts(code_points(texts)[0], walls[:-1][leading])
-        for start, stop in (found.span() for found in _CONTRACTION.finditer(data)):
-            if starts[start] and not walls[start + 1 : stop].any():
-                starts[start + 1], starts[stop] = False, True
-        for start, stop in added:
-            starts[start + 1 : stop] = False
-        edges = np.flatnonzero(starts)
-        return binary_array(data, edges).dictionary_encode(), np.searchsorted(edges, offsets)
-
-    def _added_spans(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
-        if not self.added_tokens:
-            return []
-        texts = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
-        return [found.span() for start, stop in texts for found in self.added_tokens.finditer(data, start, stop)]
-
-    def _merge(self, words: pa.Array) -> pa.ListArray:
+    @staticmethod
+    def of(definition: str) -> Merges:
+        """From a tokenizer's definition as its library writes it. Raises ``KeyError`` if a byte has no id."""
+        model = json.loads(definition)["model"]
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        return Merges(
+            definition=definition,
+            byte_ids=np.array([ids[symbol] for symbol in _byte_symbols()], np.int32),
+            last_byte_ids=np.array([ids[symbol + suffix] for symbol in _byte_symbols()], np.int32),
+            merge_pairs=pd.Index([ids[left] << 32 | ids[right] for left, right in model["merges"]], dtype=np.int64),
+            merged_ids=np.array([ids[left + right] for left, right in model["merges"]], np.int32),
+        )
+
+    def merge(self, words: pa.Array) -> pa.ListArray:
         """The ids of pre-tokens. All with equally many symbols left take their next merge in one step."""
         data, offsets = flat_bytes(words)
         ids, lengths = self.byte_ids[data], np.diff(offsets)
-        counts = lengths.copy()
+        counts, last = lengths.copy(), offsets[1:][lengths > 0] - 1
+        ids[last] = self.last_byte_ids[data[last]]
         for word in np.flatnonzero(lengths > _LONGEST_MERGED_TOGETHER):
             tokens = self._model.tokenize("".join(map(_byte_symbols().__getitem__, words[word].as_py())))
             ids[offsets[word] : offsets[word] + len(tokens)] = [token.id for token in tokens]
@@ -137,6 +107,57 @@ class BytePairEncoder:
         return Tokenizer.from_str(self.definition).model
 
 
+@dataclass(frozen=True)
+class BytePairEncoder(Merges):
+    """The tables of one tokenizer, whose size is that of its vocabulary. ``load_encoder`` makes them."""
+
+    whole_tokens: pa.Array
+    whole_ids: np.ndarray
+    added_tokens: re.Pattern[bytes] | None
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        pre_tokens, offsets = self._pre_tokens(texts)
+        counts = np.ones(len(pre_tokens.dictionary), np.int64)
+        rest = pc.invert(pc.is_in(pre_tokens.dictionary, self.whole_tokens))
+        counts[np.flatnonzero(rest)] = self.merge(pre_tokens.dictionary.filter(rest)).value_lengths()
+        return np.diff(offsets_of(counts[pre_tokens.indices.to_numpy()])[offsets])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and their offsets."""
+        pre_tokens, offsets = self._pre_tokens(texts)
+        entries = pc.index_in(pre_tokens.dictionary, self.whole_tokens).fill_null(-1).to_numpy().copy()
+        rest = np.flatnonzero(entries < 0)
+        entries[rest] = len(self.whole_ids) + np.arange(len(rest))
+        whole = pa.ListArray.from_arrays(np.arange(len(self.whole_ids) + 1), self.whole_ids)
+        encodings = pa.concat_arrays([whole, self.merge(pre_tokens.dictionary.take(rest))])
+        ids = encodings.take(entries[pre_tokens.indices.to_numpy()])
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64)
+
+    def _pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces that no merge crosses, and the offsets of the texts among them. An added token is one piece."""
+        data, offsets = flat_bytes(texts)
+        added = self._added_spans(data, offsets)
+        walls = np.zeros(len(data) + 1, bool)
+        walls[offsets] = walls[[edge for span in added for edge in span]] = True
+
+        starts, leading = walls.copy(), (data & 0xC0) != 0x80
+        starts[:-1][leading] = _run_starts(code_points(texts)[0], walls[:-1][leading])
+        for start, stop in (found.span() for found in _CONTRACTION.finditer(data)):
+            if starts[start] and not walls[start + 1 : stop].any():
+                starts[start + 1], starts[stop] = False, True
+        for start, stop in added:
+            starts[start + 1 : stop] = False
+        edges = np.flatnonzero(starts)
+        return binary_array(data, edges).dictionary_encode(), np.searchsorted(edges, offsets)
+
+    def _added_spans(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+        if not self.added_tokens:
+            return []
+        texts = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+        return [found.span() for start, stop in texts for found in self.added_tokens.finditer(data, start, stop)]
+
+
 def load_encoder(path: str | None = None) -> BytePairEncoder:
     """Read a ``tokenizers`` file, by default from the folder TOKENIZER_DIR, and prove which strings are whole tokens.
 
@@ -152,7 +173,7 @@ def _encoder(definition: str) -> BytePairEncoder:
     parts = json.loads(tokenizer.to_str())
     if not _is_plain_byte_level(parts):
         raise ValueError("only byte-level BPE without normalizer, prefix space, dropout or word marks is supported")
-    model, vocabulary, merges = tokenizer.model, parts["model"]["vocab"], parts["model"]["merges"]
+    model, vocabulary = tokenizer.model, parts["model"]["vocab"]
     byte_of = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
     whole = {
         bytes(map(byte_of.get, string)): number
@@ -162,13 +183,10 @@ def _encoder(definition: str) -> BytePairEncoder:
     added = {token["content"].encode(): token["id"] for token in parts["added_tokens"]}
     whole |= added
     return BytePairEncoder(
-        definition=definition,
+        **vars(Merges.of(tokenizer.to_str())),
         whole_tokens=pa.array(list(whole), pa.binary()),
         whole_ids=np.array(list(whole.values()), np.int32),
         added_tokens=re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None,
-        byte_ids=np.array([vocabulary[symbol] for symbol in _byte_symbols()], np.int32),
-        merge_pairs=pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], dtype=np.int64),
-        merged_ids=np.array([vocabulary[left + right] for left, right in merges], np.int32),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -12,11 +13,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from draughtline.llm.arrays import binary_array, flat_bytes, offsets_of
+from draughtline.llm.bpe import Merges
 
 _REMEMBERED_BYTES = 48 << 20
 # The library keeps much for each word of a call, so calls are kept small.
 _WORDS_AT_ONCE = 256
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
+# Letters that Unicode normalisation leaves alone, and the marks that commonly follow a word.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿŒœА-я", ".,;:!?"
 _PROBE = " It's  a\tprobe,\n\nof 12 wörds \r\n"
 
 
@@ -25,11 +29,13 @@ class TextEncoder:
     """A tokenizer that adds no special tokens, and neither cuts nor pads.
 
     One that drops white space encodes a text as its words one after the other. With ``by_words``, each distinct word
-    then goes through the library once and is remembered for a while, which gives the same ids many times faster.
+    is then encoded once and remembered for a while, which gives the same ids many times faster. If the tokenizer just
+    puts a plain word in lower case and merges its bytes, such words are merged together as arrays.
     """
 
     definition: str
     by_words: bool = False
+    merges: Merges | None = None
     _known: pa.Table = field(default_factory=_KNOWN.empty_table, init=False, repr=False)
 
     @classmethod
@@ -42,7 +48,8 @@ class TextEncoder:
         whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split()))
         if by_words and whole != sum(words, []):
             raise ValueError(f"{file} doesn't drop white space, so it can't encode word by word")
-        return cls(tokenizer.to_str(), by_words)
+        definition = tokenizer.to_str()
+        return cls(definition, by_words, _plain_word_merges(definition) if by_words else None)
 
     def highest_id(self) -> int:
         """The highest id in the vocabulary."""
@@ -65,11 +72,21 @@ class TextEncoder:
         places = pc.index_in(self._known["word"], words)
         met = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), met)
-        learned = pa.table([words.take(new), self._by_library(words.take(new))], schema=_KNOWN)
+        learned = pa.table([words.take(new), self._encode_words(words.take(new))], schema=_KNOWN)
         found = pa.concat_tables([self._known.filter(places.is_valid()), learned])["ids"].combine_chunks()
         self._known = pa.concat_tables([self._known, learned]) if len(new) else self._known
         return found.take(np.append(met, new).argsort())
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if self.merges is None:
+            return self._by_library(words)
+        parts = pc.extract_regex(words, f"^(?P<letters>[{_LETTERS}]+)(?P<mark>[{_MARKS}]?)$")
+        merged = (self.merges.merge(pc.utf8_lower(part).cast(pa.binary())) for part in parts.drop_null().flatten())
+        letters, marks = (binary_array(ids.values.to_numpy(), ids.offsets.to_numpy()) for ids in merged)
+        plain, others = pc.binary_join_element_wise(letters, marks, b""), words.filter(parts.is_null())
+        plain_first = np.argsort(np.asarray(parts.is_null()), kind="stable")
+        return pa.concat_arrays([plain, self._by_library(others)]).take(plain_first.argsort())
+
     def _by_library(self, words: pa.Array) -> pa.Array:
         ids, word_of = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for first in range(0, len(words), _WORDS_AT_ONCE):
@@ -82,3 +99,14 @@ class TextEncoder:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self.definition)
+
+
+def _plain_word_merges(definition: str) -> Merges | None:
+    """The tokenizer's merges, if they give its own ids for words of every plain letter, before every mark."""
+    try:
+        trial = TextEncoder(definition, by_words=True, merges=Merges.of(definition))
+    except (KeyError, TypeError):
+        return None
+    letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(ord(max(_LETTERS)) + 1))))
+    words = pa.array(f"{letter}ther{letter}{mark}" for letter in letters for mark in ["", *_MARKS])
+    return trial.merges if trial._encode_words(words) == trial._by_library(words) else None

@@ -32,7 +32,9 @@ def word_library():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return TextEncoder.load(queries.WORD_TOKENIZER, by_words=True)
+    loaded = TextEncoder.load(queries.WORD_TOKENIZER, by_words=True)
+    assert loaded.merges
+    return loaded
 
 
 def plain_block(data):
