@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draughtline.llm.arrays import offsets_of, owners, ranges
@@ -109,13 +109,14 @@ def balanced_sample(rows: DataFrame, content: str, max_rows: int, max_bytes: int
         rooms[label] = min(counts[label], max(left // (len(counts) - done), 1))
         left -= rooms[label]
 
-    # About twice the wanted hashes lie below these limits, and only those are sorted.
+    # About twice the wanted hashes lie below these limits, and only those are collected.
     limits = {label: min(_DRAWS * (2 * rooms[label] + 100) // count, _DRAWS) for label, count in counts.items()}
-    lowest, room = Window.partitionBy("label").orderBy("draw"), by_label(rooms)
-    bytes_before = F.sum("bytes").over(lowest) - F.col("bytes")
-    fits = (F.row_number().over(lowest) <= room) & (bytes_before <= room * (max_bytes / max(max_rows - left, 1)))
-    chosen = distinct.where(F.col("draw") < by_label(limits)).withColumn("fits", fits).where("fits")
-    return drawn.join(F.broadcast(chosen), ["label", "draw"], "left_semi").distinct()
+    lowest, highest = distinct.where(F.col("draw") < by_label(limits)).toArrow().sort_by("draw"), {}
+    for label, room in rooms.items():
+        own = lowest.filter(pc.equal(lowest["label"], label))[:room]
+        fitting = offsets_of(own["bytes"].to_numpy())[:-1] <= max_bytes * room / (max_rows - left)
+        highest[label] = int(own["draw"].to_numpy()[fitting].max())
+    return drawn.where(F.col("draw") <= by_label(highest)).distinct()
 
 
 def by_label(values: dict[Any, int | float]) -> Column:

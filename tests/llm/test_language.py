@@ -72,8 +72,11 @@ def test_the_sample_is_the_lowest_hashes_of_each_label_within_both_bounds(spark)
     def lowest(*counts):
         return [row for label, count in enumerate(counts) for row in sorted(r for r in hashed if r[0] == label)[:count]]
 
-    assert sorted(tuples(balanced_sample(rows, "text", max_rows=100))) == lowest(20, 20, 60)
-    assert sorted(tuples(balanced_sample(rows, "text", max_rows=100, max_bytes=45))) == lowest(1, 1, 3)
+    def sample(**bounds):
+        return sorted(tuples(balanced_sample(rows, "text", **bounds).select("label", "draw", "text")))
+
+    assert sample(max_rows=100) == lowest(20, 20, 60)
+    assert sample(max_rows=100, max_bytes=45) == lowest(1, 1, 3)
 
 
 def test_the_learner_equals_plain_ftrl_weight_by_weight():
