@@ -52,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _build(options: argparse.Namespace) -> None:
     tables, settings = Tables(start_session(), options.tables), _settings(options)
     history = stored_calls(tables.spark, options.calls) if options.calls else None
-    version = publish_voyages(tables, options.location, settings, namespace=options.namespace, history=history)
+    extras = {"namespace": options.namespace, "history": history, "keep_workings": options.keep_workings}
+    version = publish_voyages(tables, options.location, settings, **extras)
     print(f"published version {version.number} at {version.location}")
     version.read(COVERAGE_LOG).orderBy("date_run", ascending=False).show(truncate=False)
 
@@ -156,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", parents=[job], help="build the voyages and publish the five tables")
     build.add_argument("--namespace", help="catalogue namespace in which all sessions find the tables by name")
     build.add_argument("--calls", help="take the calls from this folder of store-calls, not from port_calls")
+    build.add_argument("--keep-workings", action="store_true", help="keep the stages, for later runs and analyses")
     build.set_defaults(command=_build)
 
     name = commands.add_parser("name", help="show a published version under lasting names, or go back to an older one")

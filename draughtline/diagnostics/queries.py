@@ -1,6 +1,7 @@
 """The studies of the grain matching as queries over the tables in a folder.
 
-Those that take a ``location`` start from the tables published there, and match nothing again.
+Those that take a ``location`` start from the tables published there, and match nothing again. All of them but
+``propose_overrides`` and ``overloaded_ships`` need a run that kept its workings.
 """
 
 from __future__ import annotations
@@ -9,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draughtline.diagnostics import consistency, gaps, overrides, proposals, thresholds
 from draughtline.operators.timeline import BusyKeys
-from draughtline.plans.publish import published_or_built
-from draughtline.plans.run import VoyageRun
+from draughtline.plans.publish import published_or_built, run_to_study
 from draughtline.settings import Settings
 from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
@@ -32,9 +32,9 @@ def audit_overrides(spark: SparkSession, folder: str) -> DataFrame:
     return overrides.audit(Tables(spark, folder), Settings.of(spark).commodity)
 
 
-def override_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def override_agreement(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The automatic rules tested against the voyages that analysts entered by hand."""
-    return overrides.agreement(VoyageRun.over(spark, folder))
+    return overrides.agreement(run_to_study(spark, folder, location))
 
 
 def propose_overrides(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -44,24 +44,24 @@ def propose_overrides(spark: SparkSession, folder: str, location: str | None = N
     return proposals.publish_proposals(publication, settings).read(proposals.PAIRED_REPORTS)
 
 
-def unmatched_reasons(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_reasons(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Why each grain report without a voyage has none."""
-    return gaps.explain_unmatched(VoyageRun.over(spark, folder))
+    return gaps.explain_unmatched(run_to_study(spark, folder, location))
 
 
-def coverage_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_breakdown(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Match coverage by reporting country and month, with subtotals."""
-    return gaps.coverage_by_country(VoyageRun.over(spark, folder).outcomes)
+    return gaps.coverage_by_country(run_to_study(spark, folder, location).outcomes)
 
 
-def destination_diversions(spark: SparkSession, folder: str) -> DataFrame:
+def destination_diversions(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The country that cargoes were declared for against the one where they were finally discharged."""
-    return gaps.diversions(VoyageRun.over(spark, folder))
+    return gaps.diversions(run_to_study(spark, folder, location))
 
 
-def unreported_voyages(spark: SparkSession, folder: str) -> DataFrame:
+def unreported_voyages(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Likely grain shipments from AIS alone, for loadings that no published voyage covers."""
-    return gaps.unreported(VoyageRun.over(spark, folder))
+    return gaps.unreported(run_to_study(spark, folder, location))
 
 
 def suggest_grain_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,19 +69,19 @@ def suggest_grain_places(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.unlisted_places(Tables(spark, folder), Settings.of(spark))
 
 
-def infer_port_aliases(spark: SparkSession, folder: str) -> DataFrame:
+def infer_port_aliases(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Declared port names without an alias, each with the city that enough of its voyages agree on, if any."""
-    return gaps.observed_aliases(VoyageRun.over(spark, folder))
+    return gaps.observed_aliases(run_to_study(spark, folder, location))
 
 
-def rule_yield(spark: SparkSession, folder: str) -> DataFrame:
+def rule_yield(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """How much of the published table each rule contributes, and how often a report from the other end confirms it."""
-    return consistency.yield_by_rule(VoyageRun.over(spark, folder).shared)
+    return consistency.yield_by_rule(run_to_study(spark, folder, location).shared)
 
 
-def quantity_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+def quantity_mismatches(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Cargoes whose loaded and discharged tonnes, as the agents state them, differ by more than 5%."""
-    return consistency.differing_cargoes(VoyageRun.over(spark, folder))
+    return consistency.differing_cargoes(run_to_study(spark, folder, location))
 
 
 def overloaded_ships(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The models as queries over the tables in a folder. They learn from the time before July 2024.
 
-Those that take a ``location`` start from the voyages published there, and match nothing again.
+Those that take a ``location`` start from the voyages published there, and match nothing again. All of them but
+``predict_transit_time`` and ``forecast_exports`` need a run that kept its workings.
 """
 
 from __future__ import annotations
@@ -8,30 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draughtline.learning import choices, destinations, exports, fleet, passages, reports
-from draughtline.plans.run import VoyageRun
+from draughtline.plans.publish import run_to_study
 from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
 from draughtline.trade.queries import cargo_movements, export_pace
 
 
-def predict_direction(spark: SparkSession, folder: str) -> DataFrame:
+def predict_direction(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Whether grain reports are loadings or discharges, for the cases that the draught leaves unresolved."""
-    return reports.predict_directions(VoyageRun.over(spark, folder))
+    return reports.predict_directions(run_to_study(spark, folder, location))
 
 
-def predict_quantity(spark: SparkSession, folder: str) -> DataFrame:
+def predict_quantity(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Missing or implausible quantities estimated from ship size and draught change."""
-    return reports.predict_quantities(VoyageRun.over(spark, folder))
+    return reports.predict_quantities(run_to_study(spark, folder, location))
 
 
-def predict_destination(spark: SparkSession, folder: str) -> DataFrame:
+def predict_destination(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The likely discharge country of cargoes that are still under way."""
-    return destinations.predict_countries(VoyageRun.over(spark, folder))
+    return destinations.predict_countries(run_to_study(spark, folder, location))
 
 
-def learn_discharge_choice(spark: SparkSession, folder: str) -> DataFrame:
+def learn_discharge_choice(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each cargo's discharge as learnt from the analysts' manual voyages, a second opinion to the rules."""
-    return choices.choose_discharges(VoyageRun.over(spark, folder))
+    return choices.choose_discharges(run_to_study(spark, folder, location))
 
 
 def predict_transit_time(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -39,9 +40,9 @@ def predict_transit_time(spark: SparkSession, folder: str, location: str | None
     return passages.predict_transits(cargo_movements(spark, folder, location), Tables(spark, folder))
 
 
-def score_unusual_voyages(spark: SparkSession, folder: str) -> DataFrame:
+def score_unusual_voyages(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Published voyages ranked by how unlikely their route, duration and quantity are, for checking by hand."""
-    return passages.rank_unusual(VoyageRun.over(spark, folder))
+    return passages.rank_unusual(run_to_study(spark, folder, location))
 
 
 def cluster_vessels(spark: SparkSession, folder: str) -> DataFrame:

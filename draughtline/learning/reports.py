@@ -15,7 +15,7 @@ from draughtline.operators.joins import having_values, lookup
 from draughtline.operators.timeline import closer, with_nearest
 from draughtline.plans.run import VoyageRun
 from draughtline.sources.scratch import materialize
-from draughtline.voyages.calls import tracked_calls, with_handling
+from draughtline.voyages.calls import with_handling
 from draughtline.voyages.reports import SMALLEST_CARGO, is_unstated, reported_arrival
 
 # Groups of reports whose past balance of loadings and discharges hints at the direction of the next one.
@@ -89,9 +89,9 @@ def predict_quantities(run: VoyageRun, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
 def _with_immersion(reports: DataFrame, run: VoyageRun) -> DataFrame:
     """Add ``immersion``: the draught change at the report's call, in steps of the deeper draught; null if unknown."""
     shallow, deep = F.least("draught_arrive", "draught_depart"), F.greatest("draught_arrive", "draught_depart")
-    changed = run.tables.port_calls.where(draught_changed() & (shallow > 0) & (deep < _DRAUGHT_OUT_OF_RANGE))
+    changed = run.tracked_calls.where(draught_changed() & (shallow > 0) & (deep < _DRAUGHT_OUT_OF_RANGE))
     call = F.struct("time", F.floor(F.abs(draught_change()) * _IMMERSION_STEPS / deep).alias("immersion"))
-    calls = tracked_calls(changed, run.tables).withColumnRenamed("date_arrive", "time")
+    calls = changed.withColumnRenamed("date_arrive", "time")
     events = calls.withColumns({"last": call, "next": call})
     around = with_nearest(
         reports, events, ["imo", "poi"], "time", run.busy, earlier=["last"], later=["next"], keep_incomplete=True

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from draughtline.functions.times import moment
 from draughtline.plans.run import VoyageRun
+from draughtline.plans.workings import Workings
 from draughtline.session import side_by_side
 from draughtline.settings import GRAIN, Settings
 from draughtline.sources.names import Namespace
@@ -39,6 +40,7 @@ def publish_voyages(
     progress: Callable[[str], None] = _announce,
     namespace: str | None = None,
     history: CallHistory | None = None,
+    keep_workings: bool = False,
 ) -> Version:
     """Check the inputs, run the job, and publish its results under ``location``, apart from other commodities.
 
@@ -49,10 +51,15 @@ def publish_voyages(
 
     With a ``namespace``, every session can then query ``<namespace>.voyages`` and the other four. With a ``history``,
     the calls come from there and not from ``port_calls``.
+
+    With ``keep_workings``, the intermediate tables stay at the location. Later runs take over those whose input files
+    and settings are the same, also after a stop, and ``VoyageRun.behind`` gives the run back for analyses.
     """
-    run = VoyageRun(tables, settings, history=history)
-    run.tables.require_valid()
+    tables = tables.replace(port_calls=history.port_calls) if history else tables
+    tables.require_valid()
     draft = Draft(published(tables.spark, location, settings.commodity))
+    workings = Workings.of(tables, settings, draft.base.location) if keep_workings else None
+    run = VoyageRun(tables, settings, history=history, workings=workings)
     if names := namespace and Namespace(tables.spark, namespace):
         names.require_free(draft.base.location, OUTPUTS)
     with scratch_scope(tables.spark):
@@ -69,6 +76,13 @@ def published_or_built(tables: Tables, location: str | None, settings: Settings)
     return publication if publication.number else publish_voyages(tables, location, settings)
 
 
+def run_to_study(spark: SparkSession, folder: str, location: str | None) -> VoyageRun:
+    """The run behind the latest publication at ``location``, or without one a new run over the tables in ``folder``."""
+    if location is None:
+        return VoyageRun.over(spark, folder)
+    return VoyageRun.behind(published(spark, location, Settings.of(spark).commodity))
+
+
 def publish_run(run: VoyageRun, draft: Draft, progress: Callable[[str], None] = _announce) -> Version:
     """Write the five results of a run, and publish them with whatever else the draft holds."""
     results = {
@@ -85,7 +99,7 @@ def publish_run(run: VoyageRun, draft: Draft, progress: Callable[[str], None] =
 
     run.build("shared")
     side_by_side(run.tables.spark, *(partial(write, table) for table in results))
-    return draft.publish(run_time=run.settings.run_time.isoformat())
+    return draft.publish(run_time=run.settings.run_time.isoformat(), workings=run.finish_workings())
 
 
 def published(spark: SparkSession, location: str, commodity: str = GRAIN, version: int | None = None) -> Version:

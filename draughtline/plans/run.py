@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from draughtline.functions.text import DISCHARGE, LOAD
 from draughtline.operators.joins import having_values
 from draughtline.operators.timeline import BusyKeys
+from draughtline.plans.workings import LOOKUPS, STAGES, Workings
 from draughtline.session import side_by_side
 from draughtline.settings import Settings
 from draughtline.sources.scratch import materialize
+from draughtline.sources.store import Version
 from draughtline.sources.tables import Tables
 from draughtline.voyages import calls, cleanup, discharges, loadings, outputs, reports
 from draughtline.voyages.history import CallHistory
@@ -58,13 +60,26 @@ def _stage(build: Callable[[VoyageRun], Any]) -> property:
     return property(built)
 
 
+def _stored_stage(build: Callable[[VoyageRun], DataFrame]) -> property:
+    """A stage that is written as a table: among the run's workings if it keeps them, else to the checkpoint folder."""
+
+    @wraps(build)
+    def stored(run: VoyageRun) -> DataFrame:
+        if run._workings:
+            return run._workings.table(build.__name__, partial(build, run))
+        return materialize(build(run), build.__name__)
+
+    return _stage(stored)
+
+
 class VoyageRun:
     """The stages of the job for one commodity and run time, as DataFrames.
 
     Asking for a stage builds only what it needs. Stages that several others read are written to the checkpoint
     folder once, so the five results, and any analysis on top of them, share all the work. ``numbered`` replaces the
     stage of that name, to match reports that were corrected after they got their ids. With a ``history``, the calls
-    are taken from there, and go from their buckets to their visits without a shuffle or an intermediate table.
+    are taken from there, and go from their buckets to their visits without a shuffle or an intermediate table. With
+    ``workings``, the shared stages are kept there instead, and those that are there already aren't built again.
     """
 
     def __init__(
@@ -73,11 +88,15 @@ class VoyageRun:
         settings: Settings = Settings(),
         numbered: DataFrame | None = None,
         history: CallHistory | None = None,
+        workings: Workings | None = None,
     ) -> None:
+        if workings and numbered is not None:
+            raise ValueError("workings stand for the input files, so they can't hold stages of corrected reports")
         self.tables = tables.replace(port_calls=history.port_calls) if history else tables
         self.settings = settings
         self.layout = history.layout if history else Layout()
         self._history = history
+        self._workings = workings
         self._stages: dict[str, Any] = {} if numbered is None else {"numbered": numbered}
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
@@ -86,6 +105,27 @@ class VoyageRun:
         """The run over the tables in a folder, with the session's settings."""
         return cls(Tables(spark, folder), Settings.of(spark))
 
+    @classmethod
+    def behind(cls, publication: Version) -> VoyageRun:
+        """The run that made a publication, with its own settings and lookups. It reads no input and matches nothing."""
+        if not (record := publication.properties.get("workings")):
+            raise LookupError(f"no run that kept its workings is published at {publication.location}")
+        workings = Workings(publication.spark, publication.location, record["digests"])
+        lookups = Tables(publication.spark, **{name: workings.read(name) for name in LOOKUPS})
+        run = cls(lookups, Settings.from_description(record["settings"]))
+        busy = BusyKeys(("imo",), None if record["busy"] is None else tuple(record["busy"]))
+        run._stages.update({name: workings.read(name) for name in STAGES}, busy=busy)
+        return run
+
+    def finish_workings(self) -> dict[str, Any] | None:
+        """Keep whatever ``behind`` needs and isn't kept yet, and return the record by which it finds all of that."""
+        if not self._workings:
+            return None
+        sources = {**dict.fromkeys(LOOKUPS, self.tables), **dict.fromkeys(STAGES, self)}
+        jobs = (partial(self._workings.table, name, partial(getattr, source, name)) for name, source in sources.items())
+        side_by_side(self.tables.spark, *jobs)
+        return {"digests": self._workings.digests, "settings": self.settings.described(), "busy": self.busy.hashes}
+
     def build(self, *stages: str) -> None:
         """Build the named stages side by side, which is faster than asking for one after the other."""
         side_by_side(self.tables.spark, *(partial(getattr, self, name) for name in stages if name not in self._stages))
@@ -93,7 +133,8 @@ class VoyageRun:
     @_stage
     def numbered(self) -> DataFrame:
         """The reports of the commodity as written, with their ids."""
-        return reports.number_reports(self.tables, self.settings)
+        number = partial(reports.number_reports, self.tables, self.settings)
+        return self._workings.table("numbered", number) if self._workings else number()
 
     @_stage
     def prepared(self) -> DataFrame:
@@ -102,10 +143,10 @@ class VoyageRun:
         tonnage = self.tables.vessel_tonnage
         return reports.prepare(self.numbered, self.tracked_calls, tonnage, self.settings, self.layout)
 
-    @_stage
+    @_stored_stage
     def briefs(self) -> DataFrame:
         """The prepared reports, cut down to what matching needs."""
-        return materialize(reports.with_declared_name(self.prepared).select(*_MATCHING_COLUMNS), "briefs")
+        return reports.with_declared_name(self.prepared).select(*_MATCHING_COLUMNS)
 
     @_stage
     def declared(self) -> DataFrame:
@@ -116,19 +157,20 @@ class VoyageRun:
     def tracked_calls(self) -> DataFrame:
         """The classified calls of all ships whose number is known. No other stage reads the input's calls."""
         if self._history is None:
-            return materialize(calls.cargo_calls(self.tables, self.settings), "calls")
+            track = partial(calls.cargo_calls, self.tables, self.settings)
+            return self._workings.table("tracked_calls", track) if self._workings else materialize(track(), "calls")
         sized = self.layout.with_tonnage(having_values(self._history.rows, "imo"), self.tables.vessel_tonnage)
         return calls.with_cargo_signs(sized, self.tables.place_cargo, self.settings)
 
-    @_stage
+    @_stored_stage
     def unloading_visits(self) -> DataFrame:
         """The visits at which a ship may have discharged the commodity."""
-        return materialize(calls.unloading_visits(self.tracked_calls, self.tables, self.layout), "unloadings")
+        return calls.unloading_visits(self.tracked_calls, self.tables, self.layout)
 
-    @_stage
+    @_stored_stage
     def loading_calls(self) -> DataFrame:
         """The calls at which a ship may have loaded the commodity."""
-        return materialize(calls.loading_calls(self.tracked_calls, self.tables, self.layout), "loadings")
+        return calls.loading_calls(self.tracked_calls, self.tables, self.layout)
 
     @_stage
     def busy(self) -> BusyKeys:
@@ -136,10 +178,10 @@ class VoyageRun:
         sources = (self.tracked_calls, self.tables.agent_reports, self.tables.voyage_overrides)
         return BusyKeys.measure(reduce(DataFrame.union, (rows.select("imo") for rows in sources)), ["imo"])
 
-    @_stage
+    @_stored_stage
     def manual(self) -> DataFrame:
         """The links entered by hand."""
-        return materialize(manual_links(self.briefs, self.tables.voyage_overrides), "manual")
+        return manual_links(self.briefs, self.tables.voyage_overrides)
 
     @_stage
     def discharge_anchors(self) -> DataFrame:
@@ -153,10 +195,10 @@ class VoyageRun:
         self.build("declared", "loading_calls", "busy")
         return loadings.loading_anchors(self.declared, self.loading_calls, self.busy, self.settings)
 
-    @_stage
+    @_stored_stage
     def best_discharge_anchors(self) -> DataFrame:
         """The anchors of the strictest rule that finds a discharge, whatever was entered by hand."""
-        return materialize(strictest(self.discharge_anchors), "discharge-anchors")
+        return strictest(self.discharge_anchors)
 
     @_stage
     def first_discharges(self) -> DataFrame:
@@ -175,23 +217,23 @@ class VoyageRun:
         arrivals = combine_links(self.first_discharges, self.manual, also=("port_country",))
         return discharges.intermediate_links(arrivals, self.unloading_visits, self.busy)
 
-    @_stage
+    @_stored_stage
     def screened(self) -> DataFrame:
         """The manual, matched and intermediate links, with the false discharges marked."""
         links = combine_links(self.matched_discharges, self.intermediate, self.manual)
         visits = discharges.arrival_visits(self.unloading_visits, self.manual, self.tracked_calls, self.layout)
-        return materialize(discharges.mark_false_discharges(links, visits, self.busy), "screened")
+        return discharges.mark_false_discharges(links, visits, self.busy)
 
     @_stage
     def forward(self) -> DataFrame:
         """The screened links without the false discharges."""
         return self.screened.where(F.col("false_calls") == 0).drop("false_calls")
 
-    @_stage
+    @_stored_stage
     def matched_loadings(self) -> DataFrame:
         """The links of the strictest rule that finds a loading, whatever was entered by hand."""
         anchors = materialize(strictest(self.loading_anchors), "loading-anchors")
-        return materialize(loadings.loading_links(anchors, self.loading_calls, self.settings), "matched-loadings")
+        return loadings.loading_links(anchors, self.loading_calls, self.settings)
 
     @_stage
     def backward(self) -> DataFrame:
@@ -199,11 +241,11 @@ class VoyageRun:
         self.build("forward", "matched_loadings")
         return unless_settled(self.matched_loadings, self.forward, LOADING_RULES[0])
 
-    @_stage
+    @_stored_stage
     def marked(self) -> DataFrame:
         """The forward and backward links, with the duplicates marked and each report's rows counted."""
         links = cleanup.mark_duplicates(combine_links(self.backward, self.forward), self.briefs)
-        return materialize(cleanup.with_report_extent(links, self.busy), "marked")
+        return cleanup.with_report_extent(links, self.busy)
 
     @_stage
     def originals(self) -> DataFrame:
@@ -221,10 +263,10 @@ class VoyageRun:
         closed = cleanup.trim_shuttles(self.originals, self.tracked_calls, self.busy, self.settings)
         return combine_links(closed, self.under_way)
 
-    @_stage
+    @_stored_stage
     def shared(self) -> DataFrame:
         """The final links, each with its share of the report's quantity."""
-        return materialize(cleanup.share_quantity(self.trimmed, self.briefs, self.busy), "shared")
+        return cleanup.share_quantity(self.trimmed, self.briefs, self.busy)
 
     @_stage
     def open_cargoes(self) -> DataFrame:
@@ -241,12 +283,12 @@ class VoyageRun:
         """The briefs with what became of each."""
         return outputs.report_outcomes(self.shared, self.discarded, self.briefs)
 
-    @_stage
+    @_stored_stage
     def set_aside(self) -> DataFrame:
         """The reports that aren't published or lost a link, in full. Their long columns are fetched once for all."""
         briefs = self.outcomes.where(~F.col("published") | F.col("discarded"))
         repaired = briefs.select("rec_id", "quantity", "direction", "side", "published", "duplicate")
-        return materialize(self.numbered.drop("quantity", "direction").join(repaired, "rec_id"), "set-aside")
+        return self.numbered.drop("quantity", "direction").join(repaired, "rec_id")
 
     @_stage
     def voyages(self) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +69,15 @@ class Settings:
         run_time = datetime.fromisoformat(spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME.isoformat()))
         return cls(spark.conf.get(COMMODITY_SETTING, GRAIN), run_time)
 
+    @classmethod
+    def from_description(cls, description: dict[str, Any]) -> Settings:
+        """The settings that ``described`` told of. What it leaves out has its default."""
+        return _parsed_like(cls(), description)
+
+    def described(self) -> dict[str, Any]:
+        """All settings by name, as values that JSON can hold."""
+        return _plain(self)
+
     @property
     def open_since(self) -> datetime:
         """The earliest departure of an open voyage, counting back from the start of the run's day."""
@@ -78,3 +88,19 @@ class Settings:
             raise ValueError(f"commodity must be a letter code, not {self.commodity!r}")
         if self.run_time.tzinfo is not None:
             raise ValueError("run_time must be a UTC clock time without a time zone, like the times in the tables")
+
+
+def _plain(value: Any) -> Any:
+    if is_dataclass(value):
+        return {field.name: _plain(getattr(value, field.name)) for field in fields(value)}
+    if isinstance(value, timedelta):
+        return value.total_seconds()
+    return str(value) if isinstance(value, datetime | Decimal) else value
+
+
+def _parsed_like(example: Any, plain: Any) -> Any:
+    if is_dataclass(example):
+        return replace(example, **{name: _parsed_like(getattr(example, name), part) for name, part in plain.items()})
+    if isinstance(example, timedelta):
+        return timedelta(seconds=plain)
+    return datetime.fromisoformat(plain) if isinstance(example, datetime) else type(example)(plain)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draughtline.functions.times import moment
 from draughtline.session import side_by_side
+from draughtline.sources.files import exact_path
 from draughtline.sources.footers import require_declared_files
 from draughtline.sources.schemas import SCHEMAS, UNIQUE_KEYS, InvalidInput, require_declared_schema
 
@@ -110,6 +112,20 @@ class Tables:
             if repeat := counts.where(F.col("count") > 1).first():
                 raise InvalidInput(f"{repeat.table} holds {UNIQUE_KEYS[repeat.table]} {repeat.key!r} more than once")
 
+    def fingerprints(self) -> dict[str, str]:
+        """For each table, a text that changes with the name, size or time of any of its files. No row is read.
+
+        Nothing tells whether a table that was given as a DataFrame has changed, so it gets a new text each time.
+        """
+        found = side_by_side(self.spark, *(partial(self._fingerprint, name) for name in SCHEMAS))
+        return dict(zip(SCHEMAS, found, strict=True))
+
+    def _fingerprint(self, name: str) -> str:
+        if name in self._given:
+            return uuid4().hex
+        files = self.spark.read.load([exact_path(file) for file in getattr(self, name).inputFiles()], "binaryFile")
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 

@@ -1,6 +1,7 @@
 """The grain trade statistics as queries over the tables in a folder.
 
 Given a ``location``, the statistics of movements start from the voyages published there, and match nothing again.
+``balance_trade_matrix`` needs a run that kept its workings.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draughtline.plans.publish import VOYAGES, published, published_or_built
+from draughtline.plans.publish import VOYAGES, published, published_or_built, run_to_study
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import CRUDE, GRAIN, Settings
 from draughtline.sources.scratch import scratch_path
@@ -88,9 +89,9 @@ def company_trade_flows(spark: SparkSession, folder: str, location: str | None =
     return company_flows(movements_of(voyages, tables.places), parties, directory)
 
 
-def balance_trade_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def balance_trade_matrix(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The matched flows scaled up to the reported totals, so that unmatched tonnage gets a likely destination."""
-    run = VoyageRun.over(spark, folder)
+    run = run_to_study(spark, folder, location)
     return balance_flows(reconcile(run), run.outcomes, run.tables.places)
 
 
