@@ -13,6 +13,9 @@ substrings, so equal windows have equal anchors wherever they stand, and consecu
 
 One search can serve several lengths. Equal strings of any of them begin with equal windows of the shortest, so they
 meet in the same shard.
+
+To spare first occurrences, the keys of the texts sort as the documents do. A segment then travels from its first place,
+where only matches with what lies before it count. In all its later places it is a repeat as a whole.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from draughtline.llm.arrays import flat_bytes, offsets_of, owners, ranges
 from draughtline.llm.columns import digest, let, raw_text, spare_name
 from draughtline.llm.sieve import attach_to_few, sift
-from draughtline.llm.suffix_array import permuted_common_prefixes, suffix_array
+from draughtline.llm.suffix_array import longest_previous_factors, permuted_common_prefixes, suffix_array
 from draughtline.llm.tasks import derived_rows, freeing_shuffles
 from draughtline.llm.windows import Length, anchor_moves
 from draughtline.operators.joins import having_values, lookup
@@ -43,6 +46,7 @@ _FOUND = "key binary, measure byte, start int, stop int"
 _SPANS = "array<struct<start: int, stop: int>>"
 _ANCHOR_SHARES = (1 / 4, 15 / 16, 1)
 _SEGMENT_STEP = 512
+_DIGEST_BYTES = 16
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 
 
@@ -52,6 +56,7 @@ def find_repeats(
     shard_bytes: int = 1 << 20,
     output: str = "repeated_spans",
     min_words: int | None = None,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Add ``repeated_spans``: the maximal runs of UTF-8 bytes covered by strings of ``min_bytes`` that occur twice.
 
@@ -62,25 +67,38 @@ def find_repeats(
     another, overlapping or not; no match crosses the end of a text. So repeated rows cover each other wholly, and
     null, empty and shorter texts have no spans. No column but ``text`` is read, and one named ``output`` is replaced.
     ``shard_bytes`` changes only how the work is divided; a task needs about a hundred times as much memory.
+
+    With ``keep_first``, a string counts only where it also starts earlier: in the same text, or under a lower integer
+    ``doc_id``. Null ids come last, and the texts' SHA-256 orders equal ones. Rows with the same id and text are one
+    document, so they get the same spans and don't cover each other.
     """
-    return find_repeats_by(docs, {output: Length(min_bytes, min_words)}, shard_bytes)
+    return _with_spans(docs, {output: Length(min_bytes, min_words)}, shard_bytes, keep_first)
 
 
 def find_repeats_by(docs: DataFrame, lengths: Mapping[str, Length], shard_bytes: int = 1 << 20) -> DataFrame:
     """Add the spans of ``find_repeats`` for each of several lengths, under its name, at about the cost of one."""
-    key, measures = digest(raw_text()), list(lengths.values())
+    return _with_spans(docs, lengths, shard_bytes, keep_first=False)
+
+
+def _with_spans(docs: DataFrame, lengths: Mapping[str, Length], shard_bytes: int, keep_first: bool) -> DataFrame:
+    """``keep_first`` takes a single length, which every segment then has."""
+    key, measures = _ordered_key() if keep_first else digest(raw_text()), list(lengths.values())
     texts = docs.select(raw_text().alias("bytes"), key.alias("key"), F.lit(1).cast("long").alias("copies"))
     texts = texts.withColumn("own", F.length("bytes"))
     anchor_lengths = list(dict.fromkeys(map(Length.shortest(measures).scaled, _ANCHOR_SHARES)))
     with freeing_shuffles(docs.sparkSession):
-        found = _repeated_spans(texts, measures, anchor_lengths, shard_bytes)
+        found = _repeated_spans(texts, measures, anchor_lengths, shard_bytes, keep_first)
         named = found.select("key", *(F.col("spans")[number].alias(name) for number, name in enumerate(lengths)))
         marked = attach_to_few(docs, key, materialize(named, "repeated_spans"))
     return marked.withColumns({name: F.coalesce(name, F.array().cast(_SPANS)) for name in lengths})
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 20, min_words: int | None = None
+    docs: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = 1 << 20,
+    min_words: int | None = None,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Cut the spans of ``find_repeats`` out of ``text``, with any character that they cover in part.
 
@@ -90,7 +108,7 @@ def remove_repeats(
     spans = spare_name(docs)
     left = F.array_join(F.transform(_pieces_between(_widened(F.col(spans))), F.make_valid_utf8), "")
     untouched = F.size(spans) == 0
-    marked = find_repeats(docs, min_bytes, shard_bytes, spans, min_words)
+    marked = find_repeats(docs, min_bytes, shard_bytes, spans, min_words, keep_first)
     cut = marked.withColumn("text", F.when(untouched, F.col("text")).otherwise(left))
     return cut.where(untouched | F.col("text").rlike(r"\S")).drop(spans)
 
@@ -100,6 +118,17 @@ def kept_bytes(spans: Column) -> Column:
     return F.array_join(_pieces_between(spans), "").cast("binary")
 
 
+def _ordered_key() -> Column:
+    """Bytes that stand for a document and sort by its ``doc_id``, nulls last."""
+    doc_id = F.col("doc_id").cast("long")
+    rank = F.coalesce(F.concat(F.lit(b"\0"), _big_endian(doc_id.bitwiseXOR(-(2**63)))), F.lit(b"\1" * 9))
+    return F.concat(rank, digest(raw_text()))
+
+
+def _big_endian(number: Column) -> Column:
+    return F.unhex(F.lpad(F.hex(number), 16, "0"))
+
+
 def _widened(spans: Column) -> Column:
     """The spans with the whole of any character that they begin or end in."""
 
@@ -136,7 +165,7 @@ def _merged(sorted_spans: Column) -> Column:
 
 
 def _repeated_spans(
-    texts: DataFrame, measures: Sequence[Length], anchor_lengths: Sequence[Length], shard_bytes: int
+    texts: DataFrame, measures: Sequence[Length], anchor_lengths: Sequence[Length], shard_bytes: int, keep_first: bool
 ) -> DataFrame:
     """The ``key`` of each text with repeats and its ``spans`` by each measure. A text stands for its ``copies``."""
     anchor_length, *longer = anchor_lengths
@@ -165,17 +194,27 @@ def _repeated_spans(
     shards = sizes.select("anchor", F.when(~F.col("crowded"), shard).alias("shard"))
     pieces = materialize(_with_bytes(lookup(distinct, shards, ["anchor"], "inner"), texts), "segment_bytes")
     dealt = having_values(pieces, "shard").groupBy("shard")
-    found = dealt.applyInArrow(lambda rows: _search_shard(rows, measures), _FOUND)
+    found = dealt.applyInArrow(lambda rows: _search_shard(rows, measures, keep_first), _FOUND)
     if any_crowded:
-        refined = _repeated_spans(pieces.where("shard IS NULL"), measures, longer, shard_bytes)
-        found = found.union(refined.select("key", F.posexplode("spans")).select("key", "pos", F.inline("col")))
+        key = F.concat("source", _big_endian(F.col("start")), "key") if keep_first else F.col("key")
+        crowd = pieces.where("shard IS NULL").withColumn("key", key)
+        refined = _repeated_spans(crowd, measures, longer, shard_bytes, keep_first).select("key", F.posexplode("spans"))
+        found = found.union(refined.select(F.substring("key", -_DIGEST_BYTES, _DIGEST_BYTES), "pos", F.inline("col")))
 
-    placed = lookup(candidates, found.toDF("content", "measure", "first", "last"), ["content"], "inner")
+    runs = found.toDF("content", "measure", "first", "last")
+    placed = _after_first(candidates, distinct, runs) if keep_first else lookup(candidates, runs, ["content"], "inner")
     span = F.expr("struct(start + first AS start, start + last AS stop)")
     of_measures = (F.collect_set(F.when(F.col("measure") == number, span)) for number in range(len(measures)))
     return placed.groupBy("key").agg(F.array(*(_merged(F.sort_array(spans)) for spans in of_measures)).alias("spans"))
 
 
+def _after_first(segments: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
+    """The runs ``found`` in each distinct segment at its first place, and the whole of it at every other."""
+    repeated = lookup(segments, distinct.where("copies > 1").select("content", "place"), ["content"], "inner")
+    later = repeated.where(F.struct("key", "start") > F.col("place")).selectExpr("key", "start", "0", "0", "length")
+    return distinct.join(found, "content").select("place.*", "measure", "first", "last").union(later)
+
+
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Segments as texts of their own, each cut from the one place that it names: its ``source`` and ``start``.
 
@@ -233,7 +272,7 @@ def _anchor_runs(data: np.ndarray, window: Length, anchor: Length) -> tuple[np.n
     return moves[firsts], anchors[firsts], np.diff(firsts, append=len(moves)) > 1
 
 
-def _search_shard(segments: pa.Table, measures: Sequence[Length]) -> pa.Table:
+def _search_shard(segments: pa.Table, measures: Sequence[Length], keep_first: bool = False) -> pa.Table:
     """For each measure, the runs of bytes covered by strings that reach it and occur twice among a shard's segments."""
     segments = segments.sort_by([("source", "ascending"), ("start", "ascending")])
     (data, offsets), lengths = flat_bytes(segments["bytes"].combine_chunks()), segments["length"].to_numpy()
@@ -243,7 +282,9 @@ def _search_shard(segments: pa.Table, measures: Sequence[Length]) -> pa.Table:
     text[-1] = _END
 
     places, segment_of = ranges(firsts, own), owners(offsets_of(own))
-    longest = np.where(segments["copies"].to_numpy()[segment_of] > 1, len(text), _longest_matches(text, places))
+    longest = _longest_matches(text, places, earlier_only=keep_first)
+    if not keep_first:
+        longest[segments["copies"].to_numpy()[segment_of] > 1] = len(text)
     reach = np.minimum(places + longest, (firsts + lengths)[segment_of])
     # Runs are formed as if the segments lay apart, as each also stands in texts where it has other neighbours.
     apart = offsets_of(lengths + 1)[:-1]
@@ -265,14 +306,17 @@ def _search_shard(segments: pa.Table, measures: Sequence[Length]) -> pa.Table:
     return pa.concat_tables(covered(*numbered) for numbered in enumerate(measures))
 
 
-def _longest_matches(text: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """For each of the places, the longest prefix that its suffix shares with that of another of them."""
+def _longest_matches(text: np.ndarray, places: np.ndarray, earlier_only: bool) -> np.ndarray:
+    """For each of the ascending places, the longest prefix that its suffix shares with that of another of them."""
     suffixes = suffix_array(text)
     numbers = np.full(len(text), -1, np.int32)
     numbers[places] = np.arange(len(places))
     ranks = np.flatnonzero(numbers[suffixes] >= 0)
     # Two suffixes share as much as the least that neighbours between them do. After the last there is nothing to share.
     with_next = np.minimum.reduceat(np.append(permuted_common_prefixes(text, suffixes)[1][suffixes], 0), ranks + 1)
-    longest = np.empty(len(places), np.int64)
-    longest[numbers[suffixes[ranks]]] = np.maximum(with_next, np.roll(with_next, 1))
+    longest, order = np.empty(len(places), np.int64), numbers[suffixes[ranks]]
+    if earlier_only:
+        longest[order] = longest_previous_factors(order, with_next)
+    else:
+        longest[order] = np.maximum(with_next, np.roll(with_next, 1))
     return longest

@@ -154,3 +154,32 @@ def _substring_names(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     names = np.empty(len(order), np.min_scalar_type(ranks[-1] + 1))
     names[order] = ranks
     return names
+
+
+def longest_previous_factors(order: np.ndarray, with_next: np.ndarray) -> np.ndarray:
+    """For each of some sorted suffixes, the longest prefix that it shares with one that is lower in ``order``.
+
+    ``order`` numbers them from 0, and ``with_next`` is what each shares with the next; nothing for the last.
+    """
+    ahead = _shared_with_lower(order[::-1], with_next[::-1])[::-1]
+    return np.maximum(_shared_with_lower(order, np.roll(with_next, 1)), ahead)
+
+
+def _shared_with_lower(order: np.ndarray, with_previous: np.ndarray) -> np.ndarray:
+    """The same among the suffixes sorted before each. Blocks of doubling width each look into the one before."""
+    count, levels = len(order), (len(order) - 1).bit_length()
+    columns = np.zeros((3, 1 << levels), np.int64)
+    columns[:2, :count] = order, with_previous
+    for level in range(levels):
+        orders, steps, longest = columns.reshape(3, -1, 2, 1 << level)
+        # All three are seen from the middle of a pair of blocks.
+        lowest = np.minimum.accumulate(orders[:, 0, ::-1], axis=1)
+        leftward = np.minimum.accumulate(np.hstack([steps[:, 1, :1], steps[:, 0, :0:-1]]), axis=1)
+        rightward = np.minimum.accumulate(steps[:, 1], axis=1)
+
+        pair, at = np.nonzero((rightward > longest[:, 1]) & (orders[:, 1] > lowest[:, -1:]))
+        ascending = (np.arange(len(lowest))[:, None] * count - lowest).ravel()
+        nearest = np.searchsorted(ascending, pair * count - orders[pair, 1, at], "right")
+        shared = np.minimum(rightward[pair, at], leftward.ravel()[nearest])
+        longest[pair, 1, at] = np.maximum(longest[pair, 1, at], shared)
+    return columns[2, :count]
