@@ -9,6 +9,7 @@ return the columns that they were given. A table without rows passes through eve
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +44,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str, keep_first: bool = False) -> DataFrame:
     """Cut out every occurrence of the strings of 400 bytes, or of over 50 words, that occur twice.
 
     Documents that this empties go, as repeated rows do. Null and empty texts stay as they are, and long ones are
     searched whole. ``n_chars``, if there is such a column, is the length of what is left. All other columns pass
-    through unchanged, whatever their names.
+    through unchanged, whatever their names. With ``keep_first`` each passage stays where it first stands, by ascending
+    id with nulls last, and repeated rows share their fate.
     """
-    cut = remove_repeats(docs, min_bytes=400, min_words=51)
+    cut = remove_repeats(docs, min_bytes=400, min_words=51, keep_first=keep_first)
     length_type = dict(docs.dtypes).get("n_chars")
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast(length_type), "n_chars")) if length_type else cut
 
@@ -81,27 +83,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, location: str | None = None, keep_first: bool = False) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder, and read again.
 
     With a ``location`` the results are kept there instead, and a later call goes on after the last stage that finished.
-    A location belongs to one set of input files, and is refused for any other.
+    ``keep_first`` leaves one copy of each repeated passage. A location belongs to one set of input files and one such
+    choice, and is refused for any other.
     """
+    stages = dict(STAGES)
+    if keep_first:
+        stages["suffix_array_dedup"] = partial(cut_repeated_passages, keep_first=True)
     docs = read_table(spark, sf_dir, "documents")
     if location is None:
-        for name, stage in STAGES:
+        for name, stage in stages.items():
             docs = materialize(stage(spark, docs, sf_dir), name)
         return docs
 
     done, inputs = open_version(spark, location), _inputs_digest(spark, sf_dir)
     if done.properties.get("inputs", inputs) != inputs:
         raise ValueError(f"the stages at {location} come from other input files")
-    for name, stage in STAGES:
+    if done.number and done.properties.get("keep_first", False) != keep_first:
+        raise ValueError(f"the stages at {location} were run with keep_first={not keep_first}")
+    for name, stage in stages.items():
         if name not in done.tables:
             draft = Draft(done)
             with scratch_scope(spark):
                 draft.replace(name, stage(spark, docs, sf_dir))
-            done = draft.publish(inputs=inputs)
+            done = draft.publish(inputs=inputs, keep_first=keep_first)
         docs = done.read(name)
     return docs
 
@@ -119,8 +127,10 @@ def main() -> None:
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences as Parquet")
     parser.add_argument("--location", help="folder that keeps each stage's result, so that a stopped run can resume")
+    parser.add_argument("--keep-first", action="store_true", help="leave the first copy of each repeated passage")
     options = parser.parse_args()
-    assemble_sequences(run(start_session(), options.tables, options.location)).write.parquet(options.output)
+    pieces = run(start_session(), options.tables, options.location, options.keep_first)
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":
