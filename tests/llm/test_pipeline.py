@@ -83,6 +83,12 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert packed.count() == 0
 
 
+def test_the_first_copy_of_a_passage_stays_on_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:3])
+    kept = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, PLANTED[-2:]), keep_first=True)
+    assert dict(tuples(kept.select("doc_id", "text"))) == {45: PLANTED[-2][1], 46: f"!{prose(108, 50)}"}
+
+
 def test_a_stopped_run_resumes_at_its_last_stage_and_only_for_the_same_input(spark, tmp_path, monkeypatch):
     folder, location, calls = write_corpus(spark, tmp_path / "corpus", PLANTED), str(tmp_path / "stages"), []
 
@@ -97,6 +103,8 @@ def test_a_stopped_run_resumes_at_its_last_stage_and_only_for_the_same_input(spa
         corpus_pipeline.run(spark, folder, location)
     assert sorted(tuples(corpus_pipeline.run(spark, folder, location).select("doc_id"))) == [(43,), (44,), (45,), (46,)]
     assert calls == [40, 41, 41, 42]
+    with pytest.raises(ValueError, match="keep_first=False"):
+        corpus_pipeline.run(spark, folder, location, keep_first=True)
 
     frame(spark, "item_id long, text string", [(2, ITEM)]).write.parquet(f"{folder}/benchmark.parquet", mode="append")
     with pytest.raises(ValueError, match="other input files"):
