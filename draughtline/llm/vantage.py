@@ -7,6 +7,9 @@ that margin beyond the boundary, and then no pair across the two branches needs
 The narrower the margin, the fewer points go both ways. Two fingerprints within ``d`` bits are within ``d // 2`` bits
 in their upper or their lower half, so there is one tree for each half, with that margin. The top levels are fitted on
 a sample and send every fingerprint to its shards; each shard grows the levels below from all its points.
+
+A sample of bounded size can shape only so many shards. Beyond that, each oversized shard gets the next levels from a
+sample of its own, on the executors, so the size of shards doesn't grow with the data.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.llm.tasks import prepare_workers
-from draughtline.operators.joins import spread
+from draughtline.llm.tasks import derived_rows, prepare_workers
+from draughtline.operators.joins import lookup, spread
+from draughtline.sources.scratch import materialize
 
 SHARD_SIZE = 8192
-MAX_SAMPLE = 1_000_000
+MAX_SAMPLE = 1 << 17
 
 _HALVES = (np.uint64(0xFFFFFFFF00000000), np.uint64(0x00000000FFFFFFFF))
 _ALL_BITS = _HALVES[0] | _HALVES[1]
@@ -31,6 +35,7 @@ _LEAF = (0, 0, 0, 0, 0)
 _SAMPLE_PER_SHARD = 64
 _VANTAGE_CANDIDATES = 4
 _LEAF_SIZE = 256
+_ROUTED_AT_ONCE = 1 << 17
 _COMPARED_AT_ONCE = 1 << 20
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -55,6 +60,16 @@ class VantageTree:
                     nodes.append(_LEAF)
         self._nodes = np.array(nodes, _NODE)
 
+    @classmethod
+    def from_bytes(cls, data: bytes) -> VantageTree:
+        """The tree that gave these bytes."""
+        tree = cls.__new__(cls)
+        tree._nodes = np.frombuffer(data, _NODE)
+        return tree
+
+    def __bytes__(self) -> bytes:
+        return self._nodes.tobytes()
+
     def route(self, points: np.ndarray) -> Pairs:
         """The index of each point, as often as it reaches a leaf, and the numbers of those leaves."""
         index, at = np.arange(len(points)), np.zeros(len(points), np.int64)
@@ -92,9 +107,12 @@ def spanning_links(
 
 def _search_shards(prints: DataFrame, max_distance: int, shard_size: int, max_sample: int, keep: Callable) -> DataFrame:
     """``keep`` makes a shard's rows from its blocks of close pairs and its number of points."""
+    if max_sample < 2 * _SAMPLE_PER_SHARD:
+        raise ValueError(f"a sample of under {2 * _SAMPLE_PER_SHARD} fingerprints can't shape two shards")
     prepare_workers(prints.sparkSession)
     values = prints.select("fingerprint").dropna()
-    sample = _sample(values, shard_size, max_sample)
+    size = values.count()
+    sample = _sample(values, size, shard_size, max_sample)
     tops = [VantageTree(sample, half, max_distance, _SAMPLE_PER_SHARD) for half in _HALVES]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,16 +123,53 @@ def _search_shards(prints: DataFrame, max_distance: int, shard_size: int, max_sa
                 yield pa.record_batch({"shard": leaves * len(tops) + half, "fingerprint": points[index]})
 
     def search(shard: pa.Table) -> pa.Table:
-        points, half = np.sort(shard["fingerprint"].to_numpy()), _HALVES[shard["shard"][0].as_py() % len(_HALVES)]
+        points, half = np.unique(shard["fingerprint"].to_numpy()), _half_of(shard)
         source, target = keep(_pairs_in_leaves(points.view(np.uint64), half, max_distance), len(points))
         return pa.table({"source": points[source], "target": points[target]})
 
     routed = values.distinct().mapInArrow(route, "shard long, fingerprint long")
+    while (size := size * _SAMPLE_PER_SHARD // max_sample) > shard_size:
+        routed = _divided_again(routed, max_distance, shard_size, max_sample)
     return spread(routed, "shard").groupBy("shard").applyInArrow(search, "source long, target long").distinct()
 
 
-def _sample(values: DataFrame, shard_size: int, max_sample: int) -> np.ndarray:
-    count = values.count()
+def _divided_again(routed: DataFrame, max_distance: int, shard_size: int, max_sample: int) -> DataFrame:
+    """Send the fingerprints of each oversized shard down a tree of its own. No task holds all of such a shard."""
+    routed = materialize(routed, "shards")
+    sizes = routed.groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > 2 * shard_size)
+    sizes = materialize(sizes, "oversized_shards")
+    crowd, draw = lookup(routed, sizes, ["shard"], "inner"), F.xxhash64("shard", "fingerprint")
+
+    def fit(sample: pa.Table) -> pa.Table:
+        points = np.sort(sample["fingerprint"].to_numpy()).view(np.uint64)
+        tree = VantageTree(points, _half_of(sample), max_distance, _SAMPLE_PER_SHARD)
+        return pa.table({"shard": sample["shard"][:1], "tree": [bytes(tree)]})
+
+    def route(lots: pa.Array, shards: pa.Array, trees: pa.Array) -> list:
+        parts = []
+        for lot, shard, tree in zip(lots, shards.to_pylist(), trees.to_pylist(), strict=True):
+            points = lot.values.to_numpy()
+            index, leaves = VantageTree.from_bytes(tree or bytes(_NODE.itemsize)).route(points.view(np.uint64))
+            parts.append([np.full(len(index), shard), leaves, points[index]])
+        return list(np.hstack(parts))
+
+    one_in = F.greatest(F.lit(shard_size // _SAMPLE_PER_SHARD), F.ceil(F.col("size") / max_sample))
+    samples = spread(crowd.where(draw % one_in == 0), "shard").groupBy("shard")
+    lots = crowd.groupBy("shard", F.pmod(draw, F.ceil(F.col("size") / _ROUTED_AT_ONCE)))
+    lots = lots.agg(F.collect_list("fingerprint").alias("points"))
+    # A shard of which nothing was drawn has no tree. It gets a single leaf, whose bytes are all zero.
+    planted = lookup(lots, samples.applyInArrow(fit, "shard long, tree binary"), ["shard"])
+    moved = derived_rows(planted.select("points", "shard", "tree"), route, "shard long, leaf long, fingerprint long")
+    renamed = moved.selectExpr("shiftleft(xxhash64(shard, leaf), 1) | (shard & 1) AS shard", "fingerprint")
+    return lookup(routed, sizes, ["shard"], "left_anti").union(renamed)
+
+
+def _half_of(shard: pa.Table) -> np.uint64:
+    """The lowest bit of a shard's number tells which of the two trees it belongs to."""
+    return _HALVES[shard["shard"][0].as_py() & 1]
+
+
+def _sample(values: DataFrame, count: int, shard_size: int, max_sample: int) -> np.ndarray:
     if count <= shard_size:
         return np.zeros(0, np.uint64)
     one_in = max(shard_size // _SAMPLE_PER_SHARD, -(-count // max_sample))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from draughtline.llm import queries
+from draughtline.llm import queries, vantage
 from draughtline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from draughtline.llm.vantage import VantageTree, close_pairs, spanning_links
 from draughtline.operators.graphs import connected_components
@@ -55,6 +55,26 @@ def test_shards_find_exactly_the_close_pairs(spark, points, max_distance):
     assert sorted(map(list, tuples(close_pairs(prints, max_distance, shard_size=256)))) == expected
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_shards_too_large_for_one_sample_are_divided_again_and_lose_no_pair(spark, points, monkeypatch):
+    steps, divide = [], vantage._divided_again
+    monkeypatch.setattr(vantage, "_divided_again", lambda *given: steps.append(given) or divide(*given))
+    monkeypatch.setattr(vantage, "_ROUTED_AT_ONCE", 300)
+    prints = frame(spark, "fingerprint long", [(value,) for value in points.tolist()])
+    found = close_pairs(prints, 3, shard_size=128, max_sample=300)
+    assert sorted(map(list, tuples(found))) == points[all_close_pairs(points, 3)].tolist()
+    assert len(steps) == 2
+    with pytest.raises(ValueError, match="two shards"):
+        close_pairs(prints, 3, max_sample=100)
+
+
+def test_an_oversized_shard_ends_near_the_wanted_size_and_in_its_own_half(spark):
+    routed = spark.range(40_000).selectExpr("IF(id < 100, 2L, 7L) AS shard", "xxhash64(id) AS fingerprint")
+    sizes = dict(tuples(vantage._divided_again(routed, 3, 1024, 4096).groupBy("shard").count()))
+    assert sizes.pop(2) == 100
+    assert max(sizes.values()) < 2 * 1024 and all(shard % 2 for shard in sizes)
+
+
 def test_spanning_links_connect_the_same_points_with_far_fewer_rows(spark, points):
     links = spanning_links(frame(spark, "fingerprint long", [(value,) for value in points.tolist()]), 3, shard_size=512)
     pairs = all_close_pairs(points, 3)
