@@ -12,6 +12,9 @@ A file holds whole documents, and lies in the folder ``start=<a>/stop=<b>`` if i
 
 Executors write them through Spark's text sink, which passes bytes on as they are and adds the line feed and the ending
 ``.txt``. So they reach any file system that Spark does, and a retried task leaves no second copy.
+
+``_manifest.json`` is written last, and tells the number of ids in the corpus and the one that ends each document.
+Readers go by it to refuse a folder that was never finished, or in which a file is missing or doubled.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -34,16 +38,34 @@ from draughtline.llm.arrays import binary_array, flat_bytes
 from draughtline.llm.columns import valid_text
 from draughtline.llm.tasks import freeing_shuffles, prepare_workers, slices
 from draughtline.llm.tokenizing import TextEncoder
+from draughtline.sources.files import Folder
 from draughtline.sources.scratch import materialize
 
 FILE_TOKENS = 1 << 23
 
+_MANIFEST = "_manifest.json"
 _MAGIC = b"DLTOKEN1"
 _HEADER = struct.Struct("<8sQIIII")
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _TOKENS_AT_ONCE = 1 << 20
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """How many ids a folder holds, and which one ends each document."""
+
+    n_tokens: int
+    end_id: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> Manifest:
+        """That of a folder. Raises ``ValueError`` if no writer finished there."""
+        files = Folder(spark, folder)
+        if not files.names(f"{_MANIFEST}*"):
+            raise ValueError(f"no token files were written to the end at {folder}")
+        return cls(**json.loads(files.read_text(_MANIFEST)))
+
+
 class TokenFile:
     """The content of one file. Raises ``ValueError`` if that isn't complete and as it was written."""
 
@@ -79,7 +101,7 @@ def write_token_files(
     takes the corpus past a multiple of ``file_tokens``, or with its task's rows.
 
     A null or empty text is just ``end_id``. Null ids come last, hashes of the texts order rows with the same id, and
-    repeated rows are each written. Other columns are ignored. A table without rows gives a folder without files.
+    repeated rows are each written. Other columns are ignored. A table without rows gives just a manifest.
     """
     if not 0 <= percentile <= 100 or not 0 <= end_id < 2**32:
         raise ValueError("percentile must be between 0 and 100, and end_id an unsigned 32-bit number")
@@ -96,18 +118,20 @@ def write_token_files(
 
     # Each range of documents has counted from 0. One total for each range turns that into places in the corpus.
     sizes = dict(stored.groupBy("range").max("stop").collect())
-    shifts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    shifts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "range")
     placed = stored.select("doc_id", *((shift + F.col(end)).alias(end) for end in ("start", "stop")), "ids")
     files = placed.mapInArrow(partial(_files, dtype, percentile, file_tokens), "start long, stop long, content binary")
     writer = files.withColumn("content", F.col("content").cast("string")).write.partitionBy("start", "stop")
     writer.text(folder, compression="none", lineSep="\n")
+    Folder(spark, folder).create_file(_MANIFEST, json.dumps(asdict(Manifest(shifts[-1], end_id))).encode())
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document in the files: ``doc_id``, its ``start`` in the corpus, ``n_tokens``, and the ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers. A damaged file is an error. Nothing is shuffled.
+    ``ids`` holds little-endian unsigned 32-bit numbers. A damaged, missing or doubled file is an error. No id is
+    shuffled.
     """
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,14 +143,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 places = {"start": file.start + offsets[:-1], "n_tokens": np.diff(offsets)}
                 yield pa.record_batch({"doc_id": file.doc_ids[first:end], **places, "ids": ids})
 
-    contents = _listed(spark, folder).select("content")
+    contents = _contents(spark, folder, 0, 2**63 - 1)
     return contents.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_stretch(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The corpus's ``ids`` from ``start`` up to ``stop``, in one row for each file, with the ``start`` of that row.
 
-    No other file is read, and no other block decoded.
+    No other file is read or needs to be there, and no other block is decoded. Places beyond the corpus give nothing.
     """
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +158,7 @@ def read_stretch(spark: SparkSession, folder: str, start: int, stop: int) -> Dat
             first, end = max(start - file.start, 0), min(stop - file.start, file.offsets[-1])
             yield pa.record_batch({"start": [file.start + first], "ids": [file.tokens(first, end).tobytes()]})
 
-    overlapping = _listed(spark, folder).where(F.greatest("start", F.lit(start)) < F.least("stop", F.lit(stop)))
-    return overlapping.select("content").mapInArrow(stretches, "start long, ids binary")
+    return _contents(spark, folder, start, stop).mapInArrow(stretches, "start long, ids binary")
 
 
 def _tokenized(
@@ -178,6 +201,20 @@ def _file(documents: pa.Table, dtype: np.dtype, percentile: float) -> pa.RecordB
     return pa.record_batch({"start": [start], "stop": [documents["stop"][-1].as_py()], "content": [header + body]})
 
 
+def _contents(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
+    """The ``content`` of the files that reach into a stretch, if by their names they hold each of its ids once."""
+    start, stop = max(start, 0), min(stop, Manifest.of(spark, folder).n_tokens)
+    first, end = F.greatest("start", F.lit(start)), F.least("stop", F.lit(stop))
+    files = _listed(spark, folder).where(first < end)
+    # Where one file ends and the next begins, the two cancel out. So only the ends of the stretch may be left.
+    edges = files.select(F.stack(F.lit(2), first.cast("long"), F.lit(1), end.cast("long"), F.lit(-1)))
+    steps = edges.toDF("place", "step").groupBy("place").agg(F.sum("step").alias("step")).where("step != 0")
+    found, expected = set(map(tuple, steps.orderBy("place").take(3))), {(start, 1), (stop, -1)}
+    if start < stop and found != expected:
+        raise ValueError(f"a token file at {folder} is missing or doubled from place {min(found ^ expected)[0]} on")
+    return files.select("content")
+
+
 def _listed(spark: SparkSession, folder: str) -> DataFrame:
     """The files with their ``start`` and ``stop``. Spark finds no such columns in a folder without files."""
     prepare_workers(spark)

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from draughtline.llm import pfor, queries, tokenizing
 from draughtline.llm.bpe import DEFAULT_TOKENIZER
-from draughtline.llm.token_files import read_documents, read_stretch, write_token_files
+from draughtline.llm.token_files import Manifest, read_documents, read_stretch, write_token_files
 from draughtline.llm.tokenizing import TextEncoder
 from tests.llm.support import AWKWARD_ROWS, DOCUMENTS, by_id, documents, prose, stored
 from tests.support import frame, tuples
@@ -116,6 +116,25 @@ def test_awkward_rows_come_back_in_order_and_a_stretch_reads_only_its_files(spar
         read_documents(spark, folder).collect()
 
 
+def test_a_missing_or_doubled_file_and_an_unfinished_folder_are_refused(spark, tmp_path):
+    folder, whole = f"{tmp_path}/ids", TextEncoder.load(queries.WORD_TOKENIZER)
+    write_token_files(documents(spark, [""] * 4), folder, whole, end_id=2, file_tokens=1)
+    assert Manifest.of(spark, folder) == Manifest(n_tokens=4, end_id=2)
+    first, second, _, last = sorted((tmp_path / "ids").glob("*/*/part-*"))
+
+    # Each fault is made on purpose, and lies before those made so far.
+    faults = {3: last.unlink, 1: lambda: second.with_name("copy").write_bytes(second.read_bytes()), 0: first.unlink}
+    for place, fault in faults.items():
+        fault()
+        with pytest.raises(ValueError, match=f"missing or doubled from place {place} on"):
+            read_documents(spark, folder)
+    assert tuples(read_stretch(spark, folder, 2, 3)) == [(2, struct.pack("<I", 2))]
+    assert tuples(read_stretch(spark, folder, 4, 9)) == []
+    (tmp_path / "ids" / "_manifest.json").unlink()
+    with pytest.raises(ValueError, match="written to the end"):
+        read_stretch(spark, folder, 2, 3)
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     write_token_files(documents(spark, []), f"{tmp_path}/ids", TextEncoder.load(queries.WORD_TOKENIZER), end_id=2)
     assert tuples(read_documents(spark, f"{tmp_path}/ids")) == []
