@@ -8,7 +8,7 @@ replayed after a stop is either applied for the first time or recognised and ski
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +40,8 @@ def start_updates(
     spark = stream.sparkSession
     kept_versions = max(int(spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS))), 1)
     removable_from: dict[str, int] = {}
+    # A query that only catches up takes no file that comes after its start, so one listing serves all its batches.
+    require_valid_files = inputs.require_valid_deliveries if every else cache(inputs.require_valid_deliveries)
 
     def remove_superseded(version: Version, written: list[str]) -> None:
         removable_from.update(dict.fromkeys(written, version.number))
@@ -58,7 +60,7 @@ def start_updates(
             return
         if number != applied + 1:
             raise RuntimeError(f"the tables at {location} hold batch {applied}, but their checkpoint is at {number}")
-        inputs.require_valid_deliveries()
+        require_valid_files()
         with scratch_scope(spark):
             update(batch, draft)
         remove_superseded(draft.publish(batch=number, buckets=bucket_count(draft.base)), draft.appended)

@@ -153,6 +153,8 @@ def test_a_file_with_other_columns_stops_a_running_stream_and_counts_once_mended
 
 
 def test_a_backlog_goes_in_bounded_batches_and_leaves_no_superseded_folders(spark, tmp_path, monkeypatch):
+    listings, check = [], Tables.require_valid_deliveries
+    monkeypatch.setattr(Tables, "require_valid_deliveries", lambda tables: listings.append(check(tables)))
     monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
     for number in range(4):
         deliver(tmp_path / "inbox", number, "port_calls", [{"vessel": "SHIP", "poi": 1, "date_arrive": day(5)}])
@@ -161,6 +163,7 @@ def test_a_backlog_goes_in_bounded_batches_and_leaves_no_superseded_folders(spar
     assert open_version(spark, str(tmp_path / "stored")).number == 4
     assert tuples(best.select("versions")) == [(4,)]
     assert rows_stored(tmp_path / "stored") == 1
+    assert len(listings) == 1
 
 
 def test_a_late_call_unites_two_stays_across_the_turn_of_a_month(spark, tmp_path):

@@ -120,7 +120,8 @@ def test_a_stopped_run_goes_on_and_new_overrides_match_no_call_again(spark, worl
     overrides = [{**override, "poi": poi} for poi in (BERTH, SAME_REGION)]
     write_rows(Path(world, "voyage_overrides.parquet"), "voyage_overrides", overrides)
     second = publish_voyages(Tables(spark, world), location, replace(settings, run_time=day(500)), keep_workings=True)
-    assert sorted(name for folder, name in written(location).items() if folder not in finished) == sorted(AFTER_OVERRIDES)
+    rebuilt = [name for folder, name in written(location).items() if folder not in finished]
+    assert sorted(rebuilt) == sorted(AFTER_OVERRIDES)
     assert arrivals(second.read(VOYAGES)) == {(1, BERTH, MANUAL_NOTE), (1, SAME_REGION, MANUAL_NOTE)}
 
     earlier = VoyageRun.behind(published(spark, location, version=1))
