@@ -6,7 +6,8 @@ limits, and each positive sets a window for its negatives. Both searches are exa
 1. Anchors that are neighbours on the curve form groups of bounded size.
 2. The zone maps alone tell which blocks can reach into a window of each group.
 3. Only those blocks go to the group, in tiles of bounded size. There each anchor is multiplied with a block only if
-   the bounds let that block improve on what one of its windows has found so far.
+   the bounds let that block improve on what one of its windows has found so far. A block that can only tie must have
+   a lower id for that, so of a flood of copies little more than the first block is looked at.
 """
 
 from __future__ import annotations
@@ -120,7 +121,10 @@ def _in_tiles(anchors: DataFrame, blocks: DataFrame, work: Callable, schema: str
 
 
 class _Windows:
-    """The windows of some anchors, and the best rows found in each. Once one is full, its lower limit rises."""
+    """The windows of some anchors, and the best rows found in each.
+
+    Once one is full, its lower limit rises to the score of its last row, and only lower ids than that row's may tie.
+    """
 
     def __init__(self, anchors: pa.Table) -> None:
         self.vectors = matrix(anchors["vector"])
@@ -128,7 +132,7 @@ class _Windows:
         windows = anchors["windows"].combine_chunks()
         self._owners = np.arange(len(anchors)).repeat(pc.list_value_length(windows))
         self._numbers, self._lows, self._highs = (np.array(part) for part in windows.flatten().flatten())
-        self._best = np.zeros((3, 0), np.int64)
+        self._best, self._last_ids = np.zeros((3, 0), np.int64), np.full(len(self._owners), _UNBOUNDED)
 
     @classmethod
     def in_slices(cls, anchors: pa.Table) -> Iterator[_Windows]:
@@ -140,20 +144,31 @@ class _Windows:
         lows, highs = self._lows[:, None], self._highs[:, None]
         return np.maximum(least[self._owners], lows) <= np.minimum(greatest[self._owners], highs)
 
+    def improvable(self, least: np.ndarray, greatest: np.ndarray, first_id: int) -> np.ndarray:
+        """The windows that may gain from one block, given its column of the ``score_bounds`` and its lowest id."""
+        beating = (greatest[self._owners, 0] > self._lows) | (first_id <= self._last_ids)
+        return np.flatnonzero(self.reached(least, greatest)[:, 0] & beating)
+
     def offer(self, windows: np.ndarray, block: tuple[np.ndarray, ...], same_label: bool, count: int) -> None:
-        """Let some of the windows take from a block of ids, labels and vectors."""
+        """Let some of the windows take from a block of ascending ids with their labels and vectors."""
         ids, labels, vectors = block
-        anchors, row_of = np.unique(self._owners[windows], return_inverse=True)
-        eligible = ((self._labels[anchors, None] == labels) == same_label) & (self._ids[anchors, None] != ids)
-        scores = inner_products(self.vectors[anchors], vectors)[row_of]
-        inside = (self._lows[windows, None] <= scores) & (scores <= self._highs[windows, None])
-        rows, columns = np.nonzero(inside & eligible[row_of])
+        anchors, firsts, row_of = np.unique(self._owners[windows], return_index=True, return_inverse=True)
+        scores = inner_products(self.vectors[anchors], vectors)
+        # Nearly all scores lie below every window of their anchor, and go before each window looks at the rest.
+        wanted = (scores >= np.minimum.reduceat(self._lows[windows], firsts)[:, None]).any(axis=0)
+        hopeful = scores.max(axis=1)[row_of] >= self._lows[windows]
+        windows, scores, ids, labels = windows[hopeful], scores[:, wanted][row_of[hopeful]], ids[wanted], labels[wanted]
+
+        owners, lows = self._owners[windows, None], self._lows[windows, None]
+        eligible = ((self._labels[owners] == labels) == same_label) & (self._ids[owners] != ids)
+        high_enough = (scores > lows) | ((scores == lows) & (ids <= self._last_ids[windows, None]))
+        rows, columns = _leading(scores, eligible & high_enough & (scores <= self._highs[windows, None]), count)
 
         best = np.hstack([self._best, [windows[rows], ids[columns], scores[rows, columns]]])
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         places = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
         self._best, last = best[:, places < count], best[:, places == count - 1]
-        self._lows[last[0]] = last[2]
+        self._last_ids[last[0]], self._lows[last[0]] = last[1:]
 
     def found(self) -> np.ndarray:
         """The columns of ``_FOUND``."""
@@ -161,6 +176,17 @@ class _Windows:
         return np.array([self._anchors[self._owners[windows]], self._numbers[windows], ids, scores])
 
 
+def _leading(scores: np.ndarray, taken: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells among the ``taken`` that can be among the ``count`` highest of their row, if ties go to the left."""
+    crowded = np.flatnonzero(taken.sum(axis=1) > count)
+    if len(crowded):
+        rivals = np.where(taken[crowded], scores[crowded], -_UNBOUNDED)
+        limits = np.partition(rivals, -count, axis=1)[:, [-count]]
+        tied = rivals == limits
+        taken[crowded] = (rivals > limits) | (tied & (tied.cumsum(axis=1) <= count))
+    return np.nonzero(taken)
+
+
 def _plan_tile(anchors: pa.Table, zones: pa.Table) -> pa.Table:
     needed = np.zeros(len(zones), bool)
     if len(zones):
@@ -171,7 +197,7 @@ def _plan_tile(anchors: pa.Table, zones: pa.Table) -> pa.Table:
 
 
 def _search_tile(anchors: pa.Table, candidates: pa.Table, same_label: bool, count: int) -> pa.Table:
-    candidates = candidates.sort_by("block")
+    candidates = candidates.sort_by([("block", "ascending"), ("vec_id", "ascending")])
     firsts = np.unique(candidates["block"].to_numpy(), return_index=True)[1]
     columns = candidates["vec_id"].to_numpy(), candidates["label"].to_numpy(), matrix(candidates["vector"])
     blocks = list(zip(*(np.split(column, firsts[1:]) for column in columns), strict=True))
@@ -181,8 +207,8 @@ def _search_tile(anchors: pa.Table, candidates: pa.Table, same_label: bool, coun
     for windows in _Windows.in_slices(anchors):
         least, greatest = score_bounds(windows.vectors, lows, highs)
         # The most promising blocks come first, as what they hold may rule out the others.
-        for number in np.argsort(-greatest.mean(axis=0)):
-            wanting = np.flatnonzero(windows.reached(least[:, [number]], greatest[:, [number]]))
+        for number in np.argsort(-greatest.mean(axis=0), kind="stable"):
+            wanting = windows.improvable(least[:, [number]], greatest[:, [number]], columns[0][firsts[number]])
             if len(wanting):
                 windows.offer(wanting, blocks[number], same_label, count)
         found.append(windows.found())

@@ -35,6 +35,29 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
+# The result of hard_negatives in plain SQL for DuckDB, which scores every row against every anchor.
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label::BIGINT + 1) % 10 ELSE label END AS label,
+        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, other.label = anchor.label AS alike,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON other.vec_id <> anchor.vec_id
+    WHERE anchor.vec_id % 100 = 0
+), positives AS (
+    FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INTEGER AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""
+
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2048, with a checksum of each piece's ids."""

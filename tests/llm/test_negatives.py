@@ -3,7 +3,9 @@
 import math
 from itertools import product
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from draughtline.llm import negatives, queries
 from draughtline.llm.hilbert import hilbert_keys
 from draughtline.llm.negatives import Tiles, mine_hard_negatives
+from draughtline.llm.vectors import lists
 from draughtline.llm.zones import index_candidates, inner_products, open_index, score_bounds
 from tests.llm.support import stored
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 VECTORS = "vec_id long, label string, vector array<long>"
 
@@ -91,6 +94,17 @@ def test_ties_copies_nulls_and_uneven_lengths(spark):
     assert tuples(mine_hard_negatives(frame(spark, VECTORS, []), index)) == []
 
 
+def test_a_flood_of_copies_costs_one_block(monkeypatch):
+    ids, copies = np.arange(5000), np.tile([3, 4], (5000, 1))
+    candidates = pa.table({"block": ids // 100, "vec_id": ids, "label": ids % 2, "vector": lists(copies)})
+    windows = pa.array([[(1, 20, 25)]], pa.list_(pa.struct([(name, pa.int64()) for name in ("number", "low", "high")])))
+    anchors = pa.table({"anchor": [0], "vec_id": [0], "label": [0], "vector": [[3, 4]], "windows": windows})
+    multiplied = []
+    monkeypatch.setattr(negatives, "inner_products", lambda *pair: multiplied.append(pair) or inner_products(*pair))
+    found = negatives._search_tile(anchors, candidates.take(ids[::-1]), False, 5)
+    assert (found["found_id"].to_pylist(), len(multiplied)) == ([1, 3, 5, 7, 9], 1)
+
+
 def test_an_empty_index_gives_no_rows_and_fractions_are_refused(spark):
     index = index_candidates(frame(spark, VECTORS, []))
     assert tuples(mine_hard_negatives(frame(spark, VECTORS, [(1, "a", [1, 2])]), index)) == []
@@ -111,3 +125,5 @@ def test_query_equals_brute_force(spark, sample_folder, tmp_path):
     mined = queries.hard_negatives(spark, str(tmp_path))
     assert [kind for _, kind in mined.dtypes] == ["bigint", "bigint", "int", "bigint", "bigint", "bigint"]
     assert sorted(tuples(mined)) == sorted(brute_force_triples([row for row in rows if row[0] % 100 == 0], rows)) != []
+    stated = duckdb.connect().register("embeddings", table.toArrow()).sql(queries.HARD_NEGATIVES_SQL)
+    assert_same_rows(mined, stated.to_arrow_table())
