@@ -1,8 +1,8 @@
 """The intermediate tables of runs, kept beside what they publish.
 
 Each is stored under a digest of the input files and settings that it depends on, and a run builds only those that it
-doesn't find. So a stopped run goes on where it was, a run with nothing new but overrides matches no call again, and a
-published run can be studied as it was, long after its inputs have changed.
+doesn't find. So a stopped run goes on where it was, a run with nothing new but overrides repeats no rule's search,
+and a published run can be studied as it was, long after its inputs have changed.
 """
 
 from __future__ import annotations

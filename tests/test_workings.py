@@ -14,12 +14,14 @@ from draughtline.plans.workings import LOOKUPS, STAGES, Workings
 from draughtline.settings import DraughtRule
 from draughtline.sources.store import Draft
 from draughtline.voyages import cleanup
+from draughtline.voyages.history import store_calls
 from draughtline.voyages.links import MANUAL_NOTE, OPEN_NOTE
 from tests.small_world import BERTH, DROP, FAR, SAME_REGION, call, report, write_world
 from tests.support import assert_same_rows, day, stated, tuples, write_rows
 
 STATED = ["unmatched_reasons", "coverage_breakdown", "destination_diversions", "unreported_voyages"]
 STATED += ["override_agreement", "infer_port_aliases", "rule_yield"]
+MODELS = ["predict_direction", "predict_destination", "learn_discharge_choice", "score_unusual_voyages"]
 CALL_STAGES = {"tracked_calls", "unloading_visits", "loading_calls"}
 LAST_STAGES = {"shared", "set_aside"}
 AFTER_OVERRIDES = {"manual", "screened", "marked", *LAST_STAGES}
@@ -61,12 +63,25 @@ def test_an_estimate_is_the_same_as_from_the_inputs(spark, odd_folder, location,
     assert_same_rows(query(spark, str(tmp_path), location), query(spark, odd_folder).toArrow())
 
 
+@pytest.mark.parametrize("name", MODELS)
+def test_a_model_learns_from_the_workings_alone(spark, location, tmp_path, name):
+    assert tuples(cli.all_queries()[name](spark, str(tmp_path), location))
+
+
 def test_every_stage_of_a_published_run_can_be_had_without_the_inputs(spark, odd_folder, location):
     run, fresh = VoyageRun.behind(published(spark, location)), VoyageRun.over(spark, odd_folder)
     for stage in ("prepared", "declared", "voyages", "discards", "unmatched_loads", "coverage"):
         assert_same_rows(getattr(run, stage), getattr(fresh, stage).toArrow())
 
 
+def test_a_run_from_stored_calls_keeps_them_among_its_workings(spark, world, tmp_path):
+    tables = Tables(spark, world)
+    history = store_calls(tables, str(tmp_path / "calls"), buckets=2)
+    run = VoyageRun.behind(publish_voyages(tables, str(tmp_path / "published"), history=history, keep_workings=True))
+    assert tuples(run.tracked_calls.select("imo", "poi")) == [(1, FAR)]
+    assert set(tuples(run.voyages.select("imo", "poi_arrive"))) == {(1, FAR), (2, None)}
+
+
 def test_a_publication_without_workings_is_refused(spark, tmp_path):
     publication = Draft(published(spark, str(tmp_path))).publish(workings=None)
     with pytest.raises(LookupError, match="kept its workings"):
@@ -96,7 +111,7 @@ def test_a_change_reaches_the_stages_that_depend_on_it(spark, world):
     assert changed(first, digests()) == {*STAGES, "places"}
 
 
-def test_a_stopped_run_goes_on_and_new_overrides_match_no_call_again(spark, world, tmp_path, monkeypatch):
+def test_a_stopped_run_goes_on_and_new_overrides_repeat_no_search(spark, world, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
