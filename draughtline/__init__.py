@@ -5,7 +5,7 @@ from draughtline.plans.run import VoyageRun
 from draughtline.session import start_session
 from draughtline.settings import CRUDE, GRAIN, DraughtRule, Settings
 from draughtline.sources.tables import Tables
-from draughtline.voyages.history import store_calls, stored_calls
+from draughtline.voyages.history import store_calls, stored_calls, update_calls
 
 __all__ = [
     "CRUDE",
@@ -19,4 +19,5 @@ __all__ = [
     "start_session",
     "store_calls",
     "stored_calls",
+    "update_calls",
 ]

@@ -20,7 +20,7 @@ from draughtline.sources.schemas import InvalidInput
 from draughtline.sources.tables import Tables
 from draughtline.trade.backfill import backfill_exports, export_revisions
 from draughtline.trade.publish import publish_statistics, published_statistics
-from draughtline.voyages.history import store_calls, stored_calls
+from draughtline.voyages.history import store_calls, stored_calls, update_calls
 
 _QUERY_PACKAGES = ("plans", "voyages", "diagnostics", "quality", "trade", "traffic", "streaming", "learning")
 
@@ -76,6 +76,11 @@ def _store_calls(options: argparse.Namespace) -> None:
     print(f"stored {history.rows.count()} calls at {options.location}")
 
 
+def _update_calls(options: argparse.Namespace) -> None:
+    history = update_calls(Tables(start_session(), options.tables), options.location)
+    print(f"the calls at {options.location} are up to date, as {history.name}")
+
+
 def _calls(options: argparse.Namespace) -> None:
     calls = stored_calls(start_session(), options.location).of_ship(options.imo, options.since, options.until)
     _deliver(calls.orderBy("date_arrive", "poi"), options.output)
@@ -180,6 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--buckets", type=int, help="number of buckets (default: one for every 20 million calls)")
     store.set_defaults(command=_store_calls)
 
+    update = commands.add_parser("update-calls", help="write again only the stored months that changed input reaches")
+    update.add_argument("tables", help="folder of the input tables")
+    update.add_argument("location", help="folder where the calls are stored")
+    update.set_defaults(command=_update_calls)
+
     calls = commands.add_parser("calls", parents=[answer], help="read the stored calls of one ship")
     calls.add_argument("location", help="folder where the calls are stored")
     calls.add_argument("imo", type=int, help="the ship's number")

@@ -58,7 +58,7 @@ def publish_voyages(
     tables = tables.replace(port_calls=history.port_calls) if history else tables
     tables.require_valid()
     draft = Draft(published(tables.spark, location, settings.commodity))
-    workings = Workings.of(tables, settings, draft.base.location) if keep_workings else None
+    workings = Workings.of(tables, settings, draft.base.location, history) if keep_workings else None
     run = VoyageRun(tables, settings, history=history, workings=workings)
     if names := namespace and Namespace(tables.spark, namespace):
         names.require_free(draft.base.location, OUTPUTS)

@@ -21,6 +21,7 @@ from draughtline.settings import Settings
 from draughtline.sources.schemas import SCHEMAS
 from draughtline.sources.store import ConcurrentWrite, Draft, Version, open_version
 from draughtline.sources.tables import Tables
+from draughtline.voyages.history import CallHistory
 
 _REPORTS, _CALLS, _OVERRIDES, _RUN_TIME = "agent_reports", "port_calls", "voyage_overrides", "run_time"
 
@@ -56,9 +57,9 @@ class Workings:
     digests: Mapping[str, str]
 
     @classmethod
-    def of(cls, tables: Tables, settings: Settings, location: str) -> Workings:
-        """Those of a run over these tables, whether or not any of them has been written yet."""
-        files = tables.fingerprints()
+    def of(cls, tables: Tables, settings: Settings, location: str, history: CallHistory | None = None) -> Workings:
+        """Those of a run over these tables and any stored calls, whether or not any of them has been written yet."""
+        files = tables.fingerprints() | ({_CALLS: history.name} if history else {})
         facts = {**files, **settings.described(), "edition": _EDITION}
         stages = {
             stage: _digest({name: fact for name, fact in facts.items() if name not in unrelated})

@@ -59,7 +59,7 @@ class Namespace:
         if not version.tables:
             raise LookupError(f"nothing is published at {version.location}")
         self.require_free(version.location, version.tables)
-        home = _literal(f"{version.location}/catalogue/{self.name}")
+        home = text_literal(f"{version.location}/catalogue/{self.name}")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.name}` LOCATION {home}")
         publication, empty = self._qualified(PUBLICATION), Version(self.spark, version.location)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {publication} AS {_describing(empty)}")
@@ -79,13 +79,14 @@ class Namespace:
         if len(folders) != 1:
             raise ValueError(f"{table} wasn't written as a whole, so only its own reader can put it together")
         columns, history = version.read(table).schema, self._qualified(table + _HISTORY_SUFFIX)
+        home = text_literal(f"{version.location}/catalogue/{self.name}/{table}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {history} ({columns.toDDL()}, version BIGINT) USING parquet "
-            f"PARTITIONED BY (version) LOCATION {_literal(f'{version.location}/catalogue/{self.name}/{table}')}"
+            f"PARTITIONED BY (version) LOCATION {home}"
         )
         if self.spark.table(history).drop("version").schema.simpleString() != columns.simpleString():
             raise NamespaceTaken(f"{self.name}.{table} has other columns than version {version.number}")
-        partition, place = f"PARTITION (version = {version.number})", f"LOCATION {_literal(folders[0])}"
+        partition, place = f"PARTITION (version = {version.number})", f"LOCATION {text_literal(folders[0])}"
         self.spark.sql(f"ALTER TABLE {history} ADD IF NOT EXISTS {partition} {place}")
         # A location that was emptied and filled again uses its version numbers a second time.
         self.spark.sql(f"ALTER TABLE {history} {partition} SET {place}")
@@ -99,13 +100,13 @@ class Namespace:
 
 def _describing(version: Version) -> str:
     """A query of constants, which Spark folds into the partition filter of every view that reads it."""
-    run_time = _literal(version.properties["run_time"]) if "run_time" in version.properties else "NULL"
+    run_time = text_literal(version.properties["run_time"]) if "run_time" in version.properties else "NULL"
     return (
         f"SELECT {version.number}L AS version, CAST({run_time} AS TIMESTAMP_NTZ) AS run_time, "
-        f"{_literal(version.location)} AS location"
+        f"{text_literal(version.location)} AS location"
     )
 
 
-def _literal(text: str) -> str:
-    """The definition of a view can't take parameters."""
+def text_literal(text: str) -> str:
+    """A text as SQL, for the definitions of views and partitions, which can't take parameters."""
     return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"

@@ -17,6 +17,9 @@ from draughtline.sources.schemas import SCHEMAS, UNIQUE_KEYS, InvalidInput, requ
 
 BATCH_BYTES_SETTING = "spark.draughtline.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 64 << 30
+FILE = "file"
+
+_FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 class Tables:
@@ -120,11 +123,24 @@ class Tables:
         found = side_by_side(self.spark, *(partial(self._fingerprint, name) for name in SCHEMAS))
         return dict(zip(SCHEMAS, found, strict=True))
 
+    def stamped(self, name: str) -> DataFrame:
+        """A table with the column ``file``, a hash of the name, size and time of each row's file; 0 if it was given.
+
+        Spark opens no file that a filter on this column rules out.
+        """
+        return getattr(self, name).withColumn(FILE, F.expr("0L" if name in self._given else _FILE_STAMP))
+
+    def file_stamps(self, name: str) -> set[int] | None:
+        """The hashes by which ``stamped`` knows a table's files, without reading a row; none if it was given."""
+        return None if name in self._given else {row[0] for row in self._files(name).selectExpr(_FILE_STAMP).collect()}
+
     def _fingerprint(self, name: str) -> str:
         if name in self._given:
             return uuid4().hex
-        files = self.spark.read.load([exact_path(file) for file in getattr(self, name).inputFiles()], "binaryFile")
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        return str(self._files(name).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+    def _files(self, name: str) -> DataFrame:
+        return self.spark.read.load([exact_path(file) for file in getattr(self, name).inputFiles()], "binaryFile")
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))

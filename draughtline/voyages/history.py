@@ -4,25 +4,31 @@ They are one Spark table: partitioned by the month of arrival, bucketed by the `
 ship and time. So one ship's calls in a period lie in one file a month, and whatever is computed for each visit or along
 a ship's history needs no shuffle.
 
-The table is a snapshot, with the ship numbers and cities as they were known when it was written. Storing again writes
-a new one, which readers get once it is complete.
+A table is never changed. Storing or updating makes a new one, which readers get once it is complete. After an update,
+its partitions for the untouched months point to the files of the earlier ones. Three small tables beside it tell which
+months a change reaches: the months in each input file, the calls of each ship by month, and the places as they were.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draughtline.functions.times import TICK, moment, month_start
+from draughtline.operators.joins import lookup
 from draughtline.operators.timeline import BusyKeys
+from draughtline.sources.files import Folder
+from draughtline.sources.names import text_literal
 from draughtline.sources.schemas import SCHEMAS
-from draughtline.sources.store import Draft, open_version
-from draughtline.sources.tables import Tables
-from draughtline.voyages.calls import busy_ships, enrich_calls
+from draughtline.sources.store import Draft, Version, open_version
+from draughtline.sources.tables import FILE, Tables
+from draughtline.voyages.calls import enrich_calls
 from draughtline.voyages.layout import CALL_KEY, TRACK, ByShip, Layout
 
 # One task reads a whole bucket, of about half a gigabyte.
@@ -31,15 +37,22 @@ ROWS_PER_BUCKET = 20_000_000
 _PERIOD = "period"
 _ORDER = ("imo", "date_arrive", "poi")
 _MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
+_FILE_MONTHS, _SHIP_MONTHS, _PLACES = "file_months", "ship_months", "places"
 
 
 @dataclass(frozen=True)
 class CallHistory:
-    """The stored ``rows``, with their ``track`` and ``period``, and the ``layout`` that steps on them may rely on."""
+    """The stored ``rows``, with their ``track`` and ``period``, and the ``layout`` that steps on them may rely on.
+
+    ``name`` is their table's in the catalogue, and stands for just these rows. Its ``carried`` months were taken over
+    from an earlier table without being written again.
+    """
 
     rows: DataFrame
     layout: Layout
     busy: BusyKeys
+    name: str
+    carried: tuple[date, ...]
 
     @property
     def enriched(self) -> DataFrame:
@@ -71,42 +84,141 @@ def store_calls(tables: Tables, location: str, buckets: int | None = None) -> Ca
 
     By default there are as many ``buckets`` as the number of calls asks for, and at least one for each core.
     """
-    spark = tables.spark
     tables.require_valid("port_calls", "vessels", "places")
-    draft, name = Draft(open_version(spark, location)), f"calls_{uuid4().hex}"
-    buckets, busy = buckets or _bucket_count(tables.port_calls), busy_ships(tables)
+    draft, delivered = Draft(open_version(tables.spark, location)), _delivered(tables)
+    draft.replace(_FILE_MONTHS, delivered.select(FILE, _PERIOD).distinct())
+    busy = _count_ships(draft, tables, delivered.groupBy("vessel", _PERIOD).count())
+    return _publish(draft, tables, busy, buckets or _bucket_count(tables.port_calls), carried={})
+
+
+def update_calls(tables: Tables, location: str) -> CallHistory:
+    """Make the stored calls what ``store_calls`` would make them, but write only the months that a change reaches.
+
+    Those are the months in any file of ``port_calls`` that is new, changed or gone, by its name, size and time, and
+    the months with a call of a ship or place whose lookup changed, or of a ship that became or ceased to be busy. Of
+    an input file that holds none of them only the footer is read. If nothing changed, the table stays the same.
+
+    The number of buckets stays too, so store afresh once the calls have doubled. Calls that are given as a DataFrame
+    have no files to go by, and are all written. A stopped update changes nothing.
+    """
+    base = open_version(tables.spark, location)
+    if _FILE_MONTHS not in base.tables or (present := tables.file_stamps("port_calls")) is None:
+        return store_calls(tables, location, base.properties.get("buckets"))
+    tables.require_valid("port_calls", "vessels", "places")
+    earlier, delivered, known = _history(base), _delivered(tables), base.read(_FILE_MONTHS)
+    counts, stored_files = base.read(_SHIP_MONTHS), _values(known, FILE)
+    gone = _among(FILE, stored_files - present)
+    fresh = delivered.where(_among(FILE, present - stored_files)).select(FILE, _PERIOD).distinct()
+    refiled = _values(fresh.union(known.where(gone)), _PERIOD)
+    renumbered = lookup(counts, tables.vessels.toDF("vessel", "now"), ["vessel"]).where("NOT imo <=> now")
+    months = refiled | _values(renumbered, _PERIOD) | _months_at_moved_places(earlier, base.read(_PLACES), tables)
+    if not months:
+        return earlier
+
+    draft = Draft(base)
+    file_months = draft.replace(_FILE_MONTHS, known.where(~gone).union(fresh).hint("rebalance"))
+
+    def calls_in(periods: set[date]) -> DataFrame:
+        wanted = F.col(_PERIOD).isin(periods)
+        return delivered.where(_among(FILE, _values(file_months.where(wanted), FILE)) & wanted)
+
+    unchanged = counts.where(~F.col(_PERIOD).isin(refiled)).drop("imo")
+    busy = _count_ships(draft, tables, unchanged.unionByName(calls_in(refiled).groupBy("vessel", _PERIOD).count()))
+    months |= _values(counts.where(busy.holds_row() != earlier.busy.holds_row()), _PERIOD)
+    carried = {month: name for month, name in _month_folders(base).items() if date.fromisoformat(month) not in months}
+    reached = tables.replace(port_calls=calls_in(months).drop(FILE, _PERIOD))
+    return _publish(draft, reached, busy, base.properties["buckets"], carried)
+
+
+def stored_calls(spark: SparkSession, location: str, version: int | None = None) -> CallHistory:
+    """The calls last stored at a location, or an earlier ``version`` of them.
+
+    Their table is entered in the catalogue if that doesn't know it.
+    """
+    stored = open_version(spark, location, version)
+    if "buckets" not in stored.properties:
+        raise LookupError(f"no calls are stored at {location}")
+    return _history(stored)
+
+
+def _delivered(tables: Tables) -> DataFrame:
+    return tables.stamped("port_calls").withColumn(_PERIOD, month_start("date_arrive"))
+
+
+def _count_ships(draft: Draft, tables: Tables, counts: DataFrame) -> BusyKeys:
+    """Keep the calls' ``count`` for each vessel and month, with its ship number, and tell which ships are busy."""
+    numbered = draft.replace(_SHIP_MONTHS, lookup(counts, tables.vessels, ["vessel"]).hint("rebalance"))
+    return BusyKeys.measure(numbered, ["imo"], weight="count")
+
+
+def _months_at_moved_places(earlier: CallHistory, places: DataFrame, tables: Tables) -> set[date]:
+    """The stored calls are searched only if some place has changed."""
+    moved = places.exceptAll(tables.places).union(tables.places.exceptAll(places)).select("poi").distinct()
+    return set() if moved.isEmpty() else _values(lookup(earlier.rows, moved, ["poi"], "left_semi"), _PERIOD)
+
+
+def _publish(draft: Draft, tables: Tables, busy: BusyKeys, buckets: int, carried: Mapping[str, str]) -> CallHistory:
+    """Write the calls of ``tables`` as a new table, whose ``carried`` months lie in the folders of earlier ones."""
+    location, name = draft.base.location, f"calls_{uuid4().hex}"
+    draft.replace(_PLACES, tables.places)
 
     # Calls of unknown ships are never grouped, so any bucket will do. Nor may one visit with a flood of rows fill one.
     anywhere = F.xxhash64(*CALL_KEY, F.spark_partition_id())
     calls = enrich_calls(tables).withColumns({TRACK: ByShip(busy).track(), _PERIOD: month_start("date_arrive")})
-    floods = BusyKeys.measure(calls.where(busy.holds_row() & F.col("imo").isNotNull()), [TRACK])
+    of_busy_ships = calls.where(busy.holds_row() & F.col("imo").isNotNull())
+    floods = BusyKeys.measure(of_busy_ships, [TRACK])
+    flooded = [str(month) for month in _values(of_busy_ships.where(floods.holds_row()), _PERIOD)]
+    flooded += [month for month in carried if month in draft.base.properties["flooded"]]
     scattered = F.col("imo").isNull() | floods.holds_row()
     calls = calls.withColumn(TRACK, F.when(scattered, anywhere).otherwise(F.col(TRACK)))
 
     writer = calls.repartition(buckets, TRACK).write.partitionBy(_PERIOD).bucketBy(buckets, TRACK).sortBy(*_ORDER)
     writer.saveAsTable(name, "parquet", path=f"{location}/{name}")
-    draft.publish(name=name, columns=calls.schema.toDDL(), buckets=buckets, busy=busy.hashes, flooded=floods.exist)
-    return stored_calls(spark, location)
+    _add_months(tables.spark, name, location, carried)
+    layout = {"columns": calls.schema.toDDL(), "buckets": buckets, "busy": busy.hashes, "flooded": sorted(flooded)}
+    return _history(draft.publish(name=name, carried=carried, **layout))
 
 
-def stored_calls(spark: SparkSession, location: str) -> CallHistory:
-    """The calls last stored at a location. Their table is entered in the catalogue if that doesn't know it."""
-    stored = open_version(spark, location).properties
-    if "buckets" not in stored:
-        raise LookupError(f"no calls are stored at {location}")
-    name = stored["name"]
+def _history(version: Version) -> CallHistory:
+    spark, stored = version.spark, version.properties
+    name, carried = stored["name"], stored.get("carried", {})
     if not spark.catalog.tableExists(name):
         # Under a name of its own until it has its partitions, so that nobody finds it empty.
         entered = f"entering_{uuid4().hex}"
         spark.sql(
             f"CREATE TABLE {entered} ({stored['columns']}) USING parquet PARTITIONED BY ({_PERIOD}) "
             f"CLUSTERED BY ({TRACK}) SORTED BY ({', '.join(_ORDER)}) INTO {stored['buckets']} BUCKETS LOCATION :path",
-            {"path": f"{location}/{name}"},
+            {"path": f"{version.location}/{name}"},
         )
         spark.catalog.recoverPartitions(entered)
+        _add_months(spark, entered, version.location, carried)
         spark.sql(f"ALTER TABLE {entered} RENAME TO {name}")
     busy = BusyKeys(("imo",), None if stored["busy"] is None else tuple(stored["busy"]))
-    return CallHistory(spark.table(name), Layout() if stored["flooded"] else ByShip(busy), busy)
+    layout = Layout() if stored["flooded"] else ByShip(busy)
+    return CallHistory(spark.table(name), layout, busy, name, tuple(map(date.fromisoformat, sorted(carried))))
+
+
+def _add_months(spark: SparkSession, table: str, location: str, folders: Mapping[str, str]) -> None:
+    paths = {month: text_literal(f"{location}/{name}/{_PERIOD}={month}") for month, name in folders.items()}
+    if partitions := [f"PARTITION ({_PERIOD} = '{month}') LOCATION {path}" for month, path in paths.items()]:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+
+
+def _month_folders(version: Version) -> dict[str, str]:
+    """For each stored month, the name of the table in whose folder it lies."""
+    name = version.properties["name"]
+    own = Folder(version.spark, f"{version.location}/{name}").names(f"{_PERIOD}=*")
+    return version.properties["carried"] | {folder.partition("=")[2]: name for folder in own}
+
+
+def _values(rows: DataFrame, column: str) -> set[Any]:
+    """For months, and for files, which Spark lists on its driver anyway."""
+    return {row[0] for row in rows.select(column).distinct().collect()}
+
+
+def _among(column: str, numbers: Collection[int]) -> Column:
+    """As one text, which is built far faster than a literal for each number."""
+    return F.expr(f"{column} IN ({', '.join(f'{number}L' for number in numbers)})") if numbers else F.lit(False)
 
 
 def _bucket_count(calls: DataFrame) -> int:
