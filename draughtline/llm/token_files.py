@@ -161,6 +161,42 @@ def read_stretch(spark: SparkSession, folder: str, start: int, stop: int) -> Dat
     return _contents(spark, folder, start, stop).mapInArrow(stretches, "start long, ids binary")
 
 
+def read_sequences(spark: SparkSession, folder: str, length: int) -> DataFrame:
+    """The corpus cut into training sequences: the number of each ``sequence``, from 0, and its ``length`` ``ids``.
+
+    Only the last may be shorter. ``document_starts`` lists the places in a sequence where a document begins, as an
+    attention mask needs them. Only the sequences that reach across files are shuffled, at most two for each file.
+    """
+    if length < 1:
+        raise ValueError("a sequence must hold at least one id")
+    contents, schema = _contents(spark, folder, 0, 2**63 - 1), "start long, ids binary, document_starts array<long>"
+    whole, parts = (contents.mapInArrow(partial(_sequences, length, inner), schema) for inner in (True, False))
+    number = F.expr(f"start DIV {length}").alias("sequence")
+    gathered = parts.groupBy(number).agg(F.sort_array(F.collect_list(F.struct(*parts.columns))).alias("parts"))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
+    joined = gathered.select("sequence", ids, F.flatten("parts.document_starts"))
+    return whole.select(number, "ids", "document_starts").union(joined)
+
+
+def _sequences(length: int, inner: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sequences that lie wholly in a file, or else what it holds before and after those."""
+    step = max(_TOKENS_AT_ONCE // length, 1) * length
+    for file in _opened(batches):
+        size = int(file.offsets[-1])
+        first = min(-file.start % length, size)
+        end = size - (size - first) % length
+        if inner:
+            cuts = (np.arange(start, min(start + step, end) + 1, length) for start in range(first, end, step))
+        else:
+            cuts = (np.array([start, stop]) for start, stop in ((0, first), (end, size)) if start < stop)
+        for offsets in cuts:
+            ids = binary_array(file.tokens(offsets[0], offsets[-1]), offsets - offsets[0])
+            begun = np.searchsorted(file.offsets[:-1], offsets)
+            places = (file.start + file.offsets[begun[0] : begun[-1]]) % length
+            starts = pa.ListArray.from_arrays(begun - begun[0], places)
+            yield pa.record_batch({"start": file.start + offsets[:-1], "ids": ids, "document_starts": starts})
+
+
 def _tokenized(
     encoder: Broadcast, end_id: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

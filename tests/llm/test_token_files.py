@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from draughtline.llm import pfor, queries, tokenizing
 from draughtline.llm.bpe import DEFAULT_TOKENIZER
-from draughtline.llm.token_files import Manifest, read_documents, read_stretch, write_token_files
+from draughtline.llm.token_files import Manifest, read_documents, read_sequences, read_stretch, write_token_files
 from draughtline.llm.tokenizing import TextEncoder
 from tests.llm.support import AWKWARD_ROWS, DOCUMENTS, by_id, documents, prose, stored
 from tests.support import frame, tuples
@@ -116,6 +116,22 @@ def test_awkward_rows_come_back_in_order_and_a_stretch_reads_only_its_files(spar
         read_documents(spark, folder).collect()
 
 
+def test_sequences_are_the_corpus_cut_up_wherever_its_files_end(spark, word_library, tmp_path):
+    texts = [prose(1, 40), None, "", prose(2, 700), *[prose(3, 9)] * 5, prose(4, 55)]
+    folder, whole = f"{tmp_path}/ids", TextEncoder.load(queries.WORD_TOKENIZER)
+    write_token_files(documents(spark, texts), folder, whole, end_id=2, file_tokens=30)
+    encoded = [[*word_library.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    corpus, starts = np.concatenate(encoded).astype("<u4"), [0, *accumulate(map(len, encoded[:-1]))]
+    for length in (1, 7, 128, len(corpus), 10**7):
+        expected = [
+            (number, corpus[first:][:length].tobytes(), [at - first for at in starts if first <= at < first + length])
+            for number, first in enumerate(range(0, len(corpus), length))
+        ]
+        assert sorted(tuples(read_sequences(spark, folder, length))) == expected
+    with pytest.raises(ValueError, match="at least one id"):
+        read_sequences(spark, folder, 0)
+
+
 def test_a_missing_or_doubled_file_and_an_unfinished_folder_are_refused(spark, tmp_path):
     folder, whole = f"{tmp_path}/ids", TextEncoder.load(queries.WORD_TOKENIZER)
     write_token_files(documents(spark, [""] * 4), folder, whole, end_id=2, file_tokens=1)
@@ -139,6 +155,7 @@ def test_an_empty_table_gives_no_files(spark, tmp_path):
     write_token_files(documents(spark, []), f"{tmp_path}/ids", TextEncoder.load(queries.WORD_TOKENIZER), end_id=2)
     assert tuples(read_documents(spark, f"{tmp_path}/ids")) == []
     assert tuples(read_stretch(spark, f"{tmp_path}/ids", 0, 9)) == []
+    assert tuples(read_sequences(spark, f"{tmp_path}/ids", 9)) == []
 
 
 def test_query_equals_the_library(spark, sample_folder, word_library):
