@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,7 +164,10 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
-    """The first eight whitened components of every embedding, taken as whole numbers far from the origin."""
+    """The first eight whitened components of every embedding, taken as whole numbers far from the origin.
+
+    ``deviation`` is null where it outgrows 64 bits, as from a few million rows on. ``wide_deviation`` has 38 digits.
+    """
     sound = read_table(spark, folder, "embeddings").where(is_sound("embedding"))
     rows = sound.select("vec_id", quantized("embedding", 1024, offset=100_000).alias("x"))
     result = whiten_embeddings(rows, "x", components=8)
@@ -172,19 +177,33 @@ def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id",
         (F.col("axis") + 1).alias("component"),
         F.lit(count).cast("long").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("long").alias("deviation"),
         "whitened",
         F.get(F.lit(result.model.explained.tolist()).cast("array<double>"), "axis").alias("explained"),
         F.lit(result.identity_error).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )
 
 
 def _scaled_deviation(rows: DataFrame, count: int) -> Column:
-    """The squared distance of ``x`` from the rows' mean times their count squared, exactly; null beyond 64 bits."""
+    """The squared distance of ``x`` from the rows' mean, times their count n squared, as an exact decimal.
+
+    If a dimension's sum is n * m + r, and y is x - m, its term is n * y * (n * y - 2 * r) + r * r. Without the first
+    factor n, the terms add up within 64 bits for trillions of rows. Beyond that the result is null.
+    """
     components = rows.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
-    sums = F.lit([total for _, total in sorted(components.collect())]).cast("array<long>")
-    gaps = F.zip_with("x", sums, lambda value, total: F.try_subtract(F.try_multiply(value, F.lit(count)), total))
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    sums = [total for _, total in sorted(components.collect())]
+    if None in sums:
+        return F.lit(None).cast("decimal(38)")
+    means, rests = [total // count for total in sums], [total % count for total in sums]
+
+    def term(gap: Column, rest: Column) -> Column:
+        return F.try_multiply(gap, F.try_subtract(F.try_multiply(gap, F.lit(count)), 2 * rest))
+
+    gaps = F.zip_with("x", F.lit(means).cast("array<long>"), lambda value, mean: F.try_subtract(value, mean))
+    terms = F.zip_with(gaps, F.lit(rests).cast("array<long>"), term)
+    summed = F.aggregate(terms, F.lit(0).cast("long"), lambda so_far, value: F.try_add(so_far, value))
+    return (summed.cast("decimal(19)") * count + Decimal(sum(rest**2 for rest in rests))).cast("decimal(38)")
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,11 @@ the axes. Only sums reach the driver: as many as the dimensions, and their squar
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draughtline.llm.columns import attach
@@ -37,6 +37,18 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """The model that ``save`` wrote to a folder, to the last bit."""
+        saved = spark.read.parquet(folder).toArrow()
+        (weight,), mean, axes, variances, (total,) = (saved[part.name][0].values.to_numpy() for part in fields(cls))
+        return cls(float(weight), mean, axes.reshape(len(mean), len(variances)), variances, float(total))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder as one Parquet row, so that later vectors can get the same axes."""
+        row = pa.table({part.name: [np.ravel(getattr(self, part.name))] for part in fields(self)})
+        spark.createDataFrame(row).write.parquet(folder)
+
     @property
     def explained(self) -> np.ndarray:
         """Each axis's share of the variance of all dimensions."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from draughtline.llm import queries
-from draughtline.llm.whitening import whiten_embeddings
+from draughtline.llm.whitening import Whitening, whiten_embeddings
 from tests.llm.support import stored
 from tests.support import frame, tuples
 
@@ -50,6 +50,24 @@ def test_an_earlier_model_whitens_other_rows_and_tells_how_well(spark):
     assert result.identity_error == pytest.approx(7)
 
 
+@pytest.mark.parametrize("vectors", [[], [[1, 2]], [[0.1, 2, 3], [1, 0.3, 7], [5, 1, 1], [2, 2, 9]]])
+def test_a_saved_model_comes_back_to_the_last_bit(spark, tmp_path, vectors):
+    model = whiten_embeddings(embeddings(spark, vectors), components=2).model
+    model.save(spark, f"{tmp_path}/model")
+    loaded = Whitening.load(spark, f"{tmp_path}/model")
+    assert all(np.array_equal(getattr(loaded, name), part) for name, part in vars(model).items())
+
+
+def test_the_deviation_stays_exact_beyond_64_bits(spark, tmp_path):
+    vectors = [[number % 7 - 200.3, 0.1 * number] for number in range(99)] + [[-100_000.5, 3]]
+    embeddings(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
+    x = np.array([[math.floor(1024 * value) + 100_000 for value in vector] for vector in vectors], object)
+    exact = ((len(x) * x - x.sum(axis=0)) ** 2).sum(axis=1)
+    assert exact[0] < 2**63 < exact[-1]
+    found = queries.whitened_components(spark, str(tmp_path)).select("vec_id", "deviation", "wide_deviation")
+    assert set(tuples(found)) == {(row, value if value < 2**63 else None, value) for row, value in enumerate(exact)}
+
+
 def test_unsound_vectors_get_null_and_other_columns_pass_through(spark):
     odd = [None, [], [1, None, 0, 0.1], [math.nan, 0, 0], [0, math.inf, 0], [1, 2]]
     tied = [[1, 0, 0.1], [-1, -0.0, 0.1], [0, 1, 0.1], [0, -1, 0.1]]
