@@ -73,11 +73,15 @@ def _statistics(options: argparse.Namespace) -> None:
 
 def _store_calls(options: argparse.Namespace) -> None:
     history = store_calls(Tables(start_session(), options.tables), options.location, options.buckets)
+    if options.namespace:
+        history.show_in(options.namespace)
     print(f"stored {history.rows.count()} calls at {options.location}")
 
 
 def _update_calls(options: argparse.Namespace) -> None:
     history = update_calls(Tables(start_session(), options.tables), options.location)
+    if options.namespace:
+        history.show_in(options.namespace)
     print(f"the calls at {options.location} are up to date, as {history.name}")
 
 
@@ -88,10 +92,11 @@ def _calls(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     tables, settings = Tables(start_session(), options.tables), _settings(options)
+    history = stored_calls(tables.spark, options.calls) if options.calls else None
     if options.since:
-        version = refresh_ship_voyages(tables, options.location, options.since, settings)
+        version = refresh_ship_voyages(tables, options.location, options.since, settings, history)
     else:
-        version = store_ship_voyages(tables, options.location, settings)
+        version = store_ship_voyages(tables, options.location, settings, history)
     print(f"published version {version.number} at {version.location}")
     ship_voyages(version).groupBy("refreshed").count().show()
 
@@ -153,6 +158,12 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--run-time", type=utc_time, default="now", help="time of the run (default: now)")
     job.add_argument("--quantity-per-report", action="store_true", help="repair each quantity from its own value")
     job.add_argument("--blank-placeholders", action="store_true", help="treat ports such as TBN as not declared")
+    job.add_argument("--calls", help="take the calls from this folder of store-calls, not from port_calls")
+
+    storing = argparse.ArgumentParser(add_help=False)
+    storing.add_argument("tables", help="folder of the input tables")
+    storing.add_argument("location", help="folder where the calls are stored")
+    storing.add_argument("--namespace", help="catalogue namespace in which all sessions find them as calls")
 
     answer = argparse.ArgumentParser(add_help=False)
     answer.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
@@ -161,7 +172,6 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     build = commands.add_parser("build", parents=[job], help="build the voyages and publish the five tables")
     build.add_argument("--namespace", help="catalogue namespace in which all sessions find the tables by name")
-    build.add_argument("--calls", help="take the calls from this folder of store-calls, not from port_calls")
     build.add_argument("--keep-workings", action="store_true", help="keep the stages, for later runs and analyses")
     build.set_defaults(command=_build)
 
@@ -179,15 +189,11 @@ def _parser() -> argparse.ArgumentParser:
     statistics.add_argument("--namespace", help="catalogue namespace for the statistics, other than the voyages' own")
     statistics.set_defaults(command=_statistics)
 
-    store = commands.add_parser("store-calls", help="store the enriched calls for reading by ship and period")
-    store.add_argument("tables", help="folder of the input tables")
-    store.add_argument("location", help="folder where the calls are stored")
+    store = commands.add_parser("store-calls", parents=[storing], help="store the enriched calls by ship and period")
     store.add_argument("--buckets", type=int, help="number of buckets (default: one for every 20 million calls)")
     store.set_defaults(command=_store_calls)
 
-    update = commands.add_parser("update-calls", help="write again only the stored months that changed input reaches")
-    update.add_argument("tables", help="folder of the input tables")
-    update.add_argument("location", help="folder where the calls are stored")
+    update = commands.add_parser("update-calls", parents=[storing], help="write only the months that a change reaches")
     update.set_defaults(command=_update_calls)
 
     calls = commands.add_parser("calls", parents=[answer], help="read the stored calls of one ship")

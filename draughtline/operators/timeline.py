@@ -47,9 +47,13 @@ class BusyKeys:
 
     def holds_row(self) -> Column:
         """Whether a row belongs to a busy key."""
+        return F.expr(self.condition())
+
+    def condition(self) -> str:
+        """The same as SQL."""
         if not self.hashes:
-            return F.lit(self.exist)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hashes))})")
+            return str(self.exist)
+        return f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hashes))})"
 
 
 @dataclass(frozen=True)

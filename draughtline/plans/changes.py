@@ -17,6 +17,7 @@ from draughtline.sources.scratch import materialize, scratch_scope
 from draughtline.sources.store import Draft, Version
 from draughtline.sources.tables import Tables
 from draughtline.voyages.catalog import select_commodity
+from draughtline.voyages.history import CallHistory
 from draughtline.voyages.links import MOVEMENT_KEY, OPEN_NOTE
 
 _SHIP_VOYAGES = "ship_voyage_versions"
@@ -42,36 +43,47 @@ def compare_voyages(before: DataFrame, after: DataFrame) -> DataFrame:
     return differing.select(*MOVEMENT_KEY, kind.alias("change_kind"), *measures)
 
 
-def store_ship_voyages(tables: Tables, location: str, settings: Settings = Settings()) -> Version:
+def store_ship_voyages(
+    tables: Tables, location: str, settings: Settings = Settings(), history: CallHistory | None = None
+) -> Version:
     """Store the voyages of all ships for later refreshes, and drop what earlier refreshes added."""
     draft = Draft(published(tables.spark, location, settings.commodity))
     with scratch_scope(tables.spark):
-        stored = draft.replace(_SHIP_VOYAGES, _ship_voyages(tables, settings, refresh=0))
+        stored = draft.replace(_SHIP_VOYAGES, _ship_voyages(tables, settings, history, refresh=0))
     draft.replace(_REPLACED_SHIPS, stored.select("imo", "refresh").limit(0))
-    return draft.publish(refresh=0, open_since=settings.open_since.isoformat())
+    return draft.publish(refresh=0, open_since=settings.open_since.isoformat(), **_calls_used(history))
 
 
-def refresh_ship_voyages(tables: Tables, location: str, since: datetime, settings: Settings = Settings()) -> Version:
+def refresh_ship_voyages(
+    tables: Tables, location: str, since: datetime, settings: Settings = Settings(), history: CallHistory | None = None
+) -> Version:
     """Replace the stored voyages of the ships with reports loaded, or calls begun, from ``since`` on.
 
     Only those ships are matched again, and only their new voyages and their numbers are written. No rule looks beyond
     one ship, so ``ship_voyages`` then equals a full run, provided that lookups, overrides and settings are unchanged
     and that no AIS row came late: calls carry no time of receipt, so a late or corrected one counts as new only if
     ``since`` reaches back to its arrival.
+
+    With a ``history``, ``since`` applies to reports only. The calls are compared with the version that the stored
+    voyages came from, so late, corrected and withdrawn ones count, as do changes to their ships and places.
     """
     draft = Draft(published(tables.spark, location, settings.commodity))
     if _SHIP_VOYAGES not in draft.base.tables:
         raise LookupError(f"no voyages are stored at {location} yet")
-    refresh = draft.base.properties["refresh"] + 1
+    stored = draft.base.properties
+    if history and stored.get("calls_location") != history.version.location:
+        raise LookupError(f"the voyages at {location} don't come from the calls at {history.version.location}")
+    refresh, moved = stored["refresh"] + 1, history and history.ships_changed_since(stored["calls_version"])
     with scratch_scope(tables.spark):
-        ships = changed_ships(tables, since, settings.commodity).withColumn("refresh", F.lit(refresh))
+        ships = changed_ships(tables, since, settings.commodity, moved).withColumn("refresh", F.lit(refresh))
         changed = draft.append(_REPLACED_SHIPS, ships, F.lit("refreshes"), _last_replacements).select("imo")
         of_changed = tables.replace(
             agent_reports=lookup(tables.agent_reports, changed, ["imo"], "left_semi", nulls_match=True),
             vessels=materialize(lookup(tables.vessels, changed, ["imo"], "left_semi"), "changed-vessels"),
         )
-        draft.append(_SHIP_VOYAGES, _ship_voyages(of_changed, settings, refresh), F.lit("refreshes"))
-    return draft.publish(refresh=refresh, open_since=settings.open_since.isoformat())
+        voyages = _ship_voyages(of_changed, settings, history and history.of_ships(changed), refresh)
+        draft.append(_SHIP_VOYAGES, voyages, F.lit("refreshes"))
+    return draft.publish(refresh=refresh, open_since=settings.open_since.isoformat(), **_calls_used(history))
 
 
 def ship_voyages(version: Version) -> DataFrame:
@@ -88,16 +100,24 @@ def ship_voyages(version: Version) -> DataFrame:
     return standing.withColumn("refreshed", refreshed).drop("refresh", "replaced_by")
 
 
-def changed_ships(tables: Tables, since: datetime, commodity: str) -> DataFrame:
-    """The ``imo`` values with a new report of the commodity or a new call. All unknown ships count as one, null."""
+def changed_ships(tables: Tables, since: datetime, commodity: str, moved: DataFrame | None = None) -> DataFrame:
+    """The ``imo`` values with a new report of the commodity or a new call. All unknown ships count as one, null.
+
+    ``moved`` holds the ships with new calls, if they are known better than by the time of arrival.
+    """
     reports = select_commodity(tables.agent_reports.where(F.col("archive_time") >= moment(since)), tables, commodity)
-    calls = lookup(tables.port_calls.where(F.col("date_arrive") >= moment(since)), tables.vessels, ["vessel"])
-    return reports.select("imo").union(calls.select("imo")).distinct()
+    if moved is None:
+        moved = lookup(tables.port_calls.where(F.col("date_arrive") >= moment(since)), tables.vessels, ["vessel"])
+    return reports.select("imo").union(moved.select("imo")).distinct()
+
+
+def _calls_used(history: CallHistory | None) -> dict[str, str | int | None]:
+    return {"calls_location": history and history.version.location, "calls_version": history and history.version.number}
 
 
 def _last_replacements(ships: DataFrame) -> DataFrame:
     return ships.groupBy("imo").agg(F.max("refresh").alias("refresh"))
 
 
-def _ship_voyages(tables: Tables, settings: Settings, refresh: int) -> DataFrame:
-    return VoyageRun(tables, settings).voyages.drop("rec_id").withColumn("refresh", F.lit(refresh))
+def _ship_voyages(tables: Tables, settings: Settings, history: CallHistory | None, refresh: int) -> DataFrame:
+    return VoyageRun(tables, settings, history=history).voyages.drop("rec_id").withColumn("refresh", F.lit(refresh))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,7 @@ from draughtline.sources.store import Version
 PUBLICATION = "publication"
 
 _HISTORY_SUFFIX = "_versions"
+_SOURCE_PROPERTY = "draughtline.source"
 
 
 class NamespaceTaken(ValueError):
@@ -59,8 +61,7 @@ class Namespace:
         if not version.tables:
             raise LookupError(f"nothing is published at {version.location}")
         self.require_free(version.location, version.tables)
-        home = text_literal(f"{version.location}/catalogue/{self.name}")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.name}` LOCATION {home}")
+        self._create(version.location)
         publication, empty = self._qualified(PUBLICATION), Version(self.spark, version.location)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {publication} AS {_describing(empty)}")
         for table in version.tables:
@@ -74,6 +75,25 @@ class Namespace:
                 f"FROM {self._qualified(table + _HISTORY_SUFFIX)} WHERE version = (SELECT version FROM {publication})"
             )
 
+    def show_query(self, name: str, statement: str, location: str) -> None:
+        """Let one more name stand for a query over what is stored at a location, which needn't be the namespace's own.
+
+        The name changes in one catalogue operation. It is refused if it stands for anything from elsewhere.
+        """
+        self._create(location)
+        # Spark would hide the location itself if it held a word such as "secret".
+        view, source = self._qualified(name), sha256(location.encode()).hexdigest()
+        if not self._exists(name):
+            self.spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('{_SOURCE_PROPERTY}' = '{source}') AS {statement}")
+        elif dict(self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(_SOURCE_PROPERTY) == source:
+            self.spark.sql(f"ALTER VIEW {view} AS {statement}")
+        else:
+            raise NamespaceTaken(f"{self.name}.{name} doesn't stand for what is stored at {location}")
+
+    def _create(self, location: str) -> None:
+        home = text_literal(f"{location}/catalogue/{self.name}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.name}` LOCATION {home}")
+
     def _add_partition(self, version: Version, table: str) -> None:
         folders = [folder for part in version.parts(table) for folder in version.folders(table, part)]
         if len(folders) != 1:

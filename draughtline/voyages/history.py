@@ -12,7 +12,7 @@ months a change reaches: the months in each input file, the calls of each ship b
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import Any
 from uuid import uuid4
@@ -24,8 +24,9 @@ from draughtline.functions.times import TICK, moment, month_start
 from draughtline.operators.joins import lookup
 from draughtline.operators.timeline import BusyKeys
 from draughtline.sources.files import Folder
-from draughtline.sources.names import text_literal
+from draughtline.sources.names import Namespace, text_literal
 from draughtline.sources.schemas import SCHEMAS
+from draughtline.sources.scratch import materialize
 from draughtline.sources.store import Draft, Version, open_version
 from draughtline.sources.tables import FILE, Tables
 from draughtline.voyages.calls import enrich_calls
@@ -33,6 +34,7 @@ from draughtline.voyages.layout import CALL_KEY, TRACK, ByShip, Layout
 
 # One task reads a whole bucket, of about half a gigabyte.
 ROWS_PER_BUCKET = 20_000_000
+CALLS = "calls"
 
 _PERIOD = "period"
 _ORDER = ("imo", "date_arrive", "poi")
@@ -42,17 +44,22 @@ _FILE_MONTHS, _SHIP_MONTHS, _PLACES = "file_months", "ship_months", "places"
 
 @dataclass(frozen=True)
 class CallHistory:
-    """The stored ``rows``, with their ``track`` and ``period``, and the ``layout`` that steps on them may rely on.
-
-    ``name`` is their table's in the catalogue, and stands for just these rows. Its ``carried`` months were taken over
-    from an earlier table without being written again.
-    """
+    """The stored ``rows``, with their ``track`` and ``period``, and the ``layout`` that steps on them may rely on."""
 
     rows: DataFrame
     layout: Layout
     busy: BusyKeys
-    name: str
-    carried: tuple[date, ...]
+    version: Version
+
+    @property
+    def name(self) -> str:
+        """That of the table in the catalogue. It never stands for any other rows."""
+        return self.version.properties["name"]
+
+    @property
+    def carried(self) -> tuple[date, ...]:
+        """The months that were taken over from an earlier table without being written again."""
+        return tuple(map(date.fromisoformat, sorted(_carried(self.version))))
 
     @property
     def enriched(self) -> DataFrame:
@@ -78,6 +85,34 @@ class CallHistory:
             calls = calls.where((period <= (end - TICK).date()) & (arrival < moment(end)))
         return calls.drop(TRACK, _PERIOD)
 
+    def of_ships(self, ships: DataFrame) -> CallHistory:
+        """The history of just the ships with these ``imo`` values, copied out in one scan."""
+        rows = materialize(lookup(self.rows, ships, ["imo"], "left_semi"), "chosen-calls")
+        return replace(self, rows=rows, layout=Layout())
+
+    def ships_changed_since(self, version: int) -> DataFrame:
+        """The ``imo`` values with a call that came, went or changed since an earlier version, however old the call.
+
+        Only the months that were written since are read. All unknown ships count as one, null.
+        """
+        earlier = stored_calls(self.version.spark, self.version.location, version)
+        rewritten = _month_folders(self.version).items() ^ _month_folders(earlier.version).items()
+        reached = F.col(_PERIOD).isin({date.fromisoformat(month) for month, _ in rewritten})
+        signed = self.rows.withColumn("sign", F.lit(1)).unionByName(earlier.rows.withColumn("sign", F.lit(-1)))
+        balance = signed.where(reached).groupBy(*self.enriched.columns).agg(F.sum("sign").alias("gained"))
+        return balance.where("gained <> 0").select("imo").distinct()
+
+    def show_in(self, namespace: str) -> None:
+        """Let every session query these calls as ``<namespace>.calls``, in place of any earlier version of them.
+
+        A filter on ``period``, the first day of the month of arrival, skips months, and one such as ``imo = 9000001``
+        skips the other ships' buckets.
+        """
+        # Every row meets this condition. Given a value of imo, Spark reduces it to a filter on the bucket column.
+        on_track = f"{TRACK} = CASE WHEN imo IS NULL OR {self.busy.condition()} THEN {TRACK} ELSE imo END"
+        statement = f"SELECT * EXCEPT ({TRACK}) FROM {self.name} WHERE {on_track}"
+        Namespace(self.version.spark, namespace).show_query(CALLS, statement, self.version.location)
+
 
 def store_calls(tables: Tables, location: str, buckets: int | None = None) -> CallHistory:
     """Store every enriched call at ``location``, in place of those stored before. A stopped call changes nothing.
@@ -181,7 +216,7 @@ def _publish(draft: Draft, tables: Tables, busy: BusyKeys, buckets: int, carried
 
 def _history(version: Version) -> CallHistory:
     spark, stored = version.spark, version.properties
-    name, carried = stored["name"], stored.get("carried", {})
+    name = stored["name"]
     if not spark.catalog.tableExists(name):
         # Under a name of its own until it has its partitions, so that nobody finds it empty.
         entered = f"entering_{uuid4().hex}"
@@ -191,11 +226,10 @@ def _history(version: Version) -> CallHistory:
             {"path": f"{version.location}/{name}"},
         )
         spark.catalog.recoverPartitions(entered)
-        _add_months(spark, entered, version.location, carried)
+        _add_months(spark, entered, version.location, _carried(version))
         spark.sql(f"ALTER TABLE {entered} RENAME TO {name}")
     busy = BusyKeys(("imo",), None if stored["busy"] is None else tuple(stored["busy"]))
-    layout = Layout() if stored["flooded"] else ByShip(busy)
-    return CallHistory(spark.table(name), layout, busy, name, tuple(map(date.fromisoformat, sorted(carried))))
+    return CallHistory(spark.table(name), Layout() if stored["flooded"] else ByShip(busy), busy, version)
 
 
 def _add_months(spark: SparkSession, table: str, location: str, folders: Mapping[str, str]) -> None:
@@ -208,7 +242,11 @@ def _month_folders(version: Version) -> dict[str, str]:
     """For each stored month, the name of the table in whose folder it lies."""
     name = version.properties["name"]
     own = Folder(version.spark, f"{version.location}/{name}").names(f"{_PERIOD}=*")
-    return version.properties["carried"] | {folder.partition("=")[2]: name for folder in own}
+    return _carried(version) | {folder.partition("=")[2]: name for folder in own}
+
+
+def _carried(version: Version) -> dict[str, str]:
+    return version.properties.get("carried", {})
 
 
 def _values(rows: DataFrame, column: str) -> set[Any]:

@@ -1,5 +1,6 @@
 """The calls stored by ship and period: what is read of them, what is shuffled, and that no result changes."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -7,15 +8,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from draughtline import Tables, VoyageRun, cli, publish_voyages, store_calls, stored_calls
+from draughtline import Tables, VoyageRun, cli, publish_voyages, published, store_calls, stored_calls
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
+from draughtline.plans.changes import ship_voyages
 from draughtline.session import configured
 from draughtline.sources.store import Draft, open_version
 from draughtline.traffic.utilisation import fleet_months
 from draughtline.voyages import calls, discharges, reports
 from draughtline.voyages.layout import ByShip
 from tests.odd_tables import odd_tables
-from tests.small_world import BERTH, DROP, FAR, HOME, LEVEL, RISE, call, write_world
+from tests.small_world import BERTH, DROP, FAR, HOME, LEVEL, RISE, call, report, write_world
 from tests.support import assert_same_rows, scanned_rows, shuffles_above, sql, stated, tuples, write_rows
 from tests.test_publishing import STATEMENTS
 
@@ -42,6 +44,11 @@ def bucket_sizes(rows):
     return Counter(tuples(rows.select(F.regexp_extract(F.input_file_name(), r"_(\d+)\.c000", 1))))
 
 
+def buckets_opened(rows):
+    tasks = rows._jdf.queryExecution().executedPlan().collectLeaves().head().inputRDD().partitions()
+    return {re.search(r"_(\d+)\.c000", file.urlEncodedPath())[1] for task in tasks for file in task.files()}
+
+
 def test_every_call_is_stored_and_the_busy_ship_lies_in_all_buckets(history, odd_folder):
     assert_same_rows(history.enriched, stated(odd_folder, "enrich_port_calls"))
     busy = bucket_sizes(history.of_ship(BUSY_SHIP))
@@ -59,6 +66,16 @@ def test_one_ship_and_period_reads_few_of_the_calls(history, odd_folder, imo, mo
     assert scanned_rows(history.of_ship(imo, start, end)) < most_read * history.rows.count()
 
 
+def test_plain_sql_by_name_reads_one_bucket_of_an_ordinary_ship(spark, history, odd_folder):
+    reader = spark.newSession()
+    history.show_in("ais")
+    assert_same_rows(reader.table("ais.calls").drop("period"), stated(odd_folder, "enrich_port_calls"))
+    for imo, buckets in ((ORDINARY_SHIP, 1), (BUSY_SHIP, BUCKETS)):
+        found = reader.sql(f"SELECT * EXCEPT (period) FROM ais.calls WHERE imo = {imo}")
+        assert len(buckets_opened(found)) == buckets
+        assert Counter(tuples(found)) == Counter(sql(odd_folder, f"SELECT * FROM enrich_port_calls WHERE imo = {imo}"))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_no_call_is_shuffled_on_the_way_to_its_visit(spark, history, odd_folder):
     # Only the lookups of fixed size are broadcast, as with a fleet too large for that.
@@ -147,3 +164,25 @@ def test_storing_again_replaces_the_calls_unless_it_stops(spark, tmp_path, monke
     assert stored_calls(spark, location).rows.count() == 0
     store_calls(tables, location)
     assert stored_calls(spark, location).rows.count() == 1
+
+
+def test_a_refresh_from_stored_calls_takes_in_a_call_of_long_ago(spark, tmp_path, monkeypatch):
+    ships = [{"vessel": "SHIP", "imo": 1}, {"vessel": "OTHER", "imo": 2}]
+    loadings = [{**report("LOAD", HOME, 10), **ship} for ship in ships]
+    stays = [{**call(FAR, 30, DROP), "vessel": ship["vessel"]} for ship in ships]
+    folder = write_world(tmp_path / "tables", vessels=ships, agent_reports=loadings, port_calls=stays)
+    location, stored = str(tmp_path / "voyages"), str(tmp_path / "calls")
+    monkeypatch.setattr(cli, "start_session", lambda: spark)
+
+    def refreshed(*options):
+        cli.main(["update-calls", folder, stored])
+        cli.main(["refresh", folder, location, "--run-time", "2025-01-01", "--calls", stored, *options])
+        return sorted(tuples(ship_voyages(published(spark, location)).select("imo", "poi_arrive", "refreshed")))
+
+    assert refreshed() == [(1, FAR, False), (2, FAR, False)]
+    late = {**call(BERTH, 20, DROP), "vessel": "SHIP"}
+    write_rows(tmp_path / "tables" / "port_calls.parquet", "port_calls", [*stays, late])
+    assert refreshed("--since", "2024-12-31") == [(1, BERTH, True), (2, FAR, False)]
+    store_calls(Tables(spark, folder), others := str(tmp_path / "others"))
+    with pytest.raises(LookupError, match="don't come from the calls"):
+        cli.main(["refresh", folder, location, "--calls", others, "--since", "2024-12-31"])

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from datetime import date
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from draughtline import Settings, Tables, cli, store_calls, stored_calls, update
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans.workings import Workings
 from draughtline.session import configured
+from draughtline.sources.names import NamespaceTaken
 from draughtline.sources.store import Draft, open_version
 from draughtline.voyages.calls import enrich_calls
 from draughtline.voyages.layout import TRACK, ByShip
@@ -149,3 +151,25 @@ def test_workings_stand_as_long_as_the_stored_calls_do(spark, deliveries, tmp_pa
     assert digest() == before
     deliveries.deliver("april", [stay("ONE", 100)])
     assert digest() != before
+
+
+def test_the_ships_that_changed_between_two_versions(deliveries):
+    deliveries.deliver("january", [stay("ONE", 3), stay("TWO", 4)])
+    assert tuples(deliveries.updated().ships_changed_since(1)) == [(2,)]
+    deliveries.lookup("vessels", [*SHIPS, {"vessel": "NEW", "imo": 3}])
+    history = deliveries.updated()
+    since = [{imo for (imo,) in tuples(history.ships_changed_since(version))} for version in (1, 2, 3)]
+    assert since == [{2, 3, None}, {3, None}, set()]
+
+
+def test_another_session_finds_the_latest_calls_by_name(spark, deliveries, tmp_path, monkeypatch):
+    reader, namespace = spark.newSession(), f"ais_{uuid4().hex}"
+    stored_calls(spark, deliveries.location).show_in(namespace)
+    assert reader.table(f"{namespace}.calls").count() == 7
+    deliveries.deliver("flood", [stay("TWO", 5)] * 30)
+    monkeypatch.setattr(cli, "start_session", lambda: spark)
+    cli.main(["update-calls", str(deliveries.folder), deliveries.location, "--namespace", namespace])
+    by_ship = f"SELECT imo, count(*) FROM {namespace}.calls GROUP BY imo"
+    assert dict(tuples(reader.sql(by_ship))) == {1: 3, 2: 33, None: 1}
+    with pytest.raises(NamespaceTaken, match="elsewhere"):
+        store_calls(deliveries.tables(), str(tmp_path / "elsewhere")).show_in(namespace)
