@@ -1,12 +1,15 @@
 """Joins that one very frequent key can't stall.
 
 A side is broadcast only after its size was checked against ``spark.sql.autoBroadcastJoinThreshold``. Beyond that,
-Spark shuffles both sides and splits the oversized partitions.
+Spark shuffles both sides and splits the oversized partitions. Tables that have no such key, and lie in the same
+buckets, are joined without a shuffle inside ``clustered_by``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +19,50 @@ from draughtline.functions.times import period_number
 
 Span = tuple[Column, Column]
 
+_cluster: ContextVar[str | None] = ContextVar("cluster", default=None)
+
+
+@contextmanager
+def clustered_by(column: str | None) -> Iterator[None]:
+    """Shape the joins and groups defined in the block for tables in buckets of ``column``; ``None`` for any tables.
+
+    Spark leaves a bucketed side of a join where it is only if the bucket column is the join's whole key. So further
+    keys are compared among all pairs of rows with one value of the column, and no value may be null or very frequent.
+    """
+    outer = _cluster.set(column)
+    try:
+        yield
+    finally:
+        _cluster.reset(outer)
+
+
+def cluster_key(*keys: str) -> list[str]:
+    """The ``keys`` and any column of ``clustered_by``. They must determine it, so that their groups stay the same."""
+    column = _cluster.get()
+    return [column, *keys] if column and column not in keys else list(keys)
+
+
+def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows, with all those of one ``cluster_key`` in the same partition."""
+    return rows if _cluster.get() else rows.repartition(*keys)
+
+
+def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on columns of the same name, which keeps clustered tables in their buckets."""
+    if _cluster.get() not in keys:
+        return rows.join(table, list(keys), how)
+    renamed = {key: f"_joined_{key}" for key in keys}
+    return rows.join(table.withColumnsRenamed(renamed), equal_keys(renamed), how).drop(*renamed.values())
+
+
+def equal_keys(pairs: dict[str, str]) -> list[Column]:
+    """The join conditions that each column equals its partner. With a clustering column, only that is the key."""
+    keys = [_cluster.get()] if _cluster.get() in pairs else pairs
+    return [
+        F.col(one) == F.col(other) if one in keys else F.col(one).between(F.col(other), F.col(other))
+        for one, other in pairs.items()
+    ]
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -27,6 +74,8 @@ def lookup(
     one shuffle. Null-safe equality is partitioned differently, which gives the join a shuffle of its own.
     """
     if not nulls_match:
+        if _cluster.get() in keys:
+            return join_on(rows, table, keys, how)
         table = having_values(table, *keys)
         if how in ("inner", "left_semi"):
             rows = having_values(rows, *keys)
@@ -87,7 +136,14 @@ def overlap_join(
 
     A left row uses the narrowest of ``cell_widths`` that is as long as its span, or else the widest, and right rows
     are sent once per width. That pays only for keys with many rows, so those that aren't ``dense`` use the widest.
+    Clustered tables have no such keys, and meet in their buckets without cells.
     """
+    overlap = (F.col("_left_start") <= F.col("_right_end")) & (F.col("_right_start") <= F.col("_left_end"))
+    helpers = [f"{side}_{name}" for side in ("_left", "_right") for name in ("start", "end", "cell")]
+    if _cluster.get() in keys:
+        pairs = join_on(_bounded(left, left_span, "_left"), _bounded(right, right_span, "_right"), keys)
+        return pairs.where(overlap).drop(*helpers)
+
     *narrower, widest = sorted(int(width.total_seconds()) for width in cell_widths)
     length, dense = (left_span[1] - left_span[0]).cast("long"), F.lit(dense)
     fitting = F.coalesce(*(F.when(dense & (length <= width), width) for width in narrower), F.lit(widest))
@@ -95,15 +151,17 @@ def overlap_join(
     left = _in_cells(left.withColumn("_width", fitting), left_span, "_left")
     right = _in_cells(right.withColumn("_width", F.explode(widths)), right_span, "_right")
 
-    overlap = (F.col("_left_start") <= F.col("_right_end")) & (F.col("_right_start") <= F.col("_left_end"))
     first_shared_cell = F.col("_cell") == F.greatest("_left_cell", "_right_cell")
-    helpers = [f"{side}_{name}" for side in ("_left", "_right") for name in ("start", "end", "cell")]
     pairs = left.join(right, [*keys, "_width", "_cell"]).where(overlap & first_shared_cell)
     return pairs.drop("_width", "_cell", *helpers)
 
 
-def _in_cells(rows: DataFrame, span: Span, side: str) -> DataFrame:
+def _bounded(rows: DataFrame, span: Span, side: str) -> DataFrame:
     start, end = span
+    return rows.where(start <= end).withColumns({f"{side}_start": start, f"{side}_end": end})
+
+
+def _in_cells(rows: DataFrame, span: Span, side: str) -> DataFrame:
     first, last = (period_number(time, F.col("_width")) for time in span)
-    bounded = rows.where(start <= end).withColumns({f"{side}_start": start, f"{side}_end": end, f"{side}_cell": first})
+    bounded = _bounded(rows, span, side).withColumn(f"{side}_cell", first)
     return bounded.withColumn("_cell", F.explode(F.sequence(f"{side}_cell", last)))

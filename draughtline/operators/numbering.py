@@ -6,10 +6,10 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from draughtline.operators.joins import spread
+from draughtline.operators.joins import cluster_key, join_on, spread
 from draughtline.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the row's position within its partition in this many low bits.
@@ -35,6 +35,22 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     return placed.select((start + position).alias(name), *rows.columns)
 
 
+def hand_out_ids(rows: DataFrame, order: Sequence[str], ids: DataFrame, name: str) -> DataFrame:
+    """Give the rows, in ascending ``order`` with nulls last, the ascending values of the column ``name`` of ``ids``.
+
+    There must be as many ids as rows. Inside ``clustered_by``, that holds for each value of the column on its own.
+    """
+    cluster = cluster_key()
+
+    def placed(table: DataFrame, by: Sequence[str]) -> DataFrame:
+        if not cluster:
+            return number_rows(table, by, "_turn")
+        ordered = Window.partitionBy(*cluster).orderBy(*map(F.asc_nulls_last, by))
+        return table.withColumn("_turn", F.row_number().over(ordered))
+
+    return join_on(placed(rows, order), placed(ids.select(*cluster, name), [name]), [*cluster, "_turn"]).drop("_turn")
+
+
 def repeat_rows(rows: DataFrame) -> DataFrame:
     """Write each row as often as its column ``copies``, at least 1, says.
 

@@ -32,14 +32,21 @@ class BusyKeys:
     hashes: tuple[int, ...] | None = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> BusyKeys:
+    def measure(
+        cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None, limit: int | None = None
+    ) -> BusyKeys:
         """Count the rows per key, or add up their ``weight``. If the busy keys are too many to list, all are busy."""
-        limit = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+        limit = limit or int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
         size = F.sum(weight) if weight else F.count("*")
         sizes = having_values(rows, *columns).groupBy(F.xxhash64(*columns).alias("hash")).agg(size.alias("size"))
         busy = sizes.where(F.col("size") > limit).orderBy("hash").take(MAX_LISTED_KEYS + 1)
         return cls(tuple(columns), tuple(row.hash for row in busy) if len(busy) <= MAX_LISTED_KEYS else None)
 
+    def __or__(self, others: BusyKeys) -> BusyKeys:
+        if self.hashes is None or others.hashes is None:
+            return BusyKeys(self.columns, None)
+        return BusyKeys(self.columns, tuple(sorted({*self.hashes, *others.hashes})))
+
     @property
     def exist(self) -> bool:
         """Whether any key is busy."""

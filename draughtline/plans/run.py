@@ -3,30 +3,42 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial, reduce, wraps
+from operator import attrgetter
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draughtline.functions.text import DISCHARGE, LOAD
-from draughtline.operators.joins import having_values
+from draughtline.operators.joins import cluster_key, clustered_by, fits_broadcast, having_values, join_on
 from draughtline.operators.timeline import BusyKeys
 from draughtline.plans.workings import LOOKUPS, STAGES, Workings
 from draughtline.session import side_by_side
 from draughtline.settings import Settings
-from draughtline.sources.scratch import materialize
+from draughtline.sources.buckets import Buckets
+from draughtline.sources.scratch import materialize, scratch_path
 from draughtline.sources.store import Version
 from draughtline.sources.tables import Tables
 from draughtline.voyages import calls, cleanup, discharges, loadings, outputs, reports
+from draughtline.voyages.catalog import select_commodity
 from draughtline.voyages.history import CallHistory
 from draughtline.voyages.layout import Layout
 from draughtline.voyages.links import OPEN_NOTE, combine_links
 from draughtline.voyages.manual import manual_links
 from draughtline.voyages.rules import DISCHARGE_RULES, LOADING_RULES, strictest, unless_settled
 
+# The calls and reports in one bucket of ordinary ships: few enough for a task to match them in memory.
+ROWS_PER_BUCKET = 600_000
+_LEAST_BUCKET_ROWS = 20_000
+# Joins within a bucket compare each report with the other rows of its ship, so a ship with more counts as busy.
+MOST_SHIP_REPORTS = 2_000
+
+_SHIP_TABLES = ("vessels", "vessel_tonnage", "voyage_overrides")
+
 # What matching needs to know of a report. The free text about the parties, often long, stays behind.
 _MATCHING_COLUMNS = (
     "rec_id",
@@ -54,12 +66,27 @@ def _stage(build: Callable[[VoyageRun], Any]) -> property:
         name = build.__name__
         with run._locks[name]:
             if name not in run._stages:
-                run._stages[name] = build(run)
+                with clustered_by(run._buckets and run._buckets.column):
+                    run._stages[name] = build(run)
             return run._stages[name]
 
     return property(built)
 
 
+def _united(parts: Sequence[VoyageRun], step: Callable[[VoyageRun], DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, side_by_side(parts[0].tables.spark, *(partial(step, part) for part in parts)))
+
+
+def _ship_stage(build: Callable[[VoyageRun], DataFrame]) -> property:
+    """A stage in which no ship's rows depend on another's, so that each part of a run can build its own."""
+
+    @wraps(build)
+    def combined(run: VoyageRun) -> DataFrame:
+        return _united(run._parts, attrgetter(build.__name__)) if run._parts else build(run)
+
+    return _stage(combined)
+
+
 def _stored_stage(build: Callable[[VoyageRun], DataFrame]) -> property:
     """A stage that is written as a table: among the run's workings if it keeps them, else to the checkpoint folder."""
 
@@ -67,9 +94,9 @@ def _stored_stage(build: Callable[[VoyageRun], DataFrame]) -> property:
     def stored(run: VoyageRun) -> DataFrame:
         if run._workings:
             return run._workings.table(build.__name__, partial(build, run))
-        return materialize(build(run), build.__name__)
+        return run.store(build(run), build.__name__)
 
-    return _stage(stored)
+    return _ship_stage(stored)
 
 
 class VoyageRun:
@@ -80,8 +107,13 @@ class VoyageRun:
     stage of that name, to match reports that were corrected after they got their ids. With a ``history``, the calls
     are taken from there, and go from their buckets to their visits without a shuffle or an intermediate table. With
     ``workings``, the shared stages are kept there instead, and those that are there already aren't built again.
+
+    With too many calls to broadcast, a run has two parts. The calls and reports of ordinary ships are dealt into
+    buckets by ship once, and stay there through all stages. Only busy and unknown ships are shuffled step by step.
     """
 
+    _buckets: Buckets | None = None
+
     def __init__(
         self,
         tables: Tables,
@@ -95,6 +127,7 @@ class VoyageRun:
         self.tables = tables.replace(port_calls=history.port_calls) if history else tables
         self.settings = settings
         self.layout = history.layout if history else Layout()
+        self._corrected = numbered
         self._history = history
         self._workings = workings
         self._stages: dict[str, Any] = {} if numbered is None else {"numbered": numbered}
@@ -114,29 +147,67 @@ class VoyageRun:
         lookups = Tables(publication.spark, **{name: workings.read(name) for name in LOOKUPS})
         run = cls(lookups, Settings.from_description(record["settings"]))
         busy = BusyKeys(("imo",), None if record["busy"] is None else tuple(record["busy"]))
-        run._stages.update({name: workings.read(name) for name in STAGES}, busy=busy)
+        parts = [replace(workings, digests=digests) for digests in record.get("parts", ())] or [workings]
+        stages = {name: reduce(DataFrame.unionByName, (part.read(name) for part in parts)) for name in STAGES}
+        run._stages.update(stages, busy=busy, _parts=())
         return run
 
     def finish_workings(self) -> dict[str, Any] | None:
         """Keep whatever ``behind`` needs and isn't kept yet, and return the record by which it finds all of that."""
         if not self._workings:
             return None
-        sources = {**dict.fromkeys(LOOKUPS, self.tables), **dict.fromkeys(STAGES, self)}
-        jobs = (partial(self._workings.table, name, partial(getattr, source, name)) for name, source in sources.items())
+        jobs = [partial(self._workings.table, name, partial(getattr, self.tables, name)) for name in LOOKUPS]
+        for run in self._parts or [self]:
+            jobs += [partial(run._workings.table, name, partial(getattr, run, name)) for name in STAGES]
         side_by_side(self.tables.spark, *jobs)
-        return {"digests": self._workings.digests, "settings": self.settings.described(), "busy": self.busy.hashes}
+        return {
+            "digests": self._workings.digests,
+            "parts": [part._workings.digests for part in self._parts],
+            "settings": self.settings.described(),
+            "busy": self.busy.hashes,
+        }
 
     def build(self, *stages: str) -> None:
         """Build the named stages side by side, which is faster than asking for one after the other."""
         side_by_side(self.tables.spark, *(partial(getattr, self, name) for name in stages if name not in self._stages))
 
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table that has the column ``imo``, in the buckets of the run if it has any."""
+        if self._buckets:
+            return self._buckets.write(rows, scratch_path(self.tables.spark, name))
+        return materialize(rows, name)
+
+    @_stage
+    def _divisible(self) -> bool:
+        return not (self._history or fits_broadcast(self.tables.port_calls))
+
+    @_stage
+    def _parts(self) -> tuple[VoyageRun, ...]:
+        if not self._divisible or self.busy.hashes is None:
+            return ()
+        ordinary = f"imo IS NOT NULL AND NOT ({self.busy.condition()})"
+        buckets = Buckets("imo", self._bucket_count(), ("rec_id", "date_arrive"))
+        return _Part(self, f"NOT ({ordinary})"), _Part(self, ordinary, buckets)
+
+    def _bucket_count(self) -> int:
+        cores = self.tables.spark.sparkContext.defaultParallelism
+        rows = self.tables.port_calls.count() + self.tables.agent_reports.count()
+        return min(cores * (1 + rows // (cores * ROWS_PER_BUCKET)), 2 + rows // _LEAST_BUCKET_ROWS)
+
     @_stage
     def numbered(self) -> DataFrame:
         """The reports of the commodity as written, with their ids."""
+        # Numbering needs no calls, so it is no reason to divide a run that isn't divided yet.
+        if parts := self._stages.get("_parts"):
+            return _united(parts, attrgetter("numbered"))
         number = partial(reports.number_reports, self.tables, self.settings)
         return self._workings.table("numbered", number) if self._workings else number()
 
     @_stage
+    def _report_ids(self) -> DataFrame:
+        return reports.report_ids(self.tables, self.settings)
+
+    @_ship_stage
     def prepared(self) -> DataFrame:
         """The reports with repaired quantity and direction, and their side."""
         self.build("numbered", "tracked_calls")
@@ -148,17 +219,19 @@ class VoyageRun:
         """The prepared reports, cut down to what matching needs."""
         return reports.with_declared_name(self.prepared).select(*_MATCHING_COLUMNS)
 
-    @_stage
+    @_ship_stage
     def declared(self) -> DataFrame:
         """The briefs that have a side, once for each place that their declared port may mean."""
         return reports.resolve_declared(self.briefs, self.tables)
 
     @_stage
     def tracked_calls(self) -> DataFrame:
-        """The classified calls of all ships whose number is known. No other stage reads the input's calls."""
+        """The classified calls of all ships whose number is known. No other stage reads the input's calls in full."""
         if self._history is None:
+            if self._parts:
+                return _united(self._parts, attrgetter("tracked_calls"))
             track = partial(calls.cargo_calls, self.tables, self.settings)
-            return self._workings.table("tracked_calls", track) if self._workings else materialize(track(), "calls")
+            return self._workings.table("tracked_calls", track) if self._workings else self.store(track(), "calls")
         sized = self.layout.with_tonnage(having_values(self._history.rows, "imo"), self.tables.vessel_tonnage)
         return calls.with_cargo_signs(sized, self.tables.place_cargo, self.settings)
 
@@ -175,7 +248,11 @@ class VoyageRun:
     @_stage
     def busy(self) -> BusyKeys:
         """The ships whose history must be spread over many tasks."""
-        sources = (self.tracked_calls, self.tables.agent_reports, self.tables.voyage_overrides)
+        reported = self.tables.agent_reports if self._corrected is None else self._corrected
+        if self._divisible:
+            much_reported = BusyKeys.measure(reported, ["imo"], limit=MOST_SHIP_REPORTS)
+            return calls.busy_ships(self.tables, reported, self.tables.voyage_overrides) | much_reported
+        sources = (self.tracked_calls, reported, self.tables.voyage_overrides)
         return BusyKeys.measure(reduce(DataFrame.union, (rows.select("imo") for rows in sources)), ["imo"])
 
     @_stored_stage
@@ -183,13 +260,13 @@ class VoyageRun:
         """The links entered by hand."""
         return manual_links(self.briefs, self.tables.voyage_overrides)
 
-    @_stage
+    @_ship_stage
     def discharge_anchors(self) -> DataFrame:
         """The first call that each discharge rule finds for each loading."""
         self.build("declared", "unloading_visits", "busy")
         return discharges.discharge_anchors(self.declared, self.unloading_visits, self.busy, self.settings)
 
-    @_stage
+    @_ship_stage
     def loading_anchors(self) -> DataFrame:
         """The last call that each loading rule finds for each discharge."""
         self.build("declared", "loading_calls", "busy")
@@ -200,18 +277,18 @@ class VoyageRun:
         """The anchors of the strictest rule that finds a discharge, whatever was entered by hand."""
         return strictest(self.discharge_anchors)
 
-    @_stage
+    @_ship_stage
     def first_discharges(self) -> DataFrame:
         """The best anchors that stand. Next to a manual link only the strictest rule counts."""
         self.build("best_discharge_anchors", "manual")
         return unless_settled(self.best_discharge_anchors, self.manual, DISCHARGE_RULES[0])
 
-    @_stage
+    @_ship_stage
     def matched_discharges(self) -> DataFrame:
         """The links that the discharge rules add to the manual ones."""
         return discharges.discharge_links(self.first_discharges, self.unloading_visits, self.settings)
 
-    @_stage
+    @_ship_stage
     def intermediate(self) -> DataFrame:
         """The links to discharges on the way to each report's first arrival."""
         arrivals = combine_links(self.first_discharges, self.manual, also=("port_country",))
@@ -224,7 +301,7 @@ class VoyageRun:
         visits = discharges.arrival_visits(self.unloading_visits, self.manual, self.tracked_calls, self.layout)
         return discharges.mark_false_discharges(links, visits, self.busy)
 
-    @_stage
+    @_ship_stage
     def forward(self) -> DataFrame:
         """The screened links without the false discharges."""
         return self.screened.where(F.col("false_calls") == 0).drop("false_calls")
@@ -232,10 +309,10 @@ class VoyageRun:
     @_stored_stage
     def matched_loadings(self) -> DataFrame:
         """The links of the strictest rule that finds a loading, whatever was entered by hand."""
-        anchors = materialize(strictest(self.loading_anchors), "loading-anchors")
+        anchors = self.store(strictest(self.loading_anchors), "loading-anchors")
         return loadings.loading_links(anchors, self.loading_calls, self.settings)
 
-    @_stage
+    @_ship_stage
     def backward(self) -> DataFrame:
         """The links that the loading rules add. Next to a forward link only the strictest rule counts."""
         self.build("forward", "matched_loadings")
@@ -247,17 +324,17 @@ class VoyageRun:
         links = cleanup.mark_duplicates(combine_links(self.backward, self.forward), self.briefs)
         return cleanup.with_report_extent(links, self.busy)
 
-    @_stage
+    @_ship_stage
     def originals(self) -> DataFrame:
         """The marked links without the duplicates."""
         return self.marked.where(~F.col("duplicate"))
 
-    @_stage
+    @_ship_stage
     def under_way(self) -> DataFrame:
         """The links of recent loadings whose ship is still at sea."""
         return cleanup.open_links(self.originals, self.briefs, self.tracked_calls, self.settings)
 
-    @_stage
+    @_ship_stage
     def trimmed(self) -> DataFrame:
         """All links that stand, after shuttles' next voyages are cut off."""
         closed = cleanup.trim_shuttles(self.originals, self.tracked_calls, self.busy, self.settings)
@@ -268,17 +345,17 @@ class VoyageRun:
         """The final links, each with its share of the report's quantity."""
         return cleanup.share_quantity(self.trimmed, self.briefs, self.busy)
 
-    @_stage
+    @_ship_stage
     def open_cargoes(self) -> DataFrame:
         """The final links that are open voyages."""
         return self.shared.where(F.col("note") == OPEN_NOTE)
 
-    @_stage
+    @_ship_stage
     def discarded(self) -> DataFrame:
         """The links thrown out as duplicates or false discharges."""
         return outputs.discarded_links(self.marked, self.screened)
 
-    @_stage
+    @_ship_stage
     def outcomes(self) -> DataFrame:
         """The briefs with what became of each."""
         return outputs.report_outcomes(self.shared, self.discarded, self.briefs)
@@ -286,26 +363,26 @@ class VoyageRun:
     @_stored_stage
     def set_aside(self) -> DataFrame:
         """The reports that aren't published or lost a link, in full. Their long columns are fetched once for all."""
-        briefs = self.outcomes.where(~F.col("published") | F.col("discarded"))
-        repaired = briefs.select("rec_id", "quantity", "direction", "side", "published", "duplicate")
-        return self.numbered.drop("quantity", "direction").join(repaired, "rec_id")
+        briefs, key = self.outcomes.where(~F.col("published") | F.col("discarded")), cluster_key("rec_id")
+        repaired = briefs.select(*key, "quantity", "direction", "side", "published", "duplicate")
+        return join_on(self.numbered.drop("quantity", "direction"), repaired, key)
 
-    @_stage
+    @_ship_stage
     def voyages(self) -> DataFrame:
         """The voyage table."""
         return outputs.voyage_table(self.shared, self.numbered, self.tables, self.settings.run_time)
 
-    @_stage
+    @_ship_stage
     def discards(self) -> DataFrame:
         """The voyage rows thrown out as false discharges or duplicates."""
         return outputs.discard_table(self.discarded, self.set_aside, self.tables, self.settings.run_time)
 
-    @_stage
+    @_ship_stage
     def unmatched_loads(self) -> DataFrame:
         """The loading reports for which no voyage was found."""
         return outputs.unmatched_table(self.set_aside, self.tables, LOAD)
 
-    @_stage
+    @_ship_stage
     def unmatched_discharges(self) -> DataFrame:
         """The discharge reports for which no loading was found."""
         return outputs.unmatched_table(self.set_aside, self.tables, DISCHARGE)
@@ -314,3 +391,33 @@ class VoyageRun:
     def coverage(self) -> DataFrame:
         """This run's entry for the coverage log."""
         return outputs.coverage_entry(self.set_aside, self.briefs, self.settings.run_time)
+
+
+class _Part(VoyageRun):
+    """The run of the ships that meet a condition on ``imo``. Their reports keep the ids of the whole run.
+
+    Only known ships that aren't busy may be given ``buckets``.
+    """
+
+    _divisible = False
+
+    def __init__(self, whole: VoyageRun, ships: str, buckets: Buckets | None = None) -> None:
+        own = {name: getattr(whole.tables, name).where(ships) for name in _SHIP_TABLES}
+        if not buckets:
+            # Once stored, these few rows have a size by which Spark broadcasts them.
+            own = {name: materialize(rows, name) for name, rows in own.items()}
+        workings = whole._workings and whole._workings.of_part(ships, buckets)
+        super().__init__(whole.tables.replace(**own), whole.settings, workings=workings)
+        self._whole, self._ships, self._buckets = whole, ships, buckets
+        self._stages["busy"] = BusyKeys() if buckets else whole.busy
+
+    @_stored_stage
+    def numbered(self) -> DataFrame:
+        """The numbered reports of these ships."""
+        if self._whole._corrected is not None:
+            return self._whole._corrected.where(self._ships)
+        own = select_commodity(self.tables.agent_reports.where(self._ships), self.tables, self.settings.commodity)
+        ids = self._whole._report_ids.where(self._ships)
+        if self._buckets:
+            own, ids = self._buckets.dealt(own), self._buckets.dealt(ids)
+        return reports.with_report_ids(own, ids)

@@ -12,12 +12,14 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from draughtline.settings import Settings
+from draughtline.sources.buckets import Buckets
 from draughtline.sources.schemas import SCHEMAS
 from draughtline.sources.store import ConcurrentWrite, Draft, Version, open_version
 from draughtline.sources.tables import Tables
@@ -55,6 +57,7 @@ class Workings:
     spark: SparkSession
     location: str
     digests: Mapping[str, str]
+    buckets: Buckets | None = None
 
     @classmethod
     def of(cls, tables: Tables, settings: Settings, location: str, history: CallHistory | None = None) -> Workings:
@@ -67,27 +70,44 @@ class Workings:
         }
         return cls(tables.spark, location, stages | {name: _digest(files[name]) for name in LOOKUPS})
 
+    def of_part(self, ships: str, buckets: Buckets | None) -> Workings:
+        """The stages of just the ships that meet a condition in SQL, kept in any ``buckets``."""
+        digests = {stage: _digest([self.digests[stage], ships, buckets and buckets.count]) for stage in STAGES}
+        return replace(self, digests=digests, buckets=buckets)
+
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A stage or lookup as it is stored. ``build`` is called only if no run has finished writing it."""
         stored = self._stored(name)
         if stored.number:
             _log.info("found %s", name)
-            return stored.read(name)
-        draft = Draft(stored)
-        rows = draft.replace(name, build())
+            return _rows(stored, name)
+        draft, layout = Draft(stored), {}
+        if buckets := self.buckets:
+            folder = f"buckets-{uuid4().hex}"
+            rows = buckets.write(build(), f"{stored.location}/{folder}")
+            layout = {"folder": folder, "columns": rows.schema.toDDL(), "buckets": [buckets.column, buckets.count]}
+        else:
+            rows = draft.replace(name, build())
         # Whoever got there first wrote the same rows.
         with suppress(ConcurrentWrite):
-            draft.publish()
+            draft.publish(**layout)
         _log.info("kept %s", name)
         return rows
 
     def read(self, name: str) -> DataFrame:
         """A stage or lookup that must be there."""
-        return self._stored(name).read(name)
+        return _rows(self._stored(name), name)
 
     def _stored(self, name: str) -> Version:
         return open_version(self.spark, f"{self.location}/workings/{name}-{self.digests[name]}")
 
 
+def _rows(stored: Version, name: str) -> DataFrame:
+    layout = stored.properties
+    if "buckets" not in layout:
+        return stored.read(name)
+    return Buckets(*layout["buckets"]).read(stored.spark, f"{stored.location}/{layout['folder']}", layout["columns"])
+
+
 def _digest(facts: Any) -> str:
     return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()[:32]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from draughtline.functions.draught import draught_rise
 from draughtline.functions.text import LOAD
 from draughtline.functions.times import moment
-from draughtline.operators.joins import flag_present, lookup
+from draughtline.operators.joins import cluster_key, flag_present, join_on, lookup
 from draughtline.operators.timeline import BusyKeys, with_group_totals, with_nearest
 from draughtline.settings import Settings
 from draughtline.sources.schemas import ID, TIME, TONNES
@@ -20,9 +20,10 @@ _CARGO = ("vessel", "quantity", "grade", "port")
 
 def mark_duplicates(links: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``duplicate``: true for all links of a report if an earlier report has each of its voyages too."""
-    cargoes = links.join(reports.select("rec_id", *_CARGO), "rec_id")
+    key = cluster_key("rec_id")
+    cargoes = join_on(links, reports.select(*key, *_CARGO), key)
     firsts = cargoes.groupBy("imo", *_CARGO, *PASSAGE).agg(F.min("rec_id").alias("rec_id"))
-    marked = flag_present(links, firsts, ["rec_id"], "original")
+    marked = flag_present(links, firsts, key, "original")
     return marked.select(*links.columns, (~F.col("original")).alias("duplicate"))
 
 
@@ -49,12 +50,14 @@ def open_links(links: DataFrame, reports: DataFrame, calls: DataFrame, settings:
         "copies": F.lit(1).cast("long"),
     }
     # The links of a loading all carry its departure, so only recent ones can belong to these reports.
-    return at_sea.join(links.where(recent), "rec_id", "left_anti").withColumns(ends).select(*LINK_COLUMNS)
+    unlinked = join_on(at_sea, links.where(recent), cluster_key("rec_id"), "left_anti")
+    return unlinked.withColumns(ends).select(*LINK_COLUMNS)
 
 
 def with_report_extent(links: DataFrame, busy: BusyKeys) -> DataFrame:
     """Add ``report_rows``, the number of voyage rows of each link's report, and the report's ``first_arrival``."""
-    return with_group_totals(links, ["rec_id"], busy, report_rows=F.sum("copies"), first_arrival=F.min("date_arrive"))
+    key = cluster_key("rec_id")
+    return with_group_totals(links, key, busy, report_rows=F.sum("copies"), first_arrival=F.min("date_arrive"))
 
 
 def trim_shuttles(links: DataFrame, calls: DataFrame, busy: BusyKeys, settings: Settings) -> DataFrame:
@@ -64,25 +67,26 @@ def trim_shuttles(links: DataFrame, calls: DataFrame, busy: BusyKeys, settings:
     nothing was cut.
     """
     crowded, arrival = F.col("report_rows") > settings.shuttle_rows, F.col("date_arrive")
-    first = F.col("first_arrival")
+    first, key = F.col("first_arrival"), cluster_key("rec_id")
     later = links.where(crowded & (arrival > first)).select("rec_id", "imo", arrival, first)
     rises = lookup(calls.where(draught_rise()), later.select("imo").distinct(), ["imo"], "left_semi")
     loadings = rises.withColumn("loading", arrival)
     loaded = with_nearest(later, loadings, ["imo"], "date_arrive", busy, earlier=["loading"])
 
     # A loading after the first arrival lies strictly between two of them, unless it coincides with one.
-    arrival_times = later.select("rec_id", arrival.alias("loading"))
-    reloaded = lookup(loaded.where(F.col("loading") > first), arrival_times, ["rec_id", "loading"], "left_anti")
-    cuts = reloaded.groupBy("rec_id").agg(F.min(arrival).alias("cut"))
+    arrival_times = later.select(*key, arrival.alias("loading"))
+    reloaded = lookup(loaded.where(F.col("loading") > first), arrival_times, [*key, "loading"], "left_anti")
+    cuts = reloaded.groupBy(*key).agg(F.min(arrival).alias("cut"))
 
-    kept = lookup(links, cuts, ["rec_id"]).where(F.col("cut").isNull() | (arrival < F.col("cut")))
+    kept = lookup(links, cuts, key).where(F.col("cut").isNull() | (arrival < F.col("cut")))
     note = F.when(crowded, F.concat("note", F.lit(REVISED_SUFFIX))).otherwise(F.col("note"))
     return kept.withColumn("note", note).select(*LINK_COLUMNS)
 
 
 def share_quantity(links: DataFrame, reports: DataFrame, busy: BusyKeys) -> DataFrame:
     """Add the report's cargo to its links, with the ``quantity`` divided among its ``shares`` rows in whole tonnes."""
-    counted = with_group_totals(links, ["rec_id"], busy, shares=F.sum("copies"))
-    whole = counted.join(reports.select("rec_id", "quantity", "grade", "direction", "side"), "rec_id")
+    key = cluster_key("rec_id")
+    counted = with_group_totals(links, key, busy, shares=F.sum("copies"))
+    whole = join_on(counted, reports.select(*key, "quantity", "grade", "direction", "side"), key)
     quantity, shares = F.col("quantity"), F.col("shares")
     return whole.withColumn("quantity", F.when(shares > 1, F.round(quantity / shares).cast(TONNES)).otherwise(quantity))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from draughtline.functions.text import LOAD
 from draughtline.functions.times import TICK
-from draughtline.operators.joins import having_values, lookup, overlap_join
+from draughtline.operators.joins import cluster_key, having_values, lookup, overlap_join
 from draughtline.operators.timeline import BusyKeys, with_group_totals, with_nearest
 from draughtline.settings import Settings
 from draughtline.voyages.calls import draught_balance
@@ -80,7 +80,7 @@ def intermediate_links(links: DataFrame, visits: DataFrame, busy: BusyKeys) -> D
     The links carry the report's ``port_country``. In the result, ``port_country`` and ``port_city`` are the call's.
     """
     order = map(F.asc_nulls_last, ("date_arrive", "date_depart", "poi_depart"))
-    place = F.row_number().over(Window.partitionBy("rec_id").orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*cluster_key("rec_id")).orderBy(*order))
     arrived = having_values(links, "date_arrive", "port_country")
     firsts = arrived.withColumn("place", place).where(F.col("place") == 1)
 
@@ -112,7 +112,8 @@ def mark_false_discharges(links: DataFrame, visits: DataFrame, busy: BusyKeys) -
     """
     arrivals = visits.select("imo", F.col("poi").alias("poi_arrive"), "date_arrive", "net_change", "unchanged")
     paired = lookup(links, arrivals, ["imo", "poi_arrive", "date_arrive"])
-    weighed = with_group_totals(paired, ["rec_id"], busy, report_change=F.sum(F.col("net_change") * F.col("copies")))
+    change = F.sum(F.col("net_change") * F.col("copies"))
+    weighed = with_group_totals(paired, cluster_key("rec_id"), busy, report_change=change)
     false_calls = F.coalesce(F.when(F.col("report_change") < 0, F.col("unchanged")), F.lit(0))
     return weighed.select(*links.columns, false_calls.alias("false_calls"))
 

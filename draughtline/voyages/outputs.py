@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from draughtline.functions.measures import coverage_share
 from draughtline.functions.text import DISCHARGE, LOAD
 from draughtline.functions.times import moment
-from draughtline.operators.joins import lookup
+from draughtline.operators.joins import cluster_key, join_on, lookup
 from draughtline.operators.numbering import repeat_rows
 from draughtline.sources.tables import Tables
 from draughtline.voyages.calls import with_city
@@ -59,7 +59,7 @@ def with_published_quantity(shared: DataFrame, tonnage: DataFrame) -> DataFrame:
 
 def voyage_table(shared: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
     """The published voyages, from links with their share of the quantity."""
-    filled = with_published_quantity(repeat_rows(shared), tables.vessel_tonnage)
+    filled = with_published_quantity(shared, tables.vessel_tonnage)
     return _completed(filled, reports, tables, run_time).select(*VOYAGE_COLUMNS)
 
 
@@ -74,7 +74,7 @@ def discarded_links(marked: DataFrame, screened: DataFrame) -> DataFrame:
 
 def discard_table(discarded: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
     """The discarded links as voyage rows with their ``discard_reason``. The quantity is the report's, undivided."""
-    return _completed(repeat_rows(discarded), reports, tables, run_time).select(*VOYAGE_COLUMNS, "discard_reason")
+    return _completed(discarded, reports, tables, run_time).select(*VOYAGE_COLUMNS, "discard_reason")
 
 
 def report_outcomes(final: DataFrame, discarded: DataFrame, reports: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ def report_outcomes(final: DataFrame, discarded: DataFrame, reports: DataFrame)
 
     A duplicate is published too if it comes back as an open voyage.
     """
-    yes, no = F.lit(True), F.lit(False)
+    yes, no, key = F.lit(True), F.lit(False), cluster_key("rec_id")
     flags = ["published", "open", "discarded", "duplicate"]
-    kept = final.select("rec_id", yes, F.col("note") == OPEN_NOTE, no, no).toDF("rec_id", *flags)
-    lost = discarded.select("rec_id", no, no, yes, F.col("discard_reason") == DUPLICATE_REASON)
-    fates = kept.union(lost).groupBy("rec_id").agg(*(F.bool_or(flag).alias(flag) for flag in flags))
-    return reports.join(fates, "rec_id", "left").fillna(False, flags)
+    kept = final.select(*key, yes, F.col("note") == OPEN_NOTE, no, no).toDF(*key, *flags)
+    lost = discarded.select(*key, no, no, yes, F.col("discard_reason") == DUPLICATE_REASON)
+    fates = kept.union(lost).groupBy(*key).agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+    return join_on(reports, fates, key, "left").fillna(False, flags)
 
 
 def unmatched_table(outcomes: DataFrame, tables: Tables, side: str) -> DataFrame:
@@ -107,9 +107,9 @@ def coverage_entry(outcomes: DataFrame, reports: DataFrame, run_time: datetime)
 
 
 def _completed(links: DataFrame, reports: DataFrame, tables: Tables, run_time: datetime) -> DataFrame:
-    """Complete links from their reports. An intermediate discharge names its own port in place of the report's."""
-    lacking = [name for name in reports.columns if name not in links.columns]
-    rows = with_city(links.join(reports.select("rec_id", *lacking), "rec_id"), tables.places, "poi_arrive")
+    """Links as rows, completed from their reports. An intermediate discharge names its own port, not the report's."""
+    key, lacking = cluster_key("rec_id"), [name for name in reports.columns if name not in links.columns]
+    rows = with_city(repeat_rows(join_on(links, reports.select(*key, *lacking), key)), tables.places, "poi_arrive")
     intermediate = F.col("note").startswith(INTERMEDIATE_NOTE)
     return rows.withColumns(
         {

@@ -18,8 +18,8 @@ from draughtline.functions.text import (
     canonical,
     side_of,
 )
-from draughtline.operators.joins import flag_present, having_values, lookup
-from draughtline.operators.numbering import number_rows
+from draughtline.operators.joins import cluster_key, flag_present, having_values, join_on, lookup
+from draughtline.operators.numbering import hand_out_ids, number_rows
 from draughtline.settings import Settings
 from draughtline.sources.schemas import SCHEMAS, TIME, TONNES
 from draughtline.sources.tables import Tables
@@ -35,6 +35,8 @@ PART_LOAD_RATIO = Decimal("0.25")
 TONNES_PER_KILOTONNE = 1000
 
 _RENAMED = {"lo_country_code": "port_country", "lo_city_code": "port_city"}
+_LEADING = ("vessel", "operation_date", "imo")
+_ORDER = (*_LEADING, *(name for name in SCHEMAS["agent_reports"].names if name not in _LEADING))
 _PLACEHOLDERS = {"next_port": NEXT_PORT_PLACEHOLDERS, "previous_port": PREVIOUS_PORT_PLACEHOLDERS}
 
 # Later files repeat a cargo operation, at times with another quantity. All its reports share these values.
@@ -44,13 +46,22 @@ REPORT_COLUMNS = ("rec_id", *(_RENAMED.get(name, name) for name in SCHEMAS["agen
 
 def number_reports(tables: Tables, settings: Settings) -> DataFrame:
     """The reports of the commodity, with a ``rec_id`` that depends on their content and not on their order."""
-    leading = ["vessel", "operation_date"]
-    order = leading + [name for name in SCHEMAS["agent_reports"].names if name not in leading]
     selected = select_commodity(tables.agent_reports, tables, settings.commodity)
-    numbered = number_rows(selected, order, "rec_id", settings.first_rec_id)
+    numbered = number_rows(selected, _ORDER, "rec_id", settings.first_rec_id)
     return numbered.withColumnsRenamed(_RENAMED).select(*REPORT_COLUMNS)
 
 
+def report_ids(tables: Tables, settings: Settings) -> DataFrame:
+    """Each ``rec_id`` with the ``imo`` of its report. Only the first three columns of the order are sorted for this."""
+    selected = select_commodity(tables.agent_reports, tables, settings.commodity).select(*_LEADING)
+    return number_rows(selected, _LEADING, "rec_id", settings.first_rec_id).select("imo", "rec_id")
+
+
+def with_report_ids(selected: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``number_reports`` for some ships, from their reports of the commodity and their ``report_ids``."""
+    return hand_out_ids(selected, _ORDER, ids, "rec_id").withColumnsRenamed(_RENAMED).select(*REPORT_COLUMNS)
+
+
 def prepare(
     reports: DataFrame, calls: DataFrame, tonnage: DataFrame, settings: Settings, layout: Layout = Layout()
 ) -> DataFrame:
@@ -59,11 +70,11 @@ def prepare(
     The few corrections are worked out on narrow rows, so that whole reports are shuffled once at most, by their id.
     """
     repair = repair_quantity_by_report if settings.quantity_per_report else repair_quantity_by_ship
-    repaired = repair(reports.select("rec_id", "imo", "quantity"), tonnage)
-    revised = repaired.where("NOT quantity <=> reported_quantity").selectExpr("rec_id", "struct(quantity) AS revised")
+    repaired, key = repair(reports.select("rec_id", "imo", "quantity"), tonnage), cluster_key("rec_id")
+    revised = repaired.where("NOT quantity <=> reported_quantity").selectExpr(*key, "struct(quantity) AS revised")
     unstated = reports.where(is_unstated()).select("rec_id", *VISIT_KEY)
-    shown = lookup(unstated, unstated_visits(reports, calls, layout), VISIT_KEY, "inner").select("rec_id", "shown")
-    corrected = reports.join(revised, "rec_id", "left").join(shown, "rec_id", "left").withColumns(
+    shown = lookup(unstated, unstated_visits(reports, calls, layout), VISIT_KEY, "inner").select(*key, "shown")
+    corrected = join_on(join_on(reports, revised, key, "left"), shown, key, "left").withColumns(
         {
             "quantity": F.when(F.col("revised").isNull(), F.col("quantity")).otherwise(F.col("revised.quantity")),
             "direction": F.coalesce("shown", "direction"),

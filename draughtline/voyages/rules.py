@@ -3,7 +3,7 @@
 A rule looks for calls of the report's ship in an area around the declared port: its city, its country, its region
 or anywhere. Reports and calls are both listed under each of their four areas. One as-of join per ship and area then
 gives every rule its *anchor*, the call nearest to the report. The strictest rule with an anchor wins, and only for
-that rule are further calls fetched. No step compares every report of a ship with every call.
+that rule are further calls fetched. No step compares every report of a busy ship with every call.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draughtline.operators.joins import all_known, having_values, lookup
+from draughtline.operators.joins import all_known, cluster_key, equal_keys, gathered, having_values, lookup
 
 
 class Level(IntEnum):
@@ -108,9 +108,9 @@ def rule_anchors(searches: DataFrame, rules: Sequence[Rule], calls: Sequence[Col
         for rank, (rule, call) in enumerate(zip(rules, calls, strict=True))
     ]
     found = having_values(searches.select("*", F.inline(F.array(*options))), "call")
-    per_rule = Window.partitionBy("rec_id", "rank").orderBy(best_first)
+    per_rule = Window.partitionBy(*cluster_key("rec_id", "rank")).orderBy(best_first)
     # Partitioned by report alone, so that the choice among the rules needs no further shuffle.
-    ranked = found.repartition("rec_id").withColumns(
+    ranked = gathered(found, "rec_id").withColumns(
         {"anchor": F.first("call").over(per_rule), "place": F.row_number().over(per_rule)}
     )
     described = ranked.withColumns(
@@ -125,11 +125,12 @@ def rule_anchors(searches: DataFrame, rules: Sequence[Rule], calls: Sequence[Col
 
 def strictest(anchors: DataFrame) -> DataFrame:
     """For each report, the anchors of the first rule that has any."""
-    winner = F.min("rank").over(Window.partitionBy("rec_id"))
+    winner = F.min("rank").over(Window.partitionBy(*cluster_key("rec_id")))
     return anchors.withColumn("winner", winner).where(F.col("rank") == F.col("winner")).drop("winner")
 
 
 def unless_settled(links: DataFrame, settled: DataFrame, always: Rule) -> DataFrame:
     """Drop the links of reports that have one in ``settled``, except those that the rule ``always`` found."""
-    ids = settled.select(F.col("rec_id").alias("settled_id"))
-    return links.join(ids, (F.col("rec_id") == F.col("settled_id")) & (F.col("note") != always.note), "left_anti")
+    renamed = {key: f"settled_{key}" for key in cluster_key("rec_id")}
+    ids = settled.select(*renamed).withColumnsRenamed(renamed)
+    return links.join(ids, [*equal_keys(renamed), F.col("note") != always.note], "left_anti")
