@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import replace
+from datetime import datetime
 from functools import partial, reduce, wraps
 from operator import attrgetter
 from threading import Lock
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draughtline.functions.text import DISCHARGE, LOAD
+from draughtline.functions.times import moment
 from draughtline.operators.joins import cluster_key, clustered_by, fits_broadcast, having_values, join_on
 from draughtline.operators.timeline import BusyKeys
 from draughtline.plans.workings import LOOKUPS, STAGES, Workings
@@ -171,6 +174,33 @@ class VoyageRun:
         """Build the named stages side by side, which is faster than asking for one after the other."""
         side_by_side(self.tables.spark, *(partial(getattr, self, name) for name in stages if name not in self._stages))
 
+    def as_of(self, time: datetime) -> VoyageRun:
+        """The run at ``time``, on the input known before then, from this run's classified calls and numbered reports.
+
+        Its reports keep their ids, which have the same order as in a run of its own, but gaps.
+        """
+        parts = tuple(part.as_of(time) for part in self._parts)
+        self.build("numbered", "tracked_calls")
+        earlier = self._with_stages(
+            numbered=self.numbered.where(F.col("archive_time") < moment(time)),
+            tracked_calls=self.tracked_calls.where(F.col("date_arrive") < moment(time)),
+            _parts=parts,
+        )
+        earlier.tables, earlier.settings = self.tables.known_before(time), replace(self.settings, run_time=time)
+        return earlier
+
+    def _with_stages(self, **stages: Any) -> VoyageRun:
+        run = copy(self)
+        run._stages, run._locks, run._workings = {"busy": self.busy, **stages}, defaultdict(Lock), None
+        return run
+
+    def by_ship(self, step: Callable[[VoyageRun], DataFrame]) -> DataFrame:
+        """The rows of a ``step`` that looks no further than one ship, taken in each part of the run where it lies."""
+        if self._parts:
+            return _united(self._parts, lambda part: part.by_ship(step))
+        with clustered_by(self._buckets and self._buckets.column):
+            return step(self)
+
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         """Write an intermediate table that has the column ``imo``, in the buckets of the run if it has any."""
         if self._buckets:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,18 +32,26 @@ def backfill_exports(tables: Tables, location: str, runs: Iterable[Settings]) ->
     """Replay the job for each commodity and run time on the input known by then, and store that run's figures.
 
     Every run is published as soon as it ends. It replaces an earlier run of the same commodity and time, and no other.
+    Consecutive runs that differ only in their time classify the calls and number the reports once for all.
     """
     tables.require_valid()
     version = open_version(tables.spark, location)
-    for settings in runs:
-        draft = Draft(version)
+    for settings, alike in groupby(runs, lambda run: replace(run, run_time=datetime.min)):
+        times = [run.run_time for run in alike]
         with scratch_scope(tables.spark):
-            figures = export_figures(VoyageRun(tables.known_before(settings.run_time), settings))
-            draft.replace(EXPORT_FIGURES, figures, part=f"{settings.commodity} {settings.run_time.isoformat()}")
-        version = draft.publish()
+            latest = VoyageRun(tables.known_before(max(times)), replace(settings, run_time=max(times)))
+            for time in times:
+                version = _publish_figures(latest.as_of(time), Draft(version))
     return version
 
 
+def _publish_figures(run: VoyageRun, draft: Draft) -> Version:
+    part = f"{run.settings.commodity} {run.settings.run_time.isoformat()}"
+    with scratch_scope(run.tables.spark):
+        draft.replace(EXPORT_FIGURES, export_figures(run), part=part)
+    return draft.publish()
+
+
 def export_figures(run: VoyageRun) -> DataFrame:
     """Per origin and month of departure, the ``tonnes`` that reached another country and those still at sea."""
     exports = reconcile(run).where(F.col("origin") != F.col("destination")).select("origin", "date_depart", "tonnes")

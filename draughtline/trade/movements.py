@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from draughtline.functions.text import LOAD, side_of
 from draughtline.functions.times import TICK
 from draughtline.operators.graphs import follow_to_end
-from draughtline.operators.joins import having_values
+from draughtline.operators.joins import cluster_key, having_values, join_on
 from draughtline.operators.timeline import BusyKeys, with_nearest
 from draughtline.plans.run import VoyageRun
 from draughtline.sources.schemas import TOTAL_TONNES
@@ -22,8 +22,12 @@ from draughtline.voyages.outputs import with_published_quantity
 
 def reconcile(run: VoyageRun) -> DataFrame:
     """The movements of a run. Repeated voyage rows aren't written out for this."""
-    links = with_published_quantity(run.shared, run.tables.vessel_tonnage)
-    reported = links.join(run.numbered.select("rec_id", "archive_time", "charterer"), "rec_id")
+    return run.by_ship(_reconciled)
+
+
+def _reconciled(run: VoyageRun) -> DataFrame:
+    links, key = with_published_quantity(run.shared, run.tables.vessel_tonnage), cluster_key("rec_id")
+    reported = join_on(links, run.numbered.select(*key, "archive_time", "charterer"), key)
     return movements_of(reported.withColumn("quantity", F.col("quantity") * F.col("copies")), run.tables.places)
 
 

@@ -1,6 +1,7 @@
 """Large runs keep ordinary ships in buckets: how much they shuffle, and that no result changes."""
 
 from contextlib import contextmanager
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans.run import MOST_SHIP_REPORTS
 from draughtline.session import configured
 from draughtline.sources.buckets import Buckets
+from draughtline.trade.movements import reconcile
 from tests.support import assert_same_rows, shuffles_above, stated
 from tests.test_publishing import STATEMENTS
 
@@ -77,3 +79,15 @@ def test_a_ship_with_a_flood_of_reports_stays_out_of_the_buckets(spark, odd_fold
     with configured(spark, {BUSY_ROWS_SETTING: "50000"}):
         assert not VoyageRun(tables).busy.exist
         assert VoyageRun(tables.replace(agent_reports=flood)).busy.exist
+
+
+def test_movements_are_reconciled_in_the_buckets(run, odd_folder):
+    assert shuffles_above(reconcile(run), SCAN) == 0
+    assert_same_rows(reconcile(run), stated(odd_folder, "cargo_movements"))
+
+
+def test_an_earlier_run_starts_from_the_same_buckets(run, odd_folder):
+    earlier = run.as_of(datetime(2024, 12, 1))
+    assert set(earlier.tracked_calls.inputFiles()) == set(run.tracked_calls.inputFiles())
+    expected = stated(odd_folder, "build_voyages", run_time="2024-12-01", known_before="2024-12-01")
+    assert_same_rows(earlier.voyages.drop("rec_id"), expected.drop_columns("rec_id"))
