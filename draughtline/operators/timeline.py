@@ -52,6 +52,10 @@ class BusyKeys:
         """Whether any key is busy."""
         return self.hashes != ()
 
+    def cover(self, others: BusyKeys) -> bool:
+        """Whether every key that is busy among the ``others`` is busy here too."""
+        return self.hashes is None or (others.hashes is not None and set(others.hashes) <= set(self.hashes))
+
     def holds_row(self) -> Column:
         """Whether a row belongs to a busy key."""
         return F.expr(self.condition())

@@ -115,6 +115,7 @@ class VoyageRun:
     buckets by ship once, and stay there through all stages. Only busy and unknown ships are shuffled step by step.
     """
 
+    _ships = "true"
     _buckets: Buckets | None = None
 
     def __init__(
@@ -189,6 +190,18 @@ class VoyageRun:
         earlier.tables, earlier.settings = self.tables.known_before(time), replace(self.settings, run_time=time)
         return earlier
 
+    def with_reports(self, numbered: DataFrame) -> VoyageRun:
+        """The run of reports that were corrected in any way. It shares this run's calls unless a ship becomes busy."""
+        run = VoyageRun(self.tables, self.settings, numbered, self._history)
+        return self.revised(lambda part: numbered.where(part._ships)) if self.busy.cover(run.busy) else run
+
+    def revised(self, step: Callable[[VoyageRun], DataFrame]) -> VoyageRun:
+        """The run, on the same calls, of the numbered reports that ``step`` gives each part for its own ships."""
+        if jobs := [partial(part.revised, step) for part in self._parts]:
+            return self._with_stages(_parts=tuple(side_by_side(self.tables.spark, *jobs)))
+        numbered = self.store(self.by_ship(step), "revised")
+        return self._with_stages(numbered=numbered, tracked_calls=self.tracked_calls, _parts=())
+
     def _with_stages(self, **stages: Any) -> VoyageRun:
         run = copy(self)
         run._stages, run._locks, run._workings = {"busy": self.busy, **stages}, defaultdict(Lock), None

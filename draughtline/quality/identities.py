@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from draughtline.functions.text import canonical
 from draughtline.functions.times import hours_between
 from draughtline.operators.graphs import connected_components
-from draughtline.operators.joins import having_values, lookup
+from draughtline.operators.joins import cluster_key, having_values, lookup
 from draughtline.operators.spans import sweep
 from draughtline.operators.timeline import closer, with_nearest
+from draughtline.plans.run import VoyageRun
 from draughtline.sources.scratch import materialize
 from draughtline.sources.tables import Tables
 from draughtline.voyages.calls import busy_ships, closed_stays, tracked_calls, with_country
@@ -38,24 +39,29 @@ def find_overlapping_stays(tables: Tables) -> DataFrame:
     return ships.where(F.col("peak") > 1)
 
 
-def nearest_calls(reports: DataFrame, tables: Tables, within: timedelta = timedelta(hours=72)) -> DataFrame:
-    """For each numbered report that fits no call exactly, its ship's nearest call in the same country, if any."""
-    calls = tracked_calls(tables.port_calls, tables).select(*VISIT_KEY).distinct()
-    loose = lookup(reports, calls, VISIT_KEY, "left_anti")
-    loose = materialize(loose.select("rec_id", "imo", "port_country", reported_arrival().alias("time")), "loose")
+def nearest_calls(
+    reports: DataFrame, tables: Tables, within: timedelta = timedelta(hours=72), run: VoyageRun | None = None
+) -> DataFrame:
+    """For each numbered report that fits no call exactly, its ship's nearest call in the same country, if any.
+
+    Given the ``run`` that the reports belong to, its calls are searched where they lie.
+    """
+    calls = (run.tracked_calls if run else tracked_calls(tables.port_calls, tables)).select(*VISIT_KEY).distinct()
+    loose, store = lookup(reports, calls, VISIT_KEY, "left_anti"), run.store if run else materialize
+    loose = store(loose.select("rec_id", "imo", "port_country", reported_arrival().alias("time")), "loose")
 
     # Looking back takes the highest value, and with its bits inverted that is the lowest poi.
     located = with_country(calls, tables.places, "poi", "port_country").withColumnRenamed("date_arrive", "time")
     events = located.withColumns(
         {"last": F.struct("time", F.bitwise_not("poi").alias("poi")), "next": F.struct("time", "poi")}
     )
-    busy = busy_ships(tables, loose)
+    busy = run.busy if run else busy_ships(tables, loose)
     around = with_nearest(
         loose, events, ["imo", "port_country"], "time", busy, earlier=["last"], later=["next"], keep_incomplete=True
     )
     call = closer("time", F.col("last").withField("poi", F.bitwise_not("last.poi")), F.col("next"), within)
     return around.select(
-        "rec_id",
+        *cluster_key("rec_id"),
         call["poi"].alias("call_poi"),
         call["time"].alias("call_arrive"),
         hours_between("time", call["time"]).alias("offset_hours"),

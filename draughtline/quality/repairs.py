@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import attrgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draughtline.functions.text import NEXT_PORT_PLACEHOLDERS, canonical
-from draughtline.operators.joins import having_values, lookup
+from draughtline.operators.joins import cluster_key, having_values, join_on, lookup
 from draughtline.plans.publish import publish_run, published
 from draughtline.plans.run import VoyageRun
 from draughtline.quality.identities import nearest_calls, recover_ship_numbers
@@ -31,8 +34,8 @@ def publish_repaired(ordinary: VoyageRun, location: str) -> Version:
     """
     tables, settings = ordinary.tables, ordinary.settings
     tables.require_valid()
-    reports = repair_reports(ordinary)
-    repaired = VoyageRun(tables, settings, numbered=reports.drop("log"))
+    repaired = repair_reports(ordinary)
+    reports = repaired.numbered
     side_by_side(tables.spark, lambda: ordinary.shared, lambda: repaired.shared)
 
     draft = Draft(published(tables.spark, f"{location}/repaired", settings.commodity))
@@ -42,29 +45,45 @@ def publish_repaired(ordinary: VoyageRun, location: str) -> Version:
     return publish_run(repaired, draft)
 
 
-def repair_reports(run: VoyageRun) -> DataFrame:
-    """The numbered reports with their ship, their call and their declared ports mended in turn, and a ``log``."""
+def repair_reports(run: VoyageRun) -> VoyageRun:
+    """The run whose numbered reports have their ship, call and declared ports mended in turn, and a ``log``.
+
+    Only a new ship number moves a report. The other repairs are made beside the ship's calls.
+    """
     tables = run.tables
-    reports = run.numbered.withColumn("log", F.array().cast(_LOG))
-    ships = recover_ship_numbers(run.numbered, tables).selectExpr("rec_id", "imo AS new_imo")
-    reports = materialize(_applied(reports.join(ships, "rec_id", "left"), "IMO", "imo"), "with-ships")
+    numbered = run.by_ship(attrgetter("numbered"))
+    ships = recover_ship_numbers(numbered, tables).selectExpr("rec_id", "reported_imo AS imo", "imo AS new_imo")
+    with_ships = run.with_reports(run.by_ship(partial(_with_ships, materialize(ships, "recovered-ships"))))
+
+    suggested = having_values(suggest_aliases(tables.agent_reports, tables.port_aliases), "suggestion")
+    spellings = materialize(suggested.where(~F.col("declared_name").isin(*NEXT_PORT_PLACEHOLDERS)), "spellings")
+    return with_ships.revised(lambda part: _with_ports(_with_calls(part), spellings))
+
 
-    linked = having_values(nearest_calls(reports, tables), "call_poi").join(reports.select("rec_id", "imo"), "rec_id")
-    visits = materialize(linked.select("rec_id", "imo", "call_poi", "call_arrive").toDF("rec_id", *VISIT_KEY), "linked")
+def _with_ships(ships: DataFrame, run: VoyageRun) -> DataFrame:
+    reports, key = run.numbered.withColumn("log", F.array().cast(_LOG)), cluster_key("rec_id")
+    return _applied(join_on(reports, ships.select(*key, "new_imo").dropna(), key, "left"), "IMO", "imo")
+
+
+def _with_calls(run: VoyageRun) -> DataFrame:
+    reports, key = run.numbered, cluster_key("rec_id")
+    nearest = having_values(nearest_calls(reports, run.tables, run=run), "call_poi")
+    linked = join_on(nearest, reports.select("rec_id", "imo"), key)
+    visits = run.store(linked.select("rec_id", "imo", "call_poi", "call_arrive").toDF("rec_id", *VISIT_KEY), "linked")
     calls = run.layout.of_visits(run.tracked_calls, visits)
     departures = calls.groupBy(*VISIT_KEY).agg(F.max("date_depart").alias("last"))
     calls = lookup(visits, departures, VISIT_KEY).selectExpr(
-        "rec_id", "poi AS new_poi", "date_arrive AS new_date_arrive", "last AS new_date_depart"
+        *key, "poi AS new_poi", "date_arrive AS new_date_arrive", "last AS new_date_depart"
     )
-    reports = _applied(reports.join(calls, "rec_id", "left"), "CALL", "poi", "date_arrive", "date_depart")
+    return _applied(join_on(reports, calls, key, "left"), "CALL", "poi", "date_arrive", "date_depart")
 
-    suggested = having_values(suggest_aliases(tables.agent_reports, tables.port_aliases), "suggestion")
-    spellings = materialize(suggested.where(~F.col("declared_name").isin(*NEXT_PORT_PLACEHOLDERS)), "spellings")
+
+def _with_ports(reports: DataFrame, spellings: DataFrame) -> DataFrame:
     for port in ("next_port", "previous_port"):
         named = reports.withColumn("declared_name", canonical(port))
         proposed = lookup(named, spellings.selectExpr("declared_name", f"suggestion AS new_{port}"), ["declared_name"])
         reports = _applied(proposed, "PORT", port).drop("declared_name")
-    return materialize(reports, "repaired")
+    return reports
 
 
 def _applied(reports: DataFrame, step: str, *fields: str) -> DataFrame:

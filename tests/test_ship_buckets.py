@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from draughtline import Tables, VoyageRun, publish_voyages
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans.run import MOST_SHIP_REPORTS
+from draughtline.quality.repairs import REPAIR_EFFECTS, publish_repaired
 from draughtline.session import configured
 from draughtline.sources.buckets import Buckets
 from draughtline.trade.movements import reconcile
@@ -91,3 +92,19 @@ def test_an_earlier_run_starts_from_the_same_buckets(run, odd_folder):
     assert set(earlier.tracked_calls.inputFiles()) == set(run.tracked_calls.inputFiles())
     expected = stated(odd_folder, "build_voyages", run_time="2024-12-01", known_before="2024-12-01")
     assert_same_rows(earlier.voyages.drop("rec_id"), expected.drop_columns("rec_id"))
+
+
+def test_repairs_move_only_reports_and_no_calls(spark, run, odd_folder, tmp_path):
+    with noting_writes() as stages:
+        version = publish_repaired(run, str(tmp_path))
+    moved = [stage.columns for stage in stages if shuffles_above(stage, SCAN)]
+    assert [set(columns) for columns in moved] == [{*run.numbered.columns, "log"}]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", BUSY_ROWS_SETTING: "50000"}):
+        undivided = publish_repaired(VoyageRun(Tables(spark, odd_folder)), str(tmp_path / "undivided"))
+    assert_same_rows(version.read(REPAIR_EFFECTS), undivided.read(REPAIR_EFFECTS).toArrow())
+
+
+def test_a_ship_that_corrections_make_busy_leaves_the_buckets(spark, run):
+    flood = run.numbered.crossJoin(spark.range(10)).drop("id").withColumn("imo", F.lit(7).cast("long"))
+    assert flood.where(run.busy.holds_row()).isEmpty()
+    assert flood.where(~run.with_reports(flood).busy.holds_row()).isEmpty()
