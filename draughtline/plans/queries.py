@@ -57,7 +57,7 @@ def coverage_stats(spark: SparkSession, folder: str, location: str | None = None
 def voyage_changes(spark: SparkSession, folder: str, since: datetime = PREVIOUS_RUN_TIME) -> DataFrame:
     """The grain voyages that appeared, vanished or changed since an earlier run."""
     current = VoyageRun.over(spark, folder)
-    earlier = VoyageRun(current.tables.known_before(since), replace(current.settings, run_time=since))
+    earlier = current.as_of(since)
     return compare_voyages(*side_by_side(spark, lambda: earlier.voyages, lambda: current.voyages))
 
 

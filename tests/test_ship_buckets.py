@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from draughtline import Tables, VoyageRun, publish_voyages
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
+from draughtline.plans.queries import voyage_changes
 from draughtline.plans.run import MOST_SHIP_REPORTS
 from draughtline.quality.repairs import REPAIR_EFFECTS, publish_repaired
 from draughtline.session import configured
@@ -108,3 +109,10 @@ def test_a_ship_that_corrections_make_busy_leaves_the_buckets(spark, run):
     flood = run.numbered.crossJoin(spark.range(10)).drop("id").withColumn("imo", F.lit(7).cast("long"))
     assert flood.where(run.busy.holds_row()).isEmpty()
     assert flood.where(~run.with_reports(flood).busy.holds_row()).isEmpty()
+
+
+def test_voyage_changes_deal_out_no_input_a_second_time(spark, run, odd_folder, monkeypatch):
+    monkeypatch.setattr(VoyageRun, "over", lambda *_: run)
+    with noting_writes() as stages:
+        assert_same_rows(voyage_changes(spark, odd_folder), stated(odd_folder, "voyage_changes"))
+    assert {shuffles_above(stage, SCAN) for stage in stages} == {0}
