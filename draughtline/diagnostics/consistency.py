@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from draughtline.functions.measures import total_tonnes
 from draughtline.functions.text import DISCHARGE, LOAD
 from draughtline.operators.graphs import connected_components
-from draughtline.operators.joins import having_values, lookup
+from draughtline.operators.joins import cluster_key, having_values, join_on, lookup
 from draughtline.operators.timeline import BusyKeys, scan, total
 from draughtline.plans.run import VoyageRun
 from draughtline.sources.schemas import TOTAL_TONNES
@@ -48,20 +48,27 @@ def differing_cargoes(run: VoyageRun, tolerance: Decimal = Decimal("0.05")) -> D
     that side's calls is unreported. Where the job had to repair a figure, the ``finding`` is IMPLAUSIBLE FIGURE, and
     otherwise MISMATCH.
     """
+    return run.by_ship(lambda part: _differing_cargoes(part, tolerance))
+
+
+def _differing_cargoes(run: VoyageRun, tolerance: Decimal) -> DataFrame:
+    ship = cluster_key()
     ends = [_call(F.lit(LOAD), "poi_depart", "date_depart"), _call(F.lit(DISCHARGE), "poi_arrive", "date_arrive")]
-    cargoes = connected_components(complete_passages(run.shared).select(*ends).toDF("source", "target"))
-    calls = cargoes.union(cargoes.select("component", "component").distinct()).toDF("call", "cargo")
+    passages = complete_passages(run.shared).select(*ship, *ends).toDF(*ship, "source", "target")
+    cargoes = connected_components(passages, run.store)
+    calls = cargoes.union(cargoes.select(*ship, "component", "component").distinct()).toDF(*ship, "call", "cargo")
 
     loading = F.col("side") == LOAD
-    written = run.numbered.select("rec_id", "archive_time", F.col("quantity").alias("stated"))
+    written = run.numbered.select(*ship, "rec_id", "archive_time", F.col("quantity").alias("stated"))
     timed = run.briefs.withColumn("time", F.when(loading, F.col("date_depart")).otherwise(F.col("date_arrive")))
     repaired = (~F.col("stated").eqNullSafe(F.col("quantity"))).alias("repaired")
     statements = (
-        timed.join(having_values(written, "stated"), "rec_id")
-        .groupBy(_call(F.col("side"), "poi", "time").alias("call"))
+        join_on(timed, having_values(written, "stated"), [*ship, "rec_id"])
+        .groupBy(*ship, _call(F.col("side"), "poi", "time").alias("call"))
         .agg(F.max(F.struct("archive_time", "rec_id", "stated", repaired)).alias("latest"))
     )
-    stated = calls.join(statements, "call", "left").select("cargo", "call.*", "latest.*")
+    fields = (f"call.{name}" for name in calls.select("call.*").columns if name not in ship)
+    stated = join_on(calls, statements, [*ship, "call"], "left").select(*ship, "cargo", *fields, "latest.*")
     totals = stated.groupBy("cargo", "imo", "grade").agg(
         F.min(F.when(loading, F.col("time"))).alias("first_depart"),
         F.max(F.when(~loading, F.col("time"))).alias("last_arrive"),

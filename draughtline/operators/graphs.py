@@ -6,13 +6,14 @@ pass. None has a limit on depth; all run until they are done.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.operators.joins import lookup, spread
+from draughtline.operators.joins import cluster_key, lookup, spread
 from draughtline.sources.scratch import materialize
 
 # How many steps are chained in one plan before the state is written.
@@ -20,28 +21,33 @@ _RANK_STEPS = 10
 _PATH_STEPS = 6
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
     """Each ``node`` with its ``component``, the lowest node connected to it. Those lowest nodes aren't listed.
 
     Edges are bent towards lower nodes by alternating large-star and small-star steps (Kiveris et al., 2014) until only
     stars remain. Neighbours are never gathered in a list, so a hub costs no more than its edges.
+
+    Inside ``clustered_by``, each value of that column has a graph of its own, and ``store`` can keep it in its bucket.
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    ordered = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    stars = materialize(ordered.where(high != low).distinct(), "stars")
+    graph, ends = cluster_key(), ("source", "target")
+    ordered = edges.select(*graph, F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    stars = store(ordered.where(high != low).distinct(), "stars")
     while not _are_stars(stars):
-        below_low = stars.groupBy(high).agg(F.min(low)).toDF("low", "lowest")
-        large = lookup(stars, below_low, ["low"]).select(high, F.coalesce(lowest, low).alias("low"))
-        below_high = large.groupBy(high).agg(F.min(low).alias("lowest"))
-        small = lookup(large, below_high, ["high"]).select(F.when(low == lowest, high).otherwise(low), lowest)
-        stars = materialize(small.toDF("high", "low").distinct(), "stars")
-    return stars.toDF("node", "component")
+        below_low = stars.groupBy(*graph, high).agg(F.min(low)).toDF(*graph, "low", "lowest")
+        large = lookup(stars, below_low, [*graph, "low"]).select(*graph, high, F.coalesce(lowest, low).alias("low"))
+        below_high = large.groupBy(*graph, high).agg(F.min(low).alias("lowest"))
+        bent = F.when(low == lowest, high).otherwise(low)
+        small = lookup(large, below_high, [*graph, "high"]).select(*graph, bent, lowest)
+        stars = store(small.toDF(*graph, "high", "low").distinct(), "stars")
+    return stars.toDF(*graph, "node", "component")
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge to a lower one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or(F.col("end") == 0).alias("is_leaf"))
+    ends = edges.select(*cluster_key(), F.posexplode(F.array("high", "low")).alias("end", "node"))
+    is_leaf = F.bool_or(F.col("end") == 0).alias("is_leaf")
+    nodes = ends.groupBy(*cluster_key("node")).agg(F.count("*").alias("edges"), is_leaf)
     return nodes.where(F.col("is_leaf") & (F.col("edges") > 1)).isEmpty()
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from draughtline import Tables, VoyageRun, publish_voyages
+from draughtline.diagnostics.consistency import differing_cargoes
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans.queries import voyage_changes
 from draughtline.plans.run import MOST_SHIP_REPORTS
@@ -116,3 +117,15 @@ def test_voyage_changes_deal_out_no_input_a_second_time(spark, run, odd_folder,
     with noting_writes() as stages:
         assert_same_rows(voyage_changes(spark, odd_folder), stated(odd_folder, "voyage_changes"))
     assert {shuffles_above(stage, SCAN) for stage in stages} == {0}
+
+
+def test_cargoes_are_connected_and_compared_in_the_buckets(spark, run, odd_folder):
+    run.build("shared")
+    with noting_writes() as passes:
+        differing = differing_cargoes(run)
+    assert len(passes) > 1
+    assert {shuffles_above(rows, SCAN) for rows in [*passes, differing]} == {0}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", BUSY_ROWS_SETTING: "50000"}):
+        undivided = differing_cargoes(VoyageRun(Tables(spark, odd_folder))).toArrow()
+    assert undivided.num_rows > 0
+    assert_same_rows(differing, undivided)
