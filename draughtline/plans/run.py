@@ -29,7 +29,7 @@ from draughtline.sources.tables import Tables
 from draughtline.voyages import calls, cleanup, discharges, loadings, outputs, reports
 from draughtline.voyages.catalog import select_commodity
 from draughtline.voyages.history import CallHistory
-from draughtline.voyages.layout import Layout
+from draughtline.voyages.layout import TRACK, ByShip, Layout
 from draughtline.voyages.links import OPEN_NOTE, combine_links
 from draughtline.voyages.manual import manual_links
 from draughtline.voyages.rules import DISCHARGE_RULES, LOADING_RULES, strictest, unless_settled
@@ -222,7 +222,10 @@ class VoyageRun:
 
     @_stage
     def _divisible(self) -> bool:
-        return not (self._history or fits_broadcast(self.tables.port_calls))
+        if self._history is None:
+            return not fits_broadcast(self.tables.port_calls)
+        # Stored calls are taken where they lie, so every ship that is spread over their buckets must count as busy.
+        return not self._workings and isinstance(self.layout, ByShip) and self.busy.cover(self.layout.busy)
 
     @_stage
     def _parts(self) -> tuple[VoyageRun, ...]:
@@ -233,6 +236,8 @@ class VoyageRun:
         return _Part(self, f"NOT ({ordinary})"), _Part(self, ordinary, buckets)
 
     def _bucket_count(self) -> int:
+        if self._history:
+            return self._history.version.properties["buckets"]
         cores = self.tables.spark.sparkContext.defaultParallelism
         rows = self.tables.port_calls.count() + self.tables.agent_reports.count()
         return min(cores * (1 + rows // (cores * ROWS_PER_BUCKET)), 2 + rows // _LEAST_BUCKET_ROWS)
@@ -292,10 +297,11 @@ class VoyageRun:
     def busy(self) -> BusyKeys:
         """The ships whose history must be spread over many tasks."""
         reported = self.tables.agent_reports if self._corrected is None else self._corrected
-        if self._divisible:
+        if self._history is None and self._divisible:
             much_reported = BusyKeys.measure(reported, ["imo"], limit=MOST_SHIP_REPORTS)
             return calls.busy_ships(self.tables, reported, self.tables.voyage_overrides) | much_reported
-        sources = (self.tracked_calls, reported, self.tables.voyage_overrides)
+        tracked = self._history.rows if self._history else self.tracked_calls
+        sources = (tracked, reported, self.tables.voyage_overrides)
         return BusyKeys.measure(reduce(DataFrame.union, (rows.select("imo") for rows in sources)), ["imo"])
 
     @_stored_stage
@@ -450,7 +456,12 @@ class _Part(VoyageRun):
             # Once stored, these few rows have a size by which Spark broadcasts them.
             own = {name: materialize(rows, name) for name, rows in own.items()}
         workings = whole._workings and whole._workings.of_part(ships, buckets)
-        super().__init__(whole.tables.replace(**own), whole.settings, workings=workings)
+        if history := whole._history:
+            rows = having_values(history.rows, "imo").where(ships)
+            # The track of an ordinary ship is its number.
+            rows = rows.withColumn("imo", F.col(TRACK)) if buckets else materialize(rows, "calls")
+            history = replace(history, rows=rows.drop(TRACK), layout=Layout())
+        super().__init__(whole.tables.replace(**own), whole.settings, history=history, workings=workings)
         self._whole, self._ships, self._buckets = whole, ships, buckets
         self._stages["busy"] = BusyKeys() if buckets else whole.busy
 

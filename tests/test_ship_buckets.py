@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from draughtline import Tables, VoyageRun, publish_voyages
+from draughtline import Tables, VoyageRun, publish_voyages, store_calls
 from draughtline.diagnostics.consistency import differing_cargoes
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans.queries import voyage_changes
@@ -129,3 +129,14 @@ def test_cargoes_are_connected_and_compared_in_the_buckets(spark, run, odd_folde
         undivided = differing_cargoes(VoyageRun(Tables(spark, odd_folder))).toArrow()
     assert undivided.num_rows > 0
     assert_same_rows(differing, undivided)
+
+
+def test_stored_calls_are_matched_in_their_own_buckets(spark, odd_folder, tmp_path):
+    tables = Tables(spark, odd_folder)
+    run = VoyageRun(with_small_lookups(tables), history=store_calls(tables, str(tmp_path), 3))
+    with noting_writes() as visits:
+        run.build("unloading_visits", "loading_calls")
+    assert [shuffles_above(rows, "default.calls_") for rows in visits] == [0, 0]
+    assert shuffles_above(run.discharge_anchors, SCAN) == 0
+    assert shuffles_above(run.trimmed, "default.calls_") == 0
+    assert_same_rows(run.voyages, stated(odd_folder, "build_voyages"))
