@@ -32,8 +32,8 @@ from draughtline.sources.tables import FILE, Tables
 from draughtline.voyages.calls import enrich_calls
 from draughtline.voyages.layout import CALL_KEY, TRACK, ByShip, Layout
 
-# One task reads a whole bucket, of about half a gigabyte.
-ROWS_PER_BUCKET = 20_000_000
+# One task sorts and groups a whole bucket in memory, where a call takes many times its size on disk.
+ROWS_PER_BUCKET = 500_000
 CALLS = "calls"
 
 _PERIOD = "period"

@@ -15,6 +15,7 @@ from draughtline.quality.repairs import REPAIR_EFFECTS, publish_repaired
 from draughtline.session import configured
 from draughtline.sources.buckets import Buckets
 from draughtline.trade.movements import reconcile
+from draughtline.voyages.history import _bucket_count
 from tests.support import assert_same_rows, shuffles_above, stated
 from tests.test_publishing import STATEMENTS
 
@@ -140,3 +141,8 @@ def test_stored_calls_are_matched_in_their_own_buckets(spark, odd_folder, tmp_pa
     assert shuffles_above(run.discharge_anchors, SCAN) == 0
     assert shuffles_above(run.trimmed, "default.calls_") == 0
     assert_same_rows(run.voyages, stated(odd_folder, "build_voyages"))
+
+
+def test_a_bucket_of_stored_calls_does_not_grow_with_the_fleet(spark):
+    for calls in (30_000_000, 200_000_000):
+        assert calls / _bucket_count(spark.range(calls)) <= 500_000
