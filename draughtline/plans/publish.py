@@ -41,6 +41,7 @@ def publish_voyages(
     namespace: str | None = None,
     history: CallHistory | None = None,
     keep_workings: bool = False,
+    replay: bool = False,
 ) -> Version:
     """Check the inputs, run the job, and publish its results under ``location``, apart from other commodities.
 
@@ -54,6 +55,9 @@ def publish_voyages(
 
     With ``keep_workings``, the intermediate tables stay at the location. Later runs take over those whose input files
     and settings are the same, also after a stop, and ``VoyageRun.behind`` gives the run back for analyses.
+
+    A ``replay`` matches only the reports loaded, and the calls begun, before its run time. Its workings are just the
+    classified calls and numbered reports of the input files, which runs for any other time take over.
     """
     tables = tables.replace(port_calls=history.port_calls) if history else tables
     tables.require_valid()
@@ -63,7 +67,7 @@ def publish_voyages(
     if names := namespace and Namespace(tables.spark, namespace):
         names.require_free(draft.base.location, OUTPUTS)
     with scratch_scope(tables.spark):
-        version = publish_run(run, draft, progress)
+        version = publish_run(run.replayed(settings.run_time) if replay else run, draft, progress)
     if names:
         names.show(version)
     return version

@@ -190,6 +190,16 @@ class VoyageRun:
         earlier.tables, earlier.settings = self.tables.known_before(time), replace(self.settings, run_time=time)
         return earlier
 
+    def replayed(self, time: datetime) -> VoyageRun:
+        """The run ``as_of`` that time with ids without gaps, so that all its results are those of a run of its own."""
+        earlier = self.as_of(time)
+
+        def renumber(part: VoyageRun) -> DataFrame:
+            ids = earlier._report_ids.where(part._ships)
+            return reports.renumbered(part.numbered, part._buckets.dealt(ids) if part._buckets else ids)
+
+        return earlier.revised(renumber)
+
     def with_reports(self, numbered: DataFrame) -> VoyageRun:
         """The run of reports that were corrected in any way. It shares this run's calls unless a ship becomes busy."""
         run = VoyageRun(self.tables, self.settings, numbered, self._history)

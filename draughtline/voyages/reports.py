@@ -62,6 +62,12 @@ def with_report_ids(selected: DataFrame, ids: DataFrame) -> DataFrame:
     return hand_out_ids(selected, _ORDER, ids, "rec_id").withColumnsRenamed(_RENAMED).select(*REPORT_COLUMNS)
 
 
+def renumbered(reports: DataFrame, ids: DataFrame) -> DataFrame:
+    """Some of the numbered reports, in the same order, with the ``report_ids`` that they have without the others."""
+    former = reports.withColumnRenamed("rec_id", "former_id")
+    return hand_out_ids(former, ["former_id"], ids, "rec_id").select(*REPORT_COLUMNS)
+
+
 def prepare(
     reports: DataFrame, calls: DataFrame, tonnage: DataFrame, settings: Settings, layout: Layout = Layout()
 ) -> DataFrame:

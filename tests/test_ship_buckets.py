@@ -11,8 +11,10 @@ from draughtline.diagnostics.consistency import differing_cargoes
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans.queries import voyage_changes
 from draughtline.plans.run import MOST_SHIP_REPORTS
+from draughtline.plans.workings import Workings
 from draughtline.quality.repairs import REPAIR_EFFECTS, publish_repaired
 from draughtline.session import configured
+from draughtline.settings import Settings
 from draughtline.sources.buckets import Buckets
 from draughtline.trade.movements import reconcile
 from draughtline.voyages.history import _bucket_count
@@ -146,3 +148,16 @@ def test_stored_calls_are_matched_in_their_own_buckets(spark, odd_folder, tmp_pa
 def test_a_bucket_of_stored_calls_does_not_grow_with_the_fleet(spark):
     for calls in (30_000_000, 200_000_000):
         assert calls / _bucket_count(spark.range(calls)) <= 500_000
+
+
+def test_a_replay_equals_a_run_of_its_own_and_spares_the_next_run_the_input(spark, odd_folder, tmp_path):
+    tables, december = Tables(spark, odd_folder), Settings(run_time=datetime(2024, 12, 1))
+    replayed = publish_voyages(tables, str(tmp_path), december, keep_workings=True, replay=True)
+    for table, name in STATEMENTS.items():
+        expected = stated(odd_folder, name, run_time="2024-12-01", known_before="2024-12-01")
+        assert_same_rows(replayed.read(table), expected)
+    following = VoyageRun(tables, workings=Workings.of(tables, Settings(), replayed.location))
+    with noting_writes() as dealt:
+        following.build("prepared")
+    assert not dealt
+    assert not following.numbered.where("archive_time >= '2024-12-01'").isEmpty()
