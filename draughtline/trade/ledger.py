@@ -10,17 +10,21 @@ from draughtline.functions.times import month_start
 from draughtline.operators.joins import lookup
 from draughtline.voyages.links import MOVEMENT_KEY
 
+# What the ledger needs of a movement besides its passage and its first origin.
+BOOKED = ("destination", "tonnes")
+
 _ACCOUNT = ("first_origin", "destination")
 
 
-def monthly_ledger(movements: DataFrame, origins: DataFrame) -> DataFrame:
+def monthly_ledger(movements: DataFrame, origins: DataFrame | None = None) -> DataFrame:
     """One row for each first origin, destination and month in which one of their movements is under way.
 
     ``origins`` is the result of ``trace_origins``. What was afloat at the opening, plus what was shipped, less what was
     landed, is afloat at the closing. ``reshipped_tonnes`` is the part of the shipped that came by sea before. Unknown
-    countries are null, and unknown tonnes count as 0.
+    countries are null, and unknown tonnes count as 0. Movements that were traced with their ``BOOKED`` columns need
+    no ``origins``, and no join.
     """
-    traced = lookup(movements, origins, MOVEMENT_KEY, "inner", nulls_match=True)
+    traced = movements if origins is None else lookup(movements, origins, MOVEMENT_KEY, "inner", nulls_match=True)
     month, sailed, landed, tonnes = map(F.col, ("ledger_month", "sailed", "landed", "tonnes"))
     # Movements with the same months are added up first, so only their totals are entered in each month between.
     alike = traced.groupBy(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from draughtline.functions.text import LOAD, side_of
 from draughtline.functions.times import TICK
 from draughtline.operators.graphs import follow_to_end
-from draughtline.operators.joins import cluster_key, having_values, join_on
+from draughtline.operators.joins import cluster_key, fits_broadcast, having_values, join_on
 from draughtline.operators.timeline import BusyKeys, with_nearest
 from draughtline.plans.run import VoyageRun
 from draughtline.sources.schemas import TOTAL_TONNES
@@ -19,6 +20,9 @@ from draughtline.voyages.calls import with_city, with_country, with_route
 from draughtline.voyages.links import MOVEMENT_KEY
 from draughtline.voyages.outputs import with_published_quantity
 
+# Few enough voyage rows for a task to group them in memory.
+_VOYAGES_PER_TASK = 200_000
+
 
 def reconcile(run: VoyageRun) -> DataFrame:
     """The movements of a run. Repeated voyage rows aren't written out for this."""
@@ -54,12 +58,25 @@ def movements_of(voyages: DataFrame, places: DataFrame) -> DataFrame:
     return routed.select(*MOVEMENT_KEY, "origin", "destination", *leading, "reports", "both_ends")
 
 
-def trace_origins(movements: DataFrame, places: DataFrame, storage: timedelta = timedelta(days=30)) -> DataFrame:
+def stored_movements(voyages: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``movements_of`` a stored voyage table. One shuffle by ship serves both groupings, except for busy ships."""
+    if fits_broadcast(voyages):
+        return movements_of(voyages, places)
+    busy = BusyKeys.measure(voyages, ["imo"]).holds_row()
+    tasks = max(voyages.sparkSession.sparkContext.defaultParallelism, voyages.count() // _VOYAGES_PER_TASK)
+    ordinary = complete_passages(voyages).where(~busy).repartition(tasks, "imo")
+    return movements_of(ordinary, places).unionByName(movements_of(voyages.where(busy), places))
+
+
+def trace_origins(
+    movements: DataFrame, places: DataFrame, storage: timedelta = timedelta(days=30), also: Sequence[str] = ()
+) -> DataFrame:
     """Each movement with the first loading of its cargo, and the number of transshipments (``hops``) since.
 
     A movement is fed by the last one that brought its grade to the same city, at most ``storage`` before it left.
+    The columns named in ``also`` are kept.
     """
-    listed = materialize(movements.select(*MOVEMENT_KEY), "movements")
+    listed = materialize(movements.select(*MOVEMENT_KEY, *also), "movements")
     chains = follow_to_end(_feeders(listed, places, storage))
     traced = listed.withColumn("source", F.struct(*MOVEMENT_KEY)).join(chains, "source", "left")
     first = F.coalesce("target", "source")
@@ -67,7 +84,7 @@ def trace_origins(movements: DataFrame, places: DataFrame, storage: timedelta =
         {"hops": F.coalesce("hops", F.lit(0)), "first_poi": first["poi_depart"], "first_depart": first["date_depart"]}
     )
     located = with_country(started, places, "first_poi", "first_origin")
-    return located.select(*MOVEMENT_KEY, "hops", "first_poi", "first_origin", "first_depart")
+    return located.select(*MOVEMENT_KEY, "hops", "first_poi", "first_origin", "first_depart", *also)
 
 
 def _feeders(movements: DataFrame, places: DataFrame, storage: timedelta) -> DataFrame:

@@ -11,11 +11,11 @@ from draughtline.plans.publish import VOYAGES, published
 from draughtline.session import side_by_side
 from draughtline.settings import GRAIN
 from draughtline.sources.names import Namespace
-from draughtline.sources.scratch import scratch_scope
+from draughtline.sources.scratch import materialize, scratch_scope
 from draughtline.sources.store import Draft, Version, open_version
 from draughtline.trade.afloat import afloat_by_day
-from draughtline.trade.ledger import monthly_ledger
-from draughtline.trade.movements import movements_of, trace_origins
+from draughtline.trade.ledger import BOOKED, monthly_ledger
+from draughtline.trade.movements import stored_movements, trace_origins
 from draughtline.trade.statistics import monthly_flows
 from draughtline.voyages.links import OPEN_NOTE
 
@@ -33,10 +33,12 @@ def publish_statistics(publication: Version, places: DataFrame, namespace: str |
     from. With a ``namespace``, which can't be that of the voyages, every session can query them by name.
     """
     spark, draft = publication.spark, Draft(_statistics_of(publication))
-    movements = draft.replace(MOVEMENTS, movements_of(publication.read(VOYAGES), places))
+    movements = draft.replace(MOVEMENTS, stored_movements(publication.read(VOYAGES), places))
 
     def trace() -> None:
-        draft.replace(LEDGER, monthly_ledger(movements, draft.replace(ORIGINS, trace_origins(movements, places))))
+        traced = materialize(trace_origins(movements, places, also=BOOKED), "traced")
+        draft.replace(ORIGINS, traced.drop(*BOOKED))
+        draft.replace(LEDGER, monthly_ledger(traced))
 
     with scratch_scope(spark):
         side_by_side(

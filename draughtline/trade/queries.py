@@ -20,7 +20,7 @@ from draughtline.trade.afloat import afloat_by_day
 from draughtline.trade.backfill import backfill_exports, export_revisions
 from draughtline.trade.balancing import balance_flows
 from draughtline.trade.companies import DIRECTORY, company_flows, publish_directory
-from draughtline.trade.movements import movements_of, reconcile, trace_origins
+from draughtline.trade.movements import movements_of, reconcile, stored_movements, trace_origins
 from draughtline.trade.ports import port_balance
 from draughtline.trade.publish import LEDGER, publish_statistics, published_afloat
 
@@ -37,7 +37,7 @@ def cargo_movements(spark: SparkSession, folder: str, location: str | None = Non
     if location is None:
         return reconcile(VoyageRun.over(spark, folder))
     voyages = published(spark, location, Settings.of(spark).commodity).read(VOYAGES)
-    return movements_of(voyages, Tables(spark, folder).places)
+    return stored_movements(voyages, Tables(spark, folder).places)
 
 
 def trade_flows(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
