@@ -19,6 +19,9 @@ from draughtline.functions.times import period_number
 
 Span = tuple[Column, Column]
 
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 1 << 18
+
 _cluster: ContextVar[str | None] = ContextVar("cluster", default=None)
 
 
@@ -90,6 +93,19 @@ def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def sifted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key``, null included, is in ``table``, and a few others. No row is shuffled for this.
+
+    It goes ahead of an exact join with a table that is too large to broadcast. Only one bit for each hash of a key is
+    broadcast, so both sides must have the same type of key. Beyond some millions of keys, ever more other rows pass.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def broadcast_if_small(table: DataFrame, *sources: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if its ``sources``, which together bound its size, are below Spark's threshold.
 

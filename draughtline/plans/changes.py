@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from draughtline.functions.measures import total_tonnes
 from draughtline.functions.times import moment
-from draughtline.operators.joins import lookup
+from draughtline.operators.joins import lookup, sifted
 from draughtline.plans.publish import published
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import Settings
@@ -77,11 +77,7 @@ def refresh_ship_voyages(
     with scratch_scope(tables.spark):
         ships = changed_ships(tables, since, settings.commodity, moved).withColumn("refresh", F.lit(refresh))
         changed = draft.append(_REPLACED_SHIPS, ships, F.lit("refreshes"), _last_replacements).select("imo")
-        of_changed = tables.replace(
-            agent_reports=lookup(tables.agent_reports, changed, ["imo"], "left_semi", nulls_match=True),
-            vessels=materialize(lookup(tables.vessels, changed, ["imo"], "left_semi"), "changed-vessels"),
-        )
-        voyages = _ship_voyages(of_changed, settings, history and history.of_ships(changed), refresh)
+        voyages = _ship_voyages(_of_ships(tables, changed), settings, history and history.of_ships(changed), refresh)
         draft.append(_SHIP_VOYAGES, voyages, F.lit("refreshes"))
     return draft.publish(refresh=refresh, open_since=settings.open_since.isoformat(), **_calls_used(history))
 
@@ -111,6 +107,16 @@ def changed_ships(tables: Tables, since: datetime, commodity: str, moved: DataFr
     return reports.select("imo").union(moved.select("imo")).distinct()
 
 
+def _of_ships(tables: Tables, ships: DataFrame) -> Tables:
+    """The input of these ships alone. The few calls of others that pass the sieve find no ship in ``vessels``."""
+    own = {
+        name: materialize(lookup(getattr(tables, name), ships, ["imo"], "left_semi"), f"changed-{name}")
+        for name in ("vessels", "vessel_tonnage", "voyage_overrides")
+    }
+    reports = lookup(sifted(tables.agent_reports, ships, "imo"), ships, ["imo"], "left_semi", nulls_match=True)
+    return tables.replace(agent_reports=reports, port_calls=sifted(tables.port_calls, own["vessels"], "vessel"), **own)
+
+
 def _calls_used(history: CallHistory | None) -> dict[str, str | int | None]:
     return {"calls_location": history and history.version.location, "calls_version": history and history.version.number}
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from draughtline import Tables
+from draughtline.operators import joins
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
+from draughtline.plans.changes import _of_ships
 from draughtline.session import configured
 from draughtline.sources.store import Draft, open_version
 from draughtline.trade import movements
 from draughtline.trade import publish as statistics
-from tests.support import assert_same_rows, shuffles_above, stated
+from tests.support import assert_same_rows, frame, shuffles_above, stated, tuples
 from tests.test_publishing import STATEMENTS
 from tests.test_scaling import plan
 
@@ -54,3 +56,24 @@ def test_the_ledger_is_booked_without_joining_movements_to_their_origins(publica
     assert "Join" not in plan(ledgers[0])
     assert_same_rows(version.read(statistics.LEDGER), stated(odd_folder, "publish_trade_statistics"))
     assert_same_rows(version.read(statistics.ORIGINS), stated(odd_folder, "trace_cargo_origins"))
+
+
+@pytest.mark.parametrize(("words", "most"), [(1 << 18, 1_010), (2, 10_000)])
+def test_a_sieve_loses_no_row_and_shuffles_none_even_when_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    wanted = [(None,), *((key,) for key in range(10, 10_000, 10))]
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS key")
+    passed = joins.sifted(rows, frame(spark, "key long", wanted * 2), "key")
+    assert shuffles_above(passed, "Range") == 0
+    assert set(wanted) <= set(tuples(passed))
+    assert passed.count() <= most
+
+
+def test_a_refresh_leaves_the_calls_of_unchanged_ships_where_they_lie(spark, odd_folder):
+    tables = Tables(spark, odd_folder)
+    calls = tables.port_calls.join(tables.vessels, "vessel")
+    imo = calls.agg(F.min("imo")).first()[0]
+    own = _of_ships(tables, frame(spark, "imo long", [(imo,), (None,)]))
+    assert shuffles_above(own.port_calls, "port_calls.parquet") == 0
+    assert_same_rows(own.port_calls, calls.where(F.col("imo") == imo).drop("imo").toArrow())
+    assert_same_rows(own.agent_reports, tables.agent_reports.where(f"imo = {imo} OR imo IS NULL").toArrow())
