@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from draughtline.functions.text import LOAD, side_of
 from draughtline.functions.times import TICK
 from draughtline.operators.graphs import follow_to_end
-from draughtline.operators.joins import cluster_key, fits_broadcast, having_values, join_on
+from draughtline.operators.joins import cluster_key, fits_broadcast, having_values, join_on, lookup
 from draughtline.operators.timeline import BusyKeys, with_nearest
 from draughtline.plans.run import VoyageRun
 from draughtline.sources.schemas import TOTAL_TONNES
@@ -76,12 +76,18 @@ def trace_origins(
     A movement is fed by the last one that brought its grade to the same city, at most ``storage`` before it left.
     The columns named in ``also`` are kept.
     """
-    listed = materialize(movements.select(*MOVEMENT_KEY, *also), "movements")
-    chains = follow_to_end(_feeders(listed, places, storage))
-    traced = listed.withColumn("source", F.struct(*MOVEMENT_KEY)).join(chains, "source", "left")
-    first = F.coalesce("target", "source")
-    started = traced.withColumns(
-        {"hops": F.coalesce("hops", F.lit(0)), "first_poi": first["poi_depart"], "first_depart": first["date_depart"]}
+    # The chains are followed by number, which is a fraction of the size of a movement's key.
+    numbered = movements.select(F.monotonically_increasing_id().alias("source"), *MOVEMENT_KEY, *also)
+    listed = materialize(numbered, "movements")
+    loadings = listed.select("source", "poi_depart", "date_depart").toDF("target", "first_poi", "first_depart")
+    chains = lookup(follow_to_end(_feeders(listed, places, storage)), loadings, ["target"], "inner")
+    fed = F.col("hops").isNotNull()
+    started = listed.join(chains, "source", "left").withColumns(
+        {
+            "hops": F.coalesce("hops", F.lit(0)),
+            "first_poi": F.when(fed, F.col("first_poi")).otherwise(F.col("poi_depart")),
+            "first_depart": F.when(fed, F.col("first_depart")).otherwise(F.col("date_depart")),
+        }
     )
     located = with_country(started, places, "first_poi", "first_origin")
     return located.select(*MOVEMENT_KEY, "hops", "first_poi", "first_origin", "first_depart", *also)
@@ -89,11 +95,13 @@ def trace_origins(
 
 def _feeders(movements: DataFrame, places: DataFrame, storage: timedelta) -> DataFrame:
     """An edge from each movement to the one that feeds it. Of several that arrive together, the lowest key does."""
-    stock, movement = ["grade", "country", "city"], F.struct(*MOVEMENT_KEY)
-    leaving = with_city(movements, places, "poi_depart").withColumn("time", F.col("date_depart") + TICK)
-    arriving = with_city(movements, places, "poi_arrive").withColumn("time", F.col("date_arrive"))
-    deliveries = arriving.groupBy(*stock, "time").agg(F.struct("time", F.min(movement).alias("key")).alias("feeder"))
-    busy = BusyKeys.measure(leaving.unionByName(arriving), stock)
-    fed = with_nearest(leaving, deliveries, stock, "time", busy, earlier=["feeder"])
-    in_time = fed.where(F.col("feeder.time") >= F.col("date_depart") - storage)
-    return in_time.select(movement.alias("source"), F.col("feeder.key").alias("target"))
+    stock, departure, time = ["grade", "country", "city"], F.col("date_depart"), F.col("time")
+    leaving = with_city(movements, places, "poi_depart").select(*stock, (departure + TICK).alias("time"), "source")
+    # Each part of the key is inverted, so that the lowest sorts highest.
+    ship, ends = (F.isnull("imo"), F.bitwise_not("imo")), map(F.bitwise_not, ("poi_depart", "poi_arrive"))
+    feeder = F.struct(time, *ship, time - departure, *ends, "source").alias("feeder")
+    arriving = with_city(movements, places, "poi_arrive").withColumnRenamed("date_arrive", "time")
+    busy = BusyKeys.measure(leaving.select(*stock).union(arriving.select(*stock)), stock)
+    fed = with_nearest(leaving, arriving.select(*stock, time, feeder), stock, "time", busy, earlier=["feeder"])
+    in_time = fed.where(F.col("feeder.time") >= time - TICK - storage)
+    return in_time.select("source", F.col("feeder.source").alias("target"))

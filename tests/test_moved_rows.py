@@ -77,3 +77,12 @@ def test_a_refresh_leaves_the_calls_of_unchanged_ships_where_they_lie(spark, odd
     assert shuffles_above(own.port_calls, "port_calls.parquet") == 0
     assert_same_rows(own.port_calls, calls.where(F.col("imo") == imo).drop("imo").toArrow())
     assert_same_rows(own.agent_reports, tables.agent_reports.where(f"imo = {imo} OR imo IS NULL").toArrow())
+
+
+def test_chains_of_cargo_are_followed_by_number(spark, publication, places, odd_folder, monkeypatch):
+    followed, follow = [], movements.follow_to_end
+    monkeypatch.setattr(movements, "follow_to_end", lambda edges: followed.append(edges.dtypes) or follow(edges))
+    with configured(spark, {BUSY_ROWS_SETTING: "20"}):
+        traced = movements.trace_origins(movements.movements_of(publication.read("voyages"), places), places)
+    assert followed == [[("source", "bigint"), ("target", "bigint")]]
+    assert_same_rows(traced, stated(odd_folder, "trace_cargo_origins"))
