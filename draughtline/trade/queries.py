@@ -20,7 +20,7 @@ from draughtline.trade.afloat import afloat_by_day
 from draughtline.trade.backfill import backfill_exports, export_revisions
 from draughtline.trade.balancing import balance_flows
 from draughtline.trade.companies import DIRECTORY, company_flows, publish_directory
-from draughtline.trade.movements import movements_of, reconcile, stored_movements, trace_origins
+from draughtline.trade.movements import reconcile, stored_movements, trace_origins
 from draughtline.trade.ports import port_balance
 from draughtline.trade.publish import LEDGER, publish_statistics, published_afloat
 
@@ -85,8 +85,9 @@ def company_trade_flows(spark: SparkSession, folder: str, location: str | None =
     tables = Tables(spark, folder)
     voyages = published_or_built(tables, location, Settings.of(spark)).read(VOYAGES)
     directory = publish_directory(tables.agent_reports, location or scratch_path(spark, "published")).read(DIRECTORY)
-    parties = voyages.select("rec_id", "supplier", "receiver").distinct()
-    return company_flows(movements_of(voyages, tables.places), parties, directory)
+    # A report has the same parties in all its rows, so the long lists need only the shuffle by which they are joined.
+    parties = voyages.select("rec_id", "supplier", "receiver").dropDuplicates(["rec_id"])
+    return company_flows(stored_movements(voyages, tables.places), parties, directory)
 
 
 def balance_trade_matrix(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

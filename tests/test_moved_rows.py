@@ -12,7 +12,7 @@ from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans.changes import _of_ships
 from draughtline.session import configured
 from draughtline.sources.store import Draft, open_version
-from draughtline.trade import movements
+from draughtline.trade import movements, queries
 from draughtline.trade import publish as statistics
 from tests.support import assert_same_rows, frame, shuffles_above, stated, tuples
 from tests.test_publishing import STATEMENTS
@@ -86,3 +86,11 @@ def test_chains_of_cargo_are_followed_by_number(spark, publication, places, odd_
         traced = movements.trace_origins(movements.movements_of(publication.read("voyages"), places), places)
     assert followed == [[("source", "bigint"), ("target", "bigint")]]
     assert_same_rows(traced, stated(odd_folder, "trace_cargo_origins"))
+
+
+def test_lists_of_parties_are_shuffled_once_on_the_way_to_their_movements(spark, publication, odd_folder, monkeypatch):
+    given, flows = [], queries.company_flows
+    monkeypatch.setattr(queries, "company_flows", lambda *tables: given.extend(tables) or flows(*tables))
+    found = queries.company_trade_flows(spark, odd_folder, publication.location.removesuffix("/commodity-R"))
+    assert shuffles_above(spark.range(9).toDF("rec_id").join(given[1], "rec_id"), "data/voyages-") == 1
+    assert_same_rows(found, stated(odd_folder, "company_trade_flows"))
