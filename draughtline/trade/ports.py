@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draughtline.functions.measures import total_tonnes
 from draughtline.functions.times import month_start
 from draughtline.plans.publish import UNMATCHED_DISCHARGES, UNMATCHED_LOADS, VOYAGES
 from draughtline.sources.store import Version
-from draughtline.trade.movements import movements_of
+from draughtline.trade.movements import stored_movements
 from draughtline.voyages.calls import with_city
 from draughtline.voyages.links import OPEN_NOTE
 
+_ACCOUNTS = ("loaded", "open", "unmatched_load", "discharged", "unmatched_discharge")
+
 
 def port_balance(publication: Version, places: DataFrame) -> DataFrame:
     """Per city and month, the tonnes that leave and that arrive, by how well they were matched, and the difference.
@@ -22,24 +24,28 @@ def port_balance(publication: Version, places: DataFrame) -> DataFrame:
     A movement counts once at each end, and an unmatched report once, however many ports it may have declared.
     """
     voyages = publication.read(VOYAGES)
-    movements = movements_of(voyages, places).withColumnRenamed("tonnes", "quantity")
+    movements = stored_movements(voyages, places).withColumnRenamed("tonnes", "quantity")
 
     def unmatched(table: str, end: str) -> DataFrame:
         return publication.read(table).select("rec_id", f"poi_{end}", f"date_{end}", "quantity").distinct()
 
-    sources = {
-        "loaded_tonnes": (movements, "depart"),
-        "open_tonnes": (voyages.where(F.col("note") == OPEN_NOTE), "depart"),
-        "unmatched_load_tonnes": (unmatched(UNMATCHED_LOADS, "depart"), "depart"),
-        "discharged_tonnes": (movements, "arrive"),
-        "unmatched_discharge_tonnes": (unmatched(UNMATCHED_DISCHARGES, "arrive"), "arrive"),
-    }
-    entries = (
-        rows.select(f"poi_{end}", month_start(f"date_{end}"), F.lit(name), F.lit(end == "depart"), "quantity")
-        for name, (rows, end) in sources.items()
+    def entry(account: str, end: str) -> Column:
+        return F.struct(
+            F.col(f"poi_{end}").alias("poi"),
+            month_start(f"date_{end}").alias("port_month"),
+            F.lit(account).alias("account"),
+            F.lit(end == "depart").alias("leaves"),
+        )
+
+    # Both ends of a movement are booked in one pass, so that the voyages are reconciled only once.
+    sources = (
+        (movements, entry("loaded", "depart"), entry("discharged", "arrive")),
+        (voyages.where(F.col("note") == OPEN_NOTE), entry("open", "depart")),
+        (unmatched(UNMATCHED_LOADS, "depart"), entry("unmatched_load", "depart")),
+        (unmatched(UNMATCHED_DISCHARGES, "arrive"), entry("unmatched_discharge", "arrive")),
     )
-    booked = reduce(DataFrame.union, entries).toDF("poi", "port_month", "account", "leaves", "quantity")
+    booked = reduce(DataFrame.union, (rows.select(F.inline(F.array(*ends)), "quantity") for rows, *ends in sources))
     quantity = F.col("quantity")
-    totals = (total_tonnes(F.when(F.col("account") == name, quantity)).alias(name) for name in sources)
+    totals = (total_tonnes(F.when(F.col("account") == name, quantity)).alias(f"{name}_tonnes") for name in _ACCOUNTS)
     net = total_tonnes(F.when(F.col("leaves"), quantity).otherwise(-quantity)).alias("net_tonnes")
     return with_city(booked, places).groupBy("country", "city", "port_month").agg(*totals, net)

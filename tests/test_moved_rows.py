@@ -14,6 +14,7 @@ from draughtline.session import configured
 from draughtline.sources.store import Draft, open_version
 from draughtline.trade import movements, queries
 from draughtline.trade import publish as statistics
+from draughtline.trade.ports import port_balance
 from tests.support import assert_same_rows, frame, shuffles_above, stated, tuples
 from tests.test_publishing import STATEMENTS
 from tests.test_scaling import plan
@@ -94,3 +95,9 @@ def test_lists_of_parties_are_shuffled_once_on_the_way_to_their_movements(spark,
     found = queries.company_trade_flows(spark, odd_folder, publication.location.removesuffix("/commodity-R"))
     assert shuffles_above(spark.range(9).toDF("rec_id").join(given[1], "rec_id"), "data/voyages-") == 1
     assert_same_rows(found, stated(odd_folder, "company_trade_flows"))
+
+
+def test_the_port_balance_reconciles_the_voyages_once_for_both_ends(publication, places, odd_folder):
+    balance = port_balance(publication, places)
+    assert sum("FileScan" in step and "charterer" in step for step in plan(balance).splitlines()) == 1
+    assert_same_rows(balance, stated(odd_folder, "published_port_balance"))
