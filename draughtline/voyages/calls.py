@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draughtline.functions.draught import draught_change, draught_changed, draught_drop, draught_fall, draught_rise
-from draughtline.operators.joins import broadcast_if_small, having_values, lookup
+from draughtline.operators.joins import broadcast_if_small, fits_broadcast, having_values, lookup, sifted
 from draughtline.operators.timeline import BusyKeys
 from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
@@ -110,7 +110,11 @@ def draught_balance() -> list[Column]:
 
 def cargo_calls(tables: Tables, settings: Settings) -> DataFrame:
     """The classified calls of ships whose number is known, cut down to all that a run needs of them."""
-    classified = having_values(classify_calls(tables.port_calls, tables, settings), "imo")
+    calls = tables.port_calls
+    if not fits_broadcast(tables.vessels, tables.vessel_tonnage):
+        # Calls of ships that aren't among these vessels, such as a busy one, would be shuffled only to be dropped.
+        calls = sifted(calls, having_values(tables.vessels, "imo"), "vessel")
+    classified = having_values(classify_calls(calls, tables, settings), "imo")
     draughts = ("draught_arrive", "draught_depart", "draught_drop")
     return classified.select(*VISIT_KEY, "date_depart", *draughts, "loads", "unloads")
 

@@ -11,10 +11,12 @@ from draughtline.operators import joins
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans.changes import _of_ships
 from draughtline.session import configured
+from draughtline.settings import Settings
 from draughtline.sources.store import Draft, open_version
 from draughtline.trade import movements, queries
 from draughtline.trade import publish as statistics
 from draughtline.trade.ports import port_balance
+from draughtline.voyages import calls as port_calls
 from tests.support import assert_same_rows, frame, shuffles_above, stated, tuples
 from tests.test_publishing import STATEMENTS
 from tests.test_scaling import plan
@@ -101,3 +103,13 @@ def test_the_port_balance_reconciles_the_voyages_once_for_both_ends(publication,
     balance = port_balance(publication, places)
     assert sum("FileScan" in step and "charterer" in step for step in plan(balance).splitlines()) == 1
     assert_same_rows(balance, stated(odd_folder, "published_port_balance"))
+
+
+def test_calls_of_other_ships_are_not_shuffled_to_find_their_number(spark, odd_folder, monkeypatch):
+    joined, with_ship = [], port_calls.with_ship
+    monkeypatch.setattr(port_calls, "with_ship", lambda calls, tables: joined.append(calls) or with_ship(calls, tables))
+    tables = Tables(spark, odd_folder)
+    kept = port_calls.cargo_calls(tables.replace(vessels=tables.vessels.where("imo % 2 = 0")), Settings())
+    wanted = tables.port_calls.join(tables.vessels, "vessel").where("imo % 2 = 0").count()
+    assert 0 < wanted == kept.count() == joined[0].count() < tables.port_calls.count()
+    assert shuffles_above(joined[0], "port_calls.parquet") == 0
