@@ -14,7 +14,7 @@ from draughtline.plans.publish import published
 from draughtline.plans.run import VoyageRun
 from draughtline.settings import Settings
 from draughtline.sources.scratch import materialize, scratch_scope
-from draughtline.sources.store import Draft, Version
+from draughtline.sources.store import COMPACT, Draft, Version
 from draughtline.sources.tables import Tables
 from draughtline.voyages.catalog import select_commodity
 from draughtline.voyages.history import CallHistory
@@ -47,7 +47,7 @@ def store_ship_voyages(
     tables: Tables, location: str, settings: Settings = Settings(), history: CallHistory | None = None
 ) -> Version:
     """Store the voyages of all ships for later refreshes, and drop what earlier refreshes added."""
-    draft = Draft(published(tables.spark, location, settings.commodity))
+    draft = Draft(published(tables.spark, location, settings.commodity), COMPACT)
     with scratch_scope(tables.spark):
         stored = draft.replace(_SHIP_VOYAGES, _ship_voyages(tables, settings, history, refresh=0))
     draft.replace(_REPLACED_SHIPS, stored.select("imo", "refresh").limit(0))

@@ -17,7 +17,7 @@ from draughtline.session import side_by_side
 from draughtline.settings import GRAIN, Settings
 from draughtline.sources.names import Namespace
 from draughtline.sources.scratch import scratch_path, scratch_scope
-from draughtline.sources.store import Draft, Version, open_version
+from draughtline.sources.store import COMPACT, Draft, Version, open_version
 from draughtline.sources.tables import Tables
 from draughtline.voyages.history import CallHistory
 
@@ -61,7 +61,7 @@ def publish_voyages(
     """
     tables = tables.replace(port_calls=history.port_calls) if history else tables
     tables.require_valid()
-    draft = Draft(published(tables.spark, location, settings.commodity))
+    draft = Draft(published(tables.spark, location, settings.commodity), COMPACT)
     workings = Workings.of(tables, settings, draft.base.location, history) if keep_workings else None
     run = VoyageRun(tables, settings, history=history, workings=workings)
     if names := namespace and Namespace(tables.spark, namespace):

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from draughtline.sources.files import Folder
 
 FOLDERS_PER_MERGE = 8
+# The codec for large tables that every run writes anew.
+COMPACT = "zstd"
 
 _PART = "part"
 _WHOLE = "whole"
@@ -79,11 +81,13 @@ class Version:
 class Draft:
     """The next version while it is being written. Tables that it doesn't touch carry over.
 
-    ``appended`` lists the paths of the folders that ``append`` has made.
+    ``appended`` lists the paths of the folders that ``append`` has made. ``compression`` is the Parquet codec of the
+    tables that are replaced, if it isn't to be the session's.
     """
 
-    def __init__(self, base: Version) -> None:
+    def __init__(self, base: Version, compression: str | None = None) -> None:
         self.base = base
+        self.compression = compression
         self.appended: list[str] = []
         self._tables = dict(base.tables)
 
@@ -91,7 +95,7 @@ class Draft:
         """Write ``rows`` as the new content of a table, or of one part of it, and return them as they were written."""
         folder = _new_folder(table)
         path = f"{self.base.location}/{folder}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self.compression)
         others = self._tables[table]["parts"] if part and table in self._tables else {}
         self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": {**others, part or _WHOLE: [folder]}}
         return self.base.spark.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ from draughtline.session import side_by_side
 from draughtline.settings import GRAIN
 from draughtline.sources.names import Namespace
 from draughtline.sources.scratch import materialize, scratch_scope
-from draughtline.sources.store import Draft, Version, open_version
+from draughtline.sources.store import COMPACT, Draft, Version, open_version
 from draughtline.trade.afloat import afloat_by_day
 from draughtline.trade.ledger import BOOKED, monthly_ledger
 from draughtline.trade.movements import stored_movements, trace_origins
@@ -32,7 +32,7 @@ def publish_statistics(publication: Version, places: DataFrame, namespace: str |
     Only its voyages and ``places`` are read. The five change together, and note the ``voyages_version`` that they come
     from. With a ``namespace``, which can't be that of the voyages, every session can query them by name.
     """
-    spark, draft = publication.spark, Draft(_statistics_of(publication))
+    spark, draft = publication.spark, Draft(_statistics_of(publication), COMPACT)
     movements = draft.replace(MOVEMENTS, stored_movements(publication.read(VOYAGES), places))
 
     def trace() -> None:

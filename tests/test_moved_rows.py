@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from draughtline import Tables
 from draughtline.operators import joins
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
+from draughtline.plans import queries as job_queries
 from draughtline.plans.changes import _of_ships
 from draughtline.session import configured
 from draughtline.settings import Settings
@@ -113,3 +114,9 @@ def test_calls_of_other_ships_are_not_shuffled_to_find_their_number(spark, odd_f
     wanted = tables.port_calls.join(tables.vessels, "vessel").where("imo % 2 = 0").count()
     assert 0 < wanted == kept.count() == joined[0].count() < tables.port_calls.count()
     assert shuffles_above(joined[0], "port_calls.parquet") == 0
+
+
+@pytest.mark.parametrize("name", STATEMENTS.values())
+def test_published_tables_are_stored_compactly(spark, odd_folder, name):
+    footers = map(pq.read_metadata, getattr(job_queries, name)(spark, odd_folder).inputFiles())
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
