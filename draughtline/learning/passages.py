@@ -63,7 +63,9 @@ def rank_unusual(run: VoyageRun) -> DataFrame:
 
     impossible, incomplete = F.col("days") <= 0, (F.col("note") != OPEN_NOTE) & ~all_known(*PASSAGE)
     reason = F.when(impossible, IMPOSSIBLE).when(incomplete, INCOMPLETE).when(score > 0, largest["name"])
-    scored = lookup(measured, _route_rarities(measured), ["origin", "destination"]).select(
+    # Once stored, the few routes have a size by which Spark broadcasts them.
+    rarities = materialize(_route_rarities(measured), "rarities")
+    scored = lookup(measured, rarities, ["origin", "destination"]).select(
         *("rec_id", "imo", *PASSAGE, "note", "origin", "destination", "report_tonnes", "dwt", "days", "expected_days"),
         *(surprise.alias(f"{aspect.lower()}_surprise") for aspect, surprise in surprises.items()),
         score.alias("score"),
@@ -75,11 +77,7 @@ def rank_unusual(run: VoyageRun) -> DataFrame:
 
 def _measured_voyages(run: VoyageRun) -> DataFrame:
     """The distinct voyages with their ``expected_days``, ``duration_distance`` and ``quantity_distance``."""
-    distinct = run.shared.groupBy("rec_id", "imo", *PASSAGE).agg(
-        F.min("note").alias("note"),
-        F.max(F.col("quantity") * F.col("shares")).cast(TOTAL_TONNES).alias("report_tonnes"),
-    )
-    voyages = materialize(_described(with_route(distinct, run.tables.places), run.tables), "voyages")
+    voyages = materialize(run.by_ship(_distinct_voyages), "voyages")
     days, filling = F.col("days"), F.try_divide(F.col("report_tonnes").cast("double"), "dwt")
 
     def distance(value: Column) -> Column:
@@ -92,6 +90,14 @@ def _measured_voyages(run: VoyageRun) -> DataFrame:
     return filled.withColumn("quantity_distance", distance(filling))
 
 
+def _distinct_voyages(run: VoyageRun) -> DataFrame:
+    distinct = run.shared.groupBy("rec_id", "imo", *PASSAGE).agg(
+        F.min("note").alias("note"),
+        F.max(F.col("quantity") * F.col("shares")).cast(TOTAL_TONNES).alias("report_tonnes"),
+    )
+    return _described(with_route(distinct, run.tables.places), run.tables)
+
+
 def _described(passages: DataFrame, tables: Tables) -> DataFrame:
     """Add ``days``, ``dwt`` and the columns by which passages are compared."""
     passages = with_region(passages, tables.countries, "origin", "from_region")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from draughtline import Tables, VoyageRun, publish_voyages, store_calls
 from draughtline.diagnostics.consistency import differing_cargoes
+from draughtline.learning import passages
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.plans.queries import voyage_changes
 from draughtline.plans.run import MOST_SHIP_REPORTS
@@ -18,6 +19,7 @@ from draughtline.settings import Settings
 from draughtline.sources.buckets import Buckets
 from draughtline.trade.movements import reconcile
 from draughtline.voyages.history import _bucket_count
+from draughtline.voyages.links import PASSAGE
 from tests.support import assert_same_rows, shuffles_above, stated
 from tests.test_publishing import STATEMENTS
 
@@ -161,3 +163,11 @@ def test_a_replay_equals_a_run_of_its_own_and_spares_the_next_run_the_input(spar
         following.build("prepared")
     assert not dealt
     assert not following.numbered.where("archive_time >= '2024-12-01'").isEmpty()
+
+
+def test_voyages_are_described_for_their_ranking_in_the_buckets(run, monkeypatch):
+    stored, store = {}, passages.materialize
+    monkeypatch.setattr(passages, "materialize", lambda rows, name: store(stored.setdefault(name, rows), name))
+    ranked, key = passages.rank_unusual(run), ("rec_id", "imo", *PASSAGE)
+    assert shuffles_above(stored["voyages"], SCAN) == 0
+    assert_same_rows(ranked.select(*key), run.shared.select(*key).distinct().toArrow())
