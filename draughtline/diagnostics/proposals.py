@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draughtline.functions.text import DISCHARGE, LOAD, canonical
 from draughtline.functions.times import TICK
-from draughtline.operators.joins import having_values
+from draughtline.operators.joins import having_values, sifted
 from draughtline.operators.timeline import BusyKeys, with_nearest
 from draughtline.plans.publish import UNMATCHED_DISCHARGES, UNMATCHED_LOADS
 from draughtline.settings import Settings
@@ -42,7 +42,10 @@ def pair_unmatched(loads: DataFrame, discharges: DataFrame, settings: Settings =
     them lasts from ``shortest_passage`` to ``horizon``. Ties go to the lowest id, and the choice need not be mutual. A
     report without ``operation_date`` or ``port`` can be a partner, but gets no row, as no override could name it.
     """
-    ends = materialize(_ends(loads, LOAD, "depart").union(_ends(discharges, DISCHARGE, "arrive")), "unmatched")
+    departures, arrivals = _ends(loads, LOAD, "depart"), _ends(discharges, DISCHARGE, "arrive")
+    # Only a cargo that both sides name can give a pair. A report comes once for each port that it may have declared.
+    pairable = sifted(departures, arrivals, *_CARGO).union(sifted(arrivals, departures, *_CARGO))
+    ends = materialize(pairable.distinct(), "unmatched")
     loading, time = F.col("side") == LOAD, F.col("time")
 
     def offer(tie_breaker: Column) -> Column:
@@ -67,7 +70,7 @@ def pair_unmatched(loads: DataFrame, discharges: DataFrame, settings: Settings =
 
 
 def _ends(reports: DataFrame, side: str, end: str) -> DataFrame:
-    """Each report once, however many ports it may have declared, with the ``poi`` and ``time`` of its own end."""
+    """The reports that name their cargo, with the ``poi`` and ``time`` of their own end."""
     own = (canonical("port").alias("port"), F.col(f"poi_{end}").alias("poi"), F.col(f"date_{end}").alias("time"))
     named = reports.select("rec_id", F.lit(side).alias("side"), *_CARGO, "operation_date", *own)
-    return having_values(named, *_CARGO, "poi", "time").distinct()
+    return having_values(named, *_CARGO, "poi", "time")
