@@ -21,6 +21,8 @@ Span = tuple[Column, Column]
 
 # A sieve has at most this many words of 64 bits, however many keys it stands for.
 _SIEVE_WORDS = 1 << 18
+# Keys are roughly counted in this many cells, however many keys there are.
+_COUNT_CELLS = 1 << 15
 
 _cluster: ContextVar[str | None] = ContextVar("cluster", default=None)
 
@@ -106,6 +108,17 @@ def sifted(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
+def with_count_bound(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may be in ``table``, with a ``count`` that is no less than its number of rows there.
+
+    An exact count shuffles a row for each key of each task, which comes close to the whole table once the keys are
+    many. Here keys share a bounded number of counters by their hash, so both sides must have the same type of key.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(_COUNT_CELLS))
+    counts = table.groupBy(cell.alias("_cell")).count()
+    return rows.join(F.broadcast(counts), cell == F.col("_cell")).drop("_cell")
+
+
 def broadcast_if_small(table: DataFrame, *sources: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if its ``sources``, which together bound its size, are below Spark's threshold.
 

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draughtline.functions.draught import draught_change, draught_changed, draught_drop, draught_fall, draught_rise
-from draughtline.operators.joins import broadcast_if_small, fits_broadcast, having_values, lookup, sifted
+from draughtline.operators.joins import (
+    broadcast_if_small,
+    fits_broadcast,
+    having_values,
+    lookup,
+    sifted,
+    with_count_bound,
+)
 from draughtline.operators.timeline import BusyKeys
 from draughtline.settings import Settings
 from draughtline.sources.tables import Tables
@@ -137,8 +144,22 @@ def loading_calls(calls: DataFrame, tables: Tables, layout: Layout = Layout()) -
 
 
 def busy_ships(tables: Tables, *others: DataFrame) -> BusyKeys:
-    """The ship numbers with very many calls and rows in the ``others``, such as one that many small craft share."""
-    sizes = tracked_calls(tables.port_calls.groupBy("vessel").count(), tables).select("imo", "count")
-    for rows in others:
-        sizes = sizes.union(rows.select("imo", F.lit(1)))
-    return BusyKeys.measure(sizes, ["imo"], weight="count")
+    """The ship numbers with very many calls and rows in the ``others``, such as one that many small craft share.
+
+    In a fleet too large to broadcast, calls are counted by name only for the ships that a rough count can't rule out.
+    """
+
+    def measure(counts: DataFrame, ships: Column) -> BusyKeys:
+        sizes = counts.select("imo", "count")
+        for rows in others:
+            sizes = sizes.union(rows.select("imo", F.lit(1)))
+        return BusyKeys.measure(sizes.where(ships), ["imo"], weight="count")
+
+    calls, ships = tables.port_calls, F.lit(True)
+    if not fits_broadcast(tables.vessels):
+        suspects = measure(with_count_bound(tables.vessels, calls, "vessel"), ships)
+        if not suspects.exist:
+            return suspects
+        ships = suspects.holds_row()
+        calls = sifted(calls, tables.vessels.where(ships), "vessel")
+    return measure(tracked_calls(calls.groupBy("vessel").count(), tables), ships)

@@ -1,7 +1,12 @@
 """Rows that can't change a result are neither shuffled nor stored. All ships and reports here are made up."""
 
+import pytest
+
+from draughtline import Tables
 from draughtline.diagnostics import proposals
-from tests.support import day, frame, tuples
+from draughtline.operators import joins
+from draughtline.voyages import calls
+from tests.support import day, frame, tuples, write_tables
 
 
 def test_only_cargoes_that_both_sides_name_are_moved_for_pairing(spark, monkeypatch):
@@ -17,3 +22,24 @@ def test_only_cargoes_that_both_sides_name_are_moved_for_pairing(spark, monkeypa
     paired = proposals.pair_unmatched(loads, unloads)
     assert sorted(tuples(paired.select("rec_id", "partner_rec_id"))) == [(1, 4), (4, 1)]
     assert sorted(tuples(stored["unmatched"].select("rec_id"))) == [(1,), (4,)]
+
+
+@pytest.mark.parametrize(("cells", "names"), [(1 << 15, "ABCD"), (1, "ABCDEF")])
+def test_calls_are_counted_by_name_only_for_ships_that_may_be_busy(
+    spark, as_if_huge, tmp_path, monkeypatch, cells, names
+):
+    counted, track = [], calls.tracked_calls
+    monkeypatch.setattr(calls, "tracked_calls", lambda rows, tables: counted.append(rows) or track(rows, tables))
+    monkeypatch.setattr(joins, "_COUNT_CELLS", cells, raising=False)
+    # Ship 2 is busy only under both its names, ship 3 only with its reports, and ship 4 is just at the limit.
+    fleet = {"A": (1, 61), "B": (2, 31), "C": (2, 30), "D": (3, 59), "E": (4, 60), "F": (5, 2), "G": (6, 0)}
+    folder = write_tables(
+        tmp_path,
+        vessels=[{"vessel": name, "imo": imo} for name, (imo, _) in fleet.items()],
+        port_calls=[{"vessel": name} for name, (_, count) in fleet.items() for _ in range(count)],
+        agent_reports=[{"imo": 3}] * 2 + [{"imo": 6}] * 61,
+    )
+    tables = Tables(spark, folder)
+    busy = calls.busy_ships(tables, tables.agent_reports)
+    assert {imo for _, imo in tuples(tables.vessels.where(busy.holds_row()))} == {1, 2, 3, 6}
+    assert sorted(tuples(counted[0])) == [(name, fleet[name][1]) for name in names]
