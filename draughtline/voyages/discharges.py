@@ -49,7 +49,7 @@ def discharge_anchors(
     undeclared = F.col("level") == Level.ANYWHERE.value
     earliest = F.when(undeclared, departure + settings.shortest_passage).otherwise(departure)
     call = F.struct("date_arrive", "poi")
-    arrivals = by_searched_area(visits, loads).withColumns(
+    arrivals = by_searched_area(visits, loads, busy).withColumns(
         {"time": F.col("date_arrive"), "any_call": call, "drop_call": F.when(F.col("drops") > 0, call)}
     )
     searches = with_nearest(

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draughtline.operators.joins import all_known, cluster_key, equal_keys, gathered, having_values, lookup
+from draughtline.operators.timeline import BusyKeys
+from draughtline.sources.scratch import materialize
 
 
 class Level(IntEnum):
@@ -89,9 +91,12 @@ def by_area(rows: DataFrame) -> DataFrame:
     return having_values(listed, "area").drop("country", "city", "region")
 
 
-def by_searched_area(calls: DataFrame, reports: DataFrame) -> DataFrame:
+def by_searched_area(calls: DataFrame, reports: DataFrame, busy: BusyKeys = BusyKeys()) -> DataFrame:
     """List calls only under the areas in which a report of their ship looks. The port aliases bound their number."""
     searched = by_area(reports).groupBy("imo").agg(F.collect_set("area").alias("searched"))
+    if busy.exist:
+        # Once stored, the rows of a few ships are broadcast. A shuffle would bring all calls of one into one task.
+        searched = materialize(searched, "searched-areas")
     listed = by_area(lookup(calls, searched, ["imo"], "inner"))
     return listed.where(F.array_contains("searched", F.col("area"))).drop("searched")
 

@@ -2,11 +2,13 @@
 
 import pytest
 
-from draughtline import Tables
+from draughtline import Tables, VoyageRun
 from draughtline.diagnostics import proposals
 from draughtline.operators import joins
-from draughtline.voyages import calls
-from tests.support import day, frame, tuples, write_tables
+from draughtline.operators.timeline import BUSY_ROWS_SETTING
+from draughtline.session import configured
+from draughtline.voyages import calls, discharges
+from tests.support import assert_same_rows, day, frame, shuffles_above, tuples, write_tables
 
 
 def test_only_cargoes_that_both_sides_name_are_moved_for_pairing(spark, monkeypatch):
@@ -43,3 +45,21 @@ def test_calls_are_counted_by_name_only_for_ships_that_may_be_busy(
     busy = calls.busy_ships(tables, tables.agent_reports)
     assert {imo for _, imo in tuples(tables.vessels.where(busy.holds_row()))} == {1, 2, 3, 6}
     assert sorted(tuples(counted[0])) == [(name, fleet[name][1]) for name in names]
+
+
+def test_the_visits_of_a_busy_ship_are_not_gathered_to_find_their_searched_areas(spark, odd_folder, monkeypatch):
+    run = VoyageRun(Tables(spark, odd_folder))
+    expected = run.discharge_anchors.toArrow()
+    with configured(spark, {BUSY_ROWS_SETTING: "600"}):
+        busy = calls.busy_ships(run.tables, run.tables.agent_reports)
+    listed, search = [], discharges.by_searched_area
+    monkeypatch.setattr(discharges, "by_searched_area", lambda *given: listed.append(search(*given)) or listed[0])
+    # Only the stored areas fit this threshold. The join keeps each row once, but raises Spark's estimates of size.
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        once = spark.range(100_000).where("id = 0")
+        declared, visits = (rows.crossJoin(once).drop("id") for rows in (run.declared, run.unloading_visits))
+        anchors = discharges.discharge_anchors(declared, visits, busy, run.settings)
+        assert any("searched-areas" in file for file in listed[0].inputFiles())
+        assert busy.exist
+        assert shuffles_above(listed[0], "unloading_visits-") == 0
+    assert_same_rows(anchors.drop("area"), expected.drop_columns("area"))
