@@ -95,17 +95,21 @@ def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
-def sifted(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+def sifted(rows: DataFrame, table: DataFrame, *keys: str, also: Column | None = None) -> DataFrame:
     """All rows whose ``keys``, nulls included, are in ``table``, and a few others. No row is shuffled for this.
 
     It goes ahead of an exact join with a table that is too large to broadcast. Only one bit for each hash of a key is
     broadcast, so both sides must have the same type of key. Beyond some millions of keys, ever more other rows pass.
+    Rows that meet the condition ``also`` pass whatever their keys.
     """
     hashed = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    same_word, listed = word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0
+    if also is None:
+        return rows.join(F.broadcast(sieve), same_word & listed, "left_semi")
+    return rows.join(F.broadcast(sieve), same_word, "left").where(also | listed).drop("_word", "_bits")
 
 
 def with_count_bound(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

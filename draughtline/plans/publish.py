@@ -63,7 +63,7 @@ def publish_voyages(
     tables.require_valid()
     draft = Draft(published(tables.spark, location, settings.commodity), COMPACT)
     workings = Workings.of(tables, settings, draft.base.location, history) if keep_workings else None
-    run = VoyageRun(tables, settings, history=history, workings=workings)
+    run = VoyageRun(tables, settings, history=history, workings=workings, results_only=not keep_workings)
     if names := namespace and Namespace(tables.spark, namespace):
         names.require_free(draft.base.location, OUTPUTS)
     with scratch_scope(tables.spark):

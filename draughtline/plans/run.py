@@ -111,6 +111,9 @@ class VoyageRun:
     are taken from there, and go from their buckets to their visits without a shuffle or an intermediate table. With
     ``workings``, the shared stages are kept there instead, and those that are there already aren't built again.
 
+    A run for its ``results_only`` moves and stores just the ``telling_calls``. Its five results are the same, but its
+    calls serve no analysis and no other run time.
+
     With too many calls to broadcast, a run has two parts. The calls and reports of ordinary ships are dealt into
     buckets by ship once, and stay there through all stages. Only busy and unknown ships are shuffled step by step.
     """
@@ -125,15 +128,19 @@ class VoyageRun:
         numbered: DataFrame | None = None,
         history: CallHistory | None = None,
         workings: Workings | None = None,
+        results_only: bool = False,
     ) -> None:
         if workings and numbered is not None:
             raise ValueError("workings stand for the input files, so they can't hold stages of corrected reports")
+        if workings and results_only:
+            raise ValueError("workings serve analyses and other run times, so they must hold all calls")
         self.tables = tables.replace(port_calls=history.port_calls) if history else tables
         self.settings = settings
         self.layout = history.layout if history else Layout()
         self._corrected = numbered
         self._history = history
         self._workings = workings
+        self._results_only = results_only
         self._stages: dict[str, Any] = {} if numbered is None else {"numbered": numbered}
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
@@ -180,6 +187,8 @@ class VoyageRun:
 
         Its reports keep their ids, which have the same order as in a run of its own, but gaps.
         """
+        if self._results_only and time != self.settings.run_time:
+            raise ValueError("a run for its results only lacks the departures that another run time needs")
         parts = tuple(part.as_of(time) for part in self._parts)
         self.build("numbered", "tracked_calls")
         earlier = self._with_stages(
@@ -288,7 +297,10 @@ class VoyageRun:
         if self._history is None:
             if self._parts:
                 return _united(self._parts, attrgetter("tracked_calls"))
-            track = partial(calls.cargo_calls, self.tables, self.settings)
+            tables = self.tables
+            if self._results_only:
+                tables = tables.replace(port_calls=calls.telling_calls(tables, self.settings))
+            track = partial(calls.cargo_calls, tables, self.settings)
             return self._workings.table("tracked_calls", track) if self._workings else self.store(track(), "calls")
         sized = self.layout.with_tonnage(having_values(self._history.rows, "imo"), self.tables.vessel_tonnage)
         return calls.with_cargo_signs(sized, self.tables.place_cargo, self.settings)
@@ -471,7 +483,8 @@ class _Part(VoyageRun):
             # The track of an ordinary ship is its number.
             rows = rows.withColumn("imo", F.col(TRACK)) if buckets else materialize(rows, "calls")
             history = replace(history, rows=rows.drop(TRACK), layout=Layout())
-        super().__init__(whole.tables.replace(**own), whole.settings, history=history, workings=workings)
+        tables = whole.tables.replace(**own)
+        super().__init__(tables, whole.settings, history=history, workings=workings, results_only=whole._results_only)
         self._whole, self._ships, self._buckets = whole, ships, buckets
         self._stages["busy"] = BusyKeys() if buckets else whole.busy
 

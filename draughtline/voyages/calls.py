@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draughtline.functions.draught import draught_change, draught_changed, draught_drop, draught_fall, draught_rise
+from draughtline.functions.times import moment
 from draughtline.operators.joins import (
     broadcast_if_small,
     fits_broadcast,
@@ -115,6 +116,24 @@ def draught_balance() -> list[Column]:
     return [F.sum(draught_change()).alias("net_change"), F.count_if(~draught_changed()).alias("unchanged")]
 
 
+def telling_calls(tables: Tables, settings: Settings) -> DataFrame:
+    """The ``port_calls`` without what can't change any result of a run with these settings. No call is shuffled.
+
+    A call counts if its place unloads the commodity, its draught changed, it ended late enough to close an open
+    voyage, or a manual link may arrive at it. Its departure counts only if it is that late or the ship grew heavier.
+    """
+    overrides, arrival = tables.voyage_overrides, ("poi", "date_arrive")
+    # A manual link arrives where its override says, or, for a discharge, where the report itself does.
+    overridden = sifted(tables.agent_reports, overrides, "imo", "operation_date")
+    entered = overrides.select(*arrival).union(overridden.select(*arrival))
+
+    recent = F.col("date_depart") >= moment(settings.open_since)
+    handled = with_handling(tables.port_calls, tables.place_cargo, settings.commodity)
+    telling = sifted(handled, entered, *arrival, also=F.col("unloads") | draught_changed() | recent)
+    departure = F.when(draught_rise() | recent, F.col("date_depart"))
+    return telling.withColumn("date_depart", departure).select(*tables.port_calls.columns)
+
+
 def cargo_calls(tables: Tables, settings: Settings) -> DataFrame:
     """The classified calls of ships whose number is known, cut down to all that a run needs of them."""
     calls = tables.port_calls

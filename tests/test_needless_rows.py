@@ -1,14 +1,19 @@
 """Rows that can't change a result are neither shuffled nor stored. All ships and reports here are made up."""
 
+from decimal import Decimal
+
 import pytest
 
-from draughtline import Tables, VoyageRun
+from draughtline import Tables, VoyageRun, publish_voyages
 from draughtline.diagnostics import proposals
 from draughtline.operators import joins
 from draughtline.operators.timeline import BUSY_ROWS_SETTING
 from draughtline.session import configured
+from draughtline.settings import Settings
 from draughtline.voyages import calls, discharges
-from tests.support import assert_same_rows, day, frame, shuffles_above, tuples, write_tables
+from tests.support import assert_same_rows, day, frame, shuffles_above, stated, tuples, write_tables
+from tests.test_publishing import STATEMENTS
+from tests.test_ship_buckets import LARGE
 
 
 def test_only_cargoes_that_both_sides_name_are_moved_for_pairing(spark, monkeypatch):
@@ -63,3 +68,43 @@ def test_the_visits_of_a_busy_ship_are_not_gathered_to_find_their_searched_areas
         assert busy.exist
         assert shuffles_above(listed[0], "unloading_visits-") == 0
     assert_same_rows(anchors.drop("area"), expected.drop_columns("area"))
+
+
+def test_a_call_and_its_departure_are_kept_for_any_step_that_reads_them(spark, tmp_path):
+    def call(poi, draught, departure=day(1)):
+        draughts = {"draught_arrive": Decimal(9), "draught_depart": draught and Decimal(draught)}
+        return {"vessel": "A", "poi": poi, "date_arrive": day(0), "date_depart": departure, **draughts}
+
+    since, named = Settings().open_since, {"imo": 1, "operation_date": day(0).date(), "date_arrive": day(0)}
+    telling = [call(1, 9), call(2, 12), call(3, 6), call(4, 9, since), call(5, 9), call(6, 9)]
+    folder = write_tables(
+        tmp_path,
+        port_calls=[*telling, call(6, 9), call(7, 9), call(8, None), call(9, 9, None)],
+        place_cargo=[{"poi": 1, "cmdty": "R", "loadunl": "U"}, {"poi": 7, "cmdty": "R", "loadunl": "L"}],
+        voyage_overrides=[{**named, "poi": 5}] * 2,
+        agent_reports=[{**named, "poi": 6}, {**named, "imo": 2, "poi": 7}],
+    )
+    kept = calls.telling_calls(Tables(spark, folder), Settings())
+    expected = [(1, None), (2, day(1)), (3, None), (4, since), (5, None), (6, None), (6, None)]
+    assert tuples(kept.select("poi", "date_depart").orderBy("poi")) == expected
+    assert shuffles_above(kept, "port_calls.parquet") == 0
+
+
+def test_a_publication_deals_out_fewer_calls_and_has_the_same_five_tables(spark, odd_folder, tmp_path, monkeypatch):
+    given, classify, tables = [], calls.cargo_calls, Tables(spark, odd_folder)
+
+    def count_and_classify(own, settings):
+        given.append(own.port_calls.count())
+        return classify(own, settings)
+
+    monkeypatch.setattr(calls, "cargo_calls", count_and_classify)
+    with configured(spark, LARGE):
+        version = publish_voyages(tables, str(tmp_path))
+    assert max(given) < tables.port_calls.count()
+    for table, name in STATEMENTS.items():
+        assert_same_rows(version.read(table), stated(odd_folder, name))
+
+
+def test_a_run_for_its_results_only_refuses_another_run_time(spark, odd_folder):
+    with pytest.raises(ValueError, match="another run time"):
+        VoyageRun(Tables(spark, odd_folder), results_only=True).as_of(day(300))
