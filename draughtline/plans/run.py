Prepare the port calls once for all runs of backfill_export_figures

Symptom: Each commodity measured, shuffled and stored the same port calls again, and each run time rebuilt the same visits and searched all stored calls.
Evidence: On 3.4 million calls, Spark's event log shows 10 scans of port_calls (33.8 million rows) and 45 of the stored calls (65.9 million), out of 173.0 million rows read.
Fix: Commodities share the bucketed calls and only look up what their places handle. The run times of a commodity share its visits and one table of the calls that its reports can still need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3648 -> 3825 s, shuffle 3.80 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 15.82 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 527 -> 518 MB; at 6 GB of input CPU 16297 -> 12168 s, shuffle 30.87 -> 21.78 GB, spill 0.00 -> 0.00 GB, read 129.36 -> 97.13 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 5696 -> 4184 s, shuffle 6.93 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 22.58 -> 17.37 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 538 -> 538 MB.

@@ -41,6 +41,8 @@ _LEAST_BUCKET_ROWS = 20_000
 MOST_SHIP_REPORTS = 2_000
 
 _SHIP_TABLES = ("vessels", "vessel_tonnage", "voyage_overrides")
+# No report goes into these stages, and each of their rows comes from calls with the same time of arrival.
+_CALL_STAGES = ("tracked_calls", "unloading_visits", "loading_calls")
 
 # What matching needs to know of a report. The free text about the parties, often long, stays behind.
 _MATCHING_COLUMNS = (
@@ -120,6 +122,7 @@ class VoyageRun:
 
     _ships = "true"
     _buckets: Buckets | None = None
+    _narrowed_from: datetime | None = None
 
     def __init__(
         self,
@@ -185,20 +188,57 @@ class VoyageRun:
     def as_of(self, time: datetime) -> VoyageRun:
         """The run at ``time``, on the input known before then, from this run's classified calls and numbered reports.
 
-        Its reports keep their ids, which have the same order as in a run of its own, but gaps.
+        Its reports keep their ids, which have the same order as in a run of its own, but gaps. It also takes over any
+        visits that this run has built.
         """
         if self._results_only and time != self.settings.run_time:
             raise ValueError("a run for its results only lacks the departures that another run time needs")
+        if self._narrowed_from and time < self._narrowed_from:
+            raise ValueError("a narrowed run lacks the departures that an earlier run time needs")
         parts = tuple(part.as_of(time) for part in self._parts)
         self.build("numbered", "tracked_calls")
         earlier = self._with_stages(
             numbered=self.numbered.where(F.col("archive_time") < moment(time)),
-            tracked_calls=self.tracked_calls.where(F.col("date_arrive") < moment(time)),
+            **{name: rows.where(F.col("date_arrive") < moment(time)) for name, rows in self._call_stages().items()},
             _parts=parts,
         )
         earlier.tables, earlier.settings = self.tables.known_before(time), replace(self.settings, run_time=time)
         return earlier
 
+    def for_commodity(self, commodity: str, time: datetime) -> VoyageRun:
+        """The run of any commodity on the input known before ``time``, from this run's calls and in its buckets."""
+        if self._results_only or self._narrowed_from or self._corrected is not None:
+            raise ValueError("another commodity needs all calls, and the reports as they were written")
+        if parts := tuple(part.for_commodity(commodity, time) for part in self._parts):
+            other = self._with_stages(_parts=parts)
+            for part in parts:
+                part._whole = other
+        else:
+            begun = self._calls_for(commodity).where(F.col("date_arrive") < moment(time))
+            other = self._with_stages(tracked_calls=begun, _parts=())
+        other.tables = self.tables.known_before(time)
+        other.settings = replace(self.settings, commodity=commodity, run_time=time)
+        return other
+
+    def narrowed(self, earliest: datetime) -> VoyageRun:
+        """This run with its visits built and only the ``consulted_calls`` left, which makes repeated matching cheaper.
+
+        Its results are the same, also ``as_of`` any time from the ``earliest`` on. Its calls serve no analysis.
+        """
+
+        def consulted(part: VoyageRun) -> DataFrame:
+            since = replace(part.settings, run_time=min(earliest, part.settings.run_time)).open_since
+            return reports.consulted_calls(part.numbered, part.tracked_calls, part.tables.voyage_overrides, since)
+
+        if jobs := [partial(part.narrowed, earliest) for part in self._parts]:
+            run = self._with_stages(_parts=tuple(side_by_side(self.tables.spark, *jobs)))
+        else:
+            self.build("numbered", *_CALL_STAGES)
+            fewer = self.store(self.by_ship(consulted), "consulted")
+            run = self._with_stages(**{**self._stages, "tracked_calls": fewer})
+        run._narrowed_from = max(earliest, self._narrowed_from or earliest)
+        return run
+
     def replayed(self, time: datetime) -> VoyageRun:
         """The run ``as_of`` that time with ids without gaps, so that all its results are those of a run of its own."""
         earlier = self.as_of(time)
@@ -226,6 +266,16 @@ class VoyageRun:
         run._stages, run._locks, run._workings = {"busy": self.busy, **stages}, defaultdict(Lock), None
         return run
 
+    def _call_stages(self) -> dict[str, DataFrame]:
+        return {name: self._stages[name] for name in _CALL_STAGES if name in self._stages}
+
+    def _calls_for(self, commodity: str) -> DataFrame:
+        if commodity == self.settings.commodity:
+            return self.tracked_calls
+        handled = calls.with_handling(self.tracked_calls.drop("loads", "unloads"), self.tables.place_cargo, commodity)
+        # Without a broadcast, this lookup would take the calls out of their buckets each time that they are read.
+        return handled if fits_broadcast(self.tables.place_cargo) else self.store(handled, "calls")
+
     def by_ship(self, step: Callable[[VoyageRun], DataFrame]) -> DataFrame:
         """The rows of a ``step`` that looks no further than one ship, taken in each part of the run where it lies."""
         if self._parts:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from draughtline.functions.measures import total_tonnes
 from draughtline.functions.times import moment, month_start
 from draughtline.operators.joins import having_values
 from draughtline.plans.run import VoyageRun
-from draughtline.settings import Settings
+from draughtline.settings import GRAIN, Settings
 from draughtline.sources.schemas import TOTAL_TONNES
 from draughtline.sources.scratch import scratch_scope
 from draughtline.sources.store import Draft, Version, open_version
@@ -32,16 +33,28 @@ def backfill_exports(tables: Tables, location: str, runs: Iterable[Settings]) ->
     """Replay the job for each commodity and run time on the input known by then, and store that run's figures.
 
     Every run is published as soon as it ends. It replaces an earlier run of the same commodity and time, and no other.
-    Consecutive runs that differ only in their time classify the calls and number the reports once for all.
+    Consecutive runs that differ only in commodity and time classify the calls once for all. Consecutive ones of the
+    same commodity also share their visits and numbered reports.
     """
     tables.require_valid()
     version = open_version(tables.spark, location)
-    for settings, alike in groupby(runs, lambda run: replace(run, run_time=datetime.min)):
-        times = [run.run_time for run in alike]
+    for _, group in groupby(runs, lambda run: replace(run, commodity=GRAIN, run_time=datetime.min)):
+        alike = list(group)
+        settings, times = alike[0], [run.run_time for run in alike]
         with scratch_scope(tables.spark):
             latest = VoyageRun(tables.known_before(max(times)), replace(settings, run_time=max(times)))
-            for time in times:
-                version = _publish_figures(latest.as_of(time), Draft(version))
+            # Built here, the calls outlast the intermediate tables of each commodity.
+            latest.build("tracked_calls")
+            for commodity, own in groupby(alike, attrgetter("commodity")):
+                version = _replay_commodity(latest, commodity, [run.run_time for run in own], version)
+    return version
+
+
+def _replay_commodity(latest: VoyageRun, commodity: str, times: list[datetime], version: Version) -> Version:
+    with scratch_scope(latest.tables.spark):
+        run = latest.for_commodity(commodity, max(times)).narrowed(min(times))
+        for time in times:
+            version = _publish_figures(run.as_of(time), Draft(version))
     return version
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draughtline.functions.draught import draught_changed
+from draughtline.functions.draught import draught_changed, draught_rise
 from draughtline.functions.text import (
     DISCHARGE,
     LOAD,
@@ -18,6 +18,7 @@ from draughtline.functions.text import (
     canonical,
     side_of,
 )
+from draughtline.functions.times import moment
 from draughtline.operators.joins import cluster_key, flag_present, having_values, join_on, lookup
 from draughtline.operators.numbering import hand_out_ids, number_rows
 from draughtline.settings import Settings
@@ -171,6 +172,23 @@ def unstated_visits(reports: DataFrame, calls: DataFrame, layout: Layout = Layou
     return layout.per_visit(named, *draught_signs()).select(*VISIT_KEY, shown_direction().alias("shown"))
 
 
+def consulted_calls(reports: DataFrame, calls: DataFrame, overrides: DataFrame, since: datetime) -> DataFrame:
+    """The ``cargo_calls`` that matching these reports can need besides the ``unloading_visits`` and ``loading_calls``.
+
+    A call counts if it may settle an unstated direction, a manual link may arrive at it, the ship grew heavier, which
+    can cut a shuttle's voyage, or it ended at ``since`` or later, which can close an open voyage.
+    """
+    if cluster_key():
+        # Ships without a report need no call. Outside the buckets, this join would gather a busy ship in one task.
+        calls = lookup(calls, reports.select("imo"), ["imo"], "left_semi")
+    # A manual link arrives where its override says, or, for a discharge, where the report itself does.
+    marked = flag_present(reports, overrides, ["imo", "operation_date"], "overridden")
+    reported = flag_present(calls, marked.where(F.col("overridden") | is_unstated()), VISIT_KEY, "reported")
+    named = flag_present(reported, overrides, VISIT_KEY, "entered")
+    recent = F.col("date_depart") >= moment(since)
+    return named.where(F.col("reported") | F.col("entered") | draught_rise() | recent).select(*calls.columns)
+
+
 def resolve_directions(reports: DataFrame, visits: DataFrame) -> DataFrame:
     """Fill in unstated directions from the ``unstated_visits``, and add the ``side`` that the direction gives."""
     direction = F.coalesce(F.when(is_unstated(), F.col("shown")), "direction")
