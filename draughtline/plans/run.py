@@ -220,17 +220,20 @@ class VoyageRun:
         other.settings = replace(self.settings, commodity=commodity, run_time=time)
         return other
 
-    def narrowed(self, earliest: datetime) -> VoyageRun:
+    def narrowed(self, earliest: datetime, *revisions: VoyageRun) -> VoyageRun:
         """This run with its visits built and only the ``consulted_calls`` left, which makes repeated matching cheaper.
 
-        Its results are the same, also ``as_of`` any time from the ``earliest`` on. Its calls serve no analysis.
+        Its results are the same, also ``as_of`` any time from the ``earliest`` on. Its calls serve no analysis, and no
+        other reports than those of the ``revisions``, which are runs ``revised`` from this one.
         """
 
         def consulted(part: VoyageRun) -> DataFrame:
             since = replace(part.settings, run_time=min(earliest, part.settings.run_time)).open_since
-            return reports.consulted_calls(part.numbered, part.tracked_calls, part.tables.voyage_overrides, since)
+            numbered = reduce(DataFrame.union, (r.numbered.select(*reports.REPORT_COLUMNS) for r in (part, *revisions)))
+            return reports.consulted_calls(numbered, part.tracked_calls, part.tables.voyage_overrides, since)
 
-        if jobs := [partial(part.narrowed, earliest) for part in self._parts]:
+        alike = zip(self._parts, *(revision._parts for revision in revisions), strict=True)
+        if jobs := [partial(part.narrowed, earliest, *revised) for part, *revised in alike]:
             run = self._with_stages(_parts=tuple(side_by_side(self.tables.spark, *jobs)))
         else:
             self.build("numbered", *_CALL_STAGES)
@@ -239,6 +242,12 @@ class VoyageRun:
         run._narrowed_from = max(earliest, self._narrowed_from or earliest)
         return run
 
+    def on_calls_of(self, narrowed: VoyageRun) -> VoyageRun:
+        """This run on the calls and visits of one that was ``narrowed`` with it among the revisions."""
+        if parts := tuple(map(VoyageRun.on_calls_of, self._parts, narrowed._parts)):
+            return narrowed._with_stages(_parts=parts)
+        return narrowed._with_stages(numbered=self.numbered, **narrowed._call_stages(), _parts=())
+
     def replayed(self, time: datetime) -> VoyageRun:
         """The run ``as_of`` that time with ids without gaps, so that all its results are those of a run of its own."""
         earlier = self.as_of(time)
@@ -251,8 +260,9 @@ class VoyageRun:
 
     def with_reports(self, numbered: DataFrame) -> VoyageRun:
         """The run of reports that were corrected in any way. It shares this run's calls unless a ship becomes busy."""
-        run = VoyageRun(self.tables, self.settings, numbered, self._history)
-        return self.revised(lambda part: numbered.where(part._ships)) if self.busy.cover(run.busy) else run
+        if self._narrowed_from or not self.busy.cover(self._busy_with(numbered)):
+            return VoyageRun(self.tables, self.settings, numbered, self._history)
+        return self.revised(lambda part: numbered.where(part._ships))
 
     def revised(self, step: Callable[[VoyageRun], DataFrame]) -> VoyageRun:
         """The run, on the same calls, of the numbered reports that ``step`` gives each part for its own ships."""
@@ -266,6 +276,14 @@ class VoyageRun:
         run._stages, run._locks, run._workings = {"busy": self.busy, **stages}, defaultdict(Lock), None
         return run
 
+    def _busy_with(self, numbered: DataFrame) -> BusyKeys:
+        """The ships that would be busy with these reports. Calls are counted as stored, with their ship."""
+        sources = (self.tracked_calls, numbered, self.tables.voyage_overrides)
+        busy = BusyKeys.measure(reduce(DataFrame.union, (rows.select("imo") for rows in sources)), ["imo"])
+        if self._history is None and self._divisible:
+            busy |= BusyKeys.measure(numbered, ["imo"], limit=MOST_SHIP_REPORTS)
+        return busy
+
     def _call_stages(self) -> dict[str, DataFrame]:
         return {name: self._stages[name] for name in _CALL_STAGES if name in self._stages}
 

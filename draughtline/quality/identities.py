@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draughtline.functions.text import canonical
-from draughtline.functions.times import hours_between
+from draughtline.functions.times import hours_between, period_number
 from draughtline.operators.graphs import connected_components
 from draughtline.operators.joins import cluster_key, having_values, lookup
 from draughtline.operators.spans import sweep
@@ -44,15 +44,20 @@ def nearest_calls(
 ) -> DataFrame:
     """For each numbered report that fits no call exactly, its ship's nearest call in the same country, if any.
 
-    Given the ``run`` that the reports belong to, its calls are searched where they lie.
+    Given the ``run`` that the reports belong to, its calls are searched where they lie, and ``call_depart`` is added:
+    the latest departure among the rows of the call.
     """
-    calls = (run.tracked_calls if run else tracked_calls(tables.port_calls, tables)).select(*VISIT_KEY).distinct()
-    loose, store = lookup(reports, calls, VISIT_KEY, "left_anti"), run.store if run else materialize
+    calls = run.tracked_calls if run else tracked_calls(tables.port_calls, tables)
+    visits = calls.select(*VISIT_KEY).distinct()
+    loose, store = lookup(reports, visits, VISIT_KEY, "left_anti"), run.store if run else materialize
     loose = store(loose.select("rec_id", "imo", "port_country", reported_arrival().alias("time")), "loose")
+    if run:
+        located = store(_visits_in_reach(calls, loose, tables.places, within), "in-reach")
+    else:
+        located = with_country(visits, tables.places, "poi", "port_country")
 
     # Looking back takes the highest value, and with its bits inverted that is the lowest poi.
-    located = with_country(calls, tables.places, "poi", "port_country").withColumnRenamed("date_arrive", "time")
-    events = located.withColumns(
+    events = located.withColumnRenamed("date_arrive", "time").withColumns(
         {"last": F.struct("time", F.bitwise_not("poi").alias("poi")), "next": F.struct("time", "poi")}
     )
     busy = run.busy if run else busy_ships(tables, loose)
@@ -60,12 +65,22 @@ def nearest_calls(
         loose, events, ["imo", "port_country"], "time", busy, earlier=["last"], later=["next"], keep_incomplete=True
     )
     call = closer("time", F.col("last").withField("poi", F.bitwise_not("last.poi")), F.col("next"), within)
-    return around.select(
-        *cluster_key("rec_id"),
-        call["poi"].alias("call_poi"),
-        call["time"].alias("call_arrive"),
-        hours_between("time", call["time"]).alias("offset_hours"),
-    )
+    found = {"call_poi": call["poi"], "call_arrive": call["time"], "offset_hours": hours_between("time", call["time"])}
+    nearest, columns = around.withColumns(found), [*cluster_key("rec_id"), *found]
+    if not run:
+        return nearest.select(*columns)
+    departures = located.selectExpr("imo", "poi AS call_poi", "date_arrive AS call_arrive", "call_depart")
+    return lookup(nearest, departures, ["imo", "call_poi", "call_arrive"]).select(*columns, "call_depart")
+
+
+def _visits_in_reach(calls: DataFrame, reports: DataFrame, places: DataFrame, within: timedelta) -> DataFrame:
+    """The visits, with their latest departure, that may lie so close to the ``time`` of a report from their country."""
+    area, time, seconds = ["imo", "port_country"], F.col("time"), max(int(within.total_seconds()), 1)
+    periods = F.sequence(period_number(time - within, seconds), period_number(time + within, seconds))
+    searched = reports.select(*area, F.explode(periods).alias("period")).distinct()
+    dated = calls.withColumn("period", period_number("date_arrive", seconds))
+    near = lookup(with_country(dated, places, "poi", "port_country"), searched, [*area, "period"], "left_semi")
+    return near.groupBy(*VISIT_KEY, "port_country").agg(F.max("date_depart").alias("call_depart"))
 
 
 def recover_ship_numbers(reports: DataFrame, tables: Tables) -> DataFrame:

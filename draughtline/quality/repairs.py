@@ -17,7 +17,6 @@ from draughtline.quality.names import suggest_aliases
 from draughtline.session import side_by_side
 from draughtline.sources.scratch import materialize
 from draughtline.sources.store import Draft, Version
-from draughtline.voyages.layout import VISIT_KEY
 from draughtline.voyages.links import PASSAGE
 
 REPAIR_LOG = "repair_log"
@@ -35,6 +34,10 @@ def publish_repaired(ordinary: VoyageRun, location: str) -> Version:
     tables, settings = ordinary.tables, ordinary.settings
     tables.require_valid()
     repaired = repair_reports(ordinary)
+    # If the repairs make a ship busy, the two runs divide their calls differently and can't share them.
+    if repaired.busy == ordinary.busy:
+        ordinary = ordinary.narrowed(settings.run_time, repaired)
+        repaired = repaired.on_calls_of(ordinary)
     reports = repaired.numbered
     side_by_side(tables.spark, lambda: ordinary.shared, lambda: repaired.shared)
 
@@ -68,13 +71,8 @@ def _with_ships(ships: DataFrame, run: VoyageRun) -> DataFrame:
 def _with_calls(run: VoyageRun) -> DataFrame:
     reports, key = run.numbered, cluster_key("rec_id")
     nearest = having_values(nearest_calls(reports, run.tables, run=run), "call_poi")
-    linked = join_on(nearest, reports.select("rec_id", "imo"), key)
-    visits = run.store(linked.select("rec_id", "imo", "call_poi", "call_arrive").toDF("rec_id", *VISIT_KEY), "linked")
-    calls = run.layout.of_visits(run.tracked_calls, visits)
-    departures = calls.groupBy(*VISIT_KEY).agg(F.max("date_depart").alias("last"))
-    calls = lookup(visits, departures, VISIT_KEY).selectExpr(
-        *key, "poi AS new_poi", "date_arrive AS new_date_arrive", "last AS new_date_depart"
-    )
+    found = ("call_poi AS new_poi", "call_arrive AS new_date_arrive", "call_depart AS new_date_depart")
+    calls = run.store(nearest.selectExpr(*key, *found), "linked")
     return _applied(join_on(reports, calls, key, "left"), "CALL", "poi", "date_arrive", "date_depart")
 
 
@@ -108,5 +106,6 @@ def _effects(before: VoyageRun, after: VoyageRun) -> DataFrame:
     compared = passages.groupBy("rec_id", *PASSAGE).agg((F.min("repaired") == F.max("repaired")).alias("in_one_run"))
     changes = compared.groupBy("rec_id").agg(F.bool_or("in_one_run").alias("voyage_changed"))
     statuses = before.outcomes.select("rec_id", status("status_before"))
-    statuses = statuses.join(after.outcomes.select("rec_id", status("status_after")), "rec_id")
-    return statuses.join(changes, "rec_id", "left").fillna(False, ["voyage_changed"])
+    # Publishing the run stores these reports anyway, and every other one is published.
+    statuses = statuses.join(after.set_aside.select("rec_id", status("status_after")), "rec_id", "left")
+    return statuses.join(changes, "rec_id", "left").fillna({"status_after": "PUBLISHED", "voyage_changed": False})
