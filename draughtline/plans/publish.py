@@ -57,7 +57,7 @@ def publish_voyages(
     and settings are the same, also after a stop, and ``VoyageRun.behind`` gives the run back for analyses.
 
     A ``replay`` matches only the reports loaded, and the calls begun, before its run time. Its workings are just the
-    classified calls and numbered reports of the input files, which runs for any other time take over.
+    classified calls, visits and numbered reports of the input files, which runs for any other time take over.
     """
     tables = tables.replace(port_calls=history.port_calls) if history else tables
     tables.require_valid()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from draughtline.functions.text import DISCHARGE, LOAD
 from draughtline.functions.times import moment
 from draughtline.operators.joins import cluster_key, clustered_by, fits_broadcast, having_values, join_on
-from draughtline.operators.timeline import BusyKeys
+from draughtline.operators.timeline import BUSY_ROWS_SETTING, DEFAULT_BUSY_ROWS, BusyKeys
 from draughtline.plans.workings import LOOKUPS, STAGES, Workings
 from draughtline.session import side_by_side
 from draughtline.settings import Settings
@@ -250,6 +250,9 @@ class VoyageRun:
 
     def replayed(self, time: datetime) -> VoyageRun:
         """The run ``as_of`` that time with ids without gaps, so that all its results are those of a run of its own."""
+        if self._workings:
+            # Among the workings, the visits serve this run and those for any other time.
+            self.build(*_CALL_STAGES)
         earlier = self.as_of(time)
 
         def renumber(part: VoyageRun) -> DataFrame:
@@ -269,7 +272,8 @@ class VoyageRun:
         if jobs := [partial(part.revised, step) for part in self._parts]:
             return self._with_stages(_parts=tuple(side_by_side(self.tables.spark, *jobs)))
         numbered = self.store(self.by_ship(step), "revised")
-        return self._with_stages(numbered=numbered, tracked_calls=self.tracked_calls, _parts=())
+        self.build("tracked_calls")
+        return self._with_stages(numbered=numbered, **self._call_stages(), _parts=())
 
     def _with_stages(self, **stages: Any) -> VoyageRun:
         run = copy(self)
@@ -326,9 +330,12 @@ class VoyageRun:
         if self._history:
             return self._history.version.properties["buckets"]
         cores = self.tables.spark.sparkContext.defaultParallelism
-        rows = self.tables.port_calls.count() + self.tables.agent_reports.count()
+        rows = self._figure("input_rows", lambda: self.tables.port_calls.count() + self.tables.agent_reports.count())
         return min(cores * (1 + rows // (cores * ROWS_PER_BUCKET)), 2 + rows // _LEAST_BUCKET_ROWS)
 
+    def _figure(self, name: str, measure: Callable[[], Any], *limits: int) -> Any:
+        return self._workings.figure(name, measure, *limits) if self._workings else measure()
+
     @_stage
     def numbered(self) -> DataFrame:
         """The reports of the commodity as written, with their ids."""
@@ -387,9 +394,15 @@ class VoyageRun:
     def busy(self) -> BusyKeys:
         """The ships whose history must be spread over many tasks."""
         reported = self.tables.agent_reports if self._corrected is None else self._corrected
-        if self._history is None and self._divisible:
+
+        def in_input() -> tuple[int, ...] | None:
             much_reported = BusyKeys.measure(reported, ["imo"], limit=MOST_SHIP_REPORTS)
-            return calls.busy_ships(self.tables, reported, self.tables.voyage_overrides) | much_reported
+            return (calls.busy_ships(self.tables, reported, self.tables.voyage_overrides) | much_reported).hashes
+
+        if self._history is None and self._divisible:
+            most_rows = int(self.tables.spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+            hashes = self._figure("busy", in_input, most_rows, MOST_SHIP_REPORTS)
+            return BusyKeys(("imo",), None if hashes is None else tuple(hashes))
         tracked = self._history.rows if self._history else self.tracked_calls
         sources = (tracked, reported, self.tables.voyage_overrides)
         return BusyKeys.measure(reduce(DataFrame.union, (rows.select("imo") for rows in sources)), ["imo"])

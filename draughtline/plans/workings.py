@@ -94,6 +94,18 @@ class Workings:
         _log.info("kept %s", name)
         return rows
 
+    def figure(self, name: str, measure: Callable[[], Any], *limits: int) -> Any:
+        """A small fact about the input that JSON can hold. It is measured once for the same files and ``limits``."""
+        # The digest of this stage stands for all input files, and not for the run time.
+        digest = _digest([self.digests["marked"], *limits])
+        stored = replace(self, digests={name: digest})._stored(name)
+        if stored.number:
+            return stored.properties["value"]
+        value = measure()
+        with suppress(ConcurrentWrite):
+            Draft(stored).publish(value=value)
+        return value
+
     def read(self, name: str) -> DataFrame:
         """A stage or lookup that must be there."""
         return _rows(self._stored(name), name)
